@@ -1,0 +1,64 @@
+"""A few close neighbours for every subject, at a cost that grows only with the number of ratings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.numeric import nine_decimals
+from tastemill.operators.neighbours import SIMILARITY, NeighbourIndex, shared_sums
+from tastemill.operators.ranking import top_k
+from tastemill.operators.skew import lookup_side
+from tastemill.runtime import materialize, store
+
+
+def close_neighbours(index: NeighbourIndex, k: int = 5, quality: float = 0.9, n_probes: int = 3) -> DataFrame:
+    """Up to ``k`` neighbours per subject whose msd similarities sum to at least ``quality`` of the best possible.
+
+    Those who gave a via the same rating and rated little else are likely to agree on all that they share. So
+    each subject probes a few such groups, and the candidates' similarities are computed exactly. No similarity
+    exceeds 1, which proves most lists good enough. The exact search redoes all others.
+    """
+    sizes = index.subjects.select("subject", "n_rated")
+    ratings = index.ratings.drop("degree")
+    graded = ratings.join(sizes, "subject").withColumn("grade", F.rint("rating"))
+    groups = (
+        top_k(graded, ["via", "grade"], ["n_rated", "subject"], k + 1)
+        .groupBy("via", "grade")
+        .agg(
+            F.expr("collect_list(struct(subject AS neighbour, n_rated AS their_n_rated)) AS lightest"),
+            F.expr("count(*) AS n_lightest"),
+            F.expr("sum(n_rated) AS bulk"),
+        )
+    )
+    in_groups = graded.join(lookup_side(groups), ["via", "grade"])
+    probes = top_k(in_groups, ["subject"], [F.desc("n_lightest"), "bulk", "via"], n_probes)
+    candidates = probes.selectExpr("subject", "n_rated", "inline(lightest)").where("subject != neighbour").distinct()
+
+    # Walk the shorter of a pair's two rating lists and look each via up in the longer one.
+    sides = candidates.selectExpr(
+        "subject",
+        "neighbour",
+        "IF(n_rated < their_n_rated, subject, neighbour) AS shorter",
+        "IF(n_rated < their_n_rated, neighbour, subject) AS longer",
+    )
+    sums = (
+        sides.join(ratings.selectExpr("subject AS shorter", "via", "rating"), "shorter")
+        .join(ratings.selectExpr("subject AS longer", "via", "rating AS their_rating"), ["longer", "via"])
+        .groupBy("subject", "neighbour")
+        .agg(*shared_sums())
+    )
+    similar = sums.withColumn("similarity", nine_decimals(F.expr(SIMILARITY["msd"])))
+    found = materialize(
+        top_k(similar, ["subject"], [F.desc("similarity"), "neighbour"], k).selectExpr(
+            f"subject AS {index.subject}", "place", "neighbour AS neighbour_id", "n_common", "similarity"
+        )
+    )
+
+    totals = found.groupBy(index.subject).agg(F.sum("similarity").alias("total"))
+    everyone = sizes.selectExpr(f"subject AS {index.subject}")
+    unproven, facts = store(everyone.join(totals.where(F.col("total") >= quality * k), index.subject, "left_anti"))
+    if not facts["n_rows"]:
+        return found
+    redone = index.nearest(unproven, k, ["msd"]).drop("measure")
+    return found.join(unproven, index.subject, "left_anti").unionByName(redone)

@@ -1,0 +1,224 @@
+"""Every user's best unseen titles under a factor model: exact, without scoring every user against every title.
+
+1. A shortlist of fixed size, the titles with the greatest potential, is broadcast. Scoring it gives each user a
+   provisional list, whose last entry is a floor that any other title has to beat.
+2. The other titles are binned into a bounded number of cells of factor space. A user is sent only to the cells
+   whose upper bound reaches the floor, which for most users is none. Large and much-visited cells are split.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.operators.lists import Asks
+from tastemill.operators.skew import every_lane, lane_count, lane_of, lookup_side
+from tastemill.runtime import parallelism, store
+
+SHORTLIST_BY_POTENTIAL = 3072
+# Ties go to the lower id, so the lowest ids settle the lists of users who would give the top rating to many titles.
+SHORTLIST_BY_ID = 1024
+
+TITLES_PER_CELL = 128
+MOST_CELL_BITS = 12
+TITLES_PER_PIECE = 4096
+VISITORS_PER_LANE = 50_000
+SCORES_AT_ONCE = 500_000
+
+_ASK_COLUMNS = ["list_id", "user_id", "n", "threshold", "bias", "factors"]
+_SCORED_SCHEMA = (
+    "list_id bigint, user_id bigint, n int, threshold double, bias double, factors array<double>, "
+    "picks array<struct<anime_id: bigint, score: double>>, cells array<int>"
+)
+
+
+class Scoring(NamedTuple):
+    """A score is both biases plus the factors' dot product, clipped to ``scale`` and then rounded to ``decimals``."""
+
+    n_factors: int
+    scale: tuple[float, float] = (-math.inf, math.inf)
+    decimals: int | None = None
+
+    def final(self, raw: np.ndarray) -> np.ndarray:
+        clipped = np.clip(raw, *self.scale)
+        return clipped if self.decimals is None else np.round(clipped, self.decimals)
+
+    @property
+    def step(self) -> float:
+        """More than rounding can move a score."""
+        return 1e-9 if self.decimals is None else 10.0**-self.decimals
+
+
+def best_unseen(asks: Asks, titles: DataFrame, seen: DataFrame, scoring: Scoring) -> DataFrame:
+    """``(list_id, user_id, place, anime_id, score)`` by falling score, then id.
+
+    The asks and the ``titles`` both carry ``bias`` and ``factors``. An ask's threshold applies before rounding.
+    """
+    spark = titles.sparkSession
+    square = " + ".join(f"pow(factors[{i}], 2)" for i in range(scoring.n_factors))
+    axes = ["bias", "norm", *(f"factors[{i}]" for i in range(min(scoring.n_factors, MOST_CELL_BITS - 2)))]
+    titles, facts = store(
+        titles.selectExpr("anime_id", "bias", "factors", f"sqrt({square}) AS norm", f"bias + ({square}) / 2 AS potential"),
+        **{f"{figure}({axis})": F.expr(f"{figure}({axis})") for axis in axes for figure in ("avg", "stddev")},
+    )
+    n_rest = facts["n_rows"] - SHORTLIST_BY_POTENTIAL - SHORTLIST_BY_ID
+    shortlisted, rest, cells = titles, None, None
+    if n_rest > 0:
+        strongest = titles.orderBy(F.desc("potential"), "anime_id").limit(SHORTLIST_BY_POTENTIAL)
+        shortlisted = strongest.union(titles.orderBy("anime_id").limit(SHORTLIST_BY_ID)).distinct()
+    shortlist = shortlisted.toArrow().sort_by("anime_id")
+    shortlist_ids = F.broadcast(spark.createDataFrame(shortlist.select(["anime_id"])))
+    if n_rest > 0:
+        cell = _grid_cell([(axis, facts[f"avg({axis})"], facts[f"stddev({axis})"]) for axis in axes], n_rest)
+        rest = titles.join(shortlist_ids, "anime_id", "left_anti").withColumn("cell", F.expr(cell))
+        cells = _cell_bounds(rest, scoring.n_factors).toArrow()
+    shared = spark.sparkContext.broadcast((shortlist, cells))
+
+    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _score(pa.table(batch), *shared.value, scoring).to_batches()
+
+    seen = seen.select("user_id", "anime_id")
+    seen_listed = seen.join(shortlist_ids, "anime_id").groupBy("user_id").agg(F.collect_set("anime_id").alias("seen"))
+    users = asks.rows.select(*_ASK_COLUMNS).join(lookup_side(seen_listed), "user_id", "left")
+    n_tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    provisional = users.repartition(n_tasks, "list_id").mapInArrow(first_pass, _SCORED_SCHEMA)
+    if rest is None:
+        return _placed(provisional)
+
+    provisional, facts = store(provisional, visits=F.expr("sum(size(cells))"))
+    if not facts["visits"]:
+        return _placed(provisional)
+    visitors = provisional.where("size(cells) > 0")
+    found = _visit_cells(visitors, rest, spark.createDataFrame(cells.select(["cell", "size"])), seen, scoring)
+    contested = found.unionByName(visitors).selectExpr("list_id", "user_id", "n", "inline(picks)")
+    settled = _placed(provisional.where("size(cells) = 0"))
+    return settled.unionByName(asks.cut(contested, [F.desc("score"), "anime_id"]).select(*settled.columns))
+
+
+def _placed(scored: DataFrame) -> DataFrame:
+    picks = scored.selectExpr("list_id", "user_id", "posexplode(picks) AS (at, pick)")
+    return picks.selectExpr("list_id", "user_id", "at + 1 AS place", "pick.*")
+
+
+def _grid_cell(axes: list[tuple[str, float, float]], n_titles: int) -> str:
+    """An expression for a title's cell. The bits of the cell number are dealt out over the axes in turn."""
+    n_bits = min(MOST_CELL_BITS, (n_titles // TITLES_PER_CELL).bit_length())
+    cell = "0"
+    for i, (axis, mean, spread) in enumerate(axes):
+        bands = 1 << len(range(i, n_bits, len(axes)))
+        if bands > 1 and spread > 0:
+            band = f"floor((({axis} - {mean!r}D) / {3 * spread!r}D + 0.5) * {bands})"
+            cell = f"({cell}) * {bands} + greatest(0, least({bands - 1}, {band}))"
+    return f"int({cell})"
+
+
+def _cell_bounds(titles: DataFrame, n_factors: int) -> DataFrame:
+    bounds = (
+        "count(*) AS size",
+        "min(anime_id) AS anime_id",
+        *(f"max({name}) AS {name}" for name in ("bias", "norm", "potential")),
+        *(f"array({', '.join(f'{end}(factors[{i}])' for i in range(n_factors))}) AS {end}" for end in ("min", "max")),
+    )
+    return titles.groupBy("cell").agg(*map(F.expr, bounds))
+
+
+def _visit_cells(visitors: DataFrame, titles: DataFrame, sizes: DataFrame, seen: DataFrame, scoring: Scoring) -> DataFrame:
+    """Score visitors against their cells. A task gets one piece of a cell's titles and one lane of its visitors."""
+    visits = visitors.select(*_ASK_COLUMNS, F.explode("cells").alias("cell"))
+    layout = visits.groupBy("cell").count().join(sizes, "cell")
+    layout = F.broadcast(
+        layout.select(
+            "cell",
+            lane_count(F.col("size"), TITLES_PER_PIECE).alias("pieces"),
+            lane_count(F.col("count"), VISITORS_PER_LANE).alias("lanes"),
+        )
+    )
+    pieces = titles.join(layout, "cell").withColumn("piece", lane_of(F.col("pieces"), "anime_id"))
+    visit_key, tile = ["user_id", "cell", "piece"], ["cell", "piece", "lane"]
+    seen_there = seen.join(pieces, "anime_id").groupBy(*visit_key).agg(F.collect_set("anime_id").alias("seen"))
+    visits = (
+        visits.join(layout, "cell")
+        .select(*_ASK_COLUMNS, "cell", every_lane(F.col("pieces")).alias("piece"), lane_of(F.col("lanes"), "list_id").alias("lane"))
+        .join(seen_there, visit_key, "left")
+    )
+    copies = pieces.select("anime_id", "bias", "factors", "cell", "piece", every_lane(F.col("lanes")).alias("lane"))
+    tiles = visits.groupBy(*tile).cogroup(copies.toDF(*copies.columns).groupBy(*tile))
+    return tiles.applyInArrow(lambda asks, piece: _score(asks, piece.sort_by("anime_id"), None, scoring), _SCORED_SCHEMA)
+
+
+def _score(asks: pa.Table, titles: pa.Table, cells: pa.Table | None, scoring: Scoring) -> pa.Table:
+    """Give each ask its ``picks`` among titles sorted by id, and the ``cells`` that might hold better ones.
+
+    The threshold of an ask whose list is full is raised to just under its last pick.
+    """
+    ids, title_bias, title_factors = titles["anime_id"].to_numpy(), titles["bias"].to_numpy(), _matrix(titles, scoring)
+    at_once, parts = max(1, SCORES_AT_ONCE // max(len(ids), 1)), []
+    for start in range(0, max(len(asks), 1), at_once):
+        some = asks.slice(start, at_once).combine_chunks()
+        n, threshold, bias = (some[name].to_numpy() for name in ("n", "threshold", "bias"))
+        factors = _matrix(some, scoring)
+        raw = factors @ title_factors.T + title_bias + bias[:, None]
+        seen = np.searchsorted(ids, pc.list_flatten(some["seen"]).to_numpy())
+        raw[pc.list_parent_indices(some["seen"]).to_numpy(), seen] = -np.inf
+
+        row, column, score = _top_of_rows(raw, n, threshold, scoring)
+        ends = np.cumsum(np.bincount(row, minlength=len(some)))
+        full = np.flatnonzero(np.diff(ends, prepend=0) == n)
+        floor, floor_id = np.full(len(some), -np.inf), np.zeros(len(some), dtype=np.int64)
+        floor[full], floor_id[full] = score[ends[full] - 1], ids[column[ends[full] - 1]]
+
+        promising, cell_numbers = np.zeros((len(some), 0), dtype=bool), np.zeros(0, dtype=np.int32)
+        if cells is not None:
+            bound, cell_numbers = _upper_bounds(factors, cells, scoring) + bias[:, None], cells["cell"].to_numpy()
+            best, wins_ties = scoring.final(bound), cells["anime_id"].to_numpy() < floor_id[:, None]
+            promising = (best > floor[:, None]) | ((best == floor[:, None]) & wins_ties)
+            promising &= np.clip(bound, *scoring.scale) >= threshold[:, None]
+
+        columns = {name: some[name] for name in _ASK_COLUMNS}
+        columns["threshold"] = np.maximum(threshold, floor - scoring.step)
+        columns["picks"] = _lists(ends, pa.StructArray.from_arrays([ids[column], score], ["anime_id", "score"]))
+        columns["cells"] = _lists(np.cumsum(promising.sum(axis=1)), cell_numbers[np.nonzero(promising)[1]])
+        parts.append(pa.table(columns))
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _top_of_rows(
+    raw: np.ndarray, n: np.ndarray, threshold: np.ndarray, scoring: Scoring
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and score of the best ``n`` entries of each row, best first and ties to the lower column."""
+    cut = np.full(len(raw), np.finfo(float).min)
+    if 0 < (depth := n.max(initial=0)) < raw.shape[1]:
+        # Only what could tie with the n-th best after clipping and rounding has to be sorted.
+        near = np.clip(np.partition(raw, -depth, axis=1)[:, -depth], *scoring.scale) - 2 * scoring.step
+        cut = np.where(near > scoring.scale[0], near, cut)
+    row, column = np.nonzero(raw >= cut[:, None])
+    passes = np.clip(raw[row, column], *scoring.scale) >= threshold[row]
+    row, column = row[passes], column[passes]
+    score = scoring.final(raw[row, column])
+    best = np.lexsort((-score, row))[np.arange(len(row)) - np.searchsorted(row, row) < n[row]]
+    return row[best], column[best], score[best]
+
+
+def _upper_bounds(factors: np.ndarray, cells: pa.Table, scoring: Scoring) -> np.ndarray:
+    """For each user and cell, a bound on title bias plus dot product: the tightest of three."""
+    norm = np.linalg.norm(factors, axis=1, keepdims=True)
+    low, high = _matrix(cells, scoring, "min"), _matrix(cells, scoring, "max")
+    by_box = np.maximum(factors, 0) @ high.T + np.minimum(factors, 0) @ low.T
+    by_bias = cells["bias"].to_numpy() + np.minimum(by_box, norm * cells["norm"].to_numpy())
+    return np.minimum(by_bias, cells["potential"].to_numpy() + norm**2 / 2) + 1e-9
+
+
+def _matrix(rows: pa.Table, scoring: Scoring, column: str = "factors") -> np.ndarray:
+    return pc.list_flatten(rows[column]).to_numpy().reshape(len(rows), scoring.n_factors)
+
+
+def _lists(ends: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), values)

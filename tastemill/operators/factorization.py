@@ -1,0 +1,150 @@
+"""Biased matrix factorisation: estimate = mean + user bias + title bias + user factors . title factors.
+
+The biases come from aggregation and the factors from MLlib's alternating least squares on what the biases leave
+over. The penalty on an id grows with its number of ratings, as it does in the usual gradient descent (Koren,
+Bell and Volinsky, 2009), so regularisation values carry over. There is no learning rate to tune.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.numeric import clip
+from tastemill.operators.biases import fit_biases
+from tastemill.operators.factor_search import Scoring, best_unseen
+from tastemill.operators.lists import Asks
+from tastemill.operators.ranking import number_rows
+from tastemill.operators.ratings import RATING_SCALE
+from tastemill.operators.skew import every_lane, lane_count, lane_of
+from tastemill.runtime import materialize, parallelism
+
+KIND_KEYS = {"user": "user_id", "title": "anime_id"}
+
+BIAS_SWEEPS = 2
+RATINGS_PER_LANE = 100_000
+RATINGS_WORTH_A_BLOCK = 100_000
+MOST_RATINGS_PER_BLOCK = 20_000_000
+
+
+@dataclass(frozen=True)
+class FactorSettings:
+    n_factors: int = 5
+    regularisation: float = 0.08
+    n_iterations: int = 8
+    seed: int = 0
+    scale: tuple[float, float] = RATING_SCALE
+
+    def fit(self, ratings: DataFrame) -> FactorModel:
+        """Train on ``(user_id, anime_id, rating)``. It is read several times, so pass a stored table."""
+        return Residuals.of(ratings, self.regularisation).factorise(self)
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """``parameters`` is ``(kind, id, n_ratings, global_mean, bias, factors)`` for every user and title trained on."""
+
+    settings: FactorSettings
+    global_mean: float
+    parameters: DataFrame
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``known_user``, ``known_title`` and ``estimate``. An unknown id's terms are 0, so none is impossible."""
+        terms = self.with_terms(self.with_terms(pairs, "user", "user_"), "title", "title_")
+        product = "".join(f" + user_factors[{i}] * title_factors[{i}]" for i in range(self.settings.n_factors))
+        estimate = F.expr(f"{self.global_mean!r}D + user_bias + title_bias{product}")
+        return terms.select(
+            *pairs.columns,
+            "known_user",
+            "known_title",
+            clip(estimate, self.settings.scale).alias("estimate"),
+            F.lit(False).alias("was_impossible"),
+        )
+
+    def recommend(self, asks: Asks, titles: DataFrame, seen: DataFrame) -> DataFrame:
+        """``(list_id, user_id, place, anime_id, rating)``: the best of ``titles`` that the user has not ``seen``."""
+        users = self.with_terms(asks.rows, "user").withColumn("bias", F.col("bias") + self.global_mean)
+        candidates = self.with_terms(titles.select("anime_id"), "title")
+        scoring = Scoring(self.settings.n_factors, self.settings.scale, decimals=2)
+        return best_unseen(Asks(users, asks.longest), candidates, seen, scoring).withColumnRenamed("score", "rating")
+
+    def with_terms(self, rows: DataFrame, kind: str, prefix: str = "") -> DataFrame:
+        """Add the bias and factors of each row's user or title, and whether it is known."""
+        key = KIND_KEYS[kind]
+        terms = self.parameters.where(f"kind = '{kind}'").selectExpr(f"id AS {key}", "bias", "factors")
+        return rows.join(terms, key, "left").selectExpr(
+            *rows.columns,
+            f"bias IS NOT NULL AS known_{kind}",
+            f"coalesce(bias, 0D) AS {prefix}bias",
+            f"coalesce(factors, array_repeat(0D, {self.settings.n_factors})) AS {prefix}factors",
+        )
+
+
+@dataclass(frozen=True)
+class Residuals:
+    """Ratings less their biases, ready for ALS. Models that differ only in their factors share them.
+
+    ALS needs 32-bit ids and holds all ratings of an id in one task. So every id is given a ``node`` number, and
+    a hot one several, each fitted on a random part of its ratings and averaged afterwards.
+    """
+
+    rows: DataFrame
+    nodes: DataFrame
+    global_mean: float
+    n_ratings: int
+    salted: bool
+
+    @classmethod
+    def of(cls, ratings: DataFrame, regularisation: float) -> Residuals:
+        biases = fit_biases(ratings, regularisation, BIAS_SWEEPS)
+        laned = biases.table.withColumn("lanes", lane_count(F.col("n_ratings"), RATINGS_PER_LANE))
+        nodes, facts = number_rows(
+            laned.withColumn("lane", every_lane(F.col("lanes"))), ["kind", "id", "lane"], "node", 0, lanes=F.max("lanes")
+        )
+        salted, rows = (facts["lanes"] or 1) > 1, ratings
+        for kind, key in KIND_KEYS.items():
+            of_kind = nodes.where(f"kind = '{kind}'").withColumnRenamed("id", key)
+            on = [key]
+            if salted:
+                hot = of_kind.where("lanes > 1 AND lane = 0").select(key, "lanes")
+                lane = lane_of(F.coalesce("lanes", F.lit(1)), *ratings.columns)
+                rows, on = rows.join(hot, key, "left").withColumn("lane", lane).drop("lanes"), [key, "lane"]
+            terms = of_kind.selectExpr(*on, f"int(node) AS {kind}_node", f"bias AS {kind}_bias")
+            rows = rows.join(terms, on).drop("lane")
+        residual = f"float(rating - {biases.global_mean!r}D - user_bias - title_bias) AS residual"
+        rows = rows.selectExpr("user_node", "title_node", residual)
+        return cls(rows, nodes, biases.global_mean, biases.n_ratings, salted)
+
+    def factorise(self, settings: FactorSettings) -> FactorModel:
+        if self.n_ratings:
+            nodes = self.nodes.join(self._node_factors(settings), "node")
+        else:
+            nodes = self.nodes.withColumn("factors", F.array_repeat(F.lit(0.0), settings.n_factors))
+        if self.salted:
+            means = ", ".join(f"avg(factors[{i}])" for i in range(settings.n_factors))
+            nodes = nodes.groupBy("kind", "id", "n_ratings", "bias").agg(F.expr(f"array({means}) AS factors"))
+        columns = ("kind", "id", "n_ratings", f"{self.global_mean!r}D AS global_mean", "bias", "factors")
+        return FactorModel(settings, self.global_mean, materialize(nodes.selectExpr(*columns)))
+
+    def _node_factors(self, settings: FactorSettings) -> DataFrame:
+        n_blocks = max(
+            min(parallelism(self.rows.sparkSession), math.ceil(self.n_ratings / RATINGS_WORTH_A_BLOCK)),
+            math.ceil(self.n_ratings / MOST_RATINGS_PER_BLOCK),
+        )
+        fitted = ALS(
+            rank=settings.n_factors,
+            regParam=settings.regularisation,
+            maxIter=settings.n_iterations,
+            seed=settings.seed,
+            numUserBlocks=n_blocks,
+            numItemBlocks=n_blocks,
+            userCol="user_node",
+            itemCol="title_node",
+            ratingCol="residual",
+        ).fit(self.rows)
+        both = fitted.userFactors.union(fitted.itemFactors)
+        return both.selectExpr("bigint(id) AS node", "CAST(features AS array<double>) AS factors")

@@ -1,0 +1,255 @@
+"""K-means for many models at once.
+
+Choosing k means hundreds of fits: every k, every fold, several starts. Fitted one by one, each would scan
+the data dozens of times. Here one pass moves all models a step: tasks add up their rows per model and centroid,
+and only those sums are gathered. It also allows starting from given centroids, which MLlib's estimator does not.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tastemill.operators.sampling import equal_split
+from tastemill.operators.skew import every_lane
+from tastemill.runtime import materialize, parallelism, small_frame
+
+NO_FOLD = 0
+MAX_ITERATIONS = 300
+SEEDING_POINTS = 4096
+PARTIALS_GATHERED = 64
+
+# A fit has settled once a pass lowers its cost by less than this share.
+SETTLED = 1e-4
+SETTLED_FOR_SCORES = 2e-3
+
+_START_SCHEMA = pa.schema({"model": pa.int64(), "start": pa.list_(pa.list_(pa.float64()))})
+
+
+@dataclass(frozen=True)
+class Centroids:
+    """A fitted or given clustering: one row of ``points`` per cluster, over the named ``features``."""
+
+    features: Sequence[str]
+    points: np.ndarray
+
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str], order: str = "cluster") -> Centroids:
+        """From a table with one row per cluster."""
+        rows = table.orderBy(order).select(*features).collect()
+        return cls(features, np.array(rows, dtype=float).reshape(-1, len(features)))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the nearest ``cluster``, from 1, and the squared ``distance`` to it, without a shuffle.
+
+        Distances are compared at nine decimals, and ties go to the lower number.
+        """
+        sums = (
+            " + ".join(f"pow(`{name}` - {value!r}D, 2)" for name, value in zip(self.features, point, strict=True))
+            for point in self.points.tolist()
+        )
+        distances = ", ".join(f"rint(({total}) * 1e9) / 1e9" for total in sums) or "CAST(NULL AS double)"
+        return rows.withColumn("_distances", F.expr(f"array({distances})")).select(
+            *rows.columns,
+            F.expr("int(array_position(_distances, array_min(_distances))) AS cluster"),
+            F.expr("array_min(_distances) AS distance"),
+        )
+
+
+class Fit(NamedTuple):
+    """Centroids with the size and cost of each cluster, and the cost of the rows that were held out."""
+
+    centroids: Centroids
+    sizes: np.ndarray
+    costs: np.ndarray
+    held_out_cost: float
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """``(cluster, size, cost, *features)``"""
+        figures = zip(self.sizes.tolist(), self.costs.tolist(), self.centroids.points.tolist(), strict=True)
+        rows = [(cluster, int(size), cost, *point) for cluster, (size, cost, point) in enumerate(figures, 1)]
+        features = ", ".join(f"`{name}` double" for name in self.centroids.features)
+        return small_frame(spark, rows, f"cluster int, size bigint, cost double, {features}")
+
+
+def fit_kmeans(
+    rows: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 0, n_starts: int = 10
+) -> dict[int, Fit]:
+    """Cluster the unscaled features once for each k. Clusters are numbered in the order of their starting points."""
+    with _points(rows, features) as points:
+        starts = _best_starts(points, [(k, None) for k in ks], seed, n_starts)
+        return dict(zip(ks, _settle(points, features, starts, [None] * len(ks), SETTLED), strict=True))
+
+
+def fit_from(rows: DataFrame, start: Centroids, max_iterations: int = MAX_ITERATIONS) -> Fit:
+    """Run Lloyd's algorithm from given centroids until no row changes cluster. An empty cluster stays put."""
+    with _points(rows, start.features) as points:
+        return _settle(points, start.features, [start.points], [None], None, max_iterations)[0]
+
+
+def first_distinct(rows: DataFrame, features: Sequence[str], order: str, k: int) -> Centroids:
+    """A reproducible start: the first ``k`` distinct feature rows in ``order``."""
+    firsts = rows.groupBy(*features).agg(F.min(order).alias(order))
+    return Centroids.from_table(firsts.orderBy(order).limit(k), features, order)
+
+
+def elbow_scores(
+    rows: DataFrame,
+    features: Sequence[str],
+    key: str,
+    ks: Sequence[int] = range(2, 16),
+    n_folds: int = 3,
+    seed: int = 0,
+    n_starts: int = 10,
+) -> DataFrame:
+    """``(k, n_rows, score)``: the squared distances of held-out rows, summed per fold and averaged over folds.
+
+    Folds are contiguous in the order of ``key``.
+    """
+    models = [(k, fold) for k in ks for fold in range(1, n_folds + 1)]
+    folded = equal_split(rows.select(key, *features).dropna(), [key], n_folds, "_fold")
+    with _points(folded, features, "_fold") as points:
+        starts = _best_starts(points, models, seed, n_starts)
+        fits = _settle(points, features, starts, [fold for _, fold in models], SETTLED_FOR_SCORES)
+    costs = np.array([fit.held_out_cost for fit in fits]).reshape(len(ks), n_folds).mean(axis=1)
+    scores = ", ".join(f"named_struct('k', {k}, 'score', {cost!r}D)" for k, cost in zip(ks, costs.tolist(), strict=True))
+    counted = folded.agg(F.count("*").alias("n_rows"))
+    return counted.selectExpr("n_rows", f"inline(array({scores}))").select("k", "n_rows", "score")
+
+
+@contextmanager
+def _points(rows: DataFrame, features: Sequence[str], fold: str | None = None) -> Iterator[DataFrame]:
+    """Cache ``(fold, x0, x1, ..., weight)`` with equal rows merged. Rows with a missing feature are left out."""
+    coordinates = (f"double(`{name}`) AS x{i}" for i, name in enumerate(features))
+    located = rows.selectExpr(f"{fold or NO_FOLD} AS fold", *coordinates).dropna()
+    points = materialize(located.groupBy(*located.columns).agg(F.count("*").alias("weight"))).persist()
+    try:
+        yield points
+    finally:
+        points.unpersist()
+
+
+def _best_starts(
+    points: DataFrame, models: Sequence[tuple[int, int | None]], seed: int, n_starts: int
+) -> list[np.ndarray]:
+    """Starting centroids for each ``(k, held-out fold)``.
+
+    Tasks try several k-means++ starts on a weighted sample of bounded size and keep the best (Bradley and
+    Fayyad, 1998). The sample only decides where the passes over all rows begin.
+    """
+    lanes = min(len(models), parallelism(points.sparkSession))
+    width, sample_size = len(points.columns) - 2, SEEDING_POINTS
+
+    def search(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("priority")
+        folds, x, weights = _arrays(sample, width)
+        if len(x) == sample_size:
+            weights = np.maximum(weights, sample["priority"][0].as_py())
+        found = {}
+        for model in range(key[0].as_py(), len(models), lanes):
+            k, held_out = models[model]
+            random, train = np.random.default_rng([seed, k]), folds != held_out
+            if train.any():
+                tried = (_trial(x[train], weights[train], k, random) for _ in range(n_starts))
+                found[model] = sorted(min(tried, key=lambda trial: trial[0])[1].tolist())
+        return pa.table([list(found), list(found.values())], schema=_START_SCHEMA)
+
+    # Priority sampling keeps every heavy point, so the sample stands for the rows and not just the distinct ones.
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), *points.columns), 2**40) + 1) / 2**40
+    sample = points.withColumn("priority", F.col("weight") / uniform).orderBy(F.desc("priority")).limit(sample_size)
+    copies = sample.withColumn("lane", every_lane(F.lit(lanes))).repartitionById(lanes, "lane")
+    starts = dict(copies.groupBy("lane").applyInArrow(search, "model bigint, start array<array<double>>").collect())
+    return [np.array(starts.get(model, [])).reshape(-1, width) for model in range(len(models))]
+
+
+def _settle(
+    points: DataFrame,
+    features: Sequence[str],
+    starts: Sequence[np.ndarray],
+    held_out: Sequence[int | None],
+    tolerance: float | None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> list[Fit]:
+    """Move all models one step per pass over the points, dropping each from the passes once it has settled."""
+    fits = [Fit(Centroids(features, start), np.zeros(len(start)), np.zeros(len(start)), 0.0) for start in starts]
+    moving = [model for model, start in enumerate(starts) if len(start)]
+    for _ in range(max_iterations):
+        if not moving:
+            break
+        before = [fits[model].centroids.points for model in moving]
+        totals = _cluster_totals(points, before, [held_out[model] for model in moving])
+        for model, old, total in zip(list(moving), before, totals, strict=True):
+            sizes, costs, held_out_costs = total[:, :3].T
+            new = _means(total[:, 3:], sizes, old)
+            gains = sizes * np.square(new - old).sum(axis=1)
+            fits[model] = Fit(Centroids(features, new), sizes, np.maximum(costs - gains, 0), held_out_costs.sum())
+            unmoved = np.allclose(new, old, rtol=1e-13, atol=1e-15)
+            if unmoved or (tolerance is not None and gains.sum() <= tolerance * costs.sum()):
+                moving.remove(model)
+    return fits
+
+
+def _cluster_totals(
+    points: DataFrame, centroids: Sequence[np.ndarray], held_out: Sequence[int | None]
+) -> list[np.ndarray]:
+    """One pass. Per model, a row per cluster: size, cost, held-out cost and the sum of each feature."""
+    width = centroids[0].shape[1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((len(model), 3 + width)) for model in centroids]
+        for batch in batches:
+            folds, x, weights = _arrays(batch, width)
+            for total, model, fold in zip(totals, centroids, held_out, strict=True):
+                cluster, distance = _nearest(x, model)
+                train = weights * (folds != fold)
+                columns = (train, train * distance, (weights - train) * distance, *(x.T * train))
+                total += np.column_stack([np.bincount(cluster, column, len(model)) for column in columns])
+        values = np.concatenate(totals).ravel()
+        yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
+
+    partials = points.mapInArrow(add_up, "slot bigint, value double")
+    if points.rdd.getNumPartitions() > PARTIALS_GATHERED:
+        partials = partials.groupBy("slot").agg(F.sum("value").alias("value"))
+    slots, values = np.array(partials.collect()).T
+    stacked = np.bincount(slots.astype(int), values).reshape(-1, 3 + width)
+    return np.split(stacked, np.cumsum([len(model) for model in centroids])[:-1])
+
+
+def _arrays(points: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    x = np.array([points[f"x{i}"].to_numpy() for i in range(width)]).T
+    return points["fold"].to_numpy(), x, points["weight"].to_numpy().astype(float)
+
+
+def _nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centroid and squared distance. Centring first keeps the expansion accurate."""
+    x, centroids = x - centroids[0], centroids - centroids[0]
+    distances = np.einsum("ij,ij->i", x, x)[:, None] + np.square(centroids).sum(axis=1) - 2 * x @ centroids.T
+    cluster = np.rint(distances * 1e9).argmin(axis=1)
+    return cluster, np.square(x - centroids[cluster]).sum(axis=1)
+
+
+def _means(sums: np.ndarray, sizes: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    return np.divide(sums, sizes[:, None], out=otherwise.copy(), where=sizes[:, None] > 0)
+
+
+def _trial(x: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """One k-means++ start, improved on the sample. Gives fewer than k centroids if there are fewer distinct points."""
+    chosen, gaps = [], np.ones(len(x))
+    while len(chosen) < k and (chances := weights * gaps).any():
+        chosen.append(x[random.choice(len(x), p=chances / chances.sum())])
+        distances = np.square(x - chosen[-1]).sum(axis=1)
+        gaps = np.minimum(gaps, distances) if len(chosen) > 1 else distances
+    centroids, cost = np.array(chosen), np.inf
+    while True:
+        cluster, distances = _nearest(x, centroids)
+        if weights @ distances >= cost * (1 - SETTLED_FOR_SCORES):
+            return weights @ distances, centroids
+        sums = np.column_stack([np.bincount(cluster, column * weights, len(centroids)) for column in x.T])
+        centroids, cost = _means(sums, np.bincount(cluster, weights, len(centroids)), centroids), weights @ distances

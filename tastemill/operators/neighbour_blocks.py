@@ -1,0 +1,208 @@
+"""The step of a neighbour search that runs inside a task, on one block of subjects and the raters it needs.
+
+``asks`` holds the block's questions (``asked``) and its subjects' own ratings of vias that are not hubs.
+``raters`` holds all ratings of those vias and of the vias asked about, and, under a null via, members of the hub
+classes. A question with a null via asks for the nearest of all. See :mod:`tastemill.operators.neighbours`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+NEAREST_SCHEMA = "subject bigint, measure string, place int, neighbour bigint, n_common bigint, similarity double"
+OFFSETS_SCHEMA = (
+    "subject bigint, via bigint, rating double, mean double, degree bigint, "
+    "measure string, n_found int, offsets array<double>"
+)
+
+ROWS_PER_CHUNK = 100_000
+BILLION = 10**9
+
+
+class _Nearest(NamedTuple):
+    """For some ``questions`` and one measure, arrays with one entry per neighbour found, best first."""
+
+    questions: pa.Table
+    measure: str
+    question: np.ndarray
+    place: np.ndarray
+    neighbour: np.ndarray
+    n_common: np.ndarray
+    similarity: np.ndarray
+    deviation: np.ndarray
+
+
+def nearest(asks: pa.Table, raters: pa.Table, hubs: Sequence[int], k: int, measures: Sequence[str]) -> pa.Table:
+    """One row per question, measure and neighbour."""
+    return pa.concat_tables(
+        pa.table(
+            {
+                "subject": found.questions["subject"].take(found.question),
+                "measure": pa.repeat(found.measure, len(found.question)),
+                "place": found.place.astype(np.int32),
+                "neighbour": found.neighbour,
+                "n_common": found.n_common.astype(np.int64),
+                "similarity": found.similarity,
+            }
+        )
+        for found in _search(asks, raters, hubs, k, measures)
+    )
+
+
+def offsets(asks: pa.Table, raters: pa.Table, hubs: Sequence[int], ks: Sequence[int], measures: Sequence[str]) -> pa.Table:
+    """One row per question and measure, with the neighbours' weighted mean deviation for each of the rising ``ks``."""
+    parts = []
+    for found in _search(asks, raters, hubs, ks[-1], measures):
+        n, weight = len(found.questions), np.maximum(found.similarity, 0)
+        cell = found.question * len(ks) + np.searchsorted(ks, found.place)
+        weighted, total = (
+            np.bincount(cell, values, n * len(ks)).reshape(n, -1).cumsum(axis=1)
+            for values in (weight * found.deviation, weight)
+        )
+        means = np.divide(weighted, total, out=np.zeros(total.shape), where=total > 0)
+        columns = {name: found.questions[name] for name in ("subject", "via", "rating", "mean", "degree")}
+        columns["measure"] = pa.repeat(found.measure, n)
+        columns["n_found"] = np.bincount(found.question[weight > 0], minlength=n).astype(np.int32)
+        columns["offsets"] = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * len(ks), means.ravel())
+        parts.append(pa.table(columns))
+    return pa.concat_tables(parts)
+
+
+def _search(asks: pa.Table, raters: pa.Table, hubs: Sequence[int], k: int, measures: Sequence[str]) -> Iterator[_Nearest]:
+    # Neighbours are numbered in id order, so that sorting by number breaks ties by id.
+    raters = raters.sort_by([("via", "ascending"), ("neighbour", "ascending")])
+    ids, first, rater = np.unique(raters["neighbour"].to_numpy(), return_index=True, return_inverse=True)
+    width = len(ids) + 1
+    vias, their_rating = raters["via"].drop_null().to_numpy(), raters["their_rating"].to_numpy()
+    their_mean, their_hubs = raters["their_mean"].to_numpy()[first], _hub_ratings(raters, "their_hub", hubs)[:, first]
+
+    asks = asks.sort_by("subject")
+    questions, own = asks.filter(asks["asked"]), asks.filter(~asks["asked"].to_numpy())
+    subjects, asker = np.unique(questions["subject"].to_numpy(), return_inverse=True)
+    owner, own_rating = np.searchsorted(subjects, own["subject"].to_numpy()), own["rating"].to_numpy()
+    (own_start, own_length), (asked_start, asked_length) = _spans(vias, own), _spans(vias, questions)
+    asker_hubs = _hub_ratings(questions, "hub", hubs)
+
+    # An open question has no list of raters. Its row of ``eligible`` has the rating of each who may answer it.
+    eligible = np.vstack([their_hubs, np.zeros((1, len(ids)))])
+    opening = np.where(questions["via"].is_null().to_numpy(), len(hubs), -1)
+    for i, hub in enumerate(hubs):
+        opening[(opening < 0) & (questions["via"].fill_null(0).to_numpy() == hub)] = i
+    reach = np.bincount(owner, own_length, len(subjects)).astype(np.int64)
+
+    @lru_cache(maxsize=256)
+    def by_hubs_alone(signature: bytes, row: int, measure: str, depth: int) -> np.ndarray:
+        """The first ``depth`` neighbours as they would rank if nothing but hubs were shared."""
+        sums = _hub_sums(np.frombuffer(signature)[:, None], their_hubs)
+        met = np.flatnonzero((sums[0] > 0) & ~np.isnan(eligible[row]))
+        order = (BILLION - _billionths(measure, sums[:, met])) * width + met
+        return np.sort(order if len(order) <= depth else np.partition(order, depth)[:depth]) % width
+
+    work = reach + np.bincount(asker, np.where(opening < 0, asked_length, reach[asker]) + k).astype(np.int64)
+    for low, high in pairwise([*np.unique(np.cumsum(work) // ROWS_PER_CHUNK, return_index=True)[1], len(subjects)]):
+        mine, asked = slice(*np.searchsorted(owner, [low, high])), slice(*np.searchsorted(asker, [low, high]))
+
+        # Sums for the pairs that meet off the hubs. A last, empty pair stands for all others.
+        row, at = _expand(own_start[mine], own_length[mine])
+        pairs, pair_sums = _pair_sums(owner[mine][row] * width + rater[at], own_rating[mine][row], their_rating[at])
+
+        # Candidates for open questions: all who are met off the hubs, and enough of those who are met only on them.
+        is_open = np.flatnonzero(opening[asked] >= 0) + asked.start
+        start, stop = (np.searchsorted(pairs, (asker[is_open] + i) * width) for i in (0, 1))
+        row, at = _expand(start, stop - start)
+        keys = [is_open[row] * width + pairs[at] % width]
+        with_hubs = ~np.isnan(asker_hubs[:, is_open]).all(axis=0)
+        for q, depth in zip(is_open[with_hubs].tolist(), (stop - start + k + 1)[with_hubs].tolist(), strict=True):
+            for measure in measures:
+                ranked = by_hubs_alone(asker_hubs[:, q].tobytes(), opening[q], measure, 8 ** (depth.bit_length() // 3 + 1))
+                keys.append(q * width + ranked[:depth])
+        question, other = np.divmod(_distinct(np.concatenate(keys)) if len(keys) > 1 else keys[0], width)
+        rating = eligible[opening[question], other]
+
+        # Candidates for the other questions: the raters of the via.
+        row, at = _expand(asked_start[asked], asked_length[asked])
+        question, other = np.append(question, row + asked.start), np.append(other, rater[at])
+        rating = np.append(rating, their_rating[at])
+
+        key = asker[question] * width + other
+        at = np.searchsorted(pairs, key)
+        sums = pair_sums.take(np.where(pairs[at] == key, at, -1), axis=1)
+        sums += _hub_sums(asker_hubs.take(question, axis=1), their_hubs.take(other, axis=1))
+        keep = np.flatnonzero((sums[0] > 0) & ~np.isnan(rating) & (ids[other] != subjects[asker[question]]))
+        question, other, rating, sums = question[keep] - asked.start, other[keep], rating[keep], sums.take(keep, axis=1)
+
+        counts = np.bincount(question)
+        starts = np.cumsum(counts) - counts
+        row, first_k = _expand(starts, np.minimum(counts, k))
+        for measure in measures:
+            billionths = _billionths(measure, sums)
+            best = np.argsort((question << 32) + (BILLION - billionths), kind="stable")[first_k]
+            yield _Nearest(
+                questions[asked],
+                measure,
+                row,
+                first_k - starts[row] + 1,
+                ids[other[best]],
+                sums[0, best],
+                billionths[best] / BILLION,
+                rating[best] - their_mean[other[best]],
+            )
+
+
+def _hub_ratings(rows: pa.Table, prefix: str, hubs: Sequence[int]) -> np.ndarray:
+    """One row per hub, with NaN where it was not rated."""
+    return np.array([rows[f"{prefix}_{i}"].to_numpy() for i in range(len(hubs))]).reshape(len(hubs), len(rows))
+
+
+def _spans(sorted_vias: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where the raters of each row's via start, and how many there are."""
+    via = rows["via"].fill_null(0).to_numpy()
+    start = np.searchsorted(sorted_vias, via)
+    return start, (np.searchsorted(sorted_vias, via, side="right") - start) * rows["via"].is_valid().to_numpy()
+
+
+def _expand(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position in the given spans, and the span that it belongs to."""
+    span = np.repeat(np.arange(len(start)), length)
+    return span, np.arange(len(span)) + (start - np.cumsum(length) + length)[span]
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) > 0]
+
+
+def _pair_sums(keys: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and, for each, the count and the sums of xy, xx and yy."""
+    order = np.argsort(keys, kind="stable")
+    keys, x, y = keys[order], x[order], y[order]
+    is_new = np.diff(keys, prepend=-1) > 0
+    pair, pairs = np.cumsum(is_new) - 1, np.append(keys[is_new], np.iinfo(np.int64).max)
+    return pairs, np.array([np.bincount(pair, term, len(pairs)) for term in (None, x * y, x * x, y * y)], dtype=float)
+
+
+def _hub_sums(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    sums = np.zeros((4, theirs.shape[1]))
+    for x, y in zip(ours, theirs, strict=True):
+        both = ~np.isnan(x + y)
+        x, y = np.where(both, x, 0), np.where(both, y, 0)
+        for total, term in zip(sums, (both, x * y, x * x, y * y), strict=True):
+            total += term
+    return sums
+
+
+def _billionths(measure: str, sums: np.ndarray) -> np.ndarray:
+    """The similarity, rounded to nine decimals, as an integer."""
+    n, xy, xx, yy = sums
+    if measure == "msd":
+        similarity = n / (n + np.maximum(xx + yy - 2 * xy, 0))
+    else:
+        norms = np.sqrt(xx * yy)
+        similarity = np.divide(xy, norms, out=np.zeros(len(n)), where=norms > 0)
+    return np.floor(similarity * BILLION + 0.5).astype(np.int64)

@@ -1,0 +1,58 @@
+"""The neighbour recommender: a user's mean, moved by how the most similar users rated the title."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.numeric import nine_decimals
+from tastemill.operators.lists import Asks, unseen_titles
+from tastemill.operators.neighbours import NeighbourIndex
+from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE
+
+
+@dataclass(frozen=True)
+class NeighbourSettings:
+    """With ``user_based=False`` the roles swap: a title's mean is moved by the user's ratings of similar titles."""
+
+    k: int = 40
+    measure: str = "msd"
+    user_based: bool = True
+    min_k: int = 1
+    scale: tuple[float, float] = RATING_SCALE
+
+    def fit(self, pairs: DataFrame) -> NeighbourModel:
+        """Index a stored table of ``(user_id, anime_id, rating)`` with one row per pair."""
+        return NeighbourModel(self, NeighbourIndex.build(pairs, self.user_based), pairs.select(*PAIR_KEY, "rating"))
+
+
+@dataclass(frozen=True)
+class NeighbourModel:
+    """The model's ``parameters`` are the pairs it was given."""
+
+    settings: NeighbourSettings
+    index: NeighbourIndex
+    parameters: DataFrame
+
+    @property
+    def global_mean(self) -> float | None:
+        return self.index.global_mean
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """``(user_id, anime_id, rating, estimate, n_neighbours, was_impossible)`` for each pair."""
+        settings = self.settings
+        estimates = self.index.estimates(pairs, [settings.k], [settings.measure], settings.scale, settings.min_k)
+        return estimates.drop("measure", "k")
+
+    def recommend(self, asks: Asks, titles: DataFrame, seen: DataFrame) -> DataFrame:
+        """``(list_id, user_id, place, anime_id, rating)``: the best of ``titles`` that the user has not ``seen``.
+
+        Every such title is estimated, so this serves requests and not all users. Unknown users get no list.
+        """
+        estimates = self.predict(unseen_titles(asks.rows, titles.select("anime_id"), seen)).where("NOT was_impossible")
+        estimate = nine_decimals(F.col("estimate"))
+        passing = asks.rows.join(estimates, "user_id").where(estimate >= F.col("threshold"))
+        best = asks.cut(passing.withColumn("rating", F.bround(estimate, 2)), [F.desc("rating"), "anime_id"])
+        return best.select("list_id", "user_id", "place", "anime_id", "rating")

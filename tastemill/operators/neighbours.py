@@ -1,0 +1,295 @@
+"""Exact nearest neighbours and neighbour-based estimates, without listing all pairs that share a title.
+
+The *subjects* compared are users and the *vias* through which they meet are titles, or the other way about.
+Similarity covers only the vias that two subjects share. The work is divided in three:
+
+* The few *hubs*, vias that a large part of all subjects share, are never expanded into pairs. A subject carries
+  its hub ratings as columns. Subjects that meet only on hubs and rated them alike form a class, of which only
+  the lowest ids can ever be among the nearest.
+* Subjects are hashed into blocks. A block receives the raters of just the vias that its subjects need, and
+  :mod:`tastemill.operators.neighbour_blocks` reduces them to the nearest in the task. No pair is shuffled.
+* A subject that reaches too many ratings for one task is *wide*. Its sums are taken by salted joins and
+  aggregation instead, with the same result.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.numeric import clip, nine_decimals
+from tastemill.operators import neighbour_blocks
+from tastemill.operators.ranking import number_within, top_k
+from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE
+from tastemill.operators.skew import every_lane, lane_count, lane_of
+from tastemill.runtime import materialize, parallelism, store
+
+# Each measure from the count, the sum of products and the two sums of squares over the shared vias.
+SIMILARITY = {
+    "msd": "n_common / (n_common + greatest(xx + yy - 2 * xy, 0))",
+    "cosine": "coalesce(try_divide(xy, sqrt(xx * yy)), 0D)",
+}
+MEASURES = tuple(SIMILARITY)
+
+MOST_HUBS = 4
+# A via is a hub if its pairs alone outnumber all ratings by this factor.
+HUB_PAIRS_PER_RATING = 64
+
+BLOCK_ROWS = 8_000_000
+CLASS_ROWS = 1_000_000
+RATERS_PER_LANE = 4096
+RATINGS_WORTH_A_TASK = 10_000
+
+
+class _Routing(NamedTuple):
+    """Questions that blocks answer, the hub raters that each block needs, and the questions of wide subjects."""
+
+    n_blocks: int
+    narrow: DataFrame
+    class_members: DataFrame | None
+    wide: DataFrame | None
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """Ratings arranged for neighbour searches.
+
+    ``ratings`` is ``(subject, via, rating, degree)`` and ``vias`` is ``(via, degree)``. ``subjects`` holds each
+    one's ``mean``, ``n_rated``, hub ratings and ``reach``: how many ratings its other vias have in all.
+    """
+
+    subject: str
+    via: str
+    ratings: DataFrame
+    vias: DataFrame
+    subjects: DataFrame
+    hubs: Sequence[int]
+    n_ratings: int
+    global_mean: float | None
+
+    @classmethod
+    def build(cls, pairs: DataFrame, user_based: bool = True) -> NeighbourIndex:
+        """Index ``(user_id, anime_id, rating)``, one row per pair. It is read several times, so pass a stored table."""
+        subject, via = PAIR_KEY if user_based else reversed(PAIR_KEY)
+        rows = pairs.selectExpr(f"bigint({subject}) AS subject", f"bigint({via}) AS via", "double(rating) AS rating")
+        vias, facts = store(
+            rows.groupBy("via").agg(F.count("*").alias("degree"), F.sum("rating").alias("total")),
+            n_ratings=F.sum("degree"),
+            total=F.sum("total"),
+            widest=F.max("degree"),
+        )
+        n_ratings, vias, hubs = facts["n_ratings"] or 0, vias.drop("total"), []
+        hub_degree = math.isqrt(HUB_PAIRS_PER_RATING * n_ratings)
+        if (facts["widest"] or 0) > hub_degree:
+            widest = vias.where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "via").limit(MOST_HUBS)
+            hubs = [row.via for row in widest.collect()]
+        ratings = rows.join(vias, "via")
+        subjects = ratings.groupBy("subject").agg(
+            F.expr("avg(rating) AS mean"),
+            F.expr("count(*) AS n_rated"),
+            F.expr(f"sum(IF({_is_hub(hubs)}, 0, degree)) AS reach"),
+            *(F.expr(f"max(IF(via = {hub}, rating, NULL)) AS hub_{i}") for i, hub in enumerate(hubs)),
+        )
+        global_mean = facts["total"] / n_ratings if n_ratings else None
+        return cls(subject, via, ratings, vias, materialize(subjects), hubs, n_ratings, global_mean)
+
+    def nearest(self, of: DataFrame | None = None, k: int = 40, measures: Sequence[str] = MEASURES) -> DataFrame:
+        """The ``k`` most similar others of every subject, or of those in ``of``, for each measure.
+
+        Similarities are rounded to nine decimals and ties go to the lower id. One shared via is enough.
+        """
+        _check(measures)
+        asking = self.subjects
+        if of is not None:
+            asking = asking.join(of.selectExpr(f"{self.subject} AS subject"), "subject", "left_semi")
+        anywhere = asking.selectExpr("*", "bigint(NULL) AS via", "bigint(NULL) AS degree", "double(NULL) AS rating")
+        routing = self._route(anywhere, k)
+        task = partial(neighbour_blocks.nearest, hubs=self.hubs, k=k, measures=measures)
+        found = self._in_blocks(routing, task, neighbour_blocks.NEAREST_SCHEMA)
+        if routing.wide is not None:
+            best = top_k(self._similarities(routing.wide, measures), ["subject", "measure"], _nearest_first(), k)
+            found = found.unionByName(best)
+        return found.withColumnsRenamed({"subject": self.subject, "neighbour": "neighbour_id"})
+
+    def estimates(
+        self,
+        targets: DataFrame,
+        ks: Sequence[int] = (40,),
+        measures: Sequence[str] = ("msd",),
+        scale: tuple[float, float] = RATING_SCALE,
+        min_k: int = 1,
+    ) -> DataFrame:
+        """Estimate each ``(user_id, anime_id[, rating])`` once per measure and k, all from one ranking.
+
+        An estimate is the subject's mean plus the similarity-weighted deviation of the k most similar others
+        who rated the via, or just the mean with fewer than ``min_k`` of positive similarity. If the user or title
+        is unknown, it is the mean of all ratings and ``was_impossible``.
+        """
+        _check(measures)
+        ks = sorted(set(ks))
+        actual = "rating" if "rating" in targets.columns else "NULL"
+        questions = targets.selectExpr(
+            f"bigint({self.subject}) AS subject", f"bigint({self.via}) AS via", f"double({actual}) AS rating"
+        ).dropna(subset=["subject", "via"])
+        routing = self._route(questions.join(self.vias, "via", "left").join(self.subjects, "subject", "left"), ks[-1])
+        task = partial(neighbour_blocks.offsets, hubs=self.hubs, ks=ks, measures=measures)
+        found = self._in_blocks(routing, task, neighbour_blocks.OFFSETS_SCHEMA)
+        if routing.wide is not None:
+            found = found.unionByName(self._joined_offsets(routing.wide, ks, measures).select(*found.columns))
+
+        per_k = found.selectExpr("*", "posexplode(offsets) AS (at, offset)").selectExpr(
+            "*", f"array({', '.join(map(str, ks))})[at] AS k", "mean IS NULL OR degree IS NULL AS was_impossible"
+        )
+        estimate = F.when(F.col("was_impossible"), F.lit(self.global_mean)).otherwise(
+            F.expr(f"mean + IF(least(n_found, k) >= {min_k}, offset, 0)")
+        )
+        return per_k.withColumnsRenamed({"subject": self.subject, "via": self.via}).select(
+            *PAIR_KEY,
+            "rating",
+            "measure",
+            "k",
+            clip(estimate, scale).alias("estimate"),
+            F.expr("least(n_found, k) AS n_neighbours"),
+            "was_impossible",
+        )
+
+    @property
+    def _hub_columns(self) -> list[str]:
+        return [f"hub_{i}" for i in range(len(self.hubs))]
+
+    def _as_neighbours(self) -> DataFrame:
+        theirs = (f"{name} AS their_{name}" for name in ["mean", *self._hub_columns])
+        return self.subjects.selectExpr("subject AS neighbour", *theirs)
+
+    def _route(self, questions: DataFrame, k: int) -> _Routing:
+        """Size the blocks from the data, and set aside the subjects that fit in none."""
+        is_open = f"(via IS NULL OR {_is_hub(self.hubs)})"
+        wants_classes = f"{is_open} AND coalesce({', '.join([*self._hub_columns, 'NULL'])}) IS NOT NULL"
+        questions, facts = store(questions, wants_classes=F.expr(f"max({wants_classes})"))
+        signature = [f"their_{name}" for name in self._hub_columns]
+        members = self._as_neighbours().dropna("all", subset=signature) if facts["wants_classes"] else None
+        n_blocks = min(parallelism(questions.sparkSession), 1 + self.n_ratings // RATINGS_WORTH_A_TASK)
+
+        if self.n_ratings <= BLOCK_ROWS:
+            members = members and members.withColumn("block", every_lane(F.lit(n_blocks)))
+            return _Routing(n_blocks, questions, members, None)
+
+        # Of a class, a subject can need its k nearest plus as many as it also meets elsewhere, plus itself.
+        loads = questions.groupBy("subject").agg(
+            F.expr(f"coalesce(max(reach), 0) + sum(IF({is_open}, 1, coalesce(degree, 1))) AS load"),
+            F.expr(f"max(IF({wants_classes}, reach + {k + 1}, 0)) AS depth"),
+        )
+        fits = f"load <= {BLOCK_ROWS // 4}"
+        if members is not None:
+            members, classes = number_within(members.withColumn("class", F.struct(*signature)), "class", ["neighbour"], "nth")
+            n_classes, n_members = classes.agg(F.count("*"), F.sum("size")).first()
+            if n_members > CLASS_ROWS:
+                fits += f" AND depth <= {CLASS_ROWS // n_classes}"
+                members = members.where(f"nth < {CLASS_ROWS // n_classes}")
+        loads, facts = store(
+            loads.withColumn("fits", F.expr(fits)), total=F.expr("sum(IF(fits, load, 0))"), all_fit=F.min("fits")
+        )
+        n_blocks = max(n_blocks, math.ceil(2 * (facts["total"] or 0) / BLOCK_ROWS))
+        if members is not None:
+            # Depths are rounded up to powers of two, which makes this an equi-join. At most CLASS_ROWS are broadcast.
+            deepest = loads.where("fits AND depth > 0").groupBy(lane_of(F.lit(n_blocks), "subject").alias("block"))
+            levels = deepest.agg(F.max("depth").alias("depth")).selectExpr(
+                "block", "explode(sequence(1, length(bin(depth)))) AS level"
+            )
+            by_level = members.withColumn("level", F.expr("length(bin(nth + 1))")).drop("class", "nth")
+            members = levels.repartition(n_blocks, "block").join(F.broadcast(by_level), "level").drop("level")
+        if facts["all_fit"] is not False:
+            return _Routing(n_blocks, questions, members, None)
+        wide = loads.where("NOT fits").select("subject")
+        return _Routing(
+            n_blocks, questions.join(wide, "subject", "left_anti"), members, questions.join(wide, "subject", "left_semi")
+        )
+
+    def _with_raters(self, wanted: DataFrame, n_tasks: int | None = None) -> DataFrame:
+        """Repeat rows that name a ``via`` and its ``degree`` for each rater. A popular via is salted into lanes."""
+        lanes = lane_count(F.col("degree"), RATERS_PER_LANE)
+        raters = self.ratings.select(
+            "via",
+            lane_of(lanes, "subject").alias("lane"),
+            F.col("subject").alias("neighbour"),
+            F.col("rating").alias("their_rating"),
+        ).join(self._as_neighbours(), "neighbour")
+        wanted = wanted.withColumn("lane", every_lane(lanes))
+        # The join multiplies its rows, so its tasks are counted out here and not by the size of its input.
+        n_tasks = n_tasks or max(parallelism(wanted.sparkSession), self.n_ratings // CLASS_ROWS)
+        return wanted.repartition(n_tasks, "via", "lane").join(raters, ["via", "lane"]).drop("lane", "degree")
+
+    def _in_blocks(self, routing: _Routing, task: Callable, schema: str) -> DataFrame:
+        asked = routing.narrow.selectExpr("subject", "via", "degree", "rating", "mean", *self._hub_columns, "true AS asked")
+        own = self.ratings.where(f"NOT {_is_hub(self.hubs)}").join(asked.select("subject"), "subject", "left_semi")
+        asks = asked.unionByName(own.withColumn("asked", F.lit(False)), allowMissingColumns=True).withColumn(
+            "block", lane_of(F.lit(routing.n_blocks), "subject")
+        )
+        needs = asks.where(f"degree IS NOT NULL AND NOT {_is_hub(self.hubs)}").select("block", "via", "degree")
+        raters = self._with_raters(needs.distinct(), routing.n_blocks)
+        if routing.class_members is not None:
+            raters = raters.unionByName(routing.class_members, allowMissingColumns=True)
+        left, right = (
+            side.toDF(*side.columns).repartitionById(routing.n_blocks, "block").groupBy("block") for side in (asks, raters)
+        )
+        return left.cogroup(right).applyInArrow(lambda block_asks, block_raters: task(block_asks, block_raters), schema)
+
+    def _similarities(self, of: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """``(subject, neighbour, n_common, measure, similarity)`` for the subjects in ``of``, by joins alone."""
+        sums = (
+            self._with_raters(self.ratings.join(of.select("subject"), "subject", "left_semi"))
+            .where("subject != neighbour")
+            .groupBy("subject", "neighbour")
+            .agg(*shared_sums())
+        )
+        each = ", ".join(f"named_struct('measure', '{name}', 'similarity', {SIMILARITY[name]})" for name in measures)
+        measured = sums.selectExpr("subject", "neighbour", "n_common", f"inline(array({each}))")
+        return measured.withColumn("similarity", nine_decimals(F.col("similarity")))
+
+    def _joined_offsets(self, questions: DataFrame, ks: Sequence[int], measures: Sequence[str]) -> DataFrame:
+        """What :func:`neighbour_blocks.offsets` gives, by joins alone."""
+        key = ["subject", "via", "measure"]
+        similar = self._similarities(questions, measures).where("similarity > 0")
+        raters = self._with_raters(questions.select("subject", "via", "degree").distinct())
+        best = top_k(raters.join(similar, ["subject", "neighbour"]), key, _nearest_first(), ks[-1])
+        offsets = ", ".join(
+            f"sum(IF(place <= {k}, similarity * (their_rating - their_mean), 0)) / sum(IF(place <= {k}, similarity, 0))"
+            for k in ks
+        )
+        found = best.groupBy(*key).agg(F.expr("int(count(*)) AS n_found"), F.expr(f"array({offsets}) AS offsets"))
+        return (
+            questions.withColumn("measure", F.explode(F.lit(list(measures))))
+            .join(found, key, "left")
+            .fillna(0, ["n_found"])
+            .withColumn("offsets", F.expr(f"coalesce(offsets, array_repeat(0D, {len(ks)}))"))
+        )
+
+
+def shared_sums() -> list[Column]:
+    """Aggregates of ``rating`` and ``their_rating`` from which every measure in ``SIMILARITY`` follows."""
+    sums = (
+        "count(*) AS n_common",
+        "sum(rating * their_rating) AS xy",
+        "sum(rating * rating) AS xx",
+        "sum(their_rating * their_rating) AS yy",
+    )
+    return [F.expr(total) for total in sums]
+
+
+def _nearest_first() -> list[Column]:
+    return [F.desc("similarity"), F.asc("neighbour")]
+
+
+def _is_hub(hubs: Sequence[int]) -> str:
+    return f"(via IN ({', '.join(map(str, hubs))}))" if hubs else "false"
+
+
+def _check(measures: Sequence[str]) -> None:
+    if unknown := set(measures) - set(MEASURES):
+        raise ValueError(f"unknown similarity measures {sorted(unknown)}; choose from {MEASURES}")

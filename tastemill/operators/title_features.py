@@ -1,0 +1,36 @@
+"""The numeric features by which titles are clustered."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.cleaning import recode
+from tastemill.operators.catalog import active_titles
+
+# Ordinal codes of the title types. They are not scaled, so the type outweighs topic weights between 0 and 1.
+TYPE_CODES = {"TV": 1, "Special": 2, "ONA": 3, "Music": 4, "Movie": 5, "OVA": 6, "": 7}
+
+
+def title_features(
+    catalog: DataFrame, topics: DataFrame, topic_columns: Sequence[str], codes: Mapping[str, int] = TYPE_CODES
+) -> DataFrame:
+    """``(anime_id, type, type_code, *topic_columns)`` per undeleted title. A type without a code gets null."""
+    return (
+        active_titles(catalog)
+        .join(topics, "anime_id")
+        .select(
+            "anime_id",
+            "type",
+            recode(F.col("type"), codes).alias("type_code"),
+            *(F.col(name).cast("double") for name in topic_columns),
+        )
+    )
+
+
+def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``features``, the columns as one array of doubles, or null where any of them is missing."""
+    vector = F.array(*features).cast("array<double>")
+    return rows.withColumn("features", F.when(F.size(F.array_compact(vector)) == len(features), vector))
