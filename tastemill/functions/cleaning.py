@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,10 +25,11 @@ def null_if_missing(column: str) -> Column:
     return F.expr(f"IF(`{column}` IN ({_MARKER_LIST}), NULL, `{column}`)")
 
 
-def whole_number(text: Column, data_type: str, signed: bool = True, point_zero: bool = True) -> Column:
+def whole_number(column: str, data_type: str, signed: bool = True, point_zero: bool = True) -> Column:
     """Digits, perhaps with a minus or a trailing ``.0``, as ``data_type``. Null if malformed or too large."""
-    pattern = rf"\A({'-?' if signed else ''}[0-9]+){'(?:[.]0)?' if point_zero else ''}\z"
-    return F.when(text.rlike(pattern), F.substring_index(text, ".", 1).try_cast(data_type))
+    pattern = rf"\A{'-?' if signed else ''}[0-9]+{'(?:[.]0)?' if point_zero else ''}\z"
+    number = f"try_cast(substring_index(`{column}`, '.', 1) AS {data_type})"
+    return F.expr(f"IF(`{column}` RLIKE r'{pattern}', {number}, NULL)")
 
 
 def replace_entities(text: Column, rules: Sequence[tuple[str, str]] = ENTITY_RULES) -> Column:
@@ -41,8 +42,3 @@ def replace_entities(text: Column, rules: Sequence[tuple[str, str]] = ENTITY_RUL
 def blank_where(text: Column, useless: Column) -> Column:
     """The empty string where the text is null or ``useless``."""
     return F.when(~useless, text).otherwise("")
-
-
-def recode(value: Column, codes: Mapping) -> Column:
-    """The code of each value; null for a value that has none."""
-    return F.try_element_at(F.create_map(*(F.lit(part) for pair in codes.items() for part in pair)), value)

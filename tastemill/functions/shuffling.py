@@ -15,8 +15,14 @@ SWAP_STEPS = 16
 
 
 def shuffle_key(key: Sequence[str], seed: int | None = None) -> Column:
-    """Hexadecimal text whose order is a shuffle of the rows: the MD5 of the seed and key, joined by colons."""
-    return F.md5(F.concat_ws(":", *([] if seed is None else [F.lit(seed)]), *key))
+    """Hexadecimal text whose order is a shuffle of the rows.
+
+    Without a seed it is the MD5 of the key's parts joined by colons, an order that any SQL engine can reproduce.
+    A seed selects one of many other orders, by a much cheaper hash.
+    """
+    if seed is None:
+        return F.md5(F.concat_ws(":", *key))
+    return F.lpad(F.hex(F.xxhash64(F.lit(seed), *key)), 16, "0")
 
 
 def permuted(position: Column, size: Column, secret: Column) -> Column:

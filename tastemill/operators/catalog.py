@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.cleaning import ENTITY_RULES, blank_where, null_if_missing, replace_entities, whole_number
@@ -32,6 +33,7 @@ def latest_synopses(synopsis_lines: DataFrame) -> DataFrame:
 
 
 def clean_synopsis(text: Column, rules: Sequence[tuple[str, str]] = ENTITY_RULES) -> Column:
+    """The text with its entities replaced; empty where it is missing or a placeholder."""
     return replace_entities(blank_where(text, text.contains(SYNOPSIS_PLACEHOLDER)), rules)
 
 
@@ -41,14 +43,15 @@ def prepare_snapshots(
     """One clean row per date and title, from its last catalog line and last synopsis line of that date.
 
     The synopsis file's genre stands in only for a missing genre, not for an unknown one. ``bad_episodes``
-    marks an episode count that was given but cannot be stored. Nothing is trimmed or shortened.
+    marks an episode count that was given but cannot be stored. Nothing is trimmed or shortened. Each feed is
+    shuffled once, and the join reuses that layout.
     """
     lines = catalog_lines.where("anime_id IS NOT NULL").withColumns(
         {column: null_if_missing(column) for column in ("name", "genre", "type", "episodes")}
     )
     titles = last_per_key(lines, SNAPSHOT_KEY, "line_no").join(latest_synopses(synopsis_lines), SNAPSHOT_KEY, "left")
     genre = F.coalesce("genre", "genres")
-    episodes = whole_number(F.col("episodes"), "smallint", signed=False)
+    episodes = whole_number("episodes", "smallint", signed=False)
     return titles.select(
         *SNAPSHOT_KEY,
         "line_no",
@@ -57,7 +60,7 @@ def prepare_snapshots(
         F.expr("coalesce(type, '') AS type"),
         episodes.alias("episodes"),
         clean_synopsis(F.col("synopsis"), rules).alias("synopsis"),
-        (episodes.isNull() & (F.coalesce("episodes", F.lit(UNKNOWN)) != UNKNOWN)).alias("bad_episodes"),
+        (F.isnull(episodes) & (F.coalesce("episodes", F.lit(UNKNOWN)) != UNKNOWN)).alias("bad_episodes"),
     )
 
 
@@ -66,32 +69,54 @@ def snapshot_rules() -> dict[str, Column]:
     return {"null_name": F.isnull("name"), **CATALOG_TABLE.length_rules(), "bad_episodes": F.col("bad_episodes")}
 
 
-def judge_snapshot(prepared: DataFrame) -> DataFrame:
+def check_snapshots(prepared: DataFrame) -> DataFrame:
     """Add ``reason``: the first constraint that a prepared row breaks, or null if it may be stored."""
     reason = F.coalesce(*(F.when(broken, rule) for rule, broken in snapshot_rules().items()))
     return prepared.withColumn("reason", reason).drop("bad_episodes")
 
 
-def merge_snapshot(stored: DataFrame, judged: DataFrame) -> DataFrame:
-    """The catalog after one snapshot, in a single join on the title's key.
+def merge_snapshots(stored: DataFrame, checked: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The whole catalog as it stands after each of the ``days``, told apart by ``snapshot_date``.
 
-    An accepted row is inserted or overwrites its title, nulls included, and revives it. A title that the
-    snapshot does not list keeps its values and is marked deleted. A rejected row leaves its title as it was.
-    ``last_loaded`` is the date of the title's latest accepted row.
+    An accepted row is inserted or overwrites its title, nulls included, and revives it. A title that a snapshot
+    does not list keeps its values and is marked deleted. A rejected row leaves its title as it was.
+    ``last_loaded``, which ``stored`` has too, is the date of the title's latest accepted row.
+
+    Titles do not affect each other, so one shuffle serves any number of days. A title has a row a day at most.
     """
-    incoming = judged.selectExpr(
-        "anime_id",
-        "true AS listed",
-        f"IF(reason IS NULL, struct({', '.join(ATTRIBUTES)}, false AS deleted, file_date AS last_loaded), NULL) AS new",
+    by_title = Window.partitionBy("anime_id")
+    arriving = _in_steps(checked, days).selectExpr("*", "false AS deleted", "file_date AS last_loaded")
+    # Every stored or accepted row gives its title's values from its own step until the next such row.
+    spans = (
+        stored.withColumn("step", F.lit(0))
+        .unionByName(arriving, allowMissingColumns=True)
+        .withColumn("listed_at", F.collect_list("step").over(by_title))
+        .where("reason IS NULL")
+        .withColumn("replaced_at", F.lead("step", default=len(days) + 1).over(by_title.orderBy("step")))
+        .withColumn("unlisted_at", F.expr(f"array_min(array_except(sequence(step, {len(days) + 1}), listed_at))"))
     )
-    kept = {**{name: name for name in ATTRIBUTES}, "deleted": "deleted OR listed IS NULL", "last_loaded": "last_loaded"}
     return (
-        stored.join(incoming, "anime_id", "full")
-        .where("new IS NOT NULL OR deleted IS NOT NULL")
-        .selectExpr("anime_id", *(f"IF(new IS NULL, {old}, new.{name}) AS {name}" for name, old in kept.items()))
+        spans.withColumn("version", F.expr("explode(sequence(step, replaced_at - 1))"))
+        .where("version > 0")
+        .selectExpr(
+            f"element_at({_date_array(days)}, version) AS snapshot_date",
+            "anime_id",
+            *ATTRIBUTES,
+            "deleted OR version >= unlisted_at AS deleted",
+            "last_loaded",
+        )
     )
 
 
+def first_known(stored: DataFrame, checked: DataFrame, days: Sequence[date]) -> DataFrame:
+    """``(anime_id, known_after)``: how many of the ``days`` have to be merged before the catalog holds the title."""
+    known = stored.selectExpr("anime_id", "0 AS known_after")
+    if not days:
+        return known
+    inserted = _in_steps(checked, days).where("reason IS NULL").select("anime_id", "step")
+    return known.union(inserted).groupBy("anime_id").agg(F.expr("min(known_after) AS known_after"))
+
+
 def active_titles(catalog: DataFrame) -> DataFrame:
     return catalog.where("NOT deleted")
 
@@ -99,3 +124,13 @@ def active_titles(catalog: DataFrame) -> DataFrame:
 def title_names(catalog: DataFrame) -> DataFrame:
     """``(anime_id, anime_name)`` of the titles that may be recommended."""
     return active_titles(catalog).selectExpr("anime_id", "name AS anime_name")
+
+
+def _in_steps(checked: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows of the given days, each with its day's ``step`` from 1."""
+    return checked.withColumn("step", F.expr(f"int(array_position({_date_array(days)}, file_date))")).where("step > 0")
+
+
+def _date_array(days: Sequence[date]) -> str:
+    dates = ", ".join(f"DATE '{day}'" for day in days)
+    return f"array({dates})"

@@ -84,8 +84,8 @@ def topics_table(text_column: str, n_topics: int) -> TableSpec:
 def count_rules(rows: DataFrame, rules: Mapping[str, Column], weight: Column | None = None) -> DataFrame:
     """``(rule, violations)`` for conditions on rows, zeros included, in one pass."""
     each = F.lit(1) if weight is None else weight
-    counts = rows.agg(*(F.coalesce(F.sum(F.when(broken, each)), F.lit(0)).alias(rule) for rule, broken in rules.items()))
-    return counts.unpivot([], list(rules), "rule", "violations")
+    counts = (F.coalesce(F.sum(F.when(broken, each)), F.lit(0)).alias(rule) for rule, broken in rules.items())
+    return rows.agg(*counts).unpivot([], list(rules), "rule", "violations")
 
 
 def count_repeated(rows: DataFrame, key: list[str], rule: str) -> DataFrame:

@@ -6,12 +6,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import cloud_words, is_token, letter_runs
 from tastemill.operators.ranking import number_rows, top_k
-from tastemill.runtime import store
+from tastemill.operators.skew import lookup
+from tastemill.runtime import small_frame, store
 
 # Words that synopses of every kind use, and the names of the sites that synopses are credited to.
 SYNOPSIS_STOP_WORDS = (
@@ -36,7 +37,7 @@ class Tokenizer:
         """``(key, position, term)`` for every token."""
         runs = texts.select(self.key, F.posexplode(self.split(F.col(self.text_column))).alias("position", "term"))
         tokens = runs.where(is_token(F.col("term")) & ~F.col("term").isin(*self.extra_stop_words))
-        return tokens.join(self.stop_words.selectExpr("word AS term"), "term", "left_anti")
+        return lookup(tokens, self.stop_words.selectExpr("word AS term"), "term", "left_anti")
 
     def token_lists(self, texts: DataFrame) -> DataFrame:
         """``(key, tokens, n_tokens)`` in text order. With a stop list of ordinary size this needs no shuffle."""
@@ -49,7 +50,8 @@ class Tokenizer:
             lists = remover.transform(texts.select(self.key, runs.alias("runs")))
         else:
             in_order = F.expr("sort_array(collect_list(struct(position, term))).term AS tokens")
-            lists = texts.select(self.key).join(self.occurrences(texts).groupBy(self.key).agg(in_order), self.key, "left")
+            with_tokens = self.occurrences(texts).groupBy(self.key).agg(in_order)
+            lists = texts.select(self.key).join(with_tokens, self.key, "left")
             lists = lists.withColumn("tokens", F.coalesce("tokens", F.array()))
         return lists.select(self.key, "tokens", F.size("tokens").alias("n_tokens"))
 
@@ -58,6 +60,13 @@ class Tokenizer:
         return self.occurrences(texts).groupBy(self.key, "term").agg(F.count("*").alias("n"))
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """MLlib's English stop words as a table, with the pieces into which tokenising cuts its contractions."""
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    pieces = (piece for word in words for piece in word.split("'"))
+    return small_frame(spark, [(word,) for word in sorted({*words, *pieces})], "word string")
+
+
 def term_counts(bag: DataFrame) -> DataFrame:
     """``(term, doc_freq, n)``: in how many texts, and how often in all, each term occurs."""
     return bag.groupBy("term").agg(F.count("*").alias("doc_freq"), F.sum("n").alias("n"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.ratings import PAIR_KEY
-from tastemill.operators.skew import lookup_side
+from tastemill.operators.skew import lookup
 from tastemill.runtime import materialize
 
 MOST_BIASES_BROADCAST = 2_000_000
-SWEEPS_PER_PLAN = 3
+SWEEPS_PER_PLAN = 2
 
 
 class Biases(NamedTuple):
@@ -26,30 +26,32 @@ class Biases(NamedTuple):
 def fit_biases(ratings: DataFrame, regularisation: float = 0.08, n_sweeps: int = 10) -> Biases:
     """Alternately set every title's and every user's bias to its shrunken mean residual.
 
-    ``ratings`` is read twice per sweep, so pass a stored table. Biases are broadcast while they are few enough.
-    Beyond that they are joined, and the sweeps of one plan reuse the same two shuffles of the ratings.
+    ``ratings`` is read twice per sweep, so pass a stored table. Biases are broadcast if a count shows that they are
+    few enough, and the ratings then never move. Beyond that they are joined, and the sweeps of one plan reuse the
+    same two shuffles of the ratings.
     """
     if n_sweeps < 1:
         raise ValueError("biases need at least one sweep")
     summary = ratings.agg(
-        F.expr("coalesce(avg(rating), 0D) AS mean"),
+        F.expr("coalesce(avg(double(rating)), 0D) AS mean"),
         F.expr("count(*) AS n"),
-        *(F.approx_count_distinct(key, 0.2).alias(key) for key in PAIR_KEY),
+        *(F.expr(f"approx_count_distinct(xxhash64({key}), 0.1) AS {key}") for key in PAIR_KEY),
     ).first()
     centred = ratings.selectExpr(*PAIR_KEY, f"rating - {summary.mean!r}D AS residual")
 
     def refit(key: str, other: str, others: DataFrame | None) -> DataFrame:
         rows, residual = centred, "residual"
         if others is not None:
-            side = F.broadcast if summary[other] <= MOST_BIASES_BROADCAST else lookup_side
-            rows, residual = centred.join(side(others.select(other, "bias")), other), "residual - bias"
+            others = others.select(other, "bias")
+            others = F.broadcast(others) if summary[other] <= MOST_BIASES_BROADCAST else others
+            rows, residual = lookup(centred, others, other), "residual - bias"
         bias = f"sum({residual}) / ({1 + regularisation!r}D * count(*)) AS bias"
         return rows.groupBy(key).agg(F.expr("count(*) AS n_ratings"), F.expr(bias))
 
     users = None
-    for sweep in range(1, n_sweeps + 1):
+    for sweeps_left in reversed(range(n_sweeps)):
         titles = refit("anime_id", "user_id", users)
-        if (n_sweeps - sweep) % SWEEPS_PER_PLAN == 0:
+        if sweeps_left % SWEEPS_PER_PLAN == 0:
             titles = materialize(titles)
         users = refit("user_id", "anime_id", titles)
     table = users.selectExpr("'user' AS kind", "bigint(user_id) AS id", "n_ratings", "bias").union(

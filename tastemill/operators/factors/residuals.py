@@ -1,0 +1,84 @@
+"""Ratings less their biases, and their factorisation by MLlib's alternating least squares."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.operators.factors.biases import fit_biases
+from tastemill.operators.ranking import number_rows
+from tastemill.operators.skew import every_lane, lane_count, lane_of, lookup
+from tastemill.runtime import task_count
+
+KIND_KEYS = {"user": "user_id", "title": "anime_id"}
+
+RATINGS_PER_LANE = 250_000
+RATINGS_WORTH_A_BLOCK = 200_000
+MOST_RATINGS_PER_BLOCK = 20_000_000
+
+
+@dataclass(frozen=True)
+class Residuals:
+    """The input of ALS. Models that differ only in their number of factors or iterations share it.
+
+    ALS needs 32-bit ids and holds all ratings of an id in one task. So every id is given a ``node`` number, and
+    a hot one is salted into several, each fitted on a random part of its ratings and averaged afterwards.
+    ``rows`` is ``(user_node, title_node, residual)`` and ``nodes`` is ``(kind, id, n_ratings, bias, node)``.
+    """
+
+    rows: DataFrame
+    nodes: DataFrame
+    regularisation: float
+    global_mean: float
+    n_ratings: int
+    salted: bool
+
+    @classmethod
+    def of(cls, ratings: DataFrame, regularisation: float) -> Residuals:
+        """From a stored table of ``(user_id, anime_id, rating)``. Any further columns help to spread a hot id."""
+        biases = fit_biases(ratings, regularisation, n_sweeps=2)
+        laned = biases.table.withColumn("lanes", lane_count("n_ratings", RATINGS_PER_LANE))
+        laned = laned.withColumn("lane", every_lane(F.col("lanes")))
+        nodes, facts = number_rows(laned, ["kind", "id", "lane"], "node", start=0, salted=F.expr("max(lanes > 1)"))
+        rows, salted = ratings, bool(facts["salted"])
+        for kind, key in KIND_KEYS.items():
+            of_kind, on = nodes.where(f"kind = '{kind}'").withColumnRenamed("id", key), [key]
+            if salted:
+                hot = of_kind.where("lanes > 1 AND lane = 0").select(key, "lanes")
+                lane = lane_of(F.expr("coalesce(lanes, 1)"), *ratings.columns)
+                rows, on = lookup(rows, hot, key, "left").withColumn("lane", lane).drop("lanes"), [key, "lane"]
+            terms = of_kind.selectExpr(*on, f"int(node) AS {kind}_node", f"bias AS {kind}_bias")
+            rows = lookup(rows, terms, on).drop("lane")
+        residual = f"float(rating - {biases.global_mean!r}D - user_bias - title_bias) AS residual"
+        rows = rows.selectExpr("user_node", "title_node", residual)
+        return cls(rows, nodes, regularisation, biases.global_mean, biases.n_ratings, salted)
+
+    def factorise(self, n_factors: int, n_iterations: int, seed: int) -> DataFrame:
+        """``(kind, id, n_ratings, global_mean, bias, factors)`` for every user and title."""
+        if self.n_ratings:
+            fitted = self._node_factors(n_factors, n_iterations, seed).join(self.nodes, "node")
+        else:
+            fitted = self.nodes.withColumn("factors", F.array_repeat(F.lit(0.0), n_factors))
+        if self.salted:
+            means = ", ".join(f"avg(factors[{i}])" for i in range(n_factors))
+            fitted = fitted.groupBy("kind", "id", "n_ratings", "bias").agg(F.expr(f"array({means}) AS factors"))
+        return fitted.selectExpr("kind", "id", "n_ratings", f"{self.global_mean!r}D AS global_mean", "bias", "factors")
+
+    def _node_factors(self, n_factors: int, n_iterations: int, seed: int) -> DataFrame:
+        n_blocks = task_count(self.rows.sparkSession, self.n_ratings, RATINGS_WORTH_A_BLOCK, MOST_RATINGS_PER_BLOCK)
+        fitted = ALS(
+            rank=n_factors,
+            regParam=self.regularisation,
+            maxIter=n_iterations,
+            seed=seed,
+            numUserBlocks=n_blocks,
+            numItemBlocks=n_blocks,
+            userCol="user_node",
+            itemCol="title_node",
+            ratingCol="residual",
+        ).fit(self.rows)
+        both = fitted.userFactors.union(fitted.itemFactors)
+        return both.selectExpr("bigint(id) AS node", "CAST(features AS array<double>) AS factors")

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tastemill.functions.cleaning import null_if_missing
 from tastemill.operators.catalog import SNAPSHOT_KEY, SYNOPSIS_PLACEHOLDER, prepare_snapshots, snapshot_rules
 from tastemill.operators.constraints import CATALOG_TABLE, count_repeated, count_rules
-from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE, distinct_lines, judge_ratings, rated_lines
-from tastemill.operators.skew import lookup_side
+from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE, check_ratings, distinct_lines, rated_lines
+from tastemill.operators.skew import lookup
+
+# Findings of the audit that a database would let through.
+ODDITIES = ("off_scale_rating", "repeated_pair", "hidden_rating")
 
 
 def listed_titles(catalog_lines: DataFrame) -> DataFrame:
@@ -21,36 +24,38 @@ def listed_titles(catalog_lines: DataFrame) -> DataFrame:
 
 def lines_of_listed_titles(lines: DataFrame, catalog_lines: DataFrame, title_column: str = "anime_id") -> DataFrame:
     """Each line of a feed, once, whose title is in the snapshot of the line's own date."""
-    listed = lookup_side(listed_titles(catalog_lines).withColumnRenamed("anime_id", title_column))
-    return distinct_lines(lines.join(listed, ["file_date", title_column], "left_semi").select(*lines.columns))
+    listed = listed_titles(catalog_lines).withColumnRenamed("anime_id", title_column)
+    return lookup(distinct_lines(lines), listed, ["file_date", title_column], "left_semi")
 
 
 def key_changes(catalog_lines: DataFrame, stored: DataFrame) -> DataFrame:
     """What each snapshot, applied in date order, does to each title: insert, update, revive or delete.
 
-    No snapshot is applied. A title's change follows from the step at which it was listed before, and a
-    deletion from a gap after a step at which it was live.
+    No snapshot is applied. Snapshots are steps from 1, a live stored title was last seen at step 0 and a deleted
+    one before that. A change then follows from the step at which its title was seen before, and a deletion from
+    a gap after a step at which it was seen.
     """
-    listed = listed_titles(catalog_lines)
-    # One row per calendar day, so this window is small whatever the size of the feed.
-    steps = listed.select("file_date").distinct().withColumn("step", F.row_number().over(Window.orderBy("file_date")))
-    sightings = listed.join(steps, "file_date").select("anime_id", "step")
-    sightings = sightings.unionByName(stored.selectExpr("anime_id", "IF(deleted, -1, 0) AS step"))
+    dated = catalog_lines.where("anime_id IS NOT NULL")
+    # One value per calendar day, whatever the size of the feed.
+    days = F.lit(dated.agg(F.sort_array(F.collect_set("file_date"))).first()[0]).cast("array<date>")
+    listed = listed_titles(catalog_lines).select("anime_id", F.array_position(days, F.col("file_date")).alias("step"))
+    sightings = listed.union(stored.selectExpr("anime_id", "IF(deleted, -1, 0)"))
     by_title = Window.partitionBy("anime_id").orderBy("step")
-    changes = sightings.select(
-        "*", F.lag("step").over(by_title).alias("earlier"), F.lead("step").over(by_title).alias("later")
+    changes = sightings.withColumns(
+        {"earlier": F.lag("step").over(by_title), "later": F.lead("step").over(by_title)}
     ).selectExpr(
         "anime_id",
         """stack(2,
             step, CASE WHEN earlier IS NULL THEN 'insert' WHEN earlier = step - 1 THEN 'update' ELSE 'revive' END,
             step + 1, IF(later <=> step + 1, NULL, 'delete')) AS (step, change)""",
     )
-    return changes.where("change IS NOT NULL").join(steps, "step").select("file_date", "anime_id", "change")
+    changes = changes.where(F.isnotnull("change") & F.col("step").between(1, F.size(days)))
+    return changes.select(F.element_at(days, F.expr("int(step)")).alias("file_date"), "anime_id", "change")
 
 
 def constraint_report(catalog_lines: DataFrame, synopsis_lines: DataFrame) -> DataFrame:
     """``(file_date, rule, violations)`` for every snapshot and warehouse constraint, zeros included."""
-    # Lines without an id are told apart by their number, so that they do not form one large group.
+    # Lines without an id are told apart by their number, so each counts once however often it was delivered.
     ids = catalog_lines.groupBy(*SNAPSHOT_KEY, F.expr("IF(anime_id IS NULL, line_no, NULL)")).agg(
         F.expr("min(line_no) < max(line_no) AS duplicate_id")
     )
@@ -60,13 +65,13 @@ def constraint_report(catalog_lines: DataFrame, synopsis_lines: DataFrame) -> Da
     )
     flags = id_flags.unionByName(value_flags, allowMissingColumns=True)
     rules = flags.columns[1:]
-    counts = flags.groupBy("file_date").agg(*(F.count_if(rule).alias(rule) for rule in rules))
+    counts = flags.groupBy("file_date").agg(*(F.expr(f"count_if({rule}) AS {rule}") for rule in rules))
     return counts.unpivot("file_date", rules, "rule", "violations")
 
 
 def reject_report(rating_lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per ratings file, how many lines would be accepted and how many dropped for each reason."""
-    lines = rating_lines.groupBy(*rating_lines.columns).agg(F.count("*").alias("copies"))
+    lines = rating_lines.groupBy(*rating_lines.columns).agg(F.expr("count(*) AS copies"))
     counts = (
         "count(*) AS n_lines",
         "sum(copies - 1) AS n_redelivered",
@@ -77,14 +82,14 @@ def reject_report(rating_lines: DataFrame, catalog: DataFrame) -> DataFrame:
         f"count_if(reason IS NULL AND rating > {RATING_SCALE[1]}) AS n_above_scale",
         "count_if(reason IS NULL AND deleted) AS n_hidden",
     )
-    return judge_ratings(lines, catalog).groupBy("file_date").agg(*map(F.expr, counts))
+    return check_ratings(lines, catalog).groupBy("file_date").agg(*map(F.expr, counts))
 
 
 def synopsis_coverage(catalog_lines: DataFrame, synopsis_lines: DataFrame) -> DataFrame:
     """Per snapshot, how many titles get a usable synopsis, why the others do not, and how many synopses are spare."""
     text = null_if_missing("sypnopsis")
     states = ("n_missing", "n_placeholder", "n_usable")
-    # The text is judged where it is read, so only a small code is shuffled.
+    # The text is classed where it is read, so only its place in ``states`` is shuffled.
     state = F.when(text.isNull(), 0).when(text.contains(SYNOPSIS_PLACEHOLDER), 1).otherwise(2)
     synopses = synopsis_lines.select("file_date", F.col("mal_id").alias("anime_id"), "line_no", state.alias("state"))
     titles = (
@@ -105,31 +110,30 @@ def synopsis_coverage(catalog_lines: DataFrame, synopsis_lines: DataFrame) -> Da
 
 def early_ratings(rating_lines: DataFrame, catalog_lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid ratings that a day-by-day load drops because their title is first listed later."""
-    first_listed = catalog_lines.groupBy("anime_id").agg(F.min("file_date").alias("first_listed"))
-    new_titles = lookup_side(first_listed.join(stored, "anime_id", "left_anti"))
-    early = rating_lines.join(new_titles, "anime_id").where("first_listed > file_date")
-    return rated_lines(early).selectExpr(
-        *rating_lines.columns, "first_listed", "datediff(first_listed, file_date) AS days_early"
-    )
+    unstored = lookup(catalog_lines.where("anime_id IS NOT NULL"), stored.select("anime_id"), "anime_id", "left_anti")
+    new_titles = unstored.groupBy("anime_id").agg(F.expr("min(file_date) AS first_listed"))
+    early = lookup(rating_lines, new_titles, "anime_id").where("first_listed > file_date")
+    return rated_lines(early).withColumn("days_early", F.datediff("first_listed", "file_date"))
 
 
 def soft_delete_impact(catalog_lines: DataFrame, stored: DataFrame, ratings: DataFrame) -> DataFrame:
     """The stored titles that the newest snapshot hides or restores, with the ratings and users affected."""
-    listed = catalog_lines.where("anime_id IS NOT NULL")
-    newest = listed.where(F.col("file_date") == listed.agg(F.max("file_date")).scalar())
+    newest_day = catalog_lines.where("anime_id IS NOT NULL").agg(F.max("file_date")).first()[0]
+    newest = listed_titles(catalog_lines.where(F.col("file_date") == F.lit(newest_day)))
     changed = (
-        stored.join(newest.selectExpr("anime_id", "true AS listed").distinct(), "anime_id", "left")
-        .where("deleted = (listed IS NOT NULL)")
+        stored.where(F.lit(newest_day is not None))
+        .join(newest, "anime_id", "left")
+        .where("deleted = (file_date IS NOT NULL)")
         .selectExpr("anime_id", "IF(deleted, 'restored', 'hidden') AS effect")
     )
-    per_user = ratings.join(lookup_side(changed), "anime_id", "left_semi").groupBy(*PAIR_KEY).count()
-    per_title = per_user.groupBy("anime_id").agg(F.sum("count").alias("n_ratings"), F.count("*").alias("n_users"))
+    per_user = lookup(ratings, changed, "anime_id", "left_semi").groupBy(*PAIR_KEY).count()
+    per_title = per_user.groupBy("anime_id").agg(F.expr("sum(count) AS n_ratings"), F.expr("count(*) AS n_users"))
     return changed.join(per_title, "anime_id", "left").fillna(0, ["n_ratings", "n_users"])
 
 
 def warehouse_audit(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """``(rule, blocking, violations)``: what a database would refuse, and the oddities that it would let through."""
-    flags = catalog.groupBy("anime_id").agg(F.max("deleted").alias("deleted"))
+    flags = catalog.groupBy("anime_id").agg(F.expr("max(deleted) AS deleted"))
     per_value = ratings.groupBy("anime_id", "rating").count().join(flags, "anime_id", "left")
     rating_rules = {
         "orphan_rating": F.isnull("deleted"),
@@ -143,5 +147,5 @@ def warehouse_audit(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
         count_rules(per_value, rating_rules, F.col("count")),
         count_repeated(ratings, PAIR_KEY, "repeated_pair"),
     )
-    blocking = "rule NOT IN ('off_scale_rating', 'repeated_pair', 'hidden_rating') AS blocking"
-    return reduce(DataFrame.unionByName, reports).selectExpr("rule", blocking, "violations")
+    findings = reduce(DataFrame.unionByName, reports)
+    return findings.select("rule", (~F.col("rule").isin(*ODDITIES)).alias("blocking"), "violations")

@@ -1,4 +1,4 @@
-"""Recommendation lists that need no trained model, and the requests that all lists answer."""
+"""The requests that recommendation lists answer, and the lists that need no trained model."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.numeric import clip, ratio_half_even
+from tastemill.functions.numeric import clip, nine_decimals, ratio_half_even
 from tastemill.functions.shuffling import permuted
 from tastemill.operators.ranking import explode_range, number_rows, number_within, top_k
 from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE
-from tastemill.operators.skew import lookup_side
+from tastemill.operators.skew import lookup
 
 DEFAULT_LENGTH = 10
 DEFAULT_THRESHOLD = 6
@@ -20,12 +20,19 @@ DEFAULT_THRESHOLD = 6
 # How many of a user's best ratings may seed a same-cluster list, whatever the length of that list.
 SEED_CHOICES = 10
 
+# Up to this many asks, their users' ids are written into the plan.
+FEW_ASKS = 256
+
 
 class Asks(NamedTuple):
-    """Lists to be made: ``rows`` is ``(list_id, user_id, n, threshold)``, and no ``n`` exceeds ``longest``."""
+    """Lists to be made: ``rows`` is ``(list_id, user_id, n, threshold)``, and no ``n`` exceeds ``longest``.
+
+    ``few_users`` holds the distinct ids if there are at most ``FEW_ASKS`` asks, and is ``None`` otherwise.
+    """
 
     rows: DataFrame
     longest: int
+    few_users: Sequence[int] | None = None
 
     @classmethod
     def from_requests(cls, requests: DataFrame) -> Asks:
@@ -35,14 +42,55 @@ class Asks(NamedTuple):
             "bigint(user_id) AS user_id",
             f"int(coalesce(num_recos, {DEFAULT_LENGTH})) AS n",
             f"double(coalesce(rating_threshold, {DEFAULT_THRESHOLD})) AS threshold",
-        ).where("n > 0")
-        return cls(rows, rows.agg(F.max("n")).first()[0] or 1)
+        )
+        return cls.counted(rows.where("n > 0 AND user_id IS NOT NULL"))
 
     @classmethod
     def for_users(cls, users: DataFrame, n: int = DEFAULT_LENGTH, threshold: float = DEFAULT_THRESHOLD) -> Asks:
-        """One list for every distinct ``user_id``."""
-        ids = users.selectExpr("bigint(user_id) AS user_id").distinct().selectExpr("user_id AS list_id", "user_id")
-        return cls(ids.withColumns({"n": F.lit(n), "threshold": F.lit(float(threshold))}).where("n > 0"), n)
+        """One list for every distinct ``user_id``, of whom there may be any number."""
+        ids = users.select("user_id").dropna().distinct()
+        rows = ids.selectExpr("bigint(user_id) AS list_id", "bigint(user_id) AS user_id", f"{n} AS n")
+        return cls(rows.withColumn("threshold", F.lit(float(threshold))).where("n > 0"), n)
+
+    @classmethod
+    def counted(cls, rows: DataFrame) -> Asks:
+        """Find out whether the asks are few."""
+        head = rows.select("user_id", "n").take(FEW_ASKS + 1)
+        if len(head) > FEW_ASKS:
+            return cls(rows, rows.agg(F.max("n")).first()[0])
+        return cls(rows, max((ask.n for ask in head), default=1), sorted({ask.user_id for ask in head}))
+
+    def of_askers(self, ratings: DataFrame) -> DataFrame:
+        """The ratings of the users who ask. For a few users this is a filter that reaches the scan."""
+        if self.few_users is not None:
+            return ratings.where(F.col("user_id").isin(*self.few_users))
+        return lookup(ratings, self.rows.select("user_id").distinct(), "user_id", "left_semi")
+
+    def unseen(self, titles: DataFrame, seen: DataFrame) -> DataFrame:
+        """``user_id`` and every row of ``titles`` that this user has not rated, for each distinct user who asks.
+
+        The result itself has about users x titles rows, so this is for requests and not for everyone. A few users
+        are added where the titles lie. Otherwise each user's share is cut into ranges of title numbers, which
+        spread over the cluster and join on that number.
+        """
+        if self.few_users is not None:
+            ids = ", ".join(f"{user}L" for user in self.few_users)
+            offered = titles.selectExpr(f"explode(CAST(array({ids}) AS array<bigint>)) AS user_id", "*")
+        else:
+            numbered, facts = number_rows(titles, [], "title_no", start=0)
+            slots = explode_range(self.rows.select("user_id").distinct(), F.lit(facts["n_rows"]), "title_no")
+            offered = slots.join(numbered, "title_no").select("user_id", *titles.columns)
+        return _without_seen(offered, self.of_askers(seen))
+
+    def best(self, estimated: DataFrame) -> DataFrame:
+        """``(list_id, user_id, place, anime_id, rating)`` from candidates that carry their ask and an ``estimate``.
+
+        The threshold applies to the estimate, and the order to the ``rating`` that it rounds to, then to the id.
+        """
+        estimate = nine_decimals(F.col("estimate"))
+        rated = estimated.where(estimate >= F.col("threshold")).withColumn("rating", F.bround(estimate, 2))
+        best = self.cut(rated.select("list_id", "user_id", "n", "anime_id", "rating"), [F.desc("rating"), "anime_id"])
+        return best.select("list_id", "user_id", "place", "anime_id", "rating")
 
     def cut(self, candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """The first ``n`` candidates of each list, with their ``place``."""
@@ -50,14 +98,8 @@ class Asks(NamedTuple):
 
 
 def unseen_titles(users: DataFrame, titles: DataFrame, seen: DataFrame) -> DataFrame:
-    """Every row of ``titles`` that each distinct user has not rated.
-
-    The result itself has about users x titles rows, so this is for a set of requests and not for everyone. Each
-    user's share is cut into ranges of title numbers, which spread over the cluster and join on that number.
-    """
-    numbered, facts = number_rows(titles, [], "title_no", start=0)
-    slots = explode_range(users.select("user_id").distinct(), F.lit(facts["n_rows"]), "title_no")
-    return slots.join(numbered, "title_no").join(seen, PAIR_KEY, "left_anti").select("user_id", *titles.columns)
+    """For each distinct ``user_id``, every row of ``titles`` that they have not rated: the recommenders' candidates."""
+    return Asks.counted(Asks.for_users(users).rows).unseen(titles, seen)
 
 
 def top_liked(ratings: DataFrame, threshold: float | None = DEFAULT_THRESHOLD, n: int = SEED_CHOICES) -> DataFrame:
@@ -70,22 +112,25 @@ def mean_rating_scores(
     ratings: DataFrame, threshold: float = DEFAULT_THRESHOLD, scale: tuple[float, float] = RATING_SCALE
 ) -> DataFrame:
     """``(anime_id, rating)`` for titles whose clipped mean reaches the threshold before it is rounded."""
-    totals = ratings.groupBy("anime_id").agg(F.sum("rating").alias("total"), F.count("*").alias("n"))
-    passing = totals.where(clip(F.col("total") / F.col("n"), scale) >= threshold)
+    totals = ratings.groupBy("anime_id").agg(F.expr("sum(rating) AS total"), F.expr("count(*) AS n"))
+    passing = totals.where(clip(F.expr("total / n"), scale) >= threshold)
     return passing.select("anime_id", clip(ratio_half_even(F.col("total"), F.col("n")), scale).alias("rating"))
 
 
 def top_scored_unseen(scores: DataFrame, seen: DataFrame, n: int = DEFAULT_LENGTH) -> DataFrame:
     """For every user in ``seen``, the ``n`` best titles by a ``rating`` that is the same for everyone.
 
-    Titles are ranked once. A user who has seen s of them finds n unseen ones within the first n + s ranks, so the
-    candidates number about as many as the ratings, not users x titles.
+    Titles are ranked once. A user with s ratings finds n unseen titles within the first n + s ranks, and only the
+    ratings within those ranks push the list further down. So there are few more candidates than list entries.
     """
     ranked, facts = number_rows(scores, [F.desc("rating"), "anime_id"], "rank", start=0)
     users = seen.groupBy("user_id").count()
-    ranks = explode_range(users, F.least(F.col("count") + n, F.lit(facts["n_rows"])), "rank").drop("count")
-    unseen = ranks.join(ranked, "rank").join(seen, PAIR_KEY, "left_anti")
-    return top_k(unseen, ["user_id"], ["rank"], n).select("user_id", "place", *scores.columns)
+    seen_ranks = lookup(lookup(seen, ranked.select("anime_id", "rank"), "anime_id"), users, "user_id")
+    in_the_way = seen_ranks.where(f"rank < count + {n}").select("user_id", "rank").distinct()
+    skips = users.select("user_id").join(in_the_way.groupBy("user_id").count(), "user_id", "left")
+    ranks = explode_range(skips, F.expr(f"least(coalesce(count, 0) + {n}, {facts['n_rows']})"), "rank").drop("count")
+    lists = top_k(ranks.join(in_the_way, ["user_id", "rank"], "left_anti"), ["user_id"], ["rank"], n)
+    return lookup(lists, ranked, "rank").select("user_id", "place", *scores.columns)
 
 
 def same_cluster_lists(asks: Asks, ratings: DataFrame, clusters: DataFrame, seed: int = 0) -> DataFrame:
@@ -95,18 +140,23 @@ def same_cluster_lists(asks: Asks, ratings: DataFrame, clusters: DataFrame, seed
     permutation of the cluster just far enough to pass all that the user has seen, so a cluster may be of any size.
     Gives ``(list_id, user_id, place, seed_anime_id, cluster, anime_id)``.
     """
-    members, sizes = number_within(clusters.select("anime_id", "cluster"), "cluster", ["anime_id"], "slot")
-    cluster_of = members.select("anime_id", "cluster")
+    members, sizes = number_within(clusters.select("anime_id", "cluster"), ["cluster"], ["anime_id"], "slot")
+    cluster_of = clusters.select("anime_id", "cluster")
     secret = F.xxhash64(F.lit(seed), "list_id")
 
-    liked = lookup_side(top_liked(ratings, threshold=None).join(cluster_of, "anime_id"))
-    choices = asks.rows.join(liked, "user_id").where("rating >= threshold").withColumnRenamed("place", "choice")
-    seeds = top_k(choices, ["list_id"], [F.xxhash64(secret, "choice")], 1).selectExpr(
-        "list_id", "user_id", "n", "anime_id AS seed_anime_id", "cluster"
-    )
-    n_seen = ratings.join(cluster_of, "anime_id").groupBy("user_id", "cluster").agg(F.count("*").alias("n_seen"))
-    walks = seeds.join(lookup_side(n_seen), ["user_id", "cluster"]).join(sizes, "cluster")
-    steps = explode_range(walks, F.expr("least(size, n + n_seen)"), "step")
-    drawn = steps.withColumn("slot", permuted(F.col("step"), F.col("size"), F.xxhash64(secret, F.lit("titles"))))
-    unseen = drawn.join(members, ["cluster", "slot"]).join(ratings, PAIR_KEY, "left_anti")
+    liked = lookup(top_liked(ratings, threshold=None), cluster_of, "anime_id").withColumnRenamed("place", "choice")
+    choices = lookup(asks.rows, liked, "user_id").where("rating >= threshold")
+    seeds = top_k(choices, ["list_id"], [F.xxhash64(secret, "choice")], 1)
+    seeds = seeds.selectExpr("list_id", "user_id", "n", "anime_id AS seed_anime_id", "cluster")
+
+    n_seen = lookup(ratings, cluster_of, "anime_id").groupBy("user_id", "cluster").agg(F.expr("count(*) AS n_seen"))
+    walks = lookup(lookup(seeds, n_seen, ["user_id", "cluster"]), sizes, "cluster")
+    steps = explode_range(walks.withColumn("secret", secret), F.expr("least(size, n + n_seen)"), "step")
+    drawn = steps.withColumn("slot", permuted(F.col("step"), F.col("size"), F.col("secret")))
+    unseen = _without_seen(lookup(drawn, members, ["cluster", "slot"]), ratings)
     return asks.cut(unseen, ["step"]).select("list_id", "user_id", "place", "seed_anime_id", "cluster", "anime_id")
+
+
+def _without_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """Repeated ratings of a pair are merged map-side first, so that they cannot crowd one task of the join."""
+    return candidates.join(seen.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_anti").select(*candidates.columns)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tastemill.functions.numeric import nine_decimals
-from tastemill.operators.lists import Asks, unseen_titles
-from tastemill.operators.neighbours import NeighbourIndex
+from tastemill.operators.lists import Asks
+from tastemill.operators.neighbours.index import NeighbourIndex
+from tastemill.operators.neighbours.search import neighbour_estimates
 from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE
+from tastemill.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class NeighbourSettings:
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """The model's ``parameters`` are the pairs it was given."""
+    """The model's ``parameters`` are the pairs it was given. Similarities are worked out when they are needed."""
 
     settings: NeighbourSettings
     index: NeighbourIndex
@@ -41,9 +41,9 @@ class NeighbourModel:
         return self.index.global_mean
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """``(user_id, anime_id, rating, estimate, n_neighbours, was_impossible)`` for each pair."""
-        settings = self.settings
-        estimates = self.index.estimates(pairs, [settings.k], [settings.measure], settings.scale, settings.min_k)
+        """``(user_id, anime_id, rating, estimate, n_neighbours, was_impossible)`` for each pair of a stored table."""
+        given = self.settings
+        estimates = neighbour_estimates(self.index, pairs, [given.k], [given.measure], given.scale, given.min_k)
         return estimates.drop("measure", "k")
 
     def recommend(self, asks: Asks, titles: DataFrame, seen: DataFrame) -> DataFrame:
@@ -51,8 +51,5 @@ class NeighbourModel:
 
         Every such title is estimated, so this serves requests and not all users. Unknown users get no list.
         """
-        estimates = self.predict(unseen_titles(asks.rows, titles.select("anime_id"), seen)).where("NOT was_impossible")
-        estimate = nine_decimals(F.col("estimate"))
-        passing = asks.rows.join(estimates, "user_id").where(estimate >= F.col("threshold"))
-        best = asks.cut(passing.withColumn("rating", F.bround(estimate, 2)), [F.desc("rating"), "anime_id"])
-        return best.select("list_id", "user_id", "place", "anime_id", "rating")
+        estimates = self.predict(materialize(asks.unseen(titles.select("anime_id"), seen)))
+        return asks.best(estimates.where("NOT was_impossible").join(asks.rows, "user_id"))

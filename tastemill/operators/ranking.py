@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.runtime import materialize, store
+from tastemill.operators.skew import lookup
+from tastemill.runtime import Stored, materialize, store
 
 # monotonically_increasing_id() holds the partition above this many bits and the row's place in it below.
 _PLACE_BITS = 33
@@ -18,11 +18,6 @@ ROWS_PER_WINDOW = 1_000_000
 RANGE_STEP = 4096
 
 
-class Numbered(NamedTuple):
-    rows: DataFrame
-    facts: dict[str, Any]
-
-
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, or of the whole table, with their ``place`` from 1.
 
@@ -42,58 +37,55 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, **measures: Column
-) -> Numbered:
+) -> Stored:
     """Number all rows without gaps, in a total ``order`` or, if that is empty, as they come.
 
     Tasks number their own range of the order, and only the ranges' sizes are gathered. The ranges are written
-    first, so a row keeps its number even if tasks are run again. ``facts`` holds ``n_rows`` and the ``measures``.
+    first, so a row keeps its number even if tasks are run again. The ``measures`` are taken during that write.
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    part = f"int(shiftright(_place, {_PLACE_BITS}))"
+    part, place_in_part = f"int(shiftright(_place, {_PLACE_BITS}))", f"(_place & {(1 << _PLACE_BITS) - 1})"
     placed, facts = store(
         rows.withColumn("_place", F.monotonically_increasing_id()), last_part=F.expr(f"max({part})"), **measures
     )
     last_part = facts.pop("last_part") or 0
     sizes = dict(placed.groupBy(F.expr(part)).count().collect()) if last_part else {}
     starts = accumulate((sizes.get(i, 0) for i in range(last_part)), initial=start)
-    number = F.expr(f"array({', '.join(f'{s}L' for s in starts)})[{part}] + (_place & {(1 << _PLACE_BITS) - 1})")
-    return Numbered(placed.withColumn(name, number).drop("_place"), facts)
+    number = f"array({', '.join(f'{first}L' for first in starts)})[{part}] + {place_in_part}"
+    return Stored(placed.withColumn(name, F.expr(number)).drop("_place"), facts)
 
 
-def number_within(rows: DataFrame, by: str, order: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
     """Number rows from 0 within groups of any size. Also returns each group's ``size``."""
-    numbered = number_rows(rows, [by, *order], name).rows
-    groups = materialize(numbered.groupBy(by).agg(F.min(name).alias("_first"), F.count("*").alias("size")))
-    within = numbered.join(groups.drop("size"), by).withColumn(name, F.col(name) - F.col("_first"))
+    numbered = number_rows(rows, [*by, *order], name).rows
+    groups = materialize(numbered.groupBy(*by).agg(F.expr(f"min({name}) AS _first"), F.expr("count(*) AS size")))
+    within = lookup(numbered, groups.drop("size"), by).withColumn(name, F.expr(f"{name} - _first"))
     return within.drop("_first"), groups.drop("_first")
 
 
-def with_running_total(rows: DataFrame, by: str, order: str, weight: str) -> DataFrame:
+def with_running_total(rows: DataFrame, by: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add the sum of ``weight`` over the group's earlier rows as ``before``, and over all its rows as ``total``.
 
     A small table takes one window per group. A large one is cut into ranges, each of which is summed on its
     own and then shifted by the totals of the ranges before it.
     """
 
-    def totals(frame: DataFrame, group: list[str], by_order: str) -> DataFrame:
+    def totals(frame: DataFrame, group: Sequence[str], by_order: str) -> DataFrame:
         whole = Window.partitionBy(*group)
         so_far = F.sum(weight).over(whole.orderBy(by_order).rowsBetween(Window.unboundedPreceding, 0))
         return frame.withColumns({"before": so_far - F.col(weight), "total": F.sum(weight).over(whole)})
 
     rows, facts = store(rows)
     if facts["n_rows"] <= ROWS_PER_WINDOW:
-        return totals(rows, [by], order)
-    ranges = rows.repartitionByRange(facts["n_rows"] // ROWS_PER_WINDOW + 1, by, order)
+        return totals(rows, by, order)
+    in_range = [*by, "_range"]
+    ranges = rows.repartitionByRange(facts["n_rows"] // ROWS_PER_WINDOW + 1, *by, order)
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    shifts = totals(ranges.groupBy(by, "_range").agg(F.sum(weight).alias(weight)), [by], "_range")
-    return (
-        totals(ranges, [by, "_range"], order)
-        .drop("total")
-        .join(shifts.select(by, "_range", F.col("before").alias("_shift"), "total"), [by, "_range"])
-        .withColumn("before", F.col("before") + F.col("_shift"))
-        .drop("_range", "_shift")
-    )
+    shifts = totals(ranges.groupBy(*in_range).agg(F.sum(weight).alias(weight)), by, "_range")
+    shifts = shifts.selectExpr(*in_range, "before AS _shift", "total")
+    shifted = lookup(totals(ranges, in_range, order).drop("total"), shifts, in_range)
+    return shifted.withColumn("before", F.expr("before + _shift")).drop("_range", "_shift")
 
 
 def explode_range(rows: DataFrame, length: Column, name: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.catalog import active_titles
 from tastemill.operators.ranking import number_rows
-from tastemill.runtime import concurrently, materialize
+from tastemill.operators.skew import lookup
+from tastemill.runtime import materialize, side_by_side
 
 RATING_SCALE = (1, 10)
 LINE_KEY = ["file_date", "line_no"]
@@ -21,56 +22,71 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def judge_ratings(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``reason``, which is null for a line that may be stored, and the title's ``deleted`` flag.
+def rated_lines(lines: DataFrame) -> DataFrame:
+    """Each line that has a user and a positive rating, once."""
+    return distinct_lines(lines.where("user_id IS NOT NULL AND rating > 0"))
 
-    Ratings of deleted titles are accepted, since the title may return, and there is no upper limit.
-    """
-    reason = F.expr(
-        """CASE WHEN rating IS NULL OR rating <= 0 THEN 'unrated'
-                WHEN deleted IS NULL THEN 'unknown_title'
-                WHEN user_id IS NULL THEN 'no_user' END"""
+
+def rejection_reason(title_is_known: str) -> Column:
+    """Why a line may not be stored: unrated, unknown_title or no_user. Null if it may. There is no upper limit."""
+    return F.expr(
+        f"""CASE WHEN rating IS NULL OR rating <= 0 THEN 'unrated'
+                 WHEN ({title_is_known}) IS NOT TRUE THEN 'unknown_title'
+                 WHEN user_id IS NULL THEN 'no_user' END"""
     )
-    return lines.join(catalog.select("anime_id", "deleted"), "anime_id", "left").withColumn("reason", reason)
 
 
-def rated_lines(lines: DataFrame) -> DataFrame:
-    """Each line that has a user and a positive rating, once."""
-    return distinct_lines(lines.where("user_id IS NOT NULL AND rating > 0"))
+def check_ratings(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the title's ``deleted`` flag and any ``reason`` to reject. Deleted titles are known: they may return."""
+    flagged = lookup(lines, catalog.select("anime_id", "deleted"), "anime_id", "left")
+    return flagged.withColumn("reason", rejection_reason("deleted IS NOT NULL"))
 
 
 def active_ratings(ratings: DataFrame, catalog: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """The ratings of undeleted titles, with some attributes of the title."""
-    titles = active_titles(catalog).select("anime_id", *attributes)
-    return ratings.join(titles, "anime_id").select(*ratings.columns, *attributes)
+    return lookup(ratings, active_titles(catalog).select("anime_id", *attributes), "anime_id")
 
 
 def active_rating_counts(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Active ratings as ``(rating, genre, type, episodes, n)``, where a row stands for ``n`` ratings.
+    """Active ratings as ``(rating, n, genre, type, episodes)``, where a row stands for ``n`` ratings.
 
     Counting before the join leaves a title a handful of rows, however popular it is.
     """
-    counts = ratings.groupBy("anime_id", "rating").agg(F.count("*").alias("n"))
+    counts = ratings.groupBy("anime_id", "rating").agg(F.expr("count(*) AS n"))
     return active_ratings(counts, catalog, ["genre", "type", "episodes"]).drop("anime_id")
 
 
+def as_ratings(rows: DataFrame, user: str = "user_id", title: str = "anime_id", rating: str = "rating") -> DataFrame:
+    """Any table of ratings with integer ids, under the column names that the models take.
+
+    Incomplete rows are left out, and a table without ``rating_id`` is given one.
+    """
+    named = (f"bigint(`{user}`) AS user_id", f"bigint(`{title}`) AS anime_id", f"`{rating}` AS rating")
+    if "rating_id" in rows.columns:
+        return rows.selectExpr("rating_id", *named).dropna()
+    triples = rows.selectExpr(*named).dropna()
+    # Equal rows are interchangeable, so any order among them gives the same table. This one lets ranges part them.
+    copies = triples.withColumn("_copy", F.monotonically_increasing_id())
+    return number_rows(materialize(copies), copies.columns, "rating_id").rows.select("rating_id", *triples.columns)
+
+
 def rating_pairs(ratings: DataFrame) -> DataFrame:
     """One row per user and title, with the mean of their ``n_ratings`` ratings."""
-    return ratings.groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.count("*").alias("n_ratings"))
+    return ratings.groupBy(*PAIR_KEY).agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n_ratings"))
 
 
 def rating_matrix(ratings: DataFrame) -> DataFrame:
     """:func:`rating_pairs` with gapless 32-bit indexes for users and titles, in id order."""
-    pairs = materialize(rating_pairs(ratings))
-    indexes = {"user_id": "user_index", "anime_id": "title_index"}
-    users, titles = concurrently(
-        pairs.sparkSession, lambda key: number_rows(pairs.select(key).distinct(), [key], indexes[key], 0).rows, indexes
-    )
-    return (
-        pairs.join(users, "user_id")
-        .join(titles, "anime_id")
-        .selectExpr(*PAIR_KEY, *(f"int({index}) AS {index}" for index in indexes.values()), "rating", "n_ratings")
+
+    def indexed(key: str, index: str) -> DataFrame:
+        numbered = number_rows(ratings.select(key).distinct(), [key], index, start=0).rows
+        return numbered.selectExpr(key, f"int({index}) AS {index}")
+
+    users, titles = side_by_side(
+        ratings.sparkSession, lambda: indexed("user_id", "user_index"), lambda: indexed("anime_id", "title_index")
     )
+    matrix = lookup(lookup(rating_pairs(ratings), users, "user_id"), titles, "anime_id")
+    return matrix.select(*PAIR_KEY, "user_index", "title_index", "rating", "n_ratings")
 
 
 def approx_matrix_size(ratings: DataFrame, by: str, precision_bits: int = 15) -> DataFrame:
@@ -80,12 +96,12 @@ def approx_matrix_size(ratings: DataFrame, by: str, precision_bits: int = 15) ->
     """
     keys = {"n_users": "user_id", "n_titles": "anime_id", "n_pairs": "xxhash64(user_id, anime_id)"}
     sketches = ratings.groupBy(F.col(by).alias("_group")).agg(
-        F.count("*").alias("n_ratings"),
+        F.expr("count(*) AS n_ratings"),
         *(F.expr(f"hll_sketch_agg({key}, {precision_bits}) AS {name}") for name, key in keys.items()),
     )
     merged = sketches.rollup("_group").agg(
         F.grouping("_group").alias("overall"),
-        F.sum("n_ratings").alias("n_ratings"),
+        F.expr("sum(n_ratings) AS n_ratings"),
         *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in keys),
     )
     return merged.selectExpr(

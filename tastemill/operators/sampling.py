@@ -12,18 +12,22 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.columns import computed_once
 from tastemill.functions.shuffling import shuffle_key
 from tastemill.operators.ranking import number_rows
+from tastemill.operators.skew import lookup
 from tastemill.runtime import materialize
 
 DIGITS_PER_PASS = 3
 LONGEST_KEY = 64
-LARGEST_EXACT_URN = 10**9 - 1
+# NumPy draws from urns of up to this many balls.
+LARGEST_URN = 10**9 - 1
 
 
 def chunk_sizes(n_rows: int, n_chunks: int) -> list[int]:
@@ -36,8 +40,8 @@ def equal_split(rows: DataFrame, order: Sequence[str], n_chunks: int, name: str
     """Add each row's ``row_no`` in ``order`` and the contiguous, near-equal chunk it falls in, both from 1."""
     numbered, facts = number_rows(rows, order, "row_no")
     size, larger = divmod(facts["n_rows"], n_chunks)
-    chunk = f"greatest((row_no - 1) div {size + 1}, (row_no - 1 - {larger}) div {max(size, 1)}) + 1"
-    return numbered.withColumn(name, F.expr(chunk).cast("int"))
+    among_larger, among_smaller = f"(row_no - 1) div {size + 1}", f"(row_no - 1 - {larger}) div {max(size, 1)}"
+    return numbered.withColumn(name, F.expr(f"int(greatest({among_larger}, {among_smaller}) + 1)"))
 
 
 def sample_exactly(rows: DataFrame, key: Sequence[str], size: int, seed: int | None = None) -> DataFrame:
@@ -50,7 +54,7 @@ def holdout_split(rows: DataFrame, key: Sequence[str], test_share: float = 0.2,
     if not 0 < test_share < 1:
         raise ValueError("test_share must lie between 0 and 1")
     share = Fraction(str(test_share))
-    parts = cut_by_hash(rows, shuffle_key(key, seed), lambda n: [math.ceil(n * share)], "subset")
+    parts = cut_by_hash(rows, shuffle_key(key, seed), lambda n_rows: [math.ceil(n_rows * share)], "subset")
     return parts.withColumn("subset", F.expr("IF(subset = 1, 'test', 'train')"))
 
 
@@ -58,42 +62,35 @@ def shuffled_folds(rows: DataFrame, key: Sequence[str], n_folds: int = 5, seed:
     """Add a random ``fold`` from 1. Fold sizes differ by at most one, the larger first."""
     if n_folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    return cut_by_hash(rows, shuffle_key(key, seed), lambda n: chunk_sizes(n, n_folds)[:-1], "fold")
+    return cut_by_hash(rows, shuffle_key(key, seed), lambda n_rows: chunk_sizes(n_rows, n_folds)[:-1], "fold")
 
 
-def cumulative_snapshots(titles: DataFrame, n_snapshots: int, first_date: date) -> DataFrame:
-    """Release titles in ``anime_id`` order over consecutive days. Each day's snapshot holds all released so far."""
-    released = equal_split(titles, ["anime_id"], n_snapshots)
-    days = released.withColumn("day", F.expr(f"explode(sequence(chunk - 1, {n_snapshots - 1}))"))
-    return days.withColumn("snapshot_date", F.date_add(F.lit(first_date), F.col("day"))).drop("day")
+def cumulative_snapshots(released: DataFrame, n_days: int, first_date: date) -> DataFrame:
+    """Repeat each row for every ``snapshot_date`` from the day of its ``chunk`` on, so each day holds all so far."""
+    days = released.withColumn("_day", F.expr(f"explode(sequence(chunk - 1, {n_days - 1}))"))
+    return days.withColumn("snapshot_date", F.date_add(F.lit(first_date), "_day")).drop("_day")
 
 
-def quota_batches(ratings: DataFrame, titles: DataFrame, n_batches: int, seed: int = 0) -> DataFrame:
+def quota_batches(ratings: DataFrame, released: DataFrame, n_batches: int, seed: int = 0) -> DataFrame:
     """Add the ``chunk`` in which a rating's title is released and the random daily ``batch`` that draws the rating.
 
-    Batch i draws an n-th of all ratings from those not yet drawn whose chunk is at most i. A shortfall is not
-    made up later, so some ratings keep a null batch. Only how many each batch takes from each chunk is drawn
-    in turn; one shuffled order within each chunk then settles which ratings those are.
+    ``released`` gives each title's ``chunk``. Batch i draws an n-th of all ratings from those not yet drawn whose
+    chunk is at most i. A shortfall is not made up later, so some ratings keep a null batch.
+
+    The rounds need no pass each. Only how many ratings each batch takes from each chunk is drawn in turn; one
+    shuffled order within each chunk then settles which ratings those are.
     """
-    chunks = equal_split(titles.select("anime_id"), ["anime_id"], n_batches).drop("row_no")
-    ratings = materialize(ratings.join(chunks, "anime_id", "left"))
+    ratings = materialize(lookup(ratings, released.select("anime_id", "chunk"), "anime_id", "left"))
     counted = dict(ratings.groupBy("chunk").count().collect())
     quota = round(Fraction(sum(counted.values()), n_batches))
+    takes = _takes([counted.get(chunk, 0) for chunk in range(1, n_batches + 1)], quota, seed)
+    # Ratings of unknown titles sort first, as a chunk 0 that no batch takes from.
+    sizes, batches = zip((counted.get(None, 0), None), *takes, strict=True)
 
-    left = np.array([counted.get(chunk, 0) for chunk in range(1, n_batches + 1)])
-    taken = np.zeros((n_batches, n_batches + 1), dtype=np.int64)
-    random = np.random.default_rng(seed)
-    for batch in range(n_batches):
-        released = left[: batch + 1]
-        taken[: batch + 1, batch] = _draw_from_urn(random, released, min(quota, released.sum()))
-        left -= taken[:, batch]
-    taken[:, n_batches] = left
-
-    by_chunk = F.concat(F.lpad(F.hex("chunk"), len(f"{n_batches:x}"), "0"), shuffle_key(["rating_id"], seed))
-    parts = cut_by_hash(ratings.where("chunk IS NOT NULL"), by_chunk, lambda _: taken[taken > 0].tolist()[:-1], "batch")
-    batches = ", ".join([*(str(batch + 1) for batch in np.nonzero(taken)[1]), "0"])
-    drawn = parts.withColumn("batch", F.expr(f"nullif(element_at(array({batches}), batch), {n_batches + 1})"))
-    return drawn.unionByName(ratings.where("chunk IS NULL"), allowMissingColumns=True)
+    chunk_digits = F.expr(f"lpad(hex(coalesce(chunk, 0)), {len(f'{n_batches:x}')}, '0')")
+    parts = cut_by_hash(ratings, F.concat(chunk_digits, shuffle_key(["rating_id"], seed)), lambda _: sizes[:-1], "part")
+    batch_of_part = ", ".join(f"int({batch or 'NULL'})" for batch in batches)
+    return parts.withColumn("batch", F.expr(f"element_at(array({batch_of_part}), part)")).drop("part")
 
 
 def cut_by_hash(rows: DataFrame, hex_key: Column, sizes: Callable[[int], Sequence[int]], name: str) -> DataFrame:
@@ -101,41 +98,70 @@ def cut_by_hash(rows: DataFrame, hex_key: Column, sizes: Callable[[int], Sequenc
 
     ``sizes`` gives the sizes of all parts but the last from the number of rows.
     """
-    last_keys = _last_keys(rows.select(hex_key.alias("key")), sizes)
-    part = " + ".join(["1", *(f"int(_key > '{last}')" for last in last_keys)])
-    return rows.withColumn("_key", hex_key).withColumn(name, F.expr(part)).drop("_key")
+    keyed = rows.withColumn("_key", computed_once(hex_key))
+    choices = " ".join(
+        f"WHEN _key <= '{last}' THEN {part}" for part, last in enumerate([*_last_keys(keyed, sizes), "~"], 1)
+    )
+    return keyed.withColumn(name, F.expr(f"CASE {choices} END")).drop("_key")
 
 
-def _last_keys(keys: DataFrame, sizes: Callable[[int], Sequence[int]]) -> list[str]:
-    """The last key of each part, found a few digits at a time. A pass gathers at most 4,096 counts per part."""
+class _Search(NamedTuple):
+    """The key being looked for is the ``rank``-th of the ``size`` keys that start with ``prefix``."""
 
-    def count_prefixes(candidates: DataFrame, width: int) -> list[tuple[str, int]]:
-        return sorted(map(tuple, candidates.groupBy(F.substring("key", 1, width)).count().collect()))
+    prefix: str
+    rank: int
+    size: int
 
-    def narrow(counts: list[tuple[str, int]], prefix: str, rank: int) -> tuple[str, int, int]:
-        inside = [entry for entry in counts if entry[0].startswith(prefix)]
-        ends = list(accumulate(n for _, n in inside))
-        at = bisect_left(ends, rank)
-        longer, n = inside[at]
-        return longer, rank - (ends[at] - n), n
+    def narrowed(self, counts: dict[str, int]) -> _Search:
+        """The same search, given how many keys start with each longer prefix."""
+        longer = sorted(prefix for prefix in counts if prefix.startswith(self.prefix))
+        ends = list(accumulate(counts[prefix] for prefix in longer))
+        at = bisect_left(ends, self.rank)
+        size = counts[longer[at]]
+        return _Search(longer[at], self.rank - (ends[at] - size), size)
+
+
+def _last_keys(keyed: DataFrame, sizes: Callable[[int], Sequence[int]]) -> list[str]:
+    """The last key of each part, found a few digits at a time. A pass gathers at most 4,096 counts per part.
+
+    That takes two passes for up to sixteen million rows, and one more for each further factor of 4,096.
+    """
+
+    def count_prefixes(rows: DataFrame, width: int) -> dict[str, int]:
+        return dict(rows.groupBy(F.substring("_key", 1, width)).count().collect())
 
     width = DIGITS_PER_PASS
-    counts = count_prefixes(keys, width)
-    n_rows = sum(n for _, n in counts)
+    counts = count_prefixes(keyed, width)
+    n_rows = sum(counts.values())
     ranks = [min(rank, n_rows) for rank in accumulate(sizes(n_rows))]
-    found = {rank: narrow(counts, "", rank) for rank in ranks if rank > 0}
-    while found and width < LONGEST_KEY:
-        near = keys.where(F.substring("key", 1, width).isin(sorted({prefix for prefix, _, _ in found.values()})))
-        few_left = max(n for _, _, n in found.values()) <= 16**DIGITS_PER_PASS
+    searches = {rank: _Search("", rank, n_rows).narrowed(counts) for rank in ranks if rank > 0}
+    while searches and width < LONGEST_KEY:
+        prefixes = ", ".join(f"'{search.prefix}'" for search in searches.values())
+        near = keyed.where(f"substring(_key, 1, {width}) IN ({prefixes})")
+        few_left = all(search.size <= 16**DIGITS_PER_PASS for search in searches.values())
         width = LONGEST_KEY if few_left else width + DIGITS_PER_PASS
         counts = count_prefixes(near, width)
-        found = {rank: narrow(counts, prefix, inner) for rank, (prefix, inner, _) in found.items()}
-    return [found[rank][0] if rank > 0 else "" for rank in ranks]
+        searches = {rank: search.narrowed(counts) for rank, search in searches.items()}
+    return [searches[rank].prefix if rank > 0 else "" for rank in ranks]
+
+
+def _takes(chunk_counts: Sequence[int], quota: int, seed: int) -> list[tuple[int, int | None]]:
+    """Chunk by chunk, ``(how many ratings, batch)`` for each batch that draws from it, and for those left over."""
+    n_batches, random = len(chunk_counts), np.random.default_rng(seed)
+    left = np.array(chunk_counts, dtype=np.int64)
+    taken = np.zeros((n_batches, n_batches), dtype=np.int64)
+    for batch in range(n_batches):
+        eligible = left[: batch + 1]
+        taken[: batch + 1, batch] = _draw_from_urn(random, eligible, min(quota, int(eligible.sum())))
+        left -= taken[:, batch]
+    batches = [*range(1, n_batches + 1), None]
+    per_chunk = np.column_stack([taken, left]).tolist()
+    return [(n, batch) for takes in per_chunk for n, batch in zip(takes, batches, strict=True) if n]
 
 
 def _draw_from_urn(random: np.random.Generator, colours: np.ndarray, n: int) -> np.ndarray:
-    """How many of each colour ``n`` draws without replacement take. Of billions, their exact shares."""
+    """How many of each colour ``n`` draws without replacement take. Of billions, their expected shares."""
     total = int(colours.sum())
-    if total <= LARGEST_EXACT_URN:
+    if total <= LARGEST_URN:
         return random.multivariate_hypergeometric(colours, n)
-    return np.diff([0, *(int(n) * int(upto) // total for upto in np.cumsum(colours))])
+    return np.diff([0, *(n * int(upto) // total for upto in np.cumsum(colours))])

@@ -1,23 +1,32 @@
-"""Keeping a key that holds a large share of all rows from landing in one task."""
+"""Keeping a key that holds a large share of all rows from landing in one task.
+
+Aggregates combine map-side and top-k lists are cut map-side, so a hot key only threatens joins and steps that
+gather a key's rows. Joins go through :func:`lookup`. Gathering steps salt a hot key into several *lanes*.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_side(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined back on its own key.
+def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose key may be hot, to a table with one row per key. A null key matches a null key.
 
-    Adaptive execution splits a hot key only if both sides are shuffled for the join itself. An aggregate is
-    already partitioned by its key, which would pin all of the hot key's rows on the other side to one task.
+    A small ``per_key`` is broadcast, after Spark has checked its size. Otherwise adaptive execution splits the hot
+    key over many tasks, but only if both sides are shuffled for this join alone and no later step relies on that
+    layout. A null-safe comparison partitions by derived keys, which ensures both, whatever comes before or after.
     """
-    return per_key.hint("rebalance")
+    theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
+    condition = " AND ".join(f"`{key}` <=> `{their}`" for key, their in theirs.items())
+    return rows.join(per_key.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
-def lane_count(n_rows: Column, rows_per_lane: int) -> Column:
+def lane_count(n_rows: str, rows_per_lane: int) -> Column:
     """Into how many lanes a key with ``n_rows`` is salted. All but hot keys get one."""
-    return F.greatest(F.ceil(n_rows / rows_per_lane), F.lit(1)).cast("int")
+    return F.expr(f"int(greatest(ceil(({n_rows}) / {rows_per_lane}), 1))")
 
 
 def lane_of(lanes: Column, *spread_by: str) -> Column:

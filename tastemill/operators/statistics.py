@@ -14,10 +14,10 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.cleaning import recode
+from tastemill.functions.columns import recode
 from tastemill.functions.numeric import ratio_half_even
 from tastemill.operators.ranking import with_running_total
-from tastemill.operators.skew import lookup_side
+from tastemill.operators.skew import lookup
 
 DEFAULT_BINS = 10
 QUARTILES = ("q1", "median", "q3")
@@ -39,7 +39,7 @@ def histograms(rows: DataFrame, bins: Mapping[str, int] | Sequence[str], weight:
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n").alias("n_values"))
         .where("n_values > 0")
         .selectExpr("variable", "2 * low - int(low = high) AS start", "2 * (high - low + int(low = high)) AS span")
-        .withColumn("bins", recode(F.col("variable"), bins))
+        .withColumn("bins", recode("variable", bins))
     )
     scaled = "(2 * value - start) * bins"
     below = f"floor({scaled} / span)" if dict(values.dtypes)["value"] == "double" else f"({scaled}) div span"
@@ -78,17 +78,10 @@ def box_stats(
 
     Quartiles interpolate linearly. Whiskers are the outermost values within 1.5 box lengths of the box.
     """
-    tally = _tally(_numbers(rows, variables, by, weight), *by, "variable", "value")
-    ranked = with_running_total(_boxed(tally, by), "box", "value", "n")
-
-    def fourfold_quartile(quarter: int) -> str:
-        steps = f"(total - 1) * {quarter}"
-        holds = "int({0} >= before AND {0} < before + n)".format
-        parts = f"{holds(f'{steps} div 4')} * (4 - {steps} % 4) + {holds(f'{steps} div 4 + 1')} * ({steps} % 4)"
-        return f"sum(value * tinyint(nullif({parts}, 0)))"
-
-    fourfold = (F.expr(f"{fourfold_quartile(i)} AS {name}") for i, name in enumerate(QUARTILES, 1))
-    return _with_whiskers(ranked.select("box", "value", "n"), ranked.groupBy("box").agg(*fourfold))
+    box = [*by, "variable"]
+    ranked = with_running_total(_tally(_numbers(rows, variables, by, weight), *box, "value"), box, "value", "n")
+    fourfold = (_fourfold_quartile(quarter).alias(name) for quarter, name in enumerate(QUARTILES, 1))
+    return _with_whiskers(ranked.select(*box, "value", "n"), ranked.groupBy(*box).agg(*fourfold), box)
 
 
 def approx_box_stats(
@@ -98,11 +91,10 @@ def approx_box_stats(
 
     Nothing but sketches and sums is shuffled, which suits variables with very many distinct values.
     """
-    values = _numbers(rows, variables, by, None, "double")
+    box, values = [*by, "variable"], _numbers(rows, variables, by, None, "double")
     sketch = f"percentile_approx(value, array(0.25, 0.5, 0.75), {round(1 / rank_error)}) AS quartiles"
-    quartiles = _boxed(values.groupBy(*by, "variable").agg(F.expr(sketch)), by)
-    fourfold = quartiles.selectExpr("box", *(f"4 * quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES)))
-    return _with_whiskers(_boxed(values, by), fourfold)
+    fourfold = (f"4 * quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES))
+    return _with_whiskers(values, values.groupBy(*box).agg(F.expr(sketch)).selectExpr(*box, *fourfold), box)
 
 
 def correlations(rows: DataFrame, variables: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -120,7 +112,8 @@ def correlations(rows: DataFrame, variables: Sequence[str], weight: str | None =
         F.expr("sum(n * x) / sum(n) AS mean_x"),
         F.expr("sum(n * y) / sum(n) AS mean_y"),
     )
-    centred = points.join(F.broadcast(means), ["var_a", "var_b"]).selectExpr("*", "x - mean_x AS dx", "y - mean_y AS dy")
+    with_means = points.join(F.broadcast(means), ["var_a", "var_b"])
+    centred = with_means.selectExpr("*", "x - mean_x AS dx", "y - mean_y AS dy")
     r = "try_divide(sum(n * dx * dy), sqrt(sum(n * dx * dx) * sum(n * dy * dy)))"
     half = centred.groupBy("var_a", "var_b").agg(
         F.expr("coalesce(sum(n), 0) AS n"),
@@ -136,7 +129,18 @@ def box_figures(boxes: DataFrame, keep: Sequence[str]) -> DataFrame:
     return figures.unpivot(list(keep), list(BOX_MEASURES), "measure", "figure")
 
 
-def _with_whiskers(values: DataFrame, fourfold: DataFrame) -> DataFrame:
+def _fourfold_quartile(quarter: int) -> Column:
+    """An aggregate over tallied values: four times the value at sorted position ``(total - 1) * quarter / 4``.
+
+    That position lies a whole number of fourths between two observations, which weigh in accordingly.
+    """
+    lower, fourths = f"(total - 1) * {quarter} div 4", f"((total - 1) * {quarter} % 4)"
+    covered = "BETWEEN before AND before + n - 1"
+    weight = f"IF({lower} {covered}, 4 - {fourths}, 0) + IF({lower} + 1 {covered}, {fourths}, 0)"
+    return F.expr(f"sum(value * tinyint(nullif({weight}, 0)))")
+
+
+def _with_whiskers(values: DataFrame, fourfold: DataFrame, box: Sequence[str]) -> DataFrame:
     """Finish the boxes. Quartiles come multiplied by four, so the limits need only whole multiples of them."""
     inside = "8 * value BETWEEN 5 * q1 - 3 * q3 AND 5 * q3 - 3 * q1"
     figures = (
@@ -147,13 +151,7 @@ def _with_whiskers(values: DataFrame, fourfold: DataFrame) -> DataFrame:
         f"double(max(value) FILTER (WHERE {inside})) AS whisker_hi",
         f"sum(IF({inside}, 0, n)) AS n_outliers",
     )
-    boxes = values.join(lookup_side(fourfold), "box").groupBy("box").agg(*map(F.expr, figures))
-    return boxes.select("box.*", "mean", *BOX_MEASURES)
-
-
-def _boxed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Fold the group and variable into one key, under which a null group joins like any other."""
-    return rows.withColumn("box", F.struct(*by, "variable")).drop(*by, "variable")
+    return lookup(values, fourfold, box).groupBy(*box).agg(*map(F.expr, figures))
 
 
 def _numbers(

@@ -1,7 +1,8 @@
 """Cross-validation and grid search for both recommenders.
 
 All of them take a stored table of ratings with a ``fold`` from 1, as :func:`sampling.shuffled_folds` adds, and
-give one row of scores per candidate and fold. Unknown users and titles count towards the error.
+give one row of scores per candidate and fold. Unknown users and titles count towards the error. Fits run side
+by side, and what each one stores is released as soon as it has been scored.
 """
 
 from __future__ import annotations
@@ -11,95 +12,116 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 from operator import and_
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import nine_decimals, root_mean_square
-from tastemill.operators.factorization import FactorModel, FactorSettings, Residuals
-from tastemill.operators.neighbour_model import NeighbourModel, NeighbourSettings
-from tastemill.operators.neighbours import MEASURES, NeighbourIndex
-from tastemill.runtime import concurrently, small_frame
+from tastemill.operators.factors.model import FactorModel, FactorSettings
+from tastemill.operators.factors.residuals import Residuals
+from tastemill.operators.neighbours.index import NeighbourIndex
+from tastemill.operators.neighbours.model import NeighbourModel, NeighbourSettings
+from tastemill.operators.neighbours.search import neighbour_estimates
+from tastemill.operators.neighbours.similarity import ALL_MEASURES
+from tastemill.operators.ratings import RATING_SCALE
+from tastemill.runtime import concurrently, scratch_scope, small_frame
 
 T = TypeVar("T")
+Settings = FactorSettings | NeighbourSettings
+Recommender = FactorModel | NeighbourModel
 
+FITS_AT_ONCE = 6
 SCORE_SCHEMA = (
     "fold int, n_test bigint, n_impossible bigint, mean_only_rmse double, rmse double, "
     "fit_seconds double, test_seconds double"
 )
 
 
-def cross_validate(
-    folded: DataFrame, n_folds: int, settings: FactorSettings | NeighbourSettings, folds_at_once: int = 5
-) -> DataFrame:
-    """Scores of one candidate. Folds that run side by side finish sooner but slow each other's recorded times."""
+class NeighbourGrid(NamedTuple):
+    """Every number of neighbours with every measure."""
+
+    ks: Sequence[int] = range(5, 101, 5)
+    measures: Sequence[str] = ALL_MEASURES
+    user_based: bool = True
+    scale: tuple[float, float] = RATING_SCALE
+
+
+class FactorGrid(NamedTuple):
+    """Every number of factors with every regularisation."""
+
+    n_factors: Sequence[int] = (5, 10, 15)
+    regularisations: Sequence[float] = (0.02, 0.08)
+    n_iterations: int = FactorSettings.n_iterations
+    scale: tuple[float, float] = RATING_SCALE
+
+
+def cross_validate(folded: DataFrame, n_folds: int, settings: Settings, at_once: int = FITS_AT_ONCE) -> DataFrame:
+    """Scores of one candidate. Folds that run ``at_once`` finish sooner but slow each other's recorded times."""
 
     def score(fold: int) -> tuple:
         train, test = _train_and_test(folded, fold)
-        model, fit_seconds = _timed(lambda: settings.fit(train))
-        scores, test_seconds = _timed(lambda: held_out_scores(model, model.predict(test)).first())
-        return fold, *scores, fit_seconds, test_seconds
+        return fold, *_fit_and_score(lambda: settings.fit(train), test)
 
-    rows = concurrently(folded.sparkSession, score, range(1, n_folds + 1), folds_at_once)
+    rows = concurrently(folded.sparkSession, score, range(1, n_folds + 1), at_once)
     return small_frame(folded.sparkSession, rows, SCORE_SCHEMA).where("n_test > 0")
 
 
-def neighbour_grid(
-    folded: DataFrame, n_folds: int, ks: Sequence[int], measures: Sequence[str] = MEASURES, user_based: bool = True
-) -> DataFrame:
+def neighbour_grid(folded: DataFrame, n_folds: int, grid: NeighbourGrid) -> DataFrame:
     """Scores per ``measure`` and ``k``. One search per fold serves them all, so they share its recorded times."""
 
     def score(fold: int) -> list[tuple]:
         train, test = _train_and_test(folded, fold)
-        index, fit_seconds = _timed(lambda: NeighbourIndex.build(train, user_based))
 
-        def test_all() -> list[Row]:
-            return index.estimates(test, ks, measures).groupBy("measure", "k").agg(*_scores(index.global_mean)).collect()
+        def score_all(index: NeighbourIndex) -> list:
+            estimates = neighbour_estimates(index, test, grid.ks, grid.measures, grid.scale)
+            return held_out_scores(estimates, index.global_mean, by=["measure", "k"]).collect()
 
-        rows, test_seconds = _timed(test_all)
+        with scratch_scope():
+            index, fit_seconds = _timed(lambda: NeighbourIndex.build(train, grid.user_based))
+            rows, test_seconds = _timed(lambda: score_all(index))
         return [(measure, k, fold, *scores, fit_seconds, test_seconds) for measure, k, *scores in rows]
 
-    per_fold = concurrently(folded.sparkSession, score, range(1, n_folds + 1))
+    per_fold = concurrently(folded.sparkSession, score, range(1, n_folds + 1), FITS_AT_ONCE)
     rows = [row for rows in per_fold for row in rows]
     return small_frame(folded.sparkSession, rows, f"measure string, k int, {SCORE_SCHEMA}")
 
 
-def factor_grid(
-    folded: DataFrame,
-    n_folds: int,
-    n_factors: Sequence[int],
-    regularisations: Sequence[float],
-    n_iterations: Sequence[int] = (FactorSettings.n_iterations,),
-    seed: int = 0,
-) -> DataFrame:
-    """Scores per combination. Biases and node numbers are worked out once per fold and regularisation."""
+def factor_grid(folded: DataFrame, n_folds: int, grid: FactorGrid, seed: int = 0) -> DataFrame:
+    """Scores per ``n_factors`` and ``regularisation``. Biases are fitted once per fold and regularisation."""
+    spark = folded.sparkSession
 
     def score(case: tuple[int, float]) -> list[tuple]:
         fold, regularisation = case
         train, test = _train_and_test(folded, fold)
-        residuals, shared_seconds = _timed(lambda: Residuals.of(train, regularisation))
 
-        def score_one(size: int, iterations: int) -> tuple:
-            model, seconds = _timed(lambda: residuals.factorise(FactorSettings(size, regularisation, iterations, seed)))
-            scores, test_seconds = _timed(lambda: held_out_scores(model, model.predict(test)).first())
-            return size, regularisation, iterations, fold, *scores, shared_seconds + seconds, test_seconds
+        def score_one(n_factors: int) -> tuple:
+            settings = FactorSettings(n_factors, regularisation, grid.n_iterations, seed, grid.scale)
+            *scores, fit_seconds, test_seconds = _fit_and_score(lambda: settings.fit_residuals(residuals), test)
+            return n_factors, regularisation, fold, *scores, bias_seconds + fit_seconds, test_seconds
 
-        return [score_one(*candidate) for candidate in product(n_factors, n_iterations)]
+        with scratch_scope():
+            residuals, bias_seconds = _timed(lambda: Residuals.of(train, regularisation))
+            return [score_one(n_factors) for n_factors in grid.n_factors]
 
-    per_case = concurrently(folded.sparkSession, score, product(range(1, n_folds + 1), regularisations), width=6)
-    schema = f"n_factors int, regularisation double, n_iterations int, {SCORE_SCHEMA}"
-    return small_frame(folded.sparkSession, [row for rows in per_case for row in rows], schema).where("n_test > 0")
+    per_case = concurrently(spark, score, product(range(1, n_folds + 1), grid.regularisations), FITS_AT_ONCE)
+    rows = [row for rows in per_case for row in rows]
+    return small_frame(spark, rows, f"n_factors int, regularisation double, {SCORE_SCHEMA}").where("n_test > 0")
 
 
-def held_out_scores(model: FactorModel | NeighbourModel, predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def held_out_scores(predictions: DataFrame, training_mean: float | None, by: Sequence[str] = ()) -> DataFrame:
     """``n_test``, ``n_impossible``, the error of always guessing the training mean, and the model's ``rmse``."""
-    return predictions.groupBy(*by).agg(*_scores(model.global_mean))
+    return predictions.groupBy(*by).agg(
+        F.expr("count(*) AS n_test"),
+        F.expr("count_if(was_impossible) AS n_impossible"),
+        root_mean_square(F.col("rating") - F.lit(training_mean)).alias("mean_only_rmse"),
+        root_mean_square(F.expr("rating - estimate")).alias("rmse"),
+    )
 
 
 def rank_candidates(scores: DataFrame, parameters: Sequence[str], ties: Sequence[Column | str] = ()) -> DataFrame:
-    """``(*parameters, n_rated, mean_rmse, is_best)``. Errors tie at nine decimals; ``ties`` or the parameters decide."""
-    means = scores.groupBy(*parameters).agg(F.sum("n_test").alias("n_rated"), F.avg("rmse").alias("mean_rmse"))
+    """``(*parameters, n_rated, mean_rmse, is_best)``. Errors equal at nine decimals go by ``ties`` or parameters."""
+    means = scores.groupBy(*parameters).agg(F.expr("sum(n_test) AS n_rated"), F.expr("avg(rmse) AS mean_rmse"))
     # One row per candidate, so the windows here and below are small.
     place = F.row_number().over(Window.orderBy(nine_decimals(F.col("mean_rmse")), *(ties or parameters)))
     return means.withColumn("is_best", place == 1)
@@ -113,14 +135,10 @@ def on_curve(parameter: str, parameters: Sequence[str]) -> Column:
 
 def error_curves(ranked: DataFrame, parameters: Sequence[str]) -> DataFrame:
     """``(parameter, setting, mean_rmse, is_best)``: the error along each parameter, with the others at their best."""
-    points = (
-        F.struct(
-            F.lit(name).alias("parameter"), F.col(name).cast("string").alias("setting"), on_curve(name, parameters).alias("on")
-        )
-        for name in parameters
-    )
-    curves = ranked.select(F.array(*points).alias("points"), "mean_rmse", "is_best")
-    return curves.select(F.inline("points"), "mean_rmse", "is_best").where(F.col("on")).drop("on")
+    marked = ranked.withColumns({f"on_{name}": on_curve(name, parameters) for name in parameters})
+    points = ", ".join(f"'{name}', string({name}), on_{name}" for name in parameters)
+    curves = marked.selectExpr(f"stack({len(parameters)}, {points}) AS (parameter, setting, on_curve)", "*")
+    return curves.where("on_curve").select("parameter", "setting", "mean_rmse", "is_best")
 
 
 def in_given_order(column: str, values: Sequence) -> Column:
@@ -128,19 +146,18 @@ def in_given_order(column: str, values: Sequence) -> Column:
     return F.array_position(F.lit(list(values)), F.col(column))
 
 
-def _scores(global_mean: float | None) -> list[Column]:
-    return [
-        F.count("*").alias("n_test"),
-        F.count_if("was_impossible").alias("n_impossible"),
-        root_mean_square(F.col("rating") - F.lit(global_mean)).alias("mean_only_rmse"),
-        root_mean_square(F.col("rating") - F.col("estimate")).alias("rmse"),
-    ]
-
-
 def _train_and_test(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return folded.where(f"fold != {fold}"), folded.where(f"fold = {fold}")
 
 
+def _fit_and_score(fit: Callable[[], Recommender], test: DataFrame) -> tuple:
+    """:func:`held_out_scores`, the fit time and the test time."""
+    with scratch_scope():
+        model, fit_seconds = _timed(fit)
+        scores, test_seconds = _timed(lambda: held_out_scores(model.predict(test), model.global_mean).first())
+    return *scores, fit_seconds, test_seconds
+
+
 def _timed(work: Callable[[], T]) -> tuple[T, float]:
     started = time.perf_counter()
     return work(), time.perf_counter() - started

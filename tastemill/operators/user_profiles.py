@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import ratio_half_up
 from tastemill.operators.catalog import active_titles
+from tastemill.operators.skew import lookup
 
 # The title types that a profile covers, in column order. Case and white space matter.
 PROFILE_TYPES = ("TV", "OVA", "Movie", "Special", "ONA", "Music")
@@ -22,7 +25,7 @@ def type_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     titles = active_titles(catalog).where(f"type IN ({listed})")
     slots = titles.selectExpr("anime_id", f"tinyint(array_position(array({listed}), type) - 1) AS slot")
     return (
-        ratings.join(slots, "anime_id")
+        lookup(ratings, slots, "anime_id")
         .groupBy("user_id")
         .agg(
             *(F.expr(f"sum(IF(slot = {slot}, rating, 0)) AS {name}") for slot, name in enumerate(SUM_COLUMNS)),
@@ -31,11 +34,11 @@ def type_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The :func:`type_totals` of two sets of ratings together."""
-    columns = [*SUM_COLUMNS, *COUNT_COLUMNS]
-    both = first.select("user_id", *columns).unionByName(second.select("user_id", *columns))
-    return both.groupBy("user_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in columns))
+def add_totals(earlier: DataFrame, arrived: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The :func:`type_totals` of two sets of ratings together. The ``carry`` columns of the earlier ones are kept."""
+    sums = (f"sum({name}) AS {name}" for name in (*SUM_COLUMNS, *COUNT_COLUMNS))
+    kept = (f"max({name}) AS {name}" for name in carry)
+    return earlier.unionByName(arrived, allowMissingColumns=True).groupBy("user_id").agg(*map(F.expr, (*sums, *kept)))
 
 
 def profile_columns() -> dict[str, Column]:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.ratings import judge_ratings
+from tastemill.operators.ratings import check_ratings
 from tastemill.plans.loads import append_ratings
+from tastemill.runtime import materialize, scratch_scope, side_by_side
 from tastemill.sources.archive import scan_ratings, unusable_files
 from tastemill.sources.drops import RATINGS
-from tastemill.sources.warehouse import Warehouse
+from tastemill.sources.warehouse import Commit, Warehouse
 
 RECORD_KEY = ["object_key", "record_no"]
 RECORD_LINEAGE = "object_key string, record_no int"
@@ -21,26 +22,29 @@ def backfill_ratings(warehouse: Warehouse, files: DataFrame) -> int:
     ``archive_quarantine`` gets every other record with its reason. ``archive_files_read`` lists the files, with
     a reason for those that are unusable. All new files are loaded in one pass and published together.
     """
-    ratings, ledger = warehouse["ratings"], warehouse["archive_files_read"]
-    new_files = files
-    if ledger.exists():
-        # A file counts as read once the ratings commit of its run exists, even if it added no rating.
-        done = [commit for commit in ledger.current() if ratings.find(commit.label)]
-        new_files = files.join(ledger.read(done), "object_key", "left_anti")
-
-    def judge(records: DataFrame, catalog: DataFrame) -> DataFrame:
-        return judge_ratings(records, catalog).withColumn("reason", F.expr("IF(status = 'ok', reason, status)"))
-
-    label = f"backfill {len(ledger.history()) + 1}"
-    read = new_files.select("object_key").where(RATINGS.date_in_key(F.col("object_key")).isNotNull())
+    ledger, finished = warehouse["archive_files_read"], [commit.label for commit in _backfills(warehouse)]
+    # A run that was stopped has left no commit of ratings, so the next one takes over its label and redoes it.
+    label = f"backfill {len(finished) + 1}"
+    new_files = files.where(RATINGS.date_in("object_key").isNotNull())
+    if finished:
+        new_files = new_files.join(ledger.read([ledger.find(done) for done in finished]), "object_key", "left_anti")
     faults = unusable_files(new_files, RATINGS).drop("record_no")
-    ledger.append(read.join(faults, "object_key", "left"), label)
-    records = scan_ratings(new_files)
-    commit = append_ratings(warehouse, records, RECORD_KEY, label, "archive_quarantine", judge, backfill=True)
-    return commit.facts["n_rows"]
+    with scratch_scope():
+        records, _ = side_by_side(
+            warehouse.spark,
+            lambda: materialize(scan_ratings(new_files)),
+            lambda: ledger.append(new_files.select("object_key").join(faults, "object_key", "left"), label),
+        )
+        checked = check_ratings(records, warehouse["catalog"].read())
+        checked = checked.withColumn("reason", F.expr("IF(status = 'ok', reason, status)"))
+        commit = append_ratings(warehouse, checked, RECORD_KEY, label, "archive_quarantine", backfill=True)
+    return commit.facts["n_accepted"]
 
 
 def backfilled_ratings(warehouse: Warehouse) -> DataFrame:
     """The stored ratings that came from the archive, with the file and record they came from."""
-    ratings = warehouse["ratings"]
-    return ratings.read([commit for commit in ratings.current() if commit.facts.get("backfill")], RECORD_LINEAGE)
+    return warehouse["ratings"].read(_backfills(warehouse), RECORD_LINEAGE)
+
+
+def _backfills(warehouse: Warehouse) -> list[Commit]:
+    return [commit for commit in warehouse["ratings"].current() if commit.facts.get("backfill")]

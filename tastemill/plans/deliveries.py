@@ -1,30 +1,51 @@
-"""Turn tables into the daily CSV drops that the loads take, to replay a feed or to stage a first load."""
+"""Turn tables into the daily CSV drops that the loads take, to replay a feed or to spread a first load over days."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.sampling import cumulative_snapshots, quota_batches
-from tastemill.runtime import concurrently
-from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, write_drops, write_empty_drops
+from tastemill.operators.sampling import cumulative_snapshots, equal_split, quota_batches
+from tastemill.operators.skew import lookup
+from tastemill.runtime import side_by_side
+from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, read_drops, write_drops, write_empty_drops
+from tastemill.sources.files import Files
 
 
 def deliver_snapshots(catalog_lines: DataFrame, synopsis_lines: DataFrame, folder: str) -> dict[date, str]:
     """Deliver both files for every date on which either feed has rows, and return the synopsis files' paths."""
     spark = catalog_lines.sparkSession
-    feeds = [(catalog_lines, CATALOG), (synopsis_lines, SYNOPSES)]
-    catalogs, synopses = concurrently(spark, lambda feed: write_drops(*feed, folder), feeds)
+    catalogs, synopses = side_by_side(
+        spark,
+        lambda: write_drops(catalog_lines, CATALOG, folder),
+        lambda: write_drops(synopsis_lines, SYNOPSES, folder),
+    )
     write_empty_drops(spark, CATALOG, folder, synopses.keys() - catalogs.keys())
     write_empty_drops(spark, SYNOPSES, folder, catalogs.keys() - synopses.keys())
     return {day: f"{folder}/{SYNOPSES.file_name(day)}" for day in sorted({*catalogs, *synopses})}
 
 
-def stage_catalog(titles: DataFrame, folder: str, first_date: date, n_days: int = 7) -> DataFrame:
-    """Deliver a catalog as growing daily snapshots with their synopses, and return the snapshots' rows."""
-    snapshots = cumulative_snapshots(titles, n_days, first_date)
+def replay_snapshots(catalog_lines: DataFrame, synopsis_lines: DataFrame, events: DataFrame, folder: str) -> None:
+    """Deliver the snapshots that a log of notifications announces, stamped to arrive in the order that it records."""
+    spark = events.sparkSession
+    announced = events.select("event_time", F.explode("records.object_key").alias("key"))
+    # One row per calendar day.
+    arrivals = announced.groupBy(SYNOPSES.date_in("key").alias("day")).agg(F.expr("min(event_time) AS time"))
+    days = [row.day for row in sorted(arrivals.dropna().collect(), key=lambda row: (row.time, row.day))]
+    arrives = F.col("file_date").isin(days)
+    for day, path in deliver_snapshots(catalog_lines.where(arrives), synopsis_lines.where(arrives), folder).items():
+        Files(spark, folder).set_modified(path, epoch_millis=1000 * (days.index(day) + 1))
+
+
+def release_catalog(released: DataFrame, folder: str, first_date: date, n_days: int) -> DataFrame:
+    """Deliver stored titles as growing daily snapshots with their synopses, and return the snapshots' rows.
+
+    ``released`` is the catalog with the ``row_no`` and ``chunk`` that :func:`equal_split` adds.
+    """
+    snapshots = cumulative_snapshots(released, n_days, first_date)
     lines = snapshots.withColumnsRenamed({"snapshot_date": "file_date", "row_no": "line_no"})
     synopses = lines.where("synopsis != ''").selectExpr(
         "file_date", "line_no", "anime_id AS mal_id", "genre AS genres", "synopsis AS sypnopsis"
@@ -33,13 +54,32 @@ def stage_catalog(titles: DataFrame, folder: str, first_date: date, n_days: int
     return snapshots
 
 
-def stage_ratings(
-    ratings: DataFrame, titles: DataFrame, folder: str, first_date: date, n_days: int = 7, seed: int = 0
-) -> DataFrame:
-    """Deliver ratings as daily batches that match :func:`stage_catalog`, and return every rating with its batch."""
-    batches = quota_batches(ratings, titles, n_days, seed)
-    lines = batches.where("batch IS NOT NULL").withColumns(
-        {"file_date": F.date_add(F.lit(first_date), F.col("batch") - 1), "line_no": F.col("rating_id")}
+def release_ratings(
+    ratings: DataFrame, released: DataFrame, folder: str, first_date: date, n_days: int, seed: int = 0
+) -> None:
+    """Deliver ratings as random daily batches, none before the day on which its title's ``chunk`` is released."""
+    drawn = quota_batches(ratings, released, n_days, seed).where("batch IS NOT NULL")
+    file_date = F.date_add(F.lit(first_date), F.col("batch") - 1)
+    write_drops(drawn.withColumns({"file_date": file_date, "line_no": F.col("rating_id")}), RATINGS, folder)
+
+
+def release_csv_files(
+    spark: SparkSession, paths: Mapping[str, str], folder: str, first_date: date, n_days: int = 7, seed: int = 0
+) -> None:
+    """Cut three undated CSV files, given as ``catalog``, ``synopses`` and ``ratings``, into ``n_days`` of drops.
+
+    Titles are released in file order and nothing is cleaned, so the drops exercise the loads as real ones would.
+    """
+    titles, synopses, ratings = (
+        read_drops(spark, feed, [paths[name]]).drop("file_date")
+        for name, feed in (("catalog", CATALOG), ("synopses", SYNOPSES), ("ratings", RATINGS))
     )
-    write_drops(lines, RATINGS, folder)
-    return batches
+    titles = equal_split(titles, ["line_no"], n_days)
+    released = titles.where("anime_id IS NOT NULL").groupBy("anime_id").agg(F.expr("min(chunk) AS chunk"))
+    synopses = lookup(synopses, released.withColumnRenamed("anime_id", "mal_id"), "mal_id")
+
+    def daily(lines: DataFrame) -> DataFrame:
+        return cumulative_snapshots(lines, n_days, first_date).withColumnRenamed("snapshot_date", "file_date")
+
+    deliver_snapshots(daily(titles), daily(synopses), folder)
+    release_ratings(ratings.withColumnRenamed("line_no", "rating_id"), released, folder, first_date, n_days, seed)

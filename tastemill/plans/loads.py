@@ -1,31 +1,35 @@
 """Load the daily drops into the warehouse.
 
+A snapshot is the whole catalog of its day: listed titles are inserted, updated or revived, and the others are
+marked deleted. A ratings file holds only new ratings, which are checked against the catalog and appended.
+Rejected rows go to ``catalog_quarantine`` and ``ratings_quarantine`` with their reason.
+
 A load's last step is the commit that publishes its rows, labelled with the file's name. So a load that was
 stopped has changed nothing that counts, and a load that finished is recognised and not repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import logging
+from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import batched
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.catalog import judge_snapshot, merge_snapshot, prepare_snapshots
-from tastemill.operators.constraints import CATALOG_TABLE, RATINGS_TABLE
-from tastemill.operators.ranking import number_rows
-from tastemill.operators.ratings import LINE_KEY, distinct_lines, judge_ratings
-from tastemill.runtime import concurrently, small_frame, store
-from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, UnusableDrop, catalog_sibling, list_drops, read_drop
-from tastemill.sources.warehouse import Commit, Table, Warehouse
+from tastemill.operators.catalog import first_known
+from tastemill.operators.constraints import RATINGS_TABLE
+from tastemill.plans import staging
+from tastemill.runtime import scratch_scope, side_by_side, small_frame
+from tastemill.sources.drops import RATINGS, SYNOPSES, Drop, Feed, UnusableDrop, catalog_sibling, list_drops
+from tastemill.sources.warehouse import Commit, Warehouse
 
-# Bookkeeping columns that loads write beside the declared ones.
-CATALOG_LINEAGE = "last_loaded date"
-LINE_LINEAGE = "file_date date, line_no bigint"
+log = logging.getLogger(__name__)
 
-SNAPSHOTS_STAGED_AT_ONCE = 8
+# A backlog is worked off this many drops at a time, which bounds the work that a stop can waste.
+DROPS_PER_PASS = 32
 
 
 class EmptySnapshot(UnusableDrop):
@@ -33,55 +37,31 @@ class EmptySnapshot(UnusableDrop):
 
 
 class LoadResult(NamedTuple):
-    """``outcome`` is applied, duplicate, stale or empty. ``n_rows`` counts live titles or appended ratings."""
+    """What became of a drop. ``n_rows`` counts the undeleted titles after a snapshot, or the ratings appended.
+
+    ``outcome`` is ``applied``, or else why nothing changed: ``empty`` for a file that names no title, ``duplicate``
+    for one loaded before, and ``stale`` for a snapshot older than one already applied.
+    """
 
     outcome: str
     n_rows: int | None = None
 
 
-class StagedSnapshot(NamedTuple):
-    day: date
-    rows: DataFrame
-    n_titles: int
-    n_rejected: int
-
-
-def load_snapshot(warehouse: Warehouse, synopsis_path: str, **facts: Any) -> LoadResult:
+def load_snapshot(warehouse: Warehouse, synopsis_path: str) -> LoadResult:
     """Merge the snapshot made up of a synopsis file and the catalog file beside it.
 
-    Raises if either file is missing or the snapshot is empty. A snapshot that is no newer than the last one
-    applied changes nothing. Rejected rows go to ``catalog_quarantine`` with their reason.
+    Raises if either file is missing or the snapshot is empty.
     """
-    if skipped := _why_skip(warehouse, synopsis_path):
-        return skipped
-    result = _publish_snapshot(warehouse, _stage_snapshot(warehouse, synopsis_path), **facts)
+    (result,) = load_in_order(warehouse, [_drop_of(SYNOPSES, synopsis_path)])
     if result.outcome == "empty":
         raise EmptySnapshot(f"{catalog_sibling(synopsis_path)} lists no title")
     return result
 
 
-def load_snapshots(warehouse: Warehouse, synopsis_paths: Iterable[str]) -> Iterator[LoadResult]:
-    """Apply snapshots in the given order, one per result taken. Empty ones are reported and passed over.
-
-    Cleaning does not depend on the warehouse, so it is done for several snapshots side by side.
-    """
-    paths = list(synopsis_paths)
-    for first in range(0, len(paths), SNAPSHOTS_STAGED_AT_ONCE):
-        wave = paths[first : first + SNAPSHOTS_STAGED_AT_ONCE]
-        due = [path for path in dict.fromkeys(wave) if not _why_skip(warehouse, path)]
-        staged = concurrently(warehouse.spark, lambda path: _stage_snapshot(warehouse, path), due, len(wave))
-        for path in wave:
-            yield _why_skip(warehouse, path) or _publish_snapshot(warehouse, staged[due.index(path)])
-
-
-def load_ratings(warehouse: Warehouse, path: str, **facts: Any) -> LoadResult:
-    """Append a ratings file's accepted lines under new consecutive ids; the others go to ``ratings_quarantine``."""
-    name, day = _file_name(path), RATINGS.date_of(path)
-    if warehouse["ratings"].find(name):
-        return LoadResult("duplicate")
-    lines = unseen_lines(warehouse["ratings"], read_drop(warehouse.spark, RATINGS, path), day, day)
-    commit = append_ratings(warehouse, lines, LINE_KEY, name, first_date=day, last_date=day, **facts)
-    return LoadResult("applied", commit.facts["n_rows"])
+def load_ratings(warehouse: Warehouse, path: str) -> LoadResult:
+    """Append a ratings file's accepted lines under new consecutive ids."""
+    (result,) = load_in_order(warehouse, [_drop_of(RATINGS, path)])
+    return result
 
 
 def load_drops(warehouse: Warehouse, folder: str) -> dict[str, LoadResult]:
@@ -89,105 +69,121 @@ def load_drops(warehouse: Warehouse, folder: str) -> dict[str, LoadResult]:
 
     Running it again after a stop carries on with the first file that was not loaded.
     """
-    spark = warehouse.spark
-    snapshot_days = sorted({*list_drops(spark, CATALOG, folder), *list_drops(spark, SYNOPSES, folder)})
-    snapshots = load_snapshots(warehouse, [f"{folder}/{SYNOPSES.file_name(day)}" for day in snapshot_days])
-    ratings_files = list_drops(spark, RATINGS, folder)
-    results = {}
-    for day in sorted({*snapshot_days, *ratings_files}):
-        if day in snapshot_days:
-            results[SYNOPSES.file_name(day)] = next(snapshots)
-        if day in ratings_files:
-            results[RATINGS.file_name(day)] = load_ratings(warehouse, ratings_files[day])
-    return results
+    drops = list_drops(warehouse.spark, folder)
+    return {drop.name: result for drop, result in zip(drops, load_in_order(warehouse, drops), strict=True)}
 
 
-def loaded_files(warehouse: Warehouse) -> DataFrame:
-    """The drops that have been loaded, with the rows that each one stored and quarantined."""
-    loads = [
-        (name, commit.label, day, commit.facts["n_accepted"], commit.facts["n_rejected"])
-        for name, feed in (("catalog", SYNOPSES), ("ratings", RATINGS))
-        for commit in warehouse[name].history()
-        if (day := feed.date_of(commit.label or ""))
-    ]
-    schema = "table_name string, file_name string, file_date date, n_accepted bigint, n_rejected bigint"
-    return small_frame(warehouse.spark, loads, schema)
-
+def load_in_order(warehouse: Warehouse, drops: Iterable[Drop]) -> list[LoadResult]:
+    """Load drops with the same result as one after another, but with one set of Spark jobs for many of them.
 
-def unseen_lines(table: Table, lines: DataFrame, first_date: date, last_date: date) -> DataFrame:
-    """The distinct lines that ``table`` does not hold yet. Only commits that overlap the dates are read."""
-    overlapping = [
-        commit
-        for commit in table.current()
-        if commit.facts.get("first_date")
-        and commit.facts["first_date"] <= last_date.isoformat()
-        and commit.facts["last_date"] >= first_date.isoformat()
-    ]
-    lines = distinct_lines(lines)
-    return lines.join(table.read(overlapping, LINE_LINEAGE), LINE_KEY, "left_anti") if overlapping else lines
+    A pass that meets a missing or unusable file raises before it publishes anything.
+    """
+    results = []
+    for together in batched(drops, DROPS_PER_PASS):
+        with scratch_scope():
+            results += _load_together(warehouse, together)
+    return results
 
 
 def append_ratings(
     warehouse: Warehouse,
-    lines: DataFrame,
-    line_key: list[str],
+    checked: DataFrame,
+    line_key: Sequence[str],
     label: str,
     quarantine: str = "ratings_quarantine",
-    judge: Callable[[DataFrame, DataFrame], DataFrame] = judge_ratings,
     **facts: Any,
 ) -> Commit:
-    """Check lines against the catalog as it stands, and append those accepted with ids in ``line_key`` order."""
+    """Append, as one commit, the checked lines that have no ``reason`` against them, with ids in ``line_key`` order."""
     ratings = warehouse["ratings"]
-    judged = judge(lines, warehouse["catalog"].read()).select(*line_key, "user_id", "anime_id", "rating", "reason")
-    # Accepted lines sort first, so one numbering gives them consecutive ids and sets the others aside.
-    numbered, counts = number_rows(
-        judged,
-        [F.isnotnull("reason"), *line_key],
-        "rating_id",
-        start=ratings.fact("highest_key", 0) + 1,
-        n_rejected=F.count("reason"),
-    )
-    facts.update(n_accepted=counts["n_rows"] - counts["n_rejected"], n_rejected=counts["n_rejected"])
-    if facts["n_rejected"]:
-        warehouse[quarantine].append(numbered.where("reason IS NOT NULL").drop("rating_id"), label)
-    if not facts["n_accepted"]:
+    first_id = staging.next_rating_id(ratings)
+    lines = checked.select(*line_key, "user_id", "anime_id", "rating", "reason")
+    numbered, counts = staging.number_accepted(lines, line_key, first_id, n_rejected=F.count("reason"))
+    n_accepted = counts["n_rows"] - counts["n_rejected"]
+    facts.update(n_accepted=n_accepted, n_rejected=counts["n_rejected"], next_id=first_id + n_accepted)
+    if counts["n_rejected"]:
+        warehouse[quarantine].append(numbered.where(staging.REJECTED).drop("rating_id"), label)
+    if not n_accepted:
         return ratings.note(label, **facts)
-    accepted = numbered.where("reason IS NULL").select(*RATINGS_TABLE.names, *line_key)
-    return ratings.append(accepted, label, highest_key=F.max("rating_id"), **facts)
+    return ratings.append(numbered.where(staging.ACCEPTED).select(*RATINGS_TABLE.names, *line_key), label, **facts)
 
 
-def _why_skip(warehouse: Warehouse, synopsis_path: str) -> LoadResult | None:
-    catalog, day = warehouse["catalog"], SYNOPSES.date_of(synopsis_path)
-    if catalog.find(_file_name(synopsis_path)):
-        return LoadResult("duplicate")
-    return LoadResult("stale") if day and day.isoformat() < catalog.fact("snapshot_date", "") else None
-
-
-def _stage_snapshot(warehouse: Warehouse, synopsis_path: str) -> StagedSnapshot:
-    synopses = read_drop(warehouse.spark, SYNOPSES, synopsis_path)
-    titles = read_drop(warehouse.spark, CATALOG, catalog_sibling(synopsis_path))
-    rows, counts = store(judge_snapshot(prepare_snapshots(titles, synopses)), n_rejected=F.count("reason"))
-    return StagedSnapshot(SYNOPSES.date_of(synopsis_path), rows, counts["n_rows"], counts["n_rejected"])
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """The drops that have been loaded, with the rows that each one stored and quarantined."""
+    loads = [
+        (table, drop.name, drop.day, commit.facts["n_accepted"], commit.facts["n_rejected"])
+        for table in ("catalog", "ratings")
+        for commit in warehouse[table].history()
+        if (drop := Drop.at(commit.label or ""))
+    ]
+    schema = "table_name string, file_name string, file_date date, n_accepted bigint, n_rejected bigint"
+    return small_frame(warehouse.spark, loads, schema)
 
 
-def _publish_snapshot(warehouse: Warehouse, staged: StagedSnapshot, **facts: Any) -> LoadResult:
-    if not staged.n_titles:
-        return LoadResult("empty")
-    catalog, label = warehouse["catalog"], SYNOPSES.file_name(staged.day)
-    if staged.n_rejected:
-        warehouse["catalog_quarantine"].append(staged.rows.where("reason IS NOT NULL"), label)
-    commit = catalog.replace(
-        merge_snapshot(catalog.read(extra_columns=CATALOG_LINEAGE), staged.rows),
-        label,
-        schema=CATALOG_TABLE.schema,
-        snapshot_date=staged.day,
-        n_accepted=staged.n_titles - staged.n_rejected,
-        n_rejected=staged.n_rejected,
-        n_live=F.expr("count(IF(deleted, NULL, 1))"),
-        **facts,
+def ratings_from_drops(warehouse: Warehouse) -> DataFrame:
+    """The stored ratings that came from daily files, with the ``file_date`` and ``line_no`` of each."""
+    ratings = warehouse["ratings"]
+    return ratings.read([commit for commit in ratings.current() if "first_date" in commit.facts], staging.LINE_LINEAGE)
+
+
+def _load_together(warehouse: Warehouse, drops: Sequence[Drop]) -> list[LoadResult]:
+    new: dict[str, Drop] = {}
+    for drop in drops:
+        if not warehouse[_table_of(drop)].find(drop.name):
+            new.setdefault(drop.name, drop)
+    snapshots = staging.CheckedSnapshots.read(warehouse.spark, [drop for drop in new.values() if drop.is_snapshot])
+
+    # Which snapshots apply, and how many of them each ratings file comes after, follows from the order alone.
+    newest = date.fromisoformat(warehouse["catalog"].fact("snapshot_date", date.min.isoformat()))
+    applied, stale, snapshots_before = [], set(), {}
+    for drop in new.values():
+        if not drop.is_snapshot:
+            snapshots_before[drop] = len(applied)
+        elif snapshots.lists_titles(drop.day) and drop.day < newest:
+            stale.add(drop.name)
+        elif snapshots.lists_titles(drop.day):
+            applied.append(drop.day)
+            newest = drop.day
+
+    titles = first_known(warehouse["catalog"].read(), snapshots.rows, applied)
+    versions, appends = side_by_side(
+        warehouse.spark,
+        lambda: staging.stage_snapshots(warehouse, snapshots, applied),
+        lambda: staging.stage_ratings(warehouse, snapshots_before, titles),
     )
-    return LoadResult("applied", commit.facts["n_live"])
+    staged, results = versions | appends, []
+    for drop in drops:
+        result = LoadResult("stale") if drop.name in stale else _publish(warehouse, drop, staged.get(drop.name))
+        log.info("%s: %s", drop.name, result)
+        results.append(result)
+    return results
 
 
-def _file_name(path: str) -> str:
-    return path.rpartition("/")[2]
+def _publish(warehouse: Warehouse, drop: Drop, staged: staging.Staged | None) -> LoadResult:
+    table = warehouse[_table_of(drop)]
+    if earlier := table.find(drop.name):
+        # The same origin means that the caller was stopped before it learned how its own load ended.
+        is_own = drop.origin is not None and earlier.facts.get("origin") == drop.origin
+        return LoadResult("applied", earlier.facts["n_loaded"]) if is_own else LoadResult("duplicate")
+    if staged is None:
+        return LoadResult("empty")
+    if staged.rejected:
+        warehouse[f"{_table_of(drop)}_quarantine"].append(staged.rejected, drop.name)
+    facts = {**staged.facts, "origin": drop.origin}
+    if staged.rows is None:
+        table.note(drop.name, **facts)
+    elif drop.is_snapshot:
+        table.replace(staged.rows, drop.name, **facts)
+    else:
+        table.append(staged.rows, drop.name, **facts)
+    return LoadResult("applied", facts["n_loaded"])
+
+
+def _table_of(drop: Drop) -> str:
+    return "catalog" if drop.is_snapshot else "ratings"
+
+
+def _drop_of(feed: Feed, path: str) -> Drop:
+    day = feed.date_of(path)
+    if day is None:
+        raise UnusableDrop(f"{path} is not named {feed.stem}_<yyyy-mm-dd>.csv")
+    return Drop(feed, day, path)

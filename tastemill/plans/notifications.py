@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import Any, NamedTuple
 from urllib.parse import unquote_plus
 
 from pyspark.sql import DataFrame
 
-from tastemill.plans.loads import EmptySnapshot, LoadResult, load_ratings, load_snapshot
-from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, Feed, catalog_sibling, read_drop
+from tastemill.plans.loads import DROPS_PER_PASS, LoadResult, load_in_order
+from tastemill.sources.drops import Drop
 from tastemill.sources.files import Files
 from tastemill.sources.warehouse import Table, Warehouse
 
 LEDGER_SCHEMA = "event_id bigint, record_no int, object_key string, outcome string, n_rows bigint"
 
+# From an announced bucket and key to a path that Spark can read.
 Locate = Callable[[str | None, str], str]
 
 
@@ -22,7 +24,7 @@ class Notification(NamedTuple):
     """One storage event and the ``(bucket, key)`` of each file it announces."""
 
     event_id: int
-    records: Sequence[tuple[str | None, str | None] | None]
+    records: Sequence[tuple[str | None, str | None]]
 
     @classmethod
     def from_s3_event(cls, event_id: int, event: Mapping[str, Any]) -> Notification:
@@ -30,34 +32,49 @@ class Notification(NamedTuple):
         objects = (record["s3"] for record in event.get("Records") or ())
         return cls(event_id, [(s3["bucket"]["name"], unquote_plus(s3["object"]["key"])) for s3 in objects])
 
+    @property
+    def label(self) -> str:
+        return f"event {self.event_id}"
+
 
 def under(root: str) -> Locate:
     """Find announced files at ``<root><bucket>/<key>``, for a root such as ``s3a://`` or ``/mnt/buckets/``."""
     return lambda bucket, key: f"{root}{bucket}/{key}"
 
 
+def in_time_order(events: DataFrame) -> Iterator[Notification]:
+    """The notifications in a log of ``(event_id, event_time, records)``, which has a few rows per delivered file."""
+    for event in events.where("size(records) > 0").orderBy("event_time", "event_id").toLocalIterator():
+        yield Notification(event.event_id, [record or (None, None) for record in event.records])
+
+
 def handle_notification(warehouse: Warehouse, notification: Notification, locate: Locate) -> list[LoadResult]:
-    """Handle all records of one notification, in order, and enter their outcomes in ``file_ledger``.
+    """Load all files of one notification, in order, and enter their outcomes in ``file_ledger``.
 
-    The outcome is the first that fits: ``ignored`` for a key that names no synopsis or ratings file, ``empty``
-    for a file without any title id, ``duplicate`` for a file applied before, ``stale`` for a snapshot older than
-    one applied, and otherwise ``applied``. A notification that comes again gets the same answers.
+    Besides the outcomes of a load, a key that names no synopsis or ratings file is ``ignored``, and a file that
+    is not there counts as ``empty``. A notification that comes again changes nothing and gets the same answers.
     """
-    ledger, label = file_ledger(warehouse), f"event {notification.event_id}"
-    if not ledger.find(label):
-        entries = []
-        for record_no, record in enumerate(notification.records, 1):
-            bucket, key = record or (None, None)
-            result = _route(warehouse, bucket, key, locate, origin=f"{label} record {record_no}")
-            entries.append((notification.event_id, record_no, key, *result))
-        ledger.note(label, entries)
-    return [LoadResult(*entry[-2:]) for entry in ledger.find(label).facts["rows"]]
-
-
-def handle_notifications(warehouse: Warehouse, events: DataFrame, locate: Locate) -> None:
-    """Work off a backlog of ``(event_id, event_time, records)`` in time order. Each load depends on the last."""
-    for event in events.where("size(records) > 0").orderBy("event_time", "event_id").toLocalIterator():
-        handle_notification(warehouse, Notification(event.event_id, event.records), locate)
+    handle_notifications(warehouse, [notification], locate)
+    entries = file_ledger(warehouse).find(notification.label).facts["rows"]
+    return [LoadResult(outcome, n_rows) for *_, outcome, n_rows in entries]
+
+
+def handle_notifications(warehouse: Warehouse, notifications: Iterable[Notification], locate: Locate) -> None:
+    """:func:`handle_notification` for a backlog, whose files share their Spark jobs."""
+    ledger = file_ledger(warehouse)
+    for some in batched(notifications, DROPS_PER_PASS):
+        new = {event.label: event for event in some if not ledger.find(event.label)}.values()
+        routes = {
+            (event.event_id, record_no): _route(warehouse, locate, bucket, key, f"{event.label} record {record_no}")
+            for event in new
+            for record_no, (bucket, key) in enumerate(event.records, 1)
+        }
+        drops = {record: route for record, route in routes.items() if isinstance(route, Drop)}
+        results = routes | dict(zip(drops, load_in_order(warehouse, drops.values()), strict=True))
+        for event in new:
+            numbered = enumerate(event.records, 1)
+            entries = [(event.event_id, no, key, *results[event.event_id, no]) for no, (_, key) in numbered]
+            ledger.note(event.label, entries)
 
 
 def file_ledger(warehouse: Warehouse) -> Table:
@@ -65,30 +82,10 @@ def file_ledger(warehouse: Warehouse) -> Table:
     return warehouse["file_ledger"].create_if_absent(LEDGER_SCHEMA)
 
 
-def _route(warehouse: Warehouse, bucket: str | None, key: str | None, locate: Locate, origin: str) -> LoadResult:
-    feed = next((feed for feed in (SYNOPSES, RATINGS) if key and "/" in key and feed.date_of(key)), None)
-    if feed is None:
+def _route(warehouse: Warehouse, locate: Locate, bucket: str | None, key: str | None, origin: str) -> Drop | LoadResult:
+    """The drop that a record announces, or the record's outcome if there is nothing to load."""
+    announced = Drop.at(key, origin) if key and "/" in key else None
+    if announced is None:
         return LoadResult("ignored")
-    table, count = ("catalog", "n_live") if feed is SYNOPSES else ("ratings", "n_rows")
-    if earlier := warehouse[table].find(feed.file_name(feed.date_of(key))):
-        # The same origin means that a stop came between this record's load and its ledger entry.
-        own = earlier.facts.get("origin") == origin
-        return LoadResult("applied", earlier.facts[count]) if own else LoadResult("duplicate")
-
     path = locate(bucket, key)
-    if feed is RATINGS:
-        return LoadResult("empty") if _is_empty(warehouse, feed, path) else load_ratings(warehouse, path, origin=origin)
-    if not Files(warehouse.spark, path).exists(path):
-        return LoadResult("empty")
-    try:
-        result = load_snapshot(warehouse, path, origin=origin)
-    except EmptySnapshot:
-        return LoadResult("empty")
-    if result.outcome == "stale" and _is_empty(warehouse, CATALOG, catalog_sibling(path)):
-        return LoadResult("empty")
-    return result
-
-
-def _is_empty(warehouse: Warehouse, feed: Feed, path: str) -> bool:
-    spark = warehouse.spark
-    return not Files(spark, path).exists(path) or read_drop(spark, feed, path).where("anime_id IS NOT NULL").isEmpty()
+    return announced._replace(path=path) if Files(warehouse.spark, path).exists(path) else LoadResult("empty")

@@ -1,44 +1,26 @@
-"""Train, compare and keep recommenders."""
+"""Train a recommender, keep it for serving, and see how it holds up on new ratings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tastemill.functions.numeric import nine_decimals
-from tastemill.operators import tuning
-from tastemill.operators.factorization import FactorModel, FactorSettings
-from tastemill.operators.neighbour_model import NeighbourModel, NeighbourSettings
-from tastemill.operators.neighbours import MEASURES
+from tastemill.operators.factors.model import FactorModel, FactorSettings
+from tastemill.operators.neighbours.model import NeighbourSettings
 from tastemill.operators.ratings import PAIR_KEY, active_ratings, rated_lines, rating_pairs
-from tastemill.operators.sampling import holdout_split, shuffled_folds
-from tastemill.operators.statistics import box_stats
-from tastemill.runtime import concurrently, materialize
+from tastemill.operators.sampling import holdout_split
+from tastemill.operators.tuning import Recommender, Settings, held_out_scores
+from tastemill.runtime import materialize, side_by_side
 from tastemill.sources.warehouse import Warehouse
 
-Settings = FactorSettings | NeighbourSettings
-Recommender = FactorModel | NeighbourModel
-
 MODEL_TABLE = "recommender"
 
 
-class NeighbourGrid(NamedTuple):
-    ks: Sequence[int] = range(5, 101, 5)
-    measures: Sequence[str] = MEASURES
-    user_based: bool = True
-
-
-class FactorGrid(NamedTuple):
-    n_factors: Sequence[int] = (5, 10, 15)
-    regularisations: Sequence[float] = (0.02, 0.08)
-
-
 class Trained(NamedTuple):
+    """The model that was kept, and the held-out ratings with their estimates."""
+
     model: Recommender
     held_out: DataFrame
 
@@ -59,20 +41,22 @@ def train_recommender(
     """
     rows, key = training_rows(ratings, settings)
     split = materialize(holdout_split(rows, key, test_share, split_seed))
-    model = settings.fit(split.where("subset = 'train'").drop("subset"))
-    held_out = materialize(model.predict(split.where("subset = 'test'").drop("subset")))
-    warehouse.publish(f"{name}_error", tuning.held_out_scores(model, held_out))
-    if refit:
-        model = settings.fit(split.drop("subset"))
-    save_recommender(warehouse, model, name)
-    return Trained(model, held_out)
+    tested = settings.fit(split.where("subset = 'train'").drop("subset"))
+    kept = settings.fit(rows) if refit else tested
+    held_out = materialize(tested.predict(split.where("subset = 'test'").drop("subset")))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.publish(f"{name}_error", held_out_scores(held_out, tested.global_mean)),
+        lambda: save_recommender(warehouse, kept, name),
+    )
+    return Trained(kept, held_out)
 
 
 def training_rows(ratings: DataFrame, settings: Settings) -> tuple[DataFrame, list[str]]:
-    """What a model trains on, and the key of those rows. Neighbours need repeated ratings averaged first."""
+    """The stored table that a model trains on, and its key. Neighbours need repeated ratings averaged first."""
     if isinstance(settings, NeighbourSettings):
         return materialize(rating_pairs(ratings).drop("n_ratings")), PAIR_KEY
-    return ratings, ["rating_id"]
+    return materialize(ratings), ["rating_id"]
 
 
 def save_recommender(warehouse: Warehouse, model: Recommender, name: str = MODEL_TABLE) -> DataFrame:
@@ -96,82 +80,5 @@ def load_recommender(warehouse: Warehouse, name: str = MODEL_TABLE, version: int
 def score_new_ratings(warehouse: Warehouse, model: FactorModel, lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Estimate newly arrived ratings of undeleted titles, and publish the error per day as ``new_ratings_error``."""
     scored = materialize(model.predict(active_ratings(rated_lines(lines), catalog)))
-    warehouse.publish("new_ratings_error", tuning.held_out_scores(model, scored, by=["file_date"]))
+    warehouse.publish("new_ratings_error", held_out_scores(scored, model.global_mean, by=["file_date"]))
     return scored.drop("was_impossible")
-
-
-def validate_recommender(
-    ratings: DataFrame, settings: Settings, n_folds: int = 5, split_seed: int | None = None, folds_at_once: int = 5
-) -> DataFrame:
-    """Cross-validate one candidate: each fold's error, fit time and test time."""
-    folded = materialize(shuffled_folds(*training_rows(ratings, settings), n_folds, split_seed))
-    return tuning.cross_validate(folded, n_folds, settings, folds_at_once)
-
-
-def compare_fit_times(
-    ratings: DataFrame, candidates: Mapping[str, Settings], n_folds: int = 3, split_seed: int | None = None
-) -> DataFrame:
-    """Box statistics of each named candidate's per-fold fit time, test time and error, on the same folds.
-
-    Folds run one at a time, so that the times are their own.
-    """
-    folded = folded_pairs(ratings, n_folds, split_seed)
-    scores = (
-        tuning.cross_validate(folded, n_folds, settings, folds_at_once=1).withColumn("model", F.lit(name))
-        for name, settings in candidates.items()
-    )
-    return box_stats(reduce(DataFrame.union, scores), ["fit_seconds", "test_seconds", "rmse"], ["model"])
-
-
-def select_recommender(
-    warehouse: Warehouse,
-    ratings: DataFrame,
-    neighbours: NeighbourGrid | None = None,
-    factors: FactorGrid | None = None,
-    n_folds: int = 3,
-    seed: int | None = None,
-) -> DataFrame:
-    """Cross-validate both grids on the same folds, and return the published ``model_selection``.
-
-    ``is_best`` marks each family's winner and ``is_chosen`` the better of the two. Also publishes the winners as
-    ``model_selection_best``, their per-fold times as ``model_selection_times`` and ``model_selection_curves``.
-    """
-    neighbours, factors = neighbours or NeighbourGrid(), factors or FactorGrid()
-    folded = folded_pairs(ratings, n_folds, seed)
-
-    def search(model: str) -> tuple[DataFrame, ...]:
-        if model == "knn":
-            scores = tuning.neighbour_grid(folded, n_folds, *neighbours)
-            size, setting, given = "k", "measure", neighbours.measures
-        else:
-            scores = tuning.factor_grid(folded, n_folds, *factors, seed=seed or 0)
-            size, setting, given = "n_factors", "regularisation", factors.regularisations
-        ranked = tuning.rank_candidates(scores, [size, setting], [size, tuning.in_given_order(setting, given)])
-        named = (f"'{model}' AS model", f"{size} AS size", f"string({setting}) AS setting")
-        winner = scores.join(ranked.where("is_best"), [size, setting], "left_semi")
-        return (
-            ranked.selectExpr(*named, "n_rated AS n_pairs", "mean_rmse", "is_best"),
-            winner.selectExpr(*named, "fold", "rmse", "fit_seconds", "test_seconds"),
-            tuning.error_curves(ranked, [size, setting]).selectExpr(named[0], "*"),
-        )
-
-    ranked, times, curves = map(DataFrame.union, *concurrently(warehouse.spark, search, ["knn", "mf"]))
-    overall = Window.orderBy(F.desc("is_best"), nine_decimals(F.col("mean_rmse")), F.col("model") != "mf")
-    selection = warehouse.publish("model_selection", ranked.withColumn("is_chosen", F.row_number().over(overall) == 1))
-    warehouse.publish_all(
-        model_selection_best=selection.where("is_best"), model_selection_times=times, model_selection_curves=curves
-    )
-    return selection
-
-
-def chosen_settings(selection: DataFrame, user_based: bool = True) -> Settings:
-    """The settings that :func:`select_recommender` chose, ready for :func:`train_recommender`."""
-    chosen = selection.where("is_chosen").first()
-    if chosen.model == "knn":
-        return NeighbourSettings(chosen.size, chosen.setting, user_based)
-    return FactorSettings(chosen.size, float(chosen.setting))
-
-
-def folded_pairs(ratings: DataFrame, n_folds: int, seed: int | None = None) -> DataFrame:
-    """The stored folds on which the two families are compared: one averaged rating per user and title."""
-    return materialize(shuffled_folds(*training_rows(ratings, NeighbourSettings()), n_folds, seed))

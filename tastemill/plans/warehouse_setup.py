@@ -6,32 +6,39 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.operators.constraints import CATALOG_TABLE, RATINGS_TABLE, ColumnSpec, TableSpec
-from tastemill.runtime import concurrently
-from tastemill.sources.warehouse import Warehouse
+from tastemill.runtime import side_by_side
+from tastemill.sources.files import Files
+from tastemill.sources.warehouse import Warehouse, Written
 
 
 def create_warehouse(
-    warehouse: Warehouse, catalog: DataFrame | None = None, ratings: DataFrame | None = None
+    warehouse: Warehouse, catalog: DataFrame | str | None = None, ratings: DataFrame | str | None = None
 ) -> Warehouse:
     """Drop every table, create ``catalog`` and ``ratings`` empty, and fill them with any rows given.
 
-    Ledgers, reports and models are dropped too, since they describe the earlier tables. The given rows are
-    taken as they are; :func:`tastemill.operators.feed_reports.warehouse_audit` says whether they are sound.
+    A DataFrame is written into the warehouse. The path of Parquet files with the declared types is taken in where
+    it lies, which saves copying a large history; those files must then stay as they are. Either way the rows are
+    not checked; :func:`tastemill.operators.feed_reports.warehouse_audit` says whether they are sound.
+
+    Ledgers, reports and models are dropped too, since they describe the earlier tables.
     """
+    spark = warehouse.spark
     for name in warehouse.table_names():
         warehouse[name].drop()
 
-    def create(entry: tuple[TableSpec, DataFrame | None]) -> None:
-        spec, rows = entry
+    def create(spec: TableSpec, rows: DataFrame | str | None) -> None:
         table = warehouse[spec.name]
         table.create(spec.schema, definition=asdict(spec))
-        if rows is not None:
-            typed = rows.selectExpr(*(f"CAST({c.name} AS {c.data_type}) AS {c.name}" for c in spec.columns))
-            table.append(typed, "initial rows", highest_key=F.max(spec.key))
+        if isinstance(rows, str):
+            table.append(Written(Files(spark, rows).absolute(rows), StructType.fromDDL(spec.schema)), "initial rows")
+        elif rows is not None:
+            typed = (f"CAST({column.name} AS {column.data_type}) AS {column.name}" for column in spec.columns)
+            table.append(rows.selectExpr(*typed), "initial rows")
 
-    concurrently(warehouse.spark, create, [(CATALOG_TABLE, catalog), (RATINGS_TABLE, ratings)])
+    side_by_side(spark, lambda: create(CATALOG_TABLE, catalog), lambda: create(RATINGS_TABLE, ratings))
     return warehouse
 
 
@@ -41,15 +48,10 @@ def describe_table(warehouse: Warehouse, name: str) -> DataFrame:
     rows = table.read()
     types = dict(rows.dtypes)
     described = (
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(column.name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(types[column.name]).alias("data_type"),
-            F.lit(column.required).alias("required"),
-            F.lit(column.max_length).cast("int").alias("max_length"),
-            F.count(column.name).alias("n_values"),
-        )
+        f"""named_struct(
+            'table_name', '{name}', 'column_name', '{column.name}', 'ordinal', {ordinal},
+            'data_type', '{types[column.name]}', 'required', {column.required},
+            'max_length', int({column.max_length or "NULL"}), 'n_values', count({column.name}))"""
         for ordinal, column in enumerate(map(ColumnSpec._make, table.fact("definition")["columns"]), 1)
     )
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    return rows.agg(F.array(*map(F.expr, described)).alias("columns")).select(F.inline("columns"))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators import kmeans
-from tastemill.operators.title_features import title_features
+from tastemill.operators.kmeans.fitting import elbow_scores, first_distinct, fit_from
 from tastemill.operators.user_profiles import PROFILE_COLUMNS
-from tastemill.plans.clustering import cluster_titles, segment_users
-from tastemill.plans.topics import build_topics, weight_columns
+from tastemill.plans.clustering import cluster_titles, learned_title_features, segment_users
+from tastemill.plans.topics import build_topics
 from tastemill.queries.inputs import stored_profiles, stored_synopses, stored_tables
 from tastemill.runtime import materialize
 from tastemill.sources.tables import read_table
@@ -22,13 +21,13 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_elbow_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out k-means cost of the user profiles for k from 2 to 15, to choose the number of segments."""
-    return kmeans.elbow_scores(stored_profiles(spark, folder), PROFILE_COLUMNS, "user_id")
+    return elbow_scores(stored_profiles(spark, folder), PROFILE_COLUMNS, "user_id")
 
 
 def user_kmeans_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """Six reproducible segments: k-means from the first six distinct profiles, run until it settles."""
     profiles = materialize(stored_profiles(spark, folder))
-    fit = kmeans.fit_from(profiles, kmeans.first_distinct(profiles, PROFILE_COLUMNS, "user_id", 6))
+    fit = fit_from(profiles, first_distinct(profiles, PROFILE_COLUMNS, "user_id", 6))
     return fit.table(spark).withColumnRenamed("size", "n_users")
 
 
@@ -39,10 +38,8 @@ def title_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_title_elbow_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out k-means cost of type and learned topics for k from 2 to 15, to choose the number of clusters."""
-    topics = _with_topics(spark, folder)["synopsis_topics"].read()
-    weights = weight_columns(topics.columns)
-    features = title_features(read_table(spark, folder, "stored_catalog"), topics, weights)
-    return kmeans.elbow_scores(features, ["type_code", *weights], "anime_id")
+    titles, features = learned_title_features(_with_topics(spark, folder), read_table(spark, folder, "stored_catalog"))
+    return elbow_scores(titles, features, "anime_id")
 
 
 def _with_topics(spark: SparkSession, folder: str) -> Warehouse:

@@ -9,13 +9,13 @@ from tastemill.operators.catalog import prepare_snapshots
 from tastemill.runtime import scratch_folder
 from tastemill.sources import archive
 from tastemill.sources.drops import CATALOG, SYNOPSES, read_dated_csv, write_dated_csv
-from tastemill.sources.tables import read_tables, read_text_table
+from tastemill.sources.tables import read_spread, read_tables
 from tastemill.sources.warehouse import Warehouse
 
 
 def csv_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archived catalog files. What is skipped is written to ``archive_faults`` with the reason."""
-    files = read_text_table(spark, folder, "archive_files")
+    files = read_spread(spark, folder, "archive_files")
     faults = archive.unusable_files(files, CATALOG).union(archive.overlong_records(files, CATALOG))
     Warehouse.temporary(spark).publish("archive_faults", faults)
     return archive.scan_catalog(files)
@@ -23,7 +23,7 @@ def csv_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_paired_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Archived titles with the synopses of their sibling file. Unpaired files are written to ``archive_faults``."""
-    files = read_text_table(spark, folder, "archive_files")
+    files = read_spread(spark, folder, "archive_files")
     faults = archive.unusable_files(files, SYNOPSES).union(archive.unpaired_files(files))
     Warehouse.temporary(spark).publish("archive_faults", faults)
     return archive.scan_paired(files)
@@ -31,12 +31,12 @@ def csv_paired_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_ratings_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archived ratings files, typed, with malformed ones flagged."""
-    return archive.scan_ratings(read_text_table(spark, folder, "archive_files"))
+    return archive.scan_ratings(read_spread(spark, folder, "archive_files"))
 
 
 def archive_fault_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived file and record that a scan skips, with the reason: what to ask suppliers to send again."""
-    return archive.all_faults(read_text_table(spark, folder, "archive_files"))
+    return archive.all_faults(read_spread(spark, folder, "archive_files"))
 
 
 def synopsis_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,8 @@ def ratings_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot as clean catalog rows, one per date and title."""
-    return prepare_snapshots(*read_tables(spark, folder, "catalog_feed", "synopsis_feed")).drop("line_no", "bad_episodes")
+    prepared = prepare_snapshots(*read_tables(spark, folder, "catalog_feed", "synopsis_feed"))
+    return prepared.drop("line_no", "bad_episodes")
 
 
 def snapshot_key_changes(spark: SparkSession, folder: str) -> DataFrame:

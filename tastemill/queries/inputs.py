@@ -11,9 +11,9 @@ from tastemill.operators.ratings import active_ratings, rating_pairs
 from tastemill.operators.user_profiles import type_profiles
 from tastemill.plans.deliveries import deliver_snapshots
 from tastemill.plans.warehouse_setup import create_warehouse
-from tastemill.runtime import concurrently, materialize, scratch_folder
+from tastemill.runtime import materialize, scratch_folder, side_by_side
 from tastemill.sources.drops import RATINGS, write_drops
-from tastemill.sources.tables import read_table, read_tables, read_text_table
+from tastemill.sources.tables import read_spread, read_table, read_tables, table_path
 from tastemill.sources.warehouse import Warehouse
 
 
@@ -23,37 +23,43 @@ def stored_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def stored_active_ratings(spark: SparkSession, folder: str, attributes: Sequence[str] = ()) -> DataFrame:
+    """The stored ratings of undeleted titles, repeats included."""
     return active_ratings(*stored_tables(spark, folder), attributes)
 
 
+def ratings_to_train_on(spark: SparkSession, folder: str) -> DataFrame:
+    """The active ratings, spread over the cluster for a job that passes over them many times."""
+    return active_ratings(read_spread(spark, folder, "stored_ratings"), read_table(spark, folder, "stored_catalog"))
+
+
 def stored_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The active ratings, averaged per user and title, as a stored table."""
     return materialize(rating_pairs(stored_active_ratings(spark, folder)).drop("n_ratings"))
 
 
 def stored_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's mean active rating of each title type."""
     return type_profiles(*stored_tables(spark, folder)).drop("n_ratings")
 
 
 def stored_synopses(spark: SparkSession, folder: str) -> tuple[DataFrame, Tokenizer]:
     """The whole catalog, and the tokenizer for its synopses."""
-    return read_text_table(spark, folder, "stored_catalog"), Tokenizer(read_table(spark, folder, "stop_words"))
+    return read_spread(spark, folder, "stored_catalog"), Tokenizer(read_table(spark, folder, "stop_words"))
 
 
-def stored_warehouse(spark: SparkSession, folder: str, with_ratings: bool = True) -> Warehouse:
-    """A fresh warehouse that holds the stored tables."""
-    ratings = read_table(spark, folder, "stored_ratings") if with_ratings else None
-    return create_warehouse(Warehouse.temporary(spark), read_table(spark, folder, "stored_catalog"), ratings)
+def stored_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A fresh warehouse that starts from the stored tables, where they lie."""
+    paths = (table_path(folder, name) for name in ("stored_catalog", "stored_ratings"))
+    return create_warehouse(Warehouse.temporary(spark), *paths)
 
 
-def warehouse_and_drops(
-    spark: SparkSession, folder: str, snapshots: bool = True, ratings: bool = True
-) -> tuple[Warehouse, str]:
-    """:func:`stored_warehouse`, and a fresh folder to which the feeds have been delivered as daily CSV drops."""
-    drops = scratch_folder(spark)
-    steps = [lambda: stored_warehouse(spark, folder, ratings)]
+def delivered_drops(spark: SparkSession, folder: str, snapshots: bool = True, ratings: bool = True) -> str:
+    """A fresh folder to which the feeds have been delivered as daily CSV drops."""
+    drops, deliveries = scratch_folder(spark), []
     if snapshots:
-        steps.append(lambda: deliver_snapshots(*read_tables(spark, folder, "catalog_feed", "synopsis_feed"), drops))
+        feeds = read_tables(spark, folder, "catalog_feed", "synopsis_feed")
+        deliveries.append(lambda: deliver_snapshots(*feeds, drops))
     if ratings:
-        steps.append(lambda: write_drops(read_table(spark, folder, "ratings_feed"), RATINGS, drops))
-    return concurrently(spark, lambda step: step(), steps)[0], drops
+        deliveries.append(lambda: write_drops(read_table(spark, folder, "ratings_feed"), RATINGS, drops))
+    side_by_side(spark, *deliveries)
+    return drops

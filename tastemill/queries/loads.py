@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators.constraints import RATINGS_TABLE
+from tastemill.operators.skew import lookup
 from tastemill.operators.user_profiles import type_profiles
 from tastemill.plans.backfill import RECORD_KEY, backfill_ratings, backfilled_ratings
-from tastemill.plans.loads import LINE_LINEAGE, load_drops, loaded_files
-from tastemill.plans.notifications import file_ledger, handle_notifications
-from tastemill.plans.warehouse_setup import describe_table
-from tastemill.queries.inputs import stored_warehouse, warehouse_and_drops
-from tastemill.sources.tables import read_table, read_text_table
+from tastemill.plans.loads import load_drops, loaded_files, ratings_from_drops
+from tastemill.plans.notifications import file_ledger, handle_notifications, in_time_order
+from tastemill.plans.warehouse_setup import create_warehouse, describe_table
+from tastemill.queries.inputs import delivered_drops, stored_tables, stored_warehouse
+from tastemill.sources.tables import read_spread, read_table
 from tastemill.sources.warehouse import Warehouse
 
 
 def warehouse_create(spark: SparkSession, folder: str) -> DataFrame:
     """Create and fill both warehouse tables; one row per column with its definition and number of values."""
-    warehouse = stored_warehouse(spark, folder)
+    ratings, catalog = stored_tables(spark, folder)
+    warehouse = create_warehouse(Warehouse.temporary(spark), catalog, ratings)
     return describe_table(warehouse, "catalog").union(describe_table(warehouse, "ratings"))
 
 
@@ -34,8 +36,7 @@ def ratings_load(spark: SparkSession, folder: str) -> DataFrame:
 def daily_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings appended when both loads run day by day, with their source line and their title's final flag."""
     warehouse = _loaded(spark, folder)
-    appended = warehouse["ratings"].read(extra_columns=LINE_LINEAGE).where("file_date IS NOT NULL")
-    return appended.join(warehouse["catalog"].read(), "anime_id").selectExpr(
+    return lookup(ratings_from_drops(warehouse), warehouse["catalog"].read(), "anime_id").selectExpr(
         "rating_id", "file_date", "line_no", "user_id", "anime_id", "rating", "deleted AS title_deleted"
     )
 
@@ -53,20 +54,20 @@ def refreshed_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_driven_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of what happened to each announced file when the notifications are handled in time order."""
-    warehouse, drops = warehouse_and_drops(spark, folder)
-    events = read_table(spark, folder, "drop_events")
-    handle_notifications(warehouse, events, lambda _, key: f"{drops}/{key.rpartition('/')[2]}")
+    warehouse, drops = stored_warehouse(spark, folder), delivered_drops(spark, folder)
+    notifications = in_time_order(read_table(spark, folder, "drop_events"))
+    handle_notifications(warehouse, notifications, lambda _, key: f"{drops}/{key.rpartition('/')[2]}")
     return file_ledger(warehouse).read()
 
 
 def archive_ratings_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings that a backfill from the archived CSV text appends, with the file and record of each."""
     warehouse = stored_warehouse(spark, folder)
-    backfill_ratings(warehouse, read_text_table(spark, folder, "archive_files"))
+    backfill_ratings(warehouse, read_spread(spark, folder, "archive_files"))
     return backfilled_ratings(warehouse).select(*RECORD_KEY, *RATINGS_TABLE.names)
 
 
 def _loaded(spark: SparkSession, folder: str, snapshots: bool = True, ratings: bool = True) -> Warehouse:
-    warehouse, drops = warehouse_and_drops(spark, folder, snapshots, ratings)
-    load_drops(warehouse, drops)
+    warehouse = stored_warehouse(spark, folder)
+    load_drops(warehouse, delivered_drops(spark, folder, snapshots, ratings))
     return warehouse

@@ -50,7 +50,7 @@ WITH {_LOADED}, counts AS (
     UNION ALL
     SELECT 'ratings', 'ratings', file_date, count(DISTINCT line_no),
         (SELECT count(*) FROM appended a WHERE a.file_date = f.file_date)
-    FROM ratings_feed f GROUP BY file_date
+    FROM ratings_feed f GROUP BY file_date HAVING count(anime_id) > 0
 )
 SELECT table_name, stem || '_' || file_date || '.csv' AS file_name, file_date, n_accepted, n - n_accepted AS n_rejected
 FROM counts

@@ -66,3 +66,7 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 def ratings_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Histograms, type shares, box statistics, scatter counts and correlations, published as one report."""
     return publish_profile(Warehouse.temporary(spark), active_ratings(spark, folder))
+
+
+def _counts(spark: SparkSession, folder: str) -> DataFrame:
+    return active_rating_counts(*stored_tables(spark, folder))

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import ratings, sampling
-from tastemill.plans.deliveries import stage_catalog, stage_ratings
+from tastemill.plans.deliveries import release_catalog, release_ratings
 from tastemill.plans.loads import load_drops, loaded_files
 from tastemill.plans.warehouse_setup import create_warehouse
 from tastemill.queries.inputs import stored_active_ratings, stored_tables
-from tastemill.runtime import scratch_folder
+from tastemill.runtime import scratch_folder, side_by_side
 from tastemill.sources.tables import read_table
 from tastemill.sources.warehouse import Warehouse
 
@@ -43,23 +43,27 @@ def ratings_equal_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def cumulative_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog cut into seven growing daily snapshots, which are also written as CSV drops."""
-    titles = read_table(spark, folder, "stored_catalog")
-    snapshots = stage_catalog(titles, scratch_folder(spark), RELEASE_START, RELEASE_DAYS)
+    released = _released(read_table(spark, folder, "stored_catalog"))
+    snapshots = release_catalog(released, scratch_folder(spark), RELEASE_START, RELEASE_DAYS)
     return snapshots.selectExpr("snapshot_date", "anime_id", "chunk", "name", "synopsis != '' AS has_synopsis")
 
 
 def ratings_quota_batches(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Seven disjoint random batches of ratings, each drawn only from titles released by its day."""
     stored, titles = stored_tables(spark, folder)
-    batches = sampling.quota_batches(stored.select("rating_id", "anime_id"), titles, RELEASE_DAYS, seed)
-    return batches.select("rating_id", "anime_id", "chunk", "batch")
+    released = _released(titles.select("anime_id"))
+    return sampling.quota_batches(stored.select("rating_id", "anime_id"), released, RELEASE_DAYS, seed)
 
 
 def staged_release_load(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the stored tables into a week of CSV drops and load an empty warehouse from them; one row per drop."""
     (stored, titles), drops = stored_tables(spark, folder), scratch_folder(spark)
-    stage_catalog(titles, drops, RELEASE_START, RELEASE_DAYS)
-    stage_ratings(stored, titles, drops, RELEASE_START, RELEASE_DAYS)
+    released = _released(titles)
+    side_by_side(
+        spark,
+        lambda: release_catalog(released, drops, RELEASE_START, RELEASE_DAYS),
+        lambda: release_ratings(stored, released, drops, RELEASE_START, RELEASE_DAYS),
+    )
     warehouse = create_warehouse(Warehouse.temporary(spark))
     load_drops(warehouse, drops)
     return loaded_files(warehouse)
@@ -68,3 +72,8 @@ def staged_release_load(spark: SparkSession, folder: str) -> DataFrame:
 def rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """One averaged rating per user and title, with compact indexes in place of the large ids."""
     return ratings.rating_matrix(stored_active_ratings(spark, folder))
+
+
+def _released(titles: DataFrame) -> DataFrame:
+    """Titles are released in the order of their ids, an equal share each day."""
+    return sampling.equal_split(titles, ["anime_id"], RELEASE_DAYS)

@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tastemill.operators.factorization import FactorSettings
+from tastemill.operators.factors.model import FactorSettings
 from tastemill.operators.ratings import LINE_KEY
 from tastemill.operators.user_profiles import PROFILE_COLUMNS
-from tastemill.plans.deliveries import deliver_snapshots
-from tastemill.plans.loads import CATALOG_LINEAGE, LINE_LINEAGE
+from tastemill.plans.deliveries import replay_snapshots
+from tastemill.plans.loads import ratings_from_drops
+from tastemill.plans.staging import CATALOG_LINEAGE
 from tastemill.plans.training import train_recommender
-from tastemill.queries.inputs import stored_active_ratings, stored_warehouse
+from tastemill.queries.inputs import ratings_to_train_on, stored_warehouse
 from tastemill.runtime import scratch_folder
 from tastemill.sources.drops import RATINGS, SYNOPSES, write_drops
 from tastemill.sources.files import Files
@@ -35,16 +35,8 @@ def replayed_ratings(spark: SparkSession, folder: str, n_batches: int = REPLAY_B
 
 def stream_catalog_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog after the snapshots have landed in the order in which they were announced."""
-    warehouse, landing = stored_warehouse(spark, folder, with_ratings=False), scratch_folder(spark)
-    announced = read_table(spark, folder, "drop_events").select("event_time", F.explode("records.object_key").alias("key"))
-    # One row per calendar day.
-    arrivals = announced.groupBy(SYNOPSES.date_in_key(F.col("key")).alias("day")).agg(F.min("event_time").alias("time"))
-    days = [row.day for row in arrivals.dropna().orderBy("time", "day").collect()]
-
-    feeds = read_tables(spark, folder, "catalog_feed", "synopsis_feed")
-    paths = deliver_snapshots(*(feed.where(F.col("file_date").isin(days)) for feed in feeds), landing)
-    for day, path in paths.items():
-        Files(spark, landing).set_modified(path, epoch_millis=1000 * (days.index(day) + 1))
+    warehouse, landing = stored_warehouse(spark, folder), scratch_folder(spark)
+    replay_snapshots(*read_tables(spark, folder, "catalog_feed", "synopsis_feed", "drop_events"), landing)
     watch_drops(warehouse, landing, [SYNOPSES])
     return warehouse["catalog"].read(extra_columns=CATALOG_LINEAGE)
 
@@ -53,8 +45,7 @@ def stream_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings appended, each exactly once, as the feed's files arrive."""
     warehouse = stored_warehouse(spark, folder)
     ingest_rating_lines(warehouse, replayed_ratings(spark, folder))
-    appended = warehouse["ratings"].read(extra_columns=LINE_LINEAGE).where("file_date IS NOT NULL")
-    return appended.select(*LINE_KEY, "rating_id", "user_id", "anime_id", "rating")
+    return ratings_from_drops(warehouse).select(*LINE_KEY, "rating_id", "user_id", "anime_id", "rating")
 
 
 def stream_user_type_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +57,7 @@ def stream_user_type_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The count and share of each rating value per day and title type, updated as the feed's files arrive."""
-    warehouse = stored_warehouse(spark, folder, with_ratings=False)
+    warehouse = stored_warehouse(spark, folder)
     follow_rating_distribution(warehouse, replayed_ratings(spark, folder))
     return warehouse["rating_distribution"].read()
 
@@ -74,7 +65,7 @@ def stream_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def stream_request_serving(spark: SparkSession, folder: str) -> DataFrame:
     """The scored lists that one saved factor model gives the requests as they arrive."""
     warehouse, landing = stored_warehouse(spark, folder), f"{scratch_folder(spark)}/requests"
-    train_recommender(warehouse, stored_active_ratings(spark, folder), FactorSettings())
+    train_recommender(warehouse, ratings_to_train_on(spark, folder), FactorSettings())
     read_table(spark, folder, "reco_requests").repartitionByRange(REPLAY_BATCHES, "requested_at").write.parquet(landing)
     serve_requests(warehouse, request_stream(spark, landing, files_per_batch=1))
     return warehouse["request_answers"].read()

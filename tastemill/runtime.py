@@ -1,12 +1,13 @@
-"""Session set-up and the shared scratch space in which jobs cut their lineage."""
+"""Session set-up, the shared scratch space in which jobs cut their lineage, and running jobs side by side."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any, NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemill.sources.files import Files
+from tastemill.sources.files import TemporaryFolder
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -27,17 +28,25 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Daily loads and folds repeat the same plans, which outnumber the default cache of compiled stages.
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Micro-batches and folds repeat the same plans, which outnumber the default cache of compiled stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a call site for every column expression triples the time it takes to build a plan.
+    # Recording a call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
+
+
+class Stored(NamedTuple):
+    """Rows that were written to scratch space, and ``n_rows`` and other ``facts`` measured on the way."""
+
+    rows: DataFrame
+    facts: dict[str, Any]
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the settings that the jobs are tuned for."""
+    """Start or reuse a session with the settings that the jobs are tuned for. Any other session works too."""
     builder = SparkSession.builder.appName("tastemill").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -47,42 +56,58 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """Enough tasks to fill the cluster if each still gets ``least_per_task``, and more if any would get too much."""
+    return max(1, min(parallelism(spark), work // least_per_task), -(-work // most_per_task))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    in_use = context.getCheckpointDir()
-    if not root and not in_use:
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    root = configured or in_use
+    if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="tastemill-")
     if not in_use:
         context.setCheckpointDir(root)
-    return (root or in_use).rstrip("/")
+    return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in shared storage that lives until the application ends."""
-    folder = f"{checkpoint_root(spark)}/tastemill-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
-    return folder
+    """Make an empty folder in shared storage that lasts for the :func:`scratch_scope`, or else the application."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark))
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders made inside the block when it ends, so that long jobs and streams do not pile up.
+
+    No DataFrame that reads them may be used afterwards.
+    """
+    made: list[TemporaryFolder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
+def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
     """Write new Parquet files and return ``n_rows`` and the given aggregates, taken in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.expr("count(1) AS n_rows"), *named).write.parquet(path)
+    observed = rows.observe(observation, F.expr("count(1) AS n_rows"), *named)
+    observed.write.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get
 
 
-def store(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, but also return ``n_rows`` and the given aggregates."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    facts = write_measured(rows, path, **measures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), facts
-
-
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage.
 
@@ -94,6 +119,13 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
 
 
+def store(rows: DataFrame, **measures: Column) -> Stored:
+    """:func:`materialize`, and measure ``n_rows`` and the given aggregates without another pass."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    facts = write_measured(rows, path, **measures)
+    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), facts)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few settings or summary figures that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -102,7 +134,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable[T], width: int = 4) -> list[R]:
-    """Submit independent Spark jobs side by side and return their results in the order of ``items``."""
+    """Run ``job`` on up to ``width`` items at a time, and return the results in the order of the items."""
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark jobs at the same time, and return their results in order."""
+    return concurrently(spark, lambda job: job(), jobs, max(1, len(jobs)))

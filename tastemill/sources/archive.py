@@ -1,4 +1,4 @@
-"""Scans of archived drops: a table with one row ``(object_key, body)`` per CSV file.
+"""Scans of archived drops: a table with one row ``(object_key, body)`` for each of very many small CSV files.
 
 Every file has its own header, with its own order of columns, which Spark's CSV source cannot follow within
 one scan. So records and fields are cut with regular expressions and looked up by header name, without a
@@ -9,20 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.cleaning import null_if_missing, whole_number
+from tastemill.functions.columns import computed_once
 from tastemill.operators.ranking import last_per_key
-from tastemill.operators.skew import lookup_side
+from tastemill.operators.skew import lookup
 from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, Feed
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
 _FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
 
+_CATALOG_KEY = f"replace(object_key, '{SYNOPSES.stem}', '{CATALOG.stem}') AS catalog_key"
+_NEEDED_FOR_PAIRING = ("anime_id", "name")
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """``(object_key, body)`` for every CSV file under a folder."""
+    bodies = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return bodies.selectExpr("_metadata.file_path AS object_key", "value AS body")
+
 
 def scan_catalog(files: DataFrame, headers: Sequence[str] = tuple(CATALOG.headers)) -> DataFrame:
     """The records of all catalog files, except those with more fields than their header."""
@@ -32,115 +41,115 @@ def scan_catalog(files: DataFrame, headers: Sequence[str] = tuple(CATALOG.header
 
 def scan_ratings(files: DataFrame) -> DataFrame:
     """The records of all ratings files, typed, with a ``status`` of ok, bad_number or extra_fields."""
-    overlong = F.col("overlong")
-    numbers = {field.column: whole_number(F.col(field.column), field.data_type) for field in RATINGS.fields}
-    malformed = reduce(or_, (F.isnotnull(name) & value.isNull() for name, value in numbers.items()))
-    return _records(files, RATINGS, RATINGS.headers).select(
-        "object_key",
-        "record_no",
-        "file_date",
-        *(F.when(~overlong, value).alias(name) for name, value in numbers.items()),
-        F.when(overlong, "extra_fields").when(malformed, "bad_number").otherwise("ok").alias("status"),
+    names = [field.column for field in RATINGS.fields]
+    numbers = {f"{field.column}_number": whole_number(field.column, field.data_type) for field in RATINGS.fields}
+    malformed = " OR ".join(f"({name} IS NOT NULL AND {name}_number IS NULL)" for name in names)
+    return (
+        _records(files, RATINGS, RATINGS.headers)
+        .withColumns(numbers)
+        .selectExpr(
+            "object_key",
+            "record_no",
+            "file_date",
+            *(f"IF(overlong, NULL, {name}_number) AS {name}" for name in names),
+            f"CASE WHEN overlong THEN 'extra_fields' WHEN {malformed} THEN 'bad_number' ELSE 'ok' END AS status",
+        )
     )
 
 
 def scan_paired(files: DataFrame) -> DataFrame:
     """The titles of every catalog file that has a usable synopsis file, each with its last synopsis record."""
-    paired = _files_of(files, SYNOPSES, SYNOPSES.headers).where("usable").select(_catalog_key())
-    titles = scan_catalog(files, ["anime_id", "name"]).withColumnRenamed("object_key", "catalog_key")
+    key = ["catalog_key", "anime_id"]
+    paired = _headed(files, SYNOPSES, SYNOPSES.headers).where("usable").selectExpr(_CATALOG_KEY)
+    titles = scan_catalog(files, _NEEDED_FOR_PAIRING).withColumnRenamed("object_key", "catalog_key")
     synopses = (
         _records(files, SYNOPSES, SYNOPSES.headers)
-        .where("NOT overlong")
-        .select(_catalog_key(), _title_id("mal_id").alias("anime_id"), "record_no", "genres", "sypnopsis")
+        .withColumn("anime_id", _title_id("mal_id"))
+        .where("NOT overlong AND anime_id IS NOT NULL")
+        .selectExpr(_CATALOG_KEY, "anime_id", "record_no AS synopsis_no", "genres", "sypnopsis AS synopsis")
     )
-    latest = last_per_key(synopses, ["catalog_key", "anime_id"], "record_no").withColumnRenamed("record_no", "match")
-    return (
-        titles.join(paired, "catalog_key", "left_semi")
-        .join(lookup_side(latest), ["catalog_key", "anime_id"], "left")
-        .selectExpr(
-            "catalog_key",
-            "record_no",
-            "anime_id",
-            "name",
-            "match IS NOT NULL AS matched",
-            "genres",
-            "sypnopsis AS synopsis",
-        )
+    titles = lookup(titles, paired, "catalog_key", "left_semi")
+    return lookup(titles, last_per_key(synopses, key, "synopsis_no"), key, "left").selectExpr(
+        "catalog_key", "record_no", "anime_id", "name", "synopsis_no IS NOT NULL AS matched", "genres", "synopsis"
     )
 
 
 def unusable_files(files: DataFrame, feed: Feed) -> DataFrame:
     """``(object_key, record_no, reason)`` for each file of a feed that scans skip whole."""
-    skipped = _files_of(files, feed, feed.headers).where("NOT usable")
+    skipped = _headed(files, feed, feed.headers).where("NOT usable")
     return _file_faults(skipped, "IF(header = array(''), 'empty_file', 'missing_column')")
 
 
 def overlong_records(files: DataFrame, feed: Feed) -> DataFrame:
     """``(object_key, record_no, reason)`` for each record with more fields than its header."""
-    overlong = _records(files, feed, feed.headers).where("overlong")
+    overlong = _split_records(files, feed, feed.headers).where("size(fields) > size(header)")
     return overlong.selectExpr("object_key", "record_no", "'extra_fields' AS reason")
 
 
 def unpaired_files(files: DataFrame) -> DataFrame:
     """``(object_key, record_no, reason)`` for each synopsis file whose catalog file is missing or unusable."""
-    synopses = _files_of(files, SYNOPSES, SYNOPSES.headers).select("object_key", _catalog_key())
-    catalogs = _files_of(files, CATALOG, ["anime_id", "name"]).selectExpr("object_key AS catalog_key", "usable")
+    synopses = files.where(SYNOPSES.date_in("object_key").isNotNull()).selectExpr("object_key", _CATALOG_KEY)
+    catalogs = _headed(files, CATALOG, _NEEDED_FOR_PAIRING).selectExpr("object_key AS catalog_key", "usable")
     unpaired = synopses.join(catalogs, "catalog_key", "left").where("usable IS NOT TRUE")
     return _file_faults(unpaired, "IF(usable IS NULL, 'missing_sibling', 'unusable_sibling')")
 
 
 def all_faults(files: DataFrame) -> DataFrame:
     """``(object_key, record_no, reason)`` for everything that the scans skip. A whole file has no ``record_no``."""
-    per_feed = (find(files, feed) for feed in (CATALOG, SYNOPSES, RATINGS) for find in (unusable_files, overlong_records))
-    return reduce(DataFrame.union, per_feed, unpaired_files(files))
+    faults = [unpaired_files(files)]
+    for feed in (CATALOG, SYNOPSES, RATINGS):
+        faults += [unusable_files(files, feed), overlong_records(files, feed)]
+    return reduce(DataFrame.union, faults)
 
 
-def _files_of(files: DataFrame, feed: Feed, headers: Sequence[str]) -> DataFrame:
-    body = F.when(F.col("body").startswith("\ufeff"), F.expr("substring(body, 2)")).otherwise(F.col("body"))
+def _headed(files: DataFrame, feed: Feed, wanted: Sequence[str]) -> DataFrame:
+    """A feed's files with their ``header``, the ``places`` of the wanted names in it, and whether all are there."""
+    first_record = f"regexp_extract(body, r'{_RECORD}', 0)"
+    places = f"transform(array({', '.join(map(repr, wanted))}), name -> int(array_position(header, name)))"
     return (
-        files.select("object_key", feed.date_in_key(F.col("object_key")).alias("file_date"), body.alias("body"))
+        files.withColumn("file_date", feed.date_in("object_key"))
         .where("file_date IS NOT NULL")
-        .withColumn("header", F.transform(_raw_fields(F.regexp_extract("body", _RECORD, 0)), _unquoted))
-        .withColumn("places", F.array(*(F.array_position("header", name).cast("int") for name in headers)))
-        .withColumn("usable", F.array_min("places") > 0)
+        .withColumn("body", F.expr(r"IF(startswith(body, '\uFEFF'), substring(body, 2), body)"))
+        .withColumn("header", computed_once(F.expr(f"transform({_fields(first_record)}, f -> {_unquoted('f')})")))
+        .selectExpr("*", f"{places} AS places")
+        .selectExpr("*", "array_min(places) > 0 AS usable")
     )
 
 
-def _records(files: DataFrame, feed: Feed, headers: Sequence[str]) -> DataFrame:
-    """One row per data record of the usable files, with the wanted fields as text under lower-case names."""
-    records = F.when(F.col("usable"), F.regexp_extract_all("body", F.lit(_RECORD), 0))
-    columns = [name.lower() for name in headers]
-    place = ["object_key", "record_no", "file_date"]
+def _split_records(files: DataFrame, feed: Feed, wanted: Sequence[str]) -> DataFrame:
+    """One row per data record of the usable files, with its raw ``fields``."""
+    records = f"posexplode(regexp_extract_all(body, r'{_RECORD}', 0)) AS (record_no, record)"
     return (
-        _files_of(files, feed, headers)
-        .select("object_key", "file_date", "header", "places", F.posexplode(records).alias("record_no", "record"))
+        _headed(files, feed, wanted)
+        .where("usable")
+        .selectExpr("object_key", "file_date", "header", "places", records)
         .where("record_no > 0")
-        # As the output of a generator the fields are cut once, not again for every filter on them.
-        .withColumn("fields", F.explode(F.array(_raw_fields(F.col("record")))))
-        .select(
-            *place,
-            F.expr("size(fields) > size(header) AS overlong"),
-            *(_unquoted(F.expr(f"get(fields, places[{i}] - 1)")).alias(name) for i, name in enumerate(columns)),
-        )
-        .select(*place, "overlong", *(null_if_missing(name).alias(name) for name in columns))
+        .withColumn("fields", computed_once(F.expr(_fields("record"))))
     )
 
 
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+def _records(files: DataFrame, feed: Feed, wanted: Sequence[str]) -> DataFrame:
+    """:func:`_split_records` with the wanted fields as text, under lower-case names and with missing ones null."""
+    columns = [name.lower() for name in wanted]
+    picked = (f"{_unquoted(f'get(fields, places[{i}] - 1)')} AS {name}" for i, name in enumerate(columns))
+    return (
+        _split_records(files, feed, wanted)
+        .selectExpr("object_key", "record_no", "file_date", "size(fields) > size(header) AS overlong", *picked)
+        .withColumns({name: null_if_missing(name) for name in columns})
+    )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _fields(record: str) -> str:
+    return f"regexp_extract_all(concat({record}, ','), r'{_FIELD}', 1)"
 
 
-def _title_id(column: str) -> Column:
-    return whole_number(F.col(column), "bigint", signed=False, point_zero=False)
+def _unquoted(field: str) -> str:
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def _catalog_key() -> Column:
-    return F.replace("object_key", F.lit(SYNOPSES.stem), F.lit(CATALOG.stem)).alias("catalog_key")
+def _title_id(column: str) -> Column:
+    return whole_number(column, "bigint", signed=False, point_zero=False)
 
 
 def _file_faults(files: DataFrame, reason: str) -> DataFrame:

@@ -9,16 +9,18 @@ from __future__ import annotations
 import csv
 import re
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.cleaning import whole_number
-from tastemill.operators.ranking import number_rows
+from tastemill.operators.ranking import number_within
 from tastemill.runtime import small_frame
 from tastemill.sources.files import Files
 
@@ -37,6 +39,8 @@ class MissingDrop(UnusableDrop):
 
 
 class Field(NamedTuple):
+    """A field as its header names it. Its ``column`` in a DataFrame is that name in lower case."""
+
     header: str
     data_type: str = "string"
 
@@ -45,6 +49,10 @@ class Field(NamedTuple):
         return self.header.lower()
 
 
+# A record's place in its file. Suppliers that retry may send it along, so that a repeated line can be recognised.
+LINE_NO = Field("line_no", "bigint")
+
+
 @dataclass(frozen=True)
 class Feed:
     """One kind of daily file and the fields that the loads take from it."""
@@ -58,7 +66,7 @@ class Feed:
 
     @property
     def line_schema(self) -> str:
-        return ", ".join(["line_no bigint", *(f"{field.column} {field.data_type}" for field in self.fields)])
+        return ", ".join(f"{field.column} {field.data_type}" for field in (LINE_NO, *self.fields))
 
     def file_name(self, day: date) -> str:
         return f"{self.stem}_{day.isoformat()}.csv"
@@ -71,10 +79,10 @@ class Feed:
         except ValueError:
             return None
 
-    def date_in_key(self, key: Column, part_files: bool = False) -> Column:
-        """:meth:`date_of` for a column of object keys, or with ``part_files`` of paths inside a drop."""
+    def date_in(self, column: str, part_files: bool = False) -> Column:
+        """:meth:`date_of` for a column of object keys or, with ``part_files``, of paths that may lie inside a drop."""
         pattern = rf"/{self.stem}_({ISO_DATE})\.csv{'(?:/[^/]+)?' if part_files else ''}\z"
-        return F.regexp_extract(key, pattern, 1).try_cast("date")
+        return F.expr(f"try_cast(nullif(regexp_extract({column}, r'{pattern}', 1), '') AS date)")
 
 
 # File names and header names as the suppliers spell them.
@@ -83,58 +91,70 @@ SYNOPSES = Feed("anime_with_synopsis", (Field("MAL_ID", "bigint"), Field("Genres
 RATINGS = Feed("ratings", (Field("user_id", "bigint"), Field("anime_id", "bigint"), Field("rating", "int")))
 
 
+class Drop(NamedTuple):
+    """Something to load: a ratings file, or a catalog snapshot, which goes by the name of its synopsis file.
+
+    ``origin`` may say who asked for the load. It is recorded with it.
+    """
+
+    feed: Feed
+    day: date
+    path: str
+    origin: str | None = None
+
+    @classmethod
+    def at(cls, path: str, origin: str | None = None) -> Drop | None:
+        """The drop that a path names; ``None`` if it is neither a synopsis file nor a ratings file."""
+        for feed in (SYNOPSES, RATINGS):
+            if day := feed.date_of(path):
+                return cls(feed, day, path, origin)
+        return None
+
+    @property
+    def name(self) -> str:
+        return self.feed.file_name(self.day)
+
+    @property
+    def is_snapshot(self) -> bool:
+        return self.feed == SYNOPSES
+
+
 def catalog_sibling(synopsis_path: str) -> str:
     """The catalog file that lies beside a synopsis file."""
     folder, slash, name = synopsis_path.rpartition("/")
     return folder + slash + name.replace(SYNOPSES.stem, CATALOG.stem)
 
 
-def list_drops(spark: SparkSession, feed: Feed, folder: str) -> dict[date, str]:
-    """The paths of a feed's files in a folder, oldest first."""
-    return {day: f"{folder}/{name}" for name in Files(spark, folder).names(folder) if (day := feed.date_of(name))}
-
+def list_drops(spark: SparkSession, folder: str) -> list[Drop]:
+    """The drops in a folder, oldest first and each day's snapshot before its ratings.
 
-def read_drop(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """Read one drop by header name into ``file_date``, ``line_no`` and the feed's typed fields.
-
-    Other columns are ignored and malformed numbers are null. Records are numbered in file order unless the
-    file brings its own ``line_no`` column.
+    A snapshot is listed as soon as either of its two files is there.
     """
-    day, files = feed.date_of(path), Files(spark, path)
-    if day is None:
-        raise UnusableDrop(f"{path} is not named {feed.stem}_<yyyy-mm-dd>.csv")
-    if not files.exists(path):
-        raise MissingDrop(f"{path} does not exist")
-    first_line = files.first_line(path)
-    if first_line is None:
-        return small_frame(spark, [], f"file_date date, {feed.line_schema}")
-    header = next(csv.reader([first_line]))
-    if absent := [name for name in feed.headers if name not in header]:
-        raise UnusableDrop(f"{path} lacks the columns {absent}")
+    names = set(Files(spark, folder).names(folder))
+    names |= {SYNOPSES.file_name(day) for name in names if (day := CATALOG.date_of(name))}
+    drops = filter(None, (Drop.at(f"{folder}/{name}") for name in names))
+    return sorted(drops, key=lambda drop: (drop.day, not drop.is_snapshot))
 
-    has_text = any(field.data_type == "string" for field in feed.fields)
-    as_text = ", ".join(f"field_{i} string" for i in range(len(header)))
-    records = spark.read.csv(path, as_text, header=True, escape='"', multiLine=has_text)
 
-    def typed(field: Field) -> Column:
-        text = F.col(f"field_{header.index(field.header)}")
-        return (text if field.data_type == "string" else whole_number(text, field.data_type)).alias(field.column)
+def read_drops(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> DataFrame:
+    """Read files of one feed by header name into ``file_date``, ``line_no`` and the feed's typed fields.
 
-    if "line_no" in header:
-        line_no = typed(Field("line_no", "bigint"))
-    else:
-        placed = records.selectExpr(
-            "*", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS read_order"
-        )
-        records = number_rows(placed, ["file_path", "file_block_start", "read_order"], "line_no").rows
-        line_no = F.col("line_no")
-    return records.select(F.lit(day).alias("file_date"), line_no, *map(typed, feed.fields))
+    Other columns are ignored and malformed numbers are null. Records are numbered in file order unless the file
+    brings its own ``line_no``. Files that share a header share a scan.
+    """
+    by_header = defaultdict(list)
+    for path in paths:
+        if header := _header_of(spark, feed, path):
+            by_header[header].append(path)
+    if not by_header:
+        return small_frame(spark, [], f"file_date date, {feed.line_schema}")
+    return reduce(DataFrame.union, (_scan(spark, feed, header, alike) for header, alike in by_header.items()))
 
 
 def write_drops(lines: DataFrame, feed: Feed, folder: str) -> dict[date, str]:
     """Deliver feed rows as one new drop per ``file_date``, in a single pass. Each drop appears whole."""
     files, draft = Files(lines.sparkSession, folder), f"{folder}/_drafts/{uuid.uuid4().hex}"
-    headed = lines.selectExpr("file_date", "line_no", *(f"{field.column} AS {field.header}" for field in feed.fields))
+    headed = lines.selectExpr("file_date", *(f"{field.column} AS {field.header}" for field in (LINE_NO, *feed.fields)))
     _dated_writer(headed, "file_date").csv(draft)
     delivered = {}
     for partition in files.names(draft):
@@ -146,8 +166,9 @@ def write_drops(lines: DataFrame, feed: Feed, folder: str) -> dict[date, str]:
 
 def write_empty_drops(spark: SparkSession, feed: Feed, folder: str, days: Iterable[date]) -> None:
     """Deliver files that hold only a header."""
+    header = ",".join([LINE_NO.header, *feed.headers])
     for day in days:
-        Files(spark, folder).publish_line(f"{folder}/{feed.file_name(day)}", ",".join(["line_no", *feed.headers]))
+        Files(spark, folder).publish_line(f"{folder}/{feed.file_name(day)}", header)
 
 
 def write_dated_csv(rows: DataFrame, folder: str, date_column: str = "file_date") -> None:
@@ -163,6 +184,41 @@ def read_dated_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, lineSep="\n")
 
 
+def _header_of(spark: SparkSession, feed: Feed, path: str) -> tuple[str, ...]:
+    """The names in a drop's header; none if the file is empty."""
+    files = Files(spark, path)
+    if not files.exists(path):
+        raise MissingDrop(f"{path} does not exist")
+    first_line = files.first_line(path)
+    if first_line is None:
+        return ()
+    header = tuple(next(csv.reader([first_line])))
+    if absent := [name for name in feed.headers if name not in header]:
+        raise UnusableDrop(f"{path} lacks the columns {absent}")
+    return header
+
+
+def _scan(spark: SparkSession, feed: Feed, header: Sequence[str], paths: list[str]) -> DataFrame:
+    def typed(field: Field) -> Column:
+        text = f"field_{header.index(field.header)}"
+        return (F.col(text) if field.data_type == "string" else whole_number(text, field.data_type)).alias(field.column)
+
+    # Only text can hold line breaks. Files without any can be split among tasks.
+    has_text = any(field.data_type == "string" for field in feed.fields)
+    as_text = ", ".join(f"field_{i} string" for i in range(len(header)))
+    records = spark.read.csv(paths, as_text, header=True, escape='"', multiLine=has_text)
+    file_date = feed.date_in("_metadata.file_path", part_files=True).alias("file_date")
+    if LINE_NO.header in header:
+        return records.select(file_date, *map(typed, (LINE_NO, *feed.fields)))
+
+    read_order = F.monotonically_increasing_id().alias("read_order")
+    placed = records.select(
+        file_date, *map(typed, feed.fields), "_metadata.file_path", "_metadata.file_block_start", read_order
+    )
+    numbered, _ = number_within(placed, ["file_date"], ["file_path", "file_block_start", "read_order"], "line_no")
+    return numbered.selectExpr("file_date", "line_no + 1 AS line_no", *(field.column for field in feed.fields))
+
+
 def _dated_writer(rows: DataFrame, date_column: str) -> DataFrameWriter:
     return rows.write.partitionBy(date_column).options(
         header=True,

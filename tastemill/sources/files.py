@@ -18,6 +18,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, as it reads from any working directory."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -30,15 +34,13 @@ class Files:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def first_line(self, path: str) -> str | None:
-        """The first line that is not blank in a UTF-8 file, or in a folder of part files."""
-        if self._fs.getFileStatus(self._path(path)).isDirectory():
-            return next(filter(None, (self.first_line(f"{path}/{name}") for name in self.names(path))), None)
-        io = self._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._path(path)), "UTF-8"))
-        try:
-            return next(filter(None, (line.lstrip("\ufeff") for line in iter(reader.readLine, None))), None)
-        finally:
-            reader.close()
+        """The first line that is not blank in a UTF-8 file, or in any one of a folder's part files."""
+        parts = self._fs.listFiles(self._path(path), False)
+        while parts.hasNext():
+            part = parts.next().getPath()
+            if not part.getName().startswith(("_", ".")) and (line := self._first_line_of(part)):
+                return line
+        return None
 
     def publish_line(self, path: str, line: str) -> None:
         """Make a new one-line file appear whole or not at all."""
@@ -55,19 +57,32 @@ class Files:
         if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"cannot publish {path}: the name is taken")
 
-    def make_folder(self, folder: str) -> None:
-        self._fs.mkdirs(self._path(folder))
-
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that does not exist yet and have it removed when the application ends."""
-        path = self._path(folder)
-        if self._fs.exists(path):
-            raise FileExistsError(folder)
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set the modification time of a file, or of every file under a folder."""
         found = self._fs.listFiles(self._path(path), True)
         while found.hasNext():
             self._fs.setTimes(found.next().getPath(), epoch_millis, -1)
+
+    def _first_line_of(self, hadoop_path) -> str | None:
+        decoded = getattr(self._jvm, "java.io.InputStreamReader")(self._fs.open(hadoop_path), "UTF-8")
+        reader = getattr(self._jvm, "java.io.BufferedReader")(decoded)
+        try:
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next(filter(None, lines), None)
+        finally:
+            reader.close()
+
+
+class TemporaryFolder(Files):
+    """A new folder with a random name under ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/tastemill-{uuid.uuid4().hex}"
+        self._made = self._path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._made)
+        self._fs.delete(self._made, True)

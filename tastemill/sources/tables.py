@@ -30,21 +30,28 @@ SCHEMAS = {
 }
 
 ROW_GROUP_BYTES = 128 << 20
-TEXT_BYTES_PER_TASK = 256 << 10
+BYTES_WORTH_A_TASK = 384 << 10
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, spreading it if it has too few row groups to fill the cluster."""
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process.
+
+    A scan has at most one task per row group. A table too small to fill the cluster that way is repartitioned.
+    """
     rows = read_table(spark, folder, name)
-    size = Files(spark, folder).size(f"{folder}/{name}.parquet")
-    tasks = min(parallelism(spark), size // TEXT_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 + size // ROW_GROUP_BYTES else rows
+    size = Files(spark, folder).size(table_path(folder, name))
+    n_tasks = min(parallelism(spark), size // BYTES_WORTH_A_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 1 + size // ROW_GROUP_BYTES else rows

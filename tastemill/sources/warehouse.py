@@ -1,7 +1,7 @@
 """A warehouse of Parquet tables whose changes appear whole or not at all.
 
-Parquet cannot be changed in place, so every write goes to a new folder and counts only once a one-line
-commit file names it::
+Parquet cannot be changed in place, so Spark writes every change to a new folder, which counts only once a
+one-line commit file names it::
 
     <warehouse>/<table>/data/<id>/part-*.parquet
     <warehouse>/<table>/commits/00000001.json
@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from threading import RLock
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,10 +26,19 @@ from pyspark.sql.types import StructType
 from tastemill.runtime import concurrently, scratch_folder, small_frame, write_measured
 from tastemill.sources.files import Files
 
+_DATA = "data/"
+
+
+class Written(NamedTuple):
+    """Parquet files that exist already, and can be committed to a table without being copied."""
+
+    path: str
+    schema: StructType
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One change to a table: ``replace``, ``append`` or ``drop``."""
+    """One change to a table. ``action`` is replace, append or drop."""
 
     number: int
     action: str
@@ -52,19 +61,25 @@ class Table:
     def history(self) -> list[Commit]:
         """Every commit since the table was last dropped, oldest first."""
         commits = self._all_commits()
-        return commits[max((c.number for c in commits if c.action == "drop"), default=0) :]
+        last_drop = max((commit.number for commit in commits if commit.action == "drop"), default=0)
+        return commits[last_drop:]
 
     def current(self) -> list[Commit]:
         """The commits that make up the present content."""
-        history = self.history()
-        return history[max((i for i, c in enumerate(history) if c.action == "replace"), default=0) :]
+        content: dict[str | int, Commit] = {}
+        for commit in self.history():
+            if commit.action == "replace":
+                content.clear()
+            content[commit.label or commit.number] = commit
+        return list(content.values())
 
     def exists(self) -> bool:
         return bool(self.history())
 
     def version(self) -> int:
         """The number of the latest commit."""
-        return self._required()[-1].number
+        self._require()
+        return self._commits[-1].number
 
     def commit(self, version: int) -> Commit:
         return self._all_commits()[version - 1]
@@ -83,14 +98,14 @@ class Table:
 
         ``extra_columns`` declares bookkeeping columns that only some commits wrote; they are null elsewhere.
         """
-        current = self._required()
-        chosen = current if commits is None else commits
-        defining = chosen[0] if chosen and chosen[0].action == "replace" else current[0]
+        self._require()
+        chosen = self.current() if commits is None else commits
+        defining = chosen[0] if chosen and chosen[0].action == "replace" else self.current()[0]
         schema = StructType.fromJson(defining.schema)
         if extra_columns:
             extra = [field for field in StructType.fromDDL(extra_columns) if field.name not in schema.names]
             schema = StructType(schema.fields + extra)
-        folders = [f"{self.path}/data/{commit.folder}" for commit in chosen if commit.folder]
+        folders = [self._locate(commit.folder) for commit in chosen if commit.folder]
         noted = [row for commit in chosen for row in commit.facts.get("rows", ())]
         if not folders:
             return small_frame(self.spark, noted, schema)
@@ -111,37 +126,55 @@ class Table:
         if self.exists():
             self._commit("drop", None, None, None, {})
 
-    def replace(self, rows: DataFrame, label: str | None = None, schema: str | None = None, **facts: Any) -> Commit:
-        """Publish ``rows`` as the whole table. Columns beyond a given ``schema`` are kept as bookkeeping.
+    def replace(self, rows: DataFrame | Written, label: str | None = None, **facts: Any) -> Commit:
+        """Publish ``rows`` as the whole table. A fact given as an aggregate ``Column`` is measured during the write."""
+        return self._publish("replace", rows, label, facts)
 
-        A fact given as an aggregate ``Column`` is measured while the rows are written.
-        """
-        return self._write("replace", rows, StructType.fromDDL(schema) if schema else rows.schema, label, facts)
-
-    def append(self, rows: DataFrame, label: str | None = None, **facts: Any) -> Commit:
-        """Add ``rows``, unless a commit with the same label has added them before."""
-        return (label and self.find(label)) or self._write("append", rows, rows.schema, label, facts)
+    def append(self, rows: DataFrame | Written, label: str | None = None, **facts: Any) -> Commit:
+        """Add ``rows``. They take the place of an earlier append with the same label, so a retry adds nothing twice."""
+        return self._publish("append", rows, label, facts)
 
     def note(self, label: str | None, rows: Sequence[Sequence] = (), **facts: Any) -> Commit:
-        """Like :meth:`append` for no rows, or for a few ledger rows that are kept in the commit itself."""
-        facts = {"n_rows": len(rows), "rows": rows, **facts}
-        return (label and self.find(label)) or self._commit("append", None, None, label, facts)
+        """Like :meth:`append` for no rows, or for a few ledger entries that are kept in the commit itself."""
+        return self._commit("append", None, None, label, {"n_rows": len(rows), "rows": rows, **facts})
+
+    def write_parts(self, rows: DataFrame, by: str, **measures: Column) -> tuple[dict[str, Written], dict[str, Any]]:
+        """Write the rows of several future commits in one pass, and return them by the text of their ``by`` value."""
+        folder, schema = self._new_folder(), rows.drop(by).schema
+        facts = write_measured(rows, folder, [by], **measures)
+        parts = {name.partition("=")[2]: Written(f"{folder}/{name}", schema) for name in self._files.names(folder)}
+        return parts, facts
 
     def unused_folders(self) -> list[str]:
         """Data of superseded versions and broken-off writes, for a retention job to clear while no job runs."""
-        used = {commit.folder for commit in self.current()}
-        return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data") if name not in used]
+        used = {self._locate(commit.folder) for commit in self.current() if commit.folder}
+        unused = []
+        for name in self._files.names(f"{self.path}/{_DATA}"):
+            folder = f"{self.path}/{_DATA}{name}"
+            parts = [f"{folder}/{part}" for part in self._files.names(folder) if "=" in part]
+            unused += [path for path in parts or [folder] if path not in used]
+        return unused
+
+    def _require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+
+    def _new_folder(self) -> str:
+        return f"{self.path}/{_DATA}{uuid.uuid4().hex}"
 
-    def _required(self) -> list[Commit]:
-        if current := self.current():
-            return current
-        raise FileNotFoundError(f"there is no table at {self.path}")
+    def _locate(self, folder: str) -> str:
+        return f"{self.path}/{folder}" if folder.startswith(_DATA) else folder
 
-    def _write(self, action: str, rows: DataFrame, schema: StructType, label: str | None, facts: dict) -> Commit:
-        folder = uuid.uuid4().hex
-        measures = {name: fact for name, fact in facts.items() if isinstance(fact, Column)}
-        measured = write_measured(rows, f"{self.path}/data/{folder}", **measures)
-        return self._commit(action, folder, schema, label, {**facts, **measured})
+    def _publish(self, action: str, rows: DataFrame | Written, label: str | None, facts: dict) -> Commit:
+        written = rows
+        if not isinstance(rows, Written):
+            written = Written(self._new_folder(), rows.schema)
+            measures = {name: fact for name, fact in facts.items() if isinstance(fact, Column)}
+            facts = facts | write_measured(rows, written.path, **measures)
+        # The table's own folders are named relative to it, so a warehouse can be moved.
+        is_own = written.path.startswith(f"{self.path}/{_DATA}")
+        folder = written.path.removeprefix(f"{self.path}/") if is_own else written.path
+        return self._commit(action, folder, written.schema, label, facts)
 
     def _commit(
         self, action: str, folder: str | None, schema: StructType | None, label: str | None, facts: dict
@@ -173,7 +206,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse that lasts as long as the application."""
+        """An empty warehouse in scratch space."""
         return cls(spark, scratch_folder(spark))
 
     def __getitem__(self, name: str) -> Table:

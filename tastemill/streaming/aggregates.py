@@ -6,13 +6,13 @@ point recorded in its own last commit. A stop or a replay at any moment thus cou
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.operators.kmeans import Centroids
+from tastemill.operators.kmeans.centroids import Centroids
 from tastemill.operators.ranking import last_per_key
 from tastemill.operators.ratings import active_ratings
 from tastemill.operators.user_profiles import add_totals, profile_columns, type_totals
@@ -26,7 +26,7 @@ REVISIONS_BEFORE_COMPACTION = 16
 
 def follow_user_profiles(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``user_profiles`` current, starting from the ratings stored when it is first run."""
-    return _follow_users(warehouse, "user_profiles", lines, every, lambda profiles, _: profiles)
+    return _follow_users(warehouse, "user_profiles", lines, every, lambda profiles: profiles)
 
 
 def follow_user_segments(
@@ -34,13 +34,12 @@ def follow_user_segments(
 ) -> StreamingQuery:
     """Keep ``user_segment_moves`` current: each user's ``cluster``, and the ``previous_cluster`` they started in."""
 
-    def assign(profiles: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    def assign(profiles: DataFrame) -> DataFrame:
         assigned = centroids.assign(profiles).drop("distance")
-        if earlier is None:
-            return assigned.withColumn("previous_cluster", F.col("cluster"))
-        return assigned.join(earlier.select("user_id", "previous_cluster"), "user_id", "left")
+        is_first_run = "previous_cluster" not in profiles.columns
+        return assigned.withColumn("previous_cluster", F.col("cluster")) if is_first_run else assigned
 
-    return _follow_users(warehouse, "user_segment_moves", lines, every, assign)
+    return _follow_users(warehouse, "user_segment_moves", lines, every, assign, carry=["previous_cluster"])
 
 
 def current_users(table: Table) -> DataFrame:
@@ -68,21 +67,25 @@ def _follow_users(
     name: str,
     lines: DataFrame,
     every: str | None,
-    finish: Callable[[DataFrame, DataFrame | None], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+    carry: Sequence[str] = (),
 ) -> StreamingQuery:
-    """A batch appends a new revision for just the users it touches. Now and then old revisions are folded away."""
+    """A batch appends a new revision for just the users it touches. Now and then old revisions are folded away.
+
+    ``finish`` adds columns to the profiles. Those named in ``carry`` pass from a user's earlier revision to the next.
+    """
     table = warehouse[name]
 
-    def revised(totals: DataFrame, earlier: DataFrame | None, revision: int) -> DataFrame:
-        return finish(totals.withColumns(profile_columns()), earlier).withColumn("revision", F.lit(revision))
+    def revised(totals: DataFrame, revision: int) -> DataFrame:
+        return finish(totals.withColumns(profile_columns())).withColumn("revision", F.lit(revision))
 
     if not table.exists():
-        table.replace(revised(type_totals(warehouse["ratings"].read(), warehouse["catalog"].read()), None, 0))
+        table.replace(revised(type_totals(warehouse["ratings"].read(), warehouse["catalog"].read()), 0))
 
     def update(pending: DataFrame, logged: int) -> None:
         arrived = type_totals(pending, warehouse["catalog"].read())
         earlier = last_per_key(table.read().join(arrived, "user_id", "left_semi"), ["user_id"], "revision")
-        table.append(revised(add_totals(earlier, arrived), earlier, logged), logged=logged)
+        table.append(revised(add_totals(earlier, arrived, carry), logged), logged=logged)
         if len(table.current()) > REVISIONS_BEFORE_COMPACTION:
             table.replace(last_per_key(table.read(), ["user_id"], "revision"))
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.operators.ratings import LINE_KEY
-from tastemill.plans.loads import append_ratings, load_ratings, load_snapshots, unseen_lines
-from tastemill.sources.drops import ISO_DATE, RATINGS, SYNOPSES, Feed
+from tastemill.operators.ratings import LINE_KEY, check_ratings
+from tastemill.plans.loads import append_ratings, load_in_order
+from tastemill.plans.staging import unseen_lines
+from tastemill.sources.drops import ISO_DATE, RATINGS, SYNOPSES, Drop, Feed
 from tastemill.sources.warehouse import Table, Warehouse
 from tastemill.streaming.runner import file_stream, run_stream
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_drops(
     warehouse: Warehouse,
@@ -30,28 +32,21 @@ def watch_drops(
     cut a snapshot in two, which would delete titles, nor blend two snapshots. A snapshot that a newer one has
     overtaken is skipped. A drop must get its name only when complete, and a catalog file before its synopses.
     """
-    drop_path = rf"\A(.*/((?:{'|'.join(feed.stem for feed in feeds)})_{ISO_DATE}\.csv))(?:/[^/]+)?\z"
+    stems = "|".join(feed.stem for feed in feeds)
+    drop_path = rf"\A(.*/(?:{stems})_{ISO_DATE}\.csv)(?:/[^/]+)?\z"
 
     def load(batch: DataFrame, _: int) -> None:
-        landed = batch.groupBy("name", "drop").agg(F.min("time").alias("time")).orderBy("time", "name")
-        paths = (unquote(row.drop) for row in landed.toLocalIterator())
-        valid = (path for path in paths if any(feed.date_of(path) for feed in feeds))
-        for are_snapshots, run in groupby(valid, lambda path: SYNOPSES.date_of(path) is not None):
-            if are_snapshots:
-                list(load_snapshots(warehouse, run))
-            else:
-                for path in run:
-                    load_ratings(warehouse, path)
-
-    files = file_stream(warehouse.spark, files_per_batch).load(
-        folder, "binaryFile", "path string, modificationTime timestamp, length bigint, content binary"
-    )
+        # One row per drop, so a few for each day.
+        landed = batch.groupBy("path").agg(F.expr("min(time) AS time")).collect()
+        in_order = sorted(landed, key=lambda row: (row.time, row.path.rpartition("/")[2]))
+        load_in_order(warehouse, filter(None, (Drop.at(unquote(row.path)) for row in in_order)))
+
+    files = file_stream(warehouse.spark, files_per_batch).load(folder, "binaryFile", _FILE_SCHEMA)
     drops = files.select(
-        F.regexp_extract("_metadata.file_path", drop_path, 1).alias("drop"),
-        F.regexp_extract("_metadata.file_path", drop_path, 2).alias("name"),
-        F.col("modificationTime").alias("time"),
+        F.regexp_extract("_metadata.file_path", drop_path, 1).alias("path"),
+        F.unix_millis("modificationTime").alias("time"),
     )
-    return run_stream(drops.where("drop != ''"), load, warehouse["catalog"], "-".join(f.stem for f in feeds), every)
+    return run_stream(drops.where("path != ''"), load, warehouse["catalog"], stems.replace("|", "-"), every)
 
 
 def rating_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,7 +57,7 @@ def rating_line_stream(spark: SparkSession, folder: str, files_per_batch: int |
     lines = file_stream(spark, files_per_batch).csv(
         f"{folder}/{RATINGS.stem}_*.csv", RATINGS.line_schema, header=True, enforceSchema=False
     )
-    file_date = RATINGS.date_in_key(F.col("_metadata.file_path"), part_files=True)
+    file_date = RATINGS.date_in("_metadata.file_path", part_files=True)
     return lines.select(file_date.alias("file_date"), "*").where("file_date IS NOT NULL")
 
 
@@ -72,17 +67,21 @@ def new_lines(table: Table, batch: DataFrame) -> tuple[DataFrame | None, dict]:
     The written table is the memory of what has been seen. Unlike a state store it needs no watermark, so a
     line may come again, or for the first time, however late.
     """
-    dates = batch.agg(F.min("file_date").alias("first_date"), F.max("file_date").alias("last_date")).first()
+    dates = batch.selectExpr("min(file_date) AS first_date", "max(file_date) AS last_date").first()
     return (unseen_lines(table, batch, *dates) if dates.first_date else None), dates.asDict()
 
 
 def ingest_rating_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each accepted line of a stream exactly once, checked against the catalog as it then stands."""
+    ratings = warehouse["ratings"]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        fresh, dates = new_lines(warehouse["ratings"], batch)
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = f"stream {stream_id} batch {batch_id}"
+        if ratings.find(label):
+            return
+        fresh, dates = new_lines(ratings, batch)
         if fresh is not None:
-            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            append_ratings(warehouse, fresh, LINE_KEY, f"stream {stream_id} batch {batch_id}", **dates)
+            append_ratings(warehouse, check_ratings(fresh, warehouse["catalog"].read()), LINE_KEY, label, **dates)
 
-    return run_stream(lines, append, warehouse["ratings"], "lines", every)
+    return run_stream(lines, append, ratings, "lines", every)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tastemill.runtime import scratch_scope
 from tastemill.sources.warehouse import Table
 
 # Spark's default would pass over files that are a week older than the newest. Late files count here.
@@ -14,6 +15,7 @@ ANY_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of the files that land anywhere under a folder, however late."""
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
@@ -26,8 +28,13 @@ def run_stream(
     With an interval such as ``every="1 minute"`` the running query is returned. Without, the stream takes what
     has arrived and stops. Either way it carries on from its saved progress, unless the table was recreated.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
     progress = f"{table.path}/progress/{name}-{table.history()[0].number}"
-    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
+    writer = source.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", progress)
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()

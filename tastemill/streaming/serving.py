@@ -38,7 +38,7 @@ def serve_requests(
 
     def answer(batch: DataFrame, _: int) -> None:
         once = top_k(batch, ["request_id"], batch.columns, 1).drop("place")
-        fresh, facts = store(once.join(answers.read(), "request_id", "left_anti"))
+        fresh, facts = store(once.join(answers.read().where("place = 1"), "request_id", "left_anti"))
         if facts["n_rows"]:
             answers.append(scored_lists(model, fresh, warehouse["catalog"].read(), warehouse["ratings"].read()))
 
