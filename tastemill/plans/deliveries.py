@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,15 +63,22 @@ def release_ratings(
 
 
 def release_csv_files(
-    spark: SparkSession, paths: Mapping[str, str], folder: str, first_date: date, n_days: int = 7, seed: int = 0
+    spark: SparkSession,
+    catalog_path: str,
+    synopsis_path: str,
+    ratings_path: str,
+    folder: str,
+    first_date: date,
+    n_days: int = 7,
+    seed: int = 0,
 ) -> None:
-    """Cut three undated CSV files, given as ``catalog``, ``synopses`` and ``ratings``, into ``n_days`` of drops.
+    """Cut three undated CSV files into ``n_days`` of drops.
 
-    Titles are released in file order and nothing is cleaned, so the drops exercise the loads as real ones would.
+    Titles are released in file order and no text is cleaned, so the drops exercise the loads as real ones would.
     """
     titles, synopses, ratings = (
-        read_drops(spark, feed, [paths[name]]).drop("file_date")
-        for name, feed in (("catalog", CATALOG), ("synopses", SYNOPSES), ("ratings", RATINGS))
+        read_drops(spark, feed, [path]).drop("file_date")
+        for feed, path in ((CATALOG, catalog_path), (SYNOPSES, synopsis_path), (RATINGS, ratings_path))
     )
     titles = equal_split(titles, ["line_no"], n_days)
     released = titles.where("anime_id IS NOT NULL").groupBy("anime_id").agg(F.expr("min(chunk) AS chunk"))

@@ -28,7 +28,7 @@ def user_kmeans_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """Six reproducible segments: k-means from the first six distinct profiles, run until it settles."""
     profiles = materialize(stored_profiles(spark, folder))
     fit = fit_from(profiles, first_distinct(profiles, PROFILE_COLUMNS, "user_id", 6))
-    return fit.table(spark).withColumnRenamed("size", "n_users")
+    return fit.table(spark).withColumnsRenamed({"cluster_size": "n_users", "cluster_cost": "cost"})
 
 
 def title_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,13 @@ from tastemill.plans.deliveries import deliver_snapshots
 from tastemill.plans.warehouse_setup import create_warehouse
 from tastemill.runtime import materialize, scratch_folder, side_by_side
 from tastemill.sources.drops import RATINGS, write_drops
+from tastemill.sources.files import Files
 from tastemill.sources.tables import read_spread, read_table, read_tables, table_path
 from tastemill.sources.warehouse import Warehouse
+from tastemill.streaming.ingest import rating_line_stream
+
+# Into how many batches a replayed feed is cut. No result depends on it.
+REPLAY_BATCHES = 2
 
 
 def stored_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -63,3 +69,11 @@ def delivered_drops(spark: SparkSession, folder: str, snapshots: bool = True, ra
         deliveries.append(lambda: write_drops(read_table(spark, folder, "ratings_feed"), RATINGS, drops))
     side_by_side(spark, *deliveries)
     return drops
+
+
+def replayed_ratings(spark: SparkSession, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+    """The ratings feed, delivered as CSV drops and read as a stream of about ``n_batches``."""
+    landing = scratch_folder(spark)
+    drops = write_drops(read_table(spark, folder, "ratings_feed"), RATINGS, landing)
+    n_files = sum(len(Files(spark, drop).names(drop)) for drop in drops.values())
+    return rating_line_stream(spark, landing, math.ceil(n_files / n_batches))

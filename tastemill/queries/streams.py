@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators.factors.model import FactorSettings
@@ -13,25 +11,14 @@ from tastemill.plans.deliveries import replay_snapshots
 from tastemill.plans.loads import ratings_from_drops
 from tastemill.plans.staging import CATALOG_LINEAGE
 from tastemill.plans.training import train_recommender
-from tastemill.queries.inputs import ratings_to_train_on, stored_warehouse
+from tastemill.queries.inputs import REPLAY_BATCHES, ratings_to_train_on, replayed_ratings, stored_warehouse
 from tastemill.runtime import scratch_folder
-from tastemill.sources.drops import RATINGS, SYNOPSES, write_drops
-from tastemill.sources.files import Files
+from tastemill.sources.drops import SYNOPSES
 from tastemill.sources.tables import read_table, read_tables
 from tastemill.streaming.aggregates import current_users, follow_rating_distribution, follow_user_profiles
-from tastemill.streaming.ingest import ingest_rating_lines, rating_line_stream, watch_drops
+from tastemill.streaming.ingest import ingest_rating_lines, watch_drops
 from tastemill.streaming.serving import request_stream, serve_requests
 
-REPLAY_BATCHES = 2
-
-
-def replayed_ratings(spark: SparkSession, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The ratings feed, delivered as CSV drops and read as a stream of about ``n_batches``."""
-    landing = scratch_folder(spark)
-    drops = write_drops(read_table(spark, folder, "ratings_feed"), RATINGS, landing)
-    n_files = sum(len(Files(spark, drop).names(drop)) for drop in drops.values())
-    return rating_line_stream(spark, landing, math.ceil(n_files / n_batches))
-
 
 def stream_catalog_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog after the snapshots have landed in the order in which they were announced."""
