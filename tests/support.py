@@ -2,28 +2,54 @@
 
 from __future__ import annotations
 
+import csv
 import os
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.sources.tables import SCHEMAS
+from tastemill.runtime import get_session
+from tastemill.sources.tables import SCHEMAS, table_path
+from tastemill.sources.warehouse import Table
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def local_session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    """A local session in which a failed task gets a second attempt, as on a cluster."""
+    folder = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "tables"),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.crossJoin.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.log.level": "OFF",
+        "spark.driver.memory": "6g",
+        # Short runs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    return SparkSession.getActiveSession() or get_session("local[4,2]", settings)
 
 
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def connect(folder: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the input tables of a folder, and any Spark results, as views."""
+def connect(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the input tables of a folder as views."""
     database = duckdb.connect(config={"temp_directory": ""})
     for name in SCHEMAS:
-        path = f"{folder}/{name}.parquet"
+        path = table_path(folder, name)
         database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
-    for name, result in results.items():
-        database.register(name, result.toArrow())
     return database
 
 
@@ -35,30 +61,60 @@ def one(database: duckdb.DuckDBPyConnection, select: str):
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    rows = (tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+    return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def close_to(rows: Iterable[tuple]) -> list[tuple]:
+    """Sorted rows whose doubles compare equal within rounding noise."""
+    return [tuple(pytest.approx(v, abs=1e-8) if isinstance(v, float) else v for v in row) for row in in_order(rows)]
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows, in any row order and with doubles equal to nine digits."""
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
-    pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=1e-12)
+    pd.testing.assert_frame_equal(_comparable(actual), _comparable(expected), rtol=1e-9, atol=1e-12)
 
 
-def assert_matches_sql(result: DataFrame, select: str, folder: str) -> None:
-    assert_same_table(result.toArrow(), connect(folder).sql(select).to_arrow_table())
+def assert_no_rows(database: duckdb.DuckDBPyConnection, select: str) -> None:
+    assert database.sql(f"FROM ({select}) LIMIT 5").fetchall() == []
 
 
 def assert_same_rows(database: duckdb.DuckDBPyConnection, left: str, right: str) -> None:
-    differences = f"(({left}) EXCEPT ALL ({right})) UNION ALL (({right}) EXCEPT ALL ({left})) LIMIT 5"
-    assert database.sql(differences).fetchall() == []
+    assert_no_rows(database, f"({left}) EXCEPT ALL ({right})")
+    assert_no_rows(database, f"({right}) EXCEPT ALL ({left})")
+
+
+def write_csv(path: Path, header: Sequence[str], records: Iterable[Sequence]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([header, *records])
+    return str(path)
+
+
+@contextmanager
+def stopped_at(is_last: Callable[[str, str | None], bool]) -> Iterator[None]:
+    """Expect the block to be stopped just before the first commit for which ``is_last(table name, label)`` holds."""
+    commit = Table._commit
+
+    def stop_or_commit(table: Table, action, folder, schema, label, facts):
+        if is_last(table.path.rpartition("/")[2], label):
+            raise Stopped("stopped by the test")
+        return commit(table, action, folder, schema, label, facts)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Table, "_commit", stop_or_commit)
+        yield
 
 
 def _kind(data_type: pa.DataType) -> str:
     return f"list of {_kind(data_type.value_type)}" if pa.types.is_list(data_type) else str(data_type)
 
 
-def _in_order(table: pa.Table) -> pd.DataFrame:
+def _comparable(table: pa.Table) -> pd.DataFrame:
     exact = [f.name for f in table.schema if not pa.types.is_floating(f.type) and not pa.types.is_list(f.type)]
     frame = table.sort_by([(name, "ascending") for name in exact]).to_pandas(integer_object_nulls=True)
     # As text, large ids are not compared within the tolerance that is meant for doubles.
