@@ -25,6 +25,11 @@ def nine_decimals(value: Column) -> Column:
     return F.floor(value * 1e9 + 0.5) / 1e9
 
 
+def two_decimals(value: Column) -> Column:
+    """Round half to even, counting a value as a half if it is one at nine decimals."""
+    return F.rint(F.floor(value * 1e9 + 0.5) / 1e7) / 100
+
+
 def clip(value: Column, bounds: tuple[float, float]) -> Column:
     """Hold a value that is not null within the bounds."""
     return F.least(F.greatest(value, F.lit(float(bounds[0]))), F.lit(float(bounds[1])))

@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SWAP_STEPS = 16
-
 
 def shuffle_key(key: Sequence[str], seed: int | None = None) -> Column:
     """Hexadecimal text whose order is a shuffle of the rows.
@@ -23,18 +21,3 @@ def shuffle_key(key: Sequence[str], seed: int | None = None) -> Column:
     if seed is None:
         return F.md5(F.concat_ws(":", *key))
     return F.lpad(F.hex(F.xxhash64(F.lit(seed), *key)), 16, "0")
-
-
-def permuted(position: Column, size: Column, secret: Column) -> Column:
-    """Where ``position`` lands in a random permutation of ``0 .. size - 1`` that ``secret`` selects.
-
-    Positions 0, 1, 2, ... thus give draws without replacement, at a cost that does not depend on ``size``.
-    This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), after a random rotation.
-    """
-
-    def swap_or_not(at: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(secret, step), size) - at, size)
-        return F.when(F.xxhash64(secret, step, F.greatest(at, partner)) < 0, partner).otherwise(at)
-
-    rotated = F.pmod(position + F.pmod(F.xxhash64(secret), size), size)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_STEPS)), rotated, swap_or_not)

@@ -45,16 +45,15 @@ def pick_best(asks: pa.Table, titles: pa.Table, cells: pa.Table | None, scoring:
 
     Titles in an ask's ``seen`` are left out. The threshold of a full list is raised to just under its last pick.
     """
-    ids, title_bias = titles["anime_id"].to_numpy(), titles["bias"].to_numpy()
-    title_factors = scoring.matrix(titles["factors"])
+    ids = titles["anime_id"].to_numpy()
+    # With each bias set against a 1 on the other side, one matrix product gives whole scores.
+    title_terms = np.vstack([scoring.matrix(titles["factors"]).T, titles["bias"].to_numpy(), np.ones(len(ids))])
     at_once, parts = max(1, SCORES_AT_ONCE // max(len(ids), 1)), []
     for start in range(0, max(len(asks), 1), at_once):
         some = asks.slice(start, at_once).combine_chunks()
         n, threshold, bias = (some[name].to_numpy() for name in ("n", "threshold", "bias"))
         factors = scoring.matrix(some["factors"])
-        raw = factors @ title_factors.T
-        raw += title_bias
-        raw += bias[:, None]
+        raw = np.column_stack([factors, np.ones(len(some)), bias]) @ title_terms
         seen = np.searchsorted(ids, pc.list_flatten(some["seen"]).to_numpy())
         raw[pc.list_parent_indices(some["seen"]).to_numpy(), seen] = -np.inf
 
@@ -67,7 +66,7 @@ def pick_best(asks: pa.Table, titles: pa.Table, cells: pa.Table | None, scoring:
 
         promising, cell_numbers = np.zeros((len(some), 0), dtype=bool), np.zeros(0, dtype=np.int32)
         if cells is not None:
-            bound, cell_numbers = _upper_bounds(factors, cells, scoring) + bias[:, None], cells["cell"].to_numpy()
+            bound, cell_numbers = _upper_bounds(factors, cells) + bias[:, None], cells["cell"].to_numpy()
             best, wins_ties = scoring.final(bound), cells["anime_id"].to_numpy() < floor_id[:, None]
             promising = (best > floor[:, None]) | ((best == floor[:, None]) & wins_ties)
             promising &= scoring.clipped(bound) >= threshold[:, None]
@@ -98,14 +97,12 @@ def _top_of_rows(
     return row[best], column[best], score[best]
 
 
-def _upper_bounds(factors: np.ndarray, cells: pa.Table, scoring: Scoring) -> np.ndarray:
-    """For each user and cell, a bound on title bias plus dot product: the tightest of three."""
+def _upper_bounds(factors: np.ndarray, cells: pa.Table) -> np.ndarray:
+    """For each user and cell, a bound on title bias plus dot product: the tighter of two, with room for rounding."""
     norm = np.linalg.norm(factors, axis=1, keepdims=True)
-    low, high = scoring.matrix(cells["min"]), scoring.matrix(cells["max"])
-    by_box = cells["bias"].to_numpy() + np.maximum(factors, 0) @ high.T + np.minimum(factors, 0) @ low.T
     by_norm = cells["bias"].to_numpy() + norm * cells["norm"].to_numpy()
     by_potential = cells["potential"].to_numpy() + norm**2 / 2
-    return np.minimum(np.minimum(by_box, by_norm), by_potential) + 1e-9
+    return np.minimum(by_norm, by_potential) + 1e-9
 
 
 def _lists(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:

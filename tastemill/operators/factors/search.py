@@ -2,16 +2,18 @@
 
 1. A shortlist of fixed size, the titles with the greatest potential, is broadcast. Scoring it gives each user a
    provisional list, whose last entry is a floor that any other title has to beat.
-2. The other titles are binned into a bounded number of cells of factor space. A user is sent only to the cells
-   whose upper bound reaches the floor, which for most users is none. Large and much-visited cells are split.
+2. The other titles are binned into cells by their bias and by the length of their factors. A user is sent only to
+   the cells whose upper bound reaches the floor. Those are the few, thinly filled cells far out, and the crowded
+   middle is hardly visited. Large and much-visited cells are split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.factors.in_task import ASK_COLUMNS, SCORED_SCHEMA, Scoring, pick_best
@@ -23,8 +25,8 @@ SHORTLIST_BY_POTENTIAL = 3072
 # Ties go to the lower id, so the lowest ids settle the lists of users who would give the top rating to many titles.
 SHORTLIST_BY_ID = 1024
 
-TITLES_PER_CELL = 128
-MOST_CELL_BITS = 12
+# Biases and lengths are each cut into this many bands around their mean, half a standard deviation wide.
+N_BANDS = 16
 TITLES_PER_PIECE = 4096
 VISITORS_PER_LANE = 50_000
 
@@ -40,22 +42,19 @@ def best_unseen(asks: Asks, titles: DataFrame, seen: DataFrame, scoring: Scoring
     described = titles.selectExpr(
         "anime_id", "bias", "factors", f"sqrt({square}) AS norm", f"bias + ({square}) / 2 AS potential"
     )
-    axes = ["bias", "norm", *(f"factors[{i}]" for i in range(scoring.n_factors))][:MOST_CELL_BITS]
     titles, facts = store(
-        described,
-        means=F.array(*(F.expr(f"avg({axis})") for axis in axes)),
-        spreads=F.array(*(F.expr(f"stddev({axis})") for axis in axes)),
+        described, **{axis: F.expr(f"array(avg({axis}), stddev_pop({axis}))") for axis in ("bias", "norm")}
     )
 
-    n_rest = facts["n_rows"] - SHORTLIST_BY_POTENTIAL - SHORTLIST_BY_ID
-    shortlist = (_shortlist(titles) if n_rest > 0 else titles).toArrow().sort_by("anime_id")
+    all_listed = facts["n_rows"] <= SHORTLIST_BY_POTENTIAL + SHORTLIST_BY_ID
+    shortlist = (titles if all_listed else _shortlist(titles)).toArrow().sort_by("anime_id")
     listed = F.broadcast(spark.createDataFrame(shortlist.select(["anime_id"])))
-    if n_rest <= 0:
+    if all_listed:
         return _placed(_score_shortlist(asks, shortlist, None, seen.join(listed, "anime_id"), scoring))
 
-    cell = _grid_cell(axes, facts["means"], facts["spreads"], n_rest)
+    cell = F.expr(f"int({_band('bias', *facts['bias'])} * {N_BANDS} + {_band('norm', *facts['norm'])})")
     rest = titles.join(listed, "anime_id", "left_anti").withColumn("cell", cell)
-    cells = _cell_bounds(rest, scoring.n_factors).toArrow()
+    cells = _cell_bounds(rest).toArrow()
     provisional, facts = store(
         _score_shortlist(asks, shortlist, cells, seen.join(listed, "anime_id"), scoring),
         visits=F.expr("sum(size(cells))"),
@@ -97,27 +96,15 @@ def _placed(scored: DataFrame) -> DataFrame:
     return picks.selectExpr("list_id", "user_id", "at + 1 AS place", "pick.*")
 
 
-def _grid_cell(axes: Sequence[str], means: Sequence[float], spreads: Sequence[float], n_titles: int) -> Column:
-    """A title's cell in a grid around the mean. The bits of the cell number are dealt out over the axes in turn."""
-    n_bits = min(MOST_CELL_BITS, (n_titles // TITLES_PER_CELL).bit_length())
-    cell = "0"
-    for i, (axis, mean, spread) in enumerate(zip(axes, means, spreads, strict=True)):
-        n_bands = 2 ** len(range(i, n_bits, len(axes)))
-        if n_bands > 1 and spread > 0:
-            band = f"floor((({axis} - {mean!r}D) / {3 * spread!r}D + 0.5) * {n_bands})"
-            cell = f"({cell}) * {n_bands} + greatest(0, least({n_bands - 1}, {band}))"
-    return F.expr(f"int({cell})")
-
-
-def _cell_bounds(titles: DataFrame, n_factors: int) -> DataFrame:
-    """Each cell's ``size``, lowest id, greatest bias, norm and potential, and the range of each factor."""
-    bounds = (
-        "count(*) AS size",
-        "min(anime_id) AS anime_id",
-        *(f"max({name}) AS {name}" for name in ("bias", "norm", "potential")),
-        *(f"array({', '.join(f'{end}(factors[{i}])' for i in range(n_factors))}) AS {end}" for end in ("min", "max")),
-    )
-    return titles.groupBy("cell").agg(*map(F.expr, bounds))
+def _band(column: str, mean: float, spread: float) -> str:
+    half_deviations = f"floor(2 * ({column} - {mean!r}D) / {spread or 1.0!r}D)"
+    return f"greatest(0, least({N_BANDS - 1}, {half_deviations} + {N_BANDS // 2}))"
+
+
+def _cell_bounds(titles: DataFrame) -> DataFrame:
+    """Each cell's ``size``, its lowest id, and its greatest bias, norm and potential."""
+    greatest = (f"max({name}) AS {name}" for name in ("bias", "norm", "potential"))
+    return titles.groupBy("cell").agg(*map(F.expr, ("count(*) AS size", "min(anime_id) AS anime_id", *greatest)))
 
 
 def _visit_cells(
@@ -125,7 +112,7 @@ def _visit_cells(
 ) -> DataFrame:
     """The second step. A group is one piece of a cell's titles with one lane of its visitors, so both are bounded."""
     visits = visitors.selectExpr(*ASK_COLUMNS, "explode(cells) AS cell")
-    # One row per cell, of which there are at most 2 ** MOST_CELL_BITS.
+    # One row per cell, of which there are at most N_BANDS squared.
     layout = visits.groupBy("cell").count().join(sizes, "cell")
     splits = {"pieces": lane_count("size", TITLES_PER_PIECE), "lanes": lane_count("count", VISITORS_PER_LANE)}
     layout = F.broadcast(layout.withColumns(splits).select("cell", *splits))
@@ -144,6 +131,7 @@ def _visit_cells(
     tiles = visits.groupBy(*tile).cogroup(copies.toDF(*copies.columns).groupBy(*tile))
 
     def score(lane: pa.Table, piece: pa.Table) -> pa.Table:
-        return pick_best(lane, piece.sort_by("anime_id"), None, scoring)
+        scored = pick_best(lane, piece.sort_by("anime_id"), None, scoring)
+        return scored.filter(pc.greater(pc.list_value_length(scored["picks"]), 0))
 
     return tiles.applyInArrow(score, SCORED_SCHEMA)

@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.numeric import clip, nine_decimals, ratio_half_even
-from tastemill.functions.shuffling import permuted
+from tastemill.functions.numeric import clip, nine_decimals, ratio_half_even, two_decimals
 from tastemill.operators.ranking import explode_range, number_rows, number_within, top_k
 from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE
+from tastemill.operators.sampling import with_permuted
 from tastemill.operators.skew import lookup
 
 DEFAULT_LENGTH = 10
@@ -87,8 +87,8 @@ class Asks(NamedTuple):
 
         The threshold applies to the estimate, and the order to the ``rating`` that it rounds to, then to the id.
         """
-        estimate = nine_decimals(F.col("estimate"))
-        rated = estimated.where(estimate >= F.col("threshold")).withColumn("rating", F.bround(estimate, 2))
+        passing = estimated.where(nine_decimals(F.col("estimate")) >= F.col("threshold"))
+        rated = passing.withColumn("rating", two_decimals(F.col("estimate")))
         best = self.cut(rated.select("list_id", "user_id", "n", "anime_id", "rating"), [F.desc("rating"), "anime_id"])
         return best.select("list_id", "user_id", "place", "anime_id", "rating")
 
@@ -149,10 +149,11 @@ def same_cluster_lists(asks: Asks, ratings: DataFrame, clusters: DataFrame, seed
     seeds = top_k(choices, ["list_id"], [F.xxhash64(secret, "choice")], 1)
     seeds = seeds.selectExpr("list_id", "user_id", "n", "anime_id AS seed_anime_id", "cluster")
 
-    n_seen = lookup(ratings, cluster_of, "anime_id").groupBy("user_id", "cluster").agg(F.expr("count(*) AS n_seen"))
+    seen = lookup(ratings.select(*PAIR_KEY).distinct(), cluster_of, "anime_id")
+    n_seen = seen.groupBy("user_id", "cluster").agg(F.expr("count(*) AS n_seen"))
     walks = lookup(lookup(seeds, n_seen, ["user_id", "cluster"]), sizes, "cluster")
     steps = explode_range(walks.withColumn("secret", secret), F.expr("least(size, n + n_seen)"), "step")
-    drawn = steps.withColumn("slot", permuted(F.col("step"), F.col("size"), F.col("secret")))
+    drawn = with_permuted(steps, "step", "size", "secret", "slot")
     unseen = _without_seen(lookup(drawn, members, ["cluster", "slot"]), ratings)
     return asks.cut(unseen, ["step"]).select("list_id", "user_id", "place", "seed_anime_id", "cluster", "anime_id")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.neighbours.index import NeighbourIndex
 from tastemill.operators.ranking import number_within
 from tastemill.operators.skew import every_lane, lane_count, lane_of, lookup
-from tastemill.runtime import store, task_count
+from tastemill.runtime import materialize, store, task_count
 
 LOAD_WORTH_A_BLOCK = 250_000
 UNLIMITED = sys.maxsize
@@ -91,7 +91,7 @@ class BlockPlan:
 
     def run(self, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``task`` once per block, with its asks and its lists of raters."""
-        asks = self._asks()
+        asks = materialize(self._asks())
         ask_groups, list_groups = (
             side.toDF(*side.columns).repartitionById(self.n_blocks, "block").groupBy("block")
             for side in (asks.drop("depth"), self._rater_lists(asks))

@@ -23,7 +23,7 @@ OFFSETS_SCHEMA = (
 )
 
 # Askers are answered a few at a time, so that the working arrays stay small.
-RATERS_AT_ONCE = 100_000
+RATERS_AT_ONCE = 50_000
 CELLS_AT_ONCE = 1 << 24
 
 BILLION = 10**9

@@ -13,6 +13,9 @@ from tastemill.operators.ratings import PAIR_KEY
 from tastemill.operators.skew import lane_count, lane_of, lookup
 from tastemill.runtime import materialize, store
 
+# With more vias than this their degrees are joined by a shuffle, which is worth doing only once.
+MOST_VIAS_JOINED_AGAIN = 500_000
+
 
 @dataclass(frozen=True)
 class SearchLimits:
@@ -68,6 +71,8 @@ class NeighbourIndex:
             widest = vias.where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "via")
             hubs = dict(widest.limit(limits.most_hubs).collect())
         ratings = lookup(rows, vias, "via")
+        if facts["n_rows"] > MOST_VIAS_JOINED_AGAIN:
+            ratings = materialize(ratings)
         subjects = ratings.groupBy("subject").agg(
             F.expr("avg(rating) AS mean"),
             F.expr("count(*) AS n_rated"),

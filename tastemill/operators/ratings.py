@@ -95,15 +95,15 @@ def approx_matrix_size(ratings: DataFrame, by: str, precision_bits: int = 15) ->
     Only HyperLogLog sketches are shuffled. The default precision has a standard error of about 0.6%.
     """
     keys = {"n_users": "user_id", "n_titles": "anime_id", "n_pairs": "xxhash64(user_id, anime_id)"}
-    sketches = ratings.groupBy(F.col(by).alias("_group")).agg(
+    sketches = ratings.groupBy(by).agg(
         F.expr("count(*) AS n_ratings"),
         *(F.expr(f"hll_sketch_agg({key}, {precision_bits}) AS {name}") for name, key in keys.items()),
     )
-    merged = sketches.rollup("_group").agg(
-        F.grouping("_group").alias("overall"),
-        F.expr("sum(n_ratings) AS n_ratings"),
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in keys),
-    )
-    return merged.selectExpr(
-        f"IF(overall = 1, 'all', '{by}') AS scope", f"IF(overall = 1, '', string(_group)) AS {by}", "n_ratings", *keys
+    sketches = materialize(sketches)
+    merged = sketches.agg(
+        F.expr("coalesce(sum(n_ratings), 0) AS n_ratings"),
+        *(F.expr(f"hll_union_agg({name}) AS {name}") for name in keys),
     )
+    figures = ("n_ratings", *(f"hll_sketch_estimate({name}) AS {name}" for name in keys))
+    per_group = sketches.selectExpr(f"'{by}' AS scope", f"string({by}) AS {by}", *figures)
+    return per_group.union(merged.selectExpr("'all'", "''", *figures))

@@ -26,6 +26,7 @@ from tastemill.runtime import materialize
 
 DIGITS_PER_PASS = 3
 LONGEST_KEY = 64
+SWAP_STEPS = 16
 # NumPy draws from urns of up to this many balls.
 LARGEST_URN = 10**9 - 1
 
@@ -77,7 +78,7 @@ def quota_batches(ratings: DataFrame, released: DataFrame, n_batches: int, seed:
     ``released`` gives each title's ``chunk``. Batch i draws an n-th of all ratings from those not yet drawn whose
     chunk is at most i. A shortfall is not made up later, so some ratings keep a null batch.
 
-    The rounds need no pass each. Only how many ratings each batch takes from each chunk is drawn in turn; one
+    The batches need no pass each. Only how many ratings each batch takes from each chunk is drawn in turn; one
     shuffled order within each chunk then settles which ratings those are.
     """
     ratings = materialize(lookup(ratings, released.select("anime_id", "chunk"), "anime_id", "left"))
@@ -93,6 +94,21 @@ def quota_batches(ratings: DataFrame, released: DataFrame, n_batches: int, seed:
     return parts.withColumn("batch", F.expr(f"element_at(array({batch_of_part}), part)")).drop("part")
 
 
+def with_permuted(rows: DataFrame, position: str, size: str, secret: str, name: str) -> DataFrame:
+    """Add where ``position`` lands in the random permutation of ``0 .. size - 1`` that ``secret`` selects.
+
+    Positions 0, 1, 2, ... thus give draws without replacement, at a cost that does not depend on ``size``.
+    This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), after a random rotation.
+    """
+    columns = rows.columns
+    moved = rows.selectExpr(*columns, f"({position} + pmod(xxhash64({secret}), {size})) % {size} AS _at")
+    for step in range(SWAP_STEPS):
+        partner = f"pmod(shiftrightunsigned(xxhash64({secret}, {step}), 1) - _at, {size})"
+        swaps = f"xxhash64({secret}, {step}, greatest(_at, {partner})) < 0"
+        moved = moved.selectExpr(*columns, f"IF({swaps}, {partner}, _at) AS _at")
+    return moved.select(*columns, computed_once(F.col("_at")).alias(name))
+
+
 def cut_by_hash(rows: DataFrame, hex_key: Column, sizes: Callable[[int], Sequence[int]], name: str) -> DataFrame:
     """Add the part, from 1, that a row falls in when the order of ``hex_key`` is cut into parts.
 

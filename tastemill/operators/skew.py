@@ -17,7 +17,8 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
 
     A small ``per_key`` is broadcast, after Spark has checked its size. Otherwise adaptive execution splits the hot
     key over many tasks, but only if both sides are shuffled for this join alone and no later step relies on that
-    layout. A null-safe comparison partitions by derived keys, which ensures both, whatever comes before or after.
+    layout. A null-safe comparison partitions by derived keys, which no aggregate, window or plain join shares.
+    Only a second lookup on the same key does, so merge the two tables instead of chaining them.
     """
     theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
     condition = " AND ".join(f"`{key}` <=> `{their}`" for key, their in theirs.items())

@@ -18,6 +18,7 @@ from tastemill.functions.columns import recode
 from tastemill.functions.numeric import ratio_half_even
 from tastemill.operators.ranking import with_running_total
 from tastemill.operators.skew import lookup
+from tastemill.runtime import materialize
 
 DEFAULT_BINS = 10
 QUARTILES = ("q1", "median", "q3")
@@ -94,7 +95,9 @@ def approx_box_stats(
     box, values = [*by, "variable"], _numbers(rows, variables, by, None, "double")
     sketch = f"percentile_approx(value, array(0.25, 0.5, 0.75), {round(1 / rank_error)}) AS quartiles"
     fourfold = (f"4 * quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES))
-    return _with_whiskers(values, values.groupBy(*box).agg(F.expr(sketch)).selectExpr(*box, *fourfold), box)
+    # Once stored, the quartiles have a known size, so Spark can broadcast them without first shuffling the values.
+    quartiles = materialize(values.groupBy(*box).agg(F.expr(sketch)).selectExpr(*box, *fourfold))
+    return _with_whiskers(values, quartiles, box)
 
 
 def correlations(rows: DataFrame, variables: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -104,7 +107,9 @@ def correlations(rows: DataFrame, variables: Sequence[str], weight: str | None =
         for a, b in combinations_with_replacement(variables, 2)
     )
     complete = "x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x + y)"
-    points = rows.select(F.expr(f"inline(array({pairs}))"), _weight(weight)).selectExpr(
+    # A row of nulls counts for nothing, but gives every pair its line even if the input is empty.
+    padded = rows.unionByName(rows.sparkSession.range(0, 1, numPartitions=1).select(), allowMissingColumns=True)
+    points = padded.select(F.expr(f"inline(array({pairs}))"), _weight(weight)).selectExpr(
         "var_a", "var_b", *(f"IF({complete}, {name}, NULL) AS {name}" for name in ("x", "y", "n"))
     )
     # Centring in a second pass keeps the sums accurate for values that are large next to their spread.

@@ -62,3 +62,17 @@ def test_a_shortfall_is_not_made_up_and_chunks_are_drawn_in_proportion(spark, fr
     assert drawn[2, 3] + drawn[3, 3] == 1000
     assert drawn[2, 3] == pytest.approx(1000 * 1000 / 1890, abs=45)
     assert drawn[2, None] + drawn[3, None] == 890
+
+
+def test_a_permutation_visits_every_position_once(spark):
+    positions = spark.range(1, 40).selectExpr("id AS size", "explode(sequence(0L, id - 1)) AS position", "3L AS secret")
+    landed = sampling.with_permuted(positions, "position", "size", "secret", "at")
+    assert rows_of(landed, "size", "at") == [(size, at) for size in range(1, 40) for at in range(size)]
+
+
+def test_every_first_two_draws_are_equally_likely(spark):
+    positions = spark.range(6000).selectExpr("id", "4L AS size", "explode(array(0L, 1L)) AS position")
+    draws = [at for *_, at in rows_of(sampling.with_permuted(positions, "position", "size", "id", "at"))]
+    counts = Counter(zip(draws[::2], draws[1::2], strict=True))
+    assert len(counts) == 12
+    assert all(400 < count < 600 for count in counts.values())

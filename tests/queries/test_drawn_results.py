@@ -13,7 +13,7 @@ LARGE_GROUPS = ("anime_id", "rating >= 7", "rating_id > (SELECT median(rating_id
 
 
 def batch_sizes(db) -> list[int]:
-    """What each of seven rounds draws: the quota, or all that has been released and is still left."""
+    """What each of seven batches draws: the quota, or all that has been released and is still left."""
     per_chunk = dict(
         db.sql(
             """SELECT chunk, count(*) FROM stored_ratings

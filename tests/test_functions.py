@@ -1,4 +1,3 @@
-from collections import Counter
 from hashlib import md5
 
 from pyspark.sql import functions as F
@@ -47,19 +46,11 @@ def test_ratios_round_by_their_exact_value(frame):
     assert list(map(tuple, rounded.collect())) == [(1.03, 1.02), (-1.03, -1.02), (1.04, 1.04), (0.67, 0.67), (100, 100)]
 
 
+def test_estimates_round_half_to_even_despite_noise(frame):
+    estimates = frame([(x,) for x in (8.125, 8.135, 8.145, 1.005 + 1e-13, 1.005 + 1e-8)], "x double")
+    assert [x for (x,) in estimates.select(numeric.two_decimals(F.col("x"))).collect()] == [8.12, 8.14, 8.14, 1, 1.01]
+
+
 def test_the_unseeded_shuffle_is_the_md5_of_the_key(frame):
     key = frame([(-5, 2**40)], "a bigint, b bigint").select(shuffling.shuffle_key(["a", "b"])).first()[0]
     assert key == md5(f"-5:{2**40}".encode()).hexdigest()
-
-
-def test_a_permutation_visits_every_position_once(spark):
-    positions = spark.range(1, 40).selectExpr("id AS size", "explode(sequence(0L, id - 1)) AS position")
-    landed = positions.select("size", shuffling.permuted(F.col("position"), F.col("size"), F.lit(3)))
-    assert sorted(map(tuple, landed.collect())) == [(size, at) for size in range(1, 40) for at in range(size)]
-
-
-def test_every_first_two_draws_are_equally_likely(spark):
-    draws = (shuffling.permuted(F.expr(f"{position}L"), F.expr("4L"), F.col("id")) for position in (0, 1))
-    counts = Counter(map(tuple, spark.range(6000).select(*draws).collect()))
-    assert len(counts) == 12
-    assert all(400 < count < 600 for count in counts.values())
