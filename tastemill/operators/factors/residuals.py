@@ -16,7 +16,7 @@ from tastemill.runtime import task_count
 KIND_KEYS = {"user": "user_id", "title": "anime_id"}
 
 RATINGS_PER_LANE = 250_000
-RATINGS_WORTH_A_BLOCK = 200_000
+RATINGS_WORTH_A_BLOCK = 10_000
 MOST_RATINGS_PER_BLOCK = 20_000_000
 
 

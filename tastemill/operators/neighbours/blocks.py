@@ -21,7 +21,8 @@ from tastemill.operators.ranking import number_within
 from tastemill.operators.skew import every_lane, lane_count, lane_of, lookup
 from tastemill.runtime import materialize, store, task_count
 
-LOAD_WORTH_A_BLOCK = 250_000
+LOAD_WORTH_A_BLOCK = 100_000
+RATINGS_WORTH_A_TASK = 10_000
 UNLIMITED = sys.maxsize
 
 
@@ -39,12 +40,14 @@ class BlockPlan:
 
     ``askers`` has a row per asking subject, which says whether it ``fits`` in a block, over how many ``pieces`` in
     consecutive blocks its questions are spread, and to which ``depth`` it needs the members of each hub class.
+    ``load`` is how many ratings the askers need in all.
     """
 
     index: NeighbourIndex
     questions: DataFrame
     askers: DataFrame
     members: _HubMembers | None
+    load: int
     n_blocks: int
     all_fit: bool
 
@@ -83,7 +86,8 @@ class BlockPlan:
         )
         n_blocks = task_count(questions.sparkSession, facts["load"], LOAD_WORTH_A_BLOCK, 2 * limit)
         members = members if facts["needs_members"] else None
-        return cls(index, questions, askers, members, max(n_blocks, facts["pieces"]), not facts["any_wide"])
+        n_blocks, all_fit = max(n_blocks, facts["pieces"]), not facts["any_wide"]
+        return cls(index, questions, askers, members, facts["load"], n_blocks, all_fit)
 
     def wide_questions(self) -> DataFrame:
         """The questions that :meth:`run` leaves out."""
@@ -114,9 +118,10 @@ class BlockPlan:
     def _rater_lists(self, asks: DataFrame) -> DataFrame:
         """``(block, via, raters)``. Each lane of raters is packed into one array, which is cheap to copy to blocks."""
         index = self.index
-        raters = index.raters().where(f"NOT {index.via_is_hub}")
         needs = index.with_lanes(asks.where(f"degree IS NOT NULL AND NOT {index.via_is_hub}"))
         needs = needs.select("block", "via", "lanes")
+        # A few askers need few of the vias, and the others are then dropped before anything is shuffled.
+        raters = index.raters(needs if self.load < index.n_ratings else None).where(f"NOT {index.via_is_hub}")
         if self.members:
             # Members travel as raters of the first hub. No question looks that list up, so they only become known.
             first_hub = F.lit(next(iter(index.hubs))).cast("bigint")
@@ -124,7 +129,7 @@ class BlockPlan:
             raters = raters.union(members.select(*raters.columns))
             needs = needs.union(asks.where("asked AND depth > 0").select("block", first_hub, self.members.lanes))
 
-        n_tasks = task_count(asks.sparkSession, index.n_ratings, LOAD_WORTH_A_BLOCK, index.limits.block_ratings)
+        n_tasks = task_count(asks.sparkSession, index.n_ratings, RATINGS_WORTH_A_TASK, index.limits.block_ratings)
         entry = ", ".join(["subject", "rating", "mean", *index.hub_columns])
         # The join below multiplies the lists, so its tasks are counted out here and not by the size of its input.
         lists = raters.repartition(max(n_tasks, self.n_blocks), "via", "lane").groupBy("via", "lane")

@@ -95,9 +95,10 @@ class NeighbourIndex:
         """Add the number of ``lanes`` of the via whose ``degree`` each row holds."""
         return rows.withColumn("lanes", lane_count("degree", self.limits.raters_per_lane))
 
-    def raters(self) -> DataFrame:
-        """``(via, lane, subject, rating, mean, *hub_columns)``: every rating with what is known of its rater."""
-        laned = self.with_lanes(self.ratings).withColumn("lane", lane_of(F.col("lanes"), "subject"))
+    def raters(self, of: DataFrame | None = None) -> DataFrame:
+        """``(via, lane, subject, rating, mean, *hub_columns)`` for the ratings of all vias, or of those in ``of``."""
+        ratings = self.ratings if of is None else lookup(self.ratings, of.select("via").distinct(), "via", "left_semi")
+        laned = self.with_lanes(ratings).withColumn("lane", lane_of(F.col("lanes"), "subject"))
         described = lookup(laned, self.subjects, "subject")
         return described.select("via", "lane", "subject", "rating", "mean", *self.hub_columns)
 
