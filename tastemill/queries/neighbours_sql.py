@@ -1,7 +1,12 @@
-"""The results of :mod:`tastemill.queries.neighbours`, stated in DuckDB SQL by brute force over all pairs."""
+"""The results of :mod:`tastemill.queries.neighbours`, stated in DuckDB SQL by joins over shared ratings.
+
+Those that estimate ratings need many gigabytes even for 60,000 ratings, unless ``KEEP_JOIN_ORDER`` is run first.
+"""
 
 from tastemill.queries.shared_sql import ACTIVE, hundredths_half_even
 
+KEEP_JOIN_ORDER = "SET disabled_optimizers = 'join_order, build_side_probe_side, top_n_window_elimination'"
+
 _PAIRS = f"""{ACTIVE}, pairs AS (
     SELECT user_id, anime_id, avg(rating) AS rating, md5(user_id || ':' || anime_id) AS shuffled
     FROM active GROUP BY user_id, anime_id
@@ -10,37 +15,53 @@ _PAIRS = f"""{ACTIVE}, pairs AS (
 _HELD_OUT_FIFTH = "(row_number() OVER (ORDER BY shuffled) <= ceil(count(*) OVER () / 5))::INT"
 
 _FORMULAS = {
-    "msd": "1 / (1 + avg(pow(a.rating - b.rating, 2)))",
-    "cosine": "coalesce(sum(a.rating * b.rating) / nullif(sqrt(sum(a.rating ** 2) * sum(b.rating ** 2)), 0), 0)",
+    "msd": "1 / (1 + avg((x - y) * (x - y)))",
+    "cosine": "coalesce(sum(x * y) / nullif(sqrt(sum(x * x) * sum(y * y)), 0), 0)",
 }
 
 
-def _similarities(left: str, measures: list[str]) -> str:
-    """``alike``: every two subjects of a fold's ``train`` who share a via."""
-    return f"""alike AS (
-        SELECT fold, a.subject, b.subject AS neighbour, count(*) AS n_common, unnest({measures}) AS measure,
-            round(unnest([{", ".join(_FORMULAS[name] for name in measures)}]), 9) AS similarity
-        FROM {left} a JOIN train b USING (fold, via) WHERE a.subject != b.subject GROUP BY fold, a.subject, b.subject
-    )"""
+def _similarities(measures: list[str]) -> str:
+    """``measure`` and ``similarity``, as aggregates of the ratings ``x`` and ``y`` of the shared vias."""
+    formulas = ", ".join(_FORMULAS[name] for name in measures)
+    return f"unnest({measures}) AS measure, round(unnest([{formulas}]), 9) AS similarity"
 
 
 def _folds(subject: str, via: str, fold: str, n_folds: int) -> str:
     """``test`` and ``train`` of every fold from 1."""
     return f"""{_PAIRS}, folded AS (SELECT {subject} AS subject, {via} AS via, rating, {fold} AS own FROM pairs),
     test AS (SELECT own::INT AS fold, subject, via, rating FROM folded WHERE own > 0),
-    train AS (SELECT * FROM (SELECT unnest(generate_series(1, {n_folds}))::INT AS fold, * FROM folded) WHERE fold != own)"""
+    train AS (FROM (SELECT unnest(generate_series(1, {n_folds}))::INT AS fold, * FROM folded) WHERE fold != own)"""
 
 
 def _estimates(measures: list[str], ks: list[int]) -> str:
-    """``estimates``: every row of ``test``, once per measure and k."""
-    return f"""{_similarities("(FROM train SEMI JOIN test USING (fold, subject))", measures)},
-    means AS (SELECT fold, subject, avg(rating) AS mean FROM train GROUP BY ALL),
-    deviations AS (SELECT fold, subject AS neighbour, via, rating - mean AS deviation FROM train NATURAL JOIN means),
-    ranked AS (
-        SELECT fold, subject, via, measure, similarity, deviation,
+    """``estimates``: every row of ``test``, once per measure and k.
+
+    A neighbour has rated both the via asked about and one of the subject's own. To keep the join small, the raters
+    of the rarer of the two are listed and then looked up among those of the other.
+    """
+    return f"""means AS (SELECT fold, subject, avg(rating) AS mean FROM train GROUP BY ALL),
+    raters AS (SELECT fold, via, count(*) AS degree, list(subject) AS subjects FROM train GROUP BY ALL),
+    links AS (
+        SELECT t.fold, t.subject, t.via, own.via AS own_via, own.rating AS x,
+            if(of_own.degree < of_asked.degree, own.via, t.via) AS rarer
+        FROM test t JOIN raters of_asked USING (fold, via)
+        JOIN (train own JOIN raters of_own USING (fold, via)) USING (fold, subject)
+    ), listed AS (
+        SELECT l.*, unnest(subjects) AS neighbour FROM links l JOIN raters r ON r.fold = l.fold AND r.via = rarer
+    ), shared AS (
+        SELECT l.*, theirs.rating AS y FROM listed l
+        SEMI JOIN train asked ON asked.fold = l.fold AND asked.subject = neighbour AND asked.via = l.via
+        JOIN train theirs ON theirs.fold = l.fold AND theirs.subject = neighbour AND theirs.via = own_via
+    ), alike AS (
+        SELECT fold, subject, via, neighbour, {_similarities(measures)}
+        FROM shared GROUP BY fold, subject, via, neighbour
+    ), nearest AS (
+        SELECT *,
             row_number() OVER (PARTITION BY fold, subject, via, measure ORDER BY similarity DESC, neighbour) AS place
-        FROM test JOIN deviations USING (fold, via) JOIN alike USING (fold, subject, neighbour)
-        WHERE similarity > 0 QUALIFY place <= {max(ks)}
+        FROM alike WHERE similarity > 0 QUALIFY place <= {max(ks)}
+    ), ranked AS (
+        SELECT * FROM nearest
+        NATURAL JOIN (SELECT fold, subject AS neighbour, via, rating - mean AS deviation FROM train NATURAL JOIN means)
     ), shifts AS (
         SELECT fold, subject, via, measure, k, count(*) AS n, sum(similarity * deviation) / sum(similarity) AS shift
         FROM (SELECT *, unnest({ks}) AS k FROM ranked) WHERE place <= k GROUP BY ALL
@@ -60,19 +81,25 @@ def _estimates(measures: list[str], ks: list[int]) -> str:
     )"""
 
 
-def _nearest(subject: str, via: str, asking: str) -> str:
+def _nearest(subject: str, via: str, asks: str = "true") -> str:
     return f"""
-    WITH {_PAIRS}, train AS (SELECT 1 AS fold, {subject} AS subject, {via} AS via, rating FROM pairs),
-    {_similarities(asking, ["msd", "cosine"])}
+    WITH {_PAIRS}, train AS (SELECT {subject} AS subject, {via} AS via, rating FROM pairs),
+    asking AS MATERIALIZED (FROM train WHERE {asks}), shared AS (
+        SELECT a.subject, b.subject AS neighbour, a.rating AS x, b.rating AS y
+        FROM asking a JOIN train b USING (via) WHERE a.subject != b.subject
+    ), alike AS (
+        SELECT subject, neighbour, count(*) AS n_common, {_similarities(["msd", "cosine"])}
+        FROM shared GROUP BY subject, neighbour
+    )
     SELECT subject AS {subject}, measure,
         (row_number() OVER (PARTITION BY subject, measure ORDER BY similarity DESC, neighbour))::INT AS place,
         neighbour AS neighbour_id, n_common, similarity
     FROM alike QUALIFY place <= 40"""
 
 
-USER_NEIGHBOURS = _nearest("user_id", "anime_id", "(FROM train WHERE subject IN (SELECT user_id FROM reco_requests))")
+USER_NEIGHBOURS = _nearest("user_id", "anime_id", "subject IN (SELECT user_id FROM reco_requests)")
 
-TITLE_NEIGHBOURS = _nearest("anime_id", "user_id", "train")
+TITLE_NEIGHBOURS = _nearest("anime_id", "user_id")
 
 HELD_OUT_ESTIMATES = f"""
 WITH {_folds("user_id", "anime_id", _HELD_OUT_FIFTH, 1)}, {_estimates(["msd"], [40])}

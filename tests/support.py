@@ -46,7 +46,7 @@ def data_folder(name: str) -> str:
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the input tables of a folder as views."""
-    database = duckdb.connect(config={"temp_directory": ""})
+    database = duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"})
     for name in SCHEMAS:
         path = table_path(folder, name)
         database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
