@@ -18,6 +18,7 @@ from tastemill.sources.warehouse import Warehouse
 
 
 def add_commands(commands) -> None:
+    """Declare this module's commands and their options."""
     parser = add_command(commands, sql)
     parser.add_argument("select")
     parser.add_argument("--into", metavar="TABLE", help="publish the result under this name")

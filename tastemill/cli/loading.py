@@ -25,6 +25,7 @@ OUTCOME_SCHEMA = "file string, outcome string, n_rows bigint"
 
 
 def add_commands(commands) -> None:
+    """Declare this module's commands and their options."""
     parser = add_command(commands, create)
     parser.add_argument("--catalog", metavar="PARQUET", help="titles to start from")
     parser.add_argument("--ratings", metavar="PARQUET", help="ratings to start from")

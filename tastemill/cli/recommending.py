@@ -27,6 +27,7 @@ REQUEST_SCHEMA = "request_id bigint, user_id bigint, num_recos int, rating_thres
 
 
 def add_commands(commands) -> None:
+    """Declare this module's commands and their options."""
     parser = add_command(commands, select_model)
     _add_ratings(parser)
     parser.add_argument("--folds", type=int, default=3)
@@ -63,6 +64,7 @@ def add_commands(commands) -> None:
     _add_requests(parser)
     _add_model(parser)
     add_stop_words(parser)
+    parser.set_defaults(scale=RATING_SCALE)
 
 
 def select_model(warehouse: Warehouse, args: Namespace) -> DataFrame:

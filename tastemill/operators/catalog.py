@@ -118,6 +118,7 @@ def first_known(stored: DataFrame, checked: DataFrame, days: Sequence[date]) ->
 
 
 def active_titles(catalog: DataFrame) -> DataFrame:
+    """The titles that are not marked deleted."""
     return catalog.where("NOT deleted")
 
 

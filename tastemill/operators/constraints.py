@@ -16,6 +16,8 @@ class ConstraintViolation(ValueError):
 
 
 class ColumnSpec(NamedTuple):
+    """A column and its constraints. Lengths count Unicode code points."""
+
     name: str
     data_type: str
     required: bool = True
@@ -40,9 +42,11 @@ class TableSpec:
         return ", ".join(f"{column.name} {column.data_type}" for column in self.columns)
 
     def null_rules(self) -> dict[str, Column]:
+        """By the name of the rule, the condition under which a row lacks a required value."""
         return {f"null_{c.name}": F.isnull(c.name) for c in self.columns if c.required}
 
     def length_rules(self) -> dict[str, Column]:
+        """By the name of the rule, the condition under which a row's text is too long."""
         return {f"long_{c.name}": F.expr(f"length({c.name}) > {c.max_length}") for c in self.columns if c.max_length}
 
 

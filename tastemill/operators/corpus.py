@@ -9,6 +9,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastemill.functions.columns import computed_once
 from tastemill.functions.text import cloud_words, is_token, letter_runs
 from tastemill.operators.ranking import number_rows, top_k
 from tastemill.operators.skew import lookup
@@ -61,7 +62,7 @@ class Tokenizer:
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
-    """MLlib's English stop words as a table, with the pieces into which tokenising cuts its contractions."""
+    """MLlib's English stop words as a table, with the pieces into which tokenising cuts words like "didn't"."""
     words = StopWordsRemover.loadDefaultStopWords("english")
     pieces = (piece for word in words for piece in word.split("'"))
     return small_frame(spark, [(word,) for word in sorted({*words, *pieces})], "word string")
@@ -99,7 +100,8 @@ def word_frequencies(
     Possessives are cut, numbers and stop words dropped, and a plural is counted with its singular if that occurs.
     """
     written = texts.select(F.explode(cloud_words(F.col(text_column))).alias("word")).groupBy("word").count()
-    words = written.withColumn("word", F.regexp_replace("word", r"'s\z", ""))
+    # Keeps the tests below from being pushed under the count, where they would run for every occurrence.
+    words = written.withColumn("word", computed_once(F.regexp_replace("word", r"'s\z", "")))
     kept = words.where(~F.col("word").rlike(r"\A\p{N}+\z")).join(stop_words, "word", "left_anti")
     # A stem has at most two words, of which the singular sorts first.
     merged = kept.groupBy(F.regexp_replace("word", r"(?<!s)s\z", "")).agg(

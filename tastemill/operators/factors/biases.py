@@ -11,7 +11,7 @@ from tastemill.operators.ratings import PAIR_KEY
 from tastemill.operators.skew import lookup
 from tastemill.runtime import materialize
 
-MOST_BIASES_BROADCAST = 2_000_000
+MOST_BIASES_BROADCAST = 1_000_000
 SWEEPS_PER_PLAN = 2
 
 

@@ -27,11 +27,16 @@ UNLIMITED = sys.maxsize
 
 
 class _HubMembers(NamedTuple):
-    """Hub raters with their ``lane``, the ``lanes`` that a ``depth`` into each class needs, and the deepest allowed."""
+    """The hub raters that blocks can be sent: the ``deepest`` lowest ids of each class, in ``rows`` with a ``lane``.
+
+    ``lanes`` is how many lanes cover a given ``depth`` into every class. ``subjects`` is the index's table of them with
+    ``n_met``, a bound on how many of one class's members the subject also meets on other vias.
+    """
 
     rows: DataFrame
     lanes: Column
     deepest: int
+    subjects: DataFrame
 
 
 @dataclass(frozen=True)
@@ -65,10 +70,11 @@ class BlockPlan:
         asked = questions.groupBy("subject").agg(
             F.expr(f"sum({n_raters}) AS asked"), F.expr(f"max({n_raters}) AS widest"), F.expr(f"max({is_open}) AS open")
         )
-        on_a_hub = " OR ".join([*(f"{name} IS NOT NULL" for name in index.hub_columns), "false"])
+        on_a_hub = " OR ".join(f"{name} IS NOT NULL" for name in index.hub_columns)
         # Of a class, an asker can need k members, plus as many as it also meets elsewhere, plus itself.
-        depth = f"IF(open AND ({on_a_hub}), reach + {k + 1}, 0)"
-        askers = asked.join(index.subjects, "subject", "left").fillna(0, ["reach"]).selectExpr(
+        depth = f"IF(open AND ({on_a_hub}), n_met + {k + 1}, 0)" if members else "0"
+        subjects = members.subjects if members else index.subjects
+        askers = asked.join(subjects, "subject", "left").fillna(0, ["reach"]).selectExpr(
             "subject",
             "mean",
             *index.hub_columns,
@@ -145,9 +151,18 @@ def _hub_members(index: NeighbourIndex, limit: int) -> _HubMembers:
     at_most = sum(index.hubs.values())
     if at_most <= limit:
         lanes = lane_count(str(at_most), index.limits.raters_per_lane)
-        return _HubMembers(members.withColumn("lane", lane_of(lanes, "subject")), lanes, UNLIMITED)
+        laned = members.withColumn("lane", lane_of(lanes, "subject"))
+        return _HubMembers(laned, lanes, UNLIMITED, index.subjects.withColumn("n_met", F.col("reach")))
+
     members, classes = number_within(members, index.hub_columns, ["subject"], "nth")
     n_classes = classes.count()
     deepest, per_lane = limit // n_classes, max(1, index.limits.raters_per_lane // n_classes)
     members = members.where(f"nth < {deepest}").withColumn("lane", F.expr(f"int(nth div {per_lane})"))
-    return _HubMembers(members, lane_count("depth", per_lane), deepest)
+
+    # On each of its vias a subject meets, of any one class, at most as many as the best represented class has there.
+    off_hubs = index.ratings.where(f"NOT {index.via_is_hub}")
+    per_class = lookup(off_hubs, members, "subject").groupBy("via", *index.hub_columns).count()
+    per_via = per_class.groupBy("via").agg(F.expr("max(count) AS most"))
+    n_met = lookup(off_hubs, per_via, "via").groupBy("subject").agg(F.expr("sum(most) AS n_met"))
+    subjects = index.subjects.join(n_met, "subject", "left").fillna(0, ["n_met"])
+    return _HubMembers(members, lane_count("depth", per_lane), deepest, subjects)

@@ -60,8 +60,8 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     """Number rows from 0 within groups of any size. Also returns each group's ``size``."""
     numbered = number_rows(rows, [*by, *order], name).rows
     groups = materialize(numbered.groupBy(*by).agg(F.expr(f"min({name}) AS _first"), F.expr("count(*) AS size")))
-    within = lookup(numbered, groups.drop("size"), by).withColumn(name, F.expr(f"{name} - _first"))
-    return within.drop("_first"), groups.drop("_first")
+    within = lookup(numbered, groups.drop("size"), by, match_nulls=True)
+    return within.withColumn(name, F.expr(f"{name} - _first")).drop("_first"), groups.drop("_first")
 
 
 def with_running_total(rows: DataFrame, by: Sequence[str], order: str, weight: str) -> DataFrame:
@@ -84,7 +84,7 @@ def with_running_total(rows: DataFrame, by: Sequence[str], order: str, weight: s
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     shifts = totals(ranges.groupBy(*in_range).agg(F.sum(weight).alias(weight)), by, "_range")
     shifts = shifts.selectExpr(*in_range, "before AS _shift", "total")
-    shifted = lookup(totals(ranges, in_range, order).drop("total"), shifts, in_range)
+    shifted = lookup(totals(ranges, in_range, order).drop("total"), shifts, in_range, match_nulls=True)
     return shifted.withColumn("before", F.expr("before + _shift")).drop("_range", "_shift")
 
 

@@ -10,19 +10,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose key may be hot, to a table with one row per key. A null key matches a null key.
+def lookup(
+    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
+    """Join ``rows``, whose key may be hot, to a table with one row or a few per key.
 
     A small ``per_key`` is broadcast, after Spark has checked its size. Otherwise adaptive execution splits the hot
     key over many tasks, but only if both sides are shuffled for this join alone and no later step relies on that
-    layout. A null-safe comparison partitions by derived keys, which no aggregate, window or plain join shares.
-    Only a second lookup on the same key does, so merge the two tables instead of chaining them.
+    layout. So the keys are compared in a derived form, bit-flipped or null-safe, whose partitioning no aggregate,
+    window or plain join shares. Only a second lookup on the same key does, so merge two such tables first.
     """
     theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
-    condition = " AND ".join(f"`{key}` <=> `{their}`" for key, their in theirs.items())
-    return rows.join(per_key.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+
+    def equal(key: str) -> str:
+        if match_nulls:
+            return f"`{key}` <=> `{theirs[key]}`"
+        if isinstance(per_key.schema[key].dataType, IntegralType):
+            return f"~`{key}` = ~`{theirs[key]}`"
+        return f"`{key}` <=> `{theirs[key]}` AND `{theirs[key]}` IS NOT NULL"
+
+    condition = F.expr(" AND ".join(map(equal, theirs)))
+    return rows.join(per_key.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def lane_count(n_rows: str, rows_per_lane: int) -> Column:

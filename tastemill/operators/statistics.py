@@ -156,7 +156,7 @@ def _with_whiskers(values: DataFrame, fourfold: DataFrame, box: Sequence[str]) -
         f"double(max(value) FILTER (WHERE {inside})) AS whisker_hi",
         f"sum(IF({inside}, 0, n)) AS n_outliers",
     )
-    return lookup(values, fourfold, box).groupBy(*box).agg(*map(F.expr, figures))
+    return lookup(values, fourfold, box, match_nulls=True).groupBy(*box).agg(*map(F.expr, figures))
 
 
 def _numbers(

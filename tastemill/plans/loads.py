@@ -122,7 +122,7 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
 def ratings_from_drops(warehouse: Warehouse) -> DataFrame:
     """The stored ratings that came from daily files, with the ``file_date`` and ``line_no`` of each."""
     ratings = warehouse["ratings"]
-    return ratings.read([commit for commit in ratings.current() if "first_date" in commit.facts], staging.LINE_LINEAGE)
+    return ratings.read([commit for commit in ratings.current() if "dates" in commit.facts], staging.LINE_LINEAGE)
 
 
 def _load_together(warehouse: Warehouse, drops: Sequence[Drop]) -> list[LoadResult]:

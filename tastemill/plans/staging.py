@@ -6,7 +6,7 @@ to readers until :mod:`tastemill.plans.loads` commits it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
@@ -63,6 +63,7 @@ class CheckedSnapshots(NamedTuple):
         return cls(rows, _by_day(days, counts["accepted"]), _by_day(days, counts["rejected"]))
 
     def lists_titles(self, day: date) -> bool:
+        """Whether the day's snapshot has any row with an id, accepted or not."""
         return self.n_accepted[day] + self.n_rejected[day] > 0
 
 
@@ -104,7 +105,7 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
     ratings, days = warehouse["ratings"], [drop.day for drop in snapshots_before]
     lines = read_drops(warehouse.spark, RATINGS, [drop.path for drop in snapshots_before])
     checked = (
-        lookup(unseen_lines(ratings, lines, min(days), max(days)), titles, "anime_id", "left")
+        lookup(unseen_lines(ratings, lines, days), titles, "anime_id", "left")
         .withColumn("merged", recode("file_date", _by_day(days, snapshots_before.values())))
         .select(*lines.columns, rejection_reason("known_after <= merged").alias("reason"))
     )
@@ -129,8 +130,7 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
         n_accepted = counts["accepted"][turn]
         next_id += n_accepted
         facts = {
-            "first_date": day,
-            "last_date": day,
+            "dates": [day],
             "next_id": next_id,
             "n_loaded": n_accepted,
             "n_accepted": n_accepted,
@@ -152,15 +152,10 @@ def number_accepted(checked: DataFrame, order: Sequence[Column | str], first_id:
     return number_rows(checked, [F.expr(REJECTED), *order], "rating_id", first_id, **measures)
 
 
-def unseen_lines(table: Table, lines: DataFrame, first_date: date, last_date: date) -> DataFrame:
-    """The distinct lines that ``table`` does not hold yet. Only commits that overlap the dates are read."""
-    overlapping = [
-        commit
-        for commit in table.current()
-        if "first_date" in commit.facts
-        and commit.facts["first_date"] <= last_date.isoformat()
-        and commit.facts["last_date"] >= first_date.isoformat()
-    ]
+def unseen_lines(table: Table, lines: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The distinct lines that ``table`` does not hold yet. Only commits that share one of their ``dates`` are read."""
+    wanted = {day.isoformat() for day in dates}
+    overlapping = [commit for commit in table.current() if wanted.intersection(commit.facts.get("dates", ()))]
     lines = distinct_lines(lines)
     return lines.join(table.read(overlapping, LINE_LINEAGE), LINE_KEY, "left_anti") if overlapping else lines
 
@@ -170,5 +165,5 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.col("file_date"))
 
 
-def _by_day(days: Sequence[date], values) -> dict[date, Any]:
+def _by_day(days: Sequence[date], values: Iterable[int]) -> dict[date, int]:
     return dict(zip(days, values, strict=True))

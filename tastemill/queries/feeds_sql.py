@@ -45,7 +45,8 @@ WITH {PREPARED}, lines AS (SELECT DISTINCT file_date, line_no, anime_id FROM cat
         unnest(['null_id', 'duplicate_id', 'null_name', 'long_name', 'long_genre', 'long_type', 'bad_episodes']) AS rule
     FROM (SELECT DISTINCT file_date FROM catalog_feed)
 )
-SELECT file_date, rule, count(faults.rule) AS violations FROM rules LEFT JOIN faults USING (file_date, rule) GROUP BY ALL
+SELECT file_date, rule, count(faults.rule) AS violations
+FROM rules LEFT JOIN faults USING (file_date, rule) GROUP BY ALL
 """
 
 REJECTED_RATINGS = """

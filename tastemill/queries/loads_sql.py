@@ -77,7 +77,7 @@ WITH {PREPARED}, {RATED_LINES}, records AS (
     SELECT *, CASE WHEN snapshot IS NOT NULL THEN day IN (SELECT file_date FROM prepared)
         ELSE day IN (SELECT file_date FROM ratings_feed WHERE anime_id IS NOT NULL) END AS has_rows
     FROM named
-), judged AS (
+), outcomes AS (
     SELECT *, CASE
         WHEN day IS NULL THEN 'ignored'
         WHEN NOT has_rows THEN 'empty'
@@ -88,12 +88,12 @@ WITH {PREPARED}, {RATED_LINES}, records AS (
     FROM filled f
 ), known AS (
     SELECT anime_id, min(turn) AS since FROM (
-        SELECT anime_id, turn FROM accepted JOIN judged ON snapshot = file_date AND outcome = 'applied'
+        SELECT anime_id, turn FROM accepted JOIN outcomes ON snapshot = file_date AND outcome = 'applied'
         UNION ALL SELECT anime_id, 0 FROM stored_catalog
     ) GROUP BY anime_id
 ), steps AS (
     SELECT snapshot AS file_date, row_number() OVER (ORDER BY turn) AS step
-    FROM judged WHERE outcome = 'applied' AND snapshot IS NOT NULL
+    FROM outcomes WHERE outcome = 'applied' AND snapshot IS NOT NULL
 ), listings AS (
     -- Within an unbroken run of listings, a title is live from its first accepted row on.
     SELECT *, step - row_number() OVER (PARTITION BY anime_id ORDER BY step) AS run FROM (
@@ -109,5 +109,5 @@ SELECT event_id, record_no, object_key, outcome, CASE
     WHEN snapshot IS NOT NULL THEN (SELECT count(*) FROM live WHERE file_date = day)
     ELSE (SELECT count(*) FROM rated_lines JOIN known USING (anime_id) WHERE file_date = day AND since < turn)
     END AS n_rows
-FROM judged
+FROM outcomes
 """

@@ -25,7 +25,8 @@ FROM (SELECT *, unnest(generate_series(1, bins))::INT AS bin FROM ranges) LEFT J
 CATEGORY_SHARES = f"""
 WITH {ACTIVE}, counts AS (
     SELECT variable, category, count(*) AS n, (SELECT count(*) FROM active) AS total
-    FROM (UNPIVOT active ON type, genre, episodes::VARCHAR INTO NAME variable VALUE category) GROUP BY variable, category
+    FROM (UNPIVOT active ON type, genre, episodes::VARCHAR INTO NAME variable VALUE category)
+    GROUP BY variable, category
 )
 SELECT variable, category, n, {hundredths_half_even("100 * n", "total")} AS pct FROM counts
 """

@@ -38,7 +38,8 @@ def profiles(ratings: str) -> str:
             // nullif(2 * count(*) FILTER (type = '{kind}'), 0)) / 100, 0) AS {column}"""
         for kind, column in zip(PROFILE_TYPES, PROFILE_COLUMNS, strict=True)
     )
-    return f"SELECT user_id, count(*) AS n_ratings, {means} FROM {ratings} WHERE type IN {PROFILE_TYPES} GROUP BY user_id"
+    return f"""
+        SELECT user_id, count(*) AS n_ratings, {means} FROM {ratings} WHERE type IN {PROFILE_TYPES} GROUP BY user_id"""
 
 
 def boxes(values: str, by: str, unit: int = 1) -> str:

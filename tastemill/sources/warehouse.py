@@ -82,6 +82,7 @@ class Table:
         return self._commits[-1].number
 
     def commit(self, version: int) -> Commit:
+        """The commit with this number, which :meth:`read` takes to give an earlier version."""
         return self._all_commits()[version - 1]
 
     def find(self, label: str) -> Commit | None:
@@ -123,6 +124,7 @@ class Table:
         return self
 
     def drop(self) -> None:
+        """Make the table cease to exist. Its files stay where they are."""
         if self.exists():
             self._commit("drop", None, None, None, {})
 

@@ -16,16 +16,20 @@ from tastemill.operators.kmeans.centroids import Centroids
 from tastemill.operators.ranking import last_per_key
 from tastemill.operators.ratings import active_ratings
 from tastemill.operators.user_profiles import add_totals, profile_columns, type_totals
+from tastemill.plans.staging import unseen_lines
 from tastemill.sources.drops import RATINGS
 from tastemill.sources.warehouse import Table, Warehouse
-from tastemill.streaming.ingest import new_lines
+from tastemill.streaming.ingest import dates_in
 from tastemill.streaming.runner import run_stream
 
 REVISIONS_BEFORE_COMPACTION = 16
 
 
 def follow_user_profiles(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``user_profiles`` current, starting from the ratings stored when it is first run."""
+    """Keep ``user_profiles`` current, starting from the ratings stored when it is first run.
+
+    The stream must bring only lines that are not among those. Read the table with :func:`current_users`.
+    """
     return _follow_users(warehouse, "user_profiles", lines, every, lambda profiles: profiles)
 
 
@@ -98,9 +102,8 @@ def _follow(
     log = warehouse[f"{name}_lines"].create_if_absent(f"file_date date, {RATINGS.line_schema}")
 
     def handle(batch: DataFrame, _: int) -> None:
-        fresh, dates = new_lines(log, batch)
-        if fresh is not None:
-            log.append(fresh, **dates)
+        if dates := dates_in(batch):
+            log.append(unseen_lines(log, batch, dates), dates=dates)
         taken_in = warehouse[name].fact("logged", 0)
         if pending := [commit for commit in log.current() if commit.number > taken_in and commit.facts.get("n_rows")]:
             update(log.read(pending), pending[-1].number)

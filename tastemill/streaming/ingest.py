@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tastemill.operators.ratings import LINE_KEY, check_ratings
 from tastemill.plans.loads import append_ratings, load_in_order
 from tastemill.plans.staging import unseen_lines
 from tastemill.sources.drops import ISO_DATE, RATINGS, SYNOPSES, Drop, Feed
-from tastemill.sources.warehouse import Table, Warehouse
+from tastemill.sources.warehouse import Warehouse
 from tastemill.streaming.runner import file_stream, run_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -61,27 +62,24 @@ def rating_line_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return lines.select(file_date.alias("file_date"), "*").where("file_date IS NOT NULL")
 
 
-def new_lines(table: Table, batch: DataFrame) -> tuple[DataFrame | None, dict]:
-    """The lines of a batch that ``table`` lacks, and the date range to record with them.
+def dates_in(batch: DataFrame) -> list[date]:
+    """The calendar days that the lines of a batch belong to."""
+    return batch.agg(F.collect_set("file_date")).first()[0]
+
+
+def ingest_rating_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append each accepted line of a stream exactly once, checked against the catalog as it then stands.
 
     The written table is the memory of what has been seen. Unlike a state store it needs no watermark, so a
     line may come again, or for the first time, however late.
     """
-    dates = batch.selectExpr("min(file_date) AS first_date", "max(file_date) AS last_date").first()
-    return (unseen_lines(table, batch, *dates) if dates.first_date else None), dates.asDict()
-
-
-def ingest_rating_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each accepted line of a stream exactly once, checked against the catalog as it then stands."""
     ratings = warehouse["ratings"]
 
     def append(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"stream {stream_id} batch {batch_id}"
-        if ratings.find(label):
-            return
-        fresh, dates = new_lines(ratings, batch)
-        if fresh is not None:
-            append_ratings(warehouse, check_ratings(fresh, warehouse["catalog"].read()), LINE_KEY, label, **dates)
+        if not ratings.find(label) and (dates := dates_in(batch)):
+            checked = check_ratings(unseen_lines(ratings, batch, dates), warehouse["catalog"].read())
+            append_ratings(warehouse, checked, LINE_KEY, label, dates=dates)
 
     return run_stream(lines, append, ratings, "lines", every)

@@ -61,13 +61,14 @@ def test_cluster_lists_start_from_a_liked_title_and_may_be_short(frame):
     ratings = frame([(i, *rating) for i, rating in enumerate(given)], RATINGS_TABLE.schema)
     requests = [(1, 1, 10, 6), (2, 1, 2, 6), (3, 1, 10, 10), (4, 2, 10, 6), (5, 3, 10, 6), (6, 99, 10, 6)]
     drawn = rows_of(lists.same_cluster_lists(lists.Asks.from_requests(frame(requests, REQUESTS)), ratings, clusters))
-    assert [row[:5] for row in drawn] == [(ask, 1, place, 0, 1) for ask, n in [(1, 4), (2, 2)] for place in range(1, n + 1)]
+    lengths = {1: 4, 2: 2}
+    assert [row[:5] for row in drawn] == [(ask, 1, i + 1, 0, 1) for ask in lengths for i in range(lengths[ask])]
     assert {row[5] for row in drawn} == {2, 3, 4, 5}
 
 
-def test_cluster_draws_are_even_and_repeatable(spark, frame):
+def test_cluster_draws_are_even_and_repeatable(frame):
     clusters = frame([(title, title // 10) for title in range(20)], CLUSTERS)
-    ratings = spark.range(1200).selectExpr("id AS rating_id", "id div 2 AS user_id", "id % 2 * 10 AS anime_id", "8 AS rating")
+    ratings = frame([(i, i // 2, i % 2 * 10, 8) for i in range(1200)], RATINGS_TABLE.schema)
 
     def drawn(given, seed: int) -> list[tuple]:
         return rows_of(lists.same_cluster_lists(lists.Asks.for_users(given, n=3), given, clusters, seed))

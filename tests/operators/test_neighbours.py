@@ -83,7 +83,7 @@ def test_no_block_receives_more_than_its_limit(pairs):
     limits = LIMITS["a hub cut by class"]
     index = NeighbourIndex.build(pairs, limits=limits)
     anywhere = ("bigint(NULL) AS via", "double(NULL) AS rating", "bigint(NULL) AS degree")
-    plan = BlockPlan.of(index, index.subjects.where("subject < 60").selectExpr("subject", *anywhere), k=3)
+    plan = BlockPlan.of(index, index.subjects.selectExpr("subject", *anywhere), k=3)
     received = plan.run(lambda _, lists: pa.table({"n": [len(pc.list_flatten(lists["raters"]))]}), "n bigint")
     sizes = [block.n for block in received.collect()]
     assert len(sizes) > 4

@@ -35,7 +35,8 @@ def test_a_profile_covers_undeleted_titles_of_the_exact_types(frame, catalog):
 
 
 def test_any_table_can_be_read_as_ratings(frame):
-    rows = frame([(7, 2, 3.5), (7, 2, 3.5), (5, 1, 1.0), (None, 1, 2.0), (5, 2, None)], "who int, what int, stars double")
+    given = [(7, 2, 3.5), (7, 2, 3.5), (5, 1, 1.0), (None, 1, 2.0), (5, 2, None)]
+    rows = frame(given, "who int, what int, stars double")
     assert rows_of(ratings.as_ratings(rows, "who", "what", "stars")) == [(1, 5, 1, 1.0), (2, 7, 2, 3.5), (3, 7, 2, 3.5)]
 
 

@@ -1,17 +1,23 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators.skew import every_lane, lane_count, lane_of, lookup
 from tests.support import rows_of
 
 
-def test_a_lookup_keeps_the_columns_in_order_and_matches_null_keys(frame):
-    rows = frame([("a", 1), ("b", None), ("c", 3)], "name string, key int")
-    values = frame([(1, "one"), (None, "none")], "key int, value string")
-    assert rows_of(lookup(rows, values, "key", "left")) == [("a", 1, "one"), ("b", None, "none"), ("c", 3, None)]
-    assert rows_of(lookup(rows, values, "key", "left_anti")) == [("c", 3)]
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+@pytest.mark.parametrize(("match_nulls", "for_null"), [(False, None), (True, "none")])
+def test_a_lookup_keeps_the_columns_in_order_and_matches_nulls_only_if_asked(frame, key_type, match_nulls, for_null):
+    rows = frame([("a", -(2**63)), ("b", None), ("c", 3)], "name string, key bigint")
+    values = frame([(-(2**63), "least"), (None, "none")], "key bigint, value string")
+    rows, values = (side.withColumn("key", F.col("key").cast(key_type)) for side in (rows, values))
+    joined = lookup(rows, values, "key", "left", match_nulls)
+    assert joined.columns == ["name", "key", "value"]
+    assert rows_of(joined, "name", "value") == [("a", "least"), ("b", for_null), ("c", None)]
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys, key_type):
     session = spark.newSession()
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -21,7 +27,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
     }
     for name, value in settings.items():
         session.conf.set(name, value)
-    rows = session.range(0, 60_000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key")
+    key = f"{key_type}(IF(id % 3 = 0, 0, id % 500)) AS key"
+    rows = session.range(0, 60_000, numPartitions=6).selectExpr("id", key)
     joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
     assert len(joined.collect()) == 500
     joined.explain()

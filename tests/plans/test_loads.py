@@ -66,7 +66,8 @@ def test_a_load_resumes_after_a_stop(spark, warehouse, drops, table, day):
     deliver_three_days(drops)
     with stopped_at(lambda name, label: name == table and str(may(day)) in label):
         loads.load_drops(warehouse, drops.path)
-    assert rows_of(warehouse["catalog"].read(), "anime_id", "name", "deleted") == [(1, "stored", True), (2, "day 1", False)]
+    after_first_day = rows_of(warehouse["catalog"].read(), "anime_id", "name", "deleted")
+    assert after_first_day == [(1, "stored", True), (2, "day 1", False)]
     restarted = Warehouse(spark, warehouse.location)
     loads.load_drops(restarted, drops.path)
     assert_three_days_loaded(restarted)

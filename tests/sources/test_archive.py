@@ -20,7 +20,7 @@ def random_file(draw: random.Random) -> str:
     text, line_end = io.StringIO(), draw.choice(["\n", "\r\n"])
     quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows([header, *records])
-    return draw.choice(["", "﻿", line_end]) + text.getvalue().removesuffix(draw.choice(["", line_end]))
+    return draw.choice(["", "\ufeff", line_end]) + text.getvalue().removesuffix(draw.choice(["", line_end]))
 
 
 def test_random_files_parse_as_python_parses_them(frame):
@@ -47,7 +47,7 @@ def test_each_fault_has_its_reason(frame):
         "a/anime_with_synopsis_2024-05-01.csv": synopses,
         "b/anime_with_synopsis_2024-05-01.csv": synopses,
         "b/anime_2024-05-01.csv": "anime_id,Name\n",
-        "c/ratings_2024-05-01.csv": "﻿\n",
+        "c/ratings_2024-05-01.csv": "\ufeff\n",
         "d/ratings_2024-05-01.csv": "user_id,anime_id,rating\n1,2,3\n1,2,3,4\n",
         "d/notes.txt": "not a drop",
     }

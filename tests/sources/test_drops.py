@@ -10,7 +10,10 @@ from tests.support import rows_of, write_csv
 MONDAY, TUESDAY = date(2024, 5, 6), date(2024, 5, 7)
 
 # Made up for the test: text that CSV readers and writers tend to damage.
-AWKWARD = ['"', '""a', "a,b", "a\nb", "a\r\nb", "a\rb", "end\r", "\n", "\\", '\\"', "  ", "#", "NA", "é😀\t", "x" * 50_000]
+AWKWARD = [
+    *('"', '""a', "a,b", "\\", '\\"', "  ", "#", "NA", "x" * 50_000),
+    *("a\nb", "a\r\nb", "a\rb", "end\r", "\n", "é😀\t", "\0", "a\0b", "\ufeffa", "a\x85b\u2028c"),
+]
 
 
 @pytest.mark.parametrize(
@@ -36,7 +39,7 @@ def test_the_sibling_lies_in_the_same_folder():
 
 def test_each_file_is_read_by_its_own_header_and_numbered_from_one(spark, tmp_path):
     bodies = {
-        MONDAY: '﻿"rating",note,user_id,anime_id\r\n8.0,x,1,2\r\n\r\nten,x,NA,3\r\n7',
+        MONDAY: '\ufeff"rating",note,user_id,anime_id\r\n8.0,x,1,2\r\n\r\nten,x,NA,3\r\n7',
         TUESDAY: "user_id,anime_id,rating\n4,5,-1\n",
         date(2024, 5, 8): "user_id,anime_id,rating\n6,7,8\n",
         date(2024, 5, 9): "",

@@ -1,6 +1,7 @@
 """The commands, run in the order of a first week: from undated CSV files to recommendations."""
 
 import json
+import re
 
 import pytest
 
@@ -81,3 +82,18 @@ def test_from_topics_to_both_lists(run, warehouse):
     assert run("recommend", "--users", 0, "--length", 2, "--threshold", 2.5) == 0
     answers = warehouse["recommendations"].read().where("coalesce(rating, 3) BETWEEN 2.5 AND 5")
     assert rows_of(answers, "strategy", "place") == [("cluster", 1), ("cluster", 2), ("scored", 1), ("scored", 2)]
+
+
+def test_the_nightly_refresh_and_lists_for_everyone(run, warehouse, folder):
+    assert run("refresh", folder / "in" / "drops", "--users", 0, "--factors", 2, "--iterations", 3) == 0
+    assert warehouse["recommendations"].read().where("strategy = 'scored' AND rating >= 6").count() > 0
+    assert run("recommend-all", "--length", 1, "--threshold", 1) == 0
+    assert warehouse["user_recommendations"].read().count() == 150
+
+
+def test_an_archive_folder_is_backfilled_and_passes_the_audit(run, warehouse, folder, capsys):
+    write_csv(folder / "archive" / "lot 1" / "ratings_2020-01-01.csv", ["rating", "anime_id", "user_id"], [(8, 59, -5)])
+    assert run("backfill", folder / "archive") == 0
+    assert rows_of(warehouse["ratings"].read().where("user_id = -5"), "anime_id", "rating") == [(59, 8)]
+    assert run("audit") == 0
+    assert len(re.findall(r"(true|false)\| +0\|", capsys.readouterr().out)) == 9
