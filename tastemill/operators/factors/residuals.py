@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.factors.biases import fit_biases
 from tastemill.operators.ranking import number_rows
 from tastemill.operators.skew import every_lane, lane_count, lane_of, lookup
-from tastemill.runtime import task_count
+from tastemill.runtime import materialize, task_count
 
 KIND_KEYS = {"user": "user_id", "title": "anime_id"}
 
@@ -53,7 +53,8 @@ class Residuals:
             terms = of_kind.selectExpr(*on, f"int(node) AS {kind}_node", f"bias AS {kind}_bias")
             rows = lookup(rows, terms, on).drop("lane")
         residual = f"float(rating - {biases.global_mean!r}D - user_bias - title_bias) AS residual"
-        rows = rows.selectExpr("user_node", "title_node", residual)
+        # ALS evaluates its input more than once, and would repeat the joins each time.
+        rows = materialize(rows.selectExpr("user_node", "title_node", residual))
         return cls(rows, nodes, regularisation, biases.global_mean, biases.n_ratings, salted)
 
     def factorise(self, n_factors: int, n_iterations: int, seed: int) -> DataFrame:
