@@ -7,14 +7,16 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
 
-from tastemill.cli.options import add_command, add_seed, add_stop_words, stop_words
+from tastemill.cli.options import add_command, add_seed, add_stop_words, add_stream, stop_words
 from tastemill.operators.corpus import SYNOPSIS_STOP_WORDS, word_frequencies
 from tastemill.operators.features import coded, with_codes
 from tastemill.operators.kmeans.fitting import elbow_scores
 from tastemill.plans import clustering
 from tastemill.plans.profiling import ACTIVE_RATINGS, RATINGS_PROFILE, ProfileSpec, publish_profile
-from tastemill.plans.topics import build_topics, save_topic_model
+from tastemill.plans.topics import build_topics, load_topic_model, save_topic_model
 from tastemill.sources.warehouse import Warehouse
+from tastemill.streaming import aggregates
+from tastemill.streaming.ingest import rating_line_stream
 
 
 def add_commands(commands) -> None:
@@ -38,6 +40,15 @@ def add_commands(commands) -> None:
     parser.add_argument("--extra-stop-words", nargs="*", default=SYNOPSIS_STOP_WORDS, metavar="WORD")
     add_seed(parser)
 
+    parser = add_command(commands, weigh_texts)
+    _add_texts(parser)
+    parser.add_argument("--into", metavar="TABLE", required=True)
+
+    parser = add_command(commands, follow)
+    parser.add_argument("what", choices=("profiles", "segments", "distribution"))
+    parser.add_argument("--k", type=int, default=4, help="which published segmentation to follow")
+    add_stream(parser)
+
     parser = add_command(commands, segment_users)
     parser.add_argument("--k", type=int, nargs="+", default=(6, 5, 4))
     add_seed(parser)
@@ -85,6 +96,25 @@ def topics(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse[f"{args.column}_topic_terms"].read().orderBy("place", "topic")
 
 
+def weigh_texts(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Publish topic weights for other texts from the model learned last, without retraining."""
+    model = load_topic_model(warehouse, stop_words(warehouse.spark, args), args.column)
+    return warehouse.publish(args.into, model.infer(warehouse.sql(args.select)))
+
+
+def follow(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep the users' profiles, their segments or the daily rating distribution current as rating lines land."""
+    lines = rating_line_stream(warehouse.spark, args.folder)
+    if args.what == "profiles":
+        query = aggregates.follow_user_profiles(warehouse, lines, args.every)
+    elif args.what == "segments":
+        centroids = clustering.published_segmentation(warehouse, args.k)
+        query = aggregates.follow_user_segments(warehouse, lines, centroids, args.every)
+    else:
+        query = aggregates.follow_rating_distribution(warehouse, lines, args.every)
+    query.awaitTermination()
+
+
 def segment_users(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Segment the users by their mean rating of each title type."""
     clustering.segment_users(warehouse, warehouse["ratings"].read(), warehouse["catalog"].read(), args.k, args.seed)

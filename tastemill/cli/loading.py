@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tastemill.cli.options import add_command, add_seed
+from tastemill.cli.options import add_command, add_seed, add_stream
 from tastemill.operators.feed_reports import warehouse_audit
 from tastemill.plans import loads, notifications
 from tastemill.plans.backfill import backfill_ratings
@@ -19,7 +19,7 @@ from tastemill.runtime import small_frame
 from tastemill.sources.archive import read_archive
 from tastemill.sources.drops import Drop
 from tastemill.sources.warehouse import Warehouse
-from tastemill.streaming.ingest import watch_drops
+from tastemill.streaming.ingest import ingest_rating_lines, rating_line_stream, watch_drops
 
 OUTCOME_SCHEMA = "file string, outcome string, n_rows bigint"
 
@@ -37,9 +37,8 @@ def add_commands(commands) -> None:
     parser.add_argument("event", type=Path, help="a local file with the notification's JSON")
     parser.add_argument("--root", default="s3a://", help="what to put before <bucket>/<key>")
 
-    parser = add_command(commands, watch)
-    parser.add_argument("folder")
-    parser.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: load what is there and stop)")
+    add_stream(add_command(commands, watch))
+    add_stream(add_command(commands, ingest))
 
     add_command(commands, backfill).add_argument("folder")
 
@@ -85,6 +84,11 @@ def watch(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return loads.loaded_files(warehouse)
 
 
+def ingest(warehouse: Warehouse, args: Namespace) -> None:
+    """Append rating lines once each, from a supplier that delivers a day in pieces and may repeat lines."""
+    ingest_rating_lines(warehouse, rating_line_stream(warehouse.spark, args.folder), args.every).awaitTermination()
+
+
 def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Append the ratings of all archived files under a folder that were not read before."""
     n_appended = backfill_ratings(warehouse, read_archive(warehouse.spark, args.folder))

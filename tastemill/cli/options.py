@@ -24,6 +24,11 @@ def add_seed(parser: ArgumentParser) -> None:
     parser.add_argument("--seed", type=int, default=0, help="the same seed and data give the same result")
 
 
+def add_stream(parser: ArgumentParser) -> None:
+    parser.add_argument("folder", help="where the files land")
+    parser.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: take what is there and stop)")
+
+
 def add_stop_words(parser: ArgumentParser) -> None:
     parser.add_argument("--stop-words", metavar="PARQUET", help="a table with the column word (default: English)")
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.cli.options import add_command, add_seed, add_stop_words, stop_words
+from tastemill.cli.options import add_command, add_seed, add_stop_words, add_stream, stop_words
 from tastemill.operators.factors.model import FactorSettings
 from tastemill.operators.lists import DEFAULT_LENGTH, DEFAULT_THRESHOLD
 from tastemill.operators.neighbours.model import NeighbourSettings
@@ -14,7 +15,7 @@ from tastemill.operators.neighbours.similarity import ALL_MEASURES
 from tastemill.operators.ratings import RATING_SCALE, as_ratings
 from tastemill.operators.sampling import sample_exactly
 from tastemill.operators.tuning import FactorGrid, NeighbourGrid, Settings
-from tastemill.plans.model_selection import select_recommender, validate_recommender
+from tastemill.plans.model_selection import chosen_settings, select_recommender, validate_recommender
 from tastemill.plans.profiling import ACTIVE_RATINGS
 from tastemill.plans.recommendations import answer_requests, recommend_to_all
 from tastemill.plans.refresh import refresh_from_drops
@@ -55,9 +56,7 @@ def add_commands(commands) -> None:
 
     _add_list_settings(add_command(commands, recommend_all))
 
-    parser = add_command(commands, serve)
-    parser.add_argument("folder")
-    parser.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: answer what is there, stop)")
+    add_stream(add_command(commands, serve))
 
     parser = add_command(commands, refresh)
     parser.add_argument("folder", help="where the drops lie")
@@ -77,12 +76,13 @@ def select_model(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def validate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Cross-validate one model: each fold's error, fit time and test time."""
-    return validate_recommender(_ratings(warehouse, args), _settings(args), args.folds, args.seed)
+    return validate_recommender(_ratings(warehouse, args), _settings(warehouse, args), args.folds, args.seed)
 
 
 def train(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Train a model, report its held-out error and keep it for serving."""
-    train_recommender(warehouse, _ratings(warehouse, args), _settings(args), args.test_share, args.seed, args.refit)
+    ratings, settings = _ratings(warehouse, args), _settings(warehouse, args)
+    train_recommender(warehouse, ratings, settings, args.test_share, args.seed, args.refit)
     return warehouse[f"{MODEL_TABLE}_error"].read()
 
 
@@ -105,8 +105,8 @@ def serve(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load new drops, relearn topics, clusters and the recommender, and answer requests."""
-    inputs = stop_words(warehouse.spark, args), _requests(warehouse.spark, args)
-    return _in_list_order(refresh_from_drops(warehouse, args.folder, *inputs, _settings(args), args.seed))
+    inputs = stop_words(warehouse.spark, args), _requests(warehouse.spark, args), _settings(warehouse, args)
+    return _in_list_order(refresh_from_drops(warehouse, args.folder, *inputs, args.seed))
 
 
 def _add_ratings(parser: ArgumentParser) -> None:
@@ -122,7 +122,8 @@ def _ratings(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _add_model(parser: ArgumentParser) -> None:
-    parser.add_argument("--model", choices=("mf", "knn"), default="mf", help="matrix factorisation or neighbours")
+    models = "matrix factorisation, neighbours, or the model and settings that select-model chose"
+    parser.add_argument("--model", choices=("mf", "knn", "chosen"), default="mf", help=models)
     parser.add_argument("--factors", type=int, default=FactorSettings.n_factors)
     parser.add_argument("--regularisation", type=float, default=FactorSettings.regularisation)
     parser.add_argument("--iterations", type=int, default=FactorSettings.n_iterations)
@@ -132,7 +133,10 @@ def _add_model(parser: ArgumentParser) -> None:
     add_seed(parser)
 
 
-def _settings(args: Namespace) -> Settings:
+def _settings(warehouse: Warehouse, args: Namespace) -> Settings:
+    if args.model == "chosen":
+        chosen = chosen_settings(warehouse["model_selection"].read(), not args.title_based)
+        return replace(chosen, scale=tuple(args.scale))
     if args.model == "knn":
         return NeighbourSettings(args.neighbours, args.measure, not args.title_based, scale=tuple(args.scale))
     return FactorSettings(args.factors, args.regularisation, args.iterations, args.seed, tuple(args.scale))

@@ -1,4 +1,8 @@
-"""Reports on what the feeds hold and what loading them would do. None of them changes anything."""
+"""Reports on what the feeds hold and what loading them would do. None of them changes anything.
+
+Where ratings are joined to a few selected titles, those are stored first. Spark then knows their size and can
+broadcast them, instead of shuffling all ratings to find out.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from tastemill.operators.catalog import SNAPSHOT_KEY, SYNOPSIS_PLACEHOLDER, prep
 from tastemill.operators.constraints import CATALOG_TABLE, count_repeated, count_rules
 from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE, check_ratings, distinct_lines, rated_lines
 from tastemill.operators.skew import lookup
+from tastemill.runtime import materialize
 
 # Findings of the audit that a database would let through.
 ODDITIES = ("off_scale_rating", "repeated_pair", "hidden_rating")
@@ -111,7 +116,7 @@ def synopsis_coverage(catalog_lines: DataFrame, synopsis_lines: DataFrame) -> Da
 def early_ratings(rating_lines: DataFrame, catalog_lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid ratings that a day-by-day load drops because their title is first listed later."""
     unstored = lookup(catalog_lines.where("anime_id IS NOT NULL"), stored.select("anime_id"), "anime_id", "left_anti")
-    new_titles = unstored.groupBy("anime_id").agg(F.expr("min(file_date) AS first_listed"))
+    new_titles = materialize(unstored.groupBy("anime_id").agg(F.expr("min(file_date) AS first_listed")))
     early = lookup(rating_lines, new_titles, "anime_id").where("first_listed > file_date")
     return rated_lines(early).withColumn("days_early", F.datediff("first_listed", "file_date"))
 
@@ -120,7 +125,7 @@ def soft_delete_impact(catalog_lines: DataFrame, stored: DataFrame, ratings: Dat
     """The stored titles that the newest snapshot hides or restores, with the ratings and users affected."""
     newest_day = catalog_lines.where("anime_id IS NOT NULL").agg(F.max("file_date")).first()[0]
     newest = listed_titles(catalog_lines.where(F.col("file_date") == F.lit(newest_day)))
-    changed = (
+    changed = materialize(
         stored.where(F.lit(newest_day is not None))
         .join(newest, "anime_id", "left")
         .where("deleted = (file_date IS NOT NULL)")

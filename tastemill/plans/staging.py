@@ -75,10 +75,11 @@ def stage_snapshots(warehouse: Warehouse, snapshots: CheckedSnapshots, days: Seq
     versions = merge_snapshots(catalog.read(extra_columns=CATALOG_LINEAGE), snapshots.rows, days)
     n_live = counts_per_day(days, "NOT deleted", "snapshot_date")
     rejected = snapshots.rows.where(REJECTED).where(F.col("file_date").isin(*days))
-    (written, counts), (quarantined, _) = side_by_side(
+    n_rejected = sum(snapshots.n_rejected[day] for day in days)
+    (written, counts), quarantined = side_by_side(
         warehouse.spark,
         lambda: catalog.write_parts(versions, "snapshot_date", n_live=n_live),
-        lambda: warehouse["catalog_quarantine"].write_parts(_with_day(rejected), "day"),
+        lambda: _write_per_day(warehouse["catalog_quarantine"], rejected, n_rejected),
     )
     declared, staged = StructType.fromDDL(CATALOG_TABLE.schema), {}
     for day, n_titles in _by_day(days, counts["n_live"]).items():
@@ -120,10 +121,10 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
     )
     accepted = numbered.where(ACCEPTED).select(*RATINGS_TABLE.names, *LINE_KEY)
     rejected = numbered.where(REJECTED).drop("rating_id")
-    (written, _), (quarantined, _) = side_by_side(
+    written, quarantined = side_by_side(
         warehouse.spark,
-        lambda: ratings.write_parts(_with_day(accepted), "day"),
-        lambda: warehouse["ratings_quarantine"].write_parts(_with_day(rejected), "day"),
+        lambda: _write_per_day(ratings, accepted, sum(counts["accepted"])),
+        lambda: _write_per_day(warehouse["ratings_quarantine"], rejected, sum(counts["rejected"])),
     )
     staged = {}
     for turn, day in enumerate(days):
@@ -160,9 +161,9 @@ def unseen_lines(table: Table, lines: DataFrame, dates: Sequence[date]) -> DataF
     return lines.join(table.read(overlapping, LINE_LINEAGE), LINE_KEY, "left_anti") if overlapping else lines
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    """A copy of ``file_date`` to split the write by, so that the column itself stays in the files."""
-    return rows.withColumn("day", F.col("file_date"))
+def _write_per_day(table: Table, rows: DataFrame, n_rows: int) -> dict[str, Written]:
+    """The write is split by a copy of ``file_date``, so that the column itself stays in the files."""
+    return table.write_parts(rows.withColumn("day", F.col("file_date")), "day")[0] if n_rows else {}
 
 
 def _by_day(days: Sequence[date], values: Iterable[int]) -> dict[date, int]:

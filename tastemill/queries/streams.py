@@ -39,7 +39,7 @@ def stream_user_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's type profile, started from the stored ratings and updated as the feed's files arrive."""
     warehouse = stored_warehouse(spark, folder)
     follow_user_profiles(warehouse, replayed_ratings(spark, folder))
-    return current_users(warehouse["user_profiles"]).select("user_id", "n_ratings", *PROFILE_COLUMNS)
+    return current_users(warehouse["user_profile_revisions"]).select("user_id", "n_ratings", *PROFILE_COLUMNS)
 
 
 def stream_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:

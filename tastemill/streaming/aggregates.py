@@ -1,7 +1,10 @@
 """Tables that follow a stream of rating lines: user profiles, user segments and rating distributions.
 
 Each batch first logs the lines not seen before. The table then takes in whatever the log holds beyond the
-point recorded in its own last commit. A stop or a replay at any moment thus counts no line twice or never.
+point recorded in its own last commit. A stop or a replay at any moment thus counts every line exactly once.
+
+The tables of users are too large to rewrite for each batch. They gain a new ``revision`` of each user that a batch
+touches, and :func:`current_users` gives the latest.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from tastemill.operators.ranking import last_per_key
 from tastemill.operators.ratings import active_ratings
 from tastemill.operators.user_profiles import add_totals, profile_columns, type_totals
 from tastemill.plans.staging import unseen_lines
+from tastemill.runtime import materialize
 from tastemill.sources.drops import RATINGS
 from tastemill.sources.warehouse import Table, Warehouse
 from tastemill.streaming.ingest import dates_in
@@ -26,24 +30,24 @@ REVISIONS_BEFORE_COMPACTION = 16
 
 
 def follow_user_profiles(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``user_profiles`` current, starting from the ratings stored when it is first run.
+    """Keep every user's type profile current in ``user_profile_revisions``.
 
-    The stream must bring only lines that are not among those. Read the table with :func:`current_users`.
+    It starts from the ratings stored when it is first run, so the stream must bring only lines that are not among them.
     """
-    return _follow_users(warehouse, "user_profiles", lines, every, lambda profiles: profiles)
+    return _follow_users(warehouse, "user_profile_revisions", lines, every, lambda profiles: profiles)
 
 
 def follow_user_segments(
     warehouse: Warehouse, lines: DataFrame, centroids: Centroids, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``user_segment_moves`` current: each user's ``cluster``, and the ``previous_cluster`` they started in."""
+    """Keep each user's present ``cluster`` and initial ``previous_cluster`` in ``user_segment_revisions``."""
 
     def assign(profiles: DataFrame) -> DataFrame:
         assigned = centroids.assign(profiles).drop("distance")
         is_first_run = "previous_cluster" not in profiles.columns
         return assigned.withColumn("previous_cluster", F.col("cluster")) if is_first_run else assigned
 
-    return _follow_users(warehouse, "user_segment_moves", lines, every, assign, carry=["previous_cluster"])
+    return _follow_users(warehouse, "user_segment_revisions", lines, every, assign, carry=["previous_cluster"])
 
 
 def current_users(table: Table) -> DataFrame:
@@ -87,7 +91,7 @@ def _follow_users(
         table.replace(revised(type_totals(warehouse["ratings"].read(), warehouse["catalog"].read()), 0))
 
     def update(pending: DataFrame, logged: int) -> None:
-        arrived = type_totals(pending, warehouse["catalog"].read())
+        arrived = materialize(type_totals(pending, warehouse["catalog"].read()))
         earlier = last_per_key(table.read().join(arrived, "user_id", "left_semi"), ["user_id"], "revision")
         table.append(revised(add_totals(earlier, arrived, carry), logged), logged=logged)
         if len(table.current()) > REVISIONS_BEFORE_COMPACTION:

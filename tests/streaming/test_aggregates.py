@@ -12,14 +12,14 @@ def test_profiles_count_each_line_once_across_stops_and_compaction(warehouse, dr
     aggregates.follow_user_profiles(warehouse, lines())
     drops.rating_piece(2, (1, 1, 1, 9), (6, 1, 1, 9))
     drops.rating_piece(1, (1, 2, 1, 10))
-    with stopped_at(lambda table, _: table == "user_profiles"):
+    with stopped_at(lambda table, _: table == "user_profile_revisions"):
         aggregates.follow_user_profiles(warehouse, lines())
     aggregates.follow_user_profiles(warehouse, lines())
 
-    profiles = aggregates.current_users(warehouse["user_profiles"])
+    profiles = aggregates.current_users(warehouse["user_profile_revisions"])
     columns = ("user_id", "n_ratings", "avg_tv_rating", "avg_movie_rating")
     assert rows_of(profiles, *columns) == [(1, 3, 7.33, 0), (2, 2, 10, 7)]
-    assert len(warehouse["user_profiles"].current()) == 2
+    assert len(warehouse["user_profile_revisions"].current()) == 2
 
 
 def test_users_move_between_segments_and_remember_where_they_started(warehouse, drops, lines):
@@ -27,7 +27,7 @@ def test_users_move_between_segments_and_remember_where_they_started(warehouse,
     drops.rating_piece(1, (1, 1, 2, 10), (2, 2, 1, 6))
     drops.rating_piece(1, (3, 1, 2, 8))
     aggregates.follow_user_segments(warehouse, lines(), centroids)
-    moves = aggregates.current_users(warehouse["user_segment_moves"])
+    moves = aggregates.current_users(warehouse["user_segment_revisions"])
     assert rows_of(moves, "user_id", "previous_cluster", "cluster") == [(1, 1, 2), (2, None, 1)]
 
 

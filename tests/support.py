@@ -34,8 +34,8 @@ def local_session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "OFF",
         "spark.driver.memory": "6g",
-        # Short runs finish sooner without the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
     }
     return SparkSession.getActiveSession() or get_session("local[4,2]", settings)
 
