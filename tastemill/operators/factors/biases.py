@@ -23,6 +23,15 @@ class Biases(NamedTuple):
     n_ratings: int
 
 
+def stored_by_user(ratings: DataFrame) -> DataFrame:
+    """Store ratings in the order that suits many sweeps.
+
+    Each user's rows then lie together, so they combine map-side into one. ``rating_id`` still parts a hot user.
+    """
+    ranges = ratings.repartitionByRange("user_id", "rating_id").sortWithinPartitions("user_id")
+    return materialize(ranges.select(*PAIR_KEY, "rating"))
+
+
 def fit_biases(ratings: DataFrame, regularisation: float = 0.08, n_sweeps: int = 10) -> Biases:
     """Alternately set every title's and every user's bias to its shrunken mean residual.
 

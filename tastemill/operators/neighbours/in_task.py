@@ -117,122 +117,160 @@ class _Shared(NamedTuple):
         return np.floor(formula(n_common, *sums) * BILLION + 0.5).astype(np.int64)
 
 
-class _Block:
-    """Askers and neighbours are numbered from 0, the neighbours in id order so that their numbers break ties."""
+class _Raters:
+    """A block's lists, laid end to end in the order of their vias.
 
-    def __init__(self, asks: pa.Table, lists: pa.Table, hubs: Sequence[int], k: int, measures: Sequence[str]):
-        self.k, self.measures = k, measures
-        hub_columns = [f"hub_{i}" for i in range(len(hubs))]
+    Each *entry* has a ``rating`` and a ``neighbour``. Neighbours are numbered from 0 in id order, so that their
+    numbers break ties, and have their ``ids``, ``means`` and ratings of the ``hubs`` under that number.
+    """
 
-        # The lists, laid end to end in the order of their vias.
+    def __init__(self, lists: pa.Table, hub_columns: Sequence[str]):
         lists = lists.sort_by("via")
-        raters = pa.Table.from_struct_array(pc.list_flatten(lists["raters"].combine_chunks()))
-        self.neighbour_ids, self.rater = np.unique(raters["subject"].to_numpy(), return_inverse=True)
-        self.their_rating = raters["rating"].to_numpy()
-        self.width = len(self.neighbour_ids)
-        any_entry = np.empty(self.width, dtype=np.int64)
-        any_entry[self.rater] = np.arange(len(raters))
-        neighbours = raters.take(any_entry)
-        self.their_mean, self.their_hubs = neighbours["mean"].to_numpy(), _matrix(neighbours, hub_columns)
+        self._vias = lists["via"].to_numpy()
+        self._bounds = np.append(0, np.cumsum(pc.list_value_length(lists["raters"]).to_numpy()))
+        entries = pa.Table.from_struct_array(pc.list_flatten(lists["raters"].combine_chunks()))
+        self.rating = entries["rating"].to_numpy()
+        self.ids, self.neighbour = np.unique(entries["subject"].to_numpy(), return_inverse=True)
+
+        any_entry = np.empty(len(self.ids), dtype=np.int64)
+        any_entry[self.neighbour] = np.arange(len(entries))
+        neighbours = entries.take(any_entry)
+        self.means, self.hubs = neighbours["mean"].to_numpy(), _matrix(neighbours, hub_columns)
         # For each opening, the rating of every neighbour who may answer it and NaN for the others.
-        self.eligible = np.vstack([self.their_hubs, np.zeros(self.width)])
+        self.by_opening = np.vstack([self.hubs, np.zeros(len(self.ids))])
+
+    def spans(self, vias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first entry of each via, and how many it has."""
+        start, stop = (self._bounds[np.searchsorted(self._vias, vias, side)] for side in ("left", "right"))
+        return start, stop - start
+
+
+class _Askers:
+    """A block's askers, numbered from 0.
+
+    They have ``ids``, ratings of the ``hubs``, ``own`` other ratings that together ``reach`` a number of entries,
+    and ``questions``.
+    """
 
+    def __init__(self, asks: pa.Table, hubs: Sequence[int], hub_columns: Sequence[str], raters: _Raters):
         # Askers who rated the hubs alike come together, so that they share a ranking of the hub members.
         asks = asks.sort_by([(name, "ascending") for name in (*hub_columns, "subject")])
-        subject, via = asks["subject"].to_numpy(), asks["via"].fill_null(0).to_numpy()
+        subject = asks["subject"].to_numpy()
         is_first = np.append(True, subject[1:] != subject[:-1])
-        self.asker_ids, self.our_hubs = subject[is_first], _matrix(asks, hub_columns)[:, is_first]
+        self.ids, self.hubs = subject[is_first], _matrix(asks, hub_columns)[:, is_first]
+
         opening = pc.index_in(asks["via"], pa.array([*hubs, None], pa.int64())).fill_null(CLOSED).to_numpy()
-        bounds = np.append(0, np.cumsum(pc.list_value_length(lists["raters"]).to_numpy()))
-        start, stop = (bounds[np.searchsorted(lists["via"].to_numpy(), via, side)] for side in ("left", "right"))
-        length = np.where(opening == CLOSED, stop - start, 0)
-        rows = _Rows(np.cumsum(is_first) - 1, asks["rating"].to_numpy(), start, length, opening)
+        start, length = raters.spans(asks["via"].fill_null(0).to_numpy())
+        rows = _Rows(np.cumsum(is_first) - 1, asks["rating"].to_numpy(), start, length * (opening == CLOSED), opening)
         asked = asks["asked"].to_numpy()
         self.own, self.questions, self.question_table = rows.take(~asked), rows.take(asked), asks.filter(asked)
-        self.reach = np.bincount(self.own.asker, self.own.length, len(self.asker_ids)).astype(np.int64)
+        self.reach = np.bincount(self.own.asker, self.own.length, len(self.ids)).astype(np.int64)
+
+
+class _Candidates(NamedTuple):
+    """All who could be among the nearest for a question, each with their rating of its via."""
+
+    question: np.ndarray
+    neighbour: np.ndarray
+    rating: np.ndarray
+
 
+class _Block:
+    """The search itself: list each question's candidates, sum up what they share with its asker, and keep the best."""
+
+    def __init__(self, asks: pa.Table, lists: pa.Table, hubs: Sequence[int], k: int, measures: Sequence[str]):
+        hub_columns = [f"hub_{i}" for i in range(len(hubs))]
+        self.raters = _Raters(lists, hub_columns)
+        self.askers = _Askers(asks, hubs, hub_columns, self.raters)
+        self.k, self.measures, self.width = k, measures, len(self.raters.ids)
+        self.ranked_by_hubs = lru_cache(maxsize=16)(self._ranked_by_hubs)
         # A reusable table with a cell for each of a few askers and each neighbour, which numbers their pairs.
-        self.askers_at_once = min(len(self.asker_ids), max(1, CELLS_AT_ONCE // (self.width + 1)))
+        self.askers_at_once = min(len(self.askers.ids), max(1, CELLS_AT_ONCE // (self.width + 1)))
         self.pair_in_cell = np.full(self.askers_at_once * self.width, -1, dtype=np.int32)
-        self.ranked_by_hubs = lru_cache(maxsize=16)(self._ranked_by_hubs)
 
     def search(self) -> Iterator[_Nearest]:
-        askers = np.arange(len(self.asker_ids))
-        work = self.reach + np.bincount(self.questions.asker, self.questions.length + self.k, len(askers))
-        turn = np.cumsum(work) // RATERS_AT_ONCE + askers // self.askers_at_once
-        for bounds in pairwise([*np.unique(turn, return_index=True)[1], len(askers)]):
-            own, asked = (slice(*np.searchsorted(rows.asker, bounds)) for rows in (self.own, self.questions))
-            yield from self._answer(self.own.take(own), self.questions.take(asked), self.question_table[asked])
+        own, questions, n_askers = self.askers.own, self.askers.questions, len(self.askers.ids)
+        work = self.askers.reach + np.bincount(questions.asker, questions.length + self.k, n_askers)
+        turn = np.cumsum(work) // RATERS_AT_ONCE + np.arange(n_askers) // self.askers_at_once
+        for bounds in pairwise([*np.unique(turn, return_index=True)[1], n_askers]):
+            rated, asked = (slice(*np.searchsorted(rows.asker, bounds)) for rows in (own, questions))
+            yield from self._answer(own.take(rated), questions.take(asked), self.askers.question_table[asked])
 
     def _answer(self, own: _Rows, questions: _Rows, question_table: pa.Table) -> Iterator[_Nearest]:
-        # A meeting is an own rating together with someone's rating of the same via.
+        # A meeting is an own rating together with an entry of the same via.
         own_row, entry = _expand(own.start, own.length)
-        question, neighbour, rating = self._candidates(questions, own.asker[own_row], self.rater[entry])
+        met = self.raters.neighbour[entry]
+        for_open = self._open_candidates(questions, own.asker[own_row], met)
+        question, neighbour, rating = map(np.append, for_open, self._closed_candidates(questions))
         asker = questions.asker[question]
 
-        # Candidates of the same asker and neighbour get the same pair number, and so do the meetings of the two.
-        candidate_cells = self._first_cell(questions.asker)[question] + neighbour
-        self.pair_in_cell[candidate_cells] = np.arange(len(question))
-        pair = self.pair_in_cell[candidate_cells]
-        meeting_pair = self.pair_in_cell[self._first_cell(own.asker)[own_row] + self.rater[entry]]
-        self.pair_in_cell[candidate_cells] = -1
-
+        pair, meeting_pair = self._number_pairs(
+            self._first_cell(questions.asker)[question] + neighbour, self._first_cell(own.asker)[own_row] + met
+        )
         wanted, distinct = np.flatnonzero(meeting_pair >= 0), np.flatnonzero(pair == np.arange(len(pair)))
-        off_hubs = _Shared(meeting_pair[wanted], own.rating[own_row[wanted]], self.their_rating[entry[wanted]])
+        off_hubs = _Shared(meeting_pair[wanted], own.rating[own_row[wanted]], self.raters.rating[entry[wanted]])
         on_hubs = _Shared.on_hubs(
-            distinct, self.our_hubs.take(asker[distinct], axis=1), self.their_hubs.take(neighbour[distinct], axis=1)
+            distinct, self.askers.hubs.take(asker[distinct], axis=1), self.raters.hubs.take(neighbour[distinct], axis=1)
         )
         shared = _Shared(*map(np.append, off_hubs, on_hubs))
         n_common = np.bincount(shared.pair, minlength=len(pair))[pair]
 
-        met = np.flatnonzero((n_common > 0) & (self.neighbour_ids[neighbour] != self.asker_ids[asker]))
+        alike = np.flatnonzero((n_common > 0) & (self.raters.ids[neighbour] != self.askers.ids[asker]))
         for measure in self.measures:
-            billionths = shared.billionths(measure, pair[met], n_common[met])
-            best, place = _first_k(question[met], billionths, neighbour[met], self.k)
-            chosen = met[best]
+            billionths = shared.billionths(measure, pair[alike], n_common[alike])
+            best, place = _first_k(question[alike], billionths, neighbour[alike], self.k)
+            chosen = alike[best]
             yield _Nearest(
                 question_table,
                 measure,
                 question[chosen],
                 place,
-                self.neighbour_ids[neighbour[chosen]],
+                self.raters.ids[neighbour[chosen]],
                 n_common[chosen],
                 billionths[best] / BILLION,
-                rating[chosen] - self.their_mean[neighbour[chosen]],
+                rating[chosen] - self.raters.means[neighbour[chosen]],
             )
 
-    def _first_cell(self, asker: np.ndarray) -> np.ndarray:
-        return asker % self.askers_at_once * self.width
+    def _closed_candidates(self, questions: _Rows) -> _Candidates:
+        """The raters of the via asked about."""
+        question, entry = _expand(questions.start, questions.length)
+        return _Candidates(question, self.raters.neighbour[entry], self.raters.rating[entry])
 
-    def _candidates(
-        self, questions: _Rows, met_by: np.ndarray, met: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The question, the neighbour and the neighbour's rating of the via, for all who could be among the nearest."""
-        is_open = np.flatnonzero(questions.opening != CLOSED)
-        askers = questions.asker[is_open]
-        row, meeting = _expand(np.searchsorted(met_by, askers), self.reach[askers])
+    def _open_candidates(self, questions: _Rows, met_by: np.ndarray, met: np.ndarray) -> _Candidates:
+        """All whom the asker meets, and so many of the best by hubs alone that k of them are left besides those."""
+        askers, is_open = self.askers, np.flatnonzero(questions.opening != CLOSED)
+        asking = questions.asker[is_open]
+        row, meeting = _expand(np.searchsorted(met_by, asking), askers.reach[asking])
         keys = [is_open[row] * self.width + met[meeting]]
-        for question in is_open[~np.isnan(self.our_hubs[:, askers]).all(axis=0)]:
+        for question in is_open[~np.isnan(askers.hubs[:, asking]).all(axis=0)]:
             asker = questions.asker[question]
             for measure in self.measures:
-                ranked = self.ranked_by_hubs(self.our_hubs[:, asker].tobytes(), questions.opening[question], measure)
-                keys.append(question * self.width + ranked[: self.reach[asker] + self.k + 1])
+                ranked = self.ranked_by_hubs(askers.hubs[:, asker].tobytes(), questions.opening[question], measure)
+                keys.append(question * self.width + ranked[: askers.reach[asker] + self.k + 1])
         keys = np.sort(np.concatenate(keys))
         question, neighbour = np.divmod(keys[np.diff(keys, prepend=-1) > 0], self.width)
-        rating = self.eligible[questions.opening[question], neighbour]
-        for_open = (column[~np.isnan(rating)] for column in (question, neighbour, rating))
-
-        closed, entry = _expand(questions.start, questions.length)
-        return tuple(map(np.append, for_open, (closed, self.rater[entry], self.their_rating[entry])))
+        rating = self.raters.by_opening[questions.opening[question], neighbour]
+        may_answer = np.flatnonzero(~np.isnan(rating))
+        return _Candidates(question[may_answer], neighbour[may_answer], rating[may_answer])
 
     def _ranked_by_hubs(self, our_hubs: bytes, opening: int, measure: str) -> np.ndarray:
         """The neighbours who may answer an opening, as they would rank if nothing but hubs were shared."""
-        allowed = np.flatnonzero(~np.isnan(self.eligible[opening]))
+        allowed = np.flatnonzero(~np.isnan(self.raters.by_opening[opening]))
         ours = np.frombuffer(our_hubs)[:, None].repeat(len(allowed), axis=1)
-        shared = _Shared.on_hubs(allowed, ours, self.their_hubs.take(allowed, axis=1))
+        shared = _Shared.on_hubs(allowed, ours, self.raters.hubs.take(allowed, axis=1))
         n_common = np.bincount(shared.pair)
-        met = np.flatnonzero(n_common)
-        return np.sort(-shared.billionths(measure, met, n_common[met]) * self.width + met) % self.width
+        alike = np.flatnonzero(n_common)
+        return np.sort(-shared.billionths(measure, alike, n_common[alike]) * self.width + alike) % self.width
+
+    def _first_cell(self, asker: np.ndarray) -> np.ndarray:
+        return asker % self.askers_at_once * self.width
+
+    def _number_pairs(self, candidate_cells: np.ndarray, meeting_cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give candidates and meetings of one cell the index of one of those candidates, or -1 if there is none."""
+        self.pair_in_cell[candidate_cells] = np.arange(len(candidate_cells))
+        numbers = self.pair_in_cell[candidate_cells], self.pair_in_cell[meeting_cells]
+        self.pair_in_cell[candidate_cells] = -1
+        return numbers
 
 
 def _matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:

@@ -76,13 +76,9 @@ def load_drops(warehouse: Warehouse, folder: str) -> dict[str, LoadResult]:
 def load_in_order(warehouse: Warehouse, drops: Iterable[Drop]) -> list[LoadResult]:
     """Load drops with the same result as one after another, but with one set of Spark jobs for many of them.
 
-    A pass that meets a missing or unusable file raises before it publishes anything.
+    A missing or unusable file raises, after the drops before it have been loaded.
     """
-    results = []
-    for together in batched(drops, DROPS_PER_PASS):
-        with scratch_scope():
-            results += _load_together(warehouse, together)
-    return results
+    return [result for together in batched(drops, DROPS_PER_PASS) for result in _load_pass(warehouse, together)]
 
 
 def append_ratings(
@@ -125,6 +121,18 @@ def ratings_from_drops(warehouse: Warehouse) -> DataFrame:
     return ratings.read([commit for commit in ratings.current() if "dates" in commit.facts], staging.LINE_LINEAGE)
 
 
+def _load_pass(warehouse: Warehouse, drops: Sequence[Drop]) -> list[LoadResult]:
+    try:
+        with scratch_scope():
+            return _load_together(warehouse, drops)
+    except UnusableDrop:
+        if len(drops) == 1:
+            raise
+    # Nothing was published. Halving loads all that comes before the faulty file, and then raises for that alone.
+    half = len(drops) // 2
+    return _load_pass(warehouse, drops[:half]) + _load_pass(warehouse, drops[half:])
+
+
 def _load_together(warehouse: Warehouse, drops: Sequence[Drop]) -> list[LoadResult]:
     new: dict[str, Drop] = {}
     for drop in drops:

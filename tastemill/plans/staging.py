@@ -143,8 +143,8 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
 
 
 def next_rating_id(ratings: Table) -> int:
-    """One above the highest stored id, or 1. Loads record it, so the table is scanned for it once at most."""
-    recorded = ratings.fact("next_id")
+    """One above the highest stored id, or 1. Loads record it, so only the first one scans the table for it."""
+    recorded = ratings.commit(ratings.version()).facts.get("next_id")
     return ratings.read().agg(F.expr("coalesce(max(rating_id), 0) + 1")).first()[0] if recorded is None else recorded
 
 

@@ -130,7 +130,10 @@ def list_drops(spark: SparkSession, folder: str) -> list[Drop]:
 
     A snapshot is listed as soon as either of its two files is there.
     """
-    names = set(Files(spark, folder).names(folder))
+    files = Files(spark, folder)
+    if not files.exists(folder):
+        raise MissingDrop(f"{folder} does not exist")
+    names = set(files.names(folder))
     names |= {SYNOPSES.file_name(day) for name in names if (day := CATALOG.date_of(name))}
     drops = filter(None, (Drop.at(f"{folder}/{name}") for name in names))
     return sorted(drops, key=lambda drop: (drop.day, not drop.is_snapshot))

@@ -4,7 +4,7 @@ from tastemill.operators.constraints import CATALOG_TABLE, RATINGS_TABLE
 from tastemill.plans import loads
 from tastemill.plans.backfill import backfill_ratings, backfilled_ratings
 from tastemill.plans.warehouse_setup import create_warehouse
-from tastemill.sources.drops import SYNOPSES, Drop, MissingDrop, UnusableDrop
+from tastemill.sources.drops import CATALOG, SYNOPSES, Drop, MissingDrop, UnusableDrop
 from tastemill.sources.tables import SCHEMAS
 from tastemill.sources.warehouse import Warehouse
 from tests.drop_folder import may
@@ -91,6 +91,17 @@ def test_snapshots_that_would_wipe_the_catalog_are_refused(warehouse, drops):
     assert warehouse["catalog"].version() == version
 
 
+def test_a_faulty_file_holds_back_only_what_comes_after_it(warehouse, drops):
+    drops.ratings(1, (7, 1, 8))
+    write_csv(drops.folder / CATALOG.file_name(may(2)), CATALOG.headers, [(1, "name", "", "TV", 1)])
+    drops.ratings(2, (7, 1, 9))
+    with pytest.raises(MissingDrop, match="anime_with_synopsis_2024-05-02"):
+        loads.load_drops(warehouse, drops.path)
+    assert rows_of(loads.ratings_from_drops(warehouse), "rating_id", "rating") == [(41, 8)]
+    with pytest.raises(MissingDrop, match="elsewhere"):
+        loads.load_drops(warehouse, f"{drops.path}/elsewhere")
+
+
 def test_a_file_without_an_accepted_line_counts_as_loaded_but_an_empty_one_does_not(warehouse, drops):
     drops.ratings(1, (7, 99, 8))
     drops.ratings(2)
