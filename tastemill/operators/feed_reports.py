@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.cleaning import null_if_missing
 from tastemill.operators.catalog import SNAPSHOT_KEY, SYNOPSIS_PLACEHOLDER, prepare_snapshots, snapshot_rules
 from tastemill.operators.constraints import CATALOG_TABLE, count_repeated, count_rules
-from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE, check_ratings, distinct_lines, rated_lines
+from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE, check_ratings, distinct_lines, file_dates, rated_lines
 from tastemill.operators.skew import lookup
 from tastemill.runtime import materialize
 
@@ -40,9 +40,7 @@ def key_changes(catalog_lines: DataFrame, stored: DataFrame) -> DataFrame:
     one before that. A change then follows from the step at which its title was seen before, and a deletion from
     a gap after a step at which it was seen.
     """
-    dated = catalog_lines.where("anime_id IS NOT NULL")
-    # One value per calendar day, whatever the size of the feed.
-    days = F.lit(dated.agg(F.sort_array(F.collect_set("file_date"))).first()[0]).cast("array<date>")
+    days = F.lit(file_dates(catalog_lines.where("anime_id IS NOT NULL"))).cast("array<date>")
     listed = listed_titles(catalog_lines).select("anime_id", F.array_position(days, F.col("file_date")).alias("step"))
     sightings = listed.union(stored.selectExpr("anime_id", "IF(deleted, -1, 0)"))
     by_title = Window.partitionBy("anime_id").orderBy("step")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def file_dates(lines: DataFrame) -> list[date]:
+    """The days that the lines belong to, oldest first. The calendar bounds them, whatever the number of lines."""
+    return sorted(row.file_date for row in lines.select("file_date").distinct().collect())
+
+
 def rated_lines(lines: DataFrame) -> DataFrame:
     """Each line that has a user and a positive rating, once."""
     return distinct_lines(lines.where("user_id IS NOT NULL AND rating > 0"))

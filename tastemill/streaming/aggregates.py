@@ -17,13 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.operators.kmeans.centroids import Centroids
 from tastemill.operators.ranking import last_per_key
-from tastemill.operators.ratings import active_ratings
+from tastemill.operators.ratings import active_ratings, file_dates
 from tastemill.operators.user_profiles import add_totals, profile_columns, type_totals
 from tastemill.plans.staging import unseen_lines
 from tastemill.runtime import materialize
 from tastemill.sources.drops import RATINGS
 from tastemill.sources.warehouse import Table, Warehouse
-from tastemill.streaming.ingest import dates_in
 from tastemill.streaming.runner import run_stream
 
 REVISIONS_BEFORE_COMPACTION = 16
@@ -106,7 +105,7 @@ def _follow(
     log = warehouse[f"{name}_lines"].create_if_absent(f"file_date date, {RATINGS.line_schema}")
 
     def handle(batch: DataFrame, _: int) -> None:
-        if dates := dates_in(batch):
+        if dates := file_dates(batch):
             log.append(unseen_lines(log, batch, dates), dates=dates)
         taken_in = warehouse[name].fact("logged", 0)
         if pending := [commit for commit in log.current() if commit.number > taken_in and commit.facts.get("n_rows")]:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.operators.ratings import LINE_KEY, check_ratings
+from tastemill.operators.ratings import LINE_KEY, check_ratings, file_dates
 from tastemill.plans.loads import append_ratings, load_in_order
 from tastemill.plans.staging import unseen_lines
 from tastemill.sources.drops import ISO_DATE, RATINGS, SYNOPSES, Drop, Feed
@@ -62,11 +61,6 @@ def rating_line_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return lines.select(file_date.alias("file_date"), "*").where("file_date IS NOT NULL")
 
 
-def dates_in(batch: DataFrame) -> list[date]:
-    """The calendar days that the lines of a batch belong to."""
-    return batch.agg(F.collect_set("file_date")).first()[0]
-
-
 def ingest_rating_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each accepted line of a stream exactly once, checked against the catalog as it then stands.
 
@@ -78,7 +72,7 @@ def ingest_rating_lines(warehouse: Warehouse, lines: DataFrame, every: str | Non
     def append(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"stream {stream_id} batch {batch_id}"
-        if not ratings.find(label) and (dates := dates_in(batch)):
+        if not ratings.find(label) and (dates := file_dates(batch)):
             checked = check_ratings(unseen_lines(ratings, batch, dates), warehouse["catalog"].read())
             append_ratings(warehouse, checked, LINE_KEY, label, dates=dates)
 
