@@ -6,7 +6,7 @@ gather a key's rows. Joins go through :func:`lookup`. Gathering steps salt a hot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +16,35 @@ from pyspark.sql.types import IntegralType
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
-    """Join ``rows``, whose key may be hot, to a table with one row or a few per key.
+    """Join ``rows``, whose key may be hot, to a table with one row or a few per key, keeping the columns in order.
 
-    A small ``per_key`` is broadcast, after Spark has checked its size. Otherwise adaptive execution splits the hot
-    key over many tasks, but only if both sides are shuffled for this join alone and no later step relies on that
-    layout. So the keys are compared in a derived form, bit-flipped or null-safe, whose partitioning no aggregate,
-    window or plain join shares. Only a second lookup on the same key does, so merge two such tables first.
+    This is a plain equi-join, so filters and partitioning carry across it. A small ``per_key`` is broadcast, after
+    Spark has checked its size, and otherwise adaptive execution splits the hot key over many tasks.
+    """
+    return _join(rows, per_key, on, how, lambda ours, theirs: f"`{ours}` {'<=>' if match_nulls else '='} `{theirs}`")
+
+
+def isolated_lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`lookup` next to an aggregate, window or join on the same key.
+
+    Spark would let both steps share one shuffle, and could then not split the hot key. Here the keys are also
+    compared in a derived form, whose partitioning nothing shares but a second isolated lookup on that key.
     """
-    theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
 
-    def equal(key: str) -> str:
-        if match_nulls:
-            return f"`{key}` <=> `{theirs[key]}`"
-        if isinstance(per_key.schema[key].dataType, IntegralType):
-            return f"~`{key}` = ~`{theirs[key]}`"
-        return f"`{key}` <=> `{theirs[key]}` AND `{theirs[key]}` IS NOT NULL"
+    def equal(ours: str, theirs: str) -> str:
+        derived = "~`{}`" if isinstance(per_key.schema[ours].dataType, IntegralType) else "hash(`{}`)"
+        return f"`{ours}` = `{theirs}` AND {derived.format(ours)} = {derived.format(theirs)}"
 
-    condition = F.expr(" AND ".join(map(equal, theirs)))
+    return _join(rows, per_key, on, how, equal)
+
+
+def _join(
+    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str, equal: Callable[[str, str], str]
+) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
+    while not set(theirs.values()).isdisjoint(rows.columns):
+        theirs = {key: f"_{name}" for key, name in theirs.items()}
+    condition = F.expr(" AND ".join(equal(*names) for names in theirs.items()))
     return rows.join(per_key.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators.skew import every_lane, lane_count, lane_of, lookup
+from tastemill.operators.skew import every_lane, isolated_lookup, lane_count, lane_of, lookup
 from tests.support import rows_of
 
 
@@ -29,10 +29,20 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys, k
         session.conf.set(name, value)
     key = f"{key_type}(IF(id % 3 = 0, 0, id % 500)) AS key"
     rows = session.range(0, 60_000, numPartitions=6).selectExpr("id", key)
-    joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
-    assert len(joined.collect()) == 500
-    joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+    between = isolated_lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.expr("sum(id / count)"))
+    plain = lookup(rows, session.range(500).selectExpr(f"{key_type}(id) AS key"), "key").agg(F.sum("id"))
+    for joined, n_rows in ((between, 500), (plain, 1)):
+        assert len(joined.collect()) == n_rows
+        joined.explain()
+        assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("join", [lookup, isolated_lookup])
+def test_a_filter_on_the_title_reaches_the_scan_of_the_ratings(spark, tmp_path, capsys, join):
+    spark.range(100).selectExpr("id AS user_id", "id AS anime_id").write.parquet(str(tmp_path / "ratings"))
+    titles = spark.range(100).toDF("anime_id").where("anime_id = 77")
+    join(spark.read.parquet(str(tmp_path / "ratings")), titles, "anime_id").explain("formatted")
+    assert "EqualTo(anime_id,77)" in capsys.readouterr().out
 
 
 def test_a_salted_row_meets_exactly_one_copy_of_its_key(spark):
