@@ -53,6 +53,7 @@ EQUIVALENT_WORDS = {
     "recognise": "recognize",
     "sublicence": "sub license",
     "sublicense": "sub license",
+    "the": "",
     "whilst": "while",
 }
 
