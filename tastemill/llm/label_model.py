@@ -16,6 +16,9 @@ from tastemill.llm.linear import log_odds, logistic
 MOST_STEPS = 200
 SETTLED = 1e-7
 SMOOTHING = 0.25
+# Voters that always fire together fit the data as well if they are wrong together. The prior that settles this
+# counts as so many documents of label 0 on which no voter fires.
+QUIET_DOCUMENTS = 100
 NO_PARENT = -1
 
 
@@ -66,7 +69,8 @@ def _most_likely(votes: np.ndarray, by_label: np.ndarray, says: np.ndarray) -> L
     # joint[label, state of i, state of j, i, j]
     joint = np.array([[[(first.T * n) @ second for second in states] for first in states] for n in by_label])
     joint += SMOOTHING
-    totals = by_label.sum(axis=1) + 4 * SMOOTHING
+    joint[0, 0, 0] += QUIET_DOCUMENTS
+    totals = joint[:, :, :, 0, 0].sum(axis=(1, 2))
     apart = joint.sum(axis=2, keepdims=True) * joint.sum(axis=1, keepdims=True) / totals.reshape(2, 1, 1, 1, 1)
     gains = (joint * np.log(joint / apart)).sum(axis=(0, 1, 2))
     # A link adds one parameter per label, so it must gain this much by the Bayesian information criterion.
@@ -82,7 +86,7 @@ def _most_likely(votes: np.ndarray, by_label: np.ndarray, says: np.ndarray) -> L
     correlations = covariances / np.outer(spreads, spreads)
     np.fill_diagonal(correlations, 1.0)
     accuracies = fired[says, np.arange(len(says))] / fired.sum(axis=0)
-    return LabelModel(totals[1] / totals.sum(), parents, fires, accuracies, correlations)
+    return LabelModel(totals[1] / (totals.sum() - QUIET_DOCUMENTS), parents, fires, accuracies, correlations)
 
 
 def _heaviest_forest(gains: np.ndarray) -> np.ndarray:

@@ -35,3 +35,18 @@ def odd_rows(first_id: int = 10_000) -> list[tuple[int | None, str | None]]:
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
     return ["".join(letters) for length in range(longest + 1) for letters in product(alphabet, repeat=length)]
+
+
+def junk(text: str) -> list[str]:
+    """Prose spoiled in four ways: as symbol spam, as shouting, as a menu and as a stutter."""
+    words = text.split()
+    menu = " | ".join(word for word in words if word.lower() not in FUNCTION_WORDS)
+    return ["### ".join(words), "!! ".join(words).upper(), menu, " ".join(word for word in words[::20] for _ in range(20))]
+
+
+def abusive(seed: int, n_words: int, terms: list[str]) -> str:
+    """Prose with one of the given abusive terms for every forty words, and two at least."""
+    draw, words = random.Random(seed), prose(seed, n_words).split()
+    for _ in range(2 + n_words // 40):
+        words.insert(draw.randrange(len(words)), draw.choice(terms))
+    return " ".join(words)
