@@ -21,8 +21,9 @@ from tastemill.llm.html_tokens import BLOCKS, FURNITURE_TAG, LINKED_WORDS, WORDS
 from tastemill.runtime import materialize
 
 MOST_LABELLED_PAGES = 5000
-# A tag that is never content costs as much as this many words of sure content gain.
-TAG_COST = 6.5
+# A tag that is never content costs as much as this many words of sure content gain. Those of running text are as
+# common in boilerplate as in articles and seldom part the two, so they cost less.
+TAG_COST, TEXT_TAG_COST = 6.5, 1.0
 # The prior shares below count as much as this many labelled tokens.
 PRIOR_WEIGHT = 20.0
 
@@ -52,7 +53,8 @@ class TokenWeights(NamedTuple):
             for kind in (*KINDS, OTHER_TAG):
                 n_content, n = counts.get((zone, kind), (0, 0))
                 share = (n_content + PRIOR_WEIGHT * _prior_share(zone, kind)) / (n + PRIOR_WEIGHT)
-                scores[zone, kind] = share if kind in (WORDS, LINKED_WORDS) else TAG_COST * (share - 1)
+                cost = TEXT_TAG_COST if kind in TEXT_TAGS else TAG_COST
+                scores[zone, kind] = share if kind in (WORDS, LINKED_WORDS) else cost * (share - 1)
         return cls(scores)
 
     def main_text(self, html: str) -> str:

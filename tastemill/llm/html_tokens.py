@@ -116,6 +116,9 @@ class _Reader:
     def _tag(self, name: str, element: _Element) -> None:
         self._block += name in BLOCKS
         kind = FURNITURE_TAG if element.furniture else f"<{name}>"
+        # Within content, an advert or a share bar is one interruption, however many tags it has.
+        if element.furniture and element.in_main and self.tokens and self.tokens[-1].kind == FURNITURE_TAG:
+            return
         self.tokens.append(Token(kind, self._block, element.article, element.in_main))
 
     def _close(self, name: str) -> _Element | None:
