@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 import unicodedata
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column
@@ -13,14 +13,13 @@ from pyspark.sql.types import StringType
 SHORTEST_TOKEN = 2
 LONGEST_TOKEN = 15
 
-_BEYOND_ASCII = r"[^\x00-\x7f]+"
+# Unicode has nonspacing marks only in its first two planes and among the variation selectors.
+_MARKED_RANGES = range(0x300, 0x20000), range(0xE0100, 0xE01F0)
+_WITHOUT_MARKS = dict.fromkeys(point for point in chain(*_MARKED_RANGES) if unicodedata.category(chr(point)) == "Mn")
 
 
 def _without_marks(texts: pd.Series) -> pd.Series:
-    def unmarked(run: re.Match) -> str:
-        return "".join(char for char in run.group() if unicodedata.category(char) != "Mn")
-
-    return texts.str.normalize("NFD").str.replace(_BEYOND_ASCII, unmarked, regex=True).str.normalize("NFC")
+    return texts.str.normalize("NFD").str.translate(_WITHOUT_MARKS).str.normalize("NFC")
 
 
 def strip_accents(text: Column) -> Column:

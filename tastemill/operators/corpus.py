@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.columns import computed_once
 from tastemill.functions.text import cloud_words, is_token, letter_runs
 from tastemill.operators.ranking import number_rows, top_k
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import isolated_lookup
 from tastemill.runtime import small_frame, store
 
 # Words that synopses of every kind use, and the names of the sites that synopses are credited to.
@@ -38,7 +38,7 @@ class Tokenizer:
         """``(key, position, term)`` for every token."""
         runs = texts.select(self.key, F.posexplode(self.split(F.col(self.text_column))).alias("position", "term"))
         tokens = runs.where(is_token(F.col("term")) & ~F.col("term").isin(*self.extra_stop_words))
-        return lookup(tokens, self.stop_words.selectExpr("word AS term"), "term", "left_anti")
+        return isolated_lookup(tokens, self.stop_words.selectExpr("word AS term"), "term", "left_anti")
 
     def token_lists(self, texts: DataFrame) -> DataFrame:
         """``(key, tokens, n_tokens)`` in text order. With a stop list of ordinary size this needs no shuffle."""
@@ -57,8 +57,12 @@ class Tokenizer:
         return lists.select(self.key, "tokens", F.size("tokens").alias("n_tokens"))
 
     def bag_of_words(self, texts: DataFrame) -> DataFrame:
-        """``(key, term, n)``: how often each text uses each term."""
-        return self.occurrences(texts).groupBy(self.key, "term").agg(F.count("*").alias("n"))
+        """``(key, term, n)``: how often each text uses each term, counted as runs in its own sorted tokens."""
+        in_order = self.token_lists(texts).select(self.key, computed_once(F.sort_array("tokens")).alias("tokens"))
+        run_ends = "array_compact(transform(tokens, (term, at) -> IF(term <=> get(tokens, at + 1), NULL, at)))"
+        runs = "(last, at) -> struct(tokens[last] AS term, bigint(last - coalesce(get(ends, at - 1), -1)) AS n)"
+        ended = in_order.withColumn("ends", computed_once(F.expr(run_ends)))
+        return ended.select(self.key, F.expr(f"inline(transform(ends, {runs}))"))
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
