@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.ratings import PAIR_KEY
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import isolated_lookup
 from tastemill.runtime import materialize
 
 MOST_BIASES_BROADCAST = 1_000_000
@@ -53,7 +53,7 @@ def fit_biases(ratings: DataFrame, regularisation: float = 0.08, n_sweeps: int =
         if others is not None:
             others = others.select(other, "bias")
             others = F.broadcast(others) if summary[other] <= MOST_BIASES_BROADCAST else others
-            rows, residual = lookup(centred, others, other), "residual - bias"
+            rows, residual = isolated_lookup(centred, others, other), "residual - bias"
         bias = f"sum({residual}) / ({1 + regularisation!r}D * count(*)) AS bias"
         return rows.groupBy(key).agg(F.expr("count(*) AS n_ratings"), F.expr(bias))
 

@@ -26,10 +26,15 @@ class Scoring(NamedTuple):
     decimals: int | None = None
 
     def clipped(self, raw: np.ndarray) -> np.ndarray:
-        return np.clip(raw, *self.scale)
+        """What is compared with a threshold. A score that will be rounded is first rounded to nine decimals."""
+        within = np.clip(raw, *self.scale)
+        return within if self.decimals is None else np.floor(within * 1e9 + 0.5) / 1e9
 
     def final(self, raw: np.ndarray) -> np.ndarray:
-        return self.clipped(raw) if self.decimals is None else np.round(self.clipped(raw), self.decimals)
+        """Halves go to the even neighbour, by the rule of :func:`tastemill.functions.numeric.two_decimals`."""
+        if self.decimals is None:
+            return self.clipped(raw)
+        return np.rint(np.rint(self.clipped(raw) * 1e9) / 10 ** (9 - self.decimals)) / 10**self.decimals
 
     @property
     def step(self) -> float:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ class Residuals:
     """The input of ALS. Models that differ only in their number of factors or iterations share it.
 
     ALS needs 32-bit ids and holds all ratings of an id in one task. So every id is given a ``node`` number, and
-    a hot one is salted into several, each fitted on a random part of its ratings and averaged afterwards.
-    ``rows`` is ``(user_node, title_node, residual)`` and ``nodes`` is ``(kind, id, n_ratings, bias, node)``.
+    a hot one is salted into several. Its factors are then solved once more, exactly and from all of its ratings.
+    ``rows`` is ``(user_node, title_node, residual)`` and ``nodes`` is ``(kind, id, n_ratings, bias, lanes, node)``.
     """
 
     rows: DataFrame
@@ -66,8 +68,30 @@ class Residuals:
         if self.salted:
             means = ", ".join(f"avg(factors[{i}])" for i in range(n_factors))
             fitted = fitted.groupBy("kind", "id", "n_ratings", "bias").agg(F.expr(f"array({means}) AS factors"))
+            for kind, other in (("title", "user"), ("user", "title")):
+                fitted = self._with_hot_ids_solved(materialize(fitted), kind, other, n_factors)
         return fitted.selectExpr("kind", "id", "n_ratings", f"{self.global_mean!r}D AS global_mean", "bias", "factors")
 
+    def _with_hot_ids_solved(self, fitted: DataFrame, kind: str, other: str, n_factors: int) -> DataFrame:
+        """Give each salted id of one kind its least-squares factors, from normal equations summed over its ratings."""
+        regularisation = self.regularisation
+
+        def solve(cells: pa.Table) -> pa.Table:
+            sums = cells.sort_by("cell")["total"].to_numpy().reshape(n_factors, n_factors + 1)
+            penalty = regularisation * cells["n"][0].as_py() * np.eye(n_factors)
+            return pa.table({"id": cells["id"][:1], "solved": [np.linalg.solve(sums[:, :-1] + penalty, sums[:, -1])]})
+
+        hot = self.nodes.where(f"kind = '{kind}' AND lanes > 1").selectExpr(f"int(node) AS {kind}_node", "id")
+        theirs = self.nodes.where(f"kind = '{other}'").join(fitted, ["kind", "id"])
+        theirs = theirs.selectExpr(f"int(node) AS {other}_node", "factors")
+        ratings = lookup(lookup(self.rows, hot, f"{kind}_node"), theirs, f"{other}_node")
+        products = "transform(factors, a -> transform(concat(factors, array(double(residual))), b -> a * b))"
+        cells = ratings.selectExpr("id", f"posexplode(flatten({products})) AS (cell, product)")
+        sums = cells.groupBy("id", "cell").agg(F.expr("sum(product) AS total"), F.expr("count(*) AS n"))
+        solved = sums.groupBy("id").applyInArrow(solve, "id bigint, solved array<double>")
+        both = fitted.join(solved.withColumn("kind", F.lit(kind)), ["kind", "id"], "left")
+        return both.withColumn("factors", F.coalesce("solved", "factors")).drop("solved")
+
     def _node_factors(self, n_factors: int, n_iterations: int, seed: int) -> DataFrame:
         n_blocks = task_count(self.rows.sparkSession, self.n_ratings, RATINGS_WORTH_A_BLOCK, MOST_RATINGS_PER_BLOCK)
         fitted = ALS(

@@ -27,8 +27,6 @@ from tastemill.runtime import materialize
 DIGITS_PER_PASS = 3
 LONGEST_KEY = 64
 SWAP_STEPS = 16
-# NumPy draws from urns of up to this many balls.
-LARGEST_URN = 10**9 - 1
 
 
 def chunk_sizes(n_rows: int, n_chunks: int) -> list[int]:
@@ -176,8 +174,16 @@ def _takes(chunk_counts: Sequence[int], quota: int, seed: int) -> list[tuple[int
 
 
 def _draw_from_urn(random: np.random.Generator, colours: np.ndarray, n: int) -> np.ndarray:
-    """How many of each colour ``n`` draws without replacement take. Of billions, their expected shares."""
-    total = int(colours.sum())
-    if total <= LARGEST_URN:
-        return random.multivariate_hypergeometric(colours, n)
-    return np.diff([0, *(n * int(upto) // total for upto in np.cumsum(colours))])
+    """How many of each colour ``n`` draws without replacement take, exactly and for an urn of any size.
+
+    The balls are shuffled by coin tosses: those that show heads come before the others, and only the part in which
+    the n-th ball lies has to toss again.
+    """
+    taken = np.zeros_like(colours)
+    while taken.sum() < n:
+        heads = random.binomial(colours, 0.5)
+        if taken.sum() + heads.sum() <= n:
+            taken, colours = taken + heads, colours - heads
+        else:
+            colours = heads
+    return taken

@@ -1,6 +1,7 @@
 from collections import Counter
 from hashlib import md5
 
+import numpy as np
 import pytest
 
 from tastemill.operators import sampling
@@ -51,9 +52,17 @@ def test_senseless_splits_are_refused(spark):
         sampling.shuffled_folds(spark.range(3), ["id"], 1)
 
 
-@pytest.mark.parametrize("largest_urn", [sampling.LARGEST_URN, 10])
-def test_a_shortfall_is_not_made_up_and_chunks_are_drawn_in_proportion(spark, frame, monkeypatch, largest_urn):
-    monkeypatch.setattr(sampling, "LARGEST_URN", largest_urn)
+@pytest.mark.parametrize("unit", [10, 10**12])
+def test_draws_from_an_urn_of_any_size_are_hypergeometric(unit):
+    random = np.random.default_rng(0)
+    draws = np.array([sampling._draw_from_urn(random, np.array([unit, 3 * unit]), 2 * unit) for _ in range(1000)])
+    deviation = (2 * unit * 3 / 16 * 2 * unit / (4 * unit - 1)) ** 0.5
+    assert (draws.sum(axis=1) == 2 * unit).all()
+    assert abs(draws[:, 0].mean() - unit / 2) < 0.15 * deviation
+    assert draws[:, 0].std() == pytest.approx(deviation, rel=0.1)
+
+
+def test_a_shortfall_is_not_made_up_and_chunks_are_drawn_in_proportion(spark, frame):
     title = "CASE WHEN id < 100 THEN 1 WHEN id < 2100 THEN 2 WHEN id < 2990 THEN 3 ELSE 99 END"
     ratings = spark.range(3000).selectExpr("id AS rating_id", f"{title} AS anime_id")
     released = frame([(1, 1), (2, 2), (3, 3)], "anime_id int, chunk int")
