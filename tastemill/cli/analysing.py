@@ -16,7 +16,7 @@ from tastemill.plans.profiling import ACTIVE_RATINGS, RATINGS_PROFILE, ProfileSp
 from tastemill.plans.topics import build_topics, load_topic_model, save_topic_model
 from tastemill.sources.warehouse import Warehouse
 from tastemill.streaming import aggregates
-from tastemill.streaming.ingest import rating_line_stream
+from tastemill.streaming.ingest import rating_file_stream
 
 
 def add_commands(commands) -> None:
@@ -104,7 +104,7 @@ def weigh_texts(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def follow(warehouse: Warehouse, args: Namespace) -> None:
     """Keep the users' profiles, their segments or the daily rating distribution current as rating lines land."""
-    lines = rating_line_stream(warehouse.spark, args.folder)
+    lines = rating_file_stream(warehouse.spark, args.folder)
     if args.what == "profiles":
         query = aggregates.follow_user_profiles(warehouse, lines, args.every)
     elif args.what == "segments":

@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import json
 from argparse import Namespace
-from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tastemill.cli.options import add_command, add_seed, add_stream
+from tastemill.cli.options import add_command, add_stream
 from tastemill.operators.feed_reports import warehouse_audit
 from tastemill.plans import loads, notifications
 from tastemill.plans.backfill import backfill_ratings
-from tastemill.plans.deliveries import release_csv_files
 from tastemill.plans.warehouse_setup import create_warehouse, describe_table
 from tastemill.runtime import small_frame
 from tastemill.sources.archive import read_archive
 from tastemill.sources.drops import Drop
 from tastemill.sources.warehouse import Warehouse
-from tastemill.streaming.ingest import ingest_rating_lines, rating_line_stream, watch_drops
+from tastemill.streaming.ingest import ingest_rating_lines, rating_file_stream, watch_drops
 
 OUTCOME_SCHEMA = "file string, outcome string, n_rows bigint"
 
@@ -42,14 +40,6 @@ def add_commands(commands) -> None:
 
     add_command(commands, backfill).add_argument("folder")
 
-    parser = add_command(commands, release)
-    for name in ("catalog", "synopses", "ratings"):
-        parser.add_argument(f"--{name}", metavar="CSV", required=True)
-    parser.add_argument("--first-date", type=date.fromisoformat, required=True)
-    parser.add_argument("--days", type=int, default=7)
-    parser.add_argument("folder", help="where to deliver the drops")
-    add_seed(parser)
-
     add_command(commands, audit)
 
 
@@ -86,7 +76,7 @@ def watch(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Append rating lines once each, from a supplier that delivers a day in pieces and may repeat lines."""
-    ingest_rating_lines(warehouse, rating_line_stream(warehouse.spark, args.folder), args.every).awaitTermination()
+    ingest_rating_lines(warehouse, rating_file_stream(warehouse.spark, args.folder), args.every).awaitTermination()
 
 
 def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -95,12 +85,6 @@ def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return small_frame(warehouse.spark, [(n_appended,)], "n_appended bigint")
 
 
-def release(warehouse: Warehouse, args: Namespace) -> None:
-    """Cut undated CSV files into daily drops, to spread a first load over days."""
-    paths = (args.catalog, args.synopses, args.ratings)
-    release_csv_files(warehouse.spark, *paths, args.folder, args.first_date, args.days, args.seed)
-
-
 def audit(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Count the stored rows that break a constraint or look odd."""
     return warehouse_audit(warehouse["catalog"].read(), warehouse["ratings"].read())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whole values by which the CSV sources say "no value".
@@ -25,6 +25,11 @@ def null_if_missing(column: str) -> Column:
     return F.expr(f"IF(`{column}` IN ({_MARKER_LIST}), NULL, `{column}`)")
 
 
+def has_extra_fields(lines: DataFrame) -> Column:
+    """Whether a record had more fields than its header. Tables that were split into fields elsewhere have none such."""
+    return (F.col("extra_fields") if "extra_fields" in lines.columns else F.lit(False)).alias("extra_fields")
+
+
 def whole_number(column: str, data_type: str, signed: bool = True, point_zero: bool = True) -> Column:
     """Digits, perhaps with a minus or a trailing ``.0``, as ``data_type``. Null if malformed or too large."""
     pattern = rf"\A{'-?' if signed else ''}[0-9]+{'(?:[.]0)?' if point_zero else ''}\z"

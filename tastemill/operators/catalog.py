@@ -8,7 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.cleaning import ENTITY_RULES, blank_where, null_if_missing, replace_entities, whole_number
+from tastemill.functions.cleaning import (
+    ENTITY_RULES,
+    blank_where,
+    has_extra_fields,
+    null_if_missing,
+    replace_entities,
+    whole_number,
+)
 from tastemill.operators.constraints import CATALOG_TABLE
 from tastemill.operators.ranking import last_per_key
 
@@ -28,6 +35,7 @@ def latest_synopses(synopsis_lines: DataFrame) -> DataFrame:
         F.col("mal_id").alias("anime_id"),
         null_if_missing("genres").alias("genres"),
         null_if_missing("sypnopsis").alias("synopsis"),
+        has_extra_fields(synopsis_lines).alias("cut_synopsis"),
     )
     return last_per_key(lines, SNAPSHOT_KEY, "line_no").drop("line_no")
 
@@ -43,8 +51,8 @@ def prepare_snapshots(
     """One clean row per date and title, from its last catalog line and last synopsis line of that date.
 
     The synopsis file's genre stands in only for a missing genre, not for an unknown one. ``bad_episodes``
-    marks an episode count that was given but cannot be stored. Nothing is trimmed or shortened. Each feed is
-    shuffled once, and the join reuses that layout.
+    marks an episode count that was given but cannot be stored, and ``extra_fields`` a title either of whose lines
+    had too many fields. Nothing is trimmed or shortened. Each feed is shuffled once, and the join reuses that layout.
     """
     lines = catalog_lines.where("anime_id IS NOT NULL").withColumns(
         {column: null_if_missing(column) for column in ("name", "genre", "type", "episodes")}
@@ -61,6 +69,7 @@ def prepare_snapshots(
         episodes.alias("episodes"),
         clean_synopsis(F.col("synopsis"), rules).alias("synopsis"),
         (F.isnull(episodes) & (F.coalesce("episodes", F.lit(UNKNOWN)) != UNKNOWN)).alias("bad_episodes"),
+        (has_extra_fields(lines) | F.coalesce("cut_synopsis", F.lit(False))).alias("extra_fields"),
     )
 
 
@@ -71,8 +80,9 @@ def snapshot_rules() -> dict[str, Column]:
 
 def check_snapshots(prepared: DataFrame) -> DataFrame:
     """Add ``reason``: the first constraint that a prepared row breaks, or null if it may be stored."""
-    reason = F.coalesce(*(F.when(broken, rule) for rule, broken in snapshot_rules().items()))
-    return prepared.withColumn("reason", reason).drop("bad_episodes")
+    rules = {"extra_fields": F.col("extra_fields"), **snapshot_rules()}
+    reason = F.coalesce(*(F.when(broken, rule) for rule, broken in rules.items()))
+    return prepared.withColumn("reason", reason).drop("bad_episodes", "extra_fields")
 
 
 def merge_snapshots(stored: DataFrame, checked: DataFrame, days: Sequence[date]) -> DataFrame:

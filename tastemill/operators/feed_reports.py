@@ -15,7 +15,7 @@ from tastemill.functions.cleaning import null_if_missing
 from tastemill.operators.catalog import SNAPSHOT_KEY, SYNOPSIS_PLACEHOLDER, prepare_snapshots, snapshot_rules
 from tastemill.operators.constraints import CATALOG_TABLE, count_repeated, count_rules
 from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE, check_ratings, distinct_lines, file_dates, rated_lines
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import isolated_lookup
 from tastemill.runtime import materialize
 
 # Findings of the audit that a database would let through.
@@ -30,7 +30,7 @@ def listed_titles(catalog_lines: DataFrame) -> DataFrame:
 def lines_of_listed_titles(lines: DataFrame, catalog_lines: DataFrame, title_column: str = "anime_id") -> DataFrame:
     """Each line of a feed, once, whose title is in the snapshot of the line's own date."""
     listed = listed_titles(catalog_lines).withColumnRenamed("anime_id", title_column)
-    return lookup(distinct_lines(lines), listed, ["file_date", title_column], "left_semi")
+    return isolated_lookup(distinct_lines(lines), listed, ["file_date", title_column], "left_semi")
 
 
 def key_changes(catalog_lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -113,9 +113,10 @@ def synopsis_coverage(catalog_lines: DataFrame, synopsis_lines: DataFrame) -> Da
 
 def early_ratings(rating_lines: DataFrame, catalog_lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid ratings that a day-by-day load drops because their title is first listed later."""
-    unstored = lookup(catalog_lines.where("anime_id IS NOT NULL"), stored.select("anime_id"), "anime_id", "left_anti")
+    listed = catalog_lines.where("anime_id IS NOT NULL")
+    unstored = isolated_lookup(listed, stored.select("anime_id"), "anime_id", "left_anti")
     new_titles = materialize(unstored.groupBy("anime_id").agg(F.expr("min(file_date) AS first_listed")))
-    early = lookup(rating_lines, new_titles, "anime_id").where("first_listed > file_date")
+    early = isolated_lookup(rating_lines, new_titles, "anime_id").where("first_listed > file_date")
     return rated_lines(early).withColumn("days_early", F.datediff("first_listed", "file_date"))
 
 
@@ -129,7 +130,7 @@ def soft_delete_impact(catalog_lines: DataFrame, stored: DataFrame, ratings: Dat
         .where("deleted = (file_date IS NOT NULL)")
         .selectExpr("anime_id", "IF(deleted, 'restored', 'hidden') AS effect")
     )
-    per_user = lookup(ratings, changed, "anime_id", "left_semi").groupBy(*PAIR_KEY).count()
+    per_user = isolated_lookup(ratings, changed, "anime_id", "left_semi").groupBy(*PAIR_KEY).count()
     per_title = per_user.groupBy("anime_id").agg(F.expr("sum(count) AS n_ratings"), F.expr("count(*) AS n_users"))
     return changed.join(per_title, "anime_id", "left").fillna(0, ["n_ratings", "n_users"])
 

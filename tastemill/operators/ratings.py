@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.cleaning import has_extra_fields
 from tastemill.operators.catalog import active_titles
 from tastemill.operators.ranking import number_rows
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import isolated_lookup, lookup
 from tastemill.runtime import materialize, side_by_side
 
 RATING_SCALE = (1, 10)
@@ -33,24 +34,25 @@ def rated_lines(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines.where("user_id IS NOT NULL AND rating > 0"))
 
 
-def rejection_reason(title_is_known: str) -> Column:
-    """Why a line may not be stored: unrated, unknown_title or no_user. Null if it may. There is no upper limit."""
-    return F.expr(
-        f"""CASE WHEN rating IS NULL OR rating <= 0 THEN 'unrated'
-                 WHEN ({title_is_known}) IS NOT TRUE THEN 'unknown_title'
-                 WHEN user_id IS NULL THEN 'no_user' END"""
+def rejection_reason(lines: DataFrame, title_is_known: str) -> Column:
+    """Why a line may not be stored, or null if it may. There is no upper limit on a rating."""
+    return (
+        F.when(has_extra_fields(lines), "extra_fields")
+        .when(F.expr("rating IS NULL OR rating <= 0"), "unrated")
+        .when(F.expr(f"({title_is_known}) IS NOT TRUE"), "unknown_title")
+        .when(F.isnull("user_id"), "no_user")
     )
 
 
 def check_ratings(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the title's ``deleted`` flag and any ``reason`` to reject. Deleted titles are known: they may return."""
     flagged = lookup(lines, catalog.select("anime_id", "deleted"), "anime_id", "left")
-    return flagged.withColumn("reason", rejection_reason("deleted IS NOT NULL"))
+    return flagged.withColumn("reason", rejection_reason(lines, "deleted IS NOT NULL"))
 
 
 def active_ratings(ratings: DataFrame, catalog: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """The ratings of undeleted titles, with some attributes of the title."""
-    return lookup(ratings, active_titles(catalog).select("anime_id", *attributes), "anime_id")
+    return isolated_lookup(ratings, active_titles(catalog).select("anime_id", *attributes), "anime_id")
 
 
 def active_rating_counts(ratings: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tastemill.operators.catalog import check_snapshots, merge_snapshots, prepar
 from tastemill.operators.constraints import CATALOG_TABLE, RATINGS_TABLE
 from tastemill.operators.ranking import number_rows
 from tastemill.operators.ratings import LINE_KEY, distinct_lines, rejection_reason
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import isolated_lookup
 from tastemill.runtime import Stored, side_by_side, store
 from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, Drop, catalog_sibling, read_drops
 from tastemill.sources.warehouse import Table, Warehouse, Written
@@ -106,9 +106,10 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
     ratings, days = warehouse["ratings"], [drop.day for drop in snapshots_before]
     lines = read_drops(warehouse.spark, RATINGS, [drop.path for drop in snapshots_before])
     checked = (
-        lookup(unseen_lines(ratings, lines, days), titles, "anime_id", "left")
+        isolated_lookup(unseen_lines(ratings, lines, days), titles, "anime_id", "left")
         .withColumn("merged", recode("file_date", _by_day(days, snapshots_before.values())))
-        .select(*lines.columns, rejection_reason("known_after <= merged").alias("reason"))
+        .select(*lines.columns, rejection_reason(lines, "known_after <= merged").alias("reason"))
+        .drop("extra_fields")
     )
     next_id = next_rating_id(ratings)
     numbered, counts = number_accepted(

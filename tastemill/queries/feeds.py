@@ -54,7 +54,7 @@ def ratings_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot as clean catalog rows, one per date and title."""
     prepared = prepare_snapshots(*read_tables(spark, folder, "catalog_feed", "synopsis_feed"))
-    return prepared.drop("line_no", "bad_episodes")
+    return prepared.drop("line_no", "bad_episodes", "extra_fields")
 
 
 def snapshot_key_changes(spark: SparkSession, folder: str) -> DataFrame:

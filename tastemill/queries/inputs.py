@@ -17,7 +17,7 @@ from tastemill.sources.drops import RATINGS, write_drops
 from tastemill.sources.files import Files
 from tastemill.sources.tables import read_spread, read_table, read_tables, table_path
 from tastemill.sources.warehouse import Warehouse
-from tastemill.streaming.ingest import rating_line_stream
+from tastemill.streaming.ingest import rating_file_stream
 
 # Into how many batches a replayed feed is cut. No result depends on it.
 REPLAY_BATCHES = 2
@@ -76,4 +76,4 @@ def replayed_ratings(spark: SparkSession, folder: str, n_batches: int = REPLAY_B
     landing = scratch_folder(spark)
     drops = write_drops(read_table(spark, folder, "ratings_feed"), RATINGS, landing)
     n_files = sum(len(Files(spark, drop).names(drop)) for drop in drops.values())
-    return rating_line_stream(spark, landing, math.ceil(n_files / n_batches))
+    return rating_file_stream(spark, landing, math.ceil(n_files / n_batches))

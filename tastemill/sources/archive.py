@@ -17,11 +17,10 @@ from tastemill.functions.cleaning import null_if_missing, whole_number
 from tastemill.functions.columns import computed_once
 from tastemill.operators.ranking import last_per_key
 from tastemill.operators.skew import lookup
-from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, Feed
+from tastemill.sources.drops import CATALOG, CSV_FIELD, RATINGS, SYNOPSES, Feed
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
-_FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
 
 _CATALOG_KEY = f"replace(object_key, '{SYNOPSES.stem}', '{CATALOG.stem}') AS catalog_key"
 _NEEDED_FOR_PAIRING = ("anime_id", "name")
@@ -140,7 +139,7 @@ def _records(files: DataFrame, feed: Feed, wanted: Sequence[str]) -> DataFrame:
 
 
 def _fields(record: str) -> str:
-    return f"regexp_extract_all(concat({record}, ','), r'{_FIELD}', 1)"
+    return f"regexp_extract_all(concat({record}, ','), r'{CSV_FIELD}', 1)"
 
 
 def _unquoted(field: str) -> str:

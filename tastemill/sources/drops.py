@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.functions.cleaning import whole_number
 from tastemill.operators.ranking import number_within
@@ -25,6 +26,8 @@ from tastemill.runtime import small_frame
 from tastemill.sources.files import Files
 
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# A field and the comma after it. Possessive quantifiers keep matching linear and off the call stack.
+CSV_FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
 
 # Files with line breaks inside fields cannot be split, so parts are kept small enough for one task each.
 RECORDS_PER_PART = 1_000_000
@@ -140,18 +143,31 @@ def list_drops(spark: SparkSession, folder: str) -> list[Drop]:
 
 
 def read_drops(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> DataFrame:
-    """Read files of one feed by header name into ``file_date``, ``line_no`` and the feed's typed fields.
+    """Read drops of one feed by header name into ``file_date``, ``line_no``, the typed fields and ``extra_fields``.
 
-    Other columns are ignored and malformed numbers are null. Records are numbered in file order unless the file
-    brings its own ``line_no``. Files that share a header share a scan.
+    Other columns are ignored and malformed numbers are null. ``extra_fields`` marks a record with more fields than
+    its header, whose values cannot be trusted. Records are numbered in file order unless the file brings its own
+    ``line_no``. Files that share a header share a scan.
     """
-    by_header = defaultdict(list)
-    for path in paths:
-        if header := _header_of(spark, feed, path):
-            by_header[header].append(path)
-    if not by_header:
-        return small_frame(spark, [], f"file_date date, {feed.line_schema}")
-    return reduce(DataFrame.union, (_scan(spark, feed, header, alike) for header, alike in by_header.items()))
+    scans = [_scan(spark, feed, layout, alike) for layout, alike in _by_layout(spark, feed, paths).items()]
+    return _together(spark, feed, scans)
+
+
+def read_files(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> DataFrame:
+    """What :func:`read_drops` gives for just these files, each of which is a whole drop or a part of one.
+
+    Parts without their own ``line_no`` are numbered within their drop, so their names must sort in arrival order.
+    """
+    scans = []
+    for layout, alike in _by_layout(spark, feed, paths).items():
+        if LINE_NO.header in layout.header:
+            scans.append(_scan(spark, feed, layout, alike))
+            continue
+        drop_of = {path: path if feed.date_of(path) else path.rpartition("/")[0] for path in alike}
+        wanted = [f"{feed.date_of(drop)}/{path.rpartition('/')[2]}" for path, drop in drop_of.items()]
+        whole = _scan(spark, feed, layout, sorted(set(drop_of.values())))
+        scans.append(whole.where(F.concat_ws("/", "file_date", "file_name").isin(wanted)))
+    return _together(spark, feed, scans)
 
 
 def write_drops(lines: DataFrame, feed: Feed, folder: str) -> dict[date, str]:
@@ -187,39 +203,62 @@ def read_dated_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, lineSep="\n")
 
 
-def _header_of(spark: SparkSession, feed: Feed, path: str) -> tuple[str, ...]:
-    """The names in a drop's header; none if the file is empty."""
-    files = Files(spark, path)
-    if not files.exists(path):
-        raise MissingDrop(f"{path} does not exist")
-    first_line = files.first_line(path)
-    if first_line is None:
-        return ()
-    header = tuple(next(csv.reader([first_line])))
-    if absent := [name for name in feed.headers if name not in header]:
-        raise UnusableDrop(f"{path} lacks the columns {absent}")
-    return header
+class _Layout(NamedTuple):
+    """The names in a file's header, and how its lines end."""
 
+    header: tuple[str, ...]
+    line_end: str
 
-def _scan(spark: SparkSession, feed: Feed, header: Sequence[str], paths: list[str]) -> DataFrame:
+
+def _by_layout(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> dict[_Layout, list[str]]:
+    """The paths that are not empty, grouped by their first lines."""
+    grouped = defaultdict(list)
+    for path in paths:
+        files = Files(spark, path)
+        if not files.exists(path):
+            raise MissingDrop(f"{path} does not exist")
+        if first_line := files.first_line(path):
+            names = first_line.rstrip("\r\n")
+            header = tuple(next(csv.reader([names])))
+            if absent := [name for name in feed.headers if name not in header]:
+                raise UnusableDrop(f"{path} lacks the columns {absent}")
+            grouped[_Layout(header, first_line[len(names) :] or "\n")].append(path)
+    return grouped
+
+
+def _scan(spark: SparkSession, feed: Feed, layout: _Layout, paths: list[str]) -> DataFrame:
     def typed(field: Field) -> Column:
-        text = f"field_{header.index(field.header)}"
+        text = f"field_{layout.header.index(field.header)}"
         return (F.col(text) if field.data_type == "string" else whole_number(text, field.data_type)).alias(field.column)
 
-    # Only text can hold line breaks. Files without any can be split among tasks.
-    has_text = any(field.data_type == "string" for field in feed.fields)
-    as_text = ", ".join(f"field_{i} string" for i in range(len(header)))
-    records = spark.read.csv(paths, as_text, header=True, escape='"', multiLine=has_text)
-    file_date = feed.date_in("_metadata.file_path", part_files=True).alias("file_date")
-    if LINE_NO.header in header:
-        return records.select(file_date, *map(typed, (LINE_NO, *feed.fields)))
+    # Without pruning, Spark hands over the text of each record whose number of fields is not that of the header.
+    reader = spark.read.options(header=True, escape='"', columnPruning=False, columnNameOfCorruptRecord="uneven")
+    # Only text can hold line breaks, which stay as they are if the line end is named. Other files can be split.
+    if any(field.data_type == "string" for field in feed.fields):
+        reader = reader.options(multiLine=True, lineSep=layout.line_end)
+    as_text = ", ".join(f"field_{i} string" for i in range(len(layout.header)))
+    records = reader.csv(paths, f"{as_text}, uneven string")
+    n_fields = F.regexp_count(F.concat(F.btrim("uneven", F.lit("\r\n")), F.lit(",")), F.lit(CSV_FIELD))
+    columns = [
+        feed.date_in("_metadata.file_path", part_files=True).alias("file_date"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        *map(typed, feed.fields),
+        F.coalesce(n_fields > len(layout.header), F.lit(False)).alias("extra_fields"),
+    ]
+    if LINE_NO.header in layout.header:
+        return records.select(*columns, typed(LINE_NO))
 
     read_order = F.monotonically_increasing_id().alias("read_order")
-    placed = records.select(
-        file_date, *map(typed, feed.fields), "_metadata.file_path", "_metadata.file_block_start", read_order
-    )
+    placed = records.select(*columns, "_metadata.file_path", "_metadata.file_block_start", read_order)
     numbered, _ = number_within(placed, ["file_date"], ["file_path", "file_block_start", "read_order"], "line_no")
-    return numbered.selectExpr("file_date", "line_no + 1 AS line_no", *(field.column for field in feed.fields))
+    return numbered.withColumn("line_no", F.col("line_no") + 1)
+
+
+def _together(spark: SparkSession, feed: Feed, scans: Sequence[DataFrame]) -> DataFrame:
+    schema = StructType.fromDDL(f"file_date date, {feed.line_schema}, extra_fields boolean")
+    if not scans:
+        return small_frame(spark, [], schema)
+    return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
 
 
 def _dated_writer(rows: DataFrame, date_column: str) -> DataFrameWriter:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?+[\r\n]*+([^\r\n]*+(?:\r\n?|\n)?)")
+_HEAD_BYTES = 4096
+
 
 class Files:
     """The Hadoop file system that holds ``location``."""
@@ -34,7 +38,7 @@ class Files:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def first_line(self, path: str) -> str | None:
-        """The first line that is not blank in a UTF-8 file, or in any one of a folder's part files."""
+        """The first line that is not blank, with its line end, in a UTF-8 file or in any of a folder's part files."""
         parts = self._fs.listFiles(self._path(path), False)
         while parts.hasNext():
             part = parts.next().getPath()
@@ -64,13 +68,13 @@ class Files:
             self._fs.setTimes(found.next().getPath(), epoch_millis, -1)
 
     def _first_line_of(self, hadoop_path) -> str | None:
-        decoded = getattr(self._jvm, "java.io.InputStreamReader")(self._fs.open(hadoop_path), "UTF-8")
-        reader = getattr(self._jvm, "java.io.BufferedReader")(decoded)
+        stream, head = self._fs.open(hadoop_path), b""
         try:
-            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next(filter(None, lines), None)
+            while _FIRST_LINE.match(head).end() == len(head) and (more := stream.readNBytes(_HEAD_BYTES + len(head))):
+                head += more
         finally:
-            reader.close()
+            stream.close()
+        return _FIRST_LINE.match(head).group(1).decode(errors="replace") or None
 
 
 class TemporaryFolder(Files):

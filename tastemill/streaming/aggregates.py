@@ -1,4 +1,4 @@
-"""Tables that follow a stream of rating lines: user profiles, user segments and rating distributions.
+"""Tables that follow a stream of ratings files: user profiles, user segments and rating distributions.
 
 Each batch first logs the lines not seen before. The table then takes in whatever the log holds beyond the
 point recorded in its own last commit. A stop or a replay at any moment thus counts every line exactly once.
@@ -23,21 +23,22 @@ from tastemill.plans.staging import unseen_lines
 from tastemill.runtime import materialize
 from tastemill.sources.drops import RATINGS
 from tastemill.sources.warehouse import Table, Warehouse
+from tastemill.streaming.ingest import lines_of
 from tastemill.streaming.runner import run_stream
 
 REVISIONS_BEFORE_COMPACTION = 16
 
 
-def follow_user_profiles(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_user_profiles(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every user's type profile current in ``user_profile_revisions``.
 
     It starts from the ratings stored when it is first run, so the stream must bring only lines that are not among them.
     """
-    return _follow_users(warehouse, "user_profile_revisions", lines, every, lambda profiles: profiles)
+    return _follow_users(warehouse, "user_profile_revisions", files, every, lambda profiles: profiles)
 
 
 def follow_user_segments(
-    warehouse: Warehouse, lines: DataFrame, centroids: Centroids, every: str | None = None
+    warehouse: Warehouse, files: DataFrame, centroids: Centroids, every: str | None = None
 ) -> StreamingQuery:
     """Keep each user's present ``cluster`` and initial ``previous_cluster`` in ``user_segment_revisions``."""
 
@@ -46,7 +47,7 @@ def follow_user_segments(
         is_first_run = "previous_cluster" not in profiles.columns
         return assigned.withColumn("previous_cluster", F.col("cluster")) if is_first_run else assigned
 
-    return _follow_users(warehouse, "user_segment_revisions", lines, every, assign, carry=["previous_cluster"])
+    return _follow_users(warehouse, "user_segment_revisions", files, every, assign, carry=["previous_cluster"])
 
 
 def current_users(table: Table) -> DataFrame:
@@ -55,7 +56,7 @@ def current_users(table: Table) -> DataFrame:
     return (last_per_key(rows, ["user_id"], "revision") if len(table.current()) > 1 else rows).drop("revision")
 
 
-def follow_rating_distribution(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_rating_distribution(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``rating_distribution`` current: the count and share of each rating value per day and title type."""
     table, key = warehouse["rating_distribution"], ["file_date", "type", "rating"]
     table.create_if_absent("file_date date, type string, rating int, n bigint, share double")
@@ -66,13 +67,13 @@ def follow_rating_distribution(warehouse: Warehouse, lines: DataFrame, every: st
         share = F.col("n") / F.sum("n").over(Window.partitionBy("file_date", "type"))
         table.replace(counts.withColumn("share", share), logged=logged)
 
-    return _follow(warehouse, "rating_distribution", lines, every, update)
+    return _follow(warehouse, "rating_distribution", files, every, update)
 
 
 def _follow_users(
     warehouse: Warehouse,
     name: str,
-    lines: DataFrame,
+    files: DataFrame,
     every: str | None,
     finish: Callable[[DataFrame], DataFrame],
     carry: Sequence[str] = (),
@@ -96,19 +97,20 @@ def _follow_users(
         if len(table.current()) > REVISIONS_BEFORE_COMPACTION:
             table.replace(last_per_key(table.read(), ["user_id"], "revision"))
 
-    return _follow(warehouse, name, lines, every, update)
+    return _follow(warehouse, name, files, every, update)
 
 
 def _follow(
-    warehouse: Warehouse, name: str, lines: DataFrame, every: str | None, update: Callable[[DataFrame, int], None]
+    warehouse: Warehouse, name: str, files: DataFrame, every: str | None, update: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     log = warehouse[f"{name}_lines"].create_if_absent(f"file_date date, {RATINGS.line_schema}")
 
     def handle(batch: DataFrame, _: int) -> None:
-        if dates := file_dates(batch):
-            log.append(unseen_lines(log, batch, dates), dates=dates)
+        lines = lines_of(batch).where("user_id IS NOT NULL AND rating > 0 AND NOT extra_fields").drop("extra_fields")
+        if dates := file_dates(lines):
+            log.append(unseen_lines(log, lines, dates), dates=dates)
         taken_in = warehouse[name].fact("logged", 0)
         if pending := [commit for commit in log.current() if commit.number > taken_in and commit.facts.get("n_rows")]:
             update(log.read(pending), pending[-1].number)
 
-    return run_stream(lines.where("user_id IS NOT NULL AND rating > 0"), handle, log, "lines", every)
+    return run_stream(files, handle, log, "files", every)

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.operators.ratings import LINE_KEY, check_ratings, file_dates
 from tastemill.plans.loads import append_ratings, load_in_order
 from tastemill.plans.staging import unseen_lines
-from tastemill.sources.drops import ISO_DATE, RATINGS, SYNOPSES, Drop, Feed
+from tastemill.sources.drops import ISO_DATE, RATINGS, SYNOPSES, Drop, Feed, read_files
 from tastemill.sources.warehouse import Warehouse
 from tastemill.streaming.runner import file_stream, run_stream
 
+FILES_PER_BATCH = 1000
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -49,20 +51,23 @@ def watch_drops(
     return run_stream(drops.where("path != ''"), load, warehouse["catalog"], stems.replace("|", "-"), every)
 
 
-def rating_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of ratings drops as they land, for suppliers that deliver a day in pieces and may repeat lines.
+def rating_file_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ``path`` of each ratings file as it lands, whether it is a whole drop or one piece of a day.
 
-    Files have the header ``line_no,user_id,anime_id,rating``; the date comes from the drop's name.
+    Every file has its own header, so :func:`lines_of` parses them batch by batch, as a load would.
     """
-    lines = file_stream(spark, files_per_batch).csv(
-        f"{folder}/{RATINGS.stem}_*.csv", RATINGS.line_schema, header=True, enforceSchema=False
-    )
-    file_date = RATINGS.date_in("_metadata.file_path", part_files=True)
-    return lines.select(file_date.alias("file_date"), "*").where("file_date IS NOT NULL")
+    files = file_stream(spark, files_per_batch).load(folder, "binaryFile", _FILE_SCHEMA)
+    paths = files.selectExpr("_metadata.file_path AS path")
+    return paths.where(RATINGS.date_in("path", part_files=True).isNotNull())
+
+
+def lines_of(batch: DataFrame) -> DataFrame:
+    """The rating lines in one batch of a :func:`rating_file_stream`."""
+    return read_files(batch.sparkSession, RATINGS, [unquote(row.path) for row in batch.collect()])
 
 
-def ingest_rating_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each accepted line of a stream exactly once, checked against the catalog as it then stands.
+def ingest_rating_lines(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append each accepted line of a stream of files exactly once, checked against the catalog as it then stands.
 
     The written table is the memory of what has been seen. Unlike a state store it needs no watermark, so a
     line may come again, or for the first time, however late.
@@ -72,8 +77,8 @@ def ingest_rating_lines(warehouse: Warehouse, lines: DataFrame, every: str | Non
     def append(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"stream {stream_id} batch {batch_id}"
-        if not ratings.find(label) and (dates := file_dates(batch)):
-            checked = check_ratings(unseen_lines(ratings, batch, dates), warehouse["catalog"].read())
+        if not ratings.find(label) and (dates := file_dates(lines := lines_of(batch))):
+            checked = check_ratings(unseen_lines(ratings, lines, dates), warehouse["catalog"].read())
             append_ratings(warehouse, checked, LINE_KEY, label, dates=dates)
 
-    return run_stream(lines, append, ratings, "lines", every)
+    return run_stream(files, append, ratings, "files", every)

@@ -29,6 +29,18 @@ def deliver_three_days(drops) -> list[str]:
     ]
 
 
+def test_a_record_with_extra_fields_leaves_its_title_as_it_was(warehouse, drops):
+    path = drops.snapshot(1, [])
+    titles = [(1, "Foo", " Bar", "Drama", "", 12), (2, "cut", "", "TV", 1), (3, "fine", "", "TV", 1)]
+    write_csv(drops.folder / CATALOG.file_name(may(1)), CATALOG.headers, titles)
+    write_csv(drops.folder / SYNOPSES.file_name(may(1)), SYNOPSES.headers, [(2, "", "one", " two")])
+    loads.load_snapshot(warehouse, path)
+    stored = rows_of(warehouse["catalog"].read(), "anime_id", "name", "deleted")
+    assert stored == [(1, "stored", False), (3, "fine", False)]
+    quarantined = rows_of(warehouse["catalog_quarantine"].read(), "anime_id", "reason")
+    assert quarantined == [(1, "extra_fields"), (2, "extra_fields")]
+
+
 def assert_three_days_loaded(warehouse) -> None:
     assert rows_of(warehouse["catalog"].read()) == [
         (1, "day 3", "", "TV", 1, "a,\nb", False),

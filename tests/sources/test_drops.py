@@ -47,11 +47,26 @@ def test_each_file_is_read_by_its_own_header_and_numbered_from_one(spark, tmp_pa
     for day, body in bodies.items():
         (tmp_path / RATINGS.file_name(day)).write_bytes(body.encode())
     assert rows_of(drops.read_drops(spark, RATINGS, map(str, tmp_path.iterdir()))) == [
-        (MONDAY, 1, 1, 2, 8),
-        (MONDAY, 2, None, 3, None),
-        (MONDAY, 3, None, None, 7),
-        (TUESDAY, 1, 4, 5, -1),
-        (date(2024, 5, 8), 1, 6, 7, 8),
+        (MONDAY, 1, 1, 2, 8, False),
+        (MONDAY, 2, None, 3, None, False),
+        (MONDAY, 3, None, None, 7, False),
+        (TUESDAY, 1, 4, 5, -1, False),
+        (date(2024, 5, 8), 1, 6, 7, 8, False),
+    ]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_as_they_are_and_extra_fields_are_marked(spark, tmp_path, end):
+    records = ["MAL_ID,Genres,sypnopsis", '1,x,"a\r\nb\nc\rd"', "", "2,x,plain", '3,"short, \nbut fine"', "4,x,a, b"]
+    path = tmp_path / SYNOPSES.file_name(MONDAY)
+    path.write_bytes(end.join([*records, '5,x,"a\nb",', "6,x,last"]).encode())
+    assert rows_of(drops.read_drops(spark, SYNOPSES, [str(path)]), "mal_id", "sypnopsis", "extra_fields") == [
+        (1, "a\r\nb\nc\rd", False),
+        (2, "plain", False),
+        (3, None, False),
+        (4, "a", True),
+        (5, "a\nb", True),
+        (6, "last", False),
     ]
 
 
@@ -74,7 +89,7 @@ def test_delivered_text_is_read_back_unchanged_and_never_overwritten(spark, fram
     rows = [(MONDAY, i, i, text, text) for i, text in enumerate([*AWKWARD, None])]
     lines = frame(rows, SCHEMAS["synopsis_feed"])
     delivered = drops.write_drops(lines, SYNOPSES, str(tmp_path))
-    assert rows_of(drops.read_drops(spark, SYNOPSES, delivered.values())) == rows
+    assert rows_of(drops.read_drops(spark, SYNOPSES, delivered.values())) == [(*row, False) for row in rows]
     with pytest.raises(FileExistsError):
         drops.write_drops(lines, SYNOPSES, str(tmp_path))
 

@@ -2,7 +2,7 @@ import pytest
 
 from tastemill.operators.constraints import CATALOG_TABLE, RATINGS_TABLE
 from tastemill.plans.warehouse_setup import create_warehouse
-from tastemill.streaming.ingest import rating_line_stream
+from tastemill.streaming.ingest import rating_file_stream
 
 
 @pytest.fixture
@@ -17,4 +17,4 @@ def warehouse(warehouse, frame):
 @pytest.fixture
 def lines(spark, drops):
     """``lines()`` is the stream of the rating pieces delivered, one file to a batch."""
-    return lambda: rating_line_stream(spark, drops.path, files_per_batch=1)
+    return lambda: rating_file_stream(spark, drops.path, files_per_batch=1)

@@ -47,3 +47,26 @@ def test_a_line_is_appended_once_however_late_or_often_it_comes(warehouse, drops
 
     load_drops(warehouse, drops.path)
     assert rows_of(ratings_from_drops(warehouse)) == [*appended, (44, 7, 9, 8, may(2), 3)]
+
+
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_ordinary_files_give_the_same_rows_and_quarantine_both_ways(warehouse, drops, lines, streamed):
+    bodies = {
+        "ratings_2024-05-01.csv": "user_id,anime_id,rating\n7,1,8.0\n7,2,7,5\n7,2,ten\n",
+        "ratings_2024-05-02.csv": 'rating,note,anime_id,user_id\r\n6,"a,b",2,8\r\n5,,1,8,\r\n',
+        "ratings_2024-05-03.csv/piece 1+.csv": "user_id,anime_id,rating\n9,1,1\n9,1,2\n",
+        "ratings_2024-05-03.csv/piece 2+.csv": "user_id,anime_id,rating\n9,1,3\n",
+    }
+    for name, body in bodies.items():
+        (drops.folder / name).parent.mkdir(exist_ok=True)
+        (drops.folder / name).write_bytes(body.encode())
+    if streamed:
+        ingest_rating_lines(warehouse, lines())
+    else:
+        load_drops(warehouse, drops.path)
+    assert rows_of(ratings_from_drops(warehouse), "file_date", "line_no", "user_id", "anime_id", "rating") == [
+        (may(1), 1, 7, 1, 8), (may(2), 1, 8, 2, 6), (may(3), 1, 9, 1, 1), (may(3), 2, 9, 1, 2), (may(3), 3, 9, 1, 3),
+    ]
+    assert rows_of(warehouse["ratings_quarantine"].read(), "file_date", "line_no", "reason") == [
+        (may(1), 2, "extra_fields"), (may(1), 3, "unrated"), (may(2), 2, "extra_fields"),
+    ]
