@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 from typing import Any, NamedTuple
 from urllib.parse import unquote_plus
@@ -10,6 +10,7 @@ from urllib.parse import unquote_plus
 from pyspark.sql import DataFrame
 
 from tastemill.plans.loads import DROPS_PER_PASS, LoadResult, load_in_order
+from tastemill.runtime import small_frame
 from tastemill.sources.drops import Drop
 from tastemill.sources.files import Files
 from tastemill.sources.warehouse import Table, Warehouse
@@ -55,8 +56,9 @@ def handle_notification(warehouse: Warehouse, notification: Notification, locate
     is not there counts as ``empty``. A notification that comes again changes nothing and gets the same answers.
     """
     handle_notifications(warehouse, [notification], locate)
-    entries = file_ledger(warehouse).find(notification.label).facts["rows"]
-    return [LoadResult(outcome, n_rows) for *_, outcome, n_rows in entries]
+    ledger = file_ledger(warehouse)
+    entries = sorted(ledger.read([ledger.find(notification.label)]).collect())
+    return [LoadResult(entry.outcome, entry.n_rows) for entry in entries]
 
 
 def handle_notifications(warehouse: Warehouse, notifications: Iterable[Notification], locate: Locate) -> None:
@@ -71,10 +73,7 @@ def handle_notifications(warehouse: Warehouse, notifications: Iterable[Notificat
         }
         drops = {record: route for record, route in routes.items() if isinstance(route, Drop)}
         results = routes | dict(zip(drops, load_in_order(warehouse, drops.values()), strict=True))
-        for event in new:
-            numbered = enumerate(event.records, 1)
-            entries = [(event.event_id, no, key, *results[event.event_id, no]) for no, (_, key) in numbered]
-            ledger.note(event.label, entries)
+        _enter(ledger, new, results)
 
 
 def file_ledger(warehouse: Warehouse) -> Table:
@@ -82,6 +81,22 @@ def file_ledger(warehouse: Warehouse) -> Table:
     return warehouse["file_ledger"].create_if_absent(LEDGER_SCHEMA)
 
 
+def _enter(ledger: Table, events: Collection[Notification], results: Mapping[tuple[int, int], LoadResult]) -> None:
+    """Write the entries of several events in one pass, and commit each event's under its label."""
+    entries = [
+        (event.event_id, record_no, key, *results[event.event_id, record_no])
+        for event in events
+        for record_no, (_, key) in enumerate(event.records, 1)
+    ]
+    rows = small_frame(ledger.spark, entries, LEDGER_SCHEMA).selectExpr("*", "event_id AS event")
+    written = ledger.write_parts(rows, "event")[0] if entries else {}
+    for event in events:
+        if event.records:
+            ledger.append(written[str(event.event_id)], event.label)
+        else:
+            ledger.note(event.label)
+
+
 def _route(warehouse: Warehouse, locate: Locate, bucket: str | None, key: str | None, origin: str) -> Drop | LoadResult:
     """The drop that a record announces, or the record's outcome if there is nothing to load."""
     announced = Drop.at(key, origin) if key and "/" in key else None

@@ -107,11 +107,7 @@ class Table:
             extra = [field for field in StructType.fromDDL(extra_columns) if field.name not in schema.names]
             schema = StructType(schema.fields + extra)
         folders = [self._locate(commit.folder) for commit in chosen if commit.folder]
-        noted = [row for commit in chosen for row in commit.facts.get("rows", ())]
-        if not folders:
-            return small_frame(self.spark, noted, schema)
-        written = self.spark.read.schema(schema).parquet(*folders)
-        return written.union(small_frame(self.spark, noted, schema)) if noted else written
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
     def create(self, schema: str, **facts: Any) -> Commit:
         """Start over as an empty table."""
@@ -136,9 +132,9 @@ class Table:
         """Add ``rows``. They take the place of an earlier append with the same label, so a retry adds nothing twice."""
         return self._publish("append", rows, label, facts)
 
-    def note(self, label: str | None, rows: Sequence[Sequence] = (), **facts: Any) -> Commit:
-        """Like :meth:`append` for no rows, or for a few ledger entries that are kept in the commit itself."""
-        return self._commit("append", None, None, label, {"n_rows": len(rows), "rows": rows, **facts})
+    def note(self, label: str | None, **facts: Any) -> Commit:
+        """Like :meth:`append` for no rows."""
+        return self._commit("append", None, None, label, {"n_rows": 0, **facts})
 
     def write_parts(self, rows: DataFrame, by: str, **measures: Column) -> tuple[dict[str, Written], dict[str, Any]]:
         """Write the rows of several future commits in one pass, and return them by the text of their ``by`` value."""

@@ -29,7 +29,8 @@ def test_content_is_the_last_replace_and_the_appends_since(warehouse, numbers):
 def test_an_append_takes_the_place_of_one_with_the_same_label(warehouse, numbers):
     table = warehouse["t"]
     table.append(numbers(1), "monday")
-    table.note("tuesday", [(2,)])
+    table.append(numbers(2), "tuesday")
+    table.note("wednesday")
     table.append(numbers(3), "monday")
     assert rows_of(table.read()) == [(2,), (3,)]
 
