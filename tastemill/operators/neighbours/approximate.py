@@ -9,7 +9,7 @@ from tastemill.operators.neighbours.index import NeighbourIndex
 from tastemill.operators.neighbours.search import nearest_neighbours
 from tastemill.operators.neighbours.similarity import nearest_first, similarities
 from tastemill.operators.ranking import top_k
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import isolated_lookup, lookup
 from tastemill.runtime import materialize, store
 
 
@@ -61,6 +61,6 @@ def _likely_pairs(index: NeighbourIndex, k: int, n_probes: int) -> DataFrame:
             F.expr("sum(n_rated) AS bulk"),
         )
     )
-    offered = lookup(graded, offers, ["via", "grade"])
+    offered = isolated_lookup(graded, offers, ["via", "grade"])
     taken = top_k(offered, ["subject"], [F.desc("n_lightest"), "bulk", "via"], n_probes)
     return taken.selectExpr("subject", "n_rated", "inline(lightest)").where("subject != neighbour").distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.neighbours.index import NeighbourIndex
 from tastemill.operators.ranking import number_within
-from tastemill.operators.skew import every_lane, lane_count, lane_of, lookup
+from tastemill.operators.skew import every_lane, isolated_lookup, lane_count, lane_of, lookup
 from tastemill.runtime import materialize, store, task_count
 
 LOAD_WORTH_A_BLOCK = 100_000
@@ -99,9 +99,9 @@ class BlockPlan:
         """The questions that :meth:`run` leaves out."""
         return lookup(self.questions, self.askers.where("NOT fits"), "subject", "left_semi")
 
-    def run(self, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``task`` once per block, with its asks and its lists of raters."""
-        asks = materialize(self._asks())
+    def run(self, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str, store_asks: bool = True) -> DataFrame:
+        """Call ``task`` once per block, with its asks and its lists of raters. The asks are needed twice."""
+        asks = materialize(self._asks()) if store_asks else self._asks()
         ask_groups, list_groups = (
             side.toDF(*side.columns).repartitionById(self.n_blocks, "block").groupBy("block")
             for side in (asks.drop("depth"), self._rater_lists(asks))
@@ -127,7 +127,7 @@ class BlockPlan:
         needs = index.with_lanes(asks.where(f"degree IS NOT NULL AND NOT {index.via_is_hub}"))
         needs = needs.select("block", "via", "lanes")
         # A few askers need few of the vias, and the others are then dropped before anything is shuffled.
-        raters = index.raters(needs if self.load < index.n_ratings else None).where(f"NOT {index.via_is_hub}")
+        raters = index.raters(needs if self.load < index.n_ratings else None)
         if self.members:
             # Members travel as raters of the first hub. No question looks that list up, so they only become known.
             first_hub = F.lit(next(iter(index.hubs))).cast("bigint")
@@ -163,6 +163,6 @@ def _hub_members(index: NeighbourIndex, limit: int) -> _HubMembers:
     off_hubs = index.ratings.where(f"NOT {index.via_is_hub}")
     per_class = lookup(off_hubs, members, "subject").groupBy("via", *index.hub_columns).count()
     per_via = per_class.groupBy("via").agg(F.expr("max(count) AS most"))
-    n_met = lookup(off_hubs, per_via, "via").groupBy("subject").agg(F.expr("sum(most) AS n_met"))
+    n_met = isolated_lookup(off_hubs, per_via, "via").groupBy("subject").agg(F.expr("sum(most) AS n_met"))
     subjects = index.subjects.join(n_met, "subject", "left").fillna(0, ["n_met"])
     return _HubMembers(members, lane_count("depth", per_lane), deepest, subjects)

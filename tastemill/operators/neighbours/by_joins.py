@@ -1,4 +1,8 @@
-"""The search for wide subjects, which reach too many ratings for one task. Joins spread their sums over many."""
+"""The search for wide subjects, which reach too many ratings for one task. Joins spread their sums over many.
+
+As in a block, no hub is expanded into its raters: hub ratings travel as columns, and of those who share nothing else
+with an asker only the first of each class become candidates.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.neighbours.index import NeighbourIndex
-from tastemill.operators.neighbours.similarity import nearest_first, similarities
-from tastemill.operators.ranking import top_k
-from tastemill.operators.skew import every_lane, lookup
-from tastemill.runtime import task_count
+from tastemill.operators.neighbours.similarity import nearest_first, shared_sums, summands, with_similarity
+from tastemill.operators.ranking import explode_range, number_rows, top_k
+from tastemill.operators.skew import every_lane, isolated_lookup, lookup
+from tastemill.runtime import materialize, task_count
 
 RATINGS_PER_TASK = 1_000_000
+PAIR = ["subject", "neighbour"]
 
 
 def nearest(index: NeighbourIndex, questions: DataFrame, k: int, measures: Sequence[str]) -> DataFrame:
     """What :func:`tastemill.operators.neighbours.in_task.nearest` gives."""
-    return top_k(_similar_to_askers(index, questions, measures), ["subject", "measure"], nearest_first(), k)
+    similar = _candidates(index, questions, k, measures).select(*PAIR, "n_common", "measure", "similarity")
+    return top_k(similar, ["subject", "measure"], nearest_first(), k)
 
 
 def offsets(index: NeighbourIndex, questions: DataFrame, ks: Sequence[int], measures: Sequence[str]) -> DataFrame:
     """What :func:`tastemill.operators.neighbours.in_task.offsets` gives."""
     key = ["subject", "via", "measure"]
-    similar = _similar_to_askers(index, questions, measures).where("similarity > 0")
-    raters = _with_raters(index, questions.select("subject", "via", "degree").distinct())
-    best = top_k(raters.join(similar, ["subject", "neighbour"]), key, nearest_first(), ks[-1])
+    best = top_k(_candidates(index, questions, ks[-1], measures).where("similarity > 0"), key, nearest_first(), ks[-1])
     deviations = ", ".join(
         f"sum(IF(place <= {k}, similarity * (their_rating - their_mean), 0)) / sum(IF(place <= {k}, similarity, 0))"
         for k in ks
@@ -40,16 +44,52 @@ def offsets(index: NeighbourIndex, questions: DataFrame, ks: Sequence[int], meas
     )
 
 
-def _similar_to_askers(index: NeighbourIndex, questions: DataFrame, measures: Sequence[str]) -> DataFrame:
-    own = lookup(index.ratings, questions.select("subject").distinct(), "subject", "left_semi")
-    return similarities(_with_raters(index, own).where("subject != neighbour"), measures)
+def _candidates(index: NeighbourIndex, questions: DataFrame, k: int, measures: Sequence[str]) -> DataFrame:
+    """All who could be among the nearest for a question, with their similarity, mean and rating of its via."""
+    asked, is_open = questions.select("subject", "via", "degree").distinct(), f"(via IS NULL OR {index.via_is_hub})"
+    askers = materialize(index.subjects.join(questions.select("subject").distinct(), "subject"))
+    own = lookup(index.ratings.where(f"NOT {index.via_is_hub}"), askers, "subject", "left_semi")
+    met = materialize(shared_sums(_with_raters(index, own), measures))
 
+    open_questions, at_large = asked.where(is_open).drop("degree"), met.select(*PAIR)
+    if index.hubs:
+        on_hubs = askers.dropna("all", subset=index.hub_columns).join(open_questions, "subject", "left_semi")
+        at_large = at_large.union(_first_members(index, on_hubs, met, k)).distinct()
+    for_open = lookup(at_large, open_questions, "subject")
+    listed = _with_raters(index, asked.where(f"NOT {is_open}")).unionByName(for_open, allowMissingColumns=True)
 
-def _with_raters(index: NeighbourIndex, rows: DataFrame) -> DataFrame:
-    """Repeat rows that name a ``via`` and its ``degree`` for each of its raters, lane by lane."""
-    raters = index.raters().selectExpr(
-        "via", "lane", "subject AS neighbour", "rating AS their_rating", "mean AS their_mean"
+    their = [f"{name} AS their_{name}" for name in ("mean", *index.hub_columns)]
+    rows = (
+        listed.where("subject != neighbour")
+        .transform(isolated_lookup, askers.select("subject", *index.hub_columns), "subject")
+        .transform(lookup, index.subjects.selectExpr("subject AS neighbour", *their), "neighbour")
+        .transform(lookup, met, PAIR, "left")
     )
+    per_hub = [summands(F.col(name), F.col(f"their_{name}"), measures) for name in index.hub_columns]
+    sums = {name: sum((F.zeroifnull(terms[name]) for terms in per_hub), F.zeroifnull(name)) for name in met.columns[2:]}
+    of_hub = (F.expr(f"IF(via = {hub}, their_hub_{i}, NULL)") for i, hub in enumerate(index.hubs))
+    summed = rows.withColumns({**sums, "their_rating": F.coalesce("their_rating", *of_hub)})
+    return with_similarity(summed.where("n_common > 0 AND (via IS NULL OR their_rating IS NOT NULL)"), measures)
+
+
+def _first_members(index: NeighbourIndex, askers: DataFrame, met: DataFrame, k: int) -> DataFrame:
+    """For each asker, so many of the lowest ids of each hub class that k remain besides itself and those it meets."""
+    members = index.subjects.dropna("all", subset=index.hub_columns)
+    members = members.select(F.col("subject").alias("neighbour"), F.struct(*index.hub_columns).alias("class"))
+    members = number_rows(members, ["class", "neighbour"], "place", start=0).rows
+    extents = members.groupBy("class").agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS size"))
+    classes, facts = number_rows(extents, [], "class_no", start=0)
+
+    n_met = lookup(met, members, "neighbour").groupBy("subject", "class").agg(F.expr("count(*) AS n_met"))
+    wanted = explode_range(askers.select("subject"), F.lit(facts["n_rows"]), "class_no").join(classes, "class_no")
+    depth = F.expr(f"least(size, coalesce(n_met, 0) + {k + 1})")
+    places = explode_range(wanted.join(n_met, ["subject", "class"], "left"), depth, "nth")
+    return places.selectExpr("subject", "first_place + nth AS place").join(members, "place").select(*PAIR)
+
+
+def _with_raters(index: NeighbourIndex, rows: DataFrame) -> DataFrame:
+    """Repeat rows that name a ``via`` other than a hub, and its ``degree``, for each of its raters, lane by lane."""
+    raters = index.laned_ratings().selectExpr("via", "lane", "subject AS neighbour", "rating AS their_rating")
     laned = index.with_lanes(rows).withColumn("lane", every_lane(F.col("lanes")))
     # The join multiplies its rows, so its tasks are counted out here and not by the size of its input.
     n_tasks = task_count(rows.sparkSession, index.n_ratings, 1, RATINGS_PER_TASK)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.ratings import PAIR_KEY
-from tastemill.operators.skew import lane_count, lane_of, lookup
+from tastemill.operators.skew import isolated_lookup, lane_count, lane_of, lookup
 from tastemill.runtime import materialize, store
 
 # With more vias than this their degrees are joined by a shuffle, which is worth doing only once.
 MOST_VIAS_JOINED_AGAIN = 500_000
+# So many hubs would put every subject in a class of its own, and so can never be the cheapest choice.
+HUBS_CONSIDERED = 64
 
 
 @dataclass(frozen=True)
@@ -22,14 +24,24 @@ class SearchLimits:
     """How a search divides its work. No limit changes a result.
 
     ``block_ratings`` is the most that one task receives; it needs about 150 bytes for each. A via's raters are
-    salted into lanes of about ``raters_per_lane``. The ``most_hubs`` most rated vias are hubs if their pairs of
-    raters outnumber all ratings by the factor ``hub_pairs_per_rating``.
+    salted into lanes of about ``raters_per_lane``. The other two say what a hub costs, counted in pairs of raters:
+    ``hub_pairs_per_rating`` for its column on every rating, and ``classes_per_hub`` times as many classes to look at.
     """
 
     block_ratings: int = 8_000_000
     raters_per_lane: int = 4096
-    most_hubs: int = 4
     hub_pairs_per_rating: int = 64
+    classes_per_hub: int = 11
+
+    def hub_count(self, degrees: Sequence[int], n_ratings: int) -> int:
+        """How many of the most rated vias, whose ``degrees`` fall, make the search cheapest as hubs."""
+
+        def cost(n_hubs: int) -> int:
+            members = sum(degrees[:n_hubs])
+            as_hubs = n_hubs * self.hub_pairs_per_rating * n_ratings + members * min(self.classes_per_hub**n_hubs, members)
+            return as_hubs + sum(degree**2 for degree in degrees[n_hubs:])
+
+        return min(range(len(degrees) + 1), key=cost)
 
 
 @dataclass(frozen=True)
@@ -68,8 +80,8 @@ class NeighbourIndex:
         vias, hubs = vias.drop("total"), {}
         hub_degree = math.isqrt(limits.hub_pairs_per_rating * facts["n_ratings"])
         if facts["widest"] > hub_degree:
-            widest = vias.where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "via")
-            hubs = dict(widest.limit(limits.most_hubs).collect())
+            widest = vias.where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "via").take(HUBS_CONSIDERED)
+            hubs = dict(widest[: limits.hub_count([degree for _, degree in widest], facts["n_ratings"])])
         ratings = lookup(rows, vias, "via")
         if facts["n_rows"] > MOST_VIAS_JOINED_AGAIN:
             ratings = materialize(ratings)
@@ -95,11 +107,17 @@ class NeighbourIndex:
         """Add the number of ``lanes`` of the via whose ``degree`` each row holds."""
         return rows.withColumn("lanes", lane_count("degree", self.limits.raters_per_lane))
 
+    def laned_ratings(self) -> DataFrame:
+        """The ratings of vias other than hubs, each with its ``lane``."""
+        ratings = self.with_lanes(self.ratings.where(f"NOT {self.via_is_hub}"))
+        return ratings.withColumn("lane", lane_of(F.col("lanes"), "subject"))
+
     def raters(self, of: DataFrame | None = None) -> DataFrame:
-        """``(via, lane, subject, rating, mean, *hub_columns)`` for the ratings of all vias, or of those in ``of``."""
-        ratings = self.ratings if of is None else lookup(self.ratings, of.select("via").distinct(), "via", "left_semi")
-        laned = self.with_lanes(ratings).withColumn("lane", lane_of(F.col("lanes"), "subject"))
-        described = lookup(laned, self.subjects, "subject")
+        """``(via, lane, subject, rating, mean, *hub_columns)`` for all vias but hubs, or for those in ``of``."""
+        ratings = self.laned_ratings()
+        if of is not None:
+            ratings = isolated_lookup(ratings, of.select("via").distinct(), "via", "left_semi")
+        described = lookup(ratings, self.subjects, "subject")
         return described.select("via", "lane", "subject", "rating", "mean", *self.hub_columns)
 
 

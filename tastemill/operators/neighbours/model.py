@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,6 @@ from tastemill.operators.lists import Asks
 from tastemill.operators.neighbours.index import NeighbourIndex
 from tastemill.operators.neighbours.search import neighbour_estimates
 from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE
-from tastemill.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -42,14 +41,17 @@ class NeighbourModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """``(user_id, anime_id, rating, estimate, n_neighbours, was_impossible)`` for each pair of a stored table."""
-        given = self.settings
-        estimates = neighbour_estimates(self.index, pairs, [given.k], [given.measure], given.scale, given.min_k)
-        return estimates.drop("measure", "k")
+        return self._estimates(pairs, generated=False)
 
     def recommend(self, asks: Asks, titles: DataFrame, seen: DataFrame) -> DataFrame:
         """``(list_id, user_id, place, anime_id, rating)``: the best of ``titles`` that the user has not ``seen``.
 
         Every such title is estimated, so this serves requests and not all users. Unknown users get no list.
         """
-        estimates = self.predict(materialize(asks.unseen(titles.select("anime_id"), seen)))
+        estimates = self._estimates(asks.unseen(titles.select("anime_id"), seen), generated=True)
         return asks.best(estimates.where("NOT was_impossible").join(asks.rows, "user_id"))
+
+    def _estimates(self, pairs: DataFrame, generated: bool) -> DataFrame:
+        k, measure, _, min_k, scale = astuple(self.settings)
+        estimates = neighbour_estimates(self.index, pairs, [k], [measure], scale, [min_k], generated)
+        return estimates.drop("measure", "k", "min_k")

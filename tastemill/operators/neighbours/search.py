@@ -41,13 +41,17 @@ def neighbour_estimates(
     ks: Sequence[int] = (40,),
     measures: Sequence[str] = ("msd",),
     scale: tuple[float, float] = RATING_SCALE,
-    min_k: int = 1,
+    min_ks: Sequence[int] = (1,),
+    generated: bool = False,
 ) -> DataFrame:
-    """Estimate each ``(user_id, anime_id[, rating])`` of a stored table once per measure and k, from one ranking.
+    """Estimate each ``(user_id, anime_id[, rating])`` once per ``measure``, ``k`` and ``min_k``, from one ranking.
 
     An estimate is the subject's mean plus the similarity-weighted deviation of the k most similar others
     who rated the via, or just the mean with fewer than ``min_k`` of positive similarity. If the user or title
     is unknown, it is the mean of all ratings and ``was_impossible``.
+
+    The targets are read several times, so pass a stored table. Targets that are ``generated`` from a far smaller
+    table are instead made anew each time, and are never written.
     """
     check_measures(measures)
     ks = sorted(set(ks))
@@ -56,21 +60,26 @@ def neighbour_estimates(
         f"bigint({index.subject}) AS subject", f"bigint({index.via}) AS via", f"double({actual}) AS rating"
     )
     plan = BlockPlan.of(index, lookup(asked.dropna(subset=["subject", "via"]), index.vias, "via", "left"), ks[-1])
-    found = plan.run(partial(in_task.offsets, hubs=list(index.hubs), ks=ks, measures=measures), in_task.OFFSETS_SCHEMA)
+    task = partial(in_task.offsets, hubs=list(index.hubs), ks=ks, measures=measures)
+    found = plan.run(task, in_task.OFFSETS_SCHEMA, store_asks=not generated)
     if not plan.all_fit:
         found = found.unionByName(by_joins.offsets(index, plan.wide_questions(), ks, measures))
 
     per_k = found.selectExpr("*", "posexplode(offsets) AS (at, offset)").selectExpr(
-        "*", f"array({', '.join(map(str, ks))})[at] AS k", "mean IS NULL OR degree IS NULL AS was_impossible"
+        "*",
+        f"array({', '.join(map(str, ks))})[at] AS k",
+        f"explode(array({', '.join(map(str, sorted(set(min_ks))))})) AS min_k",
+        "mean IS NULL OR degree IS NULL AS was_impossible",
     )
     estimate = F.when(F.col("was_impossible"), F.lit(index.global_mean)).otherwise(
-        F.expr(f"mean + IF(least(n_found, k) >= {min_k}, offset, 0)")
+        F.expr("mean + IF(least(n_found, k) >= min_k, offset, 0)")
     )
     return per_k.withColumnsRenamed({"subject": index.subject, "via": index.via}).select(
         *PAIR_KEY,
         "rating",
         "measure",
         "k",
+        "min_k",
         clip(estimate, scale).alias("estimate"),
         F.expr("least(n_found, k) AS n_neighbours"),
         "was_impossible",

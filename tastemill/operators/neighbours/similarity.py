@@ -33,22 +33,33 @@ def check_measures(measures: Sequence[str]) -> None:
         raise ValueError(f"unknown similarity measures {sorted(unknown)}; choose from {ALL_MEASURES}")
 
 
-def similarities(shared: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """``(subject, neighbour, n_common, measure, similarity)``, rounded to nine decimals.
+def summands(ours: Column, theirs: Column, measures: Sequence[str]) -> dict[str, Column]:
+    """What one via adds to each of a pair's sums, by the sum's name. All are null unless both rated it."""
+    terms = {f"{name}_{i}": term for name in measures for i, term in enumerate(MEASURES[name].terms(ours, theirs))}
+    return {name: F.when((ours + theirs).isNotNull(), term) for name, term in {"n_common": 1, **terms}.items()}
+
+
+def shared_sums(shared: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each pair's sums, from ``(subject, neighbour, rating, their_rating)`` with a row per via that the two share."""
+    terms = summands(F.col("rating"), F.col("their_rating"), measures)
+    return shared.groupBy("subject", "neighbour").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+
 
-    ``shared`` is ``(subject, neighbour, rating, their_rating)`` with a row for every via that the two share.
-    """
-    n_common = F.count("*")
+def with_similarity(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Repeat rows that hold a pair's sums for each ``measure``, with its ``similarity`` to nine decimals."""
 
     def measured(name: str) -> Column:
-        sums = map(F.sum, MEASURES[name].terms(F.col("rating"), F.col("their_rating")))
-        similarity = nine_decimals(MEASURES[name].formula(n_common, *sums))
+        own = (F.col(column) for column in sums.columns if column.startswith(f"{name}_"))
+        similarity = nine_decimals(MEASURES[name].formula(F.col("n_common"), *own))
         return F.struct(F.lit(name).alias("measure"), similarity.alias("similarity"))
 
-    pairs = shared.groupBy("subject", "neighbour").agg(
-        n_common.alias("n_common"), F.array(*map(measured, measures)).alias("measured")
-    )
-    return pairs.selectExpr("subject", "neighbour", "n_common", "inline(measured)")
+    return sums.select("*", F.inline(F.array(*map(measured, measures))))
+
+
+def similarities(shared: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``(subject, neighbour, n_common, measure, similarity)`` from the input of :func:`shared_sums`."""
+    measured = with_similarity(shared_sums(shared, measures), measures)
+    return measured.select("subject", "neighbour", "n_common", "measure", "similarity")
 
 
 def nearest_first() -> list[Column]:

@@ -5,11 +5,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from tastemill.operators.neighbours import in_task
+from tastemill.operators.lists import Asks
+from tastemill.operators.neighbours import by_joins, in_task
 from tastemill.operators.neighbours.approximate import close_neighbours
 from tastemill.operators.neighbours.blocks import BlockPlan
 from tastemill.operators.neighbours.index import NeighbourIndex, SearchLimits
-from tastemill.operators.neighbours.model import NeighbourSettings
+from tastemill.operators.neighbours.model import NeighbourModel, NeighbourSettings
 from tastemill.operators.neighbours.search import nearest_neighbours, neighbour_estimates
 from tastemill.operators.neighbours.similarity import ALL_MEASURES
 from tastemill.runtime import materialize
@@ -23,9 +24,9 @@ HEAVY_USER, LONER = -1, 5000
 # Each of these divides the same work differently, and none may change a result.
 LIMITS = {
     "one block without hubs": SearchLimits(),
-    "hubs and salted lanes": SearchLimits(raters_per_lane=7, most_hubs=2, hub_pairs_per_rating=8),
-    "a hub cut by class": SearchLimits(block_ratings=600, raters_per_lane=16, most_hubs=1, hub_pairs_per_rating=8),
-    "two hubs cut by class": SearchLimits(block_ratings=1000, raters_per_lane=16, most_hubs=2, hub_pairs_per_rating=8),
+    "hubs and salted lanes": SearchLimits(raters_per_lane=7, hub_pairs_per_rating=8, classes_per_hub=2),
+    "a hub cut by class": SearchLimits(block_ratings=600, raters_per_lane=16, hub_pairs_per_rating=8),
+    "two hubs cut by class": SearchLimits(1000, raters_per_lane=16, hub_pairs_per_rating=8, classes_per_hub=2),
     "nearly all wide": SearchLimits(block_ratings=24, raters_per_lane=16),
 }
 
@@ -70,7 +71,7 @@ def test_estimates_equal_those_found_by_comparing_everyone(frame, index, ratings
     users, by_hand = [HEAVY_USER, LONER, 12345, *range(25)], Neighbours(ratings)
     targets = [(user, title) for user in users for title in (*HUBS, 7, 54321)] + [(30, title) for title in range(1, 90)]
     expected = [
-        (user, title, None, measure, k, *by_hand.estimate(user, title, measure, k))
+        (user, title, None, measure, k, 1, *by_hand.estimate(user, title, measure, k))
         for user, title in targets
         for measure in ALL_MEASURES
         for k in (1, 4)
@@ -79,6 +80,34 @@ def test_estimates_equal_those_found_by_comparing_everyone(frame, index, ratings
     assert rows_of(estimates) == close_to(expected)
 
 
+def test_lists_with_six_hot_titles_and_a_very_heavy_user_equal_brute_force(spark, frame):
+    draw = random.Random(1)
+    given = [(user, hot, draw.choice([4.0, 9.0])) for user in range(250) for hot in range(6) if draw.random() < 0.9]
+    given += [(user, title, float(draw.randint(1, 10))) for user in range(250) for title in draw.sample(range(6, 300), 2)]
+    given += [(HEAVY_USER, title, float(1 + title % 10)) for title in range(2, 280)]
+    pairs, by_hand, users = materialize(frame(given, PAIRS)), Neighbours(given), [HEAVY_USER, 0, 1, 2]
+    limits = SearchLimits(block_ratings=1600, raters_per_lane=16, hub_pairs_per_rating=8, classes_per_hub=1)
+    model = NeighbourModel(NeighbourSettings(k=3), NeighbourIndex.build(pairs, limits=limits), pairs)
+    assert sorted(model.index.hubs) == list(range(6))
+
+    asks = Asks.counted(Asks.for_users(frame([(user,) for user in users], "user_id bigint"), 1200, 1).rows)
+    found = rows_of(model.recommend(asks, spark.range(300).toDF("anime_id"), pairs), "user_id", "anime_id", "rating")
+    unseen = sorted((user, title) for user in users for title in by_hand.vias - set(by_hand.rated[user]))
+    assert found == [(*pair, pytest.approx(by_hand.estimate(*pair, "msd", 3)[0], abs=0.00501)) for pair in unseen]
+
+
+def test_a_wide_subject_meets_only_the_first_raters_of_a_hub(frame, pairs):
+    index = NeighbourIndex.build(pairs, limits=LIMITS["a hub cut by class"])
+    only_the_hub = index.subjects.where("n_rated = 1 AND hub_0 IS NOT NULL").first().subject
+    question = frame([(only_the_hub, None, None)], "subject bigint, via bigint, degree bigint")
+    assert 3 * 3 <= by_joins._candidates(index, question, 3, ["msd"]).count() <= 3 * 4 < index.hubs[0] / 20
+
+
+def test_hubs_are_chosen_by_what_they_save():
+    assert SearchLimits().hub_count([10**8] * 6 + [10**6] * 20, n_ratings=10**10) == 6
+    assert SearchLimits().hub_count([60_000, 7000, 6500], n_ratings=600_000) == 2
+
+
 def test_no_block_receives_more_than_its_limit(pairs):
     limits = LIMITS["a hub cut by class"]
     index = NeighbourIndex.build(pairs, limits=limits)
