@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from argparse import ArgumentParser, Namespace
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,16 @@ from tastemill.operators.neighbours.model import NeighbourSettings
 from tastemill.operators.neighbours.similarity import ALL_MEASURES
 from tastemill.operators.ratings import RATING_SCALE, as_ratings
 from tastemill.operators.sampling import sample_exactly
-from tastemill.operators.tuning import FactorGrid, NeighbourGrid, Settings
-from tastemill.plans.model_selection import chosen_settings, select_recommender, validate_recommender
+from tastemill.operators.tuning import FACTOR_GRID, FAMILIES, NEIGHBOUR_GRID, Grid, Settings, restored
+from tastemill.plans import model_selection
+from tastemill.plans.backtest import backtest_lists
+from tastemill.plans.own_ratings import OwnRatings, train_on_own_ratings
 from tastemill.plans.profiling import ACTIVE_RATINGS
-from tastemill.plans.recommendations import answer_requests, recommend_to_all
+from tastemill.plans.recommendations import answer_requests, recommend_to_all, selected_titles
 from tastemill.plans.refresh import refresh_from_drops
 from tastemill.plans.training import MODEL_TABLE, load_recommender, train_recommender
 from tastemill.runtime import small_frame
+from tastemill.sources.drops import RATINGS, read_drops
 from tastemill.sources.warehouse import Warehouse
 from tastemill.streaming.serving import request_stream, serve_requests
 
@@ -32,13 +36,19 @@ def add_commands(commands) -> None:
     parser = add_command(commands, select_model)
     _add_ratings(parser)
     parser.add_argument("--folds", type=int, default=3)
-    parser.add_argument("--neighbours", type=int, nargs="+", default=NeighbourGrid().ks)
+    parser.add_argument("--neighbours", type=int, nargs="+", default=NEIGHBOUR_GRID.values["k"])
     parser.add_argument("--measure", choices=ALL_MEASURES, nargs="+", default=ALL_MEASURES)
     parser.add_argument("--title-based", action="store_true", help="compare titles with each other, not users")
-    parser.add_argument("--factors", type=int, nargs="+", default=FactorGrid().n_factors)
-    parser.add_argument("--regularisation", type=float, nargs="+", default=FactorGrid().regularisations)
+    parser.add_argument("--factors", type=int, nargs="+", default=FACTOR_GRID.values["n_factors"])
+    parser.add_argument("--regularisation", type=float, nargs="+", default=FACTOR_GRID.values["regularisation"])
     add_seed(parser)
 
+    parser = add_command(commands, tune)
+    parser.add_argument("values", type=json.loads, help='JSON, such as {"k": [20, 40], "user_based": [true, false]}')
+    _add_ratings(parser)
+    _add_model(parser)
+    parser.add_argument("--folds", type=int, default=3)
+
     parser = add_command(commands, validate)
     _add_ratings(parser)
     _add_model(parser)
@@ -50,8 +60,21 @@ def add_commands(commands) -> None:
     parser.add_argument("--test-share", type=float, default=0.2)
     parser.add_argument("--refit", action="store_true", help="keep a model of all ratings, not the one tested")
 
+    parser = add_command(commands, train_own)
+    for name in ("select", "user", "item", "rating"):
+        parser.add_argument(name, help="the ratings" if name == "select" else f"the name of the {name} column")
+    parser.add_argument("--scale", type=float, nargs=2, default=RATING_SCALE, metavar=("LOWEST", "HIGHEST"))
+    parser.add_argument("--into", required=True, metavar="NAME", help="how the published tables' names begin")
+
     parser = add_command(commands, recommend)
     _add_requests(parser)
+    parser.add_argument("--candidates", nargs=3, metavar=("SELECT", "ID", "NAME"), help="the titles on offer")
+    parser.add_argument("--clusters", metavar="SELECT", help="anime_id and cluster (default: title_clusters)")
+    add_seed(parser)
+
+    parser = add_command(commands, backtest)
+    parser.add_argument("files", nargs="+", metavar="CSV", help="ratings drops that have not been loaded")
+    _add_list_settings(parser)
     add_seed(parser)
 
     _add_list_settings(add_command(commands, recommend_all))
@@ -68,15 +91,29 @@ def add_commands(commands) -> None:
 
 def select_model(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Cross-validate grids of neighbour and factor models on the same folds."""
-    neighbours = NeighbourGrid(args.neighbours, args.measure, not args.title_based, tuple(args.scale))
-    factors = FactorGrid(args.factors, args.regularisation, scale=tuple(args.scale))
-    selection = select_recommender(warehouse, _ratings(warehouse, args), neighbours, factors, args.folds, args.seed)
+    neighbours = NeighbourSettings(user_based=not args.title_based, scale=tuple(args.scale))
+    factors = FactorSettings(seed=args.seed, scale=tuple(args.scale))
+    grids = (
+        Grid(neighbours, {"k": sorted(args.neighbours), "measure": args.measure}),
+        Grid(factors, {"n_factors": sorted(args.factors), "regularisation": args.regularisation}),
+    )
+    selection = model_selection.select_recommender(warehouse, _ratings(warehouse, args), *grids, args.folds, args.seed)
     return selection.orderBy("mean_rmse")
 
 
+def tune(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Cross-validate one model over values of any of its parameters, and keep the best for --model tuned."""
+    grid = Grid(_settings(warehouse, args), args.values)
+    tuned = model_selection.tune(_ratings(warehouse, args), grid, args.folds, args.seed)
+    family = next(name for name, kind in FAMILIES.items() if isinstance(grid.base, kind))
+    ranked = warehouse.publish("tuning", tuned.ranked, family=family, best=asdict(tuned.best or grid.base))
+    return ranked.orderBy("mean_rmse")
+
+
 def validate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Cross-validate one model: each fold's error, fit time and test time."""
-    return validate_recommender(_ratings(warehouse, args), _settings(warehouse, args), args.folds, args.seed)
+    ratings, settings = _ratings(warehouse, args), _settings(warehouse, args)
+    return model_selection.validate_recommender(ratings, settings, args.folds, args.seed)
 
 
 def train(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -86,9 +123,25 @@ def train(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse[f"{MODEL_TABLE}_error"].read()
 
 
+def train_own(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Train and test both models on any SELECT of ratings, whose ids may be text."""
+    source = OwnRatings(args.select, args.user, args.item, args.rating, tuple(args.scale))
+    return train_on_own_ratings(warehouse, source, args.into)
+
+
 def recommend(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Answer requests with the best estimated titles, and with titles from the cluster of a liked one."""
-    return _in_list_order(answer_requests(warehouse, _requests(warehouse.spark, args), args.seed))
+    offered = selected_titles(warehouse, *args.candidates) if args.candidates else None
+    clusters = warehouse.sql(args.clusters) if args.clusters else None
+    requests = _requests(warehouse.spark, args)
+    return _in_list_order(answer_requests(warehouse, requests, args.seed, offered=offered, clusters=clusters))
+
+
+def backtest(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Measure how many of the titles that users went on to like each kind of list would have found."""
+    later = read_drops(warehouse.spark, RATINGS, args.files).where("NOT extra_fields")
+    backtest_lists(warehouse, later, args.length, args.threshold, args.seed)
+    return warehouse["backtest_summary"].read()
 
 
 def recommend_all(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -122,8 +175,8 @@ def _ratings(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _add_model(parser: ArgumentParser) -> None:
-    models = "matrix factorisation, neighbours, or the model and settings that select-model chose"
-    parser.add_argument("--model", choices=("mf", "knn", "chosen"), default="mf", help=models)
+    models = "matrix factorisation, neighbours, what select-model chose, or what tune found best"
+    parser.add_argument("--model", choices=("mf", "knn", "chosen", "tuned"), default="mf", help=models)
     parser.add_argument("--factors", type=int, default=FactorSettings.n_factors)
     parser.add_argument("--regularisation", type=float, default=FactorSettings.regularisation)
     parser.add_argument("--iterations", type=int, default=FactorSettings.n_iterations)
@@ -135,8 +188,10 @@ def _add_model(parser: ArgumentParser) -> None:
 
 def _settings(warehouse: Warehouse, args: Namespace) -> Settings:
     if args.model == "chosen":
-        chosen = chosen_settings(warehouse["model_selection"].read(), not args.title_based)
-        return replace(chosen, scale=tuple(args.scale))
+        return replace(model_selection.chosen_settings(warehouse), scale=tuple(args.scale))
+    if args.model == "tuned":
+        facts = warehouse["tuning"].commit(warehouse["tuning"].version()).facts
+        return restored(FAMILIES[facts["family"]], facts["best"])
     if args.model == "knn":
         return NeighbourSettings(args.neighbours, args.measure, not args.title_based, scale=tuple(args.scale))
     return FactorSettings(args.factors, args.regularisation, args.iterations, args.seed, tuple(args.scale))

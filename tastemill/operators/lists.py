@@ -12,7 +12,7 @@ from tastemill.functions.numeric import clip, nine_decimals, ratio_half_even, tw
 from tastemill.operators.ranking import explode_range, number_rows, number_within, top_k
 from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE
 from tastemill.operators.sampling import with_permuted
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import isolated_lookup, lane_of, lookup
 
 DEFAULT_LENGTH = 10
 DEFAULT_THRESHOLD = 6
@@ -22,6 +22,7 @@ SEED_CHOICES = 10
 
 # Up to this many asks, their users' ids are written into the plan.
 FEW_ASKS = 256
+LANES_OF_A_LONG_LIST = 256
 
 
 class Asks(NamedTuple):
@@ -64,7 +65,7 @@ class Asks(NamedTuple):
         """The ratings of the users who ask. For a few users this is a filter that reaches the scan."""
         if self.few_users is not None:
             return ratings.where(F.col("user_id").isin(*self.few_users))
-        return lookup(ratings, self.rows.select("user_id").distinct(), "user_id", "left_semi")
+        return isolated_lookup(ratings, self.rows.select("user_id").distinct(), "user_id", "left_semi")
 
     def unseen(self, titles: DataFrame, seen: DataFrame) -> DataFrame:
         """``user_id`` and every row of ``titles`` that this user has not rated, for each distinct user who asks.
@@ -80,7 +81,7 @@ class Asks(NamedTuple):
             numbered, facts = number_rows(titles, [], "title_no", start=0)
             slots = explode_range(self.rows.select("user_id").distinct(), F.lit(facts["n_rows"]), "title_no")
             offered = slots.join(numbered, "title_no").select("user_id", *titles.columns)
-        return _without_seen(offered, self.of_askers(seen))
+        return without_seen(offered, self.of_askers(seen))
 
     def best(self, estimated: DataFrame) -> DataFrame:
         """``(list_id, user_id, place, anime_id, rating)`` from candidates that carry their ask and an ``estimate``.
@@ -93,7 +94,13 @@ class Asks(NamedTuple):
         return best.select("list_id", "user_id", "place", "anime_id", "rating")
 
     def cut(self, candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """The first ``n`` candidates of each list, with their ``place``."""
+        """The first ``n`` candidates of each list, with their ``place``.
+
+        Where lists are too long for Spark to cut them in every task, each is first cut in several lanes.
+        """
+        if self.longest > int(candidates.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+            laned = candidates.withColumn("lane", lane_of(F.lit(LANES_OF_A_LONG_LIST), "anime_id"))
+            candidates = top_k(laned, ["list_id", "lane"], order, self.longest).where("place <= n").drop("lane")
         return top_k(candidates, ["list_id"], order, self.longest).where("place <= n")
 
 
@@ -125,7 +132,7 @@ def top_scored_unseen(scores: DataFrame, seen: DataFrame, n: int = DEFAULT_LENGT
     """
     ranked, facts = number_rows(scores, [F.desc("rating"), "anime_id"], "rank", start=0)
     users = seen.groupBy("user_id").count()
-    seen_ranks = lookup(lookup(seen, ranked.select("anime_id", "rank"), "anime_id"), users, "user_id")
+    seen_ranks = isolated_lookup(lookup(seen, ranked.select("anime_id", "rank"), "anime_id"), users, "user_id")
     in_the_way = seen_ranks.where(f"rank < count + {n}").select("user_id", "rank").distinct()
     skips = users.select("user_id").join(in_the_way.groupBy("user_id").count(), "user_id", "left")
     ranks = explode_range(skips, F.expr(f"least(coalesce(count, 0) + {n}, {facts['n_rows']})"), "rank").drop("count")
@@ -133,15 +140,19 @@ def top_scored_unseen(scores: DataFrame, seen: DataFrame, n: int = DEFAULT_LENGT
     return lookup(lists, ranked, "rank").select("user_id", "place", *scores.columns)
 
 
-def same_cluster_lists(asks: Asks, ratings: DataFrame, clusters: DataFrame, seed: int = 0) -> DataFrame:
+def same_cluster_lists(
+    asks: Asks, ratings: DataFrame, clusters: DataFrame, seed: int = 0, offered: DataFrame | None = None
+) -> DataFrame:
     """For each ask, draw one of the user's best-liked titles and then ``n`` unseen titles from its cluster.
 
     ``ratings`` are the active ratings and ``clusters`` is ``(anime_id, cluster)``. Each list walks its own random
     permutation of the cluster just far enough to pass all that the user has seen, so a cluster may be of any size.
+    Any liked title may be the seed, but only ``offered`` ones are drawn, if those are given.
     Gives ``(list_id, user_id, place, seed_anime_id, cluster, anime_id)``.
     """
-    members, sizes = number_within(clusters.select("anime_id", "cluster"), ["cluster"], ["anime_id"], "slot")
-    cluster_of = clusters.select("anime_id", "cluster")
+    cluster_of = clusters.select("anime_id", "cluster").dropna()
+    drawable = cluster_of if offered is None else cluster_of.join(offered, "anime_id", "left_semi")
+    members, sizes = number_within(drawable, ["cluster"], ["anime_id"], "slot")
     secret = F.xxhash64(F.lit(seed), "list_id")
 
     liked = lookup(top_liked(ratings, threshold=None), cluster_of, "anime_id").withColumnRenamed("place", "choice")
@@ -154,10 +165,10 @@ def same_cluster_lists(asks: Asks, ratings: DataFrame, clusters: DataFrame, seed
     walks = lookup(lookup(seeds, n_seen, ["user_id", "cluster"]), sizes, "cluster")
     steps = explode_range(walks.withColumn("secret", secret), F.expr("least(size, n + n_seen)"), "step")
     drawn = with_permuted(steps, "step", "size", "secret", "slot")
-    unseen = _without_seen(lookup(drawn, members, ["cluster", "slot"]), ratings)
+    unseen = without_seen(lookup(drawn, members, ["cluster", "slot"]), ratings)
     return asks.cut(unseen, ["step"]).select("list_id", "user_id", "place", "seed_anime_id", "cluster", "anime_id")
 
 
-def _without_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
-    """Repeated ratings of a pair are merged map-side first, so that they cannot crowd one task of the join."""
+def without_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """The pairs that are not in ``seen``. Its repeats are merged map-side first, so they cannot crowd one task."""
     return candidates.join(seen.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_anti").select(*candidates.columns)

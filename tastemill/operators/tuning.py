@@ -8,11 +8,13 @@ by side, and what each one stores is released as soon as it has been scored.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 from functools import reduce
 from itertools import product
-from operator import and_
-from typing import NamedTuple, TypeVar
+from operator import and_, attrgetter
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,30 +32,40 @@ from tastemill.runtime import concurrently, scratch_scope, small_frame
 T = TypeVar("T")
 Settings = FactorSettings | NeighbourSettings
 Recommender = FactorModel | NeighbourModel
+FAMILIES = {"knn": NeighbourSettings, "mf": FactorSettings}
 
 FITS_AT_ONCE = 6
 SCORE_SCHEMA = (
     "fold int, n_test bigint, n_impossible bigint, mean_only_rmse double, rmse double, "
     "fit_seconds double, test_seconds double"
 )
+_PARAMETER_TYPES = {bool: "boolean", int: "int", float: "double", str: "string", tuple: "array<double>"}
 
 
-class NeighbourGrid(NamedTuple):
-    """Every number of neighbours with every measure."""
+class Grid(NamedTuple):
+    """Every combination of the ``values`` given for some parameters of a model, with the others as in ``base``."""
 
-    ks: Sequence[int] = range(5, 101, 5)
-    measures: Sequence[str] = ALL_MEASURES
-    user_based: bool = True
-    scale: tuple[float, float] = RATING_SCALE
+    base: Settings
+    values: Mapping[str, Sequence]
 
+    def candidates(self) -> list[Settings]:
+        """The distinct settings, with the first parameter changing most slowly."""
+        if unknown := set(self.values) - set(asdict(self.base)):
+            raise ValueError(f"unknown parameters {sorted(unknown)}; choose from {list(asdict(self.base))}")
+        changes = (dict(zip(self.values, chosen, strict=True)) for chosen in product(*self.values.values()))
+        return list(dict.fromkeys(restored(type(self.base), asdict(self.base) | change) for change in changes))
 
-class FactorGrid(NamedTuple):
-    """Every number of factors with every regularisation."""
+    def schema(self) -> list[str]:
+        return [f"{name} {_PARAMETER_TYPES[type(getattr(type(self.base), name))]}" for name in self.values]
 
-    n_factors: Sequence[int] = (5, 10, 15)
-    regularisations: Sequence[float] = (0.02, 0.08)
-    n_iterations: int = FactorSettings.n_iterations
-    scale: tuple[float, float] = RATING_SCALE
+
+NEIGHBOUR_GRID = Grid(NeighbourSettings(), {"k": range(5, 101, 5), "measure": ALL_MEASURES})
+FACTOR_GRID = Grid(FactorSettings(), {"n_factors": (5, 10, 15), "regularisation": (0.02, 0.08)})
+
+
+def restored(family: type[Settings], values: Mapping[str, Any]) -> Settings:
+    """Settings from their values as JSON holds them."""
+    return family(**{**values, "scale": tuple(values["scale"])})
 
 
 def cross_validate(folded: DataFrame, n_folds: int, settings: Settings, at_once: int = FITS_AT_ONCE) -> DataFrame:
@@ -67,46 +79,28 @@ def cross_validate(folded: DataFrame, n_folds: int, settings: Settings, at_once:
     return small_frame(folded.sparkSession, rows, SCORE_SCHEMA).where("n_test > 0")
 
 
-def neighbour_grid(folded: DataFrame, n_folds: int, grid: NeighbourGrid) -> DataFrame:
-    """Scores per ``measure`` and ``k``. One search per fold serves them all, so they share its recorded times."""
-
-    def score(fold: int) -> list[tuple]:
-        train, test = _train_and_test(folded, fold)
+def grid_scores(folded: DataFrame, n_folds: int, grid: Grid) -> DataFrame:
+    """Scores per numbered ``candidate``, beside its values of the grid's parameters.
 
-        def score_all(index: NeighbourIndex) -> list:
-            estimates = neighbour_estimates(index, test, grid.ks, grid.measures, grid.scale)
-            return held_out_scores(estimates, index.global_mean, by=["measure", "k"]).collect()
+    Candidates share what work they can, and the times recorded for it. One neighbour search serves every ``k``,
+    ``min_k`` and measure, and one set of biases serves all factor models of the same regularisation.
+    """
+    by_neighbours = isinstance(grid.base, NeighbourSettings)
+    sharing = attrgetter("user_based", "scale") if by_neighbours else attrgetter("regularisation")
+    groups: dict[Any, dict[int, Settings]] = defaultdict(dict)
+    for number, settings in enumerate(grid.candidates()):
+        groups[sharing(settings)][number] = settings
 
+    def score(case: tuple[int, dict[int, Settings]]) -> list[tuple]:
+        fold, group = case
         with scratch_scope():
-            index, fit_seconds = _timed(lambda: NeighbourIndex.build(train, grid.user_based))
-            rows, test_seconds = _timed(lambda: score_all(index))
-        return [(measure, k, fold, *scores, fit_seconds, test_seconds) for measure, k, *scores in rows]
+            scores = (_score_neighbours if by_neighbours else _score_factors)(*_train_and_test(folded, fold), group)
+        return [(at, *(getattr(group[at], name) for name in grid.values), fold, *own) for at, own in scores.items()]
 
-    per_fold = concurrently(folded.sparkSession, score, range(1, n_folds + 1), FITS_AT_ONCE)
-    rows = [row for rows in per_fold for row in rows]
-    return small_frame(folded.sparkSession, rows, f"measure string, k int, {SCORE_SCHEMA}")
-
-
-def factor_grid(folded: DataFrame, n_folds: int, grid: FactorGrid, seed: int = 0) -> DataFrame:
-    """Scores per ``n_factors`` and ``regularisation``. Biases are fitted once per fold and regularisation."""
-    spark = folded.sparkSession
-
-    def score(case: tuple[int, float]) -> list[tuple]:
-        fold, regularisation = case
-        train, test = _train_and_test(folded, fold)
-
-        def score_one(n_factors: int) -> tuple:
-            settings = FactorSettings(n_factors, regularisation, grid.n_iterations, seed, grid.scale)
-            *scores, fit_seconds, test_seconds = _fit_and_score(lambda: settings.fit_residuals(residuals), test)
-            return n_factors, regularisation, fold, *scores, bias_seconds + fit_seconds, test_seconds
-
-        with scratch_scope():
-            residuals, bias_seconds = _timed(lambda: Residuals.of(train, regularisation))
-            return [score_one(n_factors) for n_factors in grid.n_factors]
-
-    per_case = concurrently(spark, score, product(range(1, n_folds + 1), grid.regularisations), FITS_AT_ONCE)
-    rows = [row for rows in per_case for row in rows]
-    return small_frame(spark, rows, f"n_factors int, regularisation double, {SCORE_SCHEMA}").where("n_test > 0")
+    cases = product(range(1, n_folds + 1), groups.values())
+    rows = [row for rows in concurrently(folded.sparkSession, score, cases, FITS_AT_ONCE) for row in rows]
+    schema = ", ".join(["candidate int", *grid.schema(), SCORE_SCHEMA])
+    return small_frame(folded.sparkSession, rows, schema).where("n_test > 0")
 
 
 def held_out_scores(predictions: DataFrame, training_mean: float | None, by: Sequence[str] = ()) -> DataFrame:
@@ -119,11 +113,11 @@ def held_out_scores(predictions: DataFrame, training_mean: float | None, by: Seq
     )
 
 
-def rank_candidates(scores: DataFrame, parameters: Sequence[str], ties: Sequence[Column | str] = ()) -> DataFrame:
-    """``(*parameters, n_rated, mean_rmse, is_best)``. Errors equal at nine decimals go by ``ties`` or parameters."""
+def rank_candidates(scores: DataFrame, parameters: Sequence[str]) -> DataFrame:
+    """``(*parameters, n_rated, mean_rmse, is_best)``. Errors equal at nine decimals go by the parameters."""
     means = scores.groupBy(*parameters).agg(F.expr("sum(n_test) AS n_rated"), F.expr("avg(rmse) AS mean_rmse"))
     # One row per candidate, so the windows here and below are small.
-    place = F.row_number().over(Window.orderBy(nine_decimals(F.col("mean_rmse")), *(ties or parameters)))
+    place = F.row_number().over(Window.orderBy(nine_decimals(F.col("mean_rmse")), *parameters))
     return means.withColumn("is_best", place == 1)
 
 
@@ -141,9 +135,28 @@ def error_curves(ranked: DataFrame, parameters: Sequence[str]) -> DataFrame:
     return curves.where("on_curve").select("parameter", "setting", "mean_rmse", "is_best")
 
 
-def in_given_order(column: str, values: Sequence) -> Column:
-    """A sort key that prefers the value named first."""
-    return F.array_position(F.lit(list(values)), F.col(column))
+def _score_neighbours(train: DataFrame, test: DataFrame, group: Mapping[int, NeighbourSettings]) -> dict[int, tuple]:
+    numbers = {(given.k, given.measure, given.min_k): number for number, given in group.items()}
+    ks, measures, min_ks = (sorted(set(values)) for values in zip(*numbers, strict=True))
+    shared = next(iter(group.values()))
+
+    def score_all(index: NeighbourIndex) -> list:
+        estimates = neighbour_estimates(index, test, ks, measures, shared.scale, min_ks)
+        return held_out_scores(estimates, index.global_mean, by=["k", "measure", "min_k"]).collect()
+
+    index, fit_seconds = _timed(lambda: NeighbourIndex.build(train, shared.user_based))
+    rows, test_seconds = _timed(lambda: score_all(index))
+    return {numbers[row[:3]]: (*row[3:], fit_seconds, test_seconds) for row in rows}
+
+
+def _score_factors(train: DataFrame, test: DataFrame, group: Mapping[int, FactorSettings]) -> dict[int, tuple]:
+    residuals, bias_seconds = _timed(lambda: Residuals.of(train, next(iter(group.values())).regularisation))
+
+    def score(settings: FactorSettings) -> tuple:
+        *scores, fit_seconds, test_seconds = _fit_and_score(lambda: settings.fit_residuals(residuals), test)
+        return *scores, bias_seconds + fit_seconds, test_seconds
+
+    return {number: score(settings) for number, settings in group.items()}
 
 
 def _train_and_test(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +11,7 @@ from tastemill.operators.factors.model import FactorModel, FactorSettings
 from tastemill.operators.neighbours.model import NeighbourSettings
 from tastemill.operators.ratings import PAIR_KEY, active_ratings, rated_lines, rating_pairs
 from tastemill.operators.sampling import holdout_split
-from tastemill.operators.tuning import Recommender, Settings, held_out_scores
+from tastemill.operators.tuning import Recommender, Settings, held_out_scores, restored
 from tastemill.runtime import materialize, side_by_side
 from tastemill.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def train_recommender(
     asks for a new one on all ratings.
     """
     rows, key = training_rows(ratings, settings)
-    split = materialize(holdout_split(rows, key, test_share, split_seed))
+    split = holdout_split(rows, key, test_share, split_seed)
     tested = settings.fit(split.where("subset = 'train'").drop("subset"))
     kept = settings.fit(rows) if refit else tested
     held_out = materialize(tested.predict(split.where("subset = 'test'").drop("subset")))
@@ -59,10 +59,10 @@ def training_rows(ratings: DataFrame, settings: Settings) -> tuple[DataFrame, li
     return materialize(ratings), ["rating_id"]
 
 
-def save_recommender(warehouse: Warehouse, model: Recommender, name: str = MODEL_TABLE) -> DataFrame:
+def save_recommender(warehouse: Warehouse, model: Recommender, name: str = MODEL_TABLE, **facts: Any) -> DataFrame:
     """Publish all of a model's parameters as one version of one table, so readers never mix two models."""
     family = "factors" if isinstance(model, FactorModel) else "neighbours"
-    facts = {"family": family, "settings": asdict(model.settings), "global_mean": model.global_mean}
+    facts |= {"family": family, "settings": asdict(model.settings), "global_mean": model.global_mean}
     return warehouse.publish(name, model.parameters, **facts)
 
 
@@ -71,10 +71,9 @@ def load_recommender(warehouse: Warehouse, name: str = MODEL_TABLE, version: int
     table = warehouse[name]
     commit = table.commit(version or table.version())
     parameters, facts = table.read([commit]), commit.facts
-    settings = {**facts["settings"], "scale": tuple(facts["settings"]["scale"])}
     if facts["family"] == "factors":
-        return FactorModel(FactorSettings(**settings), facts["global_mean"], parameters)
-    return NeighbourSettings(**settings).fit(parameters)
+        return FactorModel(restored(FactorSettings, facts["settings"]), facts["global_mean"], parameters)
+    return restored(NeighbourSettings, facts["settings"]).fit(parameters)
 
 
 def score_new_ratings(warehouse: Warehouse, model: FactorModel, lines: DataFrame, catalog: DataFrame) -> DataFrame:

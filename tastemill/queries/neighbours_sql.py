@@ -68,6 +68,7 @@ def _estimates(measures: list[str], ks: list[int]) -> str:
     ), estimates AS (
         SELECT fold, subject, via, rating, measure, k, coalesce(n, 0)::INT AS n_neighbours,
             mean IS NULL OR rated IS NULL AS was_impossible,
+            least(greatest(if(was_impossible, overall, mean), 1), 10) AS without_neighbours,
             least(greatest(if(was_impossible, overall, mean + coalesce(shift, 0)), 1), 10) AS estimate
         FROM (SELECT *, unnest({ks}) AS k FROM (SELECT *, unnest({measures}) AS measure FROM test))
         LEFT JOIN shifts USING (fold, subject, via, measure, k)
@@ -97,6 +98,15 @@ def _nearest(subject: str, via: str, asks: str = "true") -> str:
     FROM alike QUALIFY place <= 40"""
 
 
+def _errors_by_min_k(subject: str, via: str) -> str:
+    return f"""
+    WITH {_folds(subject, via, "ntile(3) OVER (ORDER BY shuffled)", 3)},
+    {_estimates(["msd", "cosine"], list(range(5, 101, 5)))}
+    SELECT {subject == "user_id"} AS user_based, fold, measure, k, min_k,
+        sqrt(avg(pow(if(n_neighbours >= min_k, estimate, without_neighbours) - rating, 2))) AS rmse
+    FROM (SELECT *, unnest([1, 3, 5]) AS min_k FROM estimates) GROUP BY ALL"""
+
+
 USER_NEIGHBOURS = _nearest("user_id", "anime_id", "subject IN (SELECT user_id FROM reco_requests)")
 
 TITLE_NEIGHBOURS = _nearest("anime_id", "user_id")
@@ -124,6 +134,13 @@ SELECT measure, k, avg(rmse) AS mean_rmse,
 FROM errors GROUP BY measure, k
 """
 
+ERRORS_OVER_ALL_PARAMETERS = f"""
+SELECT user_based, measure, k, min_k, avg(rmse) AS mean_rmse,
+    row_number() OVER (ORDER BY round(avg(rmse), 9), k, min_k, measure DESC, user_based DESC) = 1 AS is_best
+FROM (({_errors_by_min_k("user_id", "anime_id")}) UNION ALL ({_errors_by_min_k("anime_id", "user_id")}))
+GROUP BY user_based, measure, k, min_k
+"""
+
 ERROR_CURVES = f"""
 WITH grid AS ({GRID_ERRORS})
 SELECT 'k' AS parameter, k::VARCHAR AS setting, mean_rmse, is_best

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -28,6 +29,16 @@ def test_unseen_titles_for_few_users_and_for_many(frame, monkeypatch, few_asks):
     assert lists.unseen_titles(users.where("false"), titles, seen).collect() == []
 
 
+def test_a_very_long_list_is_cut_in_lanes_first(spark, frame, capsys):
+    asks = lists.Asks.from_requests(frame([(0, 7, 1500, 1), (1, 7, 3, 1)], REQUESTS))
+    candidates = spark.range(8000).selectExpr("id % 2 AS list_id", "id div 2 AS anime_id").join(asks.rows, "list_id")
+    best = asks.cut(candidates, ["anime_id"])
+    expected = [(ask, place, place - 1) for ask, n in enumerate([1500, 3]) for place in range(1, n + 1)]
+    assert rows_of(best, "list_id", "place", "anime_id") == expected
+    best.explain()
+    assert re.search(r"hashpartitioning\(list_id\S+ lane", capsys.readouterr().out)
+
+
 def test_scores_pass_the_threshold_before_they_are_rounded(frame):
     given = {1: [6] * 249 + [5], 2: [6] * 7 + [7], 3: [11, 11], 4: [6]}
     ratings = frame([(title, rating) for title in given for rating in given[title]], "anime_id bigint, rating int")

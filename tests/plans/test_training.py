@@ -3,8 +3,9 @@ import pytest
 from tastemill.operators.constraints import RATINGS_TABLE
 from tastemill.operators.factors.model import FactorSettings
 from tastemill.operators.neighbours.model import NeighbourSettings
-from tastemill.operators.tuning import FactorGrid, NeighbourGrid, error_curves, rank_candidates
-from tastemill.plans.model_selection import chosen_settings, select_recommender
+from tastemill.operators.tuning import Grid, error_curves, rank_candidates
+from tastemill.plans.model_selection import chosen_settings, select_recommender, tune, validate_recommender
+from tastemill.plans.own_ratings import OwnRatings, OwnRecommender, train_on_own_ratings
 from tastemill.plans.recommendations import recommend_to_all
 from tastemill.plans.training import load_recommender, train_recommender
 from tastemill.runtime import materialize
@@ -38,9 +39,10 @@ def test_a_refitted_model_knows_all_ratings(warehouse, ratings):
 
 
 def test_selection_finds_the_planted_rank_and_reports_on_the_winners(warehouse, ratings):
-    grids = NeighbourGrid(ks=[1, 10], measures=["msd"]), FactorGrid(n_factors=[1, 2], regularisations=[0.05])
-    selection = select_recommender(warehouse, ratings, *grids, n_folds=2, seed=1)
-    assert chosen_settings(selection) == FactorSettings(n_factors=2, regularisation=0.05)
+    neighbours = Grid(NeighbourSettings(), {"k": [1, 10], "measure": ["msd"]})
+    factors = Grid(FactorSettings(), {"n_factors": [1, 2], "regularisation": [0.05]})
+    select_recommender(warehouse, ratings, neighbours, factors, n_folds=2, seed=1)
+    assert chosen_settings(warehouse) == FactorSettings(n_factors=2, regularisation=0.05)
     winners = [("knn", 10, "msd"), ("mf", 2, "0.05")]
     assert rows_of(warehouse["model_selection_best"].read(), "model", "size", "setting") == winners
     times = warehouse["model_selection_times"].read().where("fit_seconds > 0 AND test_seconds > 0")
@@ -48,6 +50,31 @@ def test_selection_finds_the_planted_rank_and_reports_on_the_winners(warehouse,
     assert warehouse["model_selection_curves"].read().count() == 6
 
 
+def test_a_grid_over_any_parameters_scores_a_candidate_as_if_it_ran_alone(ratings):
+    tuned = tune(ratings, Grid(NeighbourSettings(k=5), {"min_k": [6, 2], "user_based": [True, False]}), n_folds=2)
+    assert tuned.best.min_k == 2
+    alone = validate_recommender(ratings, tuned.best, n_folds=2).groupBy().avg("rmse").first()[0]
+    assert rows_of(tuned.ranked.where("is_best")) == close_to([(2, tuned.best.user_based, ratings.count(), alone, True)])
+    with pytest.raises(ValueError, match="learning_rate"):
+        Grid(FactorSettings(), {"learning_rate": [0.1]}).candidates()
+
+
+def test_models_are_served_under_the_callers_own_ids(warehouse, frame, ratings):
+    warehouse.publish("votes", ratings)
+    select = "SELECT concat('é ', user_id) AS who, int(anime_id) AS what, rating * 10 AS percent FROM votes"
+    held_out = train_on_own_ratings(warehouse, OwnRatings(select, "who", "what", "percent", (10, 100)), "own")
+    pairs = held_out.select("who", "what").union(frame([("nobody", 1)], "who string, what int")).toDF("user", "item")
+    for family in ("knn", "mf"):
+        served = OwnRecommender.load(warehouse, "own", family)
+        (stranger, *again) = rows_of(served.predict(pairs))
+        assert again == close_to(rows_of(held_out, "who", "what", f"{family}_estimate"))
+        assert stranger[0] == "nobody" and 10 <= stranger[2] <= 100
+        error = warehouse[f"own_{family}_error"].read().first()
+        assert error.rmse < 0.7 * error.mean_only_rmse
+    lists = rows_of(served.recommend(frame([("é 0",), ("nobody",)], "user string"), threshold=10, n=60))
+    assert {item for _, _, item, _ in lists} == set(range(60)) - {row[2] for row in low_rank_ratings() if row[1] == 0}
+
+
 def test_errors_that_differ_only_by_noise_tie_and_curves_pass_through_the_best(frame):
     scores = [(5, "b", 1, 0.9 + 1e-12), (10, "a", 1, 0.9), (5, "a", 1, 1.0), (10, "b", 1, 1.1)]
     ranked = rank_candidates(frame(scores, "k int, measure string, n_test bigint, rmse double"), ["k", "measure"])

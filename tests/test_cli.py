@@ -1,4 +1,4 @@
-"""The commands, run in the order of a first week: from undated CSV files to recommendations."""
+"""The commands, run in the order of a first week: from CSV drops to recommendations."""
 
 import json
 import re
@@ -6,8 +6,11 @@ import re
 import pytest
 
 from tastemill import cli
+from tastemill.operators.factors.model import FactorSettings
+from tastemill.plans.training import load_recommender
 from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES
 from tastemill.sources.warehouse import Warehouse
+from tests.drop_folder import may
 from tests.planted import low_rank_ratings, themed_catalog
 from tests.support import rows_of, write_csv
 
@@ -24,18 +27,18 @@ def warehouse(spark, folder) -> Warehouse:
 
 @pytest.fixture(scope="module")
 def run(spark, folder, warehouse):
-    """``run(*arguments)`` gives the exit status. Two days of drops have been released and the first loaded."""
+    """``run(*arguments)`` gives the exit status. Two days of drops have been delivered and the first loaded."""
 
     def run(*arguments) -> int:
         return cli.main([warehouse.location, *map(str, arguments)], spark)
 
-    titles = themed_catalog()
-    sources = (
-        *("--catalog", write_csv(folder / "titles.csv", CATALOG.headers, (row[:5] for row in reversed(titles)))),
-        *("--synopses", write_csv(folder / "texts.csv", SYNOPSES.headers, ((row[0], "", row[5]) for row in titles))),
-        *("--ratings", write_csv(folder / "votes.csv", RATINGS.headers, (row[1:] for row in low_rank_ratings()))),
-    )
-    assert run("release", folder / "in" / "drops", *sources, "--first-date", "2024-05-09", "--days", 2) == 0
+    drops = folder / "in" / "drops"
+    for day, new in ((may(9), range(30, 60)), (may(10), range(30))):
+        titles = themed_catalog()[new.start :]
+        write_csv(drops / CATALOG.file_name(day), CATALOG.headers, (row[:5] for row in titles))
+        write_csv(drops / SYNOPSES.file_name(day), SYNOPSES.headers, ((row[0], "", row[5]) for row in titles))
+        ratings = (row[1:] for row in low_rank_ratings() if row[2] in new)
+        write_csv(drops / RATINGS.file_name(day), RATINGS.headers, ratings)
     assert run("create") == 0
     keys = ("drops/anime_with_synopsis_2024-05-09.csv", "drops/ratings_2024-05-09.csv")
     event = {"Records": [{"s3": {"bucket": {"name": "in"}, "object": {"key": key}}} for key in keys]}
@@ -44,12 +47,12 @@ def run(spark, folder, warehouse):
     return run
 
 
-def test_titles_are_released_in_file_order_and_no_rating_comes_early(run, warehouse, folder, capsys):
+def test_a_folder_is_loaded_without_repeating_what_was_announced(run, warehouse, folder, capsys):
     assert rows_of(warehouse["catalog"].read(), "anime_id") == [(title,) for title in range(30, 60)]
     assert run("load", folder / "in" / "drops") == 0
     assert capsys.readouterr().out.count("duplicate") == 2
     assert warehouse["catalog"].read().where("synopsis != ''").count() == 60
-    assert warehouse["ratings"].read().count() == pytest.approx(len(low_rank_ratings()), rel=0.05)
+    assert warehouse["ratings"].read().count() == len(low_rank_ratings())
     assert not warehouse["ratings_quarantine"].exists()
 
 
@@ -91,6 +94,29 @@ def test_the_nightly_refresh_and_lists_for_everyone(run, warehouse, folder):
     assert warehouse["user_recommendations"].read().count() == 150
 
 
+def test_lists_from_the_callers_titles_and_clusters_and_a_backtest(run, warehouse, folder):
+    offer = ("--candidates", "SELECT anime_id AS id, name FROM catalog WHERE type = 'OVA'", "id", "name")
+    clusters = ("--clusters", "SELECT anime_id, anime_id < 30 AS cluster FROM catalog")
+    assert run("recommend", "--users", 0, "--threshold", 1, *offer, *clusters) == 0
+    answers = warehouse["recommendations"].read().collect()
+    assert {(row.strategy, row.anime_id % 2) for row in answers} == {("scored", 1), ("cluster", 1)}
+    assert all((row.anime_id < 30) == (row.seed_anime_id < 30) for row in answers if row.strategy == "cluster")
+
+    best = warehouse["user_recommendations"].read().where("user_id = 0").first().anime_id
+    later = write_csv(folder / RATINGS.file_name(may(11)), RATINGS.headers, [(0, best, 9), (-1, 0, 9)])
+    assert run("backtest", later, "--length", 2, "--threshold", 1) == 0
+    assert rows_of(warehouse["backtest_summary"].read())[1] == ("scored", 1, 0.5, 1, 1)
+
+
+def test_any_parameter_is_tuned_and_text_ids_are_trained_on(run, warehouse):
+    assert run("tune", '{"n_iterations": [1, 6]}', "--factors", 2, "--folds", 2) == 0
+    assert run("train", "--model", "tuned") == 0
+    assert load_recommender(warehouse).settings == FactorSettings(n_factors=2, n_iterations=6)
+    select = "SELECT user_id, name, rating FROM ratings JOIN catalog USING (anime_id)"
+    assert run("train-own", select, "user_id", "name", "rating", "--into", "named") == 0
+    assert warehouse["named_mf_error"].read().first().rmse < 1
+
+
 def test_an_archive_folder_is_backfilled_and_passes_the_audit(run, warehouse, folder, capsys):
     write_csv(folder / "archive" / "lot 1" / "ratings_2020-01-01.csv", ["rating", "anime_id", "user_id"], [(8, 59, -5)])
     assert run("backfill", folder / "archive") == 0
