@@ -1,4 +1,4 @@
-"""Turn tables into the daily CSV drops that the loads take, to replay a feed or to spread a first load over days."""
+"""Write catalog and synopsis rows as the daily snapshot files that the loads take."""
 
 from __future__ import annotations
 
@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.sampling import cumulative_snapshots, equal_split, quota_batches
-from tastemill.operators.skew import lookup
+from tastemill.operators.sampling import cumulative_snapshots
 from tastemill.runtime import side_by_side
-from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, read_drops, write_drops, write_empty_drops
+from tastemill.sources.drops import CATALOG, SYNOPSES, write_drops, write_empty_drops
 from tastemill.sources.files import Files
 
 
@@ -51,41 +50,3 @@ def release_catalog(released: DataFrame, folder: str, first_date: date, n_days:
     )
     deliver_snapshots(lines, synopses, folder)
     return snapshots
-
-
-def release_ratings(
-    ratings: DataFrame, released: DataFrame, folder: str, first_date: date, n_days: int, seed: int = 0
-) -> None:
-    """Deliver ratings as random daily batches, none before the day on which its title's ``chunk`` is released."""
-    drawn = quota_batches(ratings, released, n_days, seed).where("batch IS NOT NULL")
-    file_date = F.date_add(F.lit(first_date), F.col("batch") - 1)
-    write_drops(drawn.withColumns({"file_date": file_date, "line_no": F.col("rating_id")}), RATINGS, folder)
-
-
-def release_csv_files(
-    spark: SparkSession,
-    catalog_path: str,
-    synopsis_path: str,
-    ratings_path: str,
-    folder: str,
-    first_date: date,
-    n_days: int = 7,
-    seed: int = 0,
-) -> None:
-    """Cut three undated CSV files into ``n_days`` of drops.
-
-    Titles are released in file order and no text is cleaned, so the drops exercise the loads as real ones would.
-    """
-    titles, synopses, ratings = (
-        read_drops(spark, feed, [path]).drop("file_date")
-        for feed, path in ((CATALOG, catalog_path), (SYNOPSES, synopsis_path), (RATINGS, ratings_path))
-    )
-    titles = equal_split(titles, ["line_no"], n_days)
-    released = titles.where("anime_id IS NOT NULL").groupBy("anime_id").agg(F.expr("min(chunk) AS chunk"))
-    synopses = lookup(synopses, released.withColumnRenamed("anime_id", "mal_id"), "mal_id")
-
-    def daily(lines: DataFrame) -> DataFrame:
-        return cumulative_snapshots(lines, n_days, first_date).withColumnRenamed("snapshot_date", "file_date")
-
-    deliver_snapshots(daily(titles), daily(synopses), folder)
-    release_ratings(ratings.withColumnRenamed("line_no", "rating_id"), released, folder, first_date, n_days, seed)

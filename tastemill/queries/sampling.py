@@ -7,13 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import ratings, sampling
-from tastemill.plans.deliveries import release_catalog, release_ratings
-from tastemill.plans.loads import load_drops, loaded_files
-from tastemill.plans.warehouse_setup import create_warehouse
+from tastemill.plans.deliveries import release_catalog
 from tastemill.queries.inputs import stored_active_ratings, stored_tables
-from tastemill.runtime import scratch_folder, side_by_side
+from tastemill.runtime import scratch_folder
 from tastemill.sources.tables import read_table
-from tastemill.sources.warehouse import Warehouse
 
 TUNING_SAMPLE_SIZE = 16_598
 RELEASE_START = date(2024, 5, 1)
@@ -55,20 +52,6 @@ def ratings_quota_batches(spark: SparkSession, folder: str, seed: int = 0) -> Da
     return sampling.quota_batches(stored.select("rating_id", "anime_id"), released, RELEASE_DAYS, seed)
 
 
-def staged_release_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut the stored tables into a week of CSV drops and load an empty warehouse from them; one row per drop."""
-    (stored, titles), drops = stored_tables(spark, folder), scratch_folder(spark)
-    released = _released(titles)
-    side_by_side(
-        spark,
-        lambda: release_catalog(released, drops, RELEASE_START, RELEASE_DAYS),
-        lambda: release_ratings(stored, released, drops, RELEASE_START, RELEASE_DAYS),
-    )
-    warehouse = create_warehouse(Warehouse.temporary(spark))
-    load_drops(warehouse, drops)
-    return loaded_files(warehouse)
-
-
 def rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """One averaged rating per user and title, with compact indexes in place of the large ids."""
     return ratings.rating_matrix(stored_active_ratings(spark, folder))

@@ -46,6 +46,17 @@ def test_sample_has_the_exact_size_and_no_rating_twice(db):
         assert_no_rows(db, f"FROM {both} WHERE abs(drawn.share - whole.share) > 0.02")
 
 
+def small_tuning_sample(spark, folder):
+    return sampling.tuning_sample(spark, folder, size=1000)
+
+
+@of(small_tuning_sample)
+def test_a_sample_smaller_than_the_table_is_drawn_from_all_of_it(db):
+    assert one(db, "SELECT count(*), count(DISTINCT rating_id) FROM result") == (1000, 1000)
+    assert_no_rows(db, f"SELECT {RATING} FROM result EXCEPT SELECT {RATING} FROM active")
+    assert 430 < one(db, "SELECT count(*) FROM result WHERE rating_id > (SELECT median(rating_id) FROM active)") < 570
+
+
 @of(sampling.ratings_holdout_split)
 def test_a_fifth_is_held_out(db):
     assert_same_rows(db, f"SELECT {RATING} FROM result", f"SELECT {RATING} FROM active")
@@ -73,16 +84,6 @@ def test_batches_fill_their_quota_from_released_titles(db):
     assert [one(db, f"SELECT count(*) FROM result WHERE batch = {batch}") for batch in range(1, 8)] == batch_sizes(db)
 
 
-@of(sampling.staged_release_load)
-def test_a_staged_release_loads_without_losing_a_rating(db):
-    loaded = "SELECT list({} ORDER BY file_date) FROM result WHERE table_name = '{}'".format
-    titles = chunk_sizes(one(db, "SELECT count(*) FROM stored_catalog"), 7)
-    assert one(db, loaded("n_accepted + n_rejected", "catalog")) == [sum(titles[:day]) for day in range(1, 8)]
-    assert one(db, loaded("n_accepted + n_rejected", "ratings")) == batch_sizes(db)
-    n_unrated = one(db, "SELECT count(*) FROM stored_ratings WHERE rating <= 0")
-    assert one(db, "SELECT sum(n_rejected) FROM result") <= n_unrated
-
-
 @of(streams.stream_ratings_ingest)
 def test_each_valid_line_is_appended_once_under_a_new_id(db):
     valid = f"WITH {RATED_LINES} FROM rated_lines SEMI JOIN stored_catalog USING (anime_id)"
