@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tastemill.queries.profiling_sql import ACTIVE_RATINGS
+from tastemill.sources.warehouse import Warehouse
 from tests.queries.odd_tables import write_odd_tables
 from tests.support import assert_no_rows, connect, data_folder, local_session
 
@@ -36,6 +38,16 @@ class QueryResults(ThreadPoolExecutor):
         super().__init__(QUERIES_AT_ONCE)
         self.spark, self.folder = local_session(tmp_path_factory).newSession(), folder
         self._started: dict[Callable, Future] = {}
+        self._warehouses: dict[Callable, Warehouse] = {}
+        self._running, make = threading.local(), Warehouse.temporary
+
+        def make_and_remember(spark) -> Warehouse:
+            warehouse = self._warehouses[getattr(self._running, "query", None)] = make(spark)
+            return warehouse
+
+        patch = pytest.MonkeyPatch()
+        patch.setattr(Warehouse, "temporary", make_and_remember)
+        request.addfinalizer(patch.undo)
         for test in request.session.items:
             if test.module.__package__ == package and "query" in test.fixturenames:
                 self._start(test.callspec.params["query"])
@@ -49,9 +61,18 @@ class QueryResults(ThreadPoolExecutor):
         database.sql(ACTIVE_RATINGS).create_view("active")
         return database.register("result", self[query])
 
+    def published(self, query: Callable, name: str) -> pa.Table:
+        """A table of the temporary warehouse that the query wrote."""
+        self._start(query).result()
+        return self._warehouses[query][name].read().toArrow()
+
+    def _run(self, query: Callable) -> pa.Table:
+        self._running.query = query
+        return query(self.spark, self.folder).toArrow()
+
     def _start(self, query: Callable) -> Future:
         if query not in self._started:
-            self._started[query] = self.submit(lambda: query(self.spark, self.folder).toArrow())
+            self._started[query] = self.submit(self._run, query)
         return self._started[query]
 
 

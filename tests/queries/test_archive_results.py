@@ -4,7 +4,7 @@ from tastemill.queries import feeds, loads
 from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, Feed
 from tests import by_hand
 from tests.queries.running import of
-from tests.support import in_order, one
+from tests.support import assert_same_rows, in_order, one
 
 
 def files_of(db, feed: Feed, wanted: list[str] | None = None) -> dict[str, list | None]:
@@ -77,6 +77,15 @@ def test_everything_skipped_is_reported(db):
     assert set(result(db, "object_key, record_no")) == expected
 
 
+@of(feeds.csv_catalog_scan, feeds.csv_paired_scan)
+def test_a_scan_publishes_its_share_of_the_faults(db, results, query):
+    db.register("faults", results[feeds.archive_fault_report]).register("own", results.published(query, "archive_faults"))
+    catalogs = "regexp_matches(object_key, '/anime_[-0-9]+[.]csv$')"
+    synopses = "regexp_matches(object_key, '/anime_with_synopsis_[-0-9]+[.]csv$') AND record_no IS NULL"
+    assert one(db, "SELECT count(*) FROM own") > 0
+    assert_same_rows(db, "FROM own", f"FROM faults WHERE {catalogs if query is feeds.csv_catalog_scan else synopses}")
+
+
 @of(loads.archive_ratings_load)
 def test_backfill_appends_the_valid_records_under_new_ids(db):
     titles = {title for (title,) in db.sql("SELECT anime_id FROM stored_catalog").fetchall()}

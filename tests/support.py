@@ -41,6 +41,8 @@ def local_session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
