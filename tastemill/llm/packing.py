@@ -6,7 +6,7 @@ length and ranks them; only that histogram, which has at most ``capacity`` rows,
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.best_fit import Run, best_fit_decreasing
-from tastemill.llm.frames import batch_stream_function, fresh_name, text_or_empty
+from tastemill.llm.frames import batch_function, fresh_name, text_or_empty
 from tastemill.llm.tokens import ID_BYTES, Encoder
 from tastemill.llm.words import bounds_of, lists_by_owner, ranges, structs
 from tastemill.operators.ranking import number_rows
@@ -52,15 +52,15 @@ def cut_pieces(
     ``token_ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Null ids are
     passed through and repeated rows each get their pieces. Only the submitting machine needs the tokenizer's file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
-    def cut_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or Encoder(definition.value)
-            yield _cut(*encoder.encode(texts), capacity, end_id)
+    def cut_batch(texts: pa.Array) -> pa.Array:
+        # A worker keeps its copy of a broadcast from task to task, and with it one encoder.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return _cut(*shared.value["encoder"].encode(texts), capacity, end_id)
 
-    pieces = batch_stream_function(docs.sparkSession, cut_batches, PIECES_TYPE)(text_or_empty(text_column))
+    pieces = batch_function(docs.sparkSession, cut_batch, PIECES_TYPE)(text_or_empty(text_column))
     return docs.select(id_column, F.inline(pieces))
 
 

@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tastemill.llm.words import byte_class, marked, strings_between, utf8
 
 ID_BYTES = 4
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 600_000
 CHUNKS_PER_CALL = 256
 
 _ASCII_LETTER = byte_class(rb"[A-Za-z]")
@@ -36,6 +36,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark runs a task per core already. A thread pool in each would only multiply the tokenizer's caches.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -64,7 +66,9 @@ class Encoder:
         # Long chunks seldom come again, and would let the memory grow with the texts.
         ids = pa.array([known[chunk] if len(chunk) <= 32 else known.pop(chunk) for chunk in chunks], pa.large_binary())
         if len(known) > MOST_REMEMBERED:
-            known.clear()
+            # Frequent chunks tend to be met first, so the latest go.
+            for _ in range(len(known) // 3):
+                known.popitem()
         return ids
 
 
