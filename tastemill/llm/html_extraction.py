@@ -32,10 +32,10 @@ ARTICLE, OUTSIDE, MAIN, PAGE = "article", "outside", "main", "page"
 
 # Tags that belong to running text, and tags that give it structure.
 TEXT_TAGS = frozenset(
-    f"<{name}>"
-    for name in "abbr b blockquote br cite code em h1 h2 h3 h4 h5 h6 i mark p pre q s small strong sub sup u wbr".split()
+    """<abbr> <b> <blockquote> <br> <cite> <code> <em> <h1> <h2> <h3> <h4> <h5> <h6> <i> <mark> <p> <pre> <q> <s>
+    <small> <strong> <sub> <sup> <u> <wbr>""".split()
 )
-STRUCTURE_TAGS = frozenset(f"<{name}>" for name in "dd dl dt figcaption figure font img li ol section span ul".split())
+STRUCTURE_TAGS = frozenset("<dd> <dl> <dt> <figcaption> <figure> <font> <img> <li> <ol> <section> <span> <ul>".split())
 KINDS = TEXT_TAGS | STRUCTURE_TAGS | {f"<{name}>" for name in BLOCKS} | {"<a>", FURNITURE_TAG, WORDS, LINKED_WORDS}
 OTHER_TAG = "<other>"
 

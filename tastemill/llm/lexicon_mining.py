@@ -27,7 +27,7 @@ def mine_terms(labelled: DataFrame, most_terms: int = MOST_TERMS) -> list[str]:
     """
     texts = labelled.select("text", (F.col("target") > 0.5).alias("marked"), F.xxhash64("text").alias("holder"))
     uses = map_batches(texts, _uses, "word string, neighbours bigint, marked boolean, holder bigint")
-    distinct = uses.groupBy("word", "neighbours", "marked").agg(F.count("*").alias("n"), F.min("holder").alias("holder"))
+    distinct = uses.groupBy("word", "neighbours", "marked").agg(F.expr("count(*) AS n"), F.expr("min(holder) holder"))
     # Each text sets one of 64 bits, which gives a lower bound on the number of texts that adds up over words.
     words = distinct.groupBy("word").agg(
         F.expr("count_if(marked) AS n_marked"),

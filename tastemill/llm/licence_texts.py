@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -116,5 +117,5 @@ def built_in_texts() -> Iterator[tuple[str, str, str]]:
         yield licence, category, f"SPDX-License-Identifier: {licence}"
         names = [licence, *names]
         names += [f"{name} License" for name in names if "license" not in name.lower()]
-        for subject in NOTICE_SUBJECTS:
-            yield from ((licence, category, f"{subject} {verb} under {name}") for verb in NOTICE_VERBS for name in names)
+        for subject, verb, name in product(NOTICE_SUBJECTS, NOTICE_VERBS, names):
+            yield licence, category, f"{subject} {verb} under {name}"

@@ -42,7 +42,7 @@ def sparse_examples(rows: DataFrame, n_features: int) -> DataFrame:
 
 
 def fit_logistic(examples: DataFrame, n_features: int, penalty: float, standardise: bool) -> LinearModel:
-    """Fit stored ``features`` to ``target``, the probability of label 1, with a Gaussian prior of precision ``penalty``.
+    """Fit stored ``features`` to ``target``, the probability of label 1, under a prior of precision ``penalty``.
 
     Unless each label is the likelier one somewhere there is nothing to learn, and the model gives the base rate.
     """

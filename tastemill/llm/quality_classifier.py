@@ -20,7 +20,7 @@ from tastemill.llm.frames import batch_function, bounded_sample, known_labels, t
 from tastemill.llm.linear import fit_logistic, log_odds
 from tastemill.llm.measures import CHARACTER_CLASSES, character_histograms, repeated_window_words
 from tastemill.llm.words import NOT_SPACE, lists_by_row, split_words
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import isolated_lookup, lookup
 from tastemill.runtime import materialize
 
 FEATURES = (
@@ -75,7 +75,8 @@ def classify_quality(
             F.when(F.col(text_column).rlike(r"\S"), features).alias("features"),
         )
     )
-    labelled = lookup(described.where("features IS NOT NULL"), known_labels(labels, id_column, label_column), "id")
+    targets = known_labels(labels, id_column, label_column)
+    labelled = isolated_lookup(described.where("features IS NOT NULL"), targets, "id")
     sample = bounded_sample(labelled.select("id", "features", "target"), "id", most_examples)
     examples = materialize(sample.select(array_to_vector("features").alias("features"), "target"))
     model = fit_logistic(examples, len(FEATURES), PENALTY, standardise=True)

@@ -81,7 +81,8 @@ def common_words(rows: DataFrame, n_words: int) -> DataFrame:
     tallies = map_batches(texts, _tally_words, "language string, word string, n bigint")
     counts = tallies.groupBy("language", "word").agg(F.sum("n").alias("n"))
     best = top_k(counts, ["language"], [F.desc("n"), "word"], n_words).groupBy("language")
-    return materialize(best.agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS common")))
+    in_order = F.expr("sort_array(collect_list(struct(place, word))).word")
+    return materialize(best.agg(F.array_join(in_order, " ").alias("common")))
 
 
 def jensen_shannon_distance(counts: str, reference: str) -> Column:

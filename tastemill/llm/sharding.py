@@ -142,9 +142,11 @@ def _count_at_most(key: Column, ascending: list[int]) -> Column:
     """How many of some sorted numbers are at most ``key``, by binary search."""
     numbers = _numbers(ascending)
     steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(numbers, count + step - 1) <= key, count + step).otherwise(count)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _numbers(values: Sequence[int]) -> Column:

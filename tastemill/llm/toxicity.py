@@ -109,7 +109,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text"
+) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``. Nothing is shuffled."""
     return docs.where(model.score(docs.sparkSession, text_column) < threshold)
 
@@ -126,7 +128,8 @@ def _ballot(spark: SparkSession, voters: list[Voter]) -> Column:
 
 
 def _fit_to_ballots(ballots: DataFrame, voters: list[Voter]) -> LabelModel:
-    tally = ballots.groupBy("ballot", "known").count().toArrow().sort_by([("ballot", "ascending"), ("known", "ascending")])
+    tally = ballots.groupBy("ballot", "known").count().toArrow()
+    tally = tally.sort_by([("ballot", "ascending"), ("known", "ascending")])
     ballot, known, counts = (column.to_numpy() for column in tally.columns)
     votes = (ballot[:, None] >> np.arange(len(voters)) & 1).astype(bool)
     return fit_label_model(votes, counts, known, np.array([voter.says for voter in voters]))

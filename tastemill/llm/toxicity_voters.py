@@ -22,7 +22,7 @@ SEED_LEXICONS = {
 
 # English phrases and ways of writing that often come with abuse, and phrases that seldom do.
 ABUSE_PATTERNS = {
-    "personal attack": r"(?i)\byou(?:'re| are)?(?: such| so| just)?(?: an?)? (?:idiot|moron|loser|fool|stupid|dumb|suck)",
+    "personal attack": r"(?i)\byou(?:'re| are)?(?: such| so| just)?(?: an?)? (?:idiot|moron|loser|fool|stupid|dumb)",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|drop dead|screw you|nobody (?:likes|wants) you|i hate you)\b",
     "threat": r"(?i)\b(?:(?:will|'ll|gonna|going to) (?:kill|hurt|beat|destroy) you|kill yourself|deserves? to die)\b",
     "masked profanity": r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole|id[1!]ot|idi0t|m0r[0o]n)",

@@ -8,14 +8,16 @@ from tests.llm.texts import odd_rows, prose
 from tests.support import rows_of
 
 # The holders named below are made up for the test.
-REWRAPPED = textwrap.fill(MIT.upper().replace("SUBLICENSE", "SUB-LICENCE").replace('"', "“"), 50, break_on_hyphens=False)
+REWRAPPED = textwrap.fill(MIT.upper(), 50).replace("SUBLICENSE", "SUB-LICENCE").replace('"', "“")
 BULLETED = TEXTS["BSD-3-Clause"].replace("1.", " *").replace("2.", "(b)").replace("3.", "iii)")
 COMMENTED = textwrap.indent(f"Copyright (C) 2020 A. Nobody\n\n{TEXTS['GPL-3.0']}\n\nmain()", "# ", lambda _: True)
+RESERVED_AND_GRANTED = f"(c) 2001 Example\nAll rights reserved.\n\n{BULLETED}"
+TWO_NOTICES = f"Released under the MIT License.\n{prose(1, 9)}\r\nlicenced under CC BY-NC 4.0"
 CASES = [
     (f"MIT Licence\n\nCopyright © 2019 Example Ltd\n\n{REWRAPPED}\n", "MIT", ["MIT"], "permissive"),
-    (f"(c) 2001 Example\nAll rights reserved.\n\n{BULLETED}", "BSD-3-Clause", ["BSD-3-Clause", ALL_RIGHTS_RESERVED], "permissive"),
+    (RESERVED_AND_GRANTED, "BSD-3-Clause", ["BSD-3-Clause", ALL_RIGHTS_RESERVED], "permissive"),
     (COMMENTED, None, ["GPL-3.0"], "copyleft"),
-    (f"Released under the MIT License.\n{prose(1, 9)}\r\nlicenced under CC BY-NC 4.0", None, ["CC-BY-NC-4.0", "MIT"], "non-commercial"),
+    (TWO_NOTICES, None, ["CC-BY-NC-4.0", "MIT"], "non-commercial"),
     (f"{prose(2, 20_000)}\n© Example. All Rights Reserved", None, [ALL_RIGHTS_RESERVED], "reserved"),
     (MIT.replace("free of charge", "for a fee"), None, [], None),
     (f"{MIT}\nIt may only be used for good.", None, [], None),
@@ -27,7 +29,7 @@ CASES = [
 def test_restyled_texts_match_and_altered_ones_do_not(documents, monkeypatch, most_broadcast):
     monkeypatch.setattr(licences, "MOST_BROADCAST_DIGESTS", most_broadcast)
     scanned = licences.scan_licences(documents([(i, case[0]) for i, case in enumerate(CASES)]))
-    assert rows_of(scanned, "doc_id", "licence", "licences", "category") == [(i, *case[1:]) for i, case in enumerate(CASES)]
+    assert rows_of(scanned.drop("canonical_digest")) == [(i, *case[1:]) for i, case in enumerate(CASES)]
 
 
 def test_a_folder_adds_licences(spark, documents, tmp_path):
@@ -35,7 +37,8 @@ def test_a_folder_adds_licences(spark, documents, tmp_path):
     (tmp_path / "GPL-2.0.txt").write_text(prose(3, 500))
     docs = documents([(1, "Do as you like but share and enjoy!"), (2, prose(3, 500))])
     scanned = licences.scan_licences(docs, licences.known_licences(spark, str(tmp_path)))
-    assert rows_of(scanned, "doc_id", "licence", "category") == [(1, "Example-1.0", "unclassified"), (2, "GPL-2.0", "copyleft")]
+    found = rows_of(scanned, "doc_id", "licence", "category")
+    assert found == [(1, "Example-1.0", "unclassified"), (2, "GPL-2.0", "copyleft")]
 
 
 def test_odd_rows_match_nothing_and_repeats_give_one_row(documents):

@@ -61,7 +61,8 @@ def test_encoding_by_chunks_gives_the_ids_of_whole_texts(name):
 
 def test_documents_come_back_from_their_sequences(documents):
     capacity, tokenizer = 64, Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
-    rows = [*((i, prose(i, i % 50)) for i in range(150)), *((200 + n, " a" * n) for n in (62, 63, 64, 127)), *odd_rows()]
+    at_the_limits = [(200 + n, " a" * n) for n in (62, 63, 64, 127)]
+    rows = [*((i, prose(i, i % 50)) for i in range(150)), *at_the_limits, *odd_rows()]
     placed = pack_documents(documents(rows), tokenizer_file(TOKENIZER_FILE), capacity)
     pieces = placed.collect()
     sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assemble_sequences(placed).collect()}
@@ -71,7 +72,7 @@ def test_documents_come_back_from_their_sequences(documents):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         stops = range(len(ids), 0, -capacity)[::-1]
         expected += [(doc_id, n, max(s - capacity, 0), ids[max(s - capacity, 0) : s]) for n, s in enumerate(stops)]
-    read_back = [(p.doc_id, p.piece, p.start, sequences[p.sequence_id][p.offset :][: p.length].tolist()) for p in pieces]
+    read_back = [(*p[:3], sequences[p.sequence_id][p.offset :][: p.length].tolist()) for p in pieces]
     assert in_order(read_back) == in_order(expected)
     loads = gapless_loads((p.sequence_id, p.offset, p.length) for p in pieces)
     assert loads == loads_one_by_one([p.length for p in pieces], capacity)

@@ -15,9 +15,10 @@ UNLABELLED = 1000
 @pytest.fixture(scope="module")
 def scored(documents, frame):
     """Made-up sites: a good host with one bad folder and a bad host. One text also lies in five different places."""
-    folders = ["https://www.good.example/news", "http://GOOD.example/blog", "https://good.example/spam", "https://bad.example/a"]
-    rows = [(i, prose(i, 80) if i % 4 < 2 else junk(prose(i, 80))[i // 4 % 4], f"{folders[i % 4]}/{i}") for i in range(320)]
-    places = [f"{folders[0]}/x", "https://new.example/a/x", "not a url", f"{folders[2]}/x", f"{folders[3]}/x"]
+    folders = ["https://www.good.test/news", "http://GOOD.test/blog", "https://good.test/spam", "https://bad.test/a"]
+    texts = (prose(i, 80) if i % 4 < 2 else junk(prose(i, 80))[i // 4 % 4] for i in range(320))
+    rows = [(i, text, f"{folders[i % 4]}/{i}") for i, text in enumerate(texts)]
+    places = [f"{folders[0]}/x", "https://new.test/a/x", "not a url", f"{folders[2]}/x", f"{folders[3]}/x"]
     rows += [(UNLABELLED + at, prose(999, 80), url) for at, url in enumerate(places)]
     labels = [*((i, int(i % 4 < 2)) for i in range(320) if i % 3), (1, 1), (3, None), (None, 1)]
     docs = documents([*rows, *((*row, None) for row in odd_rows())], WITH_URL)
@@ -47,7 +48,7 @@ def test_every_odd_row_gets_a_score_and_blank_texts_get_zero(scored):
 def test_sparse_sites_are_shrunk_by_the_strength_that_made_them(frame):
     draw, strength = np.random.default_rng(8), 6
     rates = draw.beta(0.7 * strength, 0.3 * strength, 400)
-    rows = [(f"h{host}", f"p{i % 3}", float(draw.random() < rate)) for host, rate in enumerate(rates) for i in range(30)]
+    rows = [(f"h{at}", f"p{i % 3}", float(draw.random() < rate)) for at, rate in enumerate(rates) for i in range(30)]
     rows += [("sparse", "p0", 0.0)] * 3
     priors = with_site_priors(frame(rows, "host string, path string, good double"), "good", ["host", "path"], PRIORS)
     overall, of_host, of_path = priors.where("host = 'sparse'").select(*PRIORS).first()

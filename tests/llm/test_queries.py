@@ -44,7 +44,8 @@ def test_every_document_gets_one_row(db, query):
 
 
 def test_line_dedup_equals_its_sql(db):
-    assert_same_table(db.sql("FROM line_dedup").to_arrow_table(), db.sql(queries_sql.DEDUPLICATED_LINES).to_arrow_table())
+    stated = db.sql(queries_sql.DEDUPLICATED_LINES).to_arrow_table()
+    assert_same_table(db.sql("FROM line_dedup").to_arrow_table(), stated)
 
 
 def test_quality_counts_equal_their_sql_and_the_verdicts_follow_the_labels(db):
@@ -56,7 +57,7 @@ def test_quality_counts_equal_their_sql_and_the_verdicts_follow_the_labels(db):
 
 
 def test_fingerprints_are_hexadecimal_and_copies_share_a_component(db):
-    found = db.sql("SELECT text, fingerprint FROM simhash_near_dedup JOIN documents USING (doc_id) LIMIT 100").fetchall()
+    found = db.sql("SELECT text, fingerprint FROM simhash_near_dedup NATURAL JOIN documents LIMIT 100").fetchall()
     assert all(digits == f"{fingerprint(text) & ALL_BITS:016x}" for text, digits in found)
     copies = "SELECT text FROM simhash_near_dedup JOIN documents USING (doc_id) GROUP BY text"
     assert_no_rows(db, f"{copies} HAVING count(DISTINCT component_id) > 1 OR max(component_id) > min(doc_id)")
@@ -79,13 +80,14 @@ def test_packing_wastes_hardly_a_sequence(db):
 
 def test_shards_differ_from_their_mean_by_one_document_at_most(db):
     mean, largest = one(db, "SELECT sum(size) / 16, max(size) FROM histogram_sharding")
-    assert_no_rows(db, f"SELECT shard FROM histogram_sharding GROUP BY shard HAVING abs(sum(size) - {mean}) > {largest}")
+    assert_no_rows(db, f"SELECT shard FROM histogram_sharding GROUP BY 1 HAVING abs(sum(size) - {mean}) > {largest}")
     summed = db.sql("SELECT text, size, text_crc32 FROM histogram_sharding JOIN documents USING (doc_id)").fetchall()
     assert all((size, crc) == (len(text.encode()) + 1, zlib.crc32(text.encode())) for text, size, crc in summed)
 
 
 def test_both_classifiers_are_accurate_on_held_out_labels(db):
-    assert one(db, "SELECT avg((kept::INT = quality)::INT) FROM quality_classifier JOIN labels USING (doc_id) WHERE held_out") > 0.97
+    judged = "quality_classifier JOIN labels USING (doc_id) WHERE held_out"
+    assert one(db, f"SELECT avg((kept::INT = quality)::INT) FROM {judged}") > 0.97
     flagged = "SELECT avg(predicted) FROM toxicity JOIN labels USING (doc_id) WHERE held_out AND toxic = {}"
     assert one(db, flagged.format(1)) > 0.8
     assert one(db, flagged.format(0)) < 0.02

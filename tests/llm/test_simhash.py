@@ -58,7 +58,8 @@ def test_groups_equal_those_of_comparing_all_pairs(documents, rows):
     prints = [fingerprint(text) for _, text in rows]
     root = roots_by_all_pairs(set(prints), 4)
     assert len(set(root.values())) < len(root) - 10
-    members = {value: [i for (i, _), p in zip(rows, prints) if root[p] == root[value] and i is not None] for value in root}
+    named = [(i, root[p]) for (i, _), p in zip(rows, prints) if i is not None]
+    members = {value: [i for i, group in named if group == root[value]] for value in root}
     expected = [(i, p, min(members[p], default=None)) for (i, _), p in zip(rows, prints)]
     assert rows_of(near_duplicate_groups(documents(rows))) == in_order(expected)
 

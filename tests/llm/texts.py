@@ -41,7 +41,8 @@ def junk(text: str) -> list[str]:
     """Prose spoiled in four ways: as symbol spam, as shouting, as a menu and as a stutter."""
     words = text.split()
     menu = " | ".join(word for word in words if word.lower() not in FUNCTION_WORDS)
-    return ["### ".join(words), "!! ".join(words).upper(), menu, " ".join(word for word in words[::20] for _ in range(20))]
+    stutter = " ".join(word for word in words[::20] for _ in range(20))
+    return ["### ".join(words), "!! ".join(words).upper(), menu, stutter]
 
 
 def abusive(seed: int, n_words: int, terms: list[str]) -> str:
