@@ -25,7 +25,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that three or more documents share, and recount ``n_chars``. Every row stays, and null stays null."""
+    """Remove lines that three or more documents share, and recount ``n_chars``. Every row stays, null or not."""
     trimmed = drop_common_lines(docs)
     if "n_chars" not in docs.columns:
         return trimmed
