@@ -140,19 +140,26 @@ def top_scored_unseen(scores: DataFrame, seen: DataFrame, n: int = DEFAULT_LENGT
     return lookup(lists, ranked, "rank").select("user_id", "place", *scores.columns)
 
 
+def with_slots(clusters: DataFrame) -> DataFrame:
+    """Add each title's ``slot`` in its ``cluster``, from 0 in id order, and that cluster's ``size``."""
+    members, sizes = number_within(clusters.dropna(subset=["anime_id", "cluster"]), ["cluster"], ["anime_id"], "slot")
+    return lookup(members, sizes, "cluster")
+
+
 def same_cluster_lists(
-    asks: Asks, ratings: DataFrame, clusters: DataFrame, seed: int = 0, offered: DataFrame | None = None
+    asks: Asks, ratings: DataFrame, clusters: DataFrame, seed: int = 0, drawable: DataFrame | None = None
 ) -> DataFrame:
     """For each ask, draw one of the user's best-liked titles and then ``n`` unseen titles from its cluster.
 
     ``ratings`` are the active ratings and ``clusters`` is ``(anime_id, cluster)``. Each list walks its own random
     permutation of the cluster just far enough to pass all that the user has seen, so a cluster may be of any size.
-    Any liked title may be the seed, but only ``offered`` ones are drawn, if those are given.
+    Any liked title may be the seed, and ``drawable`` may give the titles to draw from, :func:`with_slots`.
     Gives ``(list_id, user_id, place, seed_anime_id, cluster, anime_id)``.
     """
     cluster_of = clusters.select("anime_id", "cluster").dropna()
-    drawable = cluster_of if offered is None else cluster_of.join(offered, "anime_id", "left_semi")
-    members, sizes = number_within(drawable, ["cluster"], ["anime_id"], "slot")
+    drawable = with_slots(cluster_of) if drawable is None else drawable
+    members = drawable.select("anime_id", "cluster", "slot")
+    sizes = drawable.where("slot = 0").select("cluster", "size")
     secret = F.xxhash64(F.lit(seed), "list_id")
 
     liked = lookup(top_liked(ratings, threshold=None), cluster_of, "anime_id").withColumnRenamed("place", "choice")
