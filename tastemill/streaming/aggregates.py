@@ -18,15 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.operators.kmeans.centroids import Centroids
 from tastemill.operators.ranking import last_per_key
 from tastemill.operators.ratings import active_ratings, file_dates
+from tastemill.operators.skew import lane_of
 from tastemill.operators.user_profiles import add_totals, profile_columns, type_totals
 from tastemill.plans.staging import unseen_lines
-from tastemill.runtime import materialize
+from tastemill.runtime import store
 from tastemill.sources.drops import RATINGS
 from tastemill.sources.warehouse import Table, Warehouse
 from tastemill.streaming.ingest import lines_of
 from tastemill.streaming.runner import run_stream
 
 REVISIONS_BEFORE_COMPACTION = 16
+# Users are stored in the order of their bucket, so a batch skips the row groups of buckets that it does not touch.
+USER_BUCKETS = 1024
 
 
 def follow_user_profiles(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -53,7 +56,7 @@ def follow_user_segments(
 def current_users(table: Table) -> DataFrame:
     """The latest row of each user in a followed table."""
     rows = table.read()
-    return (last_per_key(rows, ["user_id"], "revision") if len(table.current()) > 1 else rows).drop("revision")
+    return (last_per_key(rows, ["user_id"], "revision") if len(table.current()) > 1 else rows).drop("revision", "bucket")
 
 
 def follow_rating_distribution(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,20 +85,25 @@ def _follow_users(
 
     ``finish`` adds columns to the profiles. Those named in ``carry`` pass from a user's earlier revision to the next.
     """
-    table = warehouse[name]
+    table, bucket = warehouse[name], lane_of(F.lit(USER_BUCKETS), "user_id")
 
     def revised(totals: DataFrame, revision: int) -> DataFrame:
-        return finish(totals.withColumns(profile_columns())).withColumn("revision", F.lit(revision))
+        finished = finish(totals.withColumns(profile_columns()))
+        return finished.withColumns({"revision": F.lit(revision), "bucket": bucket})
+
+    def replace(users: DataFrame) -> None:
+        table.replace(users.orderBy("bucket", "user_id"))
 
     if not table.exists():
-        table.replace(revised(type_totals(warehouse["ratings"].read(), warehouse["catalog"].read()), 0))
+        replace(revised(type_totals(warehouse["ratings"].read(), warehouse["catalog"].read()), 0))
 
     def update(pending: DataFrame, logged: int) -> None:
-        arrived = materialize(type_totals(pending, warehouse["catalog"].read()))
-        earlier = last_per_key(table.read().join(arrived, "user_id", "left_semi"), ["user_id"], "revision")
+        arrived, facts = store(type_totals(pending, warehouse["catalog"].read()), buckets=F.collect_set(bucket))
+        touched = table.read().where(f"bucket IN ({', '.join(map(str, facts['buckets'] or [-1]))})")
+        earlier = last_per_key(touched.join(arrived, "user_id", "left_semi"), ["user_id"], "revision")
         table.append(revised(add_totals(earlier, arrived, carry), logged), logged=logged)
         if len(table.current()) > REVISIONS_BEFORE_COMPACTION:
-            table.replace(last_per_key(table.read(), ["user_id"], "revision"))
+            replace(last_per_key(table.read(), ["user_id"], "revision"))
 
     return _follow(warehouse, name, files, every, update)
 

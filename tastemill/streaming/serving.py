@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.operators.ranking import top_k
@@ -38,8 +39,14 @@ def serve_requests(
 
     def answer(batch: DataFrame, _: int) -> None:
         once = top_k(batch, ["request_id"], batch.columns, 1).drop("place")
-        fresh, facts = store(once.join(answers.read().where("place = 1"), "request_id", "left_anti"))
+        once, facts = store(once, ids=F.expr("array(coalesce(min(request_id), 0), coalesce(max(request_id), 0))"))
+        # Each commit records its range of request ids, so only those that can hold an earlier answer are read.
+        low, high = ids = facts["ids"]
+        ranges = ((commit, *commit.facts.get("ids", ids)) for commit in answers.current())
+        earlier = answers.read([commit for commit, first, last in ranges if first <= high and low <= last])
+        fresh, facts = store(once.join(earlier.where("place = 1"), "request_id", "left_anti"))
         if facts["n_rows"]:
-            answers.append(scored_lists(model, fresh, warehouse["catalog"].read(), warehouse["ratings"].read()))
+            lists = scored_lists(model, fresh, warehouse["catalog"].read(), warehouse["ratings"].read())
+            answers.append(lists, ids=ids)
 
     return run_stream(requests, answer, answers, "requests", every)
