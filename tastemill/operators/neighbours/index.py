@@ -38,8 +38,9 @@ class SearchLimits:
 
         def cost(n_hubs: int) -> int:
             members = sum(degrees[:n_hubs])
-            as_hubs = n_hubs * self.hub_pairs_per_rating * n_ratings + members * min(self.classes_per_hub**n_hubs, members)
-            return as_hubs + sum(degree**2 for degree in degrees[n_hubs:])
+            columns = n_hubs * self.hub_pairs_per_rating * n_ratings
+            classes = members * min(self.classes_per_hub**n_hubs, members)
+            return columns + classes + sum(degree**2 for degree in degrees[n_hubs:])
 
         return min(range(len(degrees) + 1), key=cost)
 

@@ -26,7 +26,6 @@ from tastemill.operators.neighbours.index import NeighbourIndex
 from tastemill.operators.neighbours.model import NeighbourModel, NeighbourSettings
 from tastemill.operators.neighbours.search import neighbour_estimates
 from tastemill.operators.neighbours.similarity import ALL_MEASURES
-from tastemill.operators.ratings import RATING_SCALE
 from tastemill.runtime import concurrently, scratch_scope, small_frame
 
 T = TypeVar("T")

@@ -83,7 +83,7 @@ def test_estimates_equal_those_found_by_comparing_everyone(frame, index, ratings
 def test_lists_with_six_hot_titles_and_a_very_heavy_user_equal_brute_force(spark, frame):
     draw = random.Random(1)
     given = [(user, hot, draw.choice([4.0, 9.0])) for user in range(250) for hot in range(6) if draw.random() < 0.9]
-    given += [(user, title, float(draw.randint(1, 10))) for user in range(250) for title in draw.sample(range(6, 300), 2)]
+    given += [(user, title, draw.randint(1, 10)) for user in range(250) for title in draw.sample(range(6, 300), 2)]
     given += [(HEAVY_USER, title, float(1 + title % 10)) for title in range(2, 280)]
     pairs, by_hand, users = materialize(frame(given, PAIRS)), Neighbours(given), [HEAVY_USER, 0, 1, 2]
     limits = SearchLimits(block_ratings=1600, raters_per_lane=16, hub_pairs_per_rating=8, classes_per_hub=1)

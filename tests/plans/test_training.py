@@ -54,7 +54,8 @@ def test_a_grid_over_any_parameters_scores_a_candidate_as_if_it_ran_alone(rating
     tuned = tune(ratings, Grid(NeighbourSettings(k=5), {"min_k": [6, 2], "user_based": [True, False]}), n_folds=2)
     assert tuned.best.min_k == 2
     alone = validate_recommender(ratings, tuned.best, n_folds=2).groupBy().avg("rmse").first()[0]
-    assert rows_of(tuned.ranked.where("is_best")) == close_to([(2, tuned.best.user_based, ratings.count(), alone, True)])
+    best = (2, tuned.best.user_based, ratings.count(), alone, True)
+    assert rows_of(tuned.ranked.where("is_best")) == close_to([best])
     with pytest.raises(ValueError, match="learning_rate"):
         Grid(FactorSettings(), {"learning_rate": [0.1]}).candidates()
 

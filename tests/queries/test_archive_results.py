@@ -79,7 +79,8 @@ def test_everything_skipped_is_reported(db):
 
 @of(feeds.csv_catalog_scan, feeds.csv_paired_scan)
 def test_a_scan_publishes_its_share_of_the_faults(db, results, query):
-    db.register("faults", results[feeds.archive_fault_report]).register("own", results.published(query, "archive_faults"))
+    db.register("faults", results[feeds.archive_fault_report])
+    db.register("own", results.published(query, "archive_faults"))
     catalogs = "regexp_matches(object_key, '/anime_[-0-9]+[.]csv$')"
     synopses = "regexp_matches(object_key, '/anime_with_synopsis_[-0-9]+[.]csv$') AND record_no IS NULL"
     assert one(db, "SELECT count(*) FROM own") > 0

@@ -103,7 +103,7 @@ def test_lists_from_the_callers_titles_and_clusters_and_a_backtest(run, warehous
     assert all((row.anime_id < 30) == (row.seed_anime_id < 30) for row in answers if row.strategy == "cluster")
 
     best = warehouse["user_recommendations"].read().where("user_id = 0").first().anime_id
-    later = write_csv(folder / RATINGS.file_name(may(11)), RATINGS.headers, [(0, best, 9), (-1, 0, 9)])
+    later = write_csv(folder / RATINGS.file_name(may(11)), RATINGS.headers, [(0, best, 9), (-1, 999, 9)])
     assert run("backtest", later, "--length", 2, "--threshold", 1) == 0
     assert rows_of(warehouse["backtest_summary"].read())[1] == ("scored", 1, 0.5, 1, 1)
 
