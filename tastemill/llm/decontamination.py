@@ -56,7 +56,8 @@ def benchmark_overlaps(
     * ``matches``: for each quoted item, the ``length`` and places of its longest match, the earliest of equals.
 
     A null text has no words, as a document or as an item. Null and repeated ids are passed through, and repeated
-    documents each get their row. Repeated benchmark rows count once.
+    documents each get their row. Repeated benchmark rows count once, and an empty benchmark matches nothing.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = _with_overlap(rows, benchmark, search, "text", "overlap").select("id", "overlap.*")
@@ -111,10 +112,12 @@ def _blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[list[tuple[str |
 
 def _overlap(spark: SparkSession, block: list[tuple[str | None, str]], search: Search, text_column: str) -> Column:
     shared = spark.sparkContext.broadcast(sorted(block, key=lambda item: (item[0] or "", item[1])))
+    # A shard much smaller than the block would cost far more to search than to index.
+    shard_bytes = max(search.shard_bytes, sum(len(text) for _, text in block))
 
     def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         items = _Items.of(shared.value, search.window_words)
-        return (_search_shard(texts, items) for texts in _shards(batches, search.shard_bytes))
+        return (_search_shard(texts, items) for texts in _shards(batches, shard_bytes))
 
     return computed_once(batch_stream_function(spark, search_shards, OVERLAP_TYPE)(text_or_empty(text_column)))
 

@@ -91,7 +91,8 @@ def extract_main_text(
 
     Menus, page headers and footers, sidebars, notices, adverts, forms, reader comments and hidden elements give no
     words, even inside the best region. Null html and pages with nothing else give the empty text. Broken and
-    cut-off markup is read as far as it goes. Of equally good regions the first wins.
+    cut-off markup is read as far as it goes. Of equally good regions the first wins. Pages of any length are read
+    whole, repeated rows each get their text, and an empty table gives no rows.
     """
 
     def main_texts(htmls: pa.Array) -> pa.Array:

@@ -97,6 +97,7 @@ def scan_licences(
 
     Null and empty texts match nothing, and known texts without words are ignored. Null ids are passed through. Rows
     with the same id and the same canonical text give one row.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     known = known_licences(spark) if known is None else known

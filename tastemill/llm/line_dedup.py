@@ -33,6 +33,7 @@ def dedup_lines(
     that is in at least ``least_documents`` documents is dropped from all of them but the one with the largest id.
     A null or empty text is one empty line, and stays null or empty. Rows with the same id count as one document and
     each get their result. Rows with a null id are not counted, and lose the lines that other documents make common.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marked = _with_drops(rows, least_documents, least_characters, "id", "text", "drops")

@@ -51,6 +51,7 @@ def cut_pieces(
     Per piece: the id, its number ``piece`` from 0, the document's ids before it as ``start``, its ``length``, and
     ``token_ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Null ids are
     passed through and repeated rows each get their pieces. Only the submitting machine needs the tokenizer's file.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 

@@ -65,6 +65,7 @@ def classify_quality(
     A null or blank text scores 0 and says nothing about its site. A document with a null level takes the prior of
     the level above. Null labels are ignored and repeated ones averaged; without both labels every text gets the base
     rate. Null ids are passed through, and repeated rows each count and get their row.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     sites = [f"site_{depth}" for depth in range(len(levels))]
     features = batch_function(docs.sparkSession, _features, "array<float>")(text_or_empty(text_column))

@@ -47,6 +47,7 @@ def shard_documents(
     A document's size is the UTF-8 bytes of its text plus 1 for a separator, so a null text has size 1. The order is
     that of a hash of the text and then of the id. Copies are therefore neighbours, and are parted only where the
     tolerance cannot be met otherwise. Repeated rows, and copies whose ids are null, share a shard.
+    No document is cut, however long. Other columns are passed through, and an empty table gives no rows.
     """
     of_text = F.shiftleft(F.shiftright(F.xxhash64(F.coalesce(text_column, F.lit(""))), ID_BITS), ID_BITS)
     key = of_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(id_column), 64 - ID_BITS))

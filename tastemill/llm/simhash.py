@@ -44,6 +44,7 @@ def near_duplicate_groups(
     half of the XXH64 hashes of the text's shingles, repeats included, with A-Z lower-cased and words split at ASCII
     white space. A shorter text is one shingle. Null and blank texts have fingerprint zero and link like any other.
     Repeated rows each get their row. A null id links like any other but names a component only if no id does.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = batch_function(docs.sparkSession, partial(_fingerprints, shingle_words=shingle_words), "bigint")
     prints = materialize(

@@ -104,7 +104,11 @@ def score_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per row, whether its id is null or repeated: the id, ``score``, and ``predicted``, 1 from ``threshold`` on."""
+    """Per row: its id, its ``score`` from the text alone, and ``predicted``, which is 1 from ``threshold`` on.
+
+    A null text scores as an empty one. Null ids are passed through and repeated rows each get their row.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     scored = docs.select(id_column, model.score(docs.sparkSession, text_column).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
