@@ -17,6 +17,7 @@ BLOCKS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
+NAMED_AFTER_THEIR_TEXT = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDED_BY_THEIR_LIKE = frozenset("a dd dt li option td th tr".split())
 
 # Page furniture is what surrounds an article. These are its elements, and the words of its classes, ids and roles.
@@ -135,13 +136,16 @@ class _Reader:
         # Classes describe the whole page on its root, and colour the syntax in code.
         described = attributes and name not in ("html", "body") and not (self._n_open["pre"] or self._n_open["code"])
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)} if described else {}
+        if name in NAMED_AFTER_THEIR_TEXT:
+            values.pop("id", None)
         words = _name_words(values) if values else frozenset()
 
         is_main = name == "main" or values.get("role") == "main"
         is_article = name == "article" or values.get("role") == "article" or values.get("itemprop") == "articleBody"
         if is_main or is_article and furniture == "form":
             furniture = ""
-        heads_page = (name == "header" or "header" in words) and not article and CONTENT_WORDS.isdisjoint(words)
+        heads_content = article or self._n_open["main"] or not CONTENT_WORDS.isdisjoint(words)
+        heads_page = (name == "header" or "header" in words) and not heads_content
         looks_like_furniture = name in FURNITURE_ELEMENTS or heads_page or not FURNITURE_WORDS.isdisjoint(words)
         if looks_like_furniture and not is_main or values and _is_hidden(values):
             furniture = name if furniture in ("", "form") else furniture
