@@ -73,6 +73,8 @@ def drop_near_duplicates(
     keyed = docs.withColumn(key, row_key(id_column, text_column))
     groups = near_duplicate_groups(keyed, shingle_words, radius, key, text_column)
     firsts = groups.select(F.col("component_id").alias(key)).distinct()
+    # With the very same type on both sides, down to what may be null, the join reuses the shuffle before it.
+    keyed = keyed.withColumn(key, F.col(key).cast(firsts.schema[key].dataType))
     return keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
