@@ -8,6 +8,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -15,6 +16,7 @@ from tastemill.llm.words import byte_class, marked, strings_between, utf8
 
 ID_BYTES = 4
 MOST_REMEMBERED = 600_000
+LONGEST_REMEMBERED = 32
 CHUNKS_PER_CALL = 256
 
 _ASCII_LETTER = byte_class(rb"[A-Za-z]")
@@ -42,7 +44,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_words = _splits_at_words(self._tokenizer)
-        self._remembered: dict[str, bytes] = {}
+        self._known = self._encoded(pa.array([], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the places at which each text's ids begin and the last ones end."""
@@ -54,22 +56,30 @@ class Encoder:
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         chunks = strings_between(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, chunk_bounds = utf8(self._ids_of(distinct).take(chunks.indices))
+        ids, chunk_bounds = utf8(self._ids_of(chunks.dictionary).take(chunks.indices))
+        # Arrow would otherwise hold on to the memory of the hash tables above.
+        pa.default_memory_pool().release_unused()
         return np.frombuffer(ids, np.uint32), chunk_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
 
-    def _ids_of(self, chunks: list[str]) -> pa.Array:
-        known = self._remembered
-        for some in batched([chunk for chunk in chunks if chunk not in known], CHUNKS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update(zip(some, (array("I", encoding.ids).tobytes() for encoding in encodings), strict=True))
-        # Long chunks seldom come again, and would let the memory grow with the texts.
-        ids = pa.array([known[chunk] if len(chunk) <= 32 else known.pop(chunk) for chunk in chunks], pa.large_binary())
-        if len(known) > MOST_REMEMBERED:
-            # Frequent chunks tend to be met first, so the latest go.
-            for _ in range(len(known) // 3):
-                known.popitem()
-        return ids
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. Those met before are kept as Arrow arrays, which are compact."""
+        places = pc.index_in(chunks, self._known["chunk"]).fill_null(-1).to_numpy().copy()
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        known = pa.concat_batches([self._known, self._encoded(new)])
+        # Long chunks seldom come again. Frequent ones tend to be met first, so the latest make room.
+        self._known = known.filter(pc.less_equal(pc.binary_length(known["chunk"]), LONGEST_REMEMBERED))
+        if len(self._known) > MOST_REMEMBERED:
+            self._known = self._known.slice(0, 2 * MOST_REMEMBERED // 3)
+        return known["ids"].take(places)
+
+    def _encoded(self, chunks: pa.Array) -> pa.RecordBatch:
+        ids = [
+            array("I", encoding.ids).tobytes()
+            for some in batched(chunks.to_numpy(zero_copy_only=False), CHUNKS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
+        return pa.record_batch({"chunk": chunks, "ids": pa.array(ids, pa.large_binary())})
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
