@@ -28,14 +28,16 @@ PER_DOCUMENT = [
 @pytest.fixture(scope="module")
 def db(spark):
     """DuckDB with the input tables, and each query's result under the query's name."""
-    folder, session, database = data_folder("sf0.01"), spark.newSession(), duckdb.connect()
-    for name in ("documents", "labels", "benchmark", "pages"):
-        database.read_parquet(table_path(folder, name)).create_view(name)
+    folder, session = data_folder("sf0.01"), spark.newSession()
     every = [*PER_DOCUMENT, queries.best_fit_packing, queries.html_extraction]
     with ThreadPoolExecutor(len(every)) as pool:
-        for query, result in zip(every, pool.map(lambda query: query(session, folder).toArrow(), every)):
+        results = list(pool.map(lambda query: query(session, folder).toArrow(), every))
+    with duckdb.connect() as database:
+        for name in ("documents", "labels", "benchmark", "pages"):
+            database.read_parquet(table_path(folder, name)).create_view(name)
+        for query, result in zip(every, results):
             database.register(query.__name__, result)
-    return database
+        yield database
 
 
 @pytest.mark.parametrize("query", PER_DOCUMENT)
