@@ -70,7 +70,7 @@ def test_labels_teach_that_a_tag_ends_the_content(frame):
         ("<P>caf&eacute; &amp;amp; &#x1F600;&nbsp;&lt;b&gt; 1 < 2", "café &amp; 😀 <b> 1 < 2"),
         ("<article><p>un<i>break</i>able\n\t<a href=x>link</a></p><p> </p>tail</article>", "unbreakable link\ntail"),
         ("<article><header><h1>Head</h1></header><ul><li>a<li>b</ul></article>", "Head\na\nb"),
-        ("<header>Site</header><main><header>The head</header><h2 id=side-effects>Its effects", "The head\nIts effects"),
+        ("<header>Site</header><main><header>A head</header><h2 id=side-effects>Its effects", "A head\nIts effects"),
         ("<p class=ad>Buy<p>The story</p><di", "The story"),
         ("<p>The story<script>never closed", "The story"),
         ("<p>The story<!-- never closed", "The story"),
