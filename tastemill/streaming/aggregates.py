@@ -56,7 +56,8 @@ def follow_user_segments(
 def current_users(table: Table) -> DataFrame:
     """The latest row of each user in a followed table."""
     rows = table.read()
-    return (last_per_key(rows, ["user_id"], "revision") if len(table.current()) > 1 else rows).drop("revision", "bucket")
+    latest = last_per_key(rows, ["user_id"], "revision") if len(table.current()) > 1 else rows
+    return latest.drop("revision", "bucket")
 
 
 def follow_rating_distribution(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
