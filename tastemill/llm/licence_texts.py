@@ -17,6 +17,7 @@ LICENCES = {
     "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0"),
     "BSD-2-Clause": ("permissive", "2-Clause BSD License", "Simplified BSD License"),
     "BSD-3-Clause": ("permissive", "3-Clause BSD License", "New BSD License"),
+    "BSL-1.0": ("permissive", "Boost Software License, Version 1.0"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International"),
     "CC-BY-NC-4.0": ("non-commercial", "Creative Commons Attribution-NonCommercial 4.0 International"),
     "CC-BY-NC-ND-4.0": ("non-commercial", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"),
@@ -32,6 +33,7 @@ LICENCES = {
     "MIT": ("permissive",),
     "MPL-2.0": ("copyleft", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
     "Unlicense": ("public domain",),
+    "Zlib": ("permissive",),
 }
 
 # A notice is one of these openings and then a name of the licence.
@@ -82,6 +84,44 @@ BSD_THIRD_CLAUSE = """
 products derived from this software without specific prior written permission.
 """
 
+BSD_THIRD_CLAUSE_FOR_AN_AUTHOR = """
+3. The name of the author may not be used to endorse or promote products derived from this software without specific
+prior written permission.
+"""
+
+BOOST = """Boost Software License - Version 1.0 - August 17th, 2003
+
+Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and
+transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software
+is furnished to do so, all subject to the following:
+
+The copyright notices in the Software and this entire statement, including the above license grant, this restriction
+and the following disclaimer, must be included in all copies of the Software, in whole or in part, and all derivative
+works of the Software, unless such copies or derivative works are solely in the form of machine-executable object code
+generated by a source language processor.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE
+COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
 # The paragraphs with which the stewards of the long licences ask files to begin.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
@@ -97,19 +137,34 @@ TEXTS = {
     "Apache-2.0": APACHE_HEADER,
     "BSD-2-Clause": BSD.format(""),
     "BSD-3-Clause": BSD.format(BSD_THIRD_CLAUSE),
+    "BSL-1.0": BOOST,
     "GPL-2.0": GNU_HEADER.format("General", 2),
     "GPL-3.0": GNU_HEADER.format("General", 3),
     "ISC": ISC.format(ISC_CONDITION),
     "LGPL-3.0": GNU_HEADER.format("Lesser General", 3),
     "MIT": MIT,
     "MPL-2.0": MOZILLA_HEADER,
+    "Zlib": ZLIB,
 }
 TITLES = ("", "{0} License", "The {0} License ({0})")
 
+# The dated headings with which the full texts of the long licences begin.
+HEADINGS = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+}
+
 
 def built_in_texts() -> Iterator[tuple[str, str, str]]:
     """The licence, category and text of everything above."""
     yield ALL_RIGHTS_RESERVED, "reserved", "All rights reserved."
+    yield "BSD-3-Clause", "permissive", BSD.format(BSD_THIRD_CLAUSE_FOR_AN_AUTHOR)
+    for licence, heading in HEADINGS.items():
+        yield licence, LICENCES[licence][0], heading
     for licence, text in TEXTS.items():
         for title in TITLES:
             yield licence, LICENCES[licence][0], f"{title.format(licence)}\n\n{text}"

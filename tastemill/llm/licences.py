@@ -1,16 +1,19 @@
 """Finding licences by the digests of canonical texts, in the manner of the SPDX matching guidelines.
 
-Case, punctuation, list markers, copyright lines, articles and equivalent spellings are normalised away. What is left
-of a document is hashed and joined to the digests of known texts, and so is each of its paragraphs and lines, since
-most documents carry a notice instead of being a licence. A passage matches as a whole or not at all.
+Case, punctuation, list markers, copyright lines, holders' names, articles and equivalent spellings are normalised
+away. What is left of a document is hashed and joined to the digests of known texts. So are its lines, paragraphs and
+runs of paragraphs, since most documents carry a licence instead of being one. A passage matches whole or not at all.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import groupby
+from itertools import accumulate, chain, groupby
+from typing import NamedTuple
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +22,12 @@ from pyspark.sql import functions as F
 from tastemill.functions.columns import recode
 from tastemill.llm.frames import batch_function, text_or_empty
 from tastemill.llm.licence_texts import ALL_RIGHTS_RESERVED, CATEGORIES, LICENCES, built_in_texts
+from tastemill.llm.words import structs
 from tastemill.runtime import small_frame, store
 
 MOST_BROADCAST_DIGESTS = 200_000
 DIGEST_BYTES = 16
+OPENING_BUCKETS = 1 << 16
 
 # Words that licences spell in two ways, and the articles, which are left out.
 EQUIVALENT_WORDS = {
@@ -57,10 +62,41 @@ EQUIVALENT_WORDS = {
     "whilst": "while",
 }
 
+# The canonical words between which a licence names its holder, who differs from copy to copy.
+AROUND_A_HOLDER = (
+    ("neither name of", "may be used to endorse"),
+    ("software is provided", "as is"),
+    ("in no event shall", "be liable"),
+)
+LONGEST_HOLDER_WORDS = 24
+
 _RESERVATION = "all rights reserved"
 _COPYRIGHT_LINE = re.compile(r"[^\w(©]*+(?:(?:copyright|\(c\))[\s:]*+(?:\(c\)|©|\d{4}|[\[<{]y)|©)")
 _LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
 _WORD = re.compile(r"[^\W_]+")
+_TWO_WORDS = re.compile(r"\S* ?\S*")
+_HOLDER_CLAUSES = [
+    re.compile(rf"({before}) (?:\S++ ){{0,{LONGEST_HOLDER_WORDS}}}?({after})\b") for before, after in AROUND_A_HOLDER
+]
+
+
+class _Outlines(NamedTuple):
+    """How known texts begin and how long they are, which rules out most runs of paragraphs without hashing them.
+
+    However many are known, there are at most ``OPENING_BUCKETS`` openings, and no more lengths than the longest one.
+    """
+
+    openings: frozenset[int]
+    lengths: frozenset[int]
+
+    def fitting_runs(self, paragraphs: list[str]) -> Iterator[str]:
+        """Every run of two or more paragraphs that could be a known text."""
+        text = " ".join(paragraphs)
+        bounds = list(accumulate((len(paragraph) + 1 for paragraph in paragraphs), initial=0))
+        ends = {bound - 1 for bound in bounds}
+        for start, first in zip(bounds, paragraphs[:-1]):
+            if _opening(text, start) in self.openings:
+                yield from (text[start : start + n] for n in self.lengths if start + n in ends and n > len(first))
 
 
 def canonical_lines(text: str) -> list[str]:
@@ -92,7 +128,7 @@ def scan_licences(
     """Per document: its id, ``canonical_digest``, and what it matches among the :func:`known_licences`.
 
     * ``licence``: the one that the entire text is, or null; of several with the same text, the first by name.
-    * ``licences``: sorted, all that the text or any whole paragraph or line of it is.
+    * ``licences``: sorted, all that the text is, or any whole line, paragraph or run of paragraphs in it.
     * ``category``: the strictest among those, or null. Reserving all rights counts only where nothing is granted.
 
     Null and empty texts match nothing, and known texts without words are ignored. Null ids are passed through. Rows
@@ -102,15 +138,18 @@ def scan_licences(
     spark = docs.sparkSession
     known = known_licences(spark) if known is None else known
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
+    describe = batch_function(spark, _describe_known, "digest binary, opening int, length int")
     entries = known.select(
-        F.get(_digests(spark, "text"), 0).alias("digest"),
+        describe(text_or_empty("text")).alias("text"),
         "licence",
         F.when(strictness > 0, strictness).otherwise(CATEGORIES.index("unclassified") + 1).alias("strictness"),
     )
-    catalogue, facts = store(entries.distinct())
+    entries = entries.select("text.*", "licence", "strictness").distinct()
+    catalogue, facts = store(entries, openings=F.collect_set("opening"), lengths=F.collect_set("length"))
+    outlines = _Outlines(frozenset(facts["openings"]), frozenset(facts["lengths"]))
     catalogue = F.broadcast(catalogue) if facts["n_rows"] <= MOST_BROADCAST_DIGESTS else catalogue.hint("shuffle_hash")
 
-    digested = docs.select(F.col(id_column).alias("id"), _digests(spark, text_column).alias("digests"))
+    digested = docs.select(F.col(id_column).alias("id"), _digests(spark, text_column, outlines).alias("digests"))
     passages = digested.select("id", F.get("digests", 0).alias("whole"), "digests").select(
         "id", "whole", F.explode_outer("digests").alias("digest")
     )
@@ -130,21 +169,47 @@ def scan_licences(
     )
 
 
-def _digests(spark: SparkSession, text_column: str) -> Column:
+def _digests(spark: SparkSession, text_column: str, outlines: _Outlines) -> Column:
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_passage_digests, texts.to_pylist()), pa.list_(pa.binary()))
+        return pa.array((_passage_digests(text, outlines) for text in texts.to_pylist()), pa.list_(pa.binary()))
 
     return batch_function(spark, digests, "array<binary>")(text_or_empty(text_column))
 
 
-def _passage_digests(text: str) -> list[bytes]:
-    """Of the entire canonical text first, and then of its other distinct paragraphs and lines. None without words."""
+def _describe_known(texts: pa.Array) -> pa.Array:
+    wholes = [_without_holders(_joined(canonical_lines(text))) for text in texts.to_pylist()]
+    return structs(
+        digest=pa.array([_digest(whole) if whole else None for whole in wholes], pa.binary()),
+        opening=pa.array([_opening(whole, 0) for whole in wholes], pa.int32()),
+        length=pa.array(map(len, wholes), pa.int32()),
+    )
+
+
+def _passage_digests(text: str, outlines: _Outlines) -> list[bytes]:
+    """Of the entire canonical text first, and then of its other distinct passages. None without words."""
     lines = canonical_lines(text)
-    paragraphs = (_joined(list(members)) for filled, members in groupby(lines, bool) if filled)
-    passages = dict.fromkeys(filter(None, [_joined(lines), *paragraphs, *lines]))
-    return [blake2b(passage.encode(), digest_size=DIGEST_BYTES).digest() for passage in passages]
+    whole, paragraphs = _joined(lines), [_joined(list(members)) for filled, members in groupby(lines, bool) if filled]
+    if (unnamed := _without_holders(whole)) != whole:
+        whole, paragraphs, lines = unnamed, list(map(_without_holders, paragraphs)), map(_without_holders, lines)
+    passages = dict.fromkeys(filter(None, [whole, *paragraphs, *lines]))
+    runs = outlines.fitting_runs([paragraph for paragraph in paragraphs if paragraph != _RESERVATION])
+    return list(dict.fromkeys(map(_digest, chain(passages, runs))))
 
 
 def _joined(lines: list[str]) -> str:
     """Beside other text, a reservation of rights is part of the copyright notice."""
     return " ".join(line for line in lines if line and line != _RESERVATION) or max(lines, default="")
+
+
+def _without_holders(passage: str) -> str:
+    for clause in _HOLDER_CLAUSES:
+        passage = clause.sub(r"\1 \2", passage)
+    return passage
+
+
+def _opening(text: str, start: int) -> int:
+    return crc32(_TWO_WORDS.match(text, start)[0].encode()) % OPENING_BUCKETS
+
+
+def _digest(passage: str) -> bytes:
+    return blake2b(passage.encode(), digest_size=DIGEST_BYTES).digest()

@@ -1,4 +1,6 @@
+import random
 import textwrap
+from itertools import combinations
 
 import pytest
 
@@ -7,13 +9,29 @@ from tastemill.llm.licence_texts import ALL_RIGHTS_RESERVED, MIT, TEXTS
 from tests.llm.texts import odd_rows, prose
 from tests.support import rows_of
 
+KNOWN = "licence string, category string, text string"
+
 # The holders named below are made up for the test.
 REWRAPPED = textwrap.fill(MIT.upper(), 50).replace("SUBLICENSE", "SUB-LICENCE").replace('"', "“")
 BULLETED = TEXTS["BSD-3-Clause"].replace("1.", " *").replace("2.", "(b)").replace("3.", "iii)")
 COMMENTED = textwrap.indent(f"Copyright (C) 2020 A. Nobody\n\n{TEXTS['GPL-3.0']}\n\nmain()", "# ", lambda _: True)
 RESERVED_AND_GRANTED = f"(c) 2001 Example\nAll rights reserved.\n\n{BULLETED}"
 TWO_NOTICES = f"Released under the MIT License.\n{prose(1, 9)}\r\nlicenced under CC BY-NC 4.0"
+SOURCE_FILE = textwrap.indent(f"Widgets\n(c) 2020 Example\n\n{MIT}\n", " * ", lambda _: True) + " */\nint main() {}"
+BUNDLE = "\n\n".join([prose(4, 30), TEXTS["Zlib"], prose(5, 30), TEXTS["BSD-2-Clause"], TEXTS["BSL-1.0"]])
+NAMED = (
+    TEXTS["BSD-3-Clause"]
+    .replace("the copyright holder", "Example, Inc.")
+    .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "A. NOBODY")
+    .replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "EXAMPLE, INC.")
+)
 CASES = [
+    (SOURCE_FILE, None, ["MIT"], "permissive"),
+    (BUNDLE, None, ["BSD-2-Clause", "BSL-1.0", "Zlib"], "permissive"),
+    (f"GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n{prose(7, 900)}", None, ["GPL-2.0"], "copyleft"),
+    (NAMED, "BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
+    (f"{prose(6, 30)}\n\n{NAMED}", None, ["BSD-3-Clause"], "permissive"),
+    (MIT.replace("\n\nTHE SOFTWARE", "\n\nIt may only be used for good.\n\nTHE SOFTWARE"), None, [], None),
     (f"MIT Licence\n\nCopyright © 2019 Example Ltd\n\n{REWRAPPED}\n", "MIT", ["MIT"], "permissive"),
     (RESERVED_AND_GRANTED, "BSD-3-Clause", ["BSD-3-Clause", ALL_RIGHTS_RESERVED], "permissive"),
     (COMMENTED, None, ["GPL-3.0"], "copyleft"),
@@ -41,6 +59,26 @@ def test_a_folder_adds_licences(spark, documents, tmp_path):
     assert found == [(1, "Example-1.0", "unclassified"), (2, "GPL-2.0", "copyleft")]
 
 
+def test_every_run_of_paragraphs_that_is_a_known_text_is_found(frame, documents):
+    draw = random.Random(0)
+
+    def paragraphs(n):
+        return [" ".join(draw.choices(["do", "go", "stay"], k=draw.randint(1, 2))) for _ in range(n)]
+
+    known, docs = {" ".join(paragraphs(draw.randint(1, 5))) for _ in range(25)}, [paragraphs(n) for n in range(40)]
+    expected = [
+        (i, sorted(known & {" ".join(doc[start:stop]) for start, stop in combinations(range(len(doc) + 1), 2)}))
+        for i, doc in enumerate(docs)
+    ]
+    catalogue = frame([(text, "permissive", text) for text in [*known, "", None]], KNOWN)
+    scanned = licences.scan_licences(documents([(i, "\n\n".join(doc)) for i, doc in enumerate(docs)]), catalogue)
+    assert rows_of(scanned, "doc_id", "licences") == expected
+
+
+def test_nothing_matches_where_no_licence_is_known(frame, documents):
+    assert rows_of(licences.scan_licences(documents([(1, MIT)]), frame([], KNOWN)), "licences") == [([],)]
+
+
 def test_odd_rows_match_nothing_and_repeats_give_one_row(documents):
     scanned = licences.scan_licences(documents(odd_rows()))
     assert rows_of(scanned, "licence", "licences", "category") == [(None, [], None)] * len(set(odd_rows()))
