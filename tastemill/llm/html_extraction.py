@@ -26,6 +26,8 @@ MOST_LABELLED_PAGES = 5000
 TAG_COST, TEXT_TAG_COST = 6.5, 1.0
 # The prior shares below count as much as this many labelled tokens.
 PRIOR_WEIGHT = 20.0
+# An article element without the page's headline is a teaser if this many times its words lie outside all articles.
+TEASER_RATIO = 4
 
 # Where a token lies: in or outside the article that its page marks, or else in or outside a hint at content.
 ARTICLE, OUTSIDE, MAIN, PAGE = "article", "outside", "main", "page"
@@ -133,12 +135,17 @@ def _size(token: Token) -> int:
 
 
 def _largest_article(tokens: Sequence[Token]) -> int:
-    """The number of the article element with the most unlinked words, or 0. Any others are teasers."""
+    """The number of the article element with the most unlinked words. 0 if there is none, or it too is a teaser."""
     sizes: Counter[int] = Counter()
+    headed: set[int] = set()
     for token in tokens:
-        if token.article and token.kind == WORDS and token.n_words:
+        if token.kind == WORDS and token.n_words:
             sizes[token.article] += token.n_words
-    return max(sizes, key=sizes.get, default=0)
+        elif token.kind == "<h1>" and (token.article or token.in_main):
+            headed.add(token.article)
+    outside = sizes.pop(0, 0)
+    largest = max(sizes, key=sizes.get, default=0)
+    return 0 if headed == {0} and outside > TEASER_RATIO * sizes[largest] else largest
 
 
 def _zones(tokens: Sequence[Token], article: int) -> list[str]:

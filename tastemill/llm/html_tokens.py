@@ -60,6 +60,7 @@ class Token(NamedTuple):
 class _Element(NamedTuple):
     """An open element, and what holds for everything in it. ``furniture`` names the element that made it such."""
 
+    number: int = 0
     name: str = ""
     furniture: str = ""
     article: int = 0
@@ -67,8 +68,19 @@ class _Element(NamedTuple):
 
 
 def read_tokens(html: str) -> list[Token]:
-    """The tags and decoded texts of a page, without scripts, styles and comments. Furniture leaves only its tags."""
-    reader, at = _Reader(), 0
+    """The tags and decoded texts of a page, without scripts, styles and comments. Furniture leaves only its tags.
+
+    The wrapper of a whole layout may be named after the furniture in it, as in ``sidebar-left``. Where that leaves no
+    running text, the page is read again without the classes of the elements around an article's headline.
+    """
+    reader = _read(html, _Reader())
+    if reader.around_headline and not any(token.kind == WORDS and token.n_words for token in reader.tokens):
+        reader = _read(html, _Reader(wrappers=reader.around_headline))
+    return reader.tokens
+
+
+def _read(html: str, reader: _Reader) -> _Reader:
+    at = 0
     while found := _MARKUP.search(html, at):
         reader.text(html[at : found.start()])
         at = found.end()
@@ -84,15 +96,19 @@ def read_tokens(html: str) -> list[Token]:
             end = re.compile(rf"</{name}\b[^>]*+>?", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
     reader.text(html[at:])
-    return reader.tokens
+    return reader
 
 
 class _Reader:
-    def __init__(self):
+    """Elements are numbered as they open. The classes of those among ``wrappers`` say nothing."""
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         self.tokens: list[Token] = []
+        self.around_headline: frozenset[int] = frozenset()
+        self._wrappers = wrappers
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
-        self._block = self._n_articles = 0
+        self._block = self._n_articles = self._n_elements = 0
 
     def text(self, raw: str) -> None:
         around = self._open[-1]
@@ -105,7 +121,10 @@ class _Reader:
             self._close("p")
         if name in ENDED_BY_THEIR_LIKE and self._open[-1].name == name:
             self._close(name)
-        element = self._element(name, attributes)
+        if name == "h1" and self._n_open["article"] and not self.around_headline:
+            self.around_headline = frozenset(element.number for element in self._open)
+        self._n_elements += 1
+        element = self._element(self._n_elements, name, attributes)
         self._tag(name, element)
         if name not in VOID and not (attributes.endswith("/") and attributes[-2:-1] in " \"'"):
             self._open.append(element)
@@ -131,14 +150,14 @@ class _Reader:
                 return element
         return None
 
-    def _element(self, name: str, attributes: str) -> _Element:
-        _, furniture, article, in_main = self._open[-1]
+    def _element(self, number: int, name: str, attributes: str) -> _Element:
+        _, _, furniture, article, in_main = self._open[-1]
         # Classes describe the whole page on its root, and colour the syntax in code.
         described = attributes and name not in ("html", "body") and not (self._n_open["pre"] or self._n_open["code"])
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)} if described else {}
         if name in NAMED_AFTER_THEIR_TEXT:
             values.pop("id", None)
-        words = _name_words(values) if values else frozenset()
+        words = _name_words(values) if values and number not in self._wrappers else frozenset()
 
         is_main = name == "main" or values.get("role") == "main"
         is_article = name == "article" or values.get("role") == "article" or values.get("itemprop") == "articleBody"
@@ -151,7 +170,7 @@ class _Reader:
             furniture = name if furniture in ("", "form") else furniture
         if is_article and not article and not furniture:
             article = self._n_articles = self._n_articles + 1
-        return _Element(name, furniture, article, in_main or is_main or not CONTENT_WORDS.isdisjoint(words))
+        return _Element(number, name, furniture, article, in_main or is_main or not CONTENT_WORDS.isdisjoint(words))
 
 
 def _decoded(raw: str) -> str:

@@ -26,6 +26,10 @@ LAYOUTS = {
     "wrapped in a form": "<form><div>{menu}</div><article>{title}{body}</article><p hidden>{other}</form>",
     "bare": """<div><div>{menu}</div><div>Our motto</div></div><div><div>{title}{body}</div></div>
         <div><div>{menu}</div><div>All rights reserved</div></div>""",
+    "wrapper named after its sidebar": """<div class="layout sidebar-left"><div class="sidebar"><p>{other}</div>
+        <article>{title}<div class="share">Share this</div>{body}</article><div id="comments">{other}</div></div>""",
+    "articles only as teasers": """<div class="post">{title}{body}</div>
+        <div><div>{menu}</div><div><article><h3>Next</h3><p>A teaser for it</p></article></div></div>""",
     "table": "<table><tr><td>{menu}<td>{title}{body}<tr><td>{menu}</table>",
 }
 
@@ -74,10 +78,12 @@ def test_labels_teach_that_a_tag_ends_the_content(frame):
         ("<p class=ad>Buy<p>The story</p><di", "The story"),
         ("<p>The story<script>never closed", "The story"),
         ("<p>The story<!-- never closed", "The story"),
+        ("<div id=comments><article><h3>A reader</h3>Nice</article></div>", ""),
+        ("<aside><article><h1>Elsewhere</h1>A teaser</article></aside>", ""),
         ("<nav>Home</nav><footer>Contact</footer>", ""),
         ("<p>a &#" + "9" * 5000 + "; b", "a � b"),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_small_and_broken_pages(html, text):
     assert UNTRAINED.main_text(html) == text
