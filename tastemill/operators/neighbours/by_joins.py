@@ -45,26 +45,26 @@ def offsets(index: NeighbourIndex, questions: DataFrame, ks: Sequence[int], meas
 
 
 def _candidates(index: NeighbourIndex, questions: DataFrame, k: int, measures: Sequence[str]) -> DataFrame:
-    """All who could be among the nearest for a question, with their similarity, mean and rating of its via."""
-    asked, is_open = questions.select("subject", "via", "degree").distinct(), f"(via IS NULL OR {index.via_is_hub})"
+    """All who could be among the nearest for a question, with their similarity, mean and rating of its via.
+
+    Askers and raters get their own columns before they are paired, so the pairs move only to meet their shared sums.
+    """
     askers = materialize(index.subjects.join(questions.select("subject").distinct(), "subject"))
+    asked, is_open = questions.select("subject", "via", "degree").distinct(), f"(via IS NULL OR {index.via_is_hub})"
+    asked = isolated_lookup(asked, askers.select("subject", *index.hub_columns), "subject")
     own = lookup(index.ratings.where(f"NOT {index.via_is_hub}"), askers, "subject", "left_semi")
-    met = materialize(shared_sums(_with_raters(index, own), measures))
+    met = materialize(shared_sums(_with_raters(index, own, index.laned_ratings()), measures))
 
     open_questions, at_large = asked.where(is_open).drop("degree"), met.select(*PAIR)
     if index.hubs:
         on_hubs = askers.dropna("all", subset=index.hub_columns).join(open_questions, "subject", "left_semi")
         at_large = at_large.union(_first_members(index, on_hubs, met, k)).distinct()
-    for_open = lookup(at_large, open_questions, "subject")
-    listed = _with_raters(index, asked.where(f"NOT {is_open}")).unionByName(for_open, allowMissingColumns=True)
-
-    their = [f"{name} AS their_{name}" for name in ("mean", *index.hub_columns)]
-    rows = (
-        listed.where("subject != neighbour")
-        .transform(isolated_lookup, askers.select("subject", *index.hub_columns), "subject")
-        .transform(lookup, index.subjects.selectExpr("subject AS neighbour", *their), "neighbour")
-        .transform(lookup, met, PAIR, "left")
-    )
+    traits, closed_questions = ["mean", *index.hub_columns], asked.where(f"NOT {is_open}")
+    described = lookup(at_large, index.subjects.selectExpr(*_as_neighbour(traits)), "neighbour")
+    listed = _with_raters(index, closed_questions, index.raters(closed_questions), traits)
+    listed = listed.unionByName(lookup(described, open_questions, "subject"), allowMissingColumns=True)
+
+    rows = lookup(listed.where("subject != neighbour"), met, PAIR, "left")
     per_hub = [summands(F.col(name), F.col(f"their_{name}"), measures) for name in index.hub_columns]
     sums = {name: sum((F.zeroifnull(terms[name]) for terms in per_hub), F.zeroifnull(name)) for name in met.columns[2:]}
     of_hub = (F.expr(f"IF(via = {hub}, their_hub_{i}, NULL)") for i, hub in enumerate(index.hubs))
@@ -87,9 +87,13 @@ def _first_members(index: NeighbourIndex, askers: DataFrame, met: DataFrame, k:
     return places.selectExpr("subject", "first_place + nth AS place").join(members, "place").select(*PAIR)
 
 
-def _with_raters(index: NeighbourIndex, rows: DataFrame) -> DataFrame:
+def _as_neighbour(columns: Sequence[str]) -> list[str]:
+    return ["subject AS neighbour", *(f"{name} AS their_{name}" for name in columns)]
+
+
+def _with_raters(index: NeighbourIndex, rows: DataFrame, raters: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
     """Repeat rows that name a ``via`` other than a hub, and its ``degree``, for each of its raters, lane by lane."""
-    raters = index.laned_ratings().selectExpr("via", "lane", "subject AS neighbour", "rating AS their_rating")
+    raters = raters.selectExpr("via", "lane", *_as_neighbour(["rating", *traits]))
     laned = index.with_lanes(rows).withColumn("lane", every_lane(F.col("lanes")))
     # The join multiplies its rows, so its tasks are counted out here and not by the size of its input.
     n_tasks = task_count(rows.sparkSession, index.n_ratings, 1, RATINGS_PER_TASK)
