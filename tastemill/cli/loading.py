@@ -12,6 +12,7 @@ from tastemill.cli.options import add_command, add_stream
 from tastemill.operators.feed_reports import warehouse_audit
 from tastemill.plans import loads, notifications
 from tastemill.plans.backfill import backfill_ratings
+from tastemill.plans.compaction import ROWS_PER_FILE, compact_ratings
 from tastemill.plans.warehouse_setup import create_warehouse, describe_table
 from tastemill.runtime import small_frame
 from tastemill.sources.archive import read_archive
@@ -40,6 +41,8 @@ def add_commands(commands) -> None:
 
     add_command(commands, backfill).add_argument("folder")
 
+    add_command(commands, compact).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
     add_command(commands, audit)
 
 
@@ -85,6 +88,11 @@ def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return small_frame(warehouse.spark, [(n_appended,)], "n_appended bigint")
 
 
+def compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Merge each month's small appends of ratings into few files. No load or stream may run meanwhile."""
+    return compact_ratings(warehouse, args.rows_per_file)
+
+
 def audit(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Count the stored rows that break a constraint or look odd."""
     return warehouse_audit(warehouse["catalog"].read(), warehouse["ratings"].read())

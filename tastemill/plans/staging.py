@@ -159,7 +159,10 @@ def unseen_lines(table: Table, lines: DataFrame, dates: Sequence[date]) -> DataF
     wanted = {day.isoformat() for day in dates}
     overlapping = [commit for commit in table.current() if wanted.intersection(commit.facts.get("dates", ()))]
     lines = distinct_lines(lines)
-    return lines.join(table.read(overlapping, LINE_LINEAGE), LINE_KEY, "left_anti") if overlapping else lines
+    if not overlapping:
+        return lines
+    held = table.read(overlapping, LINE_LINEAGE).where(F.col("file_date").isin(*dates))
+    return lines.join(held, LINE_KEY, "left_anti")
 
 
 def _write_per_day(table: Table, rows: DataFrame, n_rows: int) -> dict[str, Written]:

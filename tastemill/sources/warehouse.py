@@ -47,6 +47,11 @@ class Commit:
     label: str | None
     facts: dict[str, Any]
 
+    @property
+    def key(self) -> str | int:
+        """What a later commit names in order to take this one's place."""
+        return self.label or self.number
+
 
 class Table:
     """A table's content is its last ``replace`` and every ``append`` since."""
@@ -70,7 +75,9 @@ class Table:
         for commit in self.history():
             if commit.action == "replace":
                 content.clear()
-            content[commit.label or commit.number] = commit
+            for key in commit.facts.get("merges", ()):
+                del content[key]
+            content[commit.key] = commit
         return list(content.values())
 
     def exists(self) -> bool:
@@ -81,6 +88,11 @@ class Table:
         self._require()
         return self._commits[-1].number
 
+    def content_version(self) -> int:
+        """The number of the latest commit that was no :meth:`merge`, and so may have changed the rows."""
+        self._require()
+        return next(commit.number for commit in reversed(self._commits) if "merges" not in commit.facts)
+
     def commit(self, version: int) -> Commit:
         """The commit with this number, which :meth:`read` takes to give an earlier version."""
         return self._all_commits()[version - 1]
@@ -132,6 +144,10 @@ class Table:
         """Add ``rows``. They take the place of an earlier append with the same label, so a retry adds nothing twice."""
         return self._publish("append", rows, label, facts)
 
+    def merge(self, appends: Sequence[Commit], rows: DataFrame, **facts: Any) -> Commit:
+        """Put ``rows`` in the place of the ``appends`` that hold them now. Their labels must not be appended again."""
+        return self.append(rows, merges=[append.key for append in appends], **facts)
+
     def note(self, label: str | None, **facts: Any) -> Commit:
         """Like :meth:`append` for no rows."""
         return self._commit("append", None, None, label, {"n_rows": 0, **facts})

@@ -56,6 +56,13 @@ def test_a_folder_is_loaded_without_repeating_what_was_announced(run, warehouse,
     assert not warehouse["ratings_quarantine"].exists()
 
 
+def test_compaction_leaves_the_same_ratings_in_one_file(run, warehouse):
+    before = rows_of(warehouse["ratings"].read())
+    assert run("compact") == 0
+    assert rows_of(warehouse["ratings"].read()) == before
+    assert len(warehouse["ratings"].read().inputFiles()) == 1
+
+
 def test_a_refused_file_sets_the_exit_status(run, folder, capsys):
     assert run("load", folder / "ratings_2024-06-01.csv") == 1
     assert "does not exist" in capsys.readouterr().err
