@@ -1,7 +1,7 @@
 """The daily CSV drops: how they are named, read and written.
 
 A drop is called ``<stem>_<yyyy-mm-dd>.csv``. It is one file, or a folder of that name holding part files
-that share a header, which is how a drop too large for one task is delivered.
+that share a header. Either way, a large drop is parsed by many tasks.
 """
 
 from __future__ import annotations
@@ -24,13 +24,16 @@ from tastemill.functions.cleaning import whole_number
 from tastemill.operators.ranking import number_within
 from tastemill.runtime import small_frame
 from tastemill.sources.files import Files
+from tastemill.sources.large_csv import cut_at_records
 
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # A field and the comma after it. Possessive quantifiers keep matching linear and off the call stack.
 CSV_FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
 
-# Files with line breaks inside fields cannot be split, so parts are kept small enough for one task each.
+# Spark does not split files with line breaks inside fields. Parts are written small enough for one task each, and
+# a drop that comes as a single larger file is cut into parts before it is parsed.
 RECORDS_PER_PART = 1_000_000
+LARGEST_UNCUT_FILE = 256 << 20
 
 
 class UnusableDrop(ValueError):
@@ -231,29 +234,47 @@ def _scan(spark: SparkSession, feed: Feed, layout: _Layout, paths: list[str]) ->
         text = f"field_{layout.header.index(field.header)}"
         return (F.col(text) if field.data_type == "string" else whole_number(text, field.data_type)).alias(field.column)
 
-    # Without pruning, Spark hands over the text of each record whose number of fields is not that of the header.
-    reader = spark.read.options(header=True, escape='"', columnPruning=False, columnNameOfCorruptRecord="uneven")
-    # Only text can hold line breaks, which stay as they are if the line end is named. Other files can be split.
-    if any(field.data_type == "string" for field in feed.fields):
-        reader = reader.options(multiLine=True, lineSep=layout.line_end)
-    as_text = ", ".join(f"field_{i} string" for i in range(len(layout.header)))
-    records = reader.csv(paths, f"{as_text}, uneven string")
+    records = _records(spark, feed, layout, paths)
     n_fields = F.regexp_count(F.concat(F.btrim("uneven", F.lit("\r\n")), F.lit(",")), F.lit(CSV_FIELD))
     columns = [
-        feed.date_in("_metadata.file_path", part_files=True).alias("file_date"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        feed.date_in("file_path", part_files=True).alias("file_date"),
+        "file_name",
         *map(typed, feed.fields),
         F.coalesce(n_fields > len(layout.header), F.lit(False)).alias("extra_fields"),
     ]
     if LINE_NO.header in layout.header:
         return records.select(*columns, typed(LINE_NO))
 
-    read_order = F.monotonically_increasing_id().alias("read_order")
-    placed = records.select(*columns, "_metadata.file_path", "_metadata.file_block_start", read_order)
-    numbered, _ = number_within(placed, ["file_date"], ["file_path", "file_block_start", "read_order"], "line_no")
+    placed = records.select(*columns, "file_path", "part", F.monotonically_increasing_id().alias("read_order"))
+    numbered, _ = number_within(placed, ["file_date"], ["file_path", "part", "read_order"], "line_no")
     return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 
+def _records(spark: SparkSession, feed: Feed, layout: _Layout, paths: list[str]) -> DataFrame:
+    """The fields of each record as text, its ``file_path`` and ``file_name``, and the ``part`` of the file it is in."""
+    # Without pruning, Spark hands over the text of each record whose number of fields is not that of the header.
+    reader = spark.read.options(header=True, escape='"', columnPruning=False, columnNameOfCorruptRecord="uneven")
+    schema = ", ".join([*(f"field_{i} string" for i in range(len(layout.header))), "uneven string"])
+    large = []
+    # Only text can hold line breaks, which stay as they are if the line end is named. Other files can be split.
+    if any(field.data_type == "string" for field in feed.fields):
+        reader = reader.options(multiLine=True, lineSep=layout.line_end)
+        large = [path for path in paths if Files(spark, path).is_file_over(path, LARGEST_UNCUT_FILE)]
+
+    scans = []
+    for path in large:
+        origin = {"file_path": F.lit(Files(spark, path).absolute(path)), "file_name": F.lit(path.rpartition("/")[2])}
+        scans.append(reader.csv(cut_at_records(spark, path), f"{schema}, part bigint").withColumns(origin))
+    if uncut := [path for path in paths if path not in large]:
+        origin = {
+            "part": F.col("_metadata.file_block_start"),
+            "file_path": F.col("_metadata.file_path"),
+            "file_name": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
+        }
+        scans.append(reader.csv(uncut, schema).withColumns(origin))
+    return reduce(DataFrame.unionByName, scans)
+
+
 def _together(spark: SparkSession, feed: Feed, scans: Sequence[DataFrame]) -> DataFrame:
     schema = StructType.fromDDL(f"file_date date, {feed.line_schema}, extra_fields boolean")
     if not scans:

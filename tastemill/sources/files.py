@@ -30,6 +30,11 @@ class Files:
         """Bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def is_file_over(self, path: str, n_bytes: int) -> bool:
+        """Whether ``path`` is no folder and holds more than ``n_bytes``."""
+        status = self._fs.getFileStatus(self._path(path))
+        return status.isFile() and status.getLen() > n_bytes
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):

@@ -1,9 +1,14 @@
+import csv
+import io
+import random
 from datetime import date
 
 import pytest
 
 from tastemill.sources import drops
 from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES
+from tastemill.sources.files import Files
+from tastemill.sources.large_csv import cut_at_records
 from tastemill.sources.tables import SCHEMAS
 from tests.support import rows_of, write_csv
 
@@ -77,6 +82,29 @@ def test_a_file_split_among_tasks_keeps_its_order(spark, tmp_path):
     assert rows_of(drops.read_drops(session, RATINGS, [path]), "line_no", "user_id") == [(i, i) for i in range(1, 601)]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_parsed_in_parts(spark, tmp_path, monkeypatch, end):
+    # Made up for the test: texts that look like records or field ends, and one that spans several blocks.
+    draw, scraps = random.Random(1), ['"', '""', ",", "\n", "\r\n", '",', ',"', '\n7,x,"y"\n', "word ", "é"]
+    texts = ["".join(draw.choices(scraps, k=draw.randint(1, 12))) for _ in range(400)]
+    texts[100:220], texts[300] = ["no quotes at all"] * 120, "8,x,y\n" * 600
+    body = io.StringIO()
+    csv.writer(body, lineterminator=end).writerows([SYNOPSES.headers, *zip(range(400), reversed(texts), texts)])
+    large = tmp_path / SYNOPSES.file_name(MONDAY)
+    odd = ['400,x,a 5" disk', "", '401,x,"too\nmany",fields', '402,"few\n"'] * 30
+    large.write_bytes(f"\ufeff{body.getvalue()}{end.join(odd)}".encode())
+    paths = [str(large), write_csv(tmp_path / SYNOPSES.file_name(TUESDAY), SYNOPSES.headers, [(1, "x", "small")])]
+    uncut = rows_of(drops.read_drops(spark, SYNOPSES, paths))
+    assert len(uncut) == 491 and [row[4] for row in uncut[:400]] == texts
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    monkeypatch.setattr(drops, "LARGEST_UNCUT_FILE", 1024)
+    assert rows_of(drops.read_drops(session, SYNOPSES, paths)) == uncut
+    parts = cut_at_records(session, str(large))
+    assert len(Files(session, parts).names(parts)) > 15
+
+
 def test_missing_and_unusable_files_are_refused(spark, tmp_path):
     path = tmp_path / CATALOG.file_name(MONDAY)
     with pytest.raises(drops.MissingDrop):
