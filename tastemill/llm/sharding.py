@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.frames import fresh_name
-from tastemill.runtime import store
+from tastemill.runtime import materialize, store
 
 TOLERANCE = 0.001
 PROBES_PER_PASS = 4096
@@ -38,6 +38,10 @@ class Cell(NamedTuple):
     n_rows: int
     n_bytes: int
 
+    def load(self, all_rows: int) -> float:
+        """How many times over the cell holds what one task should number."""
+        return max(self.n_rows / max(all_rows / LEAST_CELLS, ROWS_WORTH_A_CELL), self.n_bytes / MOST_CELL_BYTES)
+
 
 def shard_documents(
     docs: DataFrame, n_shards: int, tolerance: float = TOLERANCE, id_column: str = "doc_id", text_column: str = "text"
@@ -46,13 +50,19 @@ def shard_documents(
 
     A document's size is the UTF-8 bytes of its text plus 1 for a separator, so a null text has size 1. The order is
     that of a hash of the text and then of the id. Copies are therefore neighbours, and are parted only where the
-    tolerance cannot be met otherwise. Repeated rows, and copies whose ids are null, share a shard.
+    tolerance cannot be met otherwise. Repeated rows, and copies whose ids are null, share a shard unless they are
+    too many for one task. Then all rows are first stored with serial numbers, by which these are parted too.
     No document is cut, however long. Other columns are passed through, and an empty table gives no rows.
     """
-    of_text = F.shiftleft(F.shiftright(F.xxhash64(F.coalesce(text_column, F.lit(""))), ID_BITS), ID_BITS)
-    key = of_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(id_column), 64 - ID_BITS))
     sized = docs.withColumn("size", F.coalesce(F.octet_length(text_column), F.lit(0)).cast("bigint") + 1)
-    return histogram_sort(sized, key, F.col("size"), n_shards, tolerance, ties=[id_column])
+    serial, key = fresh_name(sized, "serial"), _document_key(text_column, id_column)
+    cells, splitters = _refine(sized, key, F.col("size"), n_shards, tolerance)
+    n_rows = sum(cell.n_rows for cell in cells)
+    if any(cell.n_rows > 1 and cell.load(n_rows) > 1 for cell in cells):
+        sized = materialize(sized.withColumn(serial, F.monotonically_increasing_id()))
+        key = _document_key(text_column, serial)
+        cells, splitters = _refine(sized, key, F.col("size"), n_shards, tolerance)
+    return _exchange(sized, key, cells, splitters, [id_column]).drop(serial)
 
 
 def histogram_sort(
@@ -64,12 +74,23 @@ def histogram_sort(
     rows of one key lie across it: those stay together, in the order of ``ties``. Null keys come first and null sizes
     are 0. With few rows some shards stay empty. ``rows`` is read twice, so it must give the same keys each time.
     """
-    if n_shards < 1:
-        raise ValueError("there must be at least one shard")
     key = F.coalesce(key.cast("bigint"), F.lit(-(2**63)))
-    sizes = rows.select(key.alias("key"), F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"))
-    cells, splitters = _refine(sizes, n_shards, tolerance)
+    return _exchange(rows, key, *_refine(rows, key, size, n_shards, tolerance), ties)
+
+
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write a new folder with one ``shard=N`` folder of Parquet files per shard. ``slot`` gives the order in it."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
 
+def _document_key(text_column: str, parted_by: str) -> Column:
+    """A hash of the text in the high bits, and one of the column that tells its copies apart in the low bits."""
+    of_text = F.shiftleft(F.shiftright(F.xxhash64(F.coalesce(text_column, F.lit(""))), ID_BITS), ID_BITS)
+    return of_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(parted_by), 64 - ID_BITS))
+
+
+def _exchange(rows: DataFrame, key: Column, cells: list[Cell], splitters: list[int], ties: Sequence[str]) -> DataFrame:
+    """Shuffle the rows by cell, so that many tasks share a shard, and number them from their cell's first slot."""
     shards, first_slots, filled = [bisect_right(splitters, cell.least_key) for cell in cells], [], Counter()
     for shard, cell in zip(shards, cells, strict=True):
         first_slots.append(filled[shard])
@@ -85,25 +106,23 @@ def histogram_sort(
     return rows.withColumn(key_name, key).withColumn(cell_name, cell).withColumns(placement).drop(key_name, cell_name)
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with one ``shard=N`` folder of Parquet files per shard. ``slot`` gives the order in it."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
-
-
-def _refine(sizes: DataFrame, n_shards: int, tolerance: float) -> tuple[list[Cell], list[int]]:
+def _refine(
+    rows: DataFrame, key: Column, size: Column, n_shards: int, tolerance: float
+) -> tuple[list[Cell], list[int]]:
     """The final histogram, and the least key of each shard but the first."""
+    if n_shards < 1:
+        raise ValueError("there must be at least one shard")
+    sizes = rows.select(key.alias("key"), F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"))
     sizes, facts = store(sizes, least=F.min("key"), greatest=F.max("key"), total=F.sum("size"), largest=F.max("size"))
     if not facts["n_rows"]:
         return [Cell(0, 0, 0, 0)], []
     cells = [Cell(facts["least"], facts["greatest"], facts["n_rows"], facts["total"])]
     slack = max(tolerance * facts["total"] / n_shards, facts["largest"] / 2)
-    most_rows = max(facts["n_rows"] / LEAST_CELLS, ROWS_WORTH_A_CELL)
     targets, splitters = [facts["total"] * shard / n_shards for shard in range(1, n_shards)], []
     while True:
         found, missed = _settle(targets, cells, slack)
         splitters, targets = splitters + found, [target for target, _ in missed]
-        excess = {cell: max(cell.n_rows / most_rows, cell.n_bytes / MOST_CELL_BYTES) for cell in cells}
-        parts = {cell: math.ceil(4 * times) for cell, times in excess.items() if times > 1}
+        parts = {cell: math.ceil(4 * load) for cell in cells if (load := cell.load(facts["n_rows"])) > 1}
         for _, cell in missed:
             parts[cell] = parts.get(cell, 0) + max(PROBES_PER_PASS // len(missed), LEAST_PROBES_PER_SPLITTER)
         probes = {probe for cell, n_parts in parts.items() for probe in _probes_in(cell, n_parts)}

@@ -41,6 +41,16 @@ def test_copies_are_neighbours_and_a_huge_group_of_them_is_parted(documents):
     assert len({row.shard for row in placed if row.text == prose(-7, 20)}) >= 5
 
 
+@pytest.mark.parametrize("hot_id", [None, 7], ids=["copies without ids", "one repeated row"])
+def test_a_third_of_the_rows_is_parted_even_if_nothing_tells_them_apart(documents, hot_id):
+    rows = [(i, prose(i, 20)) if i % 3 else (hot_id, prose(-7, 20)) for i in range(3000)]
+    sharded = shard_documents(documents(rows).withColumn("serial", F.lit("my serial")), 16)
+    placed = sharded.collect()
+    assert_balanced(placed, 16, 0.001)
+    assert in_order((row.doc_id, row.text) for row in placed) == in_order(rows)
+    assert {row.serial for row in placed} == {"my serial"} and sharded.columns[-3:] == ["serial", "shard", "slot"]
+
+
 def test_odd_rows_survive_the_round_trip_through_files(spark, documents, tmp_path):
     rows = [*((i, prose(i, 500)) for i in range(60)), *odd_rows()]
     write_shards(shard_documents(documents(rows), 4), str(tmp_path / "shards"))
