@@ -1,4 +1,4 @@
-"""The licences that are known without further input: short texts in full, standard headers, and one-line notices."""
+"""The licences that are known without further input: short texts, digests of long ones, headers and notices."""
 
 from __future__ import annotations
 
@@ -25,12 +25,17 @@ LICENCES = {
     "CC-BY-ND-4.0": ("no derivatives", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("public domain", "CC0", "CC0 1.0 Universal"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, Version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, Version 1.3"),
+    "GPL-1.0": ("copyleft", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPLv3"),
     "ISC": ("permissive",),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "LGPLv3"),
     "MIT": ("permissive",),
+    "MPL-1.1": ("copyleft", "Mozilla Public License, Version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
     "Unlicense": ("public domain",),
     "Zlib": ("permissive",),
@@ -158,6 +163,36 @@ HEADINGS = {
     "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
 }
 
+# The published texts of the long licences, as ``licences.outline`` gives them: the first two canonical words, the
+# canonical length and the digest. One with an appendix on how to apply it is listed in full, then up to and with the
+# line "END OF TERMS AND CONDITIONS", and then without that line.
+LONG_TEXTS = (
+    ("Apache-2.0", "apache license", 9399, "61ec55f353f656f3a61ecdf07744ee08"),
+    ("Apache-2.0", "apache license", 8462, "1f94f3ce75a385fe2ae64566361b6e33"),
+    ("Apache-2.0", "apache license", 8434, "e1dc6f30ef7dcf93e7f0be3d8a23b1de"),
+    ("CC0-1.0", "creative commons", 6347, "8926ee88088c26a13913cb68dbbe37e9"),
+    ("GFDL-1.2", "gnu free", 18305, "1c86d9da030efdede75a06773b8db86b"),
+    ("GFDL-1.3", "gnu free", 20607, "68b47965e8d2abc810dd312e9735fdee"),
+    ("GPL-1.0", "gnu general", 11096, "9962a9084ea3e09b98366c74d4c81e76"),
+    ("GPL-1.0", "gnu general", 8869, "a7cea3510ee32394b33448f4614f717d"),
+    ("GPL-1.0", "gnu general", 8841, "36b451dad95c6d12f5144fdda182d314"),
+    ("GPL-2.0", "gnu general", 16164, "d6c8414c45ea4d71e02b83abb3249265"),
+    ("GPL-2.0", "gnu general", 13669, "d07ee075c41e94aa022e2db9028f9afd"),
+    ("GPL-2.0", "gnu general", 13641, "0702c00fc5690a9c01fd5679346df077"),
+    ("GPL-3.0", "gnu general", 31508, "9efbd3634808f71c37a6fac5a0ea99d2"),
+    ("GPL-3.0", "gnu general", 29204, "a1c95a4e367773690b7a0b7281f23a8c"),
+    ("GPL-3.0", "gnu general", 29176, "1adcbd406d3b445c007c4b40b8541e21"),
+    ("LGPL-2.0", "gnu library", 22540, "13ddba9486651c0dfc48feac2864284e"),
+    ("LGPL-2.0", "gnu library", 20797, "a0525536f4c772ed38209abc5b18ce5e"),
+    ("LGPL-2.0", "gnu library", 20769, "457df108738d94f1744c9b63f7997cc9"),
+    ("LGPL-2.1", "gnu lesser", 23484, "614d5279bc0ac641d77a5046d8f7691c"),
+    ("LGPL-2.1", "gnu lesser", 21742, "c491abeed348561e142dee37089a92c2"),
+    ("LGPL-2.1", "gnu lesser", 21714, "92d068a2ef7fb45bc7730566a74d2a10"),
+    ("LGPL-3.0", "gnu lesser", 6501, "8425b656058d0831d0122462e76c222b"),
+    ("MPL-1.1", "mozilla public", 21280, "dd7837c0c8b79eab0f6f93cdf8aa1aa5"),
+    ("MPL-2.0", "mozilla public", 13636, "f6ef8dcf66aa694be200cff0f423b418"),
+)
+
 
 def built_in_texts() -> Iterator[tuple[str, str, str]]:
     """The licence, category and text of everything above."""

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.columns import recode
 from tastemill.llm.frames import batch_function, text_or_empty
-from tastemill.llm.licence_texts import ALL_RIGHTS_RESERVED, CATEGORIES, LICENCES, built_in_texts
-from tastemill.llm.words import structs
+from tastemill.llm.licence_texts import ALL_RIGHTS_RESERVED, CATEGORIES, LICENCES, LONG_TEXTS, built_in_texts
 from tastemill.runtime import small_frame, store
 
 MOST_BROADCAST_DIGESTS = 200_000
 DIGEST_BYTES = 16
 OPENING_BUCKETS = 1 << 16
+DIGESTED_TYPE = "struct<digest: binary, opening: int, length: int>"
 
 # Words that licences spell in two ways, and the articles, which are left out.
 EQUIVALENT_WORDS = {
@@ -111,15 +111,26 @@ def canonical_lines(text: str) -> list[str]:
     return lines
 
 
+def outline(text: str) -> tuple[str, int, str]:
+    """The first two words, the length and the digest of a text's canonical form. They are all that a scan needs."""
+    whole = _without_holders(_joined(canonical_lines(text)))
+    return _TWO_WORDS.match(whole)[0], len(whole), _digest(whole).hex()
+
+
 def known_licences(spark: SparkSession, folder: str | None = None) -> DataFrame:
-    """The ``(licence, category, text)`` that are built in, and those of a folder of ``<SPDX id>.txt`` files."""
-    known = small_frame(spark, built_in_texts(), "licence string, category string, text string")
+    """The ``(licence, category, text)`` that are built in, and those of a folder of ``<SPDX id>.txt`` files.
+
+    The long built-in licences come ``digested`` already, and have no text.
+    """
+    rows = [(*entry, None) for entry in built_in_texts()]
+    rows += [(licence, LICENCES[licence][0], None, _digested(*outlined)) for licence, *outlined in LONG_TEXTS]
+    known = small_frame(spark, rows, f"licence string, category string, text string, digested {DIGESTED_TYPE}")
     if folder is None:
         return known
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     named = files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("licence"), "value")
     category = recode("licence", {licence: about[0] for licence, about in LICENCES.items()})
-    return known.union(named.select("licence", F.coalesce(category, F.lit("unclassified")), "value"))
+    return known.union(named.select("licence", F.coalesce(category, F.lit("unclassified")), "value", F.lit(None)))
 
 
 def scan_licences(
@@ -138,9 +149,9 @@ def scan_licences(
     spark = docs.sparkSession
     known = known_licences(spark) if known is None else known
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
-    describe = batch_function(spark, _describe_known, "digest binary, opening int, length int")
+    of_text = batch_function(spark, _digest_known, DIGESTED_TYPE)(text_or_empty("text"))
     entries = known.select(
-        describe(text_or_empty("text")).alias("text"),
+        (F.coalesce("digested", of_text) if "digested" in known.columns else of_text).alias("text"),
         "licence",
         F.when(strictness > 0, strictness).otherwise(CATEGORIES.index("unclassified") + 1).alias("strictness"),
     )
@@ -176,13 +187,13 @@ def _digests(spark: SparkSession, text_column: str, outlines: _Outlines) -> Colu
     return batch_function(spark, digests, "array<binary>")(text_or_empty(text_column))
 
 
-def _describe_known(texts: pa.Array) -> pa.Array:
-    wholes = [_without_holders(_joined(canonical_lines(text))) for text in texts.to_pylist()]
-    return structs(
-        digest=pa.array([_digest(whole) if whole else None for whole in wholes], pa.binary()),
-        opening=pa.array([_opening(whole, 0) for whole in wholes], pa.int32()),
-        length=pa.array(map(len, wholes), pa.int32()),
-    )
+def _digest_known(texts: pa.Array) -> pa.Array:
+    digested = pa.struct({"digest": pa.binary(), "opening": pa.int32(), "length": pa.int32()})
+    return pa.array([_digested(*outline(text)) for text in texts.to_pylist()], digested)
+
+
+def _digested(first_words: str, length: int, digest: str) -> tuple[bytes | None, int, int]:
+    return bytes.fromhex(digest) if length else None, _opening(first_words, 0), length
 
 
 def _passage_digests(text: str, outlines: _Outlines) -> list[bytes]:

@@ -1,15 +1,18 @@
 import random
 import textwrap
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from tastemill.llm import licences
-from tastemill.llm.licence_texts import ALL_RIGHTS_RESERVED, MIT, TEXTS
+from tastemill.llm.licence_texts import ALL_RIGHTS_RESERVED, LONG_TEXTS, MIT, TEXTS
 from tests.llm.texts import odd_rows, prose
 from tests.support import rows_of
 
 KNOWN = "licence string, category string, text string"
+# Where Debian and its descendants keep the published texts of the long licences.
+PUBLISHED = Path("/usr/share/common-licenses")
 
 # The holders named below are made up for the test.
 REWRAPPED = textwrap.fill(MIT.upper(), 50).replace("SUBLICENSE", "SUB-LICENCE").replace('"', "“")
@@ -50,6 +53,29 @@ def test_restyled_texts_match_and_altered_ones_do_not(documents, monkeypatch, mo
     assert rows_of(scanned.drop("canonical_digest")) == [(i, *case[1:]) for i, case in enumerate(CASES)]
 
 
+def published_texts():
+    for licence in dict.fromkeys(entry[0] for entry in LONG_TEXTS):
+        name = licence.removesuffix(".0") if "GPL" in licence else licence
+        terms, end, appendix = (PUBLISHED / name).read_text().partition("END OF TERMS AND CONDITIONS")
+        for text in dict.fromkeys([terms + end + appendix, terms + end, terms]):
+            yield licence, text
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system does not carry the published texts")
+def test_long_licences_match_by_their_built_in_digests(documents):
+    published = list(published_texts())
+    assert [(licence, *licences.outline(text)) for licence, text in published] == list(LONG_TEXTS)
+
+    def scanned(change):
+        return licences.scan_licences(documents([(i, change(text)) for i, (_, text) in enumerate(published)]))
+
+    restyled = scanned(lambda text: textwrap.indent(text.upper().replace("LICENSE ", "LICENCE ", 3), "# "))
+    assert rows_of(restyled, "doc_id", "licence") == [(i, licence) for i, (licence, _) in enumerate(published)]
+    assert scanned(lambda text: text.replace(" not ", " ", 1)).where("licence IS NOT NULL").count() == 0
+    quoted = rows_of(scanned(lambda text: f"{prose(8, 30)}\n\n{text}\n\n{prose(9, 30)}"), "doc_id", "licences")
+    assert all(published[i][0] in found for i, found in quoted)
+
+
 def test_a_folder_adds_licences(spark, documents, tmp_path):
     (tmp_path / "Example-1.0.txt").write_text("Copyright <year> <holder>\n\nDo as you like,\nbut share & enjoy.")
     (tmp_path / "GPL-2.0.txt").write_text(prose(3, 500))
