@@ -29,6 +29,8 @@ HASH_SEED = 42
 SHINGLE_WORDS = 4
 RADIUS = 4
 MOST_PER_BUCKET = 8192
+# Buckets are counted in cells, which on average hold this share of what one bucket may.
+USUAL_CELL_LOAD = 0.25
 
 
 def near_duplicate_groups(
@@ -90,11 +92,14 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, most_per_bucket: i
     masked = F.expr("fingerprint & mask")
 
     entries = fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
-    entries = entries.withColumn("bits", masked)
-    sizes = entries.groupBy("bits", "mask").count().where(F.col("count") > most_per_bucket)
+    # Nearly all buckets hold one value, so counting each would shuffle every entry. Cells of many buckets add up
+    # map-side instead. A crowded bucket always crowds its cell, and covering the others there again loses nothing.
+    n_cells = 1 + int(fingerprints.count() / (USUAL_CELL_LOAD * most_per_bucket))
+    entries = entries.withColumn("cell", F.pmod(F.xxhash64(masked), F.lit(n_cells)))
+    sizes = entries.groupBy("cell", "mask").count().where(F.col("count") > most_per_bucket)
     crowded = materialize(sizes.drop("count").join(F.broadcast(finer_masks), "mask"))
     return (
-        lookup(entries, crowded, ["bits", "mask"], "left")
+        lookup(entries, crowded, ["cell", "mask"], "left")
         .selectExpr("fingerprint", "explode(coalesce(finer, array(mask))) AS mask")
         .repartition(masked, "mask")
         .sortWithinPartitions(masked, "mask", "fingerprint")
