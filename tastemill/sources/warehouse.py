@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from threading import RLock
 from typing import Any, NamedTuple
 
@@ -27,6 +27,8 @@ from tastemill.runtime import concurrently, scratch_folder, small_frame, write_m
 from tastemill.sources.files import Files
 
 _DATA = "data/"
+# From this many unread commit files on, one Spark job reads them sooner than one request after the other.
+COMMITS_WORTH_A_JOB = 64
 
 
 class Written(NamedTuple):
@@ -53,6 +55,25 @@ class Commit:
         return self.label or self.number
 
 
+@dataclass
+class _State:
+    """What the commits since a table was last dropped add up to, so that no question has to go through them all."""
+
+    history: list[Commit] = field(default_factory=list)
+    content: dict[str | int, Commit] = field(default_factory=dict)
+    labelled: dict[str | None, Commit] = field(default_factory=dict)
+    facts: dict[str, Any] = field(default_factory=dict)
+
+    def add(self, commit: Commit) -> None:
+        if commit.action == "replace":
+            self.content.clear()
+        for key in commit.facts.get("merges", ()):
+            del self.content[key]
+        self.history.append(commit)
+        self.content[commit.key] = self.labelled[commit.label] = commit
+        self.facts |= {name: value for name, value in commit.facts.items() if value is not None}
+
+
 class Table:
     """A table's content is its last ``replace`` and every ``append`` since."""
 
@@ -61,27 +82,21 @@ class Table:
         self.path = path
         self._files = Files(spark, path)
         self._commits: list[Commit] = []
+        self._state = _State()
         self._lock = RLock()
 
     def history(self) -> list[Commit]:
         """Every commit since the table was last dropped, oldest first."""
-        commits = self._all_commits()
-        last_drop = max((commit.number for commit in commits if commit.action == "drop"), default=0)
-        return commits[last_drop:]
+        with self._lock:
+            return list(self._caught_up().history)
 
     def current(self) -> list[Commit]:
         """The commits that make up the present content."""
-        content: dict[str | int, Commit] = {}
-        for commit in self.history():
-            if commit.action == "replace":
-                content.clear()
-            for key in commit.facts.get("merges", ()):
-                del content[key]
-            content[commit.key] = commit
-        return list(content.values())
+        with self._lock:
+            return list(self._caught_up().content.values())
 
     def exists(self) -> bool:
-        return bool(self.history())
+        return bool(self._caught_up().history)
 
     def version(self) -> int:
         """The number of the latest commit."""
@@ -95,16 +110,16 @@ class Table:
 
     def commit(self, version: int) -> Commit:
         """The commit with this number, which :meth:`read` takes to give an earlier version."""
-        return self._all_commits()[version - 1]
+        self._caught_up()
+        return self._commits[version - 1]
 
     def find(self, label: str) -> Commit | None:
         """The latest commit with this label."""
-        return next((commit for commit in reversed(self.history()) if commit.label == label), None)
+        return self._caught_up().labelled.get(label)
 
     def fact(self, name: str, default: Any = None) -> Any:
         """The value that the latest commit to state this fact gave it."""
-        stated = (commit.facts.get(name) for commit in reversed(self.history()))
-        return next((value for value in stated if value is not None), default)
+        return self._caught_up().facts.get(name, default)
 
     def read(self, commits: Sequence[Commit] | None = None, extra_columns: str | None = None) -> DataFrame:
         """The present content, or the rows of some commits. Later changes do not affect the result.
@@ -194,17 +209,38 @@ class Table:
         self, action: str, folder: str | None, schema: StructType | None, label: str | None, facts: dict
     ) -> Commit:
         with self._lock:
-            commit = Commit(len(self._all_commits()) + 1, action, folder, schema and schema.jsonValue(), label, facts)
+            self._caught_up()
+            commit = Commit(len(self._commits) + 1, action, folder, schema and schema.jsonValue(), label, facts)
             line = json.dumps(asdict(commit), default=str)
             self._files.publish_line(self._commit_path(commit.number), line)
-            self._commits.append(Commit(**json.loads(line)))
+            self._take_in(Commit(**json.loads(line)))
             return self._commits[-1]
 
-    def _all_commits(self) -> list[Commit]:
+    def _caught_up(self) -> _State:
+        """The state after the commits that have appeared since the last look."""
         with self._lock:
-            while self._files.exists(path := self._commit_path(len(self._commits) + 1)):
-                self._commits.append(Commit(**json.loads(self._files.first_line(path))))
-            return list(self._commits)
+            read_ahead: dict[int, Commit] = {}
+            while (number := len(self._commits) + 1) in read_ahead or self._files.exists(self._commit_path(number)):
+                if number not in read_ahead:
+                    read_ahead = self._commits_from(number)
+                self._take_in(read_ahead[number])
+            return self._state
+
+    def _commits_from(self, number: int) -> dict[int, Commit]:
+        """By number, this commit and, if there are many, all later ones."""
+        if self._files.exists(self._commit_path(number + COMMITS_WORTH_A_JOB)):
+            files = self.spark.read.text(f"{self.path}/commits")
+            lines = [row.value for row in files.where(f"int(get_json_object(value, '$.number')) >= {number}").collect()]
+        else:
+            lines = [self._files.first_line(self._commit_path(number))]
+        return {fields["number"]: Commit(**fields) for fields in map(json.loads, lines)}
+
+    def _take_in(self, commit: Commit) -> None:
+        if commit.action == "drop":
+            self._state = _State()
+        else:
+            self._state.add(commit)
+        self._commits.append(commit)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:08d}.json"

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.sources.warehouse import Warehouse
+from tastemill.sources.files import Files
+from tastemill.sources.warehouse import COMMITS_WORTH_A_JOB, Warehouse
 from tests.support import rows_of, stopped_at
 
 
@@ -71,3 +72,17 @@ def test_other_readers_and_a_copy_elsewhere_see_the_same_tables(spark, warehouse
     assert rows_of(other.sql("SELECT x FROM a JOIN b USING (x)")) == [(2,)]
     copy = Warehouse(spark, str(shutil.copytree(warehouse.location, tmp_path / "copy")))
     assert all("/copy/" in path for path in copy["a"].read().inputFiles())
+
+
+def test_a_long_history_is_caught_up_with_in_one_job(spark, warehouse, monkeypatch):
+    table, reader = warehouse["long"].create_if_absent("n int"), Warehouse(spark, warehouse.location)["long"]
+    table.note("forgotten", colour="red")
+    assert reader.fact("colour") == "red"
+    table.create("n int")
+    for batch in range(COMMITS_WORTH_A_JOB + 1):
+        table.note(f"batch {batch % 50}", last_batch=batch)
+
+    monkeypatch.delattr(Files, "first_line")
+    assert reader.history() == table.history() and reader.current() == table.current()
+    assert (reader.fact("last_batch"), reader.find("batch 3").facts["last_batch"]) == (COMMITS_WORTH_A_JOB, 53)
+    assert reader.find("forgotten") is None and reader.fact("colour") is None
