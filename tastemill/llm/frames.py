@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,12 @@ def text_or_empty(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and no other letter. Plain ASCII takes the faster built-in."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """A key that tells documents apart even where ids are null or repeated. It sorts by id, null ids last."""
     return F.struct(
@@ -69,10 +76,17 @@ def batch_function(
     return batch_stream_function(spark, lambda batches: map(compute, batches), result_type)
 
 
-def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Turn each Arrow batch of ``rows`` into any number of other rows."""
+def map_batch_streams(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """Turn each task's stream of Arrow batches into a stream of other rows."""
     _bound_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(compute, batches), schema)
+    return rows.mapInArrow(compute, schema)
+
+
+def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """The same for a ``compute`` that turns one batch into one other."""
+    return map_batch_streams(rows, lambda batches: map(compute, batches), schema)
 
 
 def _bound_batches(spark: SparkSession) -> None:
