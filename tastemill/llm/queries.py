@@ -17,9 +17,14 @@ from tastemill.llm.simhash import near_duplicate_groups
 from tastemill.llm.tables import TOKENIZER_FILE, held_out, read_table, training_labels
 from tastemill.llm.tokens import tokenizer_file
 from tastemill.llm.toxicity import fit_toxicity, score_toxicity
+from tastemill.llm.url_filter import judge_urls, url_rules
 
 N_SHARDS = 16
 
+# The crawl policy: each rule is a host and the beginning of a path.
+ALLOWED_URLS = ["com/", "www.example.com/en/"]
+BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
+
 
 def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id that it reaches in steps of at most 4 bits."""
@@ -91,3 +96,8 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document has and loses to line deduplication, and a digest of the text that stays."""
     kept = dedup_lines(read_table(spark, sf_dir, "documents"))
     return kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
+
+
+def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the longest rule that fits, or else by models of what the rules decided."""
+    return judge_urls(read_table(spark, sf_dir, "pages"), url_rules(spark, ALLOWED_URLS, BLOCKED_URLS))

@@ -45,3 +45,20 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN repeats USING (doc_id)
 """
+
+# What the crawl policy's rules alone say of each page.
+RULED_URLS = """
+WITH rules(rule_host, rule_path, verdict) AS (
+    VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+        ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+), parsed AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, translate(
+        regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+    arg_max(verdict, length(rule_host || rule_path)) AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY ALL
+"""
