@@ -13,12 +13,16 @@ from tastemill.llm import (
     html_extraction,
     licences,
     line_dedup,
+    manifest,
     packing,
     quality_classifier,
     quality_rules,
     sharding,
     simhash,
+    spelling,
     toxicity,
+    url_filter,
+    url_model,
 )
 from tastemill.runtime import get_session, scratch_scope
 
@@ -29,10 +33,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = args.run((spark or get_session()).read.parquet(args.input), args)
         if args.run is shard:
             sharding.write_shards(result, args.output)
+        elif args.run is seal:
+            result.write(args.output)
         else:
             result.write.parquet(args.output)
 
 
+def drop_blocked(pages: DataFrame, args: Namespace) -> DataFrame:
+    """Keep the pages whose URL the rules allow, or else the character models."""
+    spark = pages.sparkSession
+    rules = spark.read.parquet(args.rules) if args.rules else url_filter.url_rules(spark)
+    model = url_model.fit_url_model(spark.read.parquet(args.examples)) if args.examples else None
+    return url_filter.drop_blocked(pages, rules, model, args.threshold, args.url)
+
+
 def extract(pages: DataFrame, args: Namespace) -> DataFrame:
     """Replace the html of each page by its main text."""
     weights = html_extraction.fit_token_weights(pages, args.label_column)
@@ -89,6 +103,22 @@ def shard(docs: DataFrame, args: Namespace) -> DataFrame:
     return sharding.shard_documents(docs, args.shards, **_columns(args))
 
 
+def group_spellings(docs: DataFrame, args: Namespace) -> DataFrame:
+    """List the words, each with the more frequent spelling that is one edit away."""
+    occurrences = spelling.word_occurrences(docs, args.letters, args.least_length, **_columns(args))
+    return spelling.group_variants(spelling.count_words(occurrences, args.least_length, args.least_count))
+
+
+def seal(docs: DataFrame, args: Namespace) -> manifest.Manifest:
+    """Write a Merkle manifest, whose root commits to every row."""
+    return manifest.build_manifest(docs, manifest.TreeShape(args.fields or docs.columns, args.id, args.group))
+
+
+def verify(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Report whether each row is as a manifest recorded it, with its proof."""
+    return manifest.verify_documents(docs, manifest.Manifest.read(docs.sparkSession, args.manifest))
+
+
 def _columns(args: Namespace) -> dict[str, str]:
     return {"id_column": args.id, "text_column": args.text}
 
@@ -97,7 +127,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="python -m tastemill.llm", description="Prepare a text corpus for training.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
-    def command(run: Callable[[DataFrame, Namespace], DataFrame]) -> ArgumentParser:
+    def command(run: Callable[[DataFrame, Namespace], DataFrame | manifest.Manifest]) -> ArgumentParser:
         own = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         own.add_argument("input", help="a Parquet table")
         own.add_argument("output", help="a folder that does not exist yet")
@@ -106,6 +136,12 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own
 
+    own = command(drop_blocked)
+    own.add_argument("--url", default="url", metavar="COLUMN")
+    own.add_argument("--rules", metavar="PARQUET", help="a rule such as example.org/ads/, and its verdict")
+    own.add_argument("--examples", metavar="PARQUET", help="url and rejected; by default the URLs that rules decide")
+    own.add_argument("--threshold", type=float, default=url_filter.THRESHOLD)
+
     command(extract).add_argument("--label-column", metavar="COLUMN", help="the known main text of some pages")
     command(judge_quality).add_argument("--language", default="lang", metavar="COLUMN")
 
@@ -134,4 +170,15 @@ def _parser() -> ArgumentParser:
     own.add_argument("--end-id", type=int, default=0, help="the token that ends each document")
 
     command(shard).add_argument("--shards", type=int, required=True)
+
+    own = command(group_spellings)
+    own.add_argument("--letters", default=spelling.LETTERS, metavar="CLASS", help="a character class, as a pattern")
+    own.add_argument("--least-length", type=int, default=spelling.LEAST_LENGTH)
+    own.add_argument("--least-count", type=int, default=spelling.LEAST_COUNT)
+
+    own = command(seal)
+    own.add_argument("--group", default="lang", metavar="COLUMN", help="each of its values gets a subroot")
+    own.add_argument("--fields", nargs="+", metavar="COLUMN", help="what a leaf covers; by default every column")
+
+    command(verify).add_argument("--manifest", required=True, metavar="FOLDER")
     return parser
