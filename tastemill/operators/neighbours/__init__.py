@@ -12,6 +12,7 @@ every title, so the exact search divides the work in three instead:
 * A subject that reaches too many ratings for any block is *wide*. Its sums are taken by salted joins and
   aggregation, with the same result. See :mod:`.by_joins`.
 
-:mod:`.search` puts the three together, :mod:`.model` is the recommender, and :mod:`.approximate` finds a few good
-neighbours for everyone at a cost that grows only with the number of ratings.
+:mod:`.search` puts the three together. :mod:`.model` is the recommender, and :mod:`.candidates` tells it which titles
+are worth estimating. :mod:`.approximate` finds a few good neighbours for everyone at a cost that grows only with the
+number of ratings.
 """

@@ -53,7 +53,7 @@ def _candidates(index: NeighbourIndex, questions: DataFrame, k: int, measures: S
     asked, is_open = questions.select("subject", "via", "degree").distinct(), f"(via IS NULL OR {index.via_is_hub})"
     asked = isolated_lookup(asked, askers.select("subject", *index.hub_columns), "subject")
     own = lookup(index.ratings.where(f"NOT {index.via_is_hub}"), askers, "subject", "left_semi")
-    met = materialize(shared_sums(_with_raters(index, own, index.laned_ratings()), measures))
+    met = materialize(shared_sums(with_raters(index, own, index.laned_ratings()), measures))
 
     open_questions, at_large = asked.where(is_open).drop("degree"), met.select(*PAIR)
     if index.hubs:
@@ -61,7 +61,7 @@ def _candidates(index: NeighbourIndex, questions: DataFrame, k: int, measures: S
         at_large = at_large.union(_first_members(index, on_hubs, met, k)).distinct()
     traits, closed_questions = ["mean", *index.hub_columns], asked.where(f"NOT {is_open}")
     described = lookup(at_large, index.subjects.selectExpr(*_as_neighbour(traits)), "neighbour")
-    listed = _with_raters(index, closed_questions, index.raters(closed_questions), traits)
+    listed = with_raters(index, closed_questions, index.raters(closed_questions), traits)
     listed = listed.unionByName(lookup(described, open_questions, "subject"), allowMissingColumns=True)
 
     rows = lookup(listed.where("subject != neighbour"), met, PAIR, "left")
@@ -91,7 +91,7 @@ def _as_neighbour(columns: Sequence[str]) -> list[str]:
     return ["subject AS neighbour", *(f"{name} AS their_{name}" for name in columns)]
 
 
-def _with_raters(index: NeighbourIndex, rows: DataFrame, raters: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
+def with_raters(index: NeighbourIndex, rows: DataFrame, raters: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
     """Repeat rows that name a ``via`` other than a hub, and its ``degree``, for each of its raters, lane by lane."""
     raters = raters.selectExpr("via", "lane", *_as_neighbour(["rating", *traits]))
     laned = index.with_lanes(rows).withColumn("lane", every_lane(F.col("lanes")))

@@ -7,9 +7,11 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame
 
 from tastemill.operators.lists import Asks
+from tastemill.operators.neighbours.candidates import PostingLists
 from tastemill.operators.neighbours.index import NeighbourIndex
 from tastemill.operators.neighbours.search import neighbour_estimates
 from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE
+from tastemill.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -41,17 +43,20 @@ class NeighbourModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """``(user_id, anime_id, rating, estimate, n_neighbours, was_impossible)`` for each pair of a stored table."""
-        return self._estimates(pairs, generated=False)
+        k, measure, _, min_k, scale = astuple(self.settings)
+        return neighbour_estimates(self.index, pairs, [k], [measure], scale, [min_k]).drop("measure", "k", "min_k")
 
     def recommend(self, asks: Asks, titles: DataFrame, seen: DataFrame) -> DataFrame:
         """``(list_id, user_id, place, anime_id, rating)``: the best of ``titles`` that the user has not ``seen``.
 
-        Every such title is estimated, so this serves requests and not all users. Unknown users get no list.
+        A shortlist gives provisional lists, and then only the titles that could still enter them are estimated. The
+        result is that of estimating every title. Unknown users get no list, and unknown titles are in none.
         """
-        estimates = self._estimates(asks.unseen(titles.select("anime_id"), seen), generated=True)
-        return asks.best(estimates.where("NOT was_impossible").join(asks.rows, "user_id"))
 
-    def _estimates(self, pairs: DataFrame, generated: bool) -> DataFrame:
-        k, measure, _, min_k, scale = astuple(self.settings)
-        estimates = neighbour_estimates(self.index, pairs, [k], [measure], scale, [min_k], generated)
-        return estimates.drop("measure", "k", "min_k")
+        def best(estimates: DataFrame) -> DataFrame:
+            return asks.best(estimates.join(asks.rows, "user_id"))
+
+        lists = PostingLists.of(self.index, asks, titles, seen)
+        first = materialize(self.predict(materialize(lists.shortlist())))
+        others = lists.contenders(best(first), self.settings.scale).join(first, PAIR_KEY, "left_anti")
+        return best(first.union(self.predict(materialize(others))))

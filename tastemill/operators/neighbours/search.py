@@ -42,7 +42,6 @@ def neighbour_estimates(
     measures: Sequence[str] = ("msd",),
     scale: tuple[float, float] = RATING_SCALE,
     min_ks: Sequence[int] = (1,),
-    generated: bool = False,
 ) -> DataFrame:
     """Estimate each ``(user_id, anime_id[, rating])`` once per ``measure``, ``k`` and ``min_k``, from one ranking.
 
@@ -50,8 +49,7 @@ def neighbour_estimates(
     who rated the via, or just the mean with fewer than ``min_k`` of positive similarity. If the user or title
     is unknown, it is the mean of all ratings and ``was_impossible``.
 
-    The targets are read several times, so pass a stored table. Targets that are ``generated`` from a far smaller
-    table are instead made anew each time, and are never written.
+    The targets are read several times, so pass a stored table.
     """
     check_measures(measures)
     ks = sorted(set(ks))
@@ -61,7 +59,7 @@ def neighbour_estimates(
     )
     plan = BlockPlan.of(index, lookup(asked.dropna(subset=["subject", "via"]), index.vias, "via", "left"), ks[-1])
     task = partial(in_task.offsets, hubs=list(index.hubs), ks=ks, measures=measures)
-    found = plan.run(task, in_task.OFFSETS_SCHEMA, store_asks=not generated)
+    found = plan.run(task, in_task.OFFSETS_SCHEMA)
     if not plan.all_fit:
         found = found.unionByName(by_joins.offsets(index, plan.wide_questions(), ks, measures))
 

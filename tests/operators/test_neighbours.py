@@ -1,4 +1,6 @@
 import random
+from decimal import Decimal
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +8,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tastemill.operators.lists import Asks
-from tastemill.operators.neighbours import by_joins, in_task
+from tastemill.operators.neighbours import by_joins, candidates, in_task
 from tastemill.operators.neighbours.approximate import close_neighbours
 from tastemill.operators.neighbours.blocks import BlockPlan
 from tastemill.operators.neighbours.index import NeighbourIndex, SearchLimits
@@ -18,6 +20,7 @@ from tests.by_hand import Neighbours
 from tests.support import close_to, rows_of
 
 PAIRS = "user_id bigint, anime_id bigint, rating double"
+ASKS = "list_id bigint, user_id bigint, n int, threshold double"
 HUBS = (0, 2**40)
 HEAVY_USER, LONER = -1, 5000
 
@@ -96,6 +99,56 @@ def test_lists_with_six_hot_titles_and_a_very_heavy_user_equal_brute_force(spark
     assert found == [(*pair, pytest.approx(by_hand.estimate(*pair, "msd", 3)[0], abs=0.00501)) for pair in unseen]
 
 
+@pytest.mark.parametrize(
+    ("settings", "limits"),
+    [
+        (NeighbourSettings(k=3), "one block without hubs"),
+        (NeighbourSettings(k=3, min_k=2, measure="cosine"), "hubs and salted lanes"),
+        (NeighbourSettings(k=3, user_based=False), "a hub cut by class"),
+    ],
+    ids=["single lists", "merged lists", "between titles"],
+)
+def test_pruned_lists_equal_those_from_estimating_every_title(spark, frame, ratings, monkeypatch, settings, limits):
+    monkeypatch.setattr(candidates, "ENTRIES_PER_SEGMENT", 5)
+    monkeypatch.setattr(candidates, "SHORTLIST_PER_PLACE", 1)
+    # One user gives only tens, and another's only neighbour dislikes the titles with the lowest ids.
+    given = [*ratings, (6000, 0, 10.0), (6001, 998, 8.0), (6002, 998, 10.0), *((6002, t, 1.0) for t in range(1, 15))]
+    users = [HEAVY_USER, LONER, 12345, 6000, 6001, *range(30)]
+    wishes = [(1, 6.0), (4, 1.0), (3, 9.5), (7, 6.0)]
+    asks = [(i, user, *wishes[i % 4]) for i, user in enumerate(users * 2)] + [(100, 40, 500, 7.0)]
+    offered = [title for title in (*range(1000), HUBS[1]) if title % 7 != 3]
+
+    by_hand, expected = Neighbours([row if settings.user_based else (row[1], row[0], row[2]) for row in given]), []
+    by_hand.nearest = cache(by_hand.nearest)
+    for list_id, user, n, threshold in asks:
+        passing = []
+        for title in set(offered) - {row[1] for row in given if row[0] == user}:
+            subject, via = (user, title) if settings.user_based else (title, user)
+            estimate, n_found, impossible = by_hand.estimate(subject, via, settings.measure, settings.k)
+            if not impossible:
+                estimate = round(estimate if n_found >= settings.min_k else min(max(by_hand.means[subject], 1), 10), 9)
+                passing += [(-float(round(Decimal(str(estimate)), 2)), title)] * (estimate >= threshold)
+        expected += [(list_id, user, place, t, -rating) for place, (rating, t) in enumerate(sorted(passing)[:n], 1)]
+
+    pairs = materialize(frame(given, PAIRS))
+    model = NeighbourModel(settings, NeighbourIndex.build(pairs, settings.user_based, LIMITS[limits]), pairs)
+    titles = frame([(title,) for title in offered], "anime_id bigint")
+    assert rows_of(model.recommend(Asks(frame(asks, ASKS), 500), titles, pairs)) == expected
+
+
+def test_candidates_do_not_grow_with_titles_that_no_neighbour_rated(spark, frame, pairs):
+    def n_candidates(n_far_titles: int) -> int:
+        far = spark.range(10_000, 10_000 + n_far_titles).selectExpr("id", "id AS anime_id", "10D")
+        given = materialize(pairs.union(far))
+        index = NeighbourIndex.build(given, limits=SearchLimits(hub_pairs_per_rating=1))
+        asks = Asks.counted(frame([(user, user, 3, 1.0) for user in (LONER, *range(20))], ASKS))
+        titles = given.select("anime_id").distinct()
+        final = materialize(NeighbourModel(NeighbourSettings(), index, given).recommend(asks, titles, given))
+        return candidates.PostingLists.of(index, asks, titles, given).contenders(final, (1, 10)).count()
+
+    assert n_candidates(3000) == n_candidates(1000) < 21 * 120 / 2
+
+
 def test_a_wide_subject_meets_only_the_first_raters_of_a_hub(frame, pairs):
     index = NeighbourIndex.build(pairs, limits=LIMITS["a hub cut by class"])
     only_the_hub = index.subjects.where("n_rated = 1 AND hub_0 IS NOT NULL").first().subject
