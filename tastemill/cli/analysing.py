@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame
 
 from tastemill.cli.options import add_command, add_seed, add_stop_words, add_stream, stop_words
+from tastemill.operators.collocations import words_and_phrases
 from tastemill.operators.corpus import SYNOPSIS_STOP_WORDS, word_frequencies
 from tastemill.operators.features import coded, with_codes
 from tastemill.operators.kmeans.fitting import elbow_scores
@@ -33,6 +34,7 @@ def add_commands(commands) -> None:
     parser = add_command(commands, words)
     _add_texts(parser)
     parser.add_argument("--max-words", type=int, default=5000)
+    parser.add_argument("--phrases", action="store_true", help="rank two-word phrases among the words")
 
     parser = add_command(commands, topics)
     _add_texts(parser)
@@ -83,8 +85,8 @@ def profile(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def words(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Publish the most frequent words of a text column, weighted for a word cloud."""
-    texts = warehouse.sql(args.select)
-    frequencies = word_frequencies(texts, stop_words(warehouse.spark, args), args.column, args.max_words)
+    texts, count = warehouse.sql(args.select), words_and_phrases if args.phrases else word_frequencies
+    frequencies = count(texts, stop_words(warehouse.spark, args), args.column, args.max_words)
     return warehouse.publish(f"{args.column}_words", frequencies).orderBy("place")
 
 

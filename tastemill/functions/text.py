@@ -49,3 +49,16 @@ def is_token(run: Column) -> Column:
 def cloud_words(text: Column) -> Column:
     """Lower-cased words as a word cloud sees them: accents, digits and inner apostrophes stay."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_][\p{L}\p{N}_']*"), 0)
+
+
+def without_possessive(word: Column) -> Column:
+    return F.when(word.endswith("'s"), F.left(word, F.length(word) - 2)).otherwise(word)
+
+
+def is_number(word: Column) -> Column:
+    return word.rlike(r"\A\p{N}+\z")
+
+
+def singular_stem(term: Column) -> Column:
+    """The term without a final s, unless that is the second of two."""
+    return F.when(term.endswith("s") & ~term.endswith("ss"), F.left(term, F.length(term) - 1)).otherwise(term)

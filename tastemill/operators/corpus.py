@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.columns import computed_once
-from tastemill.functions.text import cloud_words, is_token, letter_runs
+from tastemill.functions.text import cloud_words, is_number, is_token, letter_runs, singular_stem, without_possessive
 from tastemill.operators.ranking import number_rows, top_k
 from tastemill.operators.skew import isolated_lookup
 from tastemill.runtime import small_frame, store
@@ -105,11 +105,18 @@ def word_frequencies(
     """
     written = texts.select(F.explode(cloud_words(F.col(text_column))).alias("word")).groupBy("word").count()
     # Keeps the tests below from being pushed under the count, where they would run for every occurrence.
-    words = written.withColumn("word", computed_once(F.regexp_replace("word", r"'s\z", "")))
-    kept = words.where(~F.col("word").rlike(r"\A\p{N}+\z")).join(stop_words, "word", "left_anti")
-    # A stem has at most two words, of which the singular sorts first.
-    merged = kept.groupBy(F.regexp_replace("word", r"(?<!s)s\z", "")).agg(
-        F.min("word").alias("term"), F.sum("count").alias("n")
-    )
-    top = top_k(merged.select("term", "n"), [], [F.desc("n"), "term"], max_words)
-    return top.select("term", "place", "n", (F.col("n") / F.max("n").over(Window.partitionBy())).alias("weight"))
+    words = written.withColumn("word", computed_once(without_possessive(F.col("word"))))
+    kept = words.where(~is_number(F.col("word"))).join(stop_words, "word", "left_anti")
+    return weighted_for_cloud(merge_plurals(kept), max_words).select("term", "place", "n", "weight")
+
+
+def merge_plurals(counted: DataFrame) -> DataFrame:
+    """``(stem, term, n)`` from ``(word, count)``. A stem has at most two words, and the singular names it."""
+    by_stem = counted.groupBy(singular_stem(F.col("word")).alias("stem"))
+    return by_stem.agg(F.min("word").alias("term"), F.sum("count").alias("n"))
+
+
+def weighted_for_cloud(terms: DataFrame, max_terms: int) -> DataFrame:
+    """The most frequent rows of ``(term, n)``, with their ``place`` and their ``weight`` relative to the first."""
+    top = top_k(terms, [], [F.desc("n"), "term"], max_terms)
+    return top.withColumn("weight", F.col("n") / F.max("n").over(Window.partitionBy()))

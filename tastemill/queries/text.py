@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators import corpus
+from tastemill.operators import collocations, corpus
 from tastemill.operators.topic_reports import TopicTerms
 from tastemill.operators.topics import fit_topics
 from tastemill.plans.topics import build_topics, weigh_new_titles
@@ -21,6 +21,12 @@ def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.word_frequencies(titles, tokenizer.stop_words)
 
 
+def word_cloud_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with two-word phrases ranked among the words, each with its collocation score."""
+    titles, tokenizer = stored_synopses(spark, folder)
+    return collocations.words_and_phrases(titles, tokenizer.stop_words)
+
+
 def synopsis_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each title's synopsis as the cleaned list of tokens that the topic model trains on."""
     titles, tokenizer = stored_synopses(spark, folder)

@@ -40,3 +40,38 @@ WITH words AS (
 SELECT term, (row_number() OVER (ORDER BY n DESC, term))::INT AS place, n, n / max(n) OVER () AS weight
 FROM merged QUALIFY place <= 5000
 """
+
+WORDS_AND_PHRASES = r"""
+WITH written AS (
+    SELECT anime_id, generate_subscripts(words, 1) AS position, regexp_replace(unnest(words), '''s$', '') AS word
+    FROM (SELECT *, regexp_extract_all(lower(synopsis), '[\p{L}\p{N}_][\p{L}\p{N}_'']*') AS words FROM stored_catalog)
+), adjacent AS (
+    SELECT word, lead(word) OVER (PARTITION BY anime_id ORDER BY position) AS next
+    FROM written WHERE NOT regexp_full_match(word, '\p{N}+') QUALIFY word NOT IN (FROM stop_words)
+), counts AS (
+    SELECT word, count(*) AS n FROM adjacent GROUP BY 1
+    UNION ALL SELECT word || ' ' || next, count(*) FROM adjacent
+    WHERE next IS NOT NULL AND next NOT IN (FROM stop_words) GROUP BY 1
+), named AS (
+    SELECT c.word, coalesce(singular.word, c.word) AS term, (sum(c.n) OVER (PARTITION BY term))::BIGINT AS n
+    FROM counts c LEFT JOIN counts singular ON singular.word || 's' = c.word AND NOT ends_with(singular.word, 's')
+), tables AS (
+    SELECT p.term, x.term AS first, y.term AS second, p.n AS c, x.n AS a, y.n AS b, (SELECT count(*) FROM adjacent) t
+    FROM named p JOIN named x ON x.word = split_part(p.term, ' ', 1) JOIN named y ON y.word = split_part(p.term, ' ', 2)
+    WHERE p.word = p.term
+), phrases AS (
+    SELECT *, 2 * list_sum([
+        o[1] * ln(o[1] / (o[2]::DOUBLE * o[3] / t))
+        FOR o IN [[c, a, b], [a - c, a, t - b], [b - c, t - a, b], [t - a - b + c, t - a, t - b]] IF o[1] > 0
+    ]) AS score
+    FROM (FROM tables WHERE t NOT IN (a, b)) WHERE score > 30
+), terms AS (
+    SELECT term, sum(n)::BIGINT AS n, max(score) AS score FROM (
+        SELECT term, c AS n, score FROM phrases
+        UNION ALL SELECT unnest([first, second]), -c, NULL FROM phrases
+        UNION ALL SELECT term, n, NULL FROM named WHERE word = term AND NOT contains(term, ' ')
+    ) GROUP BY term
+)
+SELECT term, (row_number() OVER (ORDER BY n DESC, term))::INT AS place, n, n / max(n) OVER () AS weight, score
+FROM terms WHERE n > 0 QUALIFY place <= 5000
+"""
