@@ -3,5 +3,6 @@
 Choosing k means hundreds of fits: every k, every fold, several starts. Fitted one by one with MLlib, each would
 scan the data dozens of times, and none could begin at given centroids. In :mod:`.fitting`, one Spark pass moves all
 models a step: tasks add up their rows per model and centroid (:mod:`.in_task`), and only those sums are gathered.
-:mod:`.centroids` assigns rows to clusters with a plain column expression.
+:mod:`.cells` gives the starts and spares a pass most of its distances. :mod:`.centroids` assigns rows to clusters
+with a plain column expression.
 """
