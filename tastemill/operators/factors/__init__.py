@@ -1,6 +1,6 @@
 """Biased matrix factorisation: estimate = mean + user bias + title bias + user factors . title factors.
 
-:mod:`.biases` fits the biases by aggregation, and :mod:`.residuals` has MLlib's alternating least squares factorise
-what they leave over. :mod:`.model` is the recommender. :mod:`.search` and :mod:`.in_task` find every user's best
-titles without scoring all pairs.
+:mod:`.least_squares` learns biases and factors together, and :mod:`.biases` fits biases alone, as a yardstick.
+:mod:`.model` is the recommender. :mod:`.search` and :mod:`.in_task` find every user's best titles without scoring all
+pairs.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import clip
 from tastemill.operators.factors.in_task import Scoring
-from tastemill.operators.factors.residuals import KIND_KEYS, Residuals
+from tastemill.operators.factors.least_squares import KIND_KEYS, RatingBlocks
 from tastemill.operators.factors.search import best_unseen
 from tastemill.operators.lists import Asks
 from tastemill.operators.ratings import RATING_SCALE
@@ -32,13 +32,13 @@ class FactorSettings:
     scale: tuple[float, float] = RATING_SCALE
 
     def fit(self, ratings: DataFrame) -> FactorModel:
-        """Train on ``(user_id, anime_id, rating)``. It is read several times, so pass a stored table."""
-        return self.fit_residuals(Residuals.of(ratings, self.regularisation))
+        """Train on ``(user_id, anime_id, rating)``."""
+        return self.fit_blocks(RatingBlocks.of(ratings, self.n_factors))
 
-    def fit_residuals(self, residuals: Residuals) -> FactorModel:
-        """:meth:`fit` where the biases for this regularisation have been taken out already."""
-        parameters = residuals.factorise(self.n_factors, self.n_iterations, self.seed)
-        return FactorModel(self, residuals.global_mean, materialize(parameters))
+    def fit_blocks(self, blocks: RatingBlocks) -> FactorModel:
+        """:meth:`fit` on ratings that have been laid out already."""
+        parameters = blocks.factorise(self.n_factors, self.regularisation, self.n_iterations, self.seed)
+        return FactorModel(self, blocks.global_mean, materialize(parameters))
 
 
 @dataclass(frozen=True)

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import nine_decimals, root_mean_square
+from tastemill.operators.factors.least_squares import RatingBlocks
 from tastemill.operators.factors.model import FactorModel, FactorSettings
-from tastemill.operators.factors.residuals import Residuals
 from tastemill.operators.neighbours.index import NeighbourIndex
 from tastemill.operators.neighbours.model import NeighbourModel, NeighbourSettings
 from tastemill.operators.neighbours.search import neighbour_estimates
@@ -82,7 +82,7 @@ def grid_scores(folded: DataFrame, n_folds: int, grid: Grid) -> DataFrame:
     """Scores per numbered ``candidate``, beside its values of the grid's parameters.
 
     Candidates share what work they can, and the times recorded for it. One neighbour search serves every ``k``,
-    ``min_k`` and measure, and one set of biases serves all factor models of the same regularisation.
+    ``min_k`` and measure, and one layout of the ratings serves all factor models of the same regularisation.
     """
     by_neighbours = isinstance(grid.base, NeighbourSettings)
     sharing = attrgetter("user_based", "scale") if by_neighbours else attrgetter("regularisation")
@@ -149,11 +149,11 @@ def _score_neighbours(train: DataFrame, test: DataFrame, group: Mapping[int, Nei
 
 
 def _score_factors(train: DataFrame, test: DataFrame, group: Mapping[int, FactorSettings]) -> dict[int, tuple]:
-    residuals, bias_seconds = _timed(lambda: Residuals.of(train, next(iter(group.values())).regularisation))
+    blocks, layout_seconds = _timed(lambda: RatingBlocks.of(train, max(given.n_factors for given in group.values())))
 
     def score(settings: FactorSettings) -> tuple:
-        *scores, fit_seconds, test_seconds = _fit_and_score(lambda: settings.fit_residuals(residuals), test)
-        return *scores, bias_seconds + fit_seconds, test_seconds
+        *scores, fit_seconds, test_seconds = _fit_and_score(lambda: settings.fit_blocks(blocks), test)
+        return *scores, layout_seconds + fit_seconds, test_seconds
 
     return {number: score(settings) for number, settings in group.items()}
 
