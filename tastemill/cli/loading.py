@@ -13,6 +13,7 @@ from tastemill.operators.feed_reports import warehouse_audit
 from tastemill.plans import loads, notifications
 from tastemill.plans.backfill import backfill_ratings
 from tastemill.plans.compaction import ROWS_PER_FILE, compact_ratings
+from tastemill.plans.seen_lines import SeenLines
 from tastemill.plans.warehouse_setup import create_warehouse, describe_table
 from tastemill.runtime import small_frame
 from tastemill.sources.archive import read_archive
@@ -77,9 +78,10 @@ def watch(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return loads.loaded_files(warehouse)
 
 
-def ingest(warehouse: Warehouse, args: Namespace) -> None:
+def ingest(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Append rating lines once each, from a supplier that delivers a day in pieces and may repeat lines."""
     ingest_rating_lines(warehouse, rating_file_stream(warehouse.spark, args.folder), args.every).awaitTermination()
+    return SeenLines(warehouse, "ratings").pieces()
 
 
 def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.cleaning import (
@@ -92,18 +92,24 @@ def merge_snapshots(stored: DataFrame, checked: DataFrame, days: Sequence[date])
     does not list keeps its values and is marked deleted. A rejected row leaves its title as it was.
     ``last_loaded``, which ``stored`` has too, is the date of the title's latest accepted row.
 
-    Titles do not affect each other, so one shuffle serves any number of days. A title has a row a day at most.
+    Titles do not affect each other, so one join serves any number of days, and a title has a row a day at most.
+    If ``stored`` is bucketed by title it is not shuffled, and the result lies in the same buckets.
     """
-    by_title = Window.partitionBy("anime_id")
-    arriving = _in_steps(checked, days).selectExpr("*", "false AS deleted", "file_date AS last_loaded")
+    values = ", ".join(ATTRIBUTES)
+    accepted = F.expr(f"IF(reason IS NULL, struct(step, {values}, false AS deleted, file_date AS last_loaded), NULL)")
+    by_title = _in_steps(checked, days).groupBy("anime_id")
+    arriving = by_title.agg(F.collect_list("step").alias("listed_at"), F.collect_list(accepted).alias("later"))
+    held = stored.selectExpr("anime_id", f"array(struct(0 AS step, {values}, deleted, last_loaded)) AS first")
+    histories = held.join(arriving, "anime_id", "full").selectExpr(
+        "anime_id",
+        "array_append(coalesce(listed_at, array()), 0) AS listed_at",
+        "sort_array(concat(coalesce(first, array()), coalesce(later, array()))) AS states",
+    )
     # Every stored or accepted row gives its title's values from its own step until the next such row.
-    spans = (
-        stored.withColumn("step", F.lit(0))
-        .unionByName(arriving, allowMissingColumns=True)
-        .withColumn("listed_at", F.collect_list("step").over(by_title))
-        .where("reason IS NULL")
-        .withColumn("replaced_at", F.lead("step", default=len(days) + 1).over(by_title.orderBy("step")))
-        .withColumn("unlisted_at", F.expr(f"array_min(array_except(sequence(step, {len(days) + 1}), listed_at))"))
+    spans = histories.selectExpr("anime_id", "listed_at", "states.step AS steps", "inline(states)").selectExpr(
+        "*",
+        f"coalesce(get(steps, int(array_position(steps, step))), {len(days) + 1}) AS replaced_at",
+        f"array_min(array_except(sequence(step, {len(days) + 1}), listed_at)) AS unlisted_at",
     )
     return (
         spans.withColumn("version", F.expr("explode(sequence(step, replaced_at - 1))"))

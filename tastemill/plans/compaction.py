@@ -6,8 +6,8 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
-from tastemill.operators.ratings import LINE_KEY
-from tastemill.plans.staging import LINE_LINEAGE, next_rating_id
+from tastemill.plans.seen_lines import LINE_LINEAGE, LINE_ORDER
+from tastemill.plans.staging import next_rating_id
 from tastemill.runtime import small_frame
 from tastemill.sources.warehouse import Commit, Table, Warehouse
 
@@ -28,9 +28,9 @@ def compact_ratings(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) ->
         n_rows = sum(append.facts["n_accepted"] for append in appends)
         dates = sorted({day for append in appends for day in append.facts["dates"]})
         # In this order, a later check for repeated lines skips the row groups of all other days.
-        in_order = ratings.read(appends, LINE_LINEAGE).repartitionByRange(-(-n_rows // rows_per_file), *LINE_KEY)
+        in_order = ratings.read(appends, LINE_LINEAGE).repartitionByRange(-(-n_rows // rows_per_file), *LINE_ORDER)
         facts = {"dates": dates, "n_accepted": n_rows, "next_id": next_rating_id(ratings)}
-        ratings.merge(appends, in_order.sortWithinPartitions(*LINE_KEY), **facts)
+        ratings.merge(appends, in_order.sortWithinPartitions(*LINE_ORDER), **facts)
         merged.append((month, len(appends), n_rows))
     return small_frame(warehouse.spark, merged, REPORT_SCHEMA)
 

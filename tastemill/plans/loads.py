@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.catalog import first_known
 from tastemill.operators.constraints import RATINGS_TABLE
 from tastemill.plans import staging
+from tastemill.plans.seen_lines import LINE_LINEAGE
 from tastemill.runtime import scratch_scope, side_by_side, small_frame
 from tastemill.sources.drops import RATINGS, SYNOPSES, Drop, Feed, UnusableDrop, catalog_sibling, list_drops
 from tastemill.sources.warehouse import Commit, Warehouse
@@ -116,9 +117,17 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
 
 
 def ratings_from_drops(warehouse: Warehouse) -> DataFrame:
-    """The stored ratings that came from daily files, with the ``file_date`` and ``line_no`` of each."""
+    """The stored ratings that came from daily files, with the ``file_date``, ``line_no`` and ``piece`` of each."""
     ratings = warehouse["ratings"]
-    return ratings.read([commit for commit in ratings.current() if "dates" in commit.facts], staging.LINE_LINEAGE)
+    return ratings.read([commit for commit in ratings.current() if "dates" in commit.facts], LINE_LINEAGE)
+
+
+def titles_with_new_ratings(warehouse: Warehouse) -> DataFrame:
+    """The catalog, with the number, the sum and the highest id of each title's ratings from daily files."""
+    figures = "count(*) AS n_new_ratings", "sum(rating) AS new_rating_sum", "max(rating_id) AS last_rating_id"
+    per_title = ratings_from_drops(warehouse).groupBy("anime_id").agg(*map(F.expr, figures))
+    titles = warehouse["catalog"].read().join(per_title, "anime_id", "left")
+    return titles.fillna(0, ["n_new_ratings", "new_rating_sum"])
 
 
 def _load_pass(warehouse: Warehouse, drops: Sequence[Drop]) -> list[LoadResult]:

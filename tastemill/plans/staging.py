@@ -18,15 +18,19 @@ from tastemill.functions.columns import counts_per_day, recode
 from tastemill.operators.catalog import check_snapshots, merge_snapshots, prepare_snapshots
 from tastemill.operators.constraints import CATALOG_TABLE, RATINGS_TABLE
 from tastemill.operators.ranking import number_rows
-from tastemill.operators.ratings import LINE_KEY, distinct_lines, rejection_reason
+from tastemill.operators.ratings import rejection_reason
 from tastemill.operators.skew import isolated_lookup
-from tastemill.runtime import Stored, side_by_side, store
-from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, Drop, catalog_sibling, read_drops
+from tastemill.plans.seen_lines import LINE_ORDER, SeenLines
+from tastemill.runtime import Stored, side_by_side, store, task_count
+from tastemill.sources.buckets import Buckets
+from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, Drop, catalog_sibling, read_drops, read_pieces
 from tastemill.sources.warehouse import Table, Warehouse, Written
 
-# Bookkeeping columns that loads write beside the declared ones.
+# A bookkeeping column that loads write beside the declared ones.
 CATALOG_LINEAGE = "last_loaded date"
-LINE_LINEAGE = "file_date date, line_no bigint"
+
+# A new layout of the catalog has this many titles in a bucket. It lasts until they are four times the larger number.
+TITLES_PER_BUCKET = (1000, 250_000)
 
 ACCEPTED = "reason IS NULL"
 REJECTED = "reason IS NOT NULL"
@@ -67,18 +71,36 @@ class CheckedSnapshots(NamedTuple):
         return self.n_accepted[day] + self.n_rejected[day] > 0
 
 
+def catalog_versions(catalog: Table, snapshots: CheckedSnapshots, days: Sequence[date]) -> tuple[DataFrame, Buckets]:
+    """The catalog after each of the ``days``, and the buckets that its rows lie in.
+
+    Only the snapshots are shuffled, unless the stored titles have no buckets yet or have outgrown them.
+    """
+    stored, n_titles = catalog.read(extra_columns=CATALOG_LINEAGE), max(snapshots.n_accepted.values())
+    commits = [commit for commit in catalog.current() if commit.folder]
+    buckets = Buckets("anime_id", commits[0].facts.get("buckets", 0) if len(commits) == 1 else 0)
+    if n_titles < 4 * TITLES_PER_BUCKET[1] * buckets.count:
+        stored = buckets.read(catalog.spark, catalog.locate(commits[0].folder), stored.schema)
+    else:
+        n_titles = max(n_titles, stored.count())
+        # Spark treats a single bucket as no bucketing at all.
+        buckets = Buckets("anime_id", max(2, task_count(catalog.spark, n_titles, *TITLES_PER_BUCKET)))
+        stored = buckets.spread(stored)
+    return merge_snapshots(stored, buckets.spread(snapshots.rows), days), buckets
+
+
 def stage_snapshots(warehouse: Warehouse, snapshots: CheckedSnapshots, days: Sequence[date]) -> dict[str, Staged]:
     """Write the version of the catalog that follows each of the ``days``, by the name of its drop."""
     if not days:
         return {}
     catalog = warehouse["catalog"]
-    versions = merge_snapshots(catalog.read(extra_columns=CATALOG_LINEAGE), snapshots.rows, days)
+    versions, buckets = catalog_versions(catalog, snapshots, days)
     n_live = counts_per_day(days, "NOT deleted", "snapshot_date")
     rejected = snapshots.rows.where(REJECTED).where(F.col("file_date").isin(*days))
     n_rejected = sum(snapshots.n_rejected[day] for day in days)
     (written, counts), quarantined = side_by_side(
         warehouse.spark,
-        lambda: catalog.write_parts(versions, "snapshot_date", n_live=n_live),
+        lambda: catalog.write_parts(versions, "snapshot_date", buckets.write, n_live=n_live),
         lambda: _write_per_day(warehouse["catalog_quarantine"], rejected, n_rejected),
     )
     declared, staged = StructType.fromDDL(CATALOG_TABLE.schema), {}
@@ -86,6 +108,7 @@ def stage_snapshots(warehouse: Warehouse, snapshots: CheckedSnapshots, days: Seq
         version = written.get(str(day))
         facts = {
             "snapshot_date": day,
+            "buckets": buckets.count,
             "n_loaded": n_titles,
             "n_accepted": snapshots.n_accepted[day],
             "n_rejected": snapshots.n_rejected[day],
@@ -104,9 +127,10 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
     if not snapshots_before:
         return {}
     ratings, days = warehouse["ratings"], [drop.day for drop in snapshots_before]
-    lines = read_drops(warehouse.spark, RATINGS, [drop.path for drop in snapshots_before])
+    lines = read_pieces(warehouse.spark, RATINGS, [drop.path for drop in snapshots_before])
+    seen = SeenLines(warehouse, "ratings")
     checked = (
-        isolated_lookup(unseen_lines(ratings, lines, days), titles, "anime_id", "left")
+        isolated_lookup(seen.unseen(lines, days), titles, "anime_id", "left")
         .withColumn("merged", recode("file_date", _by_day(days, snapshots_before.values())))
         .select(*lines.columns, rejection_reason(lines, "known_after <= merged").alias("reason"))
         .drop("extra_fields")
@@ -114,20 +138,20 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
     next_id = next_rating_id(ratings)
     numbered, counts = number_accepted(
         checked,
-        [recode("file_date", _by_day(days, range(len(days)))), "line_no"],
+        [recode("file_date", _by_day(days, range(len(days)))), "piece", "line_no"],
         next_id,
         accepted=counts_per_day(days, ACCEPTED),
         rejected=counts_per_day(days, REJECTED),
         titled=counts_per_day(days, "anime_id IS NOT NULL"),
     )
-    accepted = numbered.where(ACCEPTED).select(*RATINGS_TABLE.names, *LINE_KEY)
+    accepted = numbered.where(ACCEPTED).select(*RATINGS_TABLE.names, *LINE_ORDER)
     rejected = numbered.where(REJECTED).drop("rating_id")
     written, quarantined = side_by_side(
         warehouse.spark,
         lambda: _write_per_day(ratings, accepted, sum(counts["accepted"])),
         lambda: _write_per_day(warehouse["ratings_quarantine"], rejected, sum(counts["rejected"])),
     )
-    staged = {}
+    staged, has_pieces = {}, not lines.where("piece IS NOT NULL").isEmpty()
     for turn, day in enumerate(days):
         n_accepted = counts["accepted"][turn]
         next_id += n_accepted
@@ -139,6 +163,8 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
             "n_rejected": counts["rejected"][turn],
         }
         if counts["titled"][turn]:
+            if has_pieces:
+                seen.record(lines, [day], RATINGS.file_name(day))
             staged[RATINGS.file_name(day)] = Staged(written.get(str(day)), quarantined.get(str(day)), facts)
     return staged
 
@@ -154,17 +180,6 @@ def number_accepted(checked: DataFrame, order: Sequence[Column | str], first_id:
     return number_rows(checked, [F.expr(REJECTED), *order], "rating_id", first_id, **measures)
 
 
-def unseen_lines(table: Table, lines: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The distinct lines that ``table`` does not hold yet. Only commits that share one of their ``dates`` are read."""
-    wanted = {day.isoformat() for day in dates}
-    overlapping = [commit for commit in table.current() if wanted.intersection(commit.facts.get("dates", ()))]
-    lines = distinct_lines(lines)
-    if not overlapping:
-        return lines
-    held = table.read(overlapping, LINE_LINEAGE).where(F.col("file_date").isin(*dates))
-    return lines.join(held, LINE_KEY, "left_anti")
-
-
 def _write_per_day(table: Table, rows: DataFrame, n_rows: int) -> dict[str, Written]:
     """The write is split by a copy of ``file_date``, so that the column itself stays in the files."""
     return table.write_parts(rows.withColumn("day", F.col("file_date")), "day")[0] if n_rows else {}

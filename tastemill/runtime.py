@@ -100,11 +100,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
-    """Write new Parquet files and return ``n_rows`` and the given aggregates, taken in the same pass."""
+def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and what will hold their ``n_rows`` and the given aggregates once they have been written."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    observed = rows.observe(observation, F.expr("count(1) AS n_rows"), *named)
+    return rows.observe(observation, F.expr("count(1) AS n_rows"), *named), observation
+
+
+def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
+    """Write new Parquet files and return ``n_rows`` and the given aggregates, taken in the same pass."""
+    observed, observation = measured(rows, **measures)
     observed.write.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get
 

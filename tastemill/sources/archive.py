@@ -17,7 +17,8 @@ from tastemill.functions.cleaning import null_if_missing, whole_number
 from tastemill.functions.columns import computed_once
 from tastemill.operators.ranking import last_per_key
 from tastemill.operators.skew import lookup
-from tastemill.sources.drops import CATALOG, CSV_FIELD, RATINGS, SYNOPSES, Feed
+from tastemill.sources.csv_records import CSV_FIELD
+from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, Feed
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'

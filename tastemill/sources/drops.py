@@ -1,16 +1,16 @@
 """The daily CSV drops: how they are named, read and written.
 
-A drop is called ``<stem>_<yyyy-mm-dd>.csv``. It is one file, or a folder of that name holding part files
-that share a header. Either way, a large drop is parsed by many tasks.
+A drop is called ``<stem>_<yyyy-mm-dd>.csv``. It is one file, or a folder of that name holding *pieces*, each with
+a header of its own. Either way, a large drop is parsed by many tasks.
 """
 
 from __future__ import annotations
 
-import csv
 import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -21,19 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.functions.cleaning import whole_number
-from tastemill.operators.ranking import number_within
 from tastemill.runtime import small_frame
-from tastemill.sources.files import Files
-from tastemill.sources.large_csv import cut_at_records
+from tastemill.sources.csv_records import Layout, number_records, read_records
+from tastemill.sources.files import DataFile, Files
 
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-# A field and the comma after it. Possessive quantifiers keep matching linear and off the call stack.
-CSV_FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
 
-# Spark does not split files with line breaks inside fields. Parts are written small enough for one task each, and
-# a drop that comes as a single larger file is cut into parts before it is parsed.
+# Pieces are written small enough for one task each.
 RECORDS_PER_PART = 1_000_000
-LARGEST_UNCUT_FILE = 256 << 20
+HEADERS_READ_AT_ONCE = 16
 
 
 class UnusableDrop(ValueError):
@@ -85,6 +81,10 @@ class Feed:
         except ValueError:
             return None
 
+    def date_of_piece(self, path: str) -> date | None:
+        """The date of the drop that a file is, or that it lies in."""
+        return self.date_of(path) or self.date_of(path.rpartition("/")[0])
+
     def date_in(self, column: str, part_files: bool = False) -> Column:
         """:meth:`date_of` for a column of object keys or, with ``part_files``, of paths that may lie inside a drop."""
         pattern = rf"/{self.stem}_({ISO_DATE})\.csv{'(?:/[^/]+)?' if part_files else ''}\z"
@@ -152,25 +152,33 @@ def read_drops(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> DataFra
     its header, whose values cannot be trusted. Records are numbered in file order unless the file brings its own
     ``line_no``. Files that share a header share a scan.
     """
-    scans = [_scan(spark, feed, layout, alike) for layout, alike in _by_layout(spark, feed, paths).items()]
-    return _together(spark, feed, scans)
+    scans, unnumbered = [], []
+    for layout, files in _by_layout(spark, feed, paths).items():
+        (scans if LINE_NO.header in layout.header else unnumbered).append(_scan(spark, feed, layout, files))
+    if unnumbered:
+        scans.append(number_records(reduce(DataFrame.union, unnumbered), "file_date", "line_no"))
+    return _together(spark, f"file_date date, {feed.line_schema}, extra_fields boolean", scans)
 
 
-def read_files(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> DataFrame:
-    """What :func:`read_drops` gives for just these files, each of which is a whole drop or a part of one.
+def read_pieces(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> DataFrame:
+    """Like :func:`read_drops`, for drops or single pieces of them, and with a last column ``piece``.
 
-    Parts without their own ``line_no`` are numbered within their drop, so their names must sort in arrival order.
+    The records of a piece without a ``line_no`` are numbered within it and carry its name, so nothing about them
+    depends on which other pieces have arrived. For all other records ``piece`` is null.
     """
-    scans = []
-    for layout, alike in _by_layout(spark, feed, paths).items():
+    scans, unnumbered, no_piece = [], defaultdict(list), F.lit(None).cast("string")
+    for layout, files in _by_layout(spark, feed, paths).items():
         if LINE_NO.header in layout.header:
-            scans.append(_scan(spark, feed, layout, alike))
+            scans.append(_scan(spark, feed, layout, files).withColumn("piece", no_piece))
             continue
-        drop_of = {path: path if feed.date_of(path) else path.rpartition("/")[0] for path in alike}
-        wanted = [f"{feed.date_of(drop)}/{path.rpartition('/')[2]}" for path, drop in drop_of.items()]
-        whole = _scan(spark, feed, layout, sorted(set(drop_of.values())))
-        scans.append(whole.where(F.concat_ws("/", "file_date", "file_name").isin(wanted)))
-    return _together(spark, feed, scans)
+        for is_piece in (True, False):
+            if alike := [file for file in files if bool(feed.date_of(file.path.rpartition("/")[0])) == is_piece]:
+                unnumbered[is_piece].append(_scan(spark, feed, layout, alike))
+    for is_piece, alike in unnumbered.items():
+        numbered = number_records(reduce(DataFrame.union, alike), "file_path", "line_no")
+        # A name that cannot be null lets Spark drop whole scans from plans that want only one kind of record.
+        scans.append(numbered.withColumn("piece", F.expr("coalesce(file_name, '')") if is_piece else no_piece))
+    return _together(spark, f"file_date date, {feed.line_schema}, extra_fields boolean, piece string", scans)
 
 
 def write_drops(lines: DataFrame, feed: Feed, folder: str) -> dict[date, str]:
@@ -206,77 +214,39 @@ def read_dated_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, lineSep="\n")
 
 
-class _Layout(NamedTuple):
-    """The names in a file's header, and how its lines end."""
-
-    header: tuple[str, ...]
-    line_end: str
-
-
-def _by_layout(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> dict[_Layout, list[str]]:
-    """The paths that are not empty, grouped by their first lines."""
-    grouped = defaultdict(list)
+def _by_layout(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> dict[Layout, list[DataFile]]:
+    """The files at or in these paths that are not empty, grouped by their first lines."""
+    found = []
     for path in paths:
         files = Files(spark, path)
         if not files.exists(path):
             raise MissingDrop(f"{path} does not exist")
-        if first_line := files.first_line(path):
-            names = first_line.rstrip("\r\n")
-            header = tuple(next(csv.reader([names])))
-            if absent := [name for name in feed.headers if name not in header]:
-                raise UnusableDrop(f"{path} lacks the columns {absent}")
-            grouped[_Layout(header, first_line[len(names) :] or "\n")].append(path)
+        found += [(files, file) for file in files.data_files(path)]
+    with ThreadPoolExecutor(HEADERS_READ_AT_ONCE) as pool:
+        first_lines = list(pool.map(lambda entry: entry[0].first_line(entry[1].path), found))
+    grouped = defaultdict(list)
+    for (_, file), first_line in zip(found, first_lines, strict=True):
+        if first_line:
+            layout = Layout.of(first_line)
+            if absent := [name for name in feed.headers if name not in layout.header]:
+                raise UnusableDrop(f"{file.path} lacks the columns {absent}")
+            grouped[layout].append(file)
     return grouped
 
 
-def _scan(spark: SparkSession, feed: Feed, layout: _Layout, paths: list[str]) -> DataFrame:
+def _scan(spark: SparkSession, feed: Feed, layout: Layout, files: Sequence[DataFile]) -> DataFrame:
     def typed(field: Field) -> Column:
-        text = f"field_{layout.header.index(field.header)}"
+        text = layout.column(field.header)
         return (F.col(text) if field.data_type == "string" else whole_number(text, field.data_type)).alias(field.column)
 
-    records = _records(spark, feed, layout, paths)
-    n_fields = F.regexp_count(F.concat(F.btrim("uneven", F.lit("\r\n")), F.lit(",")), F.lit(CSV_FIELD))
-    columns = [
-        feed.date_in("file_path", part_files=True).alias("file_date"),
-        "file_name",
-        *map(typed, feed.fields),
-        F.coalesce(n_fields > len(layout.header), F.lit(False)).alias("extra_fields"),
-    ]
-    if LINE_NO.header in layout.header:
-        return records.select(*columns, typed(LINE_NO))
-
-    placed = records.select(*columns, "file_path", "part", F.monotonically_increasing_id().alias("read_order"))
-    numbered, _ = number_within(placed, ["file_date"], ["file_path", "part", "read_order"], "line_no")
-    return numbered.withColumn("line_no", F.col("line_no") + 1)
-
-
-def _records(spark: SparkSession, feed: Feed, layout: _Layout, paths: list[str]) -> DataFrame:
-    """The fields of each record as text, its ``file_path`` and ``file_name``, and the ``part`` of the file it is in."""
-    # Without pruning, Spark hands over the text of each record whose number of fields is not that of the header.
-    reader = spark.read.options(header=True, escape='"', columnPruning=False, columnNameOfCorruptRecord="uneven")
-    schema = ", ".join([*(f"field_{i} string" for i in range(len(layout.header))), "uneven string"])
-    large = []
-    # Only text can hold line breaks, which stay as they are if the line end is named. Other files can be split.
-    if any(field.data_type == "string" for field in feed.fields):
-        reader = reader.options(multiLine=True, lineSep=layout.line_end)
-        large = [path for path in paths if Files(spark, path).is_file_over(path, LARGEST_UNCUT_FILE)]
-
-    scans = []
-    for path in large:
-        origin = {"file_path": F.lit(Files(spark, path).absolute(path)), "file_name": F.lit(path.rpartition("/")[2])}
-        scans.append(reader.csv(cut_at_records(spark, path), f"{schema}, part bigint").withColumns(origin))
-    if uncut := [path for path in paths if path not in large]:
-        origin = {
-            "part": F.col("_metadata.file_block_start"),
-            "file_path": F.col("_metadata.file_path"),
-            "file_name": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
-        }
-        scans.append(reader.csv(uncut, schema).withColumns(origin))
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _together(spark: SparkSession, feed: Feed, scans: Sequence[DataFrame]) -> DataFrame:
-    schema = StructType.fromDDL(f"file_date date, {feed.line_schema}, extra_fields boolean")
+    records = read_records(spark, layout, files, any(field.data_type == "string" for field in feed.fields))
+    fields = (field for field in (LINE_NO, *feed.fields) if field.header in layout.header)
+    file_date = feed.date_in("file_path", part_files=True).alias("file_date")
+    return records.select(file_date, *map(typed, fields), "extra_fields", "file_name", "file_path", "part")
+
+
+def _together(spark: SparkSession, columns: str, scans: Sequence[DataFrame]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
     if not scans:
         return small_frame(spark, [], schema)
     return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))

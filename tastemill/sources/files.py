@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,18 @@ _FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?+[\r\n]*+([^\r\n]*+(?:\r\n?|\n)?)")
 _HEAD_BYTES = 4096
 
 
+class DataFile(NamedTuple):
+    """A file's ``path`` as readers take it, its ``uri`` as scans report it, and its ``size`` in bytes."""
+
+    path: str
+    uri: str
+    size: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
 class Files:
     """The Hadoop file system that holds ``location``."""
 
@@ -30,10 +43,14 @@ class Files:
         """Bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def is_file_over(self, path: str, n_bytes: int) -> bool:
-        """Whether ``path`` is no folder and holds more than ``n_bytes``."""
-        status = self._fs.getFileStatus(self._path(path))
-        return status.isFile() and status.getLen() > n_bytes
+    def data_files(self, path: str) -> list[DataFile]:
+        """The file at ``path``, or those in that folder that Spark does not treat as hidden."""
+        found = []
+        for status in self._fs.listStatus(self._path(path)):
+            if status.isFile():
+                located = status.getPath().toString()
+                found.append(DataFile(located, self._path(located).toUri().toString(), status.getLen()))
+        return sorted(file for file in found if not file.name.startswith(("_", ".")))
 
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without those that Spark treats as hidden."""
@@ -43,13 +60,14 @@ class Files:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def first_line(self, path: str) -> str | None:
-        """The first line that is not blank, with its line end, in a UTF-8 file or in any of a folder's part files."""
-        parts = self._fs.listFiles(self._path(path), False)
-        while parts.hasNext():
-            part = parts.next().getPath()
-            if not part.getName().startswith(("_", ".")) and (line := self._first_line_of(part)):
-                return line
-        return None
+        """The first line of a UTF-8 file that is not blank, with its line end."""
+        stream, head = self._fs.open(self._path(path)), b""
+        try:
+            while _FIRST_LINE.match(head).end() == len(head) and (more := stream.readNBytes(_HEAD_BYTES + len(head))):
+                head += more
+        finally:
+            stream.close()
+        return _FIRST_LINE.match(head).group(1).decode(errors="replace") or None
 
     def publish_line(self, path: str, line: str) -> None:
         """Make a new one-line file appear whole or not at all."""
@@ -72,15 +90,6 @@ class Files:
         while found.hasNext():
             self._fs.setTimes(found.next().getPath(), epoch_millis, -1)
 
-    def _first_line_of(self, hadoop_path) -> str | None:
-        stream, head = self._fs.open(hadoop_path), b""
-        try:
-            while _FIRST_LINE.match(head).end() == len(head) and (more := stream.readNBytes(_HEAD_BYTES + len(head))):
-                head += more
-        finally:
-            stream.close()
-        return _FIRST_LINE.match(head).group(1).decode(errors="replace") or None
-
 
 class TemporaryFolder(Files):
     """A new folder with a random name under ``parent``. It is removed when the application ends, if not before."""

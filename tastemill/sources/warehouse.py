@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from threading import RLock
 from typing import Any, NamedTuple
@@ -133,7 +133,7 @@ class Table:
         if extra_columns:
             extra = [field for field in StructType.fromDDL(extra_columns) if field.name not in schema.names]
             schema = StructType(schema.fields + extra)
-        folders = [self._locate(commit.folder) for commit in chosen if commit.folder]
+        folders = [self.locate(commit.folder) for commit in chosen if commit.folder]
         return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
     def create(self, schema: str, **facts: Any) -> Commit:
@@ -167,16 +167,22 @@ class Table:
         """Like :meth:`append` for no rows."""
         return self._commit("append", None, None, label, {"n_rows": 0, **facts})
 
-    def write_parts(self, rows: DataFrame, by: str, **measures: Column) -> tuple[dict[str, Written], dict[str, Any]]:
+    def write_parts(
+        self, rows: DataFrame, by: str, write: Callable[..., dict[str, Any]] = write_measured, **measures: Column
+    ) -> tuple[dict[str, Written], dict[str, Any]]:
         """Write the rows of several future commits in one pass, and return them by the text of their ``by`` value."""
         folder, schema = self._new_folder(), rows.drop(by).schema
-        facts = write_measured(rows, folder, [by], **measures)
+        facts = write(rows, folder, [by], **measures)
         parts = {name.partition("=")[2]: Written(f"{folder}/{name}", schema) for name in self._files.names(folder)}
         return parts, facts
 
+    def locate(self, folder: str) -> str:
+        """The path of a folder that a commit names."""
+        return f"{self.path}/{folder}" if folder.startswith(_DATA) else folder
+
     def unused_folders(self) -> list[str]:
         """Data of superseded versions and broken-off writes, for a retention job to clear while no job runs."""
-        used = {self._locate(commit.folder) for commit in self.current() if commit.folder}
+        used = {self.locate(commit.folder) for commit in self.current() if commit.folder}
         unused = []
         for name in self._files.names(f"{self.path}/{_DATA}"):
             folder = f"{self.path}/{_DATA}{name}"
@@ -191,9 +197,6 @@ class Table:
     def _new_folder(self) -> str:
         return f"{self.path}/{_DATA}{uuid.uuid4().hex}"
 
-    def _locate(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith(_DATA) else folder
-
     def _publish(self, action: str, rows: DataFrame | Written, label: str | None, facts: dict) -> Commit:
         written = rows
         if not isinstance(rows, Written):

@@ -10,6 +10,7 @@ touches, and :func:`current_users` gives the latest.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,14 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.operators.kmeans.centroids import Centroids
 from tastemill.operators.ranking import last_per_key
-from tastemill.operators.ratings import active_ratings, file_dates
+from tastemill.operators.ratings import active_ratings
 from tastemill.operators.skew import lane_of
 from tastemill.operators.user_profiles import add_totals, profile_columns, type_totals
-from tastemill.plans.staging import unseen_lines
 from tastemill.runtime import store
 from tastemill.sources.drops import RATINGS
 from tastemill.sources.warehouse import Table, Warehouse
-from tastemill.streaming.ingest import lines_of
+from tastemill.streaming.ingest import take_in
 from tastemill.streaming.runner import run_stream
 
 REVISIONS_BEFORE_COMPACTION = 16
@@ -114,12 +114,14 @@ def _follow(
 ) -> StreamingQuery:
     log = warehouse[f"{name}_lines"].create_if_absent(f"file_date date, {RATINGS.line_schema}")
 
-    def handle(batch: DataFrame, _: int) -> None:
-        lines = lines_of(batch).where("user_id IS NOT NULL AND rating > 0 AND NOT extra_fields").drop("extra_fields")
-        if dates := file_dates(lines):
-            log.append(unseen_lines(log, lines, dates), dates=dates)
+    def commit(lines: DataFrame, label: str, dates: Sequence[date]) -> None:
+        rated = lines.where("user_id IS NOT NULL AND rating > 0 AND NOT extra_fields").drop("extra_fields")
+        log.append(rated, label, dates=dates)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        take_in(warehouse, f"{name}_lines", batch, batch_id, commit)
         taken_in = warehouse[name].fact("logged", 0)
-        if pending := [commit for commit in log.current() if commit.number > taken_in and commit.facts.get("n_rows")]:
+        if pending := [entry for entry in log.current() if entry.number > taken_in and entry.facts.get("n_rows")]:
             update(log.read(pending), pending[-1].number)
 
     return run_stream(files, handle, log, "files", every)

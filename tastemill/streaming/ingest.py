@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.operators.ratings import LINE_KEY, check_ratings, file_dates
+from tastemill.operators.ratings import check_ratings
 from tastemill.plans.loads import append_ratings, load_in_order
-from tastemill.plans.staging import unseen_lines
-from tastemill.sources.drops import ISO_DATE, RATINGS, SYNOPSES, Drop, Feed, read_files
+from tastemill.plans.seen_lines import LINE_ORDER, SeenLines
+from tastemill.sources.drops import ISO_DATE, RATINGS, SYNOPSES, Drop, Feed, read_pieces
 from tastemill.sources.warehouse import Warehouse
 from tastemill.streaming.runner import file_stream, run_stream
 
@@ -54,31 +55,44 @@ def watch_drops(
 def rating_file_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The ``path`` of each ratings file as it lands, whether it is a whole drop or one piece of a day.
 
-    Every file has its own header, so :func:`lines_of` parses them batch by batch, as a load would.
+    Every file has its own header, so :func:`take_in` parses them batch by batch, as a load would.
     """
     files = file_stream(spark, files_per_batch).load(folder, "binaryFile", _FILE_SCHEMA)
     paths = files.selectExpr("_metadata.file_path AS path")
     return paths.where(RATINGS.date_in("path", part_files=True).isNotNull())
 
 
-def lines_of(batch: DataFrame) -> DataFrame:
-    """The rating lines in one batch of a :func:`rating_file_stream`."""
-    return read_files(batch.sparkSession, RATINGS, [unquote(row.path) for row in batch.collect()])
+def take_in(
+    warehouse: Warehouse,
+    name: str,
+    batch: DataFrame,
+    batch_id: int,
+    commit: Callable[[DataFrame, str, Sequence[date]], object],
+) -> None:
+    """Read just the files of one batch, and have the lines that are new to the table ``name`` committed to it.
+
+    ``commit`` gets those lines, and the label and ``dates`` to commit them with. It is not called for a replayed batch.
+    """
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    label, paths = f"stream {stream_id} batch {batch_id}", [unquote(row.path) for row in batch.collect()]
+    if paths and not warehouse[name].find(label):
+        lines, dates = read_pieces(batch.sparkSession, RATINGS, paths), sorted(set(map(RATINGS.date_of_piece, paths)))
+        seen = SeenLines(warehouse, name)
+        seen.record(lines, dates, label)
+        commit(seen.unseen(lines, dates), label, dates)
 
 
 def ingest_rating_lines(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each accepted line of a stream of files exactly once, checked against the catalog as it then stands.
 
-    The written table is the memory of what has been seen. Unlike a state store it needs no watermark, so a
-    line may come again, or for the first time, however late.
+    The written table and its ledger of pieces are the memory of what has been seen. Unlike a state store they need no
+    watermark, so a line or a piece may come again, or for the first time, however late and in any order.
     """
-    ratings = warehouse["ratings"]
+
+    def commit(lines: DataFrame, label: str, dates: Sequence[date]) -> None:
+        append_ratings(warehouse, check_ratings(lines, warehouse["catalog"].read()), LINE_ORDER, label, dates=dates)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"stream {stream_id} batch {batch_id}"
-        if not ratings.find(label) and (dates := file_dates(lines := lines_of(batch))):
-            checked = check_ratings(unseen_lines(ratings, lines, dates), warehouse["catalog"].read())
-            append_ratings(warehouse, checked, LINE_KEY, label, dates=dates)
+        take_in(warehouse, "ratings", batch, batch_id, commit)
 
-    return run_stream(files, append, ratings, "files", every)
+    return run_stream(files, append, warehouse["ratings"], "files", every)

@@ -38,6 +38,10 @@ class DropFolder:
         name = f"{RATINGS.file_name(may(day))}/part-{next(self._clock)}.csv"
         return self._write(name, ["line_no", *RATINGS.headers], lines)
 
+    def named_piece(self, day: int, name: str, *lines: tuple) -> str:
+        """A piece of a day whose lines are just ``(user_id, anime_id, rating)``."""
+        return self._write(f"{RATINGS.file_name(may(day))}/{name}", RATINGS.headers, lines)
+
     def _write(self, name: str, header: list[str], records: Iterable[tuple]) -> str:
         path, now = write_csv(self.folder / name, header, records), next(self._clock)
         os.utime(path, (now, now))

@@ -48,4 +48,4 @@ def test_loads_and_streams_carry_on_without_repeating_merged_lines(spark, wareho
     pieces.rating_piece(2, (2, 2, 1, 7), (3, 9, 1, 9))
     ingest_rating_lines(warehouse, rating_file_stream(spark, pieces.path))
     assert rows_of(compact_ratings(warehouse)) == [("2024-05", 2, 7)]
-    assert rows_of(ratings_from_drops(warehouse)) == [*before, (47, 9, 1, 9, may(2), 3)]
+    assert rows_of(ratings_from_drops(warehouse)) == [*before, (47, 9, 1, 9, may(2), 3, None)]

@@ -1,7 +1,7 @@
 import pytest
 
 from tastemill.operators.constraints import CATALOG_TABLE, RATINGS_TABLE
-from tastemill.plans import loads
+from tastemill.plans import loads, staging
 from tastemill.plans.backfill import backfill_ratings, backfilled_ratings
 from tastemill.plans.warehouse_setup import create_warehouse
 from tastemill.sources.drops import CATALOG, SYNOPSES, Drop, MissingDrop, UnusableDrop
@@ -41,6 +41,23 @@ def test_a_record_with_extra_fields_leaves_its_title_as_it_was(warehouse, drops)
     assert quarantined == [(1, "extra_fields"), (2, "extra_fields")]
 
 
+def test_mixed_line_ends_and_quoted_line_breaks_delete_no_title_and_lose_no_rating(warehouse, drops):
+    drops.snapshot(1, [1, 2, 3, 4])
+    header = ",".join(CATALOG.headers)
+    bodies = {
+        "anime_2024-05-02.csv": f"{header}\r\n1,a,,TV,1\r\n2,b,,TV,1\n3,c,,TV,1\n4,d,,TV,1\n",
+        "anime_with_synopsis_2024-05-02.csv": "MAL_ID,Genres,sypnopsis\r\n",
+        "ratings_2024-05-02.csv": 'note,user_id,anime_id,rating\n"two\r\nlines",7,4,8\r\n,7,3,9\n',
+    }
+    for name, body in bodies.items():
+        (drops.folder / name).write_bytes(body.encode())
+    loads.load_drops(warehouse, drops.path)
+    titles = [(title, name, "TV", 1, False) for title, name in enumerate("abcd", 1)]
+    assert rows_of(warehouse["catalog"].read().drop("genre", "synopsis")) == titles
+    assert rows_of(warehouse["ratings"].read()) == [(40, 1, 1, 5), (41, 7, 4, 8), (42, 7, 3, 9)]
+    assert warehouse.table_names() == ["catalog", "ratings"]
+
+
 def assert_three_days_loaded(warehouse) -> None:
     assert rows_of(warehouse["catalog"].read()) == [
         (1, "day 3", "", "TV", 1, "a,\nb", False),
@@ -85,6 +102,31 @@ def test_a_load_resumes_after_a_stop(spark, warehouse, drops, table, day):
     assert_three_days_loaded(restarted)
 
 
+def test_a_merge_shuffles_the_snapshot_and_not_the_stored_catalog(spark, warehouse, drops, capsys):
+    loads.load_snapshot(warehouse, drops.snapshot(1, range(50)))
+    session = spark.newSession()
+    catalog = Warehouse(session, warehouse.location)["catalog"]
+    snapshots = staging.CheckedSnapshots.read(session, [Drop.at(drops.snapshot(2, range(25, 75)))])
+    versions, buckets = staging.catalog_versions(catalog, snapshots, [may(2)])
+    versions.explain()
+    stored_side, _, snapshot_side = capsys.readouterr().out.partition("Bucketed: true")
+    assert (stored_side.count("Exchange"), snapshot_side.count("Exchange")) == (0, 1)
+
+    loads.load_drops(warehouse, drops.path)
+    expected = [(title, "day 1" if title < 25 else "day 2", title < 25) for title in range(75)]
+    assert rows_of(catalog.read(), "anime_id", "name", "deleted") == expected
+    assert len(catalog.read().inputFiles()) == buckets.count
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("tastemill_")]
+
+
+def test_a_catalog_that_outgrows_its_buckets_gets_more(warehouse, drops, monkeypatch):
+    monkeypatch.setattr(staging, "TITLES_PER_BUCKET", (5, 5))
+    for day, (n_titles, n_buckets) in enumerate([(15, 3), (59, 3), (60, 12)], 1):
+        loads.load_snapshot(warehouse, drops.snapshot(day, range(n_titles)))
+        assert warehouse["catalog"].fact("buckets") == n_buckets
+        assert rows_of(warehouse["catalog"].read(), "anime_id", "name") == [(i, f"day {day}") for i in range(n_titles)]
+
+
 def test_a_snapshot_that_was_overtaken_changes_nothing(warehouse, drops):
     loads.load_snapshot(warehouse, drops.snapshot(2, [2]))
     version = warehouse["catalog"].version()
@@ -120,7 +162,7 @@ def test_a_file_without_an_accepted_line_counts_as_loaded_but_an_empty_one_does_
     assert list(loads.load_drops(warehouse, drops.path).values()) == [("applied", 0), ("empty", None)]
     drops.ratings(2, (7, 1, 8))
     assert list(loads.load_drops(warehouse, drops.path).values()) == [("duplicate", None), ("applied", 1)]
-    assert rows_of(loads.ratings_from_drops(warehouse)) == [(41, 7, 1, 8, may(2), 1)]
+    assert rows_of(loads.ratings_from_drops(warehouse)) == [(41, 7, 1, 8, may(2), 1, None)]
 
 
 def test_a_recreated_warehouse_forgets_everything_and_numbers_from_one(warehouse, drops):

@@ -3,9 +3,10 @@ import io
 import random
 from datetime import date
 
+import pandas as pd
 import pytest
 
-from tastemill.sources import drops
+from tastemill.sources import csv_records, drops
 from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES
 from tastemill.sources.files import Files
 from tastemill.sources.large_csv import cut_at_records
@@ -75,7 +76,9 @@ def test_quoted_line_breaks_stay_as_they_are_and_extra_fields_are_marked(spark,
     ]
 
 
-def test_a_file_split_among_tasks_keeps_its_order(spark, tmp_path):
+def test_a_file_split_among_tasks_keeps_its_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LARGEST_UNCUT_FILE", 1024)
+    monkeypatch.delattr(csv_records, "cut_at_records")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
     path = write_csv(tmp_path / RATINGS.file_name(MONDAY), RATINGS.headers, ((user, 1, 1) for user in range(1, 601)))
@@ -99,12 +102,54 @@ def test_a_large_file_with_quoted_line_breaks_is_parsed_in_parts(spark, tmp_path
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
-    monkeypatch.setattr(drops, "LARGEST_UNCUT_FILE", 1024)
+    monkeypatch.setattr(csv_records, "LARGEST_UNCUT_FILE", 1024)
     assert rows_of(drops.read_drops(session, SYNOPSES, paths)) == uncut
     parts = cut_at_records(session, str(large))
     assert len(Files(session, parts).names(parts)) > 15
 
 
+def untidy_body(feed: drops.Feed, scraps: list[str], seed: int) -> str:
+    """Made up for the test: shuffled and extra columns, mixed line ends, needless quotes, blank and short lines."""
+    draw = random.Random(seed)
+    fields = draw.sample([*feed.fields, drops.Field("note")], len(feed.fields) + 1)
+
+    def value(field: drops.Field) -> str:
+        is_text = field.data_type == "string"
+        text = "".join(draw.choices(scraps, k=draw.randint(0, 3))) if is_text else str(draw.randint(1, 99))
+        is_quoted = set(text) & set(',"\r\n') or draw.random() < 0.3
+        return '"' + text.replace('"', '""') + '"' if is_quoted else text
+
+    lines = [",".join(field.header for field in fields)]
+    lines += [",".join(map(value, fields[: draw.choice([0, 2, *[len(fields)] * 10])])) for _ in range(900)]
+    return "".join(line + draw.choice(["\n", "\r\n"]) for line in lines)
+
+
+@pytest.mark.parametrize("largest_uncut", [1 << 20, 1024], ids=["small files", "large files"])
+@pytest.mark.parametrize("feed", [CATALOG, SYNOPSES, RATINGS], ids=lambda feed: feed.stem)
+def test_untidy_files_give_the_rows_that_pandas_gives(spark, tmp_path, monkeypatch, feed, largest_uncut):
+    session, expected = spark.newSession(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    monkeypatch.setattr(csv_records, "LARGEST_UNCUT_FILE", largest_uncut)
+    on_one_line = ["TV", " ", "é", ",", '"', "\r"]
+    for day, scraps in enumerate([on_one_line, *[[*on_one_line, "\n", "\r\n"]] * 2], 1):
+        path = tmp_path / feed.file_name(date(2024, 5, day))
+        path.write_bytes(untidy_body(feed, scraps, day).encode())
+        for line_no, row in enumerate(pd.read_csv(path, dtype=str, keep_default_na=False)[feed.headers].values, 1):
+            values = (text and (text if f.data_type == "string" else int(text)) for f, text in zip(feed.fields, row))
+            expected.append((date(2024, 5, day), line_no, *(value or None for value in values), False))
+    assert rows_of(drops.read_drops(session, feed, map(str, tmp_path.iterdir()))) == expected
+
+
+def test_the_pieces_of_a_drop_have_their_own_headers_and_are_numbered_in_name_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LARGEST_UNCUT_FILE", 100)
+    drop, long_text = tmp_path / "new files" / SYNOPSES.file_name(MONDAY), "long\n" * 30
+    write_csv(drop / "a.csv", SYNOPSES.headers, [(1, "x", "first")])
+    write_csv(drop / "b.csv", SYNOPSES.headers, [(2, "x", long_text)])
+    write_csv(drop / "c.csv", SYNOPSES.headers[::-1], [("last", "x", 3)])
+    found = rows_of(drops.read_drops(spark, SYNOPSES, [str(drop)]), "line_no", "mal_id", "sypnopsis")
+    assert found == [(1, 1, "first"), (2, 2, long_text), (3, 3, "last")]
+
+
 def test_missing_and_unusable_files_are_refused(spark, tmp_path):
     path = tmp_path / CATALOG.file_name(MONDAY)
     with pytest.raises(drops.MissingDrop):

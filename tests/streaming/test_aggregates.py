@@ -2,7 +2,7 @@ import numpy as np
 
 from tastemill.operators.kmeans.centroids import Centroids
 from tastemill.streaming import aggregates
-from tests.drop_folder import may
+from tests.drop_folder import DropFolder, may
 from tests.support import rows_of, stopped_at
 
 
@@ -40,3 +40,19 @@ def test_late_lines_count_under_their_own_day(warehouse, drops, lines):
     assert rows_of(warehouse["rating_distribution"].read()) == [
         (may(1), "TV", 8, 3, 0.75), (may(1), "TV", 11, 1, 0.25), (may(2), "Movie", 8, 1, 1),
     ]
+
+
+def test_every_follower_counts_a_piece_whose_name_sorts_early_and_no_piece_twice(warehouse, drops, lines):
+    centroids = Centroids(["avg_tv_rating"], np.array([(0.0,), (9.0,)]))
+    drops.named_piece(1, "part-9.csv", (2, 1, 8), (3, 1, 8))
+    drops.named_piece(1, "part-10.csv", (4, 1, 8), (5, 1, 2))
+    DropFolder(drops.folder / "resent").named_piece(1, "part-9.csv", (2, 1, 8), (3, 1, 8))
+    aggregates.follow_user_profiles(warehouse, lines())
+    aggregates.follow_user_segments(warehouse, lines(), centroids)
+    aggregates.follow_rating_distribution(warehouse, lines())
+
+    profiles = aggregates.current_users(warehouse["user_profile_revisions"])
+    assert rows_of(profiles, "user_id", "n_ratings") == [(user, 1) for user in range(1, 6)]
+    segments = aggregates.current_users(warehouse["user_segment_revisions"])
+    assert rows_of(segments, "user_id", "cluster") == [(1, 1), (2, 2), (3, 2), (4, 2), (5, 1)]
+    assert rows_of(warehouse["rating_distribution"].read(), "rating", "n") == [(2, 1), (8, 3)]

@@ -1,8 +1,12 @@
+from itertools import permutations
+
 import pytest
 
 from tastemill.plans.loads import load_drops, load_snapshot, ratings_from_drops
-from tastemill.streaming.ingest import ingest_rating_lines, watch_drops
-from tests.drop_folder import may
+from tastemill.plans.seen_lines import SeenLines
+from tastemill.sources.drops import RATINGS, read_pieces
+from tastemill.streaming.ingest import ingest_rating_lines, rating_file_stream, watch_drops
+from tests.drop_folder import DropFolder, may
 from tests.support import rows_of, stopped_at
 
 
@@ -41,12 +45,12 @@ def test_a_line_is_appended_once_however_late_or_often_it_comes(warehouse, drops
     drops.rating_piece(1, (1, 8, 9, 6))
     drops.rating_piece(2, (2, 7, 1, 8))
     ingest_rating_lines(warehouse, lines())
-    appended = [(41, 7, 1, 8, may(2), 1), (42, 7, 1, 8, may(2), 2), (43, 8, 9, 6, may(1), 1)]
+    appended = [(41, 7, 1, 8, may(2), 1, None), (42, 7, 1, 8, may(2), 2, None), (43, 8, 9, 6, may(1), 1, None)]
     assert rows_of(ratings_from_drops(warehouse)) == appended
     assert rows_of(warehouse["ratings_quarantine"].read(), "line_no", "reason") == [(3, "unknown_title")]
 
     load_drops(warehouse, drops.path)
-    assert rows_of(ratings_from_drops(warehouse)) == [*appended, (44, 7, 9, 8, may(2), 3)]
+    assert rows_of(ratings_from_drops(warehouse)) == [*appended, (44, 7, 9, 8, may(2), 3, None)]
 
 
 @pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
@@ -65,8 +69,55 @@ def test_ordinary_files_give_the_same_rows_and_quarantine_both_ways(warehouse, d
     else:
         load_drops(warehouse, drops.path)
     assert rows_of(ratings_from_drops(warehouse), "file_date", "line_no", "user_id", "anime_id", "rating") == [
-        (may(1), 1, 7, 1, 8), (may(2), 1, 8, 2, 6), (may(3), 1, 9, 1, 1), (may(3), 2, 9, 1, 2), (may(3), 3, 9, 1, 3),
+        (may(1), 1, 7, 1, 8), (may(2), 1, 8, 2, 6), (may(3), 1, 9, 1, 1), (may(3), 1, 9, 1, 3), (may(3), 2, 9, 1, 2),
     ]
     assert rows_of(warehouse["ratings_quarantine"].read(), "file_date", "line_no", "reason") == [
         (may(1), 2, "extra_fields"), (may(1), 3, "unrated"), (may(2), 2, "extra_fields"),
     ]
+
+
+PIECES = {"part-9.csv": [(7, 1, 8)] * 2, "part-10.csv": [(7, 1, 8), (7, 99, 5), (8, 2, 6)], "5% +.csv": [(9, 1, 1)]}
+PIECE_ROWS = sorted((name, no, *line) for name, lines in PIECES.items() for no, line in enumerate(lines, 1))
+
+
+def assert_pieces_stored_once(warehouse) -> None:
+    columns = ("piece", "line_no", "user_id", "anime_id", "rating")
+    assert rows_of(ratings_from_drops(warehouse), *columns) == [row for row in PIECE_ROWS if row[3] != 99]
+    assert rows_of(warehouse["ratings_quarantine"].read(), *columns) == [row for row in PIECE_ROWS if row[3] == 99]
+    assert rows_of(warehouse["ratings"].read(), "rating_id") == [(i,) for i in range(40, 46)]
+    assert rows_of(SeenLines(warehouse, "ratings").pieces()) == sorted((may(1), n, len(PIECES[n])) for n in PIECES)
+
+
+@pytest.mark.parametrize("order", list(permutations(PIECES)), ids=range(6))
+def test_unnumbered_pieces_give_the_same_rows_in_every_order_across_a_stop(warehouse, drops, lines, order):
+    drops.named_piece(1, order[0], *PIECES[order[0]])
+    ingest_rating_lines(warehouse, lines())
+    for name in order[1:]:
+        drops.named_piece(1, name, *PIECES[name])
+    with stopped_at(lambda table, _: table == "ratings"):
+        ingest_rating_lines(warehouse, lines())
+    ingest_rating_lines(warehouse, lines())
+    assert_pieces_stored_once(warehouse)
+
+
+def test_pieces_that_come_again_or_have_grown_add_only_their_new_records(spark, warehouse, drops, lines, tmp_path):
+    drops.named_piece(1, "part-10.csv", *PIECES["part-10.csv"][:2])
+    ingest_rating_lines(warehouse, lines())
+    by_batch, resent = DropFolder(tmp_path / "by batch"), DropFolder(drops.folder / "resent")
+    for name, records in PIECES.items():
+        by_batch.named_piece(1, name, *records)
+        resent.named_piece(1, name, *records)
+    load_drops(warehouse, by_batch.path)
+    ingest_rating_lines(warehouse, rating_file_stream(spark, drops.path))
+    assert_pieces_stored_once(warehouse)
+
+
+def test_a_new_piece_is_compared_with_the_ledger_and_not_with_the_stored_day(spark, warehouse, drops, lines):
+    drops.named_piece(1, "part-9.csv", (7, 1, 8))
+    drops.rating_piece(1, (1, 7, 1, 9))
+    ingest_rating_lines(warehouse, lines())
+    piece = read_pieces(spark, RATINGS, [drops.named_piece(1, "part-10.csv", (7, 1, 10))])
+    unseen = SeenLines(warehouse, "ratings").unseen(piece, [may(1)])
+    assert rows_of(unseen, "piece", "line_no", "rating") == [("part-10.csv", 1, 10)]
+    assert not [path for path in unseen.inputFiles() if "/ratings/" in path]
+    assert rows_of(ratings_from_drops(warehouse), "rating") == [(8,), (9,)]
