@@ -18,7 +18,7 @@ from tastemill.operators.sampling import sample_exactly
 from tastemill.operators.tuning import FACTOR_GRID, FAMILIES, NEIGHBOUR_GRID, Grid, Settings, restored
 from tastemill.plans import model_selection
 from tastemill.plans.backtest import backtest_lists
-from tastemill.plans.own_ratings import OwnRatings, train_on_own_ratings
+from tastemill.plans.own_ratings import OwnRatings, OwnRecommender, answer_own_requests, train_on_own_ratings
 from tastemill.plans.profiling import ACTIVE_RATINGS
 from tastemill.plans.recommendations import answer_requests, recommend_to_all, selected_titles
 from tastemill.plans.refresh import refresh_from_drops
@@ -66,6 +66,14 @@ def add_commands(commands) -> None:
     parser.add_argument("--scale", type=float, nargs=2, default=RATING_SCALE, metavar=("LOWEST", "HIGHEST"))
     parser.add_argument("--into", required=True, metavar="NAME", help="how the published tables' names begin")
 
+    parser = add_command(commands, recommend_own)
+    parser.add_argument("name", help="what train-own was given as --into")
+    parser.add_argument("requests", help="a SELECT of request_id, user, num_recos and rating_threshold")
+    parser.add_argument("candidates", help="a SELECT of the items on offer")
+    parser.add_argument("--clusters", metavar="SELECT", help="items and their cluster")
+    parser.add_argument("--models", choices=FAMILIES, nargs="+", default=["mf"])
+    add_seed(parser)
+
     parser = add_command(commands, recommend)
     _add_requests(parser)
     parser.add_argument("--candidates", nargs=3, metavar=("SELECT", "ID", "NAME"), help="the titles on offer")
@@ -129,6 +137,14 @@ def train_own(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return train_on_own_ratings(warehouse, source, args.into)
 
 
+def recommend_own(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Answer requests from the models of train-own, under the ids that they were trained with."""
+    models = {family: OwnRecommender.load(warehouse, args.name, family) for family in args.models}
+    requests, clusters = warehouse.sql(args.requests), warehouse.sql(args.clusters) if args.clusters else None
+    into = f"{args.name}_recommendations"
+    return _in_list_order(answer_own_requests(warehouse, models, requests, args.candidates, clusters, args.seed, into))
+
+
 def recommend(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Answer requests with the best estimated titles, and with titles from the cluster of a liked one."""
     offered = selected_titles(warehouse, *args.candidates) if args.candidates else None

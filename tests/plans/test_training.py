@@ -5,13 +5,15 @@ from tastemill.operators.factors.model import FactorSettings
 from tastemill.operators.neighbours.model import NeighbourSettings
 from tastemill.operators.tuning import Grid, error_curves, rank_candidates
 from tastemill.plans.model_selection import chosen_settings, select_recommender, tune, validate_recommender
-from tastemill.plans.own_ratings import OwnRatings, OwnRecommender, train_on_own_ratings
+from tastemill.plans.own_ratings import OwnRatings, OwnRecommender, answer_own_requests, train_on_own_ratings
 from tastemill.plans.recommendations import recommend_to_all
 from tastemill.plans.training import load_recommender, train_recommender
 from tastemill.runtime import materialize
 from tests.planted import low_rank_ratings
 from tests.support import close_to, rows_of
 
+REQUESTS = "request_id bigint, user string, num_recos int, rating_threshold double"
+
 
 @pytest.fixture(scope="module")
 def ratings(frame):
@@ -72,8 +74,32 @@ def test_models_are_served_under_the_callers_own_ids(warehouse, frame, ratings):
         assert stranger[0] == "nobody" and 10 <= stranger[2] <= 100
         error = warehouse[f"own_{family}_error"].read().first()
         assert error.rmse < 0.7 * error.mean_only_rmse
-    lists = rows_of(served.recommend(frame([("é 0",), ("nobody",)], "user string"), threshold=10, n=60))
-    assert {item for _, _, item, _ in lists} == set(range(60)) - {row[2] for row in low_rank_ratings() if row[1] == 0}
+    requests = frame([(1, "é 0", 60, 10.0)], REQUESTS)
+    lists = rows_of(answer_own_requests(warehouse, {"mf": served}, requests, "SELECT int(anime_id) FROM votes"), "item")
+    assert {item for (item,) in lists} == set(range(60)) - {row[2] for row in low_rank_ratings() if row[1] == 0}
+
+
+def test_text_ids_get_both_lists_and_only_the_factor_model_serves_strangers(warehouse, frame):
+    votes = [(f"fan {i}", work, 4.0) for i in range(12) for work in ("b", "d", "É", "seen", "gone")]
+    votes += [("ann", "seen", 4.0), ("ann", "gone", 5.0), ("ann", "gone", 3.0)]
+    warehouse.publish("votes", frame(votes, "who string, what string, stars double"))
+    train_on_own_ratings(warehouse, OwnRatings("FROM votes", "who", "what", "stars", (1, 5)), "own", test_share=0.01)
+    clusters = [("a", "x"), ("b", "x"), ("c", None), ("d", "y"), ("É", "x"), ("seen", "x"), ("gone", "x")]
+    warehouse.publish("works", frame(clusters, "work string, shelf string"))
+    models = {family: OwnRecommender.load(warehouse, "own", family) for family in ("knn", "mf")}
+    requests = frame([(1, "ann", 9, 4.5), (2, "stranger", 4, None), (3, "ann", 2, 1.0), (4, None, 1, 1.0)], REQUESTS)
+    on_offer = "SELECT work FROM works WHERE work != 'gone'"
+    answers = answer_own_requests(warehouse, models, requests, on_offer, warehouse["works"].read())
+
+    assert rows_of(answers.where("strategy != 'cluster'")) == [
+        *((2, "mf", place, "stranger", work, 4, None) for place, work in enumerate("abcd", 1)),
+        *((3, "knn", place, "ann", work, 4, None) for place, work in enumerate("bd", 1)),
+        *((3, "mf", place, "ann", work, 4, None) for place, work in enumerate("ab", 1)),
+    ]
+    drawn = rows_of(answers.where("strategy = 'cluster'"), "request_id", "item", "seed_item")
+    assert drawn[:3] == [(1, work, "gone") for work in "abÉ"]
+    assert [row[0] for row in drawn[3:]] == [3, 3]
+    assert rows_of(warehouse["own_mf_items"].read(), "what") == [("b",), ("d",), ("gone",), ("seen",), ("É",)]
 
 
 def test_errors_that_differ_only_by_noise_tie_and_curves_pass_through_the_best(frame):

@@ -82,7 +82,7 @@ def test_any_select_can_be_published_profiled_and_clustered(run, warehouse, caps
 
 
 def test_from_topics_to_both_lists(run, warehouse):
-    assert run("words", "--max-words", 5) == 0
+    assert run("words", "--max-words", 5, "--phrases") == 0
     assert run("topics", "--topics", 2) == 0
     assert run("cluster-titles", "--k", 2) == 0
     select = "SELECT user_id AS who, anime_id AS what, rating / 2 AS stars FROM ratings"
@@ -122,6 +122,9 @@ def test_any_parameter_is_tuned_and_text_ids_are_trained_on(run, warehouse):
     select = "SELECT user_id, name, rating FROM ratings JOIN catalog USING (anime_id)"
     assert run("train-own", select, "user_id", "name", "rating", "--into", "named") == 0
     assert warehouse["named_mf_error"].read().first().rmse < 1
+    request = "SELECT 1 AS request_id, -1L AS user, 2 AS num_recos, 1 AS rating_threshold"
+    assert run("recommend-own", "named", request, "SELECT name FROM catalog") == 0
+    assert warehouse["named_recommendations"].read().where("item LIKE 'title %'").count() == 2
 
 
 def test_an_archive_folder_is_backfilled_and_passes_the_audit(run, warehouse, folder, capsys):
