@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,18 +14,17 @@ from tastemill.llm.words import plain_words
 from tastemill.runtime import materialize
 
 SHORTEST_STEM, LONGEST_STEM = 3, 10
-MOST_TERMS = 1000
-CANDIDATES_PER_TERM = 20
 LEAST_RATE_RATIO = 6.0
 LEAST_TEXTS = 2
 STANDARD_ERRORS = 3.0
 
 
-def mine_terms(labelled: DataFrame, most_terms: int = MOST_TERMS) -> list[str]:
+def mine_terms(labelled: DataFrame) -> list[str]:
     """The words, and stems ending in ``*``, that are surely several times as frequent where ``target`` is above 0.5.
 
     A word counts once for each pair of neighbours that it has, so copies and shared passages add nothing. The surest
-    terms come first, and a stem is taken only if it still passes without the terms already taken.
+    terms come first, and a stem is taken only if it still passes without the terms already taken. Every term that
+    passes is kept, so the caller bounds the result by bounding the ``labelled`` rows.
     """
     texts = labelled.select("text", (F.col("target") > 0.5).alias("marked"), F.xxhash64("text").alias("holder"))
     uses = map_batches(texts, _uses, "word string, neighbours bigint, marked boolean, holder bigint")
@@ -54,7 +55,7 @@ def mine_terms(labelled: DataFrame, most_terms: int = MOST_TERMS) -> list[str]:
     best = sure.where(F.col("share") >= least_share).orderBy(
         F.desc("share"), F.col("term").endswith("*"), F.desc(F.length("term")), "term"
     )
-    return _without_needless(best.drop("share").take(CANDIDATES_PER_TERM * most_terms), least_share, most_terms)
+    return _without_needless(best.drop("share").collect(), least_share)
 
 
 def _least_share(n_marked, n_other):
@@ -63,20 +64,22 @@ def _least_share(n_marked, n_other):
     return (n_marked + z * z / 2 - z * (n_marked * n_other / n + z * z / 4) ** 0.5) / (n + z * z)
 
 
-def _without_needless(candidates: list[tuple[str, float, int]], least_share: float, most_terms: int) -> list[str]:
+def _without_needless(candidates: list[tuple[str, float, int]], least_share: float) -> list[str]:
     taken: dict[str, tuple[float, int]] = {}
+    under_stem = defaultdict(list)
     for term, n_marked, n_other in candidates:
-        if len(taken) == most_terms:
-            break
-        if any(f"{term[:length]}*" in taken for length in range(len(term) + 1)):
+        stems = [f"{term[:length]}*" for length in range(min(len(term), LONGEST_STEM) + 1)]
+        if any(stem in taken for stem in stems):
             continue
-        inner = [other for other in taken if other.startswith(term[:-1])] if term.endswith("*") else []
+        inner = [other for other in under_stem.get(term, ()) if other in taken]
         new_marked = n_marked - sum(taken[other][0] for other in inner)
         new_other = n_other - sum(taken[other][1] for other in inner)
         if new_marked > 0 and _least_share(new_marked, new_other) >= least_share:
             for other in inner:
                 del taken[other]
             taken[term] = n_marked, n_other
+            for stem in stems:
+                under_stem[stem].append(term)
     return list(taken)
 
 

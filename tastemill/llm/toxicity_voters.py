@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
+from functools import cache
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +33,15 @@ COURTESY_PATTERN = r"(?i)\b(?:thank you|many thanks|kind regards|i appreciate|wi
 
 
 class Signal(NamedTuple):
-    """Something to count in a text: the lower-cased words that match ``pattern``, or its matches in the raw text."""
+    """Something to count in a text: the matches of a ``pattern``, or else the lower-cased words that are listed.
+
+    A word is listed if it is one of the ``words`` or begins with one of the ``stems``.
+    """
 
     name: str
-    pattern: str
-    per_word: bool
+    pattern: str | None = None
+    words: frozenset[str] = frozenset()
+    stems: frozenset[str] = frozenset()
 
 
 class Voter(NamedTuple):
@@ -50,8 +55,9 @@ class Voter(NamedTuple):
 
 
 def lexicon(name: str, terms: Iterable[str]) -> Signal:
-    options = [re.escape(term[:-1]) if term.endswith("*") else f"{re.escape(term)}$" for term in terms]
-    return Signal(name, f"^(?:{'|'.join(options) or '$'})", per_word=True)
+    words = frozenset(terms)
+    starred = {term for term in words if term.endswith("*")}
+    return Signal(name, words=words - starred, stems=frozenset(term[:-1] for term in starred))
 
 
 def standard_voters(learned_terms: Sequence[str] = ()) -> list[Voter]:
@@ -60,8 +66,8 @@ def standard_voters(learned_terms: Sequence[str] = ()) -> list[Voter]:
     learned, every = lexicon("learned terms", learned_terms), lexicon("all terms", [*seeds, *learned_terms])
     return [
         *(Voter(name, lexicon(name, terms.split())) for name, terms in SEED_LEXICONS.items()),
-        *(Voter(name, Signal(name, pattern, per_word=False)) for name, pattern in ABUSE_PATTERNS.items()),
-        Voter("courtesy", Signal("courtesy", COURTESY_PATTERN, per_word=False), says=0),
+        *(Voter(name, Signal(name, pattern)) for name, pattern in ABUSE_PATTERNS.items()),
+        Voter("courtesy", Signal("courtesy", COURTESY_PATTERN), says=0),
         Voter("a learned term", learned),
         Voter("frequent learned terms", learned, least_density=0.005),
         Voter("several terms", every, least_hits=2),
@@ -75,13 +81,22 @@ def signals_of(voters: Sequence[Voter]) -> list[Signal]:
 
 
 def count_hits(signals: Sequence[Signal], texts: pa.Array, words: Words) -> np.ndarray:
-    """One row per text and one column per signal. A lexicon is tried once on each distinct word of the batch."""
+    """One row per text and one column per signal. Lexicons of any size are looked up once per distinct word."""
     numbers, vocabulary = words.encoded()
 
+    @cache
+    def beginnings(length: int) -> pa.Array:
+        return pc.utf8_slice_codeunits(vocabulary, 0, length)
+
+    def among(values: pa.Array, known: Iterable[str]) -> np.ndarray:
+        return pc.is_in(values, pa.array(known, values.type)).to_numpy(zero_copy_only=False)
+
     def hits(signal: Signal) -> np.ndarray:
-        if not signal.per_word:
+        if signal.pattern:
             return pc.count_substring_regex(texts, signal.pattern).to_numpy()
-        listed = pc.match_substring_regex(vocabulary, signal.pattern).to_numpy(zero_copy_only=False)
+        listed = among(vocabulary, signal.words)
+        for length, stems in groupby(sorted(signal.stems, key=len), len):
+            listed |= among(beginnings(length), stems)
         return np.diff(np.searchsorted(np.flatnonzero(listed[numbers]), words.first))
 
     return np.column_stack([hits(signal) for signal in signals])
