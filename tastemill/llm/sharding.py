@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.frames import fresh_name
+from tastemill.operators.ranking import number_rows
 from tastemill.runtime import materialize, store
 
 TOLERANCE = 0.001
@@ -49,20 +49,14 @@ def shard_documents(
     """Shuffle documents into shards of near-equal bytes. Adds, or replaces, ``size``, ``shard`` and ``slot``.
 
     A document's size is the UTF-8 bytes of its text plus 1 for a separator, so a null text has size 1. The order is
-    that of a hash of the text and then of the id. Copies are therefore neighbours, and are parted only where the
-    tolerance cannot be met otherwise. Repeated rows, and copies whose ids are null, share a shard unless they are
-    too many for one task. Then all rows are first stored with serial numbers, by which these are parted too.
+    that of a hash of the text, then of the id, and then of a copy number that only parts repeated rows. Copies are
+    therefore neighbours, and are parted only where the tolerance cannot be met otherwise. The order of the input
+    decides nothing but which of several rows with the same text and id gets which of their places.
     No document is cut, however long. Other columns are passed through, and an empty table gives no rows.
     """
     sized = docs.withColumn("size", F.coalesce(F.octet_length(text_column), F.lit(0)).cast("bigint") + 1)
-    serial, key = fresh_name(sized, "serial"), _document_key(text_column, id_column)
-    cells, splitters = _refine(sized, key, F.col("size"), n_shards, tolerance)
-    n_rows = sum(cell.n_rows for cell in cells)
-    if any(cell.n_rows > 1 and cell.load(n_rows) > 1 for cell in cells):
-        sized = materialize(sized.withColumn(serial, F.monotonically_increasing_id()))
-        key = _document_key(text_column, serial)
-        cells, splitters = _refine(sized, key, F.col("size"), n_shards, tolerance)
-    return _exchange(sized, key, cells, splitters, [id_column]).drop(serial)
+    key = _document_key(text_column, id_column)
+    return _exchange(sized, key, *_refine(sized, key, F.col("size"), n_shards, tolerance, True), [id_column])
 
 
 def histogram_sort(
@@ -75,7 +69,7 @@ def histogram_sort(
     are 0. With few rows some shards stay empty. ``rows`` is read twice, so it must give the same keys each time.
     """
     key = F.coalesce(key.cast("bigint"), F.lit(-(2**63)))
-    return _exchange(rows, key, *_refine(rows, key, size, n_shards, tolerance), ties)
+    return _exchange(rows, key, *_refine(rows, key, size, n_shards, tolerance, False), ties)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -83,33 +77,48 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _document_key(text_column: str, parted_by: str) -> Column:
-    """A hash of the text in the high bits, and one of the column that tells its copies apart in the low bits."""
+def _document_key(text_column: str, id_column: str) -> Column:
+    """A hash of the text in the high bits, and one of the id in the low bits."""
     of_text = F.shiftleft(F.shiftright(F.xxhash64(F.coalesce(text_column, F.lit(""))), ID_BITS), ID_BITS)
-    return of_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(parted_by), 64 - ID_BITS))
+    return of_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(id_column), 64 - ID_BITS))
 
 
 def _exchange(rows: DataFrame, key: Column, cells: list[Cell], splitters: list[int], ties: Sequence[str]) -> DataFrame:
-    """Shuffle the rows by cell, so that many tasks share a shard, and number them from their cell's first slot."""
-    shards, first_slots, filled = [bisect_right(splitters, cell.least_key) for cell in cells], [], Counter()
-    for shard, cell in zip(shards, cells, strict=True):
-        first_slots.append(filled[shard])
-        filled[shard] += cell.n_rows
+    """Shuffle the rows by cell, so that many tasks share a shard, and rank them from their cell's first rank."""
+    firsts = list(accumulate((cell.n_rows for cell in cells), initial=0))
+    key_name, cell_name, rank_name = (fresh_name(rows, hint) for hint in ("key", "cell", "rank"))
+    keyed = rows.withColumn(key_name, key)
+    # Refining has left only cells of a single key too large for a task. Their rows are numbered in ranges instead.
+    hot = [(cell, first) for cell, first in zip(cells, firsts) if cell.n_rows > 1 and cell.load(firsts[-1]) > 1]
+    is_hot = F.col(key_name).isin([cell.least_key for cell, _ in hot])
 
-    key_name, cell_name = fresh_name(rows, "key"), fresh_name(rows, "cell")
     cell = _count_at_most(F.col(key_name), [cell.least_key for cell in cells]) - 1
     place = F.row_number().over(Window.partitionBy(cell_name).orderBy(key_name, *ties)) - 1
-    placement = {
-        "shard": F.get(_numbers(shards), cell_name).cast("int"),
-        "slot": F.get(_numbers(first_slots), cell_name) + place,
-    }
-    return rows.withColumn(key_name, key).withColumn(cell_name, cell).withColumns(placement).drop(key_name, cell_name)
+    rank = F.get(_numbers(firsts), cell_name) + place
+    ranked = keyed.where(~is_hot).withColumn(cell_name, cell).withColumn(rank_name, rank).drop(cell_name)
+    if hot:
+        ranked = ranked.union(_ranked_in_ranges(keyed.where(is_hot), [key_name, *ties], hot))
+    shard = _count_at_most(F.col(rank_name), [0, *splitters]) - 1
+    slot = F.col(rank_name) - F.get(_numbers([0, *splitters]), "shard")
+    return ranked.withColumn("shard", shard).withColumn("slot", slot).drop(key_name, rank_name)
+
+
+def _ranked_in_ranges(rows: DataFrame, order: Sequence[str], hot: Sequence[tuple[Cell, int]]) -> DataFrame:
+    """The rows of the ``hot`` cells, each of which is given with its first rank, and then their own ranks."""
+    packed = rows.select(F.struct(*order), F.monotonically_increasing_id(), F.struct("*")).toDF("by", "copy", "row")
+    numbered = number_rows(materialize(packed), ["by", "copy"], "number", start=0).rows
+    numbers = list(accumulate((cell.n_rows for cell, _ in hot[:-1]), initial=0))
+    shifts = _numbers([first - number for (_, first), number in zip(hot, numbers, strict=True)])
+    return numbered.select("row.*", F.col("number") + F.get(shifts, _count_at_most(F.col("number"), numbers) - 1))
 
 
 def _refine(
-    rows: DataFrame, key: Column, size: Column, n_shards: int, tolerance: float
+    rows: DataFrame, key: Column, size: Column, n_shards: int, tolerance: float, part_keys: bool
 ) -> tuple[list[Cell], list[int]]:
-    """The final histogram, and the least key of each shard but the first."""
+    """The final histogram, and how many rows come before each shard but the first.
+
+    With ``part_keys``, rows of one key are taken to be of one size, and a splitter may fall among them.
+    """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     sizes = rows.select(key.alias("key"), F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"))
@@ -120,7 +129,7 @@ def _refine(
     slack = max(tolerance * facts["total"] / n_shards, facts["largest"] / 2)
     targets, splitters = [facts["total"] * shard / n_shards for shard in range(1, n_shards)], []
     while True:
-        found, missed = _settle(targets, cells, slack)
+        found, missed = _settle(targets, cells, slack, part_keys)
         splitters, targets = splitters + found, [target for target, _ in missed]
         parts = {cell: math.ceil(4 * load) for cell in cells if (load := cell.load(facts["n_rows"])) > 1}
         for _, cell in missed:
@@ -131,15 +140,20 @@ def _refine(
         cells = _histogram(sizes, sorted(probes | {cell.least_key for cell in cells}))
 
 
-def _settle(targets: list[float], cells: list[Cell], slack: float) -> tuple[list[int], list[tuple[float, Cell]]]:
+def _settle(
+    targets: list[float], cells: list[Cell], slack: float, part_keys: bool
+) -> tuple[list[int], list[tuple[float, Cell]]]:
     """The splitters of the targets that need no finer probes, and the other targets with the cells they lie in."""
     below = list(accumulate((cell.n_bytes for cell in cells[:-1]), initial=0))
-    found, missed = [], []
+    firsts, found, missed = list(accumulate((cell.n_rows for cell in cells), initial=0)), [], []
     for target in targets:
         at = bisect_right(below, target) - 1
         cell, short = cells[at], target - below[at]
-        error, splitter = min((short, cell.least_key), (cell.n_bytes - short, cell.greatest_key + 1))
-        if error <= slack or cell.least_key == cell.greatest_key:
+        error, splitter = min((short, firsts[at]), (cell.n_bytes - short, firsts[at + 1]))
+        is_one_key = cell.least_key == cell.greatest_key
+        if error > slack and is_one_key and part_keys:
+            found.append(firsts[at] + round(short / cell.n_bytes * cell.n_rows))
+        elif error <= slack or is_one_key:
             found.append(splitter)
         else:
             missed.append((target, cell))

@@ -51,6 +51,14 @@ def test_a_third_of_the_rows_is_parted_even_if_nothing_tells_them_apart(document
     assert {row.serial for row in placed} == {"my serial"} and sharded.columns[-3:] == ["serial", "shard", "slot"]
 
 
+@pytest.mark.parametrize("n_repeats", [100, 10_000])
+def test_places_do_not_depend_on_the_order_of_the_input(documents, n_repeats):
+    rows = [*((i, prose(i // 2, 20)) for i in range(2000)), *[(7, "again"), (None, "and again")] * n_repeats]
+    forwards, backwards = (shard_documents(documents(given), 16) for given in (rows, rows[::-1]))
+    assert rows_of(forwards) == rows_of(backwards)
+    assert_balanced(forwards.collect(), 16, 0.001)
+
+
 def test_odd_rows_survive_the_round_trip_through_files(spark, documents, tmp_path):
     rows = [*((i, prose(i, 500)) for i in range(60)), *odd_rows()]
     write_shards(shard_documents(documents(rows), 4), str(tmp_path / "shards"))
