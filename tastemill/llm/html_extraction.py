@@ -1,89 +1,93 @@
 """The main text of web pages, as the maximum-scoring subsequence of their tokens (Pasternack and Roth, 2009).
 
-Every word scores above zero and every tag below, by how often its kind lies in the content of labelled pages. One
-linear scan finds the stretch of a page with the highest sum, and the blocks of text in it are the result.
+A logistic model, learned from labelled pages, says how likely each token is content (see :mod:`.html_features`). A
+word scores that probability, and a tag scores below zero by the opposite one. One linear scan finds the stretch with
+the highest sum. Its blocks of text are the result, but for those whose learned names mark them as adverts or the like.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.frames import batch_function, bounded_sample, map_batches, text_or_empty
-from tastemill.llm.html_tokens import BLOCKS, FURNITURE_TAG, LINKED_WORDS, WORDS, Token, read_tokens
+from tastemill.llm.html_features import PRIOR_WEIGHTS, TEXT_TAGS, Features, Layout, prior_spread
+from tastemill.llm.html_tokens import Page, Token, read_page
+from tastemill.llm.linear import fit_tallies
 from tastemill.runtime import materialize
 
 MOST_LABELLED_PAGES = 5000
 # A tag that is never content costs as much as this many words of sure content gain. Those of running text are as
 # common in boilerplate as in articles and seldom part the two, so they cost less.
 TAG_COST, TEXT_TAG_COST = 6.5, 1.0
-# The prior shares below count as much as this many labelled tokens.
-PRIOR_WEIGHT = 20.0
-# An article element without the page's headline is a teaser if this many times its words lie outside all articles.
-TEASER_RATIO = 4
-
-# Where a token lies: in or outside the article that its page marks, or else in or outside a hint at content.
-ARTICLE, OUTSIDE, MAIN, PAGE = "article", "outside", "main", "page"
-
-# Tags that belong to running text, and tags that give it structure.
-TEXT_TAGS = frozenset(
-    """<abbr> <b> <blockquote> <br> <cite> <code> <em> <h1> <h2> <h3> <h4> <h5> <h6> <i> <mark> <p> <pre> <q> <s>
-    <small> <strong> <sub> <sup> <u> <wbr>""".split()
-)
-STRUCTURE_TAGS = frozenset("<dd> <dl> <dt> <figcaption> <figure> <font> <img> <li> <ol> <section> <span> <ul>".split())
-KINDS = TEXT_TAGS | STRUCTURE_TAGS | {f"<{name}>" for name in BLOCKS} | {"<a>", FURNITURE_TAG, WORDS, LINKED_WORDS}
-OTHER_TAG = "<other>"
+# A block in the region is left out if its names lower the log-odds of all its words by more than this.
+DAMNING_NAMES = 3.0
 
 
 class TokenWeights(NamedTuple):
-    """The score of a tag, or of one word, by zone and kind."""
+    """What each feature adds to the log-odds that a token is content."""
 
-    scores: dict[tuple[str, str], float]
+    weights: Mapping[str, float] = PRIOR_WEIGHTS
 
     @classmethod
-    def from_counts(cls, counts: Mapping[tuple[str, str], tuple[int, int]]) -> TokenWeights:
-        """From how many labelled tokens were content, and how many there were. Without any, the priors decide."""
-        scores = {}
-        for zone in (ARTICLE, OUTSIDE, MAIN, PAGE):
-            for kind in (*KINDS, OTHER_TAG):
-                n_content, n = counts.get((zone, kind), (0, 0))
-                share = (n_content + PRIOR_WEIGHT * _prior_share(zone, kind)) / (n + PRIOR_WEIGHT)
-                cost = TEXT_TAG_COST if kind in TEXT_TAGS else TAG_COST
-                scores[zone, kind] = share if kind in (WORDS, LINKED_WORDS) else cost * (share - 1)
-        return cls(scores)
+    def from_tallies(cls, tallies: Iterable[tuple[Features, int, int]]) -> TokenWeights:
+        """From sets of features, each with how many of its labelled tokens were content and how many there were."""
+        tallies = sorted(tallies)
+        numbers = {name: at for at, name in enumerate(sorted({name for names, _, _ in tallies for name in names}))}
+        uses = np.array([(row, numbers[name]) for row, (names, _, _) in enumerate(tallies) for name in names], int)
+        counts = np.array([counted for _, *counted in tallies], float)
+        priors = np.array([(PRIOR_WEIGHTS.get(name, 0), prior_spread(name)) for name in numbers])
+        fitted = fit_tallies(*uses.T, *counts.T, *priors.T).round(6).tolist() if tallies else []
+        return cls(PRIOR_WEIGHTS | dict(zip(numbers, fitted, strict=True)))
+
+    def scores(self, page: Page) -> Iterator[tuple[float, float]]:
+        """Each token's score, and the part of its log-odds that comes from its names."""
+        sums: dict[Features, float] = {}
+        for token, described in zip(page.tokens, Layout(page).features(), strict=True):
+            for features in described:
+                if features not in sums:
+                    sums[features] = sum(self.weights.get(name, 0.0) for name in features)
+            named = sums[described[0]]
+            share = 1 / (1 + math.exp(-max(-30.0, min(named + sums[described[1]], 30.0))))
+            cost = TEXT_TAG_COST if token.kind in TEXT_TAGS else TAG_COST
+            yield token.n_words * share if token.text else cost * (share - 1), named
 
     def main_text(self, html: str) -> str:
         """The blocks that have a word in the best region, each with single spaces, joined by line breaks."""
-        tokens = read_tokens(html)
-        zones = _zones(tokens, _largest_article(tokens))
-        region = best_region(self.scores[zone, _kind(token)] * _size(token) for zone, token in zip(zones, tokens))
-        wanted = {token.block for token in tokens[region] if token.n_words}
-        return "\n".join(text for block, text in _blocks(tokens) if block in wanted)
+        page = read_page(html)
+        scored = list(self.scores(page))
+        region = best_region(score for score, _ in scored)
+        within = zip(page.tokens[region], scored[region], strict=True)
+        wanted = {token.block for token, (_, named) in within if token.n_words and named > -DAMNING_NAMES}
+        return "\n".join(text for block, text in _blocks(page.tokens) if block in wanted)
 
 
 def fit_token_weights(
     pages: DataFrame, label_column: str | None = None, most_pages: int = MOST_LABELLED_PAGES, html_column: str = "html"
 ) -> TokenWeights:
-    """Learn from at most ``most_pages`` distinct pages, whose ``label_column`` holds their main text, a block a line.
+    """Learn from at most ``most_pages`` distinct labelled pages. ``label_column`` is their main text, a block a line.
 
-    A page without a label is labelled by its own markup if it has an article element, and is otherwise ignored. Each
-    page also counts with its markers hidden, which teaches the weights for pages that have none.
+    Without that column, the pages whose text lies mostly in one article element are labelled by it. That element is
+    then no feature. Each page also counts with its sections and names hidden, which teaches the weights for pages that
+    have none. Without any labelled page the prior weights are returned.
     """
     label = F.col(label_column) if label_column else F.lit(None).cast("string")
     labelled = pages.select(text_or_empty(html_column).alias("html"), label.alias("label"))
+    labelled = labelled.where("label IS NOT NULL" if label_column else F.col("html").rlike(r"(?i)<article[\s>]"))
     labelled = labelled.withColumn("digest", F.xxhash64("html", "label"))
     chosen = materialize(bounded_sample(materialize(labelled.select("digest").distinct()), "digest", most_pages))
     sample = labelled.join(F.broadcast(chosen), "digest", "left_semi").drop("digest").distinct()
-    tallies = map_batches(sample, _tally_pages, "zone string, kind string, content boolean, n bigint")
-    counts = tallies.groupBy("zone", "kind").agg(F.expr("sum(IF(content, n, 0))"), F.sum("n")).collect()
-    return TokenWeights.from_counts({(zone, kind): (n_content, n) for zone, kind, n_content, n in counts})
+    tallies = map_batches(sample, _tally_pages, "features array<string>, content boolean, n bigint").groupBy("features")
+    return TokenWeights.from_tallies(tallies.agg(F.expr("sum(IF(content, n, 0))"), F.sum("n")).collect())
 
 
 def extract_main_text(
@@ -91,10 +95,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Add, or replace, the main text of every row. Nothing is shuffled, and other columns are passed through.
 
-    Menus, page headers and footers, sidebars, notices, adverts, forms, reader comments and hidden elements give no
-    words, even inside the best region. Null html and pages with nothing else give the empty text. Broken and
-    cut-off markup is read as far as it goes. Of equally good regions the first wins. Pages of any length are read
-    whole, repeated rows each get their text, and an empty table gives no rows.
+    Null html, and pages with nothing but menus, adverts and the like, give the empty text. Broken and cut-off markup
+    is read as far as it goes. Of equally good regions the first wins. Pages of any length are read whole, repeated
+    rows each get their text, and an empty table gives no rows.
     """
 
     def main_texts(htmls: pa.Array) -> pa.Array:
@@ -116,86 +119,49 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
-def _prior_share(zone: str, kind: str) -> float:
-    if zone in (ARTICLE, OUTSIDE):
-        return 0.999 if zone == ARTICLE else 0.001
-    if kind in TEXT_TAGS:
-        return 0.98
-    if kind == WORDS or kind in STRUCTURE_TAGS:
-        return 0.9
-    return 0.2 if kind == LINKED_WORDS or zone == PAGE else 0.8
-
-
-def _kind(token: Token) -> str:
-    return token.kind if token.kind in KINDS else OTHER_TAG
-
-
-def _size(token: Token) -> int:
-    return token.n_words if token.text else 1
-
-
-def _largest_article(tokens: Sequence[Token]) -> int:
-    """The number of the article element with the most unlinked words. 0 if there is none, or it too is a teaser."""
-    sizes: Counter[int] = Counter()
-    headed: set[int] = set()
-    for token in tokens:
-        if token.kind == WORDS and token.n_words:
-            sizes[token.article] += token.n_words
-        elif token.kind == "<h1>" and (token.article or token.in_main):
-            headed.add(token.article)
-    outside = sizes.pop(0, 0)
-    largest = max(sizes, key=sizes.get, default=0)
-    return 0 if headed == {0} and outside > TEASER_RATIO * sizes[largest] else largest
-
-
-def _zones(tokens: Sequence[Token], article: int) -> list[str]:
-    if article:
-        return [ARTICLE if token.article == article else OUTSIDE for token in tokens]
-    return [MAIN if token.in_main or token.article else PAGE for token in tokens]
-
-
 def _blocks(tokens: Iterable[Token]) -> Iterator[tuple[int, str]]:
     for block, members in groupby(tokens, attrgetter("block")):
         if words := "".join([token.text for token in members]).split():
             yield block, " ".join(words)
 
 
-def _content(tokens: Sequence[Token], article: int, label: str | None) -> range:
-    """The tokens from the first labelled word to the last, with the text tags that enclose those two."""
-    if label is None:
-        blocks = {token.block for token in tokens if article and token.article == article}
-    else:
+def _labelled(html: str, label: str | None) -> tuple[Layout, set[int]]:
+    """The page as the model may see it, and the numbers of its blocks of content."""
+    layout = Layout(page := read_page(html))
+    if label is not None:
         lines = {" ".join(line.split()) for line in label.split("\n")}
-        blocks = {block for block, text in _blocks(tokens) if text in lines}
-    places = [at for at, token in enumerate(tokens) if token.n_words and token.block in blocks]
-    if not places:
-        return range(0)
-
-    def encloses(at: int) -> bool:
-        return 0 <= at < len(tokens) and (tokens[at].kind in TEXT_TAGS or not _size(tokens[at]))
-
-    first, last = places[0], places[-1]
-    while encloses(first - 1):
-        first -= 1
-    while encloses(last + 1):
-        last += 1
-    return range(first, last + 1)
+        return layout, {block for block, text in _blocks(page.tokens) if text in lines}
+    articles = (number for number, element in enumerate(page.elements) if element.tag == "article")
+    article = next((number for number in articles if 2 * layout.masses[number] > layout.masses[0]), None)
+    if article is None:
+        return layout, set()
+    # What is named as furniture inside the article is no content, unless the same holds for the article itself.
+    inside, named_alike = layout.inside(article), [suspect == layout.suspect[article] for suspect in layout.suspect]
+    elements = [element._replace(tag="div") if element.tag == "article" else element for element in page.elements]
+    tokens = [token._replace(kind="<div>") if token.kind == "<article>" else token for token in page.tokens]
+    blocks = {token.block for token in tokens if token.n_words and inside[token.element] and named_alike[token.element]}
+    return Layout(Page(page.title, elements, tokens)), blocks
+
+
+def _examples(layout: Layout, blocks: set[int]) -> Iterator[tuple[Features, bool]]:
+    """A word is content if its block is, and so is a tag between two such words.
+
+    So are all tags of the element around the content, if it holds nothing else but what is named as furniture.
+    """
+    tokens = layout.page.tokens
+    if places := [at for at, token in enumerate(tokens) if token.n_words and token.block in blocks]:
+        inside = layout.inside(layout.common_ancestor(tokens[places[0]].element, tokens[places[-1]].element))
+        beyond = (token.element for token in tokens[: places[0]] + tokens[places[-1] + 1 :] if token.n_words)
+        is_exact = all(layout.suspect[element] or not inside[element] for element in beyond)
+        for plain in (False, True):
+            for at, (token, (names, shape)) in enumerate(zip(tokens, layout.features(plain), strict=True)):
+                if token.n_words:
+                    yield names + shape, token.block in blocks
+                elif not token.text:
+                    yield names + shape, places[0] < at < places[-1] or is_exact and inside[token.element]
 
 
 def _tally_pages(batch: pa.RecordBatch) -> pa.RecordBatch:
-    tally: Counter[tuple[str, str, bool]] = Counter()
-    for html, label in zip(batch["html"].to_pylist(), batch["label"].to_pylist(), strict=True):
-        tokens = read_tokens(html)
-        article = _largest_article(tokens)
-        content = _content(tokens, article, label)
-        if not content:
-            continue
-        views = zip(tokens, _zones(tokens, article), _zones(tokens, 0), strict=True)
-        for at, (token, marked, hinted) in enumerate(views):
-            # Tags at the rim of a marked article part nothing from it.
-            is_content = at in content or marked == ARTICLE and not token.text
-            tally[marked, _kind(token), is_content] += _size(token)
-            for zone in {hinted, PAGE} - {marked}:
-                tally[zone, _kind(token), at in content] += _size(token)
-    schema = pa.schema({"zone": pa.string(), "kind": pa.string(), "content": pa.bool_(), "n": pa.int64()})
+    tally = Counter(example for row in batch.to_pylist() for example in _examples(*_labelled(**row)))
+    schema = pa.schema({"features": pa.list_(pa.string()), "content": pa.bool_(), "n": pa.int64()})
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, (*key, n))) for key, n in tally.items()], schema)

@@ -7,7 +7,7 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-WORDS, LINKED_WORDS, FURNITURE_TAG = "words", "linked words", "<furniture>"
+WORDS, LINKED_WORDS = "words", "linked words"
 
 # HTML elements by how they shape text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -17,18 +17,13 @@ BLOCKS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
+ROOTS = frozenset(["html", "body"])
 NAMED_AFTER_THEIR_TEXT = frozenset("h1 h2 h3 h4 h5 h6".split())
-ENDED_BY_THEIR_LIKE = frozenset("a dd dt li option td th tr".split())
-
-# Page furniture is what surrounds an article. These are its elements, and the words of its classes, ids and roles.
-FURNITURE_ELEMENTS = frozenset("aside audio button canvas dialog footer form label menu nav select svg video".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+# The open elements that a start tag ends without an end tag.
+IMPLIED_ENDS = {name: {name} for name in ("a", "li", "option")} | dict.fromkeys(("dd", "dt"), {"dd", "dt"})
+IMPLIED_ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | {"tr": {"td", "th", "tr"}}
+# Form controls, and media whose inner text is shown only where they cannot be.
+UNSHOWN = frozenset("audio button canvas datalist label select svg video".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
@@ -37,50 +32,39 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_ABOUT_SOMETHING_ELSE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Token(NamedTuple):
     """A tag, whose ``kind`` is its name in angle brackets, or the text between two tags.
 
-    ``block`` numbers the page's blocks of text. ``article`` numbers, from 1, the outermost element around the token
-    that calls itself an article, and ``in_main`` says whether any element around it hints at content.
+    ``block`` numbers the page's blocks of text. ``element`` is the number of the tag's own, or of that around the text.
     """
 
     kind: str
     block: int
-    article: int
-    in_main: bool
+    element: int
     text: str = ""
     n_words: int = 0
 
 
-class _Element(NamedTuple):
-    """An open element, and what holds for everything in it. ``furniture`` names the element that made it such."""
-
-    number: int = 0
-    name: str = ""
-    furniture: str = ""
-    article: int = 0
-    in_main: bool = False
+class Element(NamedTuple):
+    """``labels`` are its classes, id and roles. Elements are numbered as they open, and 0 is the page itself."""
 
+    parent: int
+    tag: str
+    labels: tuple[str, ...]
 
-def read_tokens(html: str) -> list[Token]:
-    """The tags and decoded texts of a page, without scripts, styles and comments. Furniture leaves only its tags.
 
-    The wrapper of a whole layout may be named after the furniture in it, as in ``sidebar-left``. Where that leaves no
-    running text, the page is read again without the classes of the elements around an article's headline.
-    """
-    reader = _read(html, _Reader())
-    if reader.around_headline and not any(token.kind == WORDS and token.n_words for token in reader.tokens):
-        reader = _read(html, _Reader(wrappers=reader.around_headline))
-    return reader.tokens
+class Page(NamedTuple):
+    title: str
+    elements: list[Element]
+    tokens: list[Token]
 
 
-def _read(html: str, reader: _Reader) -> _Reader:
-    at = 0
+def read_page(html: str) -> Page:
+    """The tags and decoded texts of a page, without scripts, styles, comments, form controls and hidden elements."""
+    reader, title, at = _Reader(), "", 0
     while found := _MARKUP.search(html, at):
         reader.text(html[at : found.start()])
         at = found.end()
@@ -94,83 +78,65 @@ def _read(html: str, reader: _Reader) -> _Reader:
             reader.start(name, attributes)
         elif not attributes.endswith("/"):
             end = re.compile(rf"</{name}\b[^>]*+>?", re.IGNORECASE).search(html, at)
+            if name == "title" and end and not title:
+                title = _decoded(html[at : end.start()])
             at = end.end() if end else len(html)
     reader.text(html[at:])
-    return reader
+    return Page(title, reader.elements, reader.tokens)
 
 
 class _Reader:
-    """Elements are numbered as they open. The classes of those among ``wrappers`` say nothing."""
-
-    def __init__(self, wrappers: frozenset[int] = frozenset()):
+    def __init__(self):
         self.tokens: list[Token] = []
-        self.around_headline: frozenset[int] = frozenset()
-        self._wrappers = wrappers
-        self._open = [_Element()]
+        self.elements = [Element(0, "", ())]
+        self._hidden, self._open, self._block = [False], [0], 0
         self._n_open: Counter[str] = Counter()
-        self._block = self._n_articles = self._n_elements = 0
 
     def text(self, raw: str) -> None:
-        around = self._open[-1]
-        if raw and not around.furniture:
+        if raw and not self._hidden[around := self._open[-1]]:
             text, kind = _decoded(raw), LINKED_WORDS if self._n_open["a"] else WORDS
-            self.tokens.append(Token(kind, self._block, around.article, around.in_main, text, len(text.split())))
+            self.tokens.append(Token(kind, self._block, around, text, len(text.split())))
 
     def start(self, name: str, attributes: str) -> None:
         if name in BLOCKS and name != "br":
             self._close("p")
-        if name in ENDED_BY_THEIR_LIKE and self._open[-1].name == name:
-            self._close(name)
-        if name == "h1" and self._n_open["article"] and not self.around_headline:
-            self.around_headline = frozenset(element.number for element in self._open)
-        self._n_elements += 1
-        element = self._element(self._n_elements, name, attributes)
-        self._tag(name, element)
+        while (innermost := self.elements[self._open[-1]].tag) in IMPLIED_ENDS.get(name, ()):
+            self._close(innermost)
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        number, parent = len(self.elements), self._open[-1]
+        self.elements.append(Element(parent, name, self._labels(name, values)))
+        self._hidden.append(self._hidden[parent] or name in UNSHOWN or name not in ROOTS and _is_hidden(values))
+        self._tag(name, number)
         if name not in VOID and not (attributes.endswith("/") and attributes[-2:-1] in " \"'"):
-            self._open.append(element)
+            self._open.append(number)
             self._n_open[name] += 1
 
     def end(self, name: str) -> None:
         self._tag(name, self._close(name) or self._open[-1])
 
-    def _tag(self, name: str, element: _Element) -> None:
+    def _tag(self, name: str, element: int) -> None:
         self._block += name in BLOCKS
-        kind = FURNITURE_TAG if element.furniture else f"<{name}>"
-        # Within content, an advert or a share bar is one interruption, however many tags it has.
-        if element.furniture and element.in_main and self.tokens and self.tokens[-1].kind == FURNITURE_TAG:
-            return
-        self.tokens.append(Token(kind, self._block, element.article, element.in_main))
+        if not self._hidden[element]:
+            self.tokens.append(Token(f"<{name}>", self._block, element))
 
-    def _close(self, name: str) -> _Element | None:
+    def _close(self, name: str) -> int | None:
         """Close the innermost open element of this name, and all that were left open in it."""
         while self._n_open[name]:
-            element = self._open.pop()
-            self._n_open[element.name] -= 1
-            if element.name == name:
-                return element
+            number = self._open.pop()
+            self._n_open[self.elements[number].tag] -= 1
+            if self.elements[number].tag == name:
+                return number
         return None
 
-    def _element(self, number: int, name: str, attributes: str) -> _Element:
-        _, _, furniture, article, in_main = self._open[-1]
+    def _labels(self, name: str, values: dict[str, str]) -> tuple[str, ...]:
         # Classes describe the whole page on its root, and colour the syntax in code.
-        described = attributes and name not in ("html", "body") and not (self._n_open["pre"] or self._n_open["code"])
-        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)} if described else {}
-        if name in NAMED_AFTER_THEIR_TEXT:
-            values.pop("id", None)
-        words = _name_words(values) if values and number not in self._wrappers else frozenset()
-
-        is_main = name == "main" or values.get("role") == "main"
-        is_article = name == "article" or values.get("role") == "article" or values.get("itemprop") == "articleBody"
-        if is_main or is_article and furniture == "form":
-            furniture = ""
-        heads_content = article or self._n_open["main"] or not CONTENT_WORDS.isdisjoint(words)
-        heads_page = (name == "header" or "header" in words) and not heads_content
-        looks_like_furniture = name in FURNITURE_ELEMENTS or heads_page or not FURNITURE_WORDS.isdisjoint(words)
-        if looks_like_furniture and not is_main or values and _is_hidden(values):
-            furniture = name if furniture in ("", "form") else furniture
-        if is_article and not article and not furniture:
-            article = self._n_articles = self._n_articles + 1
-        return _Element(number, name, furniture, article, in_main or is_main or not CONTENT_WORDS.isdisjoint(words))
+        if name in ROOTS or self._n_open["pre"] or self._n_open["code"]:
+            return ()
+        if name == "header" and not any(self._n_open[section] for section in ("article", "main", "section")):
+            # The role that HTML implies for the header of a whole page.
+            values.setdefault("role", "banner")
+        keys = ("class", "role") if name in NAMED_AFTER_THEIR_TEXT else ("class", "role", "id")
+        return tuple(label for key in keys if key in values for label in values[key].split())
 
 
 def _decoded(raw: str) -> str:
@@ -181,10 +147,5 @@ def _decoded(raw: str) -> str:
         return unescape(re.sub(r"&#\d{100,};?", "�", raw))
 
 
-def _name_words(values: dict[str, str]) -> frozenset[str]:
-    names = _ABOUT_SOMETHING_ELSE.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-    return frozenset(part.lower() for part in _NAME_PART.findall(names))
-
-
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or values.get("aria-hidden") == "true" or bool(_INVISIBLE.search(values.get("style", "")))

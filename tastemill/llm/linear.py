@@ -1,4 +1,4 @@
-"""Logistic regression on hard or soft labels, fitted by MLlib."""
+"""Logistic regression on hard or soft labels: by MLlib for tables of examples, and directly for small tallies."""
 
 from __future__ import annotations
 
@@ -56,3 +56,41 @@ def fit_logistic(examples: DataFrame, n_features: int, penalty: float, standardi
     )
     fitted = estimator.fit(weighted.where("weight > 0").coalesce(parallelism(examples.sparkSession)))
     return LinearModel(fitted.coefficients.toArray(), fitted.intercept, base_rate)
+
+
+def fit_tallies(
+    rows: np.ndarray, features: np.ndarray, n_ones: np.ndarray, n: np.ndarray, means: np.ndarray, spreads: np.ndarray
+) -> np.ndarray:
+    """The likeliest weights under normal priors, by Newton steps that conjugate gradients solve.
+
+    ``rows`` and ``features`` say which tally has which feature. A tally counts ``n`` examples, ``n_ones`` of label 1.
+    """
+
+    def forward(steps: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, (steps * spreads)[features], len(n))
+
+    def backward(per_row: np.ndarray) -> np.ndarray:
+        return np.bincount(features, per_row[rows], len(means)) * spreads
+
+    def loss(steps: np.ndarray) -> float:
+        odds = start + forward(steps)
+        return (n * np.logaddexp(0, odds) - n_ones * odds).sum() + steps @ steps / 2
+
+    start, moved = forward(means / spreads), np.zeros(len(means))
+    for _ in range(MOST_ITERATIONS):
+        shares = logistic(start + forward(moved))
+        step, rest = np.zeros(len(means)), backward(n_ones - n * shares) - moved
+        direction, size = rest, rest @ rest
+        for _ in range(MOST_ITERATIONS):
+            if size < 1e-12:
+                break
+            bent = backward(n * shares * (1 - shares) * forward(direction)) + direction
+            length = size / (direction @ bent)
+            step, rest = step + length * direction, rest - length * bent
+            direction, size = rest + rest @ rest / size * direction, rest @ rest
+        while loss(moved + step) > loss(moved):
+            step /= 2
+        moved += step
+        if np.abs(step).max() < 1e-7:
+            break
+    return means + moved * spreads

@@ -1,18 +1,21 @@
 """All pages here are made up for the tests."""
 
+import re
 import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemill.llm.html_extraction import PAGE, TokenWeights, best_region, extract_main_text, fit_token_weights
-from tastemill.llm.html_tokens import LINKED_WORDS, WORDS
+from tastemill.llm import html_extraction
+from tastemill.llm.html_extraction import TokenWeights, best_region, extract_main_text, fit_token_weights
+from tastemill.llm.html_tokens import read_page
+from tastemill.llm.tables import read_table
 from tests.llm.texts import prose
-from tests.support import in_order, rows_of
+from tests.support import data_folder, rows_of
 
 PAGES = "page_id bigint, html string, text string"
-UNTRAINED = TokenWeights.from_counts({})
+UNTRAINED = TokenWeights()
 
 HEAD = '<!DOCTYPE html><head><title>Site</title><style>p{}</style><script>let t = "</p><p>no";</script></head>'
 MENU = "<ul>" + "".join(f'<li><a href="/{n}?a>b">Link {n}</a>' for n in range(6)) + "</ul>"
@@ -41,6 +44,12 @@ def page(seed, layout):
     return HEAD + html, "\n".join(blocks)
 
 
+@pytest.fixture(scope="module")
+def learned(spark) -> TokenWeights:
+    """The weights that pages of one layout teach by their markup."""
+    return fit_token_weights(read_table(spark, data_folder("sf0.001"), "pages"))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(-5, 5), max_size=25))
 def test_the_scan_finds_the_best_of_all_stretches(scores):
@@ -49,24 +58,53 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
 
 
 @pytest.mark.parametrize("label_column", ["text", None], ids=["given labels", "labels from markup"])
-def test_articles_of_held_out_pages_are_extracted_exactly(frame, label_column):
+def test_articles_of_held_out_pages_are_extracted_exactly(frame, documents, label_column):
     def pages(seeds):
         return [(seed, *page(seed, layout)) for seed in seeds for layout in LAYOUTS]
 
     weights = fit_token_weights(frame([*pages(range(1, 30)), (None, None, None)], PAGES), label_column, most_pages=100)
-    assert all((score > 0) == (kind in (WORDS, LINKED_WORDS)) for (_, kind), score in weights.scores.items())
+    read = read_page(page(50, "semantic")[0])
+    signs = {(bool(token.text), score > 0) for token, (score, _) in zip(read.tokens, weights.scores(read)) if score}
+    assert signs == {(True, True), (False, False)}
     held_out = [*pages([50, 51]), *pages([51]), (None, None, ""), (2, "", "")]
-    unlabelled = frame([(page_id, html, "old") for page_id, html, _ in held_out], PAGES)
-    assert rows_of(extract_main_text(unlabelled, weights)) == in_order(held_out)
+    unlabelled = documents([(page_id, html, "old") for page_id, html, _ in held_out], PAGES)
+    assert rows_of(extract_main_text(unlabelled, weights)) == rows_of(documents(held_out, PAGES))
 
 
 def test_labels_teach_that_a_tag_ends_the_content(frame):
     pages = [(i, f"<p>{prose(i, 30)}</p><section><section>Read more here", prose(i, 30)) for i in range(60)]
     weights = fit_token_weights(frame(pages[1:], PAGES), "text")
-    assert weights.scores[PAGE, "<section>"] < UNTRAINED.scores[PAGE, "<section>"]
+    assert weights.weights["<section>"] < UNTRAINED.weights["<section>"]
     assert weights.main_text(pages[0][1]) == pages[0][2] != UNTRAINED.main_text(pages[0][1])
 
 
+def test_few_labelled_pages_among_many_all_teach_a_name_for_adverts_inside_the_region(frame):
+    def paid_for(i):
+        return f"<div><p>{prose(i, 30)}<div class=reklama>{prose(-i, 20)}</div><p>{prose(i + 1, 30)}</div>"
+
+    rows = [(i, paid_for(i), None if i % 200 else f"{prose(i, 30)}\n{prose(i + 1, 30)}") for i in range(1, 4001)]
+    weights = fit_token_weights(frame(rows, PAGES), "text", most_pages=50)
+    assert weights == fit_token_weights(frame(rows, PAGES), "text")
+    assert weights.main_text(paid_for(7)) == f"{prose(7, 30)}\n{prose(8, 30)}" != UNTRAINED.main_text(paid_for(7))
+
+
+def test_pages_of_plain_divs_need_both_the_training_and_the_scan(spark, learned, monkeypatch):
+    def share_exact(weights):
+        return sum(weights.main_text(html) == text for html, text in plain) / len(plain)
+
+    marked = [html for (html,) in read_table(spark, data_folder("sf0.01"), "pages").select("html").collect()]
+    sections = re.compile("(</?)(?:article|nav|footer|div)[^>]*")
+    plain = [(sections.sub(r"\1div", html), learned.main_text(html)) for html in marked]
+    assert not [name for name in learned.weights if "article" in name]
+    assert share_exact(learned) > 0.95 > 0.5 > share_exact(UNTRAINED)
+    monkeypatch.setattr(html_extraction, "best_region", lambda _: slice(None))
+    assert share_exact(learned) == 0
+
+
+def test_the_first_of_equally_good_regions_wins():
+    assert best_region([-1, 2, 1, -9, 3, -9, 1, 2]) == slice(1, 3)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -82,14 +120,21 @@ def test_labels_teach_that_a_tag_ends_the_content(frame):
         ("<aside><article><h1>Elsewhere</h1>A teaser</article></aside>", ""),
         ("<nav>Home</nav><footer>Contact</footer>", ""),
         ("<p>a &#" + "9" * 5000 + "; b", "a � b"),
+        ('<article class="post comments-open"><h2>Tea</h2><p>We like it.</p></article>', "Tea\nWe like it."),
+        ('<nav>Home</nav><div class="layout sidebar-right"><div>We like tea.</div></div>', "We like tea."),
+        ("<form><nav>Home</nav><div><p>We like tea.</p></div><button>Send</button></form>", "We like tea."),
+        ('<p>Hi<div class="content-sidebar-wrap"><article><p>We like tea.</article></div>', "Hi\nWe like tea."),
+        ('<article><p>Tea<section id="related-work"><p>Coffee</section><p id="side-effects">Joy', "Tea\nCoffee\nJoy"),
+        ('<article><p>We like <span class="search-highlight">green</span> tea</article>', "We like green tea"),
+        ('<article><h1>Tea</h1><p>A <a class="search">link</a><table><tr><td>1<td>2</table>', "Tea\nA link\n1\n2"),
     ],
-    ids=range(12),
+    ids=range(19),
 )
-def test_small_and_broken_pages(html, text):
-    assert UNTRAINED.main_text(html) == text
+def test_small_misnamed_and_broken_pages(learned, html, text):
+    assert learned.main_text(html) == UNTRAINED.main_text(html) == text
 
 
-@pytest.mark.parametrize("piece", ["<p>some words</p>", "<div>", "</div>", "<a ", '<a b="', "<!--", "<", "&"])
+@pytest.mark.parametrize("piece", ["<p>some words</p>", "<div>", "<h1 id=a class=b>x", "</div>", "<a ", '<a b="', "<!--", "<", "&"])
 def test_long_and_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     text = UNTRAINED.main_text(piece * 30_000)
