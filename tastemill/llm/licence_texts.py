@@ -41,6 +41,9 @@ LICENCES = {
     "Zlib": ("permissive",),
 }
 
+# The licences whose SPDX ids also say whether later versions may be used.
+GNU_FAMILIES = ("AGPL", "GFDL", "GPL", "LGPL")
+
 # A notice is one of these openings and then a name of the licence.
 NOTICE_SUBJECTS = ("", "This work is", "This project is", "This software is", "Content is", "Text is")
 NOTICE_VERBS = ("licensed", "released", "distributed", "available")
@@ -190,7 +193,7 @@ LONG_TEXTS = (
     ("LGPL-2.1", "gnu lesser", 21714, "92d068a2ef7fb45bc7730566a74d2a10"),
     ("LGPL-3.0", "gnu lesser", 6501, "8425b656058d0831d0122462e76c222b"),
     ("MPL-1.1", "mozilla public", 21280, "dd7837c0c8b79eab0f6f93cdf8aa1aa5"),
-    ("MPL-2.0", "mozilla public", 13636, "f6ef8dcf66aa694be200cff0f423b418"),
+    ("MPL-2.0", "mozilla public", 13658, "b72c8920855b524b3cfa029a1a5cbb40"),
 )
 
 
@@ -204,7 +207,8 @@ def built_in_texts() -> Iterator[tuple[str, str, str]]:
         for title in TITLES:
             yield licence, LICENCES[licence][0], f"{title.format(licence)}\n\n{text}"
     for licence, (category, *names) in LICENCES.items():
-        yield licence, category, f"SPDX-License-Identifier: {licence}"
+        for suffix in ("", "-only", "-or-later") if licence.startswith(GNU_FAMILIES) else ("",):
+            yield licence + suffix, category, f"SPDX-License-Identifier: {licence}{suffix}"
         names = [licence, *names]
         names += [f"{name} License" for name in names if "license" not in name.lower()]
         for subject, verb, name in product(NOTICE_SUBJECTS, NOTICE_VERBS, names):

@@ -1,8 +1,9 @@
 """Finding licences by the digests of canonical texts, in the manner of the SPDX matching guidelines.
 
-Case, punctuation, list markers, copyright lines, holders' names, articles and equivalent spellings are normalised
-away. What is left of a document is hashed and joined to the digests of known texts. So are its lines, paragraphs and
-runs of paragraphs, since most documents carry a licence instead of being one. A passage matches whole or not at all.
+Case, punctuation, list markers, copyright statements, holders' names, articles and equivalent spellings are
+normalised away. What is left of a document is hashed and joined to the digests of known texts. So are its lines,
+paragraphs, runs of paragraphs and SPDX ids, since most documents carry a licence instead of being one. A passage
+matches whole or not at all.
 """
 
 from __future__ import annotations
@@ -62,21 +63,38 @@ EQUIVALENT_WORDS = {
     "whilst": "while",
 }
 
-# The canonical words between which a licence names its holder, who differs from copy to copy.
+# Where a licence names its holder, who differs from copy to copy: the canonical words before, leading in, and after.
 AROUND_A_HOLDER = (
-    ("neither name of", "may be used to endorse"),
-    ("software is provided", "as is"),
-    ("in no event shall", "be liable"),
+    ("neither name of", "", "may be used to endorse"),
+    ("software is provided", "by ", "as is"),
+    ("in no event shall", "", "be liable"),
 )
 LONGEST_HOLDER_WORDS = 24
+# Words that state terms or begin a notice, and so are taken for no part of a holder's name.
+WORDS_OF_TERMS = """allowed are available cannot commercial commercially confidential content distributed except
+    forbidden granted if is license licence licensed licenced must never no non noncommercial not only permission
+    permitted personal prohibited proprietary provided purposes redistribution released restricted shall solely spdx
+    subject this unless use used without""".split()
+# Abbreviations in names, whose full stop ends no sentence.
+ABBREVIATIONS = "al co corp dr inc jr llc ltd prof pty sr st univ".split()
 
 _RESERVATION = "all rights reserved"
-_COPYRIGHT_LINE = re.compile(r"[^\w(©]*+(?:(?:copyright|\(c\))[\s:]*+(?:\(c\)|©|\d{4}|[\[<{]y)|©)")
+_TERM = rf"(?:{'|'.join(WORDS_OF_TERMS)}|{_RESERVATION})\b"
+_COPYRIGHT_MARK = re.compile(r"[^\w(©]*+(?:(?:copyright|\(c\))[\s:]*+(?=\(c\)|©|\d{4}|[\[<{]y)|©)")
+_ADDRESS = r"\s*+(?:<[^\s<>]*+>|\(?(?:https?://|www\.|[\w.+-]{1,64}+@)\S++)"
+# The years and the holder: addresses, initials, words that state no terms, and marks that end no sentence.
+_STATEMENT = re.compile(
+    rf"(?:{_ADDRESS}|(?:\w|\d{{4}}|{'|'.join(ABBREVIATIONS)})\.|(?!{_TERM})\w++|[.;!](?!\s)|[^\w.;!]){{0,200}}+"
+    rf"[.;!]?(?:{_ADDRESS})*+(?:\W*+({_RESERVATION})[.;!]?)?"
+)
+_SPDX_TAG = "spdx-license-identifier:"
+_SPDX_EXPRESSION = re.compile(rf"{_SPDX_TAG}[ \t(]*+((?:[\w.+-]++[ )]++(?:and|or|with)[ (]++)*+[\w.+-]++)")
 _LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
 _WORD = re.compile(r"[^\W_]+")
 _TWO_WORDS = re.compile(r"\S* ?\S*")
 _HOLDER_CLAUSES = [
-    re.compile(rf"({before}) (?:\S++ ){{0,{LONGEST_HOLDER_WORDS}}}?({after})\b") for before, after in AROUND_A_HOLDER
+    re.compile(rf"({before}) {lead}(?:(?!{_TERM})\S++ ){{0,{LONGEST_HOLDER_WORDS}}}?({after})\b")
+    for before, lead, after in AROUND_A_HOLDER
 ]
 
 
@@ -100,14 +118,21 @@ class _Outlines(NamedTuple):
 
 
 def canonical_lines(text: str) -> list[str]:
-    """Each line as lower-case words between single spaces. Of a copyright line, only a reservation of rights stays."""
+    """Each line as lower-case words between single spaces.
+
+    A copyright statement leaves only an empty line or its reservation of rights. What follows it is a line of its own.
+    """
     lines = []
     for line in unicodedata.normalize("NFKC", text).casefold().replace(" & ", " and ").splitlines():
-        if _COPYRIGHT_LINE.match(line):
-            line = _RESERVATION if _RESERVATION in line else ""
-        marker = _LIST_MARKER.match(line)
-        words = _WORD.findall(line, marker.end() if marker else 0)
-        lines.append(" ".join(filter(None, map(EQUIVALENT_WORDS.get, words, words))))
+        start = 0
+        while mark := _COPYRIGHT_MARK.match(line, start):
+            statement = _STATEMENT.match(line, mark.end())
+            lines.append(statement[1] or "")
+            start = statement.end()
+        marker = _LIST_MARKER.match(line, start)
+        words = _WORD.findall(line, marker.end() if marker else start)
+        if words or not start:
+            lines.append(" ".join(filter(None, map(EQUIVALENT_WORDS.get, words, words))))
     return lines
 
 
@@ -139,7 +164,7 @@ def scan_licences(
     """Per document: its id, ``canonical_digest``, and what it matches among the :func:`known_licences`.
 
     * ``licence``: the one that the entire text is, or null; of several with the same text, the first by name.
-    * ``licences``: sorted, all that the text is, or any whole line, paragraph or run of paragraphs in it.
+    * ``licences``: sorted, all that the text is, or any whole line, paragraph, run of paragraphs or SPDX id in it.
     * ``category``: the strictest among those, or null. Reserving all rights counts only where nothing is granted.
 
     Null and empty texts match nothing, and known texts without words are ignored. Null ids are passed through. Rows
@@ -202,11 +227,18 @@ def _passage_digests(text: str, outlines: _Outlines) -> list[bytes]:
     whole, paragraphs = _joined(lines), [_joined(list(members)) for filled, members in groupby(lines, bool) if filled]
     if (unnamed := _without_holders(whole)) != whole:
         whole, paragraphs, lines = unnamed, list(map(_without_holders, paragraphs)), map(_without_holders, lines)
-    passages = dict.fromkeys(filter(None, [whole, *paragraphs, *lines]))
+    passages = dict.fromkeys(filter(None, [whole, *paragraphs, *lines, *_spdx_tags(text)]))
     runs = outlines.fitting_runs([paragraph for paragraph in paragraphs if paragraph != _RESERVATION])
     return list(dict.fromkeys(map(_digest, chain(passages, runs))))
 
 
+def _spdx_tags(text: str) -> Iterator[str]:
+    """For each id in an SPDX expression, the canonical tag that would name it alone."""
+    for expression in _SPDX_EXPRESSION.findall(text.lower()):
+        for licence in re.findall(r"[\w.+-]+", expression)[::2]:
+            yield from canonical_lines(f"{_SPDX_TAG} {licence}")
+
+
 def _joined(lines: list[str]) -> str:
     """Beside other text, a reservation of rights is part of the copyright notice."""
     return " ".join(line for line in lines if line and line != _RESERVATION) or max(lines, default="")

@@ -1,4 +1,5 @@
 import random
+import re
 import textwrap
 from itertools import combinations
 from pathlib import Path
@@ -6,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tastemill.llm import licences
-from tastemill.llm.licence_texts import ALL_RIGHTS_RESERVED, LONG_TEXTS, MIT, TEXTS
+from tastemill.llm.licence_texts import ALL_RIGHTS_RESERVED, LONG_TEXTS, MIT, TEXTS, built_in_texts
 from tests.llm.texts import odd_rows, prose
 from tests.support import rows_of
 
@@ -43,6 +44,19 @@ CASES = [
     (MIT.replace("free of charge", "for a fee"), None, [], None),
     (f"{MIT}\nIt may only be used for good.", None, [], None),
     ("Not released under the MIT License.", None, [], None),
+    ("© 2021 Foo. Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0", ["CC-BY-NC-4.0"], "non-commercial"),
+    ("(c) 2021 Foo Inc. - released under GPLv3", "GPL-3.0", ["GPL-3.0"], "copyleft"),
+    (" ".join(f"Copyright (c) 2020 A. Nobody <no@example.org> {MIT}".split()), "MIT", ["MIT"], "permissive"),
+    (f"Copyright 2020 Foo. Commercial use is forbidden.\n\n{MIT}", None, ["MIT"], "permissive"),
+    (f"Copyright 2020 Foo Ltd., for personal study\n{MIT}", None, [], None),
+    (f"Copyright 2020 Foo. All rights reserved. Ask us first.\n{MIT}", None, [ALL_RIGHTS_RESERVED], "reserved"),
+    (MIT.replace('PROVIDED "AS', 'PROVIDED FOR NON-COMMERCIAL USE ONLY AND "AS'), None, [], None),
+    (MIT.replace('PROVIDED "AS', 'PROVIDED BY FOO FOR ACADEMIC USE "AS'), None, [], None),
+    (MIT.replace("THE AUTHORS", "THIS BE SOLD OR THE AUTHORS"), None, [], None),
+    ("// SPDX-License-Identifier: GPL-3.0-only", "GPL-3.0-only", ["GPL-3.0-only"], "copyleft"),
+    ("/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;", None, ["GPL-2.0-or-later"], "copyleft"),
+    ("# SPDX-License-Identifier: MIT OR Apache-2.0", None, ["Apache-2.0", "MIT"], "permissive"),
+    ("SPDX-License-Identifier: (GPL-2.0+ WITH Some-exception) AND (ISC)", None, ["GPL-2.0", "ISC"], "copyleft"),
 ]
 
 
@@ -101,6 +115,22 @@ def test_every_run_of_paragraphs_that_is_a_known_text_is_found(frame, documents)
     assert rows_of(scanned, "doc_id", "licences") == expected
 
 
+def test_the_whole_scan_equals_comparing_every_passage_with_every_known_text(documents):
+    draw, known = random.Random(1), {licences.outline(text): licence for licence, _, text in built_in_texts()}
+    notices = ["Text is available under CC0", "© Foo. Released under GPLv2", "Not under MIT", "Copyright 2020 Foo"]
+    scraps = [NAMED, REWRAPPED, TEXTS["Zlib"], *MIT.split("\n\n"), *notices, prose(1, 20)]
+    texts = ["".join(s + draw.choice(["\n", "\n\n", "\n\n"]) for s in draw.choices(scraps, k=i % 5)) for i in range(80)]
+
+    def expected(text):
+        parts = re.split("\n\n|\n(?=©|Copyright 2)|(?<=2020 Foo)\n", text)
+        runs = ["\n".join(parts[start:stop]) for start, stop in combinations(range(len(parts) + 1), 2)]
+        found = {known.get(licences.outline(passage)) for passage in [*runs, *text.splitlines()]}
+        return known.get(licences.outline(text)), sorted(found - {None})
+
+    scanned = rows_of(licences.scan_licences(documents(enumerate(texts))), "doc_id", "licence", "licences")
+    assert scanned == [(i, *expected(text)) for i, text in enumerate(texts)]
+
+
 def test_nothing_matches_where_no_licence_is_known(frame, documents):
     assert rows_of(licences.scan_licences(documents([(1, MIT)]), frame([], KNOWN)), "licences") == [([],)]
 
