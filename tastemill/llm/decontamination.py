@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.columns import computed_once
 from tastemill.llm.frames import batch_stream_function, fresh_name, text_or_empty
-from tastemill.llm.suffix_array import SuffixArray
+from tastemill.llm.suffix_array import CommonPrefixes, SuffixArray
 from tastemill.llm.words import LOWER_ALPHANUMERIC, lists_by_owner, ranges, split_words, structs
 from tastemill.operators.skew import lookup
 from tastemill.runtime import materialize
@@ -190,10 +190,9 @@ def _shards(batches: Iterator[pa.Array], least_bytes: int) -> Iterator[pa.Array]
 
 def _search_shard(texts: pa.Array, items: _Items) -> pa.Array:
     shard = _Symbols.of(texts)
-    reach = np.zeros(len(shard.numbers), np.int64)
-    longest = np.empty((5, 0), np.int64)
-    for in_shard, in_block, length in _maximal_matches(SuffixArray(shard.numbers), items.spelled_like(shard), items):
-        np.maximum.at(reach, in_shard, in_shard + length)
+    windows = _Windows.find(SuffixArray(shard.numbers), items.spelled_like(shard), items)
+    hit, longest = windows.words_hit(), np.empty((5, 0), np.int64)
+    for in_shard, in_block, length in windows.maximal_matches(hit):
         found = [shard.owner(in_shard), items.symbols.owner(in_block), -length, in_shard, in_block]
         longest = np.hstack([longest, found])
         longest = longest[:, np.lexsort(longest[::-1])]
@@ -206,7 +205,6 @@ def _search_shard(texts: pa.Array, items: _Items) -> pa.Array:
         doc_start=in_shard - shard.starts[doc],
         item_start=in_block - items.symbols.starts[item],
     )
-    hit = np.maximum.accumulate(reach) > np.arange(len(reach))
     start, stop = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
     holder = shard.owner(start)
     spans = structs(start=start - shard.starts[holder], stop=stop - shard.starts[holder])
@@ -217,19 +215,64 @@ def _search_shard(texts: pa.Array, items: _Items) -> pa.Array:
     )
 
 
-def _maximal_matches(index: SuffixArray, pattern: np.ndarray, items: _Items) -> Iterator[tuple[np.ndarray, ...]]:
-    """Place in the shard, place in the block and length of the quotations that cannot be extended, in portions."""
-    low, high = index.find(pattern, items.suffixes, items.needed)
-    occurring = np.flatnonzero(low < high)
-    portion = np.cumsum((high - low)[occurring]) // OCCURRENCES_AT_ONCE
-    for some in np.split(occurring, np.flatnonzero(np.diff(portion)) + 1):
-        counts = high[some] - low[some]
-        in_shard, suffix = index.order[ranges(low[some], counts)], np.repeat(some, counts)
-        opens = pattern[items.suffixes[suffix] - 1] != index.symbols[in_shard - 1]
-        in_shard, in_block, length = in_shard[opens], items.suffixes[suffix[opens]], items.needed[suffix[opens]]
-        growing = np.arange(len(length))
-        while len(growing):
-            ahead = length[growing]
-            growing = growing[pattern[in_block[growing] + ahead] == index.symbols[in_shard[growing] + ahead]]
-            length[growing] += 1
-        yield in_shard, in_block, length
+class _Windows(NamedTuple):
+    """The windows of a block that occur in a shard: where each ``starts``, its ``width``, and its range of suffixes."""
+
+    suffixes: SuffixArray
+    pattern: np.ndarray
+    starts: np.ndarray
+    width: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def find(cls, suffixes: SuffixArray, pattern: np.ndarray, items: _Items) -> _Windows:
+        low, high = suffixes.find(pattern, items.suffixes, items.needed)
+        return cls(suffixes, pattern, *(column[low < high] for column in (items.suffixes, items.needed, low, high)))
+
+    def words_hit(self) -> np.ndarray:
+        """Which places of the shard lie in an occurrence. Equal windows share a range, and so are marked once."""
+        order = self.suffixes.order
+        hit = np.zeros(len(order), bool)
+        for width in np.unique(self.width):
+            places = order[_in_any(self.low[self.width == width], self.high[self.width == width], len(order))]
+            hit |= _in_any(places, places + width, len(order))
+        return hit
+
+    def maximal_matches(self, hit: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Place in the shard, place in the block and length of the quotations that cannot be extended, in portions.
+
+        Neighbouring suffixes that follow the same word form a *run*. If the window follows that word too, the whole
+        run lies inside longer matches, and is passed over without being listed.
+        """
+        if not len(self.starts):
+            return
+        order, symbols = self.suffixes.order, self.suffixes.symbols
+        # Matches lie within the words hit, so only those are compared, with a mark where each stretch of them ends.
+        quoted = _in_any(self.starts, self.starts + self.width, len(self.pattern))
+        marked = np.append(np.where(hit, symbols, -1), np.where(quoted, self.pattern, -2))
+        kept = np.flatnonzero((marked >= 0) | (np.roll(marked, 1) >= 0))
+        prefixes = CommonPrefixes(marked[kept], np.diff(np.flatnonzero(~quoted), prepend=-1).max())
+
+        follows = symbols[order - 1]
+        bounds = np.append(np.flatnonzero(np.diff(follows, prepend=-1)), len(order))
+        first_run, stop_run = np.searchsorted(bounds, self.low, "right") - 1, np.searchsorted(bounds, self.high)
+        for window, run in _in_portions(first_run, stop_run):
+            opens = follows[bounds[run]] != self.pattern[self.starts[window] - 1]
+            window, run = window[opens], run[opens]
+            low, high = np.maximum(bounds[run], self.low[window]), np.minimum(bounds[run + 1], self.high[window])
+            for owner, rank in _in_portions(low, high):
+                in_shard, in_block = order[rank], self.starts[window[owner]]
+                yield in_shard, in_block, prefixes.lengths(*np.searchsorted(kept, [in_shard, len(symbols) + in_block]))
+
+
+def _in_any(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Which of so many places lie in at least one range ``[start, stop)``."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
+
+
+def _in_portions(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All numbers of some ranges, each beside the number of its range."""
+    sizes = stops - starts
+    for some in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // OCCURRENCES_AT_ONCE)) + 1):
+        yield np.repeat(some, sizes[some]), ranges(starts[some], sizes[some])

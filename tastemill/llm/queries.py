@@ -33,7 +33,7 @@ def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: how many of its words quote the benchmark, a digest of the quoted items, and the longest match."""
+    """Per document: how many of its words quote the benchmark, a digest of the quoted items, and where they lie."""
     overlaps = benchmark_overlaps(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
     return overlaps.withColumn("items", F.sort_array(F.array_distinct("matches.item_id"))).selectExpr(
         "doc_id",
@@ -43,6 +43,8 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         "sha2(array_join(items, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
         "coalesce(array_max(matches.length), 0) AS longest_match",
+        "spans",
+        "matches",
     )
 
 

@@ -56,3 +56,24 @@ def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
         keys = ranks[order[tied]] * n + ranks[order[tied] + depth]
         depth *= 2
     return order
+
+
+class CommonPrefixes:
+    """How many symbols agree from any two places on, in steps that are logarithmic in the ``longest`` answer.
+
+    Level ``k`` names every stretch of ``2**k`` symbols by a number (Karp, Miller and Rosenberg, 1972).
+    """
+
+    def __init__(self, symbols: np.ndarray, longest: int):
+        self._levels = [np.unique(symbols, return_inverse=True)[1].astype(np.int32)]
+        for level in range(int(longest).bit_length() - 1):
+            names = self._levels[-1].astype(np.int64)
+            pairs = names * len(names) + np.roll(names, -(1 << level))
+            self._levels.append(np.unique(pairs, return_inverse=True)[1].astype(np.int32))
+
+    def lengths(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Each pair of suffixes must differ before either ends."""
+        lengths = np.zeros(len(first), np.int64)
+        for level, names in reversed(list(enumerate(self._levels))):
+            lengths += (names[first + lengths] == names[second + lengths]) * (1 << level)
+        return lengths

@@ -1,11 +1,15 @@
 import random
 import re
+import time
+from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemill.llm import decontamination, queries
 from tastemill.llm.decontamination import Search, benchmark_overlaps, drop_contaminated
 from tastemill.llm.suffix_array import SuffixArray
 from tests.llm.texts import odd_rows, prose
@@ -75,6 +79,22 @@ def test_spans_join_adjacent_quotations(documents, frame):
     assert list(map(tuple, found.spans)) == [(1, 5), (6, 8)]
 
 
+def test_a_long_run_of_one_word_is_searched_in_near_linear_time():
+    items, started = decontamination._Items.of([("zeros", "0 " * 20_000)], 10), time.process_time()
+    (found,) = decontamination._search_shard(pa.array(["x " + "0 " * 200_000]), items).to_pylist()
+    assert time.process_time() - started < 5
+    assert found["spans"] == [{"start": 1, "stop": 200_001}]
+    assert found["matches"] == [{"item_id": "zeros", "length": 20_000, "doc_start": 1, "item_start": 0}]
+
+
+def test_the_query_digests_item_ids_sorted_as_strings_and_gives_the_places(spark, documents, frame, tmp_path):
+    documents([(1, "nine and ten")]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame([(9, "nine"), (10, "ten")], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = queries.benchmark_decontamination(spark, str(tmp_path)).first()
+    assert found.items_sha256 == sha256(b"10,9").hexdigest()
+    assert list(map(tuple, found.matches)) == [("10", 1, 2, 0), ("9", 1, 0, 0)]
+
+
 def test_empty_tables(documents, frame):
     assert drop_contaminated(documents([]), frame([(1, "a")], ITEMS)).count() == 0
     assert found_in(documents([(1, "a b")]), frame([], ITEMS), Search()) == [(1, 2, 0, ())]
