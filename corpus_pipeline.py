@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the other tables. All but
-the last return the columns they were given, extra ones included. An empty table gives an empty result.
+the last return the columns they were given, extra ones included. An empty table gives an empty result. Every
+stage reads texts whole, however long they are.
 """
 
 from __future__ import annotations
@@ -16,16 +17,23 @@ from tastemill.llm.simhash import drop_near_duplicates
 from tastemill.llm.tables import TOKENIZER_FILE, read_table, training_labels
 from tastemill.llm.tokens import tokenizer_file
 from tastemill.llm.toxicity import drop_toxic, fit_toxicity
-from tastemill.runtime import materialize
+from tastemill.runtime import checkpoint_root, scratch_folder, scratch_scope
+from tastemill.sources.files import TemporaryFolder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn what is toxic from these documents and drop it. Null texts are scored as empty; repeats fare alike."""
+    """Learn what is toxic from these documents and drop it, from a score equal to the threshold on.
+
+    Null texts are scored as empty and long ones by all their words. Repeated rows fare alike.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that three or more documents share, and recount ``n_chars``. Every row stays, null or not."""
+    """Remove lines that three or more documents share, and recount ``n_chars``. Every row stays, null or not.
+
+    A long text loses only its shared lines. Rows with the same id count as one document and fare alike.
+    """
     trimmed = drop_common_lines(docs)
     if "n_chars" not in docs.columns:
         return trimmed
@@ -33,17 +41,26 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the smallest id. Null and blank texts are one group."""
+    """Keep one row of each group of near duplicates, that with the smallest id. Null and blank texts are one group.
+
+    A long text is fingerprinted whole. Of repeated rows one stays, and a tie between equal ids goes by the text's hash.
+    """
     return drop_near_duplicates(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that quote ten words of a benchmark item, or all of a shorter one. Null texts stay."""
+    """Drop the rows that quote ten words of a benchmark item, or all of a shorter one. Null texts stay.
+
+    A quotation anywhere in a long text counts. Each row is judged alone, so repeats fare alike and nothing can tie.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ids, their checksum and its place. A null text is the end id alone."""
+    """Every piece of every row with its token ids, their checksum and its place. A null text is the end id alone.
+
+    A long text is cut into pieces and none is lost. Each repeated row is packed, and equal lengths go in id order.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER_FILE)).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -57,8 +74,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the ``documents`` of a folder. Each result is written to shared storage and read again.
+
+    Once it is written, the stage's working tables and the result before it are released.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        between = None if name == STAGES[-1][0] else TemporaryFolder(spark, checkpoint_root(spark))
+        path = f"{between.path if between else scratch_folder(spark)}/{name}"
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.schema(result.schema).parquet(path), between
     return docs
