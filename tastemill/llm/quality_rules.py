@@ -60,9 +60,10 @@ def judge_quality(
     them and neither distance is above its limit.
 
     References come from the ``trusted`` documents, or else from all of ``docs``. They are pooled twice, the second
-    time without what the first would reject. A document whose language is null or has too little text is compared
-    with the characters of all languages, and has a null ``word_distance``, as have short ones. A null text is empty,
-    has null distances and fails. Null ids are passed through and repeated rows each get their row.
+    time without what the first would reject. Of equally frequent words, the first in code point order count as common.
+    A document whose language is null or has too little text is compared with the characters of all languages, and has
+    a null ``word_distance``, as have short ones. A null text is empty, has null distances and fails. Null ids are
+    passed through and repeated rows each get their row.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     named = [F.col(language_column).cast("string").alias("language"), text_or_empty(text_column).alias("text")]

@@ -1,10 +1,12 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tastemill.llm.quality_classifier import classify_quality, url_levels, with_site_priors
 from tests.llm.texts import SCHEMA, junk, odd_rows, prose
-from tests.support import rows_of
+from tests.support import close_to, rows_of
 
 WITH_URL = f"{SCHEMA}, url string"
 LABELS = "doc_id bigint, quality int"
@@ -57,6 +59,39 @@ def test_sparse_sites_are_shrunk_by_the_strength_that_made_them(frame):
     assert of_path == pytest.approx(of_host, abs=0.02)
 
 
+def priors_by_hand(rows):
+    """For each ``(host, path, outcome)``, the overall mean and the credibility estimates of its host and its path."""
+    priors = [[np.mean([row[2] for row in rows if row[2] is not None]).item()] for _ in rows]
+    for depth in (1, 2):
+        sites, families = defaultdict(list), defaultdict(list)
+        for row in rows:
+            if None not in (*row[:depth], row[2]):
+                sites[row[:depth]].append(row[2])
+        for site, outcomes in sites.items():
+            families[site[:-1]].append(outcomes)
+        within = sum(np.var(own) * len(own) for own in sites.values()) / sum(len(own) - 1 for own in sites.values())
+        pooled = [(own, sum(family, [])) for family in families.values() for own in family]
+        spread = sum(len(own) * (np.mean(own) - np.mean(every)) ** 2 for own, every in pooled)
+        scale = sum(len(own) * (1 - len(own) / len(every)) for own, every in pooled)
+        strength = max(1, within * scale / (spread - (len(sites) - len(families)) * within))
+        for row, chain in zip(rows, priors):
+            others = list(sites.get(row[:depth], []))
+            if row[2] in others:
+                others.remove(row[2])
+            chain.append(float((sum(others) + strength * chain[-1]) / (len(others) + strength)))
+    return priors
+
+
+def test_priors_equal_a_plain_version(frame):
+    draw = np.random.default_rng(4)
+    places = zip(draw.geometric(0.2, 400).tolist(), draw.integers(4, size=400).tolist())
+    rows = [(host, path, (host % 3 + (host * path) % 4) / 12 + draw.random() / 2) for host, path in places]
+    rows += [(None, 1, 0.1), (1, None, 0.9), (1, 1, None), (99, 1, None), rows[0]]
+    table = frame([(i, *row) for i, row in enumerate(rows)], "i int, host int, path int, good double")
+    found = rows_of(with_site_priors(table, "good", ["host", "path"], PRIORS), "i", *PRIORS)
+    assert found == close_to((i, *chain) for i, chain in enumerate(priors_by_hand(rows)))
+
+
 def test_without_labels_or_rows_there_is_nothing_to_learn(documents, frame):
     levels, no_labels = {"host": F.lit("one")}, frame([], LABELS)
     assert rows_of(classify_quality(documents([(1, "a"), (2, "b")]), no_labels, levels), "score") == [(0.5,), (0.5,)]

@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from tastemill.llm.quality_rules import COUNTS, Rules, jensen_shannon_distance, judge_quality
+from tastemill.llm.measures import character_class
+from tastemill.llm.quality_rules import COUNTS, Rules, common_words, jensen_shannon_distance, judge_quality
 from tests.llm.texts import SCHEMA, junk, odd_rows, prose
 from tests.support import close_to, in_order, rows_of
 
@@ -46,6 +47,44 @@ def test_each_language_is_held_to_its_own_reference(documents):
     assert rows_of(judged.where("word_distance IS NULL AND kept"), "doc_id") == [(0,), (1,), (2,), (3,), (90,), (91,)]
 
 
+def distance(ours, usual):
+    shares = [(ours[key] / ours.total(), usual[key] / usual.total()) for key in ours | usual]
+    return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in shares for p in pair if p) / 2)
+
+
+def verdicts(texts):
+    """``(kept, character_distance, word_distance)`` for each text of one language."""
+    words = [re.findall("[a-z]+", text.lower()) for text in texts]
+    counts = Counter(word for own in words for word in own)
+    common = sorted(counts, key=lambda word: (-counts[word], word))[:16]
+    characters = [Counter(map(character_class, text)) for text in texts]
+    wordings = [Counter(word if word in common else None for word in own) for own in words]
+    found = [(not counted(text)[-1],) for text in texts]
+    for _ in range(2):
+        usual = [sum((own for own, row in zip(part, found) if row[0]), Counter()) for part in (characters, wordings)]
+        found = []
+        for text, *own in zip(texts, characters, wordings):
+            (n_words, *_, failed), (by_characters, by_words) = counted(text), map(distance, own, usual)
+            chance, by_words = 1 / (4 * math.log(2) * n_words), by_words if n_words >= 50 else None
+            is_usual = by_characters**2 <= 0.15**2 + 7 * chance and (by_words or 0) ** 2 <= 0.3**2 + 16 * chance
+            found.append((is_usual and not failed, by_characters, by_words))
+    return found
+
+
+def test_distances_and_verdicts_equal_a_plain_version(documents):
+    english = [prose(i, 10 + 7 * i) for i in range(50)] + junk(prose(1, 200))
+    english += [f"{prose(i, 200)} {prose(i, 30 * i, GERMAN)} {prose(i, 3 * i).upper()}" for i in range(15)]
+    texts = {"en": english, "de": [prose(i, 150, GERMAN) for i in range(20)] + [prose(1, 400)]}
+    rows = [(i, text, language) for language, own in texts.items() for i, text in enumerate(own)]
+    judged = judge_quality(documents(rows, WITH_LANGUAGE))
+    expected = [(i, *row) for own in texts.values() for i, row in enumerate(verdicts(own))]
+    assert rows_of(judged, "doc_id", "kept", "character_distance", "word_distance") == close_to(expected)
+
+
+def test_ties_among_common_words_go_by_code_point(frame):
+    assert rows_of(common_words(frame([("en", "é z c b c")], "language string, text string"), 3)) == [("en", "c b z")]
+
+
 def test_trusted_documents_give_the_reference_where_most_are_junk(documents):
     rows = [(i, prose(i, 300).upper() if i else prose(0, 300), "en") for i in range(10)]
     trusted = documents([(i, prose(-i, 500), "en") for i in range(10)], WITH_LANGUAGE)

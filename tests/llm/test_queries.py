@@ -29,7 +29,7 @@ PER_DOCUMENT = [
 def db(spark):
     """DuckDB with the input tables, and each query's result under the query's name."""
     folder, session = data_folder("sf0.01"), spark.newSession()
-    every = [*PER_DOCUMENT, queries.best_fit_packing, queries.html_extraction]
+    every = [*PER_DOCUMENT, queries.best_fit_packing, queries.html_extraction, queries.url_filter]
     with ThreadPoolExecutor(len(every)) as pool:
         results = list(pool.map(lambda query: query(session, folder).toArrow(), every))
     with duckdb.connect() as database:
@@ -100,6 +100,13 @@ def test_every_licence_line_is_recognised(db):
     assert_same_rows(db, "SELECT doc_id FROM licence_scan WHERE category IS NOT NULL", mentioned)
 
 
+def test_the_rules_decide_as_their_sql_says_and_the_model_decides_the_rest(db):
+    ruled = "SELECT page_id, host, path, rule, IF(rule IS NULL, NULL, verdict) FROM url_filter"
+    assert_same_rows(db, ruled, queries_sql.RULED_URLS)
+    assert_no_rows(db, "FROM url_filter WHERE rule IS NULL AND verdict != IF(score > 0.5, 'block', 'allow')")
+    assert one(db, "SELECT avg(((score > 0.5) = (verdict = 'block'))::INT) FROM url_filter WHERE rule NOT NULL") > 0.8
+
+
 def test_the_extracted_text_is_that_of_the_article_element(db):
     for page, text in db.sql("SELECT html, text FROM html_extraction JOIN pages USING (page_id)").fetchall():
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
