@@ -30,7 +30,7 @@ from tastemill.sources.warehouse import Table, Warehouse, Written
 CATALOG_LINEAGE = "last_loaded date"
 
 # A new layout of the catalog has this many titles in a bucket. It lasts until they are four times the larger number.
-TITLES_PER_BUCKET = (1000, 250_000)
+TITLES_PER_BUCKET = (20_000, 250_000)
 
 ACCEPTED = "reason IS NULL"
 REJECTED = "reason IS NOT NULL"
@@ -57,8 +57,11 @@ class CheckedSnapshots(NamedTuple):
         if not drops:
             return cls(None, {}, {})
         days = [drop.day for drop in drops]
-        synopses = read_drops(spark, SYNOPSES, [drop.path for drop in drops])
-        titles = read_drops(spark, CATALOG, [catalog_sibling(drop.path) for drop in drops])
+        synopses, titles = side_by_side(
+            spark,
+            lambda: read_drops(spark, SYNOPSES, [drop.path for drop in drops]),
+            lambda: read_drops(spark, CATALOG, [catalog_sibling(drop.path) for drop in drops]),
+        )
         rows, counts = store(
             check_snapshots(prepare_snapshots(titles, synopses)),
             accepted=counts_per_day(days, ACCEPTED),

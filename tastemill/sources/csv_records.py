@@ -8,6 +8,7 @@ records that end in one.
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.skew import lookup
 from tastemill.runtime import materialize
 from tastemill.sources.files import DataFile
-from tastemill.sources.large_csv import cut_at_records, has_quoted_line_breaks
+from tastemill.sources.large_csv import ENDS_INSIDE_QUOTES, cut_at_records
 
 # A field and the comma after it. Possessive quantifiers keep matching linear and off the call stack.
 CSV_FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
@@ -49,17 +50,20 @@ def read_records(spark: SparkSession, layout: Layout, files: Sequence[DataFile],
     """Each record's fields as text, whether it has ``extra_fields``, and its ``file_path``, ``file_name`` and ``part``.
 
     Blank lines are no records, and the fields that a short record lacks are null. Without ``exact_text``, which costs
-    time that numbers do not need, a last field loses a final CR even if it was quoted.
+    a look at the files that numbers do not need, a last field loses a final CR even if it was quoted.
     """
-    n_named = len(layout.header)
-    # Spark hands over the text of a record only if its fields are not as many as declared. Hence the spare one.
-    fields = [f"field_{i}" for i in range(n_named + exact_text)]
-    records = _parse(spark, layout, files, ", ".join(f"{name} string" for name in (*fields, "record")))
-    records = records.withColumn("record", F.btrim("record", F.lit("\r\n")))
-    counted = F.regexp_count(F.concat("record", F.lit(",")), F.lit(CSV_FIELD))
-    records = records.withColumn("n_fields", F.coalesce(counted, F.lit(len(fields)))).where("NOT record <=> ''")
-    extra_fields = F.expr(f"n_fields > {n_named} AS extra_fields")
-    return records.select(*map(_without_line_end, range(n_named)), extra_fields, "file_name", *_PART)
+    doubtful = [file for file in files if exact_text or file.size > LARGEST_UNCUT_FILE]
+    quirks, alike, scans = _quirks(spark, doubtful, layout.line_end), defaultdict(list), []
+    for file in files:
+        has_long_records, has_quoted_cr = quirks.get(file.uri, (False, False))
+        if has_long_records:
+            origin = [F.lit(file.name), F.lit(file.uri), F.col("part").cast("bigint")]
+            scans.append(_parse(spark, layout, [cut_at_records(spark, file.path)], origin, True, has_quoted_cr))
+        else:
+            alike[file.size <= LARGEST_UNCUT_FILE, has_quoted_cr].append(file.path)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    origin = [name, F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
+    return reduce(DataFrame.union, scans + [_parse(spark, layout, paths, origin, *way) for way, paths in alike.items()])
 
 
 def number_records(records: DataFrame, within: str, name: str) -> DataFrame:
@@ -75,25 +79,35 @@ def number_records(records: DataFrame, within: str, name: str) -> DataFrame:
     return shifted.withColumn(name, F.expr("read_order + shift")).drop("read_order", "shift")
 
 
-def _parse(spark: SparkSession, layout: Layout, files: Sequence[DataFile], schema: str) -> DataFrame:
-    def read(paths: list[str], columns: str, multi_line: bool) -> DataFrame:
-        reader = spark.read.options(header=True, escape='"', columnPruning=False, columnNameOfCorruptRecord="record")
-        return reader.csv(paths, columns, multiLine=multi_line, lineSep=layout.line_end)
+def _quirks(spark: SparkSession, files: Sequence[DataFile], line_end: str) -> dict[str, tuple[bool, bool]]:
+    """By URI, whether a file is large and has records of several lines, and whether a quoted last field ends in CR."""
+    if not files:
+        return {}
+    lines = spark.read.text([file.path for file in files], lineSep=line_end).where(F.col("value").contains('"'))
+    signs = lines.select(
+        "_metadata.file_path",
+        ((F.col("_metadata.file_size") > LARGEST_UNCUT_FILE) & F.col("value").rlike(ENDS_INSIDE_QUOTES)).alias("open"),
+        (F.col("value").endswith('\r"') | F.col("value").endswith('\r"\r')).alias("quoted_cr"),
+    )
+    per_file = signs.where("open OR quoted_cr").groupBy("file_path").agg(F.max("open"), F.max("quoted_cr"))
+    return {uri: (is_open, quoted_cr) for uri, is_open, quoted_cr in per_file.collect()}
 
-    origin = {
-        "part": F.col("_metadata.file_block_start"),
-        "file_path": F.col("_metadata.file_path"),
-        "file_name": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
-    }
-    scans, in_place = [], {True: [], False: []}
-    for file in files:
-        if file.size > LARGEST_UNCUT_FILE and has_quoted_line_breaks(spark, file.path, layout.line_end):
-            parts = read([cut_at_records(spark, file.path)], f"{schema}, part bigint", multi_line=True)
-            scans.append(parts.withColumns({"file_path": F.lit(file.uri), "file_name": F.lit(file.name)}))
-        else:
-            in_place[file.size <= LARGEST_UNCUT_FILE].append(file.path)
-    scans += [read(paths, schema, is_small).withColumns(origin) for is_small, paths in in_place.items() if paths]
-    return reduce(DataFrame.unionByName, scans)
+
+def _parse(
+    spark: SparkSession, layout: Layout, paths: list[str], origin: Sequence[Column], multi_line: bool, verbatim: bool
+) -> DataFrame:
+    n_named = len(layout.header)
+    # Spark hands over the text of a record only if its fields are not as many as declared, and takes long over it.
+    # Where every record is needed ``verbatim``, a spare field sees to that.
+    columns = [*(f"field_{i}" for i in range(n_named + verbatim)), "record"]
+    reader = spark.read.options(header=True, escape='"', columnPruning=False, columnNameOfCorruptRecord="record")
+    reader = reader.schema(", ".join(f"{name} string" for name in columns))
+    parsed = reader.csv(paths, multiLine=multi_line, lineSep=layout.line_end).select(*columns, *origin)
+    records = parsed.toDF(*columns, "file_name", *_PART).withColumn("record", F.btrim("record", F.lit("\r\n")))
+    counted = F.regexp_count(F.concat("record", F.lit(",")), F.lit(CSV_FIELD))
+    records = records.withColumn("n_fields", F.coalesce(counted, F.lit(n_named + verbatim))).where("NOT record <=> ''")
+    extra_fields = F.expr(f"n_fields > {n_named} AS extra_fields")
+    return records.select(*map(_without_line_end, range(n_named)), extra_fields, "file_name", *_PART)
 
 
 def _without_line_end(at: int) -> Column:

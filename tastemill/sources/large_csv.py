@@ -20,12 +20,6 @@ from tastemill.sources.files import Files
 ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
-def has_quoted_line_breaks(spark: SparkSession, path: str, line_end: str) -> bool:
-    """Whether any record takes several lines. If none does, Spark can split the file as it is."""
-    lines = spark.read.text(path, lineSep=line_end)
-    return not lines.where(F.col("value").contains('"') & F.col("value").rlike(ENDS_INSIDE_QUOTES)).isEmpty()
-
-
 def cut_at_records(spark: SparkSession, path: str) -> str:
     """Copy a CSV file that has a header into a scratch folder, as one file of whole records per block.
 

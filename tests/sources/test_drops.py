@@ -127,17 +127,17 @@ def untidy_body(feed: drops.Feed, scraps: list[str], seed: int) -> str:
 @pytest.mark.parametrize("largest_uncut", [1 << 20, 1024], ids=["small files", "large files"])
 @pytest.mark.parametrize("feed", [CATALOG, SYNOPSES, RATINGS], ids=lambda feed: feed.stem)
 def test_untidy_files_give_the_rows_that_pandas_gives(spark, tmp_path, monkeypatch, feed, largest_uncut):
-    session, expected = spark.newSession(), []
+    session, folder, expected = spark.newSession(), tmp_path / "é 5% +", []
+    folder.mkdir()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     monkeypatch.setattr(csv_records, "LARGEST_UNCUT_FILE", largest_uncut)
-    on_one_line = ["TV", " ", "é", ",", '"', "\r"]
-    for day, scraps in enumerate([on_one_line, *[[*on_one_line, "\n", "\r\n"]] * 2], 1):
-        path = tmp_path / feed.file_name(date(2024, 5, day))
-        path.write_bytes(untidy_body(feed, scraps, day).encode())
+    for day, breaks in enumerate([[], ["\r"], ["\n", "\r\n"], ["\r", "\n", "\r\n"]], 1):
+        path = folder / feed.file_name(date(2024, 5, day))
+        path.write_bytes(untidy_body(feed, ["TV", " ", "é", ",", '"', *breaks], day).encode())
         for line_no, row in enumerate(pd.read_csv(path, dtype=str, keep_default_na=False)[feed.headers].values, 1):
             values = (text and (text if f.data_type == "string" else int(text)) for f, text in zip(feed.fields, row))
             expected.append((date(2024, 5, day), line_no, *(value or None for value in values), False))
-    assert rows_of(drops.read_drops(session, feed, map(str, tmp_path.iterdir()))) == expected
+    assert rows_of(drops.read_drops(session, feed, map(str, folder.iterdir()))) == expected
 
 
 def test_the_pieces_of_a_drop_have_their_own_headers_and_are_numbered_in_name_order(spark, tmp_path, monkeypatch):
