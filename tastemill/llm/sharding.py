@@ -1,13 +1,14 @@
 """Cutting a corpus into ordered shards of near-equal bytes by histogram sort (Kale and Krishnan, 1993).
 
 Passes over a table of keys and sizes count the exact bytes below candidate boundaries, and add candidates wherever
-a splitter is still too far from its target. The rows themselves are exchanged once. Only built-in functions are used.
+a splitter is still too far from its target. The rows themselves are exchanged once, into *ranges* of keys that are
+listed in a table. So what is gathered, and the plan, grow only with the shards. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -16,18 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.frames import fresh_name
-from tastemill.operators.ranking import number_rows
-from tastemill.runtime import materialize, store
+from tastemill.operators.ranking import number_within, with_running_total
+from tastemill.operators.skew import isolated_lookup, lookup
+from tastemill.runtime import Stored, materialize, store
 
 TOLERANCE = 0.001
 PROBES_PER_PASS = 4096
 LEAST_PROBES_PER_SPLITTER = 16
 ID_BITS = 23
 
-# Rows are numbered cell by cell, so a cell is refined until it holds few bytes and a small share of the rows.
-MOST_CELL_BYTES = 512 << 20
-LEAST_CELLS = 1024
-ROWS_WORTH_A_CELL = 128
+# One task numbers a range of up to this many bytes, if it also holds a small share of the rows or only few of them.
+MOST_RANGE_BYTES = 512 << 20
+LEAST_RANGES = 1024
+ROWS_WORTH_A_RANGE = 128
 
 
 class Cell(NamedTuple):
@@ -38,10 +40,6 @@ class Cell(NamedTuple):
     n_rows: int
     n_bytes: int
 
-    def load(self, all_rows: int) -> float:
-        """How many times over the cell holds what one task should number."""
-        return max(self.n_rows / max(all_rows / LEAST_CELLS, ROWS_WORTH_A_CELL), self.n_bytes / MOST_CELL_BYTES)
-
 
 def shard_documents(
     docs: DataFrame, n_shards: int, tolerance: float = TOLERANCE, id_column: str = "doc_id", text_column: str = "text"
@@ -56,7 +54,8 @@ def shard_documents(
     """
     sized = docs.withColumn("size", F.coalesce(F.octet_length(text_column), F.lit(0)).cast("bigint") + 1)
     key = _document_key(text_column, id_column)
-    return _exchange(sized, key, *_refine(sized, key, F.col("size"), n_shards, tolerance, True), [id_column])
+    sizes = _sizes(sized, key, F.col("size"))
+    return _exchange(sized, key, sizes, _splitters(sizes, n_shards, tolerance, part_keys=True), [id_column])
 
 
 def histogram_sort(
@@ -69,7 +68,8 @@ def histogram_sort(
     are 0. With few rows some shards stay empty. ``rows`` is read twice, so it must give the same keys each time.
     """
     key = F.coalesce(key.cast("bigint"), F.lit(-(2**63)))
-    return _exchange(rows, key, *_refine(rows, key, size, n_shards, tolerance, False), ties)
+    sizes = _sizes(rows, key, size)
+    return _exchange(rows, key, sizes, _splitters(sizes, n_shards, tolerance, part_keys=False), ties)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -83,61 +83,63 @@ def _document_key(text_column: str, id_column: str) -> Column:
     return of_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(id_column), 64 - ID_BITS))
 
 
-def _exchange(rows: DataFrame, key: Column, cells: list[Cell], splitters: list[int], ties: Sequence[str]) -> DataFrame:
-    """Shuffle the rows by cell, so that many tasks share a shard, and rank them from their cell's first rank."""
-    firsts = list(accumulate((cell.n_rows for cell in cells), initial=0))
-    key_name, cell_name, rank_name = (fresh_name(rows, hint) for hint in ("key", "cell", "rank"))
-    keyed = rows.withColumn(key_name, key)
-    # Refining has left only cells of a single key too large for a task. Their rows are numbered in ranges instead.
-    hot = [(cell, first) for cell, first in zip(cells, firsts) if cell.n_rows > 1 and cell.load(firsts[-1]) > 1]
-    is_hot = F.col(key_name).isin([cell.least_key for cell, _ in hot])
-
-    cell = _count_at_most(F.col(key_name), [cell.least_key for cell in cells]) - 1
-    place = F.row_number().over(Window.partitionBy(cell_name).orderBy(key_name, *ties)) - 1
-    rank = F.get(_numbers(firsts), cell_name) + place
-    ranked = keyed.where(~is_hot).withColumn(cell_name, cell).withColumn(rank_name, rank).drop(cell_name)
-    if hot:
-        ranked = ranked.union(_ranked_in_ranges(keyed.where(is_hot), [key_name, *ties], hot))
-    shard = _count_at_most(F.col(rank_name), [0, *splitters]) - 1
-    slot = F.col(rank_name) - F.get(_numbers([0, *splitters]), "shard")
-    return ranked.withColumn("shard", shard).withColumn("slot", slot).drop(key_name, rank_name)
-
-
-def _ranked_in_ranges(rows: DataFrame, order: Sequence[str], hot: Sequence[tuple[Cell, int]]) -> DataFrame:
-    """The rows of the ``hot`` cells, each of which is given with its first rank, and then their own ranks."""
-    packed = rows.select(F.struct(*order), F.monotonically_increasing_id(), F.struct("*")).toDF("by", "copy", "row")
-    numbered = number_rows(materialize(packed), ["by", "copy"], "number", start=0).rows
-    numbers = list(accumulate((cell.n_rows for cell, _ in hot[:-1]), initial=0))
-    shifts = _numbers([first - number for (_, first), number in zip(hot, numbers, strict=True)])
-    return numbered.select("row.*", F.col("number") + F.get(shifts, _count_at_most(F.col("number"), numbers) - 1))
-
-
-def _refine(
-    rows: DataFrame, key: Column, size: Column, n_shards: int, tolerance: float, part_keys: bool
-) -> tuple[list[Cell], list[int]]:
-    """The final histogram, and how many rows come before each shard but the first.
+def _sizes(rows: DataFrame, key: Column, size: Column) -> Stored:
+    sizes = rows.select(key.alias("key"), F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"))
+    figures = {"least": F.min("key"), "greatest": F.max("key"), "total": F.sum("size"), "largest": F.max("size")}
+    return store(sizes, **{name: F.zeroifnull(figure) for name, figure in figures.items()})
+
+
+def _exchange(rows: DataFrame, key: Column, sizes: Stored, splitters: list[int], ties: Sequence[str]) -> DataFrame:
+    """Shuffle the rows by range, so that many tasks share a shard, and rank them from their range's first rank."""
+    facts = sizes.facts
+    most_rows = max(facts["n_rows"] // LEAST_RANGES, ROWS_WORTH_A_RANGE)
+    n_ranges = 8 * max(facts["n_rows"] // most_rows, facts["total"] // MOST_RANGE_BYTES, 1)
+    shift = ((facts["greatest"] - facts["least"]) // n_ranges).bit_length()
+    counted = sizes.rows.groupBy(F.shiftright("key", shift).alias("range")).agg(
+        F.expr("count(*) AS n"), F.expr(f"count(*) > {most_rows} OR sum(size) > {MOST_RANGE_BYTES} AS hot")
+    )
+    ranges, found = store(with_running_total(counted, [], "range", "n"), any_hot=F.max("hot"))
+
+    key_name, part, first, place = (fresh_name(rows, hint) for hint in ("key", "part", "first", "place"))
+    usual, hot = (ranges.where(kind).select("range", "before").toDF(part, first) for kind in ("NOT hot", "hot"))
+    keyed = rows.withColumn(key_name, key).withColumn(part, F.shiftright(key_name, shift))
+    placed = lookup(isolated_lookup(keyed, hot, part, "left_anti") if found["any_hot"] else keyed, usual, part)
+    placed = placed.withColumn(place, F.row_number().over(Window.partitionBy(part).orderBy(key_name, *ties)) - 1)
+    if found["any_hot"]:
+        placed = placed.union(_placed_by_many_tasks(lookup(keyed, hot, part), part, [key_name, *ties]))
+    rank, starts = F.col(first) + F.col(place), [0, *splitters]
+    sharded = placed.withColumn("shard", _count_at_most(rank, starts) - 1)
+    return sharded.withColumn("slot", rank - F.get(_numbers(starts), "shard")).drop(key_name, part, first, place)
+
+
+def _placed_by_many_tasks(rows: DataFrame, part: str, order: Sequence[str]) -> DataFrame:
+    """The rows and then each one's place in its ``part``. A copy number parts those that are equal in ``order``."""
+    packed = rows.select(part, F.struct(*order), F.monotonically_increasing_id(), F.struct("*"))
+    stored = materialize(packed.toDF("part", "by", "copy", "row"))
+    numbered, _ = number_within(stored, ["part"], ["by", "copy"], "place")
+    return numbered.select("row.*", "place")
+
+
+def _splitters(sizes: Stored, n_shards: int, tolerance: float, part_keys: bool) -> list[int]:
+    """How many rows come before each shard but the first.
 
     With ``part_keys``, rows of one key are taken to be of one size, and a splitter may fall among them.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    sizes = rows.select(key.alias("key"), F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"))
-    sizes, facts = store(sizes, least=F.min("key"), greatest=F.max("key"), total=F.sum("size"), largest=F.max("size"))
-    if not facts["n_rows"]:
-        return [Cell(0, 0, 0, 0)], []
+    facts = sizes.facts
     cells = [Cell(facts["least"], facts["greatest"], facts["n_rows"], facts["total"])]
     slack = max(tolerance * facts["total"] / n_shards, facts["largest"] / 2)
     targets, splitters = [facts["total"] * shard / n_shards for shard in range(1, n_shards)], []
     while True:
         found, missed = _settle(targets, cells, slack, part_keys)
         splitters, targets = splitters + found, [target for target, _ in missed]
-        parts = {cell: math.ceil(4 * load) for cell in cells if (load := cell.load(facts["n_rows"])) > 1}
-        for _, cell in missed:
-            parts[cell] = parts.get(cell, 0) + max(PROBES_PER_PASS // len(missed), LEAST_PROBES_PER_SPLITTER)
-        probes = {probe for cell, n_parts in parts.items() for probe in _probes_in(cell, n_parts)}
-        if not probes:
-            return cells, sorted(splitters)
-        cells = _histogram(sizes, sorted(probes | {cell.least_key for cell in cells}))
+        if not missed:
+            return sorted(splitters)
+        n_parts = max(PROBES_PER_PASS // len(missed), LEAST_PROBES_PER_SPLITTER)
+        missing = Counter(cell for _, cell in missed)
+        probes = {probe for cell, n_missed in missing.items() for probe in _probes_in(cell, n_missed * n_parts)}
+        cells = _histogram(sizes.rows, sorted(probes | {cell.least_key for cell in cells}))
 
 
 def _settle(

@@ -4,6 +4,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.llm import sharding
 from tastemill.llm.sharding import histogram_sort, shard_documents, write_shards
 from tests.llm.texts import odd_rows, prose
 from tests.support import in_order, rows_of
@@ -76,5 +77,13 @@ def test_no_rows_and_fewer_rows_than_shards(documents):
 def test_rows_are_exchanged_once_and_without_python(documents, capsys):
     shard_documents(documents([(i, prose(i, 5)) for i in range(20)]), 4).explain()
     plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
     assert "Python" not in plan
+
+
+def test_what_is_gathered_does_not_grow_with_the_ranges(spark, monkeypatch):
+    gathered, histogram = [], sharding._histogram
+    monkeypatch.setattr(sharding, "MOST_RANGE_BYTES", 40)
+    monkeypatch.setattr(sharding, "_histogram", lambda *given: gathered.append(histogram(*given)) or gathered[-1])
+    assert_balanced(shard_documents(spark.range(60_000).selectExpr("id doc_id", "hex(id) text"), 2).collect(), 2, 0.001)
+    assert sum(map(len, gathered)) <= sharding.PROBES_PER_PASS
