@@ -6,9 +6,13 @@ import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tastemill.llm import queries, queries_sql
+from tastemill.llm.tables import TOKENIZER_FILE
+from tastemill.llm.tokens import tokenizer_file
 from tastemill.sources.tables import table_path
 from tests.llm.test_simhash import ALL_BITS, fingerprint
 from tests.support import assert_no_rows, assert_same_rows, assert_same_table, data_folder, one
@@ -80,6 +84,14 @@ def test_packing_wastes_hardly_a_sequence(db):
     )
 
 
+def test_each_piece_has_the_checksum_of_its_token_ids(db):
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
+    pieces = "SELECT text, start, length, ids_crc32 FROM best_fit_packing JOIN documents USING (doc_id)"
+    for text, start, length, checksum in db.sql(pieces).fetchall():
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        assert checksum == zlib.crc32(ids[start : start + length])
+
+
 def test_shards_differ_from_their_mean_by_one_document_at_most(db):
     mean, largest = one(db, "SELECT sum(size) / 16, max(size) FROM histogram_sharding")
     assert_no_rows(db, f"SELECT shard FROM histogram_sharding GROUP BY 1 HAVING abs(sum(size) - {mean}) > {largest}")
