@@ -12,7 +12,7 @@ from tastemill.cli.options import add_command, add_seed, add_stop_words, add_str
 from tastemill.operators.factors.model import FactorSettings
 from tastemill.operators.lists import DEFAULT_LENGTH, DEFAULT_THRESHOLD
 from tastemill.operators.neighbours.model import NeighbourSettings
-from tastemill.operators.neighbours.similarity import ALL_MEASURES
+from tastemill.operators.neighbours.similarity import MEASURES, USUAL_MEASURES
 from tastemill.operators.ratings import RATING_SCALE, as_ratings
 from tastemill.operators.sampling import sample_exactly
 from tastemill.operators.tuning import FACTOR_GRID, FAMILIES, NEIGHBOUR_GRID, Grid, Settings, restored
@@ -37,7 +37,7 @@ def add_commands(commands) -> None:
     _add_ratings(parser)
     parser.add_argument("--folds", type=int, default=3)
     parser.add_argument("--neighbours", type=int, nargs="+", default=NEIGHBOUR_GRID.values["k"])
-    parser.add_argument("--measure", choices=ALL_MEASURES, nargs="+", default=ALL_MEASURES)
+    parser.add_argument("--measure", choices=MEASURES, nargs="+", default=USUAL_MEASURES)
     parser.add_argument("--title-based", action="store_true", help="compare titles with each other, not users")
     parser.add_argument("--factors", type=int, nargs="+", default=FACTOR_GRID.values["n_factors"])
     parser.add_argument("--regularisation", type=float, nargs="+", default=FACTOR_GRID.values["regularisation"])
@@ -197,7 +197,8 @@ def _add_model(parser: ArgumentParser) -> None:
     parser.add_argument("--regularisation", type=float, default=FactorSettings.regularisation)
     parser.add_argument("--iterations", type=int, default=FactorSettings.n_iterations)
     parser.add_argument("--neighbours", type=int, default=NeighbourSettings.k)
-    parser.add_argument("--measure", choices=ALL_MEASURES, default=NeighbourSettings.measure)
+    parser.add_argument("--measure", choices=MEASURES, default=NeighbourSettings.measure)
+    parser.add_argument("--min-support", type=int, default=1, help="how many ratings a neighbour must share")
     parser.add_argument("--title-based", action="store_true", help="compare titles with each other, not users")
     add_seed(parser)
 
@@ -209,7 +210,8 @@ def _settings(warehouse: Warehouse, args: Namespace) -> Settings:
         facts = warehouse["tuning"].commit(warehouse["tuning"].version()).facts
         return restored(FAMILIES[facts["family"]], facts["best"])
     if args.model == "knn":
-        return NeighbourSettings(args.neighbours, args.measure, not args.title_based, scale=tuple(args.scale))
+        chosen = NeighbourSettings(args.neighbours, args.measure, not args.title_based, min_support=args.min_support)
+        return replace(chosen, scale=tuple(args.scale))
     return FactorSettings(args.factors, args.regularisation, args.iterations, args.seed, tuple(args.scale))
 
 

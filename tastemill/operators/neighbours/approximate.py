@@ -30,7 +30,8 @@ def close_neighbours(index: NeighbourIndex, k: int = 5, quality: float = 0.9, n_
     )
     walked = sides.join(ratings.selectExpr("subject AS shorter", "via", "rating"), "shorter")
     longer = ratings.selectExpr("subject AS longer", "via", "rating AS their_rating")
-    best = top_k(similarities(lookup(walked, longer, ["longer", "via"]), ["msd"]), ["subject"], nearest_first(), k)
+    similar = similarities(lookup(walked, longer, ["longer", "via"]), ["msd"], index.min_support)
+    best = top_k(similar, ["subject"], nearest_first(), k)
     found = materialize(
         best.selectExpr(f"subject AS {index.subject}", "place", "neighbour AS neighbour_id", "n_common", "similarity")
     )

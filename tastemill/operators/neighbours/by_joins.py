@@ -69,7 +69,8 @@ def _candidates(index: NeighbourIndex, questions: DataFrame, k: int, measures: S
     sums = {name: sum((F.zeroifnull(terms[name]) for terms in per_hub), F.zeroifnull(name)) for name in met.columns[2:]}
     of_hub = (F.expr(f"IF(via = {hub}, their_hub_{i}, NULL)") for i, hub in enumerate(index.hubs))
     summed = rows.withColumns({**sums, "their_rating": F.coalesce("their_rating", *of_hub)})
-    return with_similarity(summed.where("n_common > 0 AND (via IS NULL OR their_rating IS NOT NULL)"), measures)
+    sharing = summed.where("n_common > 0 AND (via IS NULL OR their_rating IS NOT NULL)")
+    return with_similarity(sharing, measures, index.min_support)
 
 
 def _first_members(index: NeighbourIndex, askers: DataFrame, met: DataFrame, k: int) -> DataFrame:

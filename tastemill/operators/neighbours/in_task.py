@@ -30,10 +30,12 @@ BILLION = 10**9
 CLOSED = -1
 
 
-def nearest(asks: pa.Table, lists: pa.Table, hubs: Sequence[int], k: int, measures: Sequence[str]) -> pa.Table:
+def nearest(
+    asks: pa.Table, lists: pa.Table, hubs: Sequence[int], k: int, measures: Sequence[str], min_support: int
+) -> pa.Table:
     """One row per question, measure and neighbour."""
     parts = []
-    for found in _Block(asks, lists, hubs, k, measures).search():
+    for found in _Block(asks, lists, hubs, k, measures, min_support).search():
         columns = {
             "subject": found.questions["subject"].take(found.question),
             "measure": pa.repeat(found.measure, len(found.question)),
@@ -47,11 +49,11 @@ def nearest(asks: pa.Table, lists: pa.Table, hubs: Sequence[int], k: int, measur
 
 
 def offsets(
-    asks: pa.Table, lists: pa.Table, hubs: Sequence[int], ks: Sequence[int], measures: Sequence[str]
+    asks: pa.Table, lists: pa.Table, hubs: Sequence[int], ks: Sequence[int], measures: Sequence[str], min_support: int
 ) -> pa.Table:
     """One row per question and measure, with the neighbours' weighted mean deviation for each of the rising ``ks``."""
     parts = []
-    for found in _Block(asks, lists, hubs, ks[-1], measures).search():
+    for found in _Block(asks, lists, hubs, ks[-1], measures, min_support).search():
         n_questions, weight = len(found.questions), np.maximum(found.similarity, 0)
         # A neighbour is added to the smallest k that includes it, and a running sum carries it to the larger ones.
         slot = found.question * len(ks) + np.searchsorted(ks, found.place)
@@ -110,11 +112,11 @@ class _Shared(NamedTuple):
         both = np.flatnonzero(~np.isnan(ours + theirs))
         return cls(np.tile(pairs, len(ours))[both], ours.take(both), theirs.take(both))
 
-    def billionths(self, measure: str, pairs: np.ndarray, n_common: np.ndarray) -> np.ndarray:
+    def billionths(self, measure: str, pairs: np.ndarray, n_common: np.ndarray, min_support: int) -> np.ndarray:
         """The similarity of pairs that share something, rounded to nine decimals and as an integer."""
         terms, formula = MEASURES[measure]
         sums = (np.bincount(self.pair, term)[pairs] for term in terms(self.ours, self.theirs))
-        return np.floor(formula(n_common, *sums) * BILLION + 0.5).astype(np.int64)
+        return np.floor(formula(n_common, *sums) * BILLION + 0.5).astype(np.int64) * (n_common >= min_support)
 
 
 class _Raters:
@@ -178,11 +180,13 @@ class _Candidates(NamedTuple):
 class _Block:
     """The search itself: list each question's candidates, sum up what they share with its asker, and keep the best."""
 
-    def __init__(self, asks: pa.Table, lists: pa.Table, hubs: Sequence[int], k: int, measures: Sequence[str]):
+    def __init__(
+        self, asks: pa.Table, lists: pa.Table, hubs: Sequence[int], k: int, measures: Sequence[str], min_support: int
+    ):
         hub_columns = [f"hub_{i}" for i in range(len(hubs))]
         self.raters = _Raters(lists, hub_columns)
         self.askers = _Askers(asks, hubs, hub_columns, self.raters)
-        self.k, self.measures, self.width = k, measures, len(self.raters.ids)
+        self.k, self.measures, self.min_support, self.width = k, measures, min_support, len(self.raters.ids)
         self.ranked_by_hubs = lru_cache(maxsize=16)(self._ranked_by_hubs)
         # A reusable table with a cell for each of a few askers and each neighbour, which numbers their pairs.
         self.askers_at_once = min(len(self.askers.ids), max(1, CELLS_AT_ONCE // (self.width + 1)))
@@ -217,7 +221,7 @@ class _Block:
 
         alike = np.flatnonzero((n_common > 0) & (self.raters.ids[neighbour] != self.askers.ids[asker]))
         for measure in self.measures:
-            billionths = shared.billionths(measure, pair[alike], n_common[alike])
+            billionths = shared.billionths(measure, pair[alike], n_common[alike], self.min_support)
             best, place = _first_k(question[alike], billionths, neighbour[alike], self.k)
             chosen = alike[best]
             yield _Nearest(
@@ -260,7 +264,8 @@ class _Block:
         shared = _Shared.on_hubs(allowed, ours, self.raters.hubs.take(allowed, axis=1))
         n_common = np.bincount(shared.pair)
         alike = np.flatnonzero(n_common)
-        return np.sort(-shared.billionths(measure, alike, n_common[alike]) * self.width + alike) % self.width
+        billionths = shared.billionths(measure, alike, n_common[alike], self.min_support)
+        return np.sort(-billionths * self.width + alike) % self.width
 
     def _first_cell(self, asker: np.ndarray) -> np.ndarray:
         return asker % self.askers_at_once * self.width

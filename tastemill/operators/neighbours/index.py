@@ -54,6 +54,8 @@ class NeighbourIndex:
     * ``hubs`` gives each hub's degree.
     * ``subjects`` holds each one's ``mean``, ``n_rated``, rating of every hub, and ``reach``: how many ratings its
       other vias have in all.
+
+    Two subjects who share fewer than ``min_support`` vias have a similarity of 0.
     """
 
     subject: str
@@ -65,6 +67,7 @@ class NeighbourIndex:
     n_ratings: int
     global_mean: float | None
     limits: SearchLimits
+    min_support: int = 1
 
     @classmethod
     def build(cls, pairs: DataFrame, user_based: bool = True, limits: SearchLimits | None = None) -> NeighbourIndex:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -16,17 +16,22 @@ from tastemill.runtime import materialize
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """With ``user_based=False`` the roles swap: a title's mean is moved by the user's ratings of similar titles."""
+    """With ``user_based=False`` the roles swap: a title's mean is moved by the user's ratings of similar titles.
+
+    A neighbour must share ``min_support`` ratings to count, and an estimate needs ``min_k`` of them to leave the mean.
+    """
 
     k: int = 40
     measure: str = "msd"
     user_based: bool = True
     min_k: int = 1
     scale: tuple[float, float] = RATING_SCALE
+    min_support: int = 1
 
     def fit(self, pairs: DataFrame) -> NeighbourModel:
         """Index a stored table of ``(user_id, anime_id, rating)`` with one row per pair."""
-        return NeighbourModel(self, NeighbourIndex.build(pairs, self.user_based), pairs.select(*PAIR_KEY, "rating"))
+        index = replace(NeighbourIndex.build(pairs, self.user_based), min_support=self.min_support)
+        return NeighbourModel(self, index, pairs.select(*PAIR_KEY, "rating"))
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,7 @@ class NeighbourModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """``(user_id, anime_id, rating, estimate, n_neighbours, was_impossible)`` for each pair of a stored table."""
-        k, measure, _, min_k, scale = astuple(self.settings)
+        k, measure, _, min_k, scale, _ = astuple(self.settings)
         return neighbour_estimates(self.index, pairs, [k], [measure], scale, [min_k]).drop("measure", "k", "min_k")
 
     def recommend(self, asks: Asks, titles: DataFrame, seen: DataFrame) -> DataFrame:

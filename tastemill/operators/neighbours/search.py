@@ -12,13 +12,13 @@ from tastemill.functions.numeric import clip
 from tastemill.operators.neighbours import by_joins, in_task
 from tastemill.operators.neighbours.blocks import BlockPlan
 from tastemill.operators.neighbours.index import NeighbourIndex
-from tastemill.operators.neighbours.similarity import ALL_MEASURES, check_measures
+from tastemill.operators.neighbours.similarity import USUAL_MEASURES, check_measures
 from tastemill.operators.ratings import PAIR_KEY, RATING_SCALE
 from tastemill.operators.skew import lookup
 
 
 def nearest_neighbours(
-    index: NeighbourIndex, of: DataFrame | None = None, k: int = 40, measures: Sequence[str] = ALL_MEASURES
+    index: NeighbourIndex, of: DataFrame | None = None, k: int = 40, measures: Sequence[str] = USUAL_MEASURES
 ) -> DataFrame:
     """The ``k`` most similar others of every subject, or of those in ``of``, for each measure.
 
@@ -29,7 +29,8 @@ def nearest_neighbours(
     askers = index.subjects if of is None else of.selectExpr(f"bigint({index.subject}) AS subject").dropna().distinct()
     questions = askers.selectExpr("subject", "bigint(NULL) AS via", "double(NULL) AS rating", "bigint(NULL) AS degree")
     plan = BlockPlan.of(index, questions, k)
-    found = plan.run(partial(in_task.nearest, hubs=list(index.hubs), k=k, measures=measures), in_task.NEAREST_SCHEMA)
+    task = partial(in_task.nearest, hubs=list(index.hubs), k=k, measures=measures, min_support=index.min_support)
+    found = plan.run(task, in_task.NEAREST_SCHEMA)
     if not plan.all_fit:
         found = found.unionByName(by_joins.nearest(index, plan.wide_questions(), k, measures))
     return found.withColumnsRenamed({"subject": index.subject, "neighbour": "neighbour_id"})
@@ -58,7 +59,7 @@ def neighbour_estimates(
         f"bigint({index.subject}) AS subject", f"bigint({index.via}) AS via", f"double({actual}) AS rating"
     )
     plan = BlockPlan.of(index, lookup(asked.dropna(subset=["subject", "via"]), index.vias, "via", "left"), ks[-1])
-    task = partial(in_task.offsets, hubs=list(index.hubs), ks=ks, measures=measures)
+    task = partial(in_task.offsets, hubs=list(index.hubs), ks=ks, measures=measures, min_support=index.min_support)
     found = plan.run(task, in_task.OFFSETS_SCHEMA)
     if not plan.all_fit:
         found = found.unionByName(by_joins.offsets(index, plan.wide_questions(), ks, measures))

@@ -1,10 +1,11 @@
-"""The similarity measures. They use plain arithmetic, so one definition serves Spark columns and NumPy arrays."""
+"""The similarity measures. One definition serves Spark columns and NumPy arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +22,27 @@ class Measure(NamedTuple):
     formula: Callable
 
 
+def _pearson(n, x, y, xy, xx, yy):
+    """The correlation over the shared vias, or 0 if either side rated them all alike, rounding noise aside."""
+    ours, theirs = n * xx - x * x, n * yy - y * y
+    varies = (ours > 1e-12 * n * xx) & (theirs > 1e-12 * n * yy)
+    if isinstance(varies, Column):
+        return F.when(varies, (n * xy - x * y) / F.sqrt(ours * theirs)).otherwise(0.0)
+    return varies * (n * xy - x * y) / np.sqrt(np.where(varies, ours * theirs, 1))
+
+
 MEASURES = {
     "msd": Measure(lambda x, y: [(x - y) * (x - y)], lambda n, squares: n / (n + squares)),
     "cosine": Measure(lambda x, y: [x * y, x * x, y * y], lambda n, xy, xx, yy: xy / ((xx * yy) ** 0.5 + _TINY)),
+    "pearson": Measure(lambda x, y: [x, y, x * y, x * x, y * y], _pearson),
 }
-ALL_MEASURES = tuple(MEASURES)
+# The measures that reports and grids compare unless told otherwise.
+USUAL_MEASURES = ("msd", "cosine")
 
 
 def check_measures(measures: Sequence[str]) -> None:
     if unknown := set(measures) - set(MEASURES):
-        raise ValueError(f"unknown similarity measures {sorted(unknown)}; choose from {ALL_MEASURES}")
+        raise ValueError(f"unknown similarity measures {sorted(unknown)}; choose from {list(MEASURES)}")
 
 
 def summands(ours: Column, theirs: Column, measures: Sequence[str]) -> dict[str, Column]:
@@ -45,20 +57,21 @@ def shared_sums(shared: DataFrame, measures: Sequence[str]) -> DataFrame:
     return shared.groupBy("subject", "neighbour").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
 
 
-def with_similarity(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
+def with_similarity(sums: DataFrame, measures: Sequence[str], min_support: int = 1) -> DataFrame:
     """Repeat rows that hold a pair's sums for each ``measure``, with its ``similarity`` to nine decimals."""
 
     def measured(name: str) -> Column:
         own = (F.col(column) for column in sums.columns if column.startswith(f"{name}_"))
         similarity = nine_decimals(MEASURES[name].formula(F.col("n_common"), *own))
+        similarity = F.when(F.col("n_common") >= min_support, similarity).otherwise(0.0)
         return F.struct(F.lit(name).alias("measure"), similarity.alias("similarity"))
 
     return sums.select("*", F.inline(F.array(*map(measured, measures))))
 
 
-def similarities(shared: DataFrame, measures: Sequence[str]) -> DataFrame:
+def similarities(shared: DataFrame, measures: Sequence[str], min_support: int = 1) -> DataFrame:
     """``(subject, neighbour, n_common, measure, similarity)`` from the input of :func:`shared_sums`."""
-    measured = with_similarity(shared_sums(shared, measures), measures)
+    measured = with_similarity(shared_sums(shared, measures), measures, min_support)
     return measured.select("subject", "neighbour", "n_common", "measure", "similarity")
 
 

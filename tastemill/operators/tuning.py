@@ -25,7 +25,7 @@ from tastemill.operators.factors.model import FactorModel, FactorSettings
 from tastemill.operators.neighbours.index import NeighbourIndex
 from tastemill.operators.neighbours.model import NeighbourModel, NeighbourSettings
 from tastemill.operators.neighbours.search import neighbour_estimates
-from tastemill.operators.neighbours.similarity import ALL_MEASURES
+from tastemill.operators.neighbours.similarity import USUAL_MEASURES
 from tastemill.runtime import concurrently, scratch_scope, small_frame
 
 T = TypeVar("T")
@@ -58,7 +58,7 @@ class Grid(NamedTuple):
         return [f"{name} {_PARAMETER_TYPES[type(getattr(type(self.base), name))]}" for name in self.values]
 
 
-NEIGHBOUR_GRID = Grid(NeighbourSettings(), {"k": range(5, 101, 5), "measure": ALL_MEASURES})
+NEIGHBOUR_GRID = Grid(NeighbourSettings(), {"k": range(5, 101, 5), "measure": USUAL_MEASURES})
 FACTOR_GRID = Grid(FactorSettings(), {"n_factors": (5, 10, 15), "regularisation": (0.02, 0.08)})
 
 
@@ -85,7 +85,7 @@ def grid_scores(folded: DataFrame, n_folds: int, grid: Grid) -> DataFrame:
     ``min_k`` and measure, and one layout of the ratings serves all factor models of the same regularisation.
     """
     by_neighbours = isinstance(grid.base, NeighbourSettings)
-    sharing = attrgetter("user_based", "scale") if by_neighbours else attrgetter("regularisation")
+    sharing = attrgetter("user_based", "scale", "min_support") if by_neighbours else attrgetter("regularisation")
     groups: dict[Any, dict[int, Settings]] = defaultdict(dict)
     for number, settings in enumerate(grid.candidates()):
         groups[sharing(settings)][number] = settings
@@ -143,7 +143,7 @@ def _score_neighbours(train: DataFrame, test: DataFrame, group: Mapping[int, Nei
         estimates = neighbour_estimates(index, test, ks, measures, shared.scale, min_ks)
         return held_out_scores(estimates, index.global_mean, by=["k", "measure", "min_k"]).collect()
 
-    index, fit_seconds = _timed(lambda: NeighbourIndex.build(train, shared.user_based))
+    index, fit_seconds = _timed(lambda: shared.fit(train).index)
     rows, test_seconds = _timed(lambda: score_all(index))
     return {numbers[row[:3]]: (*row[3:], fit_seconds, test_seconds) for row in rows}
 

@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import groupby
-from statistics import fmean
+from statistics import correlation, fmean
 
 import numpy as np
 
@@ -85,8 +85,8 @@ def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 class Neighbours:
     """The neighbour model over ``(subject, via, rating)``, comparing every subject with every other."""
 
-    def __init__(self, ratings: Sequence[tuple[int, int, float]]):
-        self.rated = defaultdict(dict)
+    def __init__(self, ratings: Sequence[tuple[int, int, float]], min_support: int = 1):
+        self.rated, self.min_support = defaultdict(dict), min_support
         for subject, via, rating in ratings:
             self.rated[subject][via] = rating
         self.means = {subject: fmean(given.values()) for subject, given in self.rated.items()}
@@ -99,7 +99,8 @@ class Neighbours:
         for other, theirs in self.rated.items():
             shared = [(x, theirs[via]) for via, x in self.rated.get(subject, {}).items() if via in theirs]
             if shared and other != subject:
-                found.append((other, len(shared), round(self.similarity(shared, measure), 9)))
+                similarity = self.similarity(shared, measure) if len(shared) >= self.min_support else 0.0
+                found.append((other, len(shared), round(similarity, 9)))
         return sorted(found, key=lambda entry: (-entry[2], entry[0]))
 
     def estimate(self, subject: int, via: int, measure: str, k: int) -> tuple[float, int, bool]:
@@ -115,5 +116,8 @@ class Neighbours:
     def similarity(shared: Sequence[tuple[float, float]], measure: str) -> float:
         if measure == "msd":
             return 1 / (1 + fmean((x - y) ** 2 for x, y in shared))
+        if measure == "pearson":
+            ours, theirs = zip(*shared, strict=True)
+            return correlation(ours, theirs) if len({*ours}) > 1 and len({*theirs}) > 1 else 0.0
         norms = math.sqrt(sum(x * x for x, _ in shared) * sum(y * y for _, y in shared))
         return sum(x * y for x, y in shared) / norms if norms else 0.0

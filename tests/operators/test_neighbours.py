@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from decimal import Decimal
 from functools import cache
 
@@ -14,7 +15,7 @@ from tastemill.operators.neighbours.blocks import BlockPlan
 from tastemill.operators.neighbours.index import NeighbourIndex, SearchLimits
 from tastemill.operators.neighbours.model import NeighbourModel, NeighbourSettings
 from tastemill.operators.neighbours.search import nearest_neighbours, neighbour_estimates
-from tastemill.operators.neighbours.similarity import ALL_MEASURES
+from tastemill.operators.neighbours.similarity import USUAL_MEASURES
 from tastemill.runtime import materialize
 from tests.by_hand import Neighbours
 from tests.support import close_to, rows_of
@@ -63,7 +64,7 @@ def test_nearest_neighbours_equal_those_found_by_comparing_everyone(frame, index
     expected = [
         (user, measure, place, *found)
         for user in users
-        for measure in ALL_MEASURES
+        for measure in USUAL_MEASURES
         for place, found in enumerate(by_hand.nearest(user, measure)[:3], 1)
     ]
     asking = frame([(user,) for user in [*users, 0, None]], "user_id bigint")
@@ -76,10 +77,19 @@ def test_estimates_equal_those_found_by_comparing_everyone(frame, index, ratings
     expected = [
         (user, title, None, measure, k, 1, *by_hand.estimate(user, title, measure, k))
         for user, title in targets
-        for measure in ALL_MEASURES
+        for measure in USUAL_MEASURES
         for k in (1, 4)
     ]
-    estimates = neighbour_estimates(index, frame(targets, "user_id bigint, anime_id bigint"), [4, 1], ALL_MEASURES)
+    estimates = neighbour_estimates(index, frame(targets, "user_id bigint, anime_id bigint"), [4, 1], USUAL_MEASURES)
+    assert rows_of(estimates) == close_to(expected)
+
+
+@pytest.mark.parametrize("limits", ["hubs and salted lanes", "nearly all wide"])
+def test_correlation_and_a_least_overlap_equal_brute_force(frame, pairs, ratings, limits):
+    index, by_hand = replace(NeighbourIndex.build(pairs, limits=LIMITS[limits]), min_support=2), Neighbours(ratings, 2)
+    targets, measures = [(user, title) for user in (HEAVY_USER, *range(40)) for title in (*HUBS, 7)], ["msd", "pearson"]
+    expected = [(*pair, None, name, 4, 1, *by_hand.estimate(*pair, name, 4)) for pair in targets for name in measures]
+    estimates = neighbour_estimates(index, frame(targets, "user_id bigint, anime_id bigint"), [4], measures)
     assert rows_of(estimates) == close_to(expected)
 
 
@@ -200,6 +210,8 @@ def test_close_neighbours_reach_the_promised_quality_for_everyone(pairs, ratings
         (NeighbourSettings(), 8.55),
         (NeighbourSettings(k=1, measure="cosine"), 6),
         (NeighbourSettings(min_k=3), 7),
+        (NeighbourSettings(min_support=2), 9),
+        (NeighbourSettings(measure="pearson"), 9),
         (NeighbourSettings(scale=(1, 5)), 5),
     ],
 )
