@@ -56,7 +56,7 @@ class RatingBlocks:
     @classmethod
     def of(cls, ratings: DataFrame, most_factors: int) -> RatingBlocks:
         """From ``(user_id, anime_id, rating)``, which is read once. Any further columns help to spread a hot pair."""
-        typed = ratings.selectExpr("bigint(user_id)", "bigint(anime_id)", "double(rating)", "hash(*)")
+        typed = ratings.selectExpr("bigint(user_id)", "bigint(anime_id)", "double(rating)", "hash(*)").dropna()
         rows, facts = store(typed.toDF(*KIND_KEYS, "rating", "tie"), mean=F.expr("coalesce(avg(rating), 0D)"))
         most_ratings = max(1, MOST_NUMBERS_PER_BLOCK // _n_entries(most_factors))
         n_blocks = task_count(rows.sparkSession, facts["n_rows"], RATINGS_WORTH_A_BLOCK, most_ratings)
