@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ from tastemill.functions.columns import computed_once
 from tastemill.llm.frames import batch_stream_function, fresh_name, text_or_empty
 from tastemill.llm.suffix_array import CommonPrefixes, SuffixArray
 from tastemill.llm.words import LOWER_ALPHANUMERIC, lists_by_owner, ranges, split_words, structs
+from tastemill.operators.ranking import with_running_total
 from tastemill.operators.skew import lookup
-from tastemill.runtime import materialize
+from tastemill.runtime import materialize, store
 
 OCCURRENCES_AT_ONCE = 1 << 19
 OVERLAP_TYPE = """
@@ -75,20 +77,22 @@ def drop_contaminated(
 
 
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, search: Search, text_column: str, name: str) -> DataFrame:
-    """Search the first block in place. Later blocks get a pass each, whose findings are joined back by text."""
-    first, *later = (
-        _overlap(docs.sparkSession, block, search, text_column)
-        for block in _blocks(benchmark, search.benchmark_block_bytes)
-    )
-    searched = docs.withColumn(name, first)
-    if not later:
+    """Search the first block in place. Later blocks get a pass each, whose findings are joined back by text.
+
+    A later block is fetched just before its pass and released after it, so no more than two are held at a time.
+    """
+    spark, blocks = docs.sparkSession, _blocks(benchmark, search.benchmark_block_bytes)
+    searched = docs.withColumn(name, _overlap(spark, next(blocks), search, text_column))
+    digest, more, passes = fresh_name(docs, "digest"), fresh_name(docs, "more"), []
+    for block in blocks:
+        found = docs.select(F.sha2(text_column, 256), _overlap(spark, block, search, text_column)).toDF(digest, more)
+        passes.append(materialize(found.where(F.size(f"{more}.spans") > 0)))
+        block.destroy()
+    if not passes:
         return searched
 
-    digest, more = fresh_name(docs, "digest"), fresh_name(docs, "more")
-    passes = (docs.select(F.sha2(text_column, 256).alias(digest), overlap.alias(more)) for overlap in later)
     gathered = [F.flatten(F.collect_set(f"{more}.{part}")).alias(part) for part in ("spans", "matches")]
-    findings = reduce(DataFrame.union, passes).where(F.size(f"{more}.spans") > 0)
-    findings = materialize(findings.groupBy(digest).agg(F.struct(*gathered).alias(more)))
+    findings = materialize(reduce(DataFrame.union, passes).groupBy(digest).agg(F.struct(*gathered).alias(more)))
     both = [
         F.sort_array(F.concat(f"{name}.{part}", F.coalesce(f"{more}.{part}", F.array()))).alias(part)
         for part in ("spans", "matches")
@@ -97,23 +101,21 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, search: Search, text_co
     return joined.withColumn(name, F.struct(f"{name}.n_words", *both)).drop(digest, more)
 
 
-def _blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
+def _blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[Broadcast]:
     """The distinct items in blocks that end once they hold ``most_bytes``. There is always one."""
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty("text").alias("text")).distinct()
-    block, size = [], 0
-    for item_id, text in materialize(items).toLocalIterator():
-        if size >= most_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(f"{item_id}{text}".encode())
-    yield block
-
-
-def _overlap(spark: SparkSession, block: list[tuple[str | None, str]], search: Search, text_column: str) -> Column:
-    shared = spark.sparkContext.broadcast(sorted(block, key=lambda item: (item[0] or "", item[1])))
+    sized = items.selectExpr("*", "xxhash64(*) AS at", "octet_length(concat_ws(' ', item_id, text)) AS size")
+    placed = with_running_total(sized, [], "at", "size").withColumn("block", F.expr(f"before div {most_bytes}"))
+    placed, facts = store(placed, numbers=F.collect_set("block"))
+    for number in sorted(facts["numbers"] or [0]):
+        block = placed.where(F.col("block") == number).select("item_id", "text").collect()
+        in_order = sorted(map(tuple, block), key=lambda item: (item[0] or "", item[1]))
+        yield benchmark.sparkSession.sparkContext.broadcast(in_order)
+
+
+def _overlap(spark: SparkSession, shared: Broadcast, search: Search, text_column: str) -> Column:
     # A shard much smaller than the block would cost far more to search than to index.
-    shard_bytes = max(search.shard_bytes, sum(len(text) for _, text in block))
+    shard_bytes = max(search.shard_bytes, sum(len(text) for _, text in shared.value))
 
     def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         items = _Items.of(shared.value, search.window_words)
