@@ -32,7 +32,7 @@ def address(arity: int, levels: int, depth: int, index: np.ndarray) -> np.ndarra
 
 
 class Block(NamedTuple):
-    """The shape of a subtree: its root lies ``height`` levels above ``n_leaves`` leaves, which fill it from the left."""
+    """The shape of a subtree: its root lies ``height`` levels above ``n_leaves``, which fill it from the left."""
 
     arity: int
     height: int

@@ -134,7 +134,9 @@ def test_small_misnamed_and_broken_pages(learned, html, text):
     assert learned.main_text(html) == UNTRAINED.main_text(html) == text
 
 
-@pytest.mark.parametrize("piece", ["<p>some words</p>", "<div>", "<h1 id=a class=b>x", "</div>", "<a ", '<a b="', "<!--", "<", "&"])
+@pytest.mark.parametrize(
+    "piece", ["<p>some words</p>", "<div>", "<h1 id=a class=b>x", "</div>", "<a ", '<a b="', "<!--", "<", "&"]
+)
 def test_long_and_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     text = UNTRAINED.main_text(piece * 30_000)
