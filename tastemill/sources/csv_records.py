@@ -19,17 +19,21 @@ from pyspark.sql import functions as F
 from tastemill.operators.skew import lookup
 from tastemill.runtime import materialize
 from tastemill.sources.files import DataFile
-from tastemill.sources.large_csv import ENDS_INSIDE_QUOTES, cut_at_records
+from tastemill.sources.large_csv import ENDS_INSIDE_QUOTES, cut_at_records, ends_inside_quotes
 
 # A field and the comma after it. Possessive quantifiers keep matching linear and off the call stack.
 CSV_FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
 
-# Spark does not split files that may have line breaks inside fields, so larger ones are looked at first.
+# Spark does not split files that may have line breaks inside fields, so a larger one that has any is cut first.
 LARGEST_UNCUT_FILE = 128 << 20
 
 _PART = ["file_path", "part"]
 
 
+class UnclosedQuote(ValueError):
+    """A file ends inside a quoted field, which would swallow all records after its opening quote."""
+
+
 class Layout(NamedTuple):
     """The names in a file's header, and the character that ends its records."""
 
@@ -46,16 +50,17 @@ class Layout(NamedTuple):
         return f"field_{self.header.index(name)}"
 
 
-def read_records(spark: SparkSession, layout: Layout, files: Sequence[DataFile], exact_text: bool) -> DataFrame:
+def read_records(spark: SparkSession, layout: Layout, files: Sequence[DataFile]) -> DataFrame:
     """Each record's fields as text, whether it has ``extra_fields``, and its ``file_path``, ``file_name`` and ``part``.
 
-    Blank lines are no records, and the fields that a short record lacks are null. Without ``exact_text``, which costs
-    a look at the files that numbers do not need, a last field loses a final CR even if it was quoted.
+    Blank lines are no records, and the fields that a short record lacks are null. A first look at the lines that have
+    quotes decides how each file is parsed, and raises if one of them leaves a quote open.
     """
-    doubtful = [file for file in files if exact_text or file.size > LARGEST_UNCUT_FILE]
-    quirks, alike, scans = _quirks(spark, doubtful, layout.line_end), defaultdict(list), []
+    quirks, alike, scans = _quirks(spark, files, layout.line_end), defaultdict(list), []
     for file in files:
-        has_long_records, has_quoted_cr = quirks.get(file.uri, (False, False))
+        has_long_records, has_quoted_cr, has_odd_quotes = quirks.get(file.uri, (False, False, False))
+        if has_odd_quotes and ends_inside_quotes(spark, file.path, layout.line_end):
+            raise UnclosedQuote(f"{file.path} ends inside quotes")
         if has_long_records:
             origin = [F.lit(file.name), F.lit(file.uri), F.col("part").cast("bigint")]
             scans.append(_parse(spark, layout, [cut_at_records(spark, file.path)], origin, True, has_quoted_cr))
@@ -79,18 +84,18 @@ def number_records(records: DataFrame, within: str, name: str) -> DataFrame:
     return shifted.withColumn(name, F.expr("read_order + shift")).drop("read_order", "shift")
 
 
-def _quirks(spark: SparkSession, files: Sequence[DataFile], line_end: str) -> dict[str, tuple[bool, bool]]:
-    """By URI, whether a file is large and has records of several lines, and whether a quoted last field ends in CR."""
-    if not files:
-        return {}
+def _quirks(spark: SparkSession, files: Sequence[DataFile], line_end: str) -> dict[str, list[bool]]:
+    """By URI: is it large with records of several lines, does a quoted last field end in CR, is a quote unpaired?"""
     lines = spark.read.text([file.path for file in files], lineSep=line_end).where(F.col("value").contains('"'))
     signs = lines.select(
         "_metadata.file_path",
         ((F.col("_metadata.file_size") > LARGEST_UNCUT_FILE) & F.col("value").rlike(ENDS_INSIDE_QUOTES)).alias("open"),
         (F.col("value").endswith('\r"') | F.col("value").endswith('\r"\r')).alias("quoted_cr"),
+        F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd"""),
     )
-    per_file = signs.where("open OR quoted_cr").groupBy("file_path").agg(F.max("open"), F.max("quoted_cr"))
-    return {uri: (is_open, quoted_cr) for uri, is_open, quoted_cr in per_file.collect()}
+    unusual = signs.where("open OR quoted_cr OR odd = 1").groupBy("file_path")
+    per_file = unusual.agg(F.max("open"), F.max("quoted_cr"), F.bit_xor("odd") == 1)
+    return {uri: found for uri, *found in per_file.collect()}
 
 
 def _parse(

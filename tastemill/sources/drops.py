@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tastemill.functions.cleaning import whole_number
 from tastemill.runtime import small_frame
-from tastemill.sources.csv_records import Layout, number_records, read_records
+from tastemill.sources.csv_records import Layout, UnclosedQuote, number_records, read_records
 from tastemill.sources.files import DataFile, Files
 
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -239,7 +239,10 @@ def _scan(spark: SparkSession, feed: Feed, layout: Layout, files: Sequence[DataF
         text = layout.column(field.header)
         return (F.col(text) if field.data_type == "string" else whole_number(text, field.data_type)).alias(field.column)
 
-    records = read_records(spark, layout, files, any(field.data_type == "string" for field in feed.fields))
+    try:
+        records = read_records(spark, layout, files)
+    except UnclosedQuote as fault:
+        raise UnusableDrop(str(fault)) from fault
     fields = (field for field in (LINE_NO, *feed.fields) if field.header in layout.header)
     file_date = feed.date_in("file_path", part_files=True).alias("file_date")
     return records.select(file_date, *map(typed, fields), "extra_fields", "file_name", "file_path", "part")

@@ -28,8 +28,7 @@ def cut_at_records(spark: SparkSession, path: str) -> str:
     header, folder = Files(spark, path).first_line(path), f"{scratch_folder(spark)}/parts"
     line_end = "\r" if header.endswith("\r") else "\n"
     with scratch_scope():
-        numbered = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS line", "value"]
-        lines = materialize(spark.read.text(path, lineSep=line_end).selectExpr(*numbered))
+        lines = materialize(_numbered_lines(spark, path, line_end))
         handovers = _handovers(sorted(_block_summaries(lines).collect()))
         blocks = small_frame(spark, handovers, "block bigint, first_own bigint, earlier_part bigint, opens boolean")
 
@@ -44,6 +43,19 @@ def cut_at_records(spark: SparkSession, path: str) -> str:
     return folder
 
 
+def ends_inside_quotes(spark: SparkSession, path: str, line_end: str) -> bool:
+    """Whether a quoted field is still open at the end of the file."""
+    inside = False
+    for block in sorted(_block_summaries(_numbered_lines(spark, path, line_end)).collect()):
+        inside = (inside if block.settled is None else block.settled) != block.flipped
+    return inside
+
+
+def _numbered_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    numbered = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS line", "value"]
+    return spark.read.text(path, lineSep=line_end).selectExpr(*numbered)
+
+
 def _block_summaries(lines: DataFrame) -> DataFrame:
     """One row per block, which says what its lines do to the state of being inside quotes.
 

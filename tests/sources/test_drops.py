@@ -158,6 +158,15 @@ def test_missing_and_unusable_files_are_refused(spark, tmp_path):
         drops.read_drops(spark, CATALOG, [write_csv(path, ["anime_id", "name", "genre", "type"], [])])
 
 
+def test_a_quote_that_is_never_closed_is_refused_but_one_inside_a_field_is_text(spark, tmp_path):
+    path = tmp_path / RATINGS.file_name(MONDAY)
+    path.write_text('user_id,anime_id,rating,note\n1,1,8,a 5" disk\n2,1,9,\n')
+    assert rows_of(drops.read_drops(spark, RATINGS, [str(path)]), "user_id") == [(1,), (2,)]
+    path.write_text('user_id,anime_id,rating,note\n1,1,8,"cut off\n2,1,9,\n')
+    with pytest.raises(drops.UnusableDrop, match="inside quotes"):
+        drops.read_drops(spark, RATINGS, [str(path)])
+
+
 def test_delivered_text_is_read_back_unchanged_and_never_overwritten(spark, frame, tmp_path):
     rows = [(MONDAY, i, i, text, text) for i, text in enumerate([*AWKWARD, None])]
     lines = frame(rows, SCHEMAS["synopsis_feed"])
