@@ -28,6 +28,7 @@ from tastemill.sources.files import Files
 
 PROOF_TYPE = "array<struct<before: string, after: string>>"
 
+_ABOVE_TYPE = f"struct<subroot: string, proof: {PROOF_TYPE}>"
 _BLOCK_KEY = ["tree", "block"]
 _BLOCK_ROOT = f"substring(nodes, 1, {DIGEST_BYTES})"
 
@@ -86,7 +87,7 @@ class Manifest:
         return cls(TreeShape(**summary["shape"]), summary["root"], leaves, groups, tiers, n_group_tiers)
 
     def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
-        """Add the ``proof`` to all ``leaves``, or to any stored rows that have the ``tree`` and ``position`` of one.
+        """Add ``subroot`` and ``proof`` to all ``leaves``, or to stored rows with the ``tree`` and ``position`` of one.
 
         A proof has a step per level from the leaf to the root: the digests ``before`` and ``after`` the path's node.
         """
@@ -103,21 +104,24 @@ class Manifest:
         bundles = laned.groupBy(*_BLOCK_KEY, "lane").agg(F.collect_list("request").alias("requests"))
 
         blocks = self.tiers[tier].join(self._above(touched, tier), _BLOCK_KEY)
+        if tier + 1 == self.n_group_tiers:
+            # From here the subroot is handed down block by block, so that no join on a group meets its rows.
+            blocks = blocks.withColumn("above", F.expr(f"struct(lower(hex({_BLOCK_ROOT})) AS subroot, above.proof)"))
         served = bundles.join(blocks.withColumn("lane", every_lane(F.col("lanes"))), [*_BLOCK_KEY, "lane"])
         found = map_batch_streams(
             served.select("requests", "height", "n_leaves", "nodes", "above"),
             _path_reader(self.shape.arity),
-            StructType.fromDDL(f"inside {PROOF_TYPE}, above {PROOF_TYPE}").add("row", wanted.schema),
+            StructType.fromDDL(f"inside {PROOF_TYPE}, above {_ABOVE_TYPE}").add("row", wanted.schema),
         )
-        return found.selectExpr("row.*", "concat(inside, above) AS proof")
+        return found.selectExpr("row.*", "above.subroot", "concat(inside, above.proof) AS proof")
 
     def _above(self, touched: DataFrame, tier: int) -> DataFrame:
         """Add the proof of each block's root, which is a leaf of the next tier."""
         if tier + 1 == len(self.tiers):
-            return touched.withColumn("above", F.array().cast(PROOF_TYPE))
+            return touched.withColumn("above", F.struct(F.lit(None), F.array()).cast(_ABOVE_TYPE))
         tree, position = ("0L", "tree") if tier + 1 == self.n_group_tiers else ("tree", "block")
         roots = touched.selectExpr(f"{tree} AS tree", f"{position} AS position", "struct(*) AS below")
-        return self._with_proofs(roots, tier + 1).selectExpr("below.*", "proof AS above")
+        return self._with_proofs(roots, tier + 1).selectExpr("below.*", "struct(subroot, proof) AS above")
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:
@@ -178,8 +182,7 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
         "coalesce(position + least(copy, n_equal - 1), first.position) AS position",
     )
     copies = materialize(copies)
-    proven = lookup(copies, manifest.groups.select("tree", "subroot"), "tree").transform(manifest.proofs)
-    folded = proven.withColumn("folded_root", fold_proof("digest", "proof"))
+    folded = manifest.proofs(copies.where("tree IS NOT NULL")).withColumn("folded_root", fold_proof("digest", "proof"))
     root = F.lit(manifest.root).cast("string")
     return folded.unionByName(copies.where("tree IS NULL"), allowMissingColumns=True).select(
         F.col("id").alias(shape.id_column),
