@@ -20,8 +20,8 @@ CLASSES = ("accepted", "rejected")
 # The characters that stand before and after a URL, so that its beginning and its end are modelled too.
 START, END = "\x02", "\x03"
 
-# The ratios of this many of the most frequent grams are broadcast, in about 5 MB. Those of the others are joined.
-FREQUENT_GRAMS = 100_000
+# The ratios of this many of the most frequent grams are broadcast, in about 3 MB. Those of the others are joined.
+FREQUENT_GRAMS = 20_000
 # Held-out ratios are tallied in steps of this size for calibration. They span a few dozen units at most.
 RATIO_STEP = 0.001
 
