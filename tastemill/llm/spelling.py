@@ -33,7 +33,7 @@ DOMINANCE = 2
 TERMINATOR = b"\xff"
 # Longer prefixes are sorted by a 128-bit digest, so that a word's rotations do not grow with the square of its length.
 LONGEST_SPELLED = 48
-ROTATIONS_PER_TASK = 2_000_000
+ROTATIONS_PER_TASK = 500_000
 
 _ROTATION_SCHEMA = "prefix binary, rank bigint, doubled boolean"
 
@@ -76,7 +76,7 @@ def group_variants(words: DataFrame, dominance: float = DOMINANCE) -> DataFrame:
         n_rotations=F.expr("coalesce(sum(2 * length(word) + 1), 0)"),
         longest=F.expr("coalesce(max(length(word)), 0)"),
     )
-    n_tasks = task_count(words.sparkSession, facts["n_rotations"], ROTATIONS_PER_TASK // 20, ROTATIONS_PER_TASK)
+    n_tasks = task_count(words.sparkSession, facts["n_rotations"], ROTATIONS_PER_TASK // 5, ROTATIONS_PER_TASK)
     rotations = _spelled_rotations(ranked.repartition(n_tasks, "rank"))
     if facts["longest"] > LONGEST_SPELLED:
         rotations = rotations.union(_digested_rotations(ranked))
