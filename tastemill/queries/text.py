@@ -27,6 +27,12 @@ def word_cloud_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.words_and_phrases(titles, tokenizer.stop_words)
 
 
+def synopsis_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of adjacent words with its count and score, for choosing from which score on a pair is a phrase."""
+    titles, tokenizer = stored_synopses(spark, folder)
+    return collocations.PairCounts.of(titles, tokenizer.stop_words).scored().select("term", "n", "score")
+
+
 def synopsis_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each title's synopsis as the cleaned list of tokens that the topic model trains on."""
     titles, tokenizer = stored_synopses(spark, folder)
@@ -67,6 +73,12 @@ def learned_topic_relevance(spark: SparkSession, folder: str) -> DataFrame:
     return _learned(spark, folder).relevant_terms()
 
 
+def topic_training_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """How the variational bound rose while three topics were learned, up to the update at which they had settled."""
+    model, _ = fit_topics(*stored_synopses(spark, folder), N_TOPICS)
+    return model.bounds_table()
+
+
 def new_title_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Topic weights for the synopses of titles that are not stored yet, from the model of the stored ones."""
     model, _ = fit_topics(*stored_synopses(spark, folder), N_TOPICS)

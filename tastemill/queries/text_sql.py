@@ -41,8 +41,7 @@ SELECT term, (row_number() OVER (ORDER BY n DESC, term))::INT AS place, n, n / m
 FROM merged QUALIFY place <= 5000
 """
 
-WORDS_AND_PHRASES = r"""
-WITH written AS (
+_SCORED_PAIRS = r"""written AS (
     SELECT anime_id, generate_subscripts(words, 1) AS position, regexp_replace(unnest(words), '''s$', '') AS word
     FROM (SELECT *, regexp_extract_all(lower(synopsis), '[\p{L}\p{N}_][\p{L}\p{N}_'']*') AS words FROM stored_catalog)
 ), adjacent AS (
@@ -59,12 +58,19 @@ WITH written AS (
     SELECT p.term, x.term AS first, y.term AS second, p.n AS c, x.n AS a, y.n AS b, (SELECT count(*) FROM adjacent) t
     FROM named p JOIN named x ON x.word = split_part(p.term, ' ', 1) JOIN named y ON y.word = split_part(p.term, ' ', 2)
     WHERE p.word = p.term
-), phrases AS (
-    SELECT *, 2 * list_sum([
+), scored AS (
+    SELECT *, IF(t IN (a, b), 0, 2 * list_sum([
         o[1] * ln(o[1] / (o[2]::DOUBLE * o[3] / t))
         FOR o IN [[c, a, b], [a - c, a, t - b], [b - c, t - a, b], [t - a - b + c, t - a, t - b]] IF o[1] > 0
-    ]) AS score
-    FROM (FROM tables WHERE t NOT IN (a, b)) WHERE score > 30
+    ])) AS score
+    FROM tables
+)"""
+
+PAIR_SCORES = f"WITH {_SCORED_PAIRS} SELECT term, c AS n, score FROM scored"
+
+WORDS_AND_PHRASES = f"""
+WITH {_SCORED_PAIRS}, phrases AS (
+    FROM scored WHERE score > 30
 ), terms AS (
     SELECT term, sum(n)::BIGINT AS n, max(score) AS score FROM (
         SELECT term, c AS n, score FROM phrases

@@ -30,7 +30,7 @@ SCHEMAS = {
 }
 
 ROW_GROUP_BYTES = 128 << 20
-BYTES_WORTH_A_TASK = 384 << 10
+BYTES_WORTH_A_TASK = 128 << 10
 
 
 def table_path(folder: str, name: str) -> str:

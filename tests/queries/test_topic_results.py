@@ -105,3 +105,10 @@ def test_new_titles_are_weighed_by_their_known_tokens(db):
     assert db.sql("SELECT anime_id, n_tokens, n_known FROM result ORDER BY ALL").fetchall() == sorted(expected)
     assert_sound_weights(np.array(one(db, "SELECT list(weights) FROM result")))
     assert_no_rows(db, "FROM result WHERE n_known = 0 AND weights != [1 / 3, 1 / 3, 1 / 3]")
+
+
+@of(text.topic_training_bounds)
+def test_the_bound_rises_until_it_has_settled(db):
+    bounds = one(db, "SELECT list(bound ORDER BY n_updates) FROM result")
+    assert bounds[:-1] == sorted(bounds[:-1])
+    assert bounds[-1] - bounds[-2] < 4e-4 * abs(bounds[-1])
