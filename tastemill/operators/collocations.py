@@ -55,13 +55,15 @@ class PairCounts(NamedTuple):
 
 def log_likelihood_ratio(both: Column, first: Column, second: Column, total: Column) -> Column:
     """The G statistic of two events' contingency table (Dunning, 1993). It is 0 if either event always happens."""
+    # Every cell is off by the same amount. Starting from that keeps the largest cell's term precise in a large corpus.
+    excess = both - first / total * second
     cells = (
-        (both, first, second),
-        (first - both, first, total - second),
-        (second - both, total - first, second),
-        (total - first - second + both, total - first, total - second),
+        (both, excess, first, second),
+        (first - both, -excess, first, total - second),
+        (second - both, -excess, total - first, second),
+        (total - first - second + both, excess, total - first, total - second),
     )
-    terms = (F.when(n > 0, n * F.ln(n / row / (column / total))).otherwise(0) for n, row, column in cells)
+    terms = (F.when(n > 0, n * F.log1p(off / (row / total * column))).otherwise(0) for n, off, row, column in cells)
     return F.when((first == total) | (second == total), 0.0).otherwise(2 * sum(terms))
 
 

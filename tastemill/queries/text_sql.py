@@ -59,11 +59,12 @@ _SCORED_PAIRS = r"""written AS (
     FROM named p JOIN named x ON x.word = split_part(p.term, ' ', 1) JOIN named y ON y.word = split_part(p.term, ' ', 2)
     WHERE p.word = p.term
 ), scored AS (
+    -- For a cell that exceeds its expectation by d, ln(O / E) is 2 atanh(d / (2 O - d)), which loses no digits near 0.
     SELECT *, IF(t IN (a, b), 0, 2 * list_sum([
-        o[1] * ln(o[1] / (o[2]::DOUBLE * o[3] / t))
-        FOR o IN [[c, a, b], [a - c, a, t - b], [b - c, t - a, b], [t - a - b + c, t - a, t - b]] IF o[1] > 0
+        o[1] * 2 * atanh(o[2] / (2 * o[1] - o[2]))
+        FOR o IN [[c, d], [a - c, -d], [b - c, -d], [t - a - b + c, d]] IF o[1] > 0
     ])) AS score
-    FROM tables
+    FROM (SELECT *, c - a / t * b AS d FROM tables)
 )"""
 
 PAIR_SCORES = f"WITH {_SCORED_PAIRS} SELECT term, c AS n, score FROM scored"
