@@ -2,13 +2,15 @@
 
 Each task cuts its documents into shards, builds the suffix array of each shard's words and binary-searches every
 suffix of the benchmark in it. The benchmark travels to the shards in blocks of bounded size. While it fits in one
-block, the corpus is read once and nothing is shuffled.
+block, nothing is stored or shuffled. For a larger one the suffix arrays are stored, and each block passes over them.
+Either way every suffix array is built once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
@@ -19,19 +21,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.columns import computed_once
-from tastemill.llm.frames import batch_stream_function, fresh_name, text_or_empty
+from tastemill.llm.frames import batch_stream_function, fresh_name, map_batch_streams, text_or_empty
 from tastemill.llm.suffix_array import CommonPrefixes, SuffixArray
-from tastemill.llm.words import LOWER_ALPHANUMERIC, lists_by_owner, ranges, split_words, structs
+from tastemill.llm.words import LOWER_ALPHANUMERIC, bounds_of, lists_by_owner, ranges, split_words, structs
 from tastemill.operators.ranking import with_running_total
 from tastemill.operators.skew import lookup
-from tastemill.runtime import materialize, store
+from tastemill.runtime import materialize, scratch_folder, store
 
 OCCURRENCES_AT_ONCE = 1 << 19
-OVERLAP_TYPE = """
-    n_words bigint,
+
+_QUOTATIONS = """
     spans array<struct<start: bigint, stop: bigint>>,
     matches array<struct<item_id: string, length: bigint, doc_start: bigint, item_start: bigint>>
 """
+_WORD = r"[0-9A-Za-z[^\x00-\x7F]]++"
+_SHARD_SCHEMA = "digests array<string>, vocabulary array<string>, n_words binary, numbers binary, suffixes binary"
 
 
 class Search(NamedTuple):
@@ -63,9 +67,8 @@ def benchmark_overlaps(
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = _with_overlap(rows, benchmark, search, "text", "overlap").select("id", "overlap.*")
-    return found.select(
-        F.col("id").alias(id_column), "n_words", _covered("spans").alias("n_hit"), "spans", "matches"
-    )
+    n_hit = F.expr("aggregate(spans, 0L, (n, span) -> n + span.stop - span.start) AS n_hit")
+    return found.select(F.col("id").alias(id_column), "n_words", n_hit, "spans", "matches")
 
 
 def drop_contaminated(
@@ -77,64 +80,92 @@ def drop_contaminated(
 
 
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, search: Search, text_column: str, name: str) -> DataFrame:
-    """Search the first block in place. Later blocks get a pass each, whose findings are joined back by text.
-
-    A later block is fetched just before its pass and released after it, so no more than two are held at a time.
-    """
-    spark, blocks = docs.sparkSession, _blocks(benchmark, search.benchmark_block_bytes)
-    searched = docs.withColumn(name, _overlap(spark, next(blocks), search, text_column))
-    digest, more, passes = fresh_name(docs, "digest"), fresh_name(docs, "more"), []
-    for block in blocks:
-        found = docs.select(F.sha2(text_column, 256), _overlap(spark, block, search, text_column)).toDF(digest, more)
-        passes.append(materialize(found.where(F.size(f"{more}.spans") > 0)))
-        block.destroy()
-    if not passes:
-        return searched
-
-    gathered = [F.flatten(F.collect_set(f"{more}.{part}")).alias(part) for part in ("spans", "matches")]
-    findings = materialize(reduce(DataFrame.union, passes).groupBy(digest).agg(F.struct(*gathered).alias(more)))
-    both = [
-        F.sort_array(F.concat(f"{name}.{part}", F.coalesce(f"{more}.{part}", F.array()))).alias(part)
-        for part in ("spans", "matches")
-    ]
-    joined = lookup(searched.withColumn(digest, F.sha2(text_column, 256)), findings, digest, "left")
-    return joined.withColumn(name, F.struct(f"{name}.n_words", *both)).drop(digest, more)
-
-
-def _blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[Broadcast]:
+    """A single block is searched in place. The findings of several are joined back by the digest of the text."""
+    text, blocks = text_or_empty(text_column), _blocks(benchmark, search.benchmark_block_bytes)
+    if len(blocks) == 1:
+        return docs.withColumn(name, _search_in_place(docs.sparkSession, _shared(blocks[0]), search, text))
+
+    shards = _stored_shards(docs.select(text), max(search.shard_bytes, search.benchmark_block_bytes))
+    passes = [_search_stored(shards, block, search.window_words) for block in blocks]
+    digest = fresh_name(docs, "digest")
+    findings = materialize(_per_text(reduce(DataFrame.union, passes)).toDF(digest, name))
+    parts = (F.coalesce(f"{name}.{part}", F.array()).alias(part) for part in ("spans", "matches"))
+    overlap = F.struct(F.regexp_count(text, F.lit(_WORD)).cast("bigint").alias("n_words"), *parts)
+    joined = lookup(docs.withColumn(digest, F.sha2(text, 256)), findings, digest, "left")
+    return joined.withColumn(name, overlap).drop(digest)
+
+
+def _blocks(benchmark: DataFrame, most_bytes: int) -> list[DataFrame]:
     """The distinct items in blocks that end once they hold ``most_bytes``. There is always one."""
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty("text").alias("text")).distinct()
     sized = items.selectExpr("*", "xxhash64(*) AS at", "octet_length(concat_ws(' ', item_id, text)) AS size")
     placed = with_running_total(sized, [], "at", "size").withColumn("block", F.expr(f"before div {most_bytes}"))
     placed, facts = store(placed, numbers=F.collect_set("block"))
-    for number in sorted(facts["numbers"] or [0]):
-        block = placed.where(F.col("block") == number).select("item_id", "text").collect()
-        in_order = sorted(map(tuple, block), key=lambda item: (item[0] or "", item[1]))
-        yield benchmark.sparkSession.sparkContext.broadcast(in_order)
+    return [placed.where(f"block = {number}").select("item_id", "text") for number in sorted(facts["numbers"] or [0])]
 
 
-def _overlap(spark: SparkSession, shared: Broadcast, search: Search, text_column: str) -> Column:
+def _shared(block: DataFrame) -> Broadcast:
+    in_order = sorted(map(tuple, block.collect()), key=lambda item: (item[0] or "", item[1]))
+    return block.sparkSession.sparkContext.broadcast(in_order)
+
+
+def _search_in_place(spark: SparkSession, shared: Broadcast, search: Search, text: Column) -> Column:
     # A shard much smaller than the block would cost far more to search than to index.
-    shard_bytes = max(search.shard_bytes, sum(len(text) for _, text in shared.value))
+    shard_bytes = max(search.shard_bytes, sum(len(item) for _, item in shared.value))
 
     def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         items = _Items.of(shared.value, search.window_words)
         return (_search_shard(texts, items) for texts in _shards(batches, shard_bytes))
 
-    return computed_once(batch_stream_function(spark, search_shards, OVERLAP_TYPE)(text_or_empty(text_column)))
+    return computed_once(batch_stream_function(spark, search_shards, f"n_words bigint, {_QUOTATIONS}")(text))
+
+
+def _stored_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """One row per shard, with the digests of its texts, their words as numbers, and its suffix array."""
 
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _shards((batch.column(0) for batch in batches), shard_bytes):
+            shard = _Symbols.of(some)
+            digests = pa.array([sha256(text.as_buffer()).hexdigest() for text in some])
+            lists = [pa.ListArray.from_arrays([0, len(one)], one.cast("string")) for one in (digests, shard.vocabulary)]
+            numbers = shard.n_words, shard.numbers, SuffixArray(shard.numbers).order
+            packed = [pa.array([one.astype("<i4").tobytes()]) for one in numbers]
+            yield pa.record_batch(lists + packed, ["digests", "vocabulary", "n_words", "numbers", "suffixes"])
 
-def _covered(spans: str) -> Column:
-    """How many places lie in sorted spans, which may overlap."""
-    return F.expr(
-        f"""aggregate(
-            {spans},
-            named_struct('n', 0L, 'reach', 0L),
-            (so_far, span) -> named_struct(
-                'n', so_far.n + greatest(span.stop - greatest(span.start, so_far.reach), 0),
-                'reach', greatest(span.stop, so_far.reach)),
-            so_far -> so_far.n)"""
+    path = f"{scratch_folder(texts.sparkSession)}/shards"
+    # With a row group for each shard, no writer or reader holds more than one.
+    map_batch_streams(texts, index, _SHARD_SCHEMA).write.option("parquet.block.row.count.limit", 1).parquet(path)
+    return texts.sparkSession.read.schema(_SHARD_SCHEMA).parquet(path)
+
+
+def _search_stored(shards: DataFrame, block: DataFrame, window_words: int) -> DataFrame:
+    """``(digest, spans, matches)`` of the texts that quote a block, which is held only for the length of its pass."""
+    shared = _shared(block)
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = _Items.of(shared.value, window_words)
+        for digests, vocabulary, *packed in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            n_words, numbers, order = (np.frombuffer(one.as_buffer(), "<i4").astype(np.int64) for one in packed)
+            shard = _Symbols(numbers, bounds_of(n_words + 1)[:-1], n_words, vocabulary.values)
+            _, spans, matches = _overlaps(shard, SuffixArray(numbers, order), items).flatten()
+            found = pa.record_batch([digests.values, spans, matches], ["digest", "spans", "matches"])
+            yield found.filter(pc.greater(spans.value_lengths(), 0))
+
+    findings = materialize(map_batch_streams(shards, search_shards, f"digest string, {_QUOTATIONS}"))
+    shared.destroy()
+    return findings
+
+
+def _per_text(findings: DataFrame) -> DataFrame:
+    """Put the findings of all blocks together. Spans that touch become one, as they do within a block."""
+    gathered = findings.groupBy("digest").agg(
+        *(F.expr(f"sort_array(flatten(collect_set(spans)).{edge}) AS {edge}s") for edge in ("start", "stop")),
+        F.expr("sort_array(flatten(collect_set(matches))) AS matches"),
     )
+    opening = "filter(starts, (start, i) -> coalesce(start > get(stops, i - 1), true))"
+    closing = "filter(stops, (stop, i) -> coalesce(stop < get(starts, i + 1), true))"
+    spans = f"zip_with({opening}, {closing}, (start, stop) -> struct(start, stop))"
+    return gathered.selectExpr("digest", f"struct({spans} AS spans, matches)")
 
 
 class _Symbols(NamedTuple):
@@ -192,7 +223,11 @@ def _shards(batches: Iterator[pa.Array], least_bytes: int) -> Iterator[pa.Array]
 
 def _search_shard(texts: pa.Array, items: _Items) -> pa.Array:
     shard = _Symbols.of(texts)
-    windows = _Windows.find(SuffixArray(shard.numbers), items.spelled_like(shard), items)
+    return _overlaps(shard, SuffixArray(shard.numbers), items)
+
+
+def _overlaps(shard: _Symbols, suffixes: SuffixArray, items: _Items) -> pa.Array:
+    windows = _Windows.find(suffixes, items.spelled_like(shard), items)
     hit, longest = windows.words_hit(), np.empty((5, 0), np.int64)
     for in_shard, in_block, length in windows.maximal_matches(hit):
         found = [shard.owner(in_shard), items.symbols.owner(in_block), -length, in_shard, in_block]
@@ -212,8 +247,8 @@ def _search_shard(texts: pa.Array, items: _Items) -> pa.Array:
     spans = structs(start=start - shard.starts[holder], stop=stop - shard.starts[holder])
     return structs(
         n_words=shard.n_words,
-        spans=lists_by_owner(spans, holder, len(texts)),
-        matches=lists_by_owner(matches, doc, len(texts)),
+        spans=lists_by_owner(spans, holder, len(shard.starts)),
+        matches=lists_by_owner(matches, doc, len(shard.starts)),
     )
 
 

@@ -8,9 +8,9 @@ import numpy as np
 class SuffixArray:
     """The suffixes of ``symbols`` in sorted ``order``. Symbols are not negative, and the last one occurs only once."""
 
-    def __init__(self, symbols: np.ndarray):
+    def __init__(self, symbols: np.ndarray, order: np.ndarray | None = None):
         self.symbols = symbols
-        self.order = _sorted_suffixes(symbols)
+        self.order = _sorted_suffixes(symbols) if order is None else order
 
     def find(self, pattern: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each ``pattern[start : start + length]``, the range of ``order`` whose suffixes begin with it.

@@ -5,6 +5,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,9 +75,28 @@ def test_only_documents_with_a_whole_window_are_dropped(documents, frame):
     assert rows_of(kept) == rows_of(documents(clean))
 
 
-def test_spans_join_adjacent_quotations(documents, frame):
-    found = benchmark_overlaps(documents([(1, "x a b c d y a b")]), frame([(1, "a b"), (2, "c d")], ITEMS)).first()
-    assert list(map(tuple, found.spans)) == [(1, 5), (6, 8)]
+@pytest.mark.parametrize("search", [Search(), Search(benchmark_block_bytes=1)], ids=["one block", "a block per item"])
+def test_spans_join_adjacent_and_nested_quotations(documents, frame, search):
+    benchmark = frame([(1, "a b"), (2, "c d e"), (3, "d")], ITEMS)
+    found = benchmark_overlaps(documents([(1, "x a b c d e 😀 a b")]), benchmark, search).first()
+    assert (found.n_words, found.n_hit, list(map(tuple, found.spans))) == (9, 7, [(1, 6), (7, 9)])
+
+
+def test_all_blocks_pass_over_suffix_arrays_that_were_stored_once(documents, frame, monkeypatch):
+    read, search_stored = [], decontamination._search_stored
+
+    def watched(shards, *others):
+        read.append(sorted(shards.inputFiles()))
+        return search_stored(shards, *others)
+
+    monkeypatch.setattr(decontamination, "_search_stored", watched)
+    rows, search = [*((i, prose(i, 20)) for i in range(400)), *odd_rows()], Search(10, 1, 1)
+    kept = drop_contaminated(documents(rows), frame(rows[:3], ITEMS), search)
+    assert rows_of(kept) == rows_of(documents([row for row in rows[3:] if not overlap(row[1], rows[:3], 10)[1]]))
+    assert read == [read[0]] * 3
+    stored = [pq.read_metadata(path) for path in read[0]]
+    assert sum(file.num_row_groups for file in stored) == sum(file.num_rows for file in stored) > len(stored)
+    assert drop_contaminated(documents([]), frame(rows[:2], ITEMS), search).count() == 0
 
 
 def test_a_long_run_of_one_word_is_searched_in_near_linear_time():
