@@ -13,6 +13,7 @@ from tastemill.operators.feed_reports import warehouse_audit
 from tastemill.plans import loads, notifications
 from tastemill.plans.backfill import backfill_ratings
 from tastemill.plans.compaction import ROWS_PER_FILE, compact_ratings
+from tastemill.plans.replay import replay_early_ratings
 from tastemill.plans.seen_lines import SeenLines
 from tastemill.plans.warehouse_setup import create_warehouse, describe_table
 from tastemill.runtime import small_frame
@@ -42,6 +43,8 @@ def add_commands(commands) -> None:
 
     add_command(commands, backfill).add_argument("folder")
 
+    add_command(commands, replay)
+
     add_command(commands, compact).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
     add_command(commands, audit)
@@ -90,6 +93,11 @@ def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return small_frame(warehouse.spark, [(n_appended,)], "n_appended bigint")
 
 
+def replay(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Append the quarantined ratings whose title has arrived since, and count them by their day."""
+    return replay_early_ratings(warehouse).groupBy("file_date").count().toDF("file_date", "n_appended")
+
+
 def compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Merge each month's small appends of ratings into few files. No load or stream may run meanwhile."""
     return compact_ratings(warehouse, args.rows_per_file)

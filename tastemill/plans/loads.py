@@ -6,6 +6,9 @@ Rejected rows go to ``catalog_quarantine`` and ``ratings_quarantine`` with their
 
 A load's last step is the commit that publishes its rows, labelled with the file's name. So a load that was
 stopped has changed nothing that counts, and a load that finished is recognised and not repeated.
+
+A folder whose pieces have changed since its load is loaded again as a *supplement*. Of ratings, that takes the lines
+not judged before. A snapshot is merged again whole, which revives the titles that its missing pieces had deleted.
 """
 
 from __future__ import annotations
@@ -24,7 +27,16 @@ from tastemill.operators.constraints import RATINGS_TABLE
 from tastemill.plans import staging
 from tastemill.plans.seen_lines import LINE_LINEAGE
 from tastemill.runtime import scratch_scope, side_by_side, small_frame
-from tastemill.sources.drops import RATINGS, SYNOPSES, Drop, Feed, UnusableDrop, catalog_sibling, list_drops
+from tastemill.sources.drops import (
+    RATINGS,
+    SYNOPSES,
+    Drop,
+    Feed,
+    UnusableDrop,
+    catalog_sibling,
+    list_drops,
+    piece_listing,
+)
 from tastemill.sources.warehouse import Commit, Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,7 +91,9 @@ def load_in_order(warehouse: Warehouse, drops: Iterable[Drop]) -> list[LoadResul
 
     A missing or unusable file raises, after the drops before it have been loaded.
     """
-    return [result for together in batched(drops, DROPS_PER_PASS) for result in _load_pass(warehouse, together)]
+    # Pieces are listed before they are read, so one that lands in between can only cause a needless supplement.
+    listed = (drop._replace(listing=piece_listing(warehouse.spark, drop)) for drop in drops)
+    return [result for together in batched(listed, DROPS_PER_PASS) for result in _load_pass(warehouse, together)]
 
 
 def append_ratings(
@@ -105,7 +119,7 @@ def append_ratings(
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
-    """The drops that have been loaded, with the rows that each one stored and quarantined."""
+    """The drops and supplements that have been loaded, with the rows that each one stored and quarantined."""
     loads = [
         (table, drop.name, drop.day, commit.facts["n_accepted"], commit.facts["n_rejected"])
         for table in ("catalog", "ratings")
@@ -132,8 +146,10 @@ def titles_with_new_ratings(warehouse: Warehouse) -> DataFrame:
 
 def _load_pass(warehouse: Warehouse, drops: Sequence[Drop]) -> list[LoadResult]:
     try:
-        with scratch_scope():
-            return _load_together(warehouse, drops)
+        # Two different deliveries of one drop cannot share a pass, since the second supplements the first.
+        if len({drop.name for drop in drops}) == len({(drop.name, drop.listing) for drop in drops}):
+            with scratch_scope():
+                return _load_together(warehouse, [_marked(warehouse, drop) for drop in drops])
     except UnusableDrop:
         if len(drops) == 1:
             raise
@@ -142,10 +158,16 @@ def _load_pass(warehouse: Warehouse, drops: Sequence[Drop]) -> list[LoadResult]:
     return _load_pass(warehouse, drops[:half]) + _load_pass(warehouse, drops[half:])
 
 
+def _marked(warehouse: Warehouse, drop: Drop) -> Drop:
+    first = warehouse[_table_of(drop)].find(drop.name)
+    has_changed = drop.listing and first and first.facts.get("listing") not in (None, drop.listing)
+    return drop._replace(is_supplement=bool(has_changed))
+
+
 def _load_together(warehouse: Warehouse, drops: Sequence[Drop]) -> list[LoadResult]:
     new: dict[str, Drop] = {}
     for drop in drops:
-        if not warehouse[_table_of(drop)].find(drop.name):
+        if not warehouse[_table_of(drop)].find(drop.label):
             new.setdefault(drop.name, drop)
     snapshots = staging.CheckedSnapshots.read(warehouse.spark, [drop for drop in new.values() if drop.is_snapshot])
 
@@ -177,21 +199,23 @@ def _load_together(warehouse: Warehouse, drops: Sequence[Drop]) -> list[LoadResu
 
 def _publish(warehouse: Warehouse, drop: Drop, staged: staging.Staged | None) -> LoadResult:
     table = warehouse[_table_of(drop)]
-    if earlier := table.find(drop.name):
+    if earlier := table.find(drop.label):
         # The same origin means that the caller was stopped before it learned how its own load ended.
         is_own = drop.origin is not None and earlier.facts.get("origin") == drop.origin
         return LoadResult("applied", earlier.facts["n_loaded"]) if is_own else LoadResult("duplicate")
     if staged is None:
         return LoadResult("empty")
     if staged.rejected:
-        warehouse[f"{_table_of(drop)}_quarantine"].append(staged.rejected, drop.name)
-    facts = {**staged.facts, "origin": drop.origin}
+        # A snapshot is judged whole each time, so its rejected rows take the place of those from before.
+        label = drop.name if drop.is_snapshot else drop.label
+        warehouse[f"{_table_of(drop)}_quarantine"].append(staged.rejected, label)
+    facts = {**staged.facts, "origin": drop.origin, "listing": drop.listing}
     if staged.rows is None:
-        table.note(drop.name, **facts)
+        table.note(drop.label, **facts)
     elif drop.is_snapshot:
-        table.replace(staged.rows, drop.name, **facts)
+        table.replace(staged.rows, drop.label, **facts)
     else:
-        table.append(staged.rows, drop.name, **facts)
+        table.append(staged.rows, drop.label, **facts)
     return LoadResult("applied", facts["n_loaded"])
 
 

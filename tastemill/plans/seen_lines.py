@@ -43,6 +43,11 @@ class SeenLines:
         unread = lookup(pieced, self.pieces(dates), PIECE_KEY, "left").where("line_no > coalesce(n_records, 0)")
         return numbered.unionByName(unread.drop("n_records"))
 
+    def not_stored(self, lines: DataFrame, dates: Sequence[date]) -> DataFrame:
+        """The lines of these ``dates`` that the table has no row of, whether or not their piece has been read."""
+        held = self._table.read(_commits_of(self._table, dates), LINE_LINEAGE).where(F.col("file_date").isin(*dates))
+        return lookup(lines, held.select(*LINE_ORDER), LINE_ORDER, "left_anti", match_nulls=True)
+
     def record(self, lines: DataFrame, dates: Sequence[date], label: str) -> None:
         """Enter the pieces among ``lines``. The entry counts only once the table has a commit with the same label."""
         pieces = lines.where("piece IS NOT NULL").where(F.col("file_date").isin(*dates))

@@ -19,8 +19,8 @@ from tastemill.operators.catalog import check_snapshots, merge_snapshots, prepar
 from tastemill.operators.constraints import CATALOG_TABLE, RATINGS_TABLE
 from tastemill.operators.ranking import number_rows
 from tastemill.operators.ratings import rejection_reason
-from tastemill.operators.skew import isolated_lookup
-from tastemill.plans.seen_lines import LINE_ORDER, SeenLines
+from tastemill.operators.skew import isolated_lookup, lookup
+from tastemill.plans.seen_lines import LINE_LINEAGE, LINE_ORDER, SeenLines
 from tastemill.runtime import Stored, side_by_side, store, task_count
 from tastemill.sources.buckets import Buckets
 from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES, Drop, catalog_sibling, read_drops, read_pieces
@@ -132,8 +132,9 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
     ratings, days = warehouse["ratings"], [drop.day for drop in snapshots_before]
     lines = read_pieces(warehouse.spark, RATINGS, [drop.path for drop in snapshots_before])
     seen = SeenLines(warehouse, "ratings")
+    new_lines = _not_rejected_before(warehouse["ratings_quarantine"], seen.unseen(lines, days), snapshots_before)
     checked = (
-        isolated_lookup(seen.unseen(lines, days), titles, "anime_id", "left")
+        isolated_lookup(new_lines, titles, "anime_id", "left")
         .withColumn("merged", recode("file_date", _by_day(days, snapshots_before.values())))
         .select(*lines.columns, rejection_reason(lines, "known_after <= merged").alias("reason"))
         .drop("extra_fields")
@@ -155,20 +156,20 @@ def stage_ratings(warehouse: Warehouse, snapshots_before: Mapping[Drop, int], ti
         lambda: _write_per_day(warehouse["ratings_quarantine"], rejected, sum(counts["rejected"])),
     )
     staged, has_pieces = {}, not lines.where("piece IS NOT NULL").isEmpty()
-    for turn, day in enumerate(days):
+    for turn, drop in enumerate(snapshots_before):
         n_accepted = counts["accepted"][turn]
         next_id += n_accepted
         facts = {
-            "dates": [day],
+            "dates": [drop.day],
             "next_id": next_id,
             "n_loaded": n_accepted,
             "n_accepted": n_accepted,
             "n_rejected": counts["rejected"][turn],
         }
-        if counts["titled"][turn]:
+        if counts["titled"][turn] or drop.is_supplement:
             if has_pieces:
-                seen.record(lines, [day], RATINGS.file_name(day))
-            staged[RATINGS.file_name(day)] = Staged(written.get(str(day)), quarantined.get(str(day)), facts)
+                seen.record(lines, [drop.day], drop.label)
+            staged[drop.name] = Staged(written.get(str(drop.day)), quarantined.get(str(drop.day)), facts)
     return staged
 
 
@@ -183,6 +184,20 @@ def number_accepted(checked: DataFrame, order: Sequence[Column | str], first_id:
     return number_rows(checked, [F.expr(REJECTED), *order], "rating_id", first_id, **measures)
 
 
+def _not_rejected_before(quarantine: Table, lines: DataFrame, drops: Iterable[Drop]) -> DataFrame:
+    """Leave out the lines of supplements that an earlier load of the same drop has quarantined."""
+    labels = {drop.name: drop.label for drop in drops if drop.is_supplement}
+    earlier = [
+        commit
+        for commit in quarantine.current()
+        if (judged := Drop.at(commit.label or "")) and labels.get(judged.name, commit.label) != commit.label
+    ]
+    if not earlier:
+        return lines
+    rejected = quarantine.read(earlier, LINE_LINEAGE).select(*LINE_ORDER)
+    return lookup(lines, rejected, LINE_ORDER, "left_anti", match_nulls=True)
+
+
 def _write_per_day(table: Table, rows: DataFrame, n_rows: int) -> dict[str, Written]:
     """The write is split by a copy of ``file_date``, so that the column itself stays in the files."""
     return table.write_parts(rows.withColumn("day", F.col("file_date")), "day")[0] if n_rows else {}

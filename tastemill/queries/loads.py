@@ -10,6 +10,7 @@ from tastemill.operators.user_profiles import type_profiles
 from tastemill.plans.backfill import RECORD_KEY, backfill_ratings, backfilled_ratings
 from tastemill.plans.loads import load_drops, loaded_files, ratings_from_drops
 from tastemill.plans.notifications import file_ledger, handle_notifications, in_time_order
+from tastemill.plans.replay import replay_early_ratings
 from tastemill.plans.warehouse_setup import create_warehouse, describe_table
 from tastemill.queries.inputs import delivered_drops, stored_tables, stored_warehouse
 from tastemill.sources.tables import read_spread, read_table
@@ -46,6 +47,11 @@ def daily_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_files(_loaded(spark, folder))
 
 
+def early_ratings_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings that a day-by-day load quarantined for coming before their title, and that a replay then appends."""
+    return replay_early_ratings(_loaded(spark, folder)).drop("piece")
+
+
 def refreshed_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Users' type profiles after a day-by-day load. Old ratings follow their title's new type and flag."""
     warehouse = _loaded(spark, folder)

@@ -56,6 +56,12 @@ SELECT table_name, stem || '_' || file_date || '.csv' AS file_name, file_date, n
 FROM counts
 """
 
+REPLAYED_RATINGS = f"""
+WITH {_LOADED}
+SELECT (SELECT count(*) FROM appended) + {_NEXT_ID} AS rating_id, user_id, anime_id, rating, file_date, line_no
+FROM rated_lines SEMI JOIN final_catalog USING (anime_id) ANTI JOIN appended USING (file_date, line_no)
+"""
+
 REFRESHED_PROFILES = f"""
 WITH {_LOADED}, typed AS (
     SELECT user_id, type, rating

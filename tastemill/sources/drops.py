@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -100,13 +101,16 @@ RATINGS = Feed("ratings", (Field("user_id", "bigint"), Field("anime_id", "bigint
 class Drop(NamedTuple):
     """Something to load: a ratings file, or a catalog snapshot, which goes by the name of its synopsis file.
 
-    ``origin`` may say who asked for the load. It is recorded with it.
+    ``origin`` may say who asked for the load. It is recorded with it, and so is the :func:`piece_listing`. A drop
+    ``is_supplement`` if it was loaded before, with other pieces than it has now.
     """
 
     feed: Feed
     day: date
     path: str
     origin: str | None = None
+    listing: str | None = None
+    is_supplement: bool = False
 
     @classmethod
     def at(cls, path: str, origin: str | None = None) -> Drop | None:
@@ -120,6 +124,11 @@ class Drop(NamedTuple):
     def name(self) -> str:
         return self.feed.file_name(self.day)
 
+    @property
+    def label(self) -> str:
+        """What its load is committed under. :meth:`at` finds the drop's name in it."""
+        return f"{self.listing}/{self.name}" if self.is_supplement else self.name
+
     @property
     def is_snapshot(self) -> bool:
         return self.feed == SYNOPSES
@@ -131,6 +140,15 @@ def catalog_sibling(synopsis_path: str) -> str:
     return folder + slash + name.replace(SYNOPSES.stem, CATALOG.stem)
 
 
+def piece_listing(spark: SparkSession, drop: Drop) -> str | None:
+    """A digest of the names and sizes of the pieces that a drop has now; ``None`` if it has none."""
+    files, pieces = Files(spark, drop.path), []
+    for path in filter(files.exists, dict.fromkeys([drop.path, catalog_sibling(drop.path)])):
+        whole = path.rpartition("/")[2]
+        pieces += [f"{whole}/{file.name}/{file.size}" for file in files.data_files(path) if file.name != whole]
+    return sha256("/".join(pieces).encode()).hexdigest()[:32] if pieces else None
+
+
 def list_drops(spark: SparkSession, folder: str) -> list[Drop]:
     """The drops in a folder, oldest first and each day's snapshot before its ratings.
 

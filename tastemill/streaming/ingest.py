@@ -33,7 +33,8 @@ def watch_drops(
 
     The stream only learns which drops have arrived. Each is then read whole, so a batch boundary can neither
     cut a snapshot in two, which would delete titles, nor blend two snapshots. A snapshot that a newer one has
-    overtaken is skipped. A drop must get its name only when complete, and a catalog file before its synopses.
+    overtaken is skipped. A piece that lands after its drop was loaded is taken in as a supplement. A single file must
+    get its name only when complete, and a day's catalog must land before the last of its synopses.
     """
     stems = "|".join(feed.stem for feed in feeds)
     drop_path = rf"\A(.*/(?:{stems})_{ISO_DATE}\.csv)(?:/[^/]+)?\z"

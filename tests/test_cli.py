@@ -54,6 +54,7 @@ def test_a_folder_is_loaded_without_repeating_what_was_announced(run, warehouse,
     assert warehouse["catalog"].read().where("synopsis != ''").count() == 60
     assert warehouse["ratings"].read().count() == len(low_rank_ratings())
     assert not warehouse["ratings_quarantine"].exists()
+    assert run("replay") == 0
 
 
 def test_compaction_leaves_the_same_ratings_in_one_file(run, warehouse):
