@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.frames import ascii_lower, text_or_empty
-from tastemill.llm.url_model import UrlModel, fit_url_model, keyed
+from tastemill.llm.url_model import UrlModel, fit_url_model, host_and_path, keyed
 from tastemill.operators.skew import lookup
 from tastemill.runtime import small_frame
 
 ALLOW, BLOCK = "allow", "block"
 THRESHOLD = 0.5
 
-_HOST_AND_PATH = "://([^/?#]*+)([^?#]*+)"
-
 
 def url_rules(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()) -> DataFrame:
     """A table of ``(rule, verdict)`` from short lists. A rule is a host and the beginning of a path."""
@@ -24,12 +22,6 @@ def url_rules(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[st
     return small_frame(spark, rows, "rule string, verdict string")
 
 
-def host_and_path(url: Column) -> dict[str, Column]:
-    """The ``host`` after the first ``://``, with A to Z in lower case, and the ``path``. Without it both are empty."""
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    return {"host": ascii_lower(host), "path": path}
-
-
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,

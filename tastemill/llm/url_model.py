@@ -6,15 +6,18 @@ often enough, by Witten-Bell smoothing. The counts cover every example and stay
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.llm.frames import ascii_lower
 from tastemill.operators.skew import isolated_lookup, lookup
 from tastemill.runtime import materialize, store
+from tastemill.sources.files import Files
 
 CLASSES = ("accepted", "rejected")
 # The characters that stand before and after a URL, so that its beginning and its end are modelled too.
@@ -25,13 +28,15 @@ FREQUENT_GRAMS = 20_000
 # Held-out ratios are tallied in steps of this size for calibration. They span a few dozen units at most.
 RATIO_STEP = 0.001
 
+_HOST_AND_PATH = "://([^/?#]*+)([^?#]*+)"
+
 
 class MarkovSettings(NamedTuple):
     """A context has up to ``longest_context`` characters, and counts once a class has seen it ``least_seen`` times.
 
     Each distinct character that followed a context leaves ``escape_weight`` counts to the next shorter one. Above the
     textbook 1, this keeps ids and other random parts of a URL from swaying the ratio. One in ``calibration_folds``
-    examples is kept from a first pair of models, in order to calibrate the ratio.
+    hosts is kept from a first pair of models, in order to calibrate the ratio.
     """
 
     longest_context: int = 4
@@ -101,6 +106,28 @@ class UrlModel:
         odds = F.col("log_ratio") * self.slope + self.intercept
         return self.pair.log_ratios(urls).withColumn("score", 1 / (1 + F.exp(-odds)))
 
+    def write(self, folder: str) -> None:
+        """Keep the model in a new folder, for later crawls. The file of its settings comes last."""
+        self.pair.grams.write.parquet(f"{folder}/grams")
+        summary = {
+            "settings": self.pair.settings._asdict(),
+            "alphabet_size": self.pair.alphabet_size,
+            "calibration": {"slope": self.slope, "intercept": self.intercept},
+        }
+        Files(self.pair.grams.sparkSession, folder).publish_line(f"{folder}/model.json", json.dumps(summary))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> UrlModel:
+        summary = json.loads(Files(spark, folder).first_line(f"{folder}/model.json"))
+        settings, grams = MarkovSettings(**summary["settings"]), spark.read.parquet(f"{folder}/grams")
+        return cls(MarkovPair(settings, grams, summary["alphabet_size"]), **summary["calibration"])
+
+
+def host_and_path(url: Column) -> dict[str, Column]:
+    """The ``host`` after the first ``://``, with A to Z in lower case, and the ``path``. Without it both are empty."""
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    return {"host": ascii_lower(host), "path": path}
+
 
 def keyed(urls: DataFrame) -> DataFrame:
     """Store rows under a short ``key`` each, which stands for the URL wherever its characters are shuffled."""
@@ -110,18 +137,18 @@ def keyed(urls: DataFrame) -> DataFrame:
 def fit_url_model(examples: DataFrame, settings: MarkovSettings = MarkovSettings()) -> UrlModel:
     """Learn from all ``(url, rejected)``. Rows with a null are left out, and a URL counts once for each of its labels.
 
-    Unless both classes are among the held-out examples and among the others, every URL scores one half.
+    Whole hosts are held out for calibration, because the models know the hosts they have seen by heart, and would seem
+    surer of new ones than they are. If that leaves a class on one side only, single URLs are held out instead, and if
+    that does too, every URL scores one half.
     """
     distinct = examples.select(F.make_valid_utf8("url").alias("url"), F.col("rejected").cast("boolean")).dropna()
-    urls = keyed(distinct.distinct().withColumn("held_out", F.crc32("url") % settings.calibration_folds == 0))
+    urls = keyed(distinct.distinct())
+    held_out = _calibration_fold(urls, settings.calibration_folds)
+    urls = urls.withColumn("held_out", F.lit(False) if held_out is None else held_out)
     counted = urls.select(_grams(settings), "held_out", "rejected").groupBy("gram", "held_out")
-    parts = [f"bool_or({name} > 0 AND held_out = {side})" for name in CLASSES for side in ("true", "false")]
-    counts, facts = store(
-        counted.agg(F.expr("count_if(NOT rejected) AS accepted"), F.expr("count_if(rejected) AS rejected")),
-        can_calibrate=F.expr(" AND ".join(parts)),
-    )
+    counts = materialize(counted.agg(F.expr("count_if(NOT rejected) accepted"), F.expr("count_if(rejected) rejected")))
     pair = MarkovPair.from_counts(counts, settings)
-    if not facts["can_calibrate"]:
+    if held_out is None:
         return UrlModel(pair, 0.0, 0.0)
     unseen = MarkovPair.from_counts(counts.where("NOT held_out"), settings).log_ratios(urls.where("held_out"))
     tally = unseen.groupBy(F.rint(F.col("log_ratio") / RATIO_STEP) * RATIO_STEP, "rejected").count()
@@ -149,6 +176,13 @@ def platt_scaling(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
         line += step
 
 
+def _calibration_fold(urls: DataFrame, n_folds: int) -> Column | None:
+    """A fold of the hosts, or else of the URLs, that has both classes inside it and outside it."""
+    folds = [F.crc32(unit) % n_folds == 0 for unit in (host_and_path(F.col("url"))["host"], F.col("url"))]
+    met = urls.select("rejected", *folds).distinct().collect()
+    return next((fold for at, fold in enumerate(folds, 1) if len({(row[0], row[at]) for row in met}) == 4), None)
+
+
 def _grams(settings: MarkovSettings) -> Column:
     """One row for each character of ``url`` and one for its end, together with the characters before it."""
     padded = F.concat(F.lit(START * settings.longest_context), "url", F.lit(END))

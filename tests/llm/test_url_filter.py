@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm import url_model
 from tastemill.llm.url_filter import drop_blocked, judge_urls, url_rules
-from tastemill.llm.url_model import END, START, fit_url_model, keyed, platt_scaling
+from tastemill.llm.url_model import END, START, UrlModel, fit_url_model, keyed, platt_scaling
 from tests.llm.texts import SYLLABLES
 from tests.support import close_to, in_order, rows_of
 
@@ -71,6 +71,19 @@ def test_unseen_hosts_are_judged_rightly_and_the_scores_are_calibrated(spark, fr
     assert scores[~blocked].mean() == pytest.approx(0.1, abs=0.05)
 
 
+def test_a_blocklist_whose_names_say_nothing_leaves_new_hosts_in_doubt(spark, frame, tmp_path):
+    draw = random.Random(7)
+    hosts = [(f"https://{''.join(draw.choices(SYLLABLES, k=6))}.example", draw.random() < 0.3) for _ in range(600)]
+    examples = [(f"{host}/{page}", is_listed) for host, is_listed in hosts[:400] for page in range(12)]
+    model, pages = fit_url_model(frame(examples, EXAMPLES)), frame(enumerate(h + "/1" for h, _ in hosts[400:]), SCHEMA)
+    judged = rows_of(judge_urls(pages, url_rules(spark), model), "page_id", "score")
+    assert np.mean([abs(score - 0.3) for _, score in judged]) < 0.1
+
+    model.write(str(tmp_path))
+    saved = UrlModel.read(spark, str(tmp_path))
+    assert rows_of(judge_urls(pages, url_rules(spark), saved), "page_id", "score") == close_to(judged)
+
+
 def test_platt_scaling_recovers_a_sigmoid_and_bears_separable_and_constant_values():
     values = np.linspace(-3, 3, 61)
     shares = 1 / (1 + np.exp(-(2 * values - 1)))
