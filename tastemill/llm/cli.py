@@ -14,9 +14,11 @@ from tastemill.llm import (
     licences,
     line_dedup,
     manifest,
+    manifest_changes,
     packing,
     quality_classifier,
     quality_rules,
+    respelling,
     sharding,
     simhash,
     spelling,
@@ -33,17 +35,24 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = args.run((spark or get_session()).read.parquet(args.input), args)
         if args.run is shard:
             sharding.write_shards(result, args.output)
-        elif args.run is seal:
+        elif args.run in (seal, learn_urls):
             result.write(args.output)
         else:
             result.write.parquet(args.output)
 
 
+def learn_urls(examples: DataFrame, _: Namespace) -> url_model.UrlModel:
+    """Fit the character models to a table of url and rejected, and keep them for later crawls."""
+    return url_model.fit_url_model(examples)
+
+
 def drop_blocked(pages: DataFrame, args: Namespace) -> DataFrame:
     """Keep the pages whose URL the rules allow, or else the character models."""
     spark = pages.sparkSession
     rules = spark.read.parquet(args.rules) if args.rules else url_filter.url_rules(spark)
-    model = url_model.fit_url_model(spark.read.parquet(args.examples)) if args.examples else None
+    model = url_model.UrlModel.read(spark, args.model) if args.model else None
+    if args.examples:
+        model = url_model.fit_url_model(spark.read.parquet(args.examples))
     return url_filter.drop_blocked(pages, rules, model, args.threshold, args.url)
 
 
@@ -109,6 +118,11 @@ def group_spellings(docs: DataFrame, args: Namespace) -> DataFrame:
     return spelling.group_variants(spelling.count_words(occurrences, args.least_length, args.least_count))
 
 
+def respell(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Replace each spelling variant by the root of its group."""
+    return respelling.respell(docs, docs.sparkSession.read.parquet(args.groups), args.letters, args.text)
+
+
 def seal(docs: DataFrame, args: Namespace) -> manifest.Manifest:
     """Write a Merkle manifest, whose root commits to every row."""
     return manifest.build_manifest(docs, manifest.TreeShape(args.fields or docs.columns, args.id, args.group))
@@ -119,6 +133,12 @@ def verify(docs: DataFrame, args: Namespace) -> DataFrame:
     return manifest.verify_documents(docs, manifest.Manifest.read(docs.sparkSession, args.manifest))
 
 
+def list_changes(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Report the ids whose rows were added, removed or changed since a manifest was written."""
+    recorded = manifest.Manifest.read(docs.sparkSession, args.manifest)
+    return manifest_changes.changed_rows(recorded, manifest.build_manifest(docs, recorded.shape))
+
+
 def _columns(args: Namespace) -> dict[str, str]:
     return {"id_column": args.id, "text_column": args.text}
 
@@ -127,7 +147,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="python -m tastemill.llm", description="Prepare a text corpus for training.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
-    def command(run: Callable[[DataFrame, Namespace], DataFrame | manifest.Manifest]) -> ArgumentParser:
+    def command(run: Callable[[DataFrame, Namespace], object]) -> ArgumentParser:
         own = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         own.add_argument("input", help="a Parquet table")
         own.add_argument("output", help="a folder that does not exist yet")
@@ -136,10 +156,14 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own
 
+    command(learn_urls)
+
     own = command(drop_blocked)
     own.add_argument("--url", default="url", metavar="COLUMN")
     own.add_argument("--rules", metavar="PARQUET", help="a rule such as example.org/ads/, and its verdict")
-    own.add_argument("--examples", metavar="PARQUET", help="url and rejected; by default the URLs that rules decide")
+    taught = own.add_mutually_exclusive_group()
+    taught.add_argument("--examples", metavar="PARQUET", help="url and rejected; by default the URLs that rules decide")
+    taught.add_argument("--model", metavar="FOLDER", help="what learn-urls wrote")
     own.add_argument("--threshold", type=float, default=url_filter.THRESHOLD)
 
     command(extract).add_argument("--label-column", metavar="COLUMN", help="the known main text of some pages")
@@ -176,9 +200,14 @@ def _parser() -> ArgumentParser:
     own.add_argument("--least-length", type=int, default=spelling.LEAST_LENGTH)
     own.add_argument("--least-count", type=int, default=spelling.LEAST_COUNT)
 
+    own = command(respell)
+    own.add_argument("--groups", required=True, metavar="PARQUET", help="word and root, as group-spellings writes them")
+    own.add_argument("--letters", default=spelling.LETTERS, metavar="CLASS", help="a character class, as a pattern")
+
     own = command(seal)
     own.add_argument("--group", default="lang", metavar="COLUMN", help="each of its values gets a subroot")
     own.add_argument("--fields", nargs="+", metavar="COLUMN", help="what a leaf covers; by default every column")
 
     command(verify).add_argument("--manifest", required=True, metavar="FOLDER")
+    command(list_changes).add_argument("--manifest", required=True, metavar="FOLDER")
     return parser
