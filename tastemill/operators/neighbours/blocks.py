@@ -3,6 +3,9 @@
 A *question* is ``(subject, via, degree, rating)`` and asks for the subject's nearest among the raters of the via.
 It is *open* if the via is a hub, or null for the nearest of all. The candidates for an open question are not the
 via's raters but those whom the subject meets on its own vias, and the first members of each hub class.
+
+A via's raters are copied to every block that needs them, which can add up to hundreds of times the ratings. So the
+blocks run in *waves*, and the copies of one wave are gone from the disks before those of the next are made.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.neighbours.index import NeighbourIndex
+from tastemill.operators.neighbours.packing import PACKED_SCHEMA, pack_lists, unpack_lists
 from tastemill.operators.ranking import number_within
 from tastemill.operators.skew import every_lane, isolated_lookup, lane_count, lane_of, lookup
-from tastemill.runtime import materialize, store, task_count
+from tastemill.runtime import materialize, parallelism, store, task_count
 
 LOAD_WORTH_A_BLOCK = 100_000
-RATINGS_WORTH_A_TASK = 10_000
+RATINGS_WORTH_A_TASK, MOST_RATINGS_PER_TASK = 10_000, 2_000_000
 UNLIMITED = sys.maxsize
 
 
@@ -101,12 +106,33 @@ class BlockPlan:
 
     def run(self, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``task`` once per block, with its asks and its lists of raters."""
-        asks = materialize(self._asks())
-        ask_groups, list_groups = (
-            side.toDF(*side.columns).repartitionById(self.n_blocks, "block").groupBy("block")
-            for side in (asks.drop("depth"), self._rater_lists(asks))
-        )
-        return ask_groups.cogroup(list_groups).applyInArrow(lambda asked, lists: task(asked, lists), schema)
+        asks, fields = materialize(self._asks()), ["subject", "rating", "mean", *self.index.hub_columns]
+        lists, per_wave = self._rater_lists(asks, fields), self._blocks_per_wave()
+
+        def wave(first: int, lists: DataFrame) -> DataFrame:
+            n_blocks = min(per_wave, self.n_blocks - first)
+            own = asks.withColumn("block", F.col("block") - first).where(f"block >= 0 AND block < {n_blocks}")
+            # The join multiplies the lists, so its tasks are counted out here and not by the size of its input.
+            spread = lists.repartition(max(self._list_tasks(), n_blocks), "via", "lane")
+            copies = spread.join(self._needs(own).hint("merge"), ["via", "lane"])
+            ask_groups, list_groups = (
+                side.toDF(*side.columns).repartitionById(n_blocks, "block").groupBy("block")
+                for side in (own.drop("depth"), copies.select("block", "via", "widths", "raters"))
+            )
+            groups = ask_groups.cogroup(list_groups)
+            return groups.applyInArrow(lambda asked, packed: task(asked, unpack_lists(packed, fields)), schema)
+
+        if self.n_blocks <= per_wave:
+            return wave(0, lists)
+        lists = materialize(lists)
+        return reduce(DataFrame.union, (materialize(wave(first, lists)) for first in range(0, self.n_blocks, per_wave)))
+
+    def _blocks_per_wave(self) -> int:
+        """A whole number of blocks for each core, so that none is idle while a wave ends."""
+        limits, n_cores = self.index.limits, parallelism(self.askers.sparkSession)
+        per_block = max(1, min(self.load // self.n_blocks, self.index.n_ratings))
+        per_wave = max(limits.wave_ratings, limits.copies_per_wave * self.index.n_ratings)
+        return max(1, per_wave // per_block // n_cores) * n_cores
 
     def _asks(self) -> DataFrame:
         """Each block's questions, marked ``asked``, and its askers' own ratings of vias other than hubs."""
@@ -121,28 +147,35 @@ class BlockPlan:
             .selectExpr(block, *rows.columns, "mean", "depth", *self.index.hub_columns)
         )
 
-    def _rater_lists(self, asks: DataFrame) -> DataFrame:
-        """``(block, via, raters)``. Each lane of raters is packed into one array, which is cheap to copy to blocks."""
-        index = self.index
-        needs = index.with_lanes(asks.where(f"degree IS NOT NULL AND NOT {index.via_is_hub}"))
-        needs = needs.select("block", "via", "lanes")
+    def _rater_lists(self, asks: DataFrame, fields: list[str]) -> DataFrame:
+        """Each lane of raters packed into one row, which is cheap to copy to blocks. See :mod:`.packing`."""
         # A few askers need few of the vias, and the others are then dropped before anything is shuffled.
-        raters = index.raters(needs if self.load < index.n_ratings else None)
+        raters = self.index.raters(self._with_lists(asks) if self.load < self.index.n_ratings else None)
         if self.members:
             # Members travel as raters of the first hub. No question looks that list up, so they only become known.
-            first_hub = F.lit(next(iter(index.hubs))).cast("bigint")
-            members = self.members.rows.withColumns({"via": first_hub, "rating": F.col("hub_0")})
+            members = self.members.rows.withColumns({"via": self._first_hub(), "rating": F.col("hub_0")})
             raters = raters.union(members.select(*raters.columns))
-            needs = needs.union(asks.where("asked AND depth > 0").select("block", first_hub, self.members.lanes))
+        lanes = raters.repartition(self._list_tasks(), "via", "lane").groupBy("via", "lane")
+        lists = lanes.agg(F.collect_list(F.struct(*fields)).alias("raters"))
+        return lists.mapInArrow(pack_lists, PACKED_SCHEMA)
 
-        n_tasks = task_count(asks.sparkSession, index.n_ratings, RATINGS_WORTH_A_TASK, index.limits.block_ratings)
-        entry = ", ".join(["subject", "rating", "mean", *index.hub_columns])
-        # The join below multiplies the lists, so its tasks are counted out here and not by the size of its input.
-        lists = raters.repartition(max(n_tasks, self.n_blocks), "via", "lane").groupBy("via", "lane")
-        lists = lists.agg(F.expr(f"collect_list(struct({entry})) AS raters"))
+    def _needs(self, asks: DataFrame) -> DataFrame:
+        """``(block, via, lane)`` for each list that a block must receive."""
+        needs = self.index.with_lanes(self._with_lists(asks)).select("block", "via", "lanes")
+        if self.members:
+            on_hubs = asks.where("asked AND depth > 0")
+            needs = needs.union(on_hubs.select("block", self._first_hub(), self.members.lanes))
         needs = needs.groupBy("block", "via").agg(F.expr("max(lanes) AS lanes"))
-        needs = needs.select("block", "via", every_lane(F.col("lanes")).alias("lane"))
-        return lists.join(needs.hint("merge"), ["via", "lane"]).select("block", "via", "raters")
+        return needs.select("block", "via", every_lane(F.col("lanes")).alias("lane"))
+
+    def _with_lists(self, asks: DataFrame) -> DataFrame:
+        return asks.where(f"degree IS NOT NULL AND NOT {self.index.via_is_hub}")
+
+    def _first_hub(self) -> Column:
+        return F.lit(next(iter(self.index.hubs))).cast("bigint")
+
+    def _list_tasks(self) -> int:
+        return task_count(self.askers.sparkSession, self.index.n_ratings, RATINGS_WORTH_A_TASK, MOST_RATINGS_PER_TASK)
 
 
 def _hub_members(index: NeighbourIndex, limit: int) -> _HubMembers:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +24,7 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -37,6 +40,8 @@ SESSION_DEFAULTS = {
 }
 
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
+_open_writes: Counter[SparkSession] = Counter()
+_open_writes_lock = threading.Lock()
 
 
 class Stored(NamedTuple):
@@ -100,6 +105,28 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a write's shuffle files when it ends, and not whenever the driver next collects garbage.
+
+    The setting belongs to the session, so it is switched off again by the last of the writes that run side by side.
+    """
+    with _open_writes_lock:
+        ours = spark in _open_writes or spark.conf.get(SHUFFLE_CLEANUP_SETTING, "false").lower() != "true"
+        if ours:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            _open_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _open_writes_lock:
+                _open_writes[spark] -= 1
+                if not _open_writes[spark]:
+                    del _open_writes[spark]
+                    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+
+
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """The rows, and what will hold their ``n_rows`` and the given aggregates once they have been written."""
     observation = Observation()
@@ -110,7 +137,8 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
 def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
     """Write new Parquet files and return ``n_rows`` and the given aggregates, taken in the same pass."""
     observed, observation = measured(rows, **measures)
-    observed.write.parquet(path, partitionBy=list(partition_by) or None)
+    with _freeing_shuffles(rows.sparkSession):
+        observed.write.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get
 
 
@@ -121,7 +149,8 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     check before it chooses to broadcast it.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tastemill.operators.lists import Asks
-from tastemill.operators.neighbours import by_joins, candidates, in_task
+from tastemill.operators.neighbours import blocks, by_joins, candidates, in_task, packing
 from tastemill.operators.neighbours.approximate import close_neighbours
 from tastemill.operators.neighbours.blocks import BlockPlan
 from tastemill.operators.neighbours.index import NeighbourIndex, SearchLimits
@@ -231,3 +231,32 @@ def test_ranking_in_a_task_holds_for_numbers_too_large_for_one_sort_key():
     for tie_break in (np.array([4, 0, 9, 2, 1]), np.array([4, 0, 9, 2, 1]) * 2**40):
         best, place = in_task._first_k(group, similarity, tie_break, k=2)
         assert (best.tolist(), place.tolist()) == ([4, 1, 2, 3], [1, 2, 1, 2])
+
+
+def test_blocks_that_run_in_waves_find_the_same_neighbours(pairs, ratings, monkeypatch):
+    def recorded(rows):
+        written.append(rows.columns)
+        return materialize(rows)
+
+    written, by_hand = [], Neighbours(ratings)
+    monkeypatch.setattr(blocks, "materialize", recorded)
+    limits = replace(LIMITS["a hub cut by class"], wave_ratings=0, copies_per_wave=2)
+    found = rows_of(nearest_neighbours(NeighbourIndex.build(pairs, limits=limits), k=3, measures=["msd"]))
+    assert sum("similarity" in columns for columns in written) > 1
+    assert found == close_to(
+        (user, "msd", place, *near)
+        for user in by_hand.means
+        for place, near in enumerate(by_hand.nearest(user, "msd")[:3], 1)
+    )
+
+
+def test_packed_lists_are_small_and_lose_nothing():
+    given = {1: [(70_000, 7.0), (3, 9.5)], 2: [(-(2**63), 22 / 3), (2**63 - 1, -1e-310)], 3: [(0, 0.0)], 4: [(9, 8.0)]}
+    lists = {via: [{"subject": rater, "rating": rating} for rater, rating in own] for via, own in given.items()}
+    raters = pa.array(lists.values(), pa.list_(pa.struct({"subject": pa.int64(), "rating": pa.float64()})))
+    batch = pa.record_batch({"via": list(lists), "lane": [0] * 4, "raters": raters})
+    packed = pa.Table.from_batches(packing.pack_lists([batch[:1], batch[:0], batch[1:]]))
+    assert pc.binary_length(packed["raters"]).to_pylist() == [10, 32, 2, 3]
+    unpacked = packing.unpack_lists(packed, ["subject", "rating"])
+    assert {row["via"]: row["raters"] for row in unpacked.to_pylist()} == lists
+    assert len(packing.unpack_lists(packed[:0], ["subject", "rating"])) == 0

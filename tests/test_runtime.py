@@ -1,4 +1,5 @@
 import os
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -53,3 +54,19 @@ def test_a_failure_in_one_of_several_jobs_is_raised(spark):
 @pytest.mark.parametrize(("work", "n_tasks"), [(0, 1), (25, 2), (300, 4), (1001, 11)])
 def test_task_count_fills_the_cluster_and_bounds_each_task(spark, work, n_tasks):
     assert runtime.task_count(spark, work, least_per_task=10, most_per_task=100) == n_tasks
+
+
+@pytest.mark.parametrize("write", [runtime.materialize, runtime.store])
+def test_stored_rows_leave_no_shuffle_files_and_no_changed_setting(spark, write):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    session, before = spark.newSession(), shuffle_files()
+    write(session.range(1000, numPartitions=3).repartition(2, "id"))
+    # Spark deletes them in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert session.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
