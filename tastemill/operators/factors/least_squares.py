@@ -3,16 +3,18 @@
 An id's *terms* are its bias and then its factors. With the other side held fixed, they solve a ridge regression: the
 inputs are 1 and the other id's factors, and the target is the rating less the mean and the other id's bias.
 
-The ratings are packed into blocks once for each side, by ranges of its ids. In a step every block adds up its share
-of each id's normal equations, and the shards finish the sums, solve them and send the terms to the other side's blocks
-(see :mod:`tastemill.operators.parcels`). A hot id simply spans several blocks, so every id is solved exactly.
+The ratings are packed into blocks once for each side, by ranges of its ids. In a step every block solves for its ids
+and sends each block of the other side one *parcel* with the terms that it needs. Only a block's *edges*, its first and
+last id, can have ratings in other blocks too. For those it sends its share of the normal equations, and the receiver
+finishes the sums. A hot id simply spans several blocks, so every id is solved exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,25 +23,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.parcels import PARCEL_SCHEMA, Contents, per_group, unpacked
-from tastemill.runtime import concurrently, materialize, store, task_count
+from tastemill.operators.parcels import Contents, per_group, unpacked
+from tastemill.runtime import Stored, concurrently, materialize, store, task_count
 
 KIND_KEYS = {"user": "user_id", "title": "anime_id"}
 OTHER_KIND = {"user": "title", "title": "user"}
 
 RATINGS_WORTH_A_BLOCK = 100_000
-# A block's ratings times the entries of one id's normal equations.
-MOST_NUMBERS_PER_BLOCK = 25_000_000
-# The steps of one plan share one shuffle of the blocks. The terms are written between plans.
-STEPS_PER_PLAN = 8
+# A block's ratings times the numbers that its task can hold for each.
+MOST_NUMBERS_PER_BLOCK = 40_000_000
+# Ids are solved for a few at a time, so that the working arrays stay small.
+RATINGS_AT_ONCE = 16_384
+# The iterations of one plan share one shuffle of the blocks. Between plans, terms are written and shuffles freed.
+ITERATIONS_PER_PLAN = 3
 START_SPREAD = 0.1
 
-_BLOCK_SCHEMA = "block int, ids binary, starts binary, other_ids binary, others binary, ratings binary"
+_ARRAYS = ["ids", "starts", "other_ids", "others", "ratings"]
+_BLOCK_SCHEMA = f"block int, first_id bigint, last_id bigint, {', '.join(f'{name} binary' for name in _ARRAYS)}"
+_NEEDS_SCHEMA = "block int, asker int, wanted binary"
+_PARCEL_SCHEMA = "block int, sender int, ids binary, numbers binary, terms binary"
 _TERMS_SCHEMA = "id bigint, n_ratings bigint, bias double, factors array<double>"
 
 
 class _Side(NamedTuple):
-    """The ``blocks`` in which one kind of id is solved for, and as empty parcels the other ids that each ``needs``."""
+    """The ``blocks`` in which one kind of id is solved for, and the ``needs`` that the other side has of each."""
 
     blocks: DataFrame
     needs: DataFrame
@@ -58,39 +65,77 @@ class RatingBlocks:
         """From ``(user_id, anime_id, rating)``, which is read once. Any further columns help to spread a hot pair."""
         typed = ratings.selectExpr("bigint(user_id)", "bigint(anime_id)", "double(rating)", "hash(*)").dropna()
         rows, facts = store(typed.toDF(*KIND_KEYS, "rating", "tie"), mean=F.expr("coalesce(avg(rating), 0D)"))
-        most_ratings = max(1, MOST_NUMBERS_PER_BLOCK // _n_entries(most_factors))
+        most_ratings = max(1, MOST_NUMBERS_PER_BLOCK // _numbers_per_rating(most_factors))
         n_blocks = task_count(rows.sparkSession, facts["n_rows"], RATINGS_WORTH_A_BLOCK, most_ratings)
 
-        def lay_out(kind: str) -> _Side:
+        def lay_out(kind: str) -> Stored:
             own = rows.withColumnsRenamed({kind: "id", OTHER_KIND[kind]: "other"})
             ranges = own.repartitionByRange(n_blocks, "id", "other", "tie").drop("tie")
-            blocks = materialize(ranges.withColumn("block", F.spark_partition_id()).mapInArrow(_pack, _BLOCK_SCHEMA))
-            needs = blocks.select("block", "other_ids").mapInArrow(partial(_needs, n_shards=n_blocks), PARCEL_SCHEMA)
-            return _Side(blocks, needs)
+            packed = ranges.withColumn("block", F.spark_partition_id()).mapInArrow(_pack, _BLOCK_SCHEMA)
+            return store(packed, ranges=F.expr("collect_set(array(block, first_id, last_id))"))
 
-        sides = dict(zip(KIND_KEYS, concurrently(rows.sparkSession, lay_out, KIND_KEYS), strict=True))
+        stored, sides = dict(zip(KIND_KEYS, concurrently(rows.sparkSession, lay_out, KIND_KEYS), strict=True)), {}
+        for kind, (blocks, layout) in stored.items():
+            askers = stored[OTHER_KIND[kind]].rows.select("block", "other_ids")
+            sides[kind] = _Side(blocks, askers.mapInArrow(partial(_needs, ranges=layout["ranges"]), _NEEDS_SCHEMA))
         return cls(sides, n_blocks, facts["mean"])
 
     def factorise(self, n_factors: int, regularisation: float, n_iterations: int, seed: int) -> DataFrame:
-        """``(kind, id, n_ratings, global_mean, bias, factors)``. An iteration solves for titles and then for users."""
+        """Stored ``(kind, id, n_ratings, global_mean, bias, factors)``. An iteration solves for titles, then users."""
         if n_iterations < 1:
             raise ValueError("a factor model needs at least one iteration")
-        step = _Step(self.global_mean, n_factors, regularisation, seed, self.n_blocks)
-        in_blocks, in_shards = (partial(per_group, key, self.n_blocks) for key in ("block", "shard"))
-        equations = {"title": in_blocks(step.equations, PARCEL_SCHEMA, self.sides["title"].blocks)}
-        for steps_left in reversed(range(2 * n_iterations - 1)):
-            if steps_left % STEPS_PER_PLAN == 0:
-                equations["title"] = materialize(equations["title"])
-            kind = "title" if steps_left % 2 else "user"
-            blocks, needs = self.sides[kind]
-            terms = in_shards(step.answers, PARCEL_SCHEMA, equations[OTHER_KIND[kind]], needs)
-            equations[kind] = in_blocks(step.equations, PARCEL_SCHEMA, blocks, terms)
-        titles, users = (
-            in_shards(step.table, _TERMS_SCHEMA, parts).withColumn("kind", F.lit(kind))
-            for kind, parts in equations.items()
-        )
-        mean = F.lit(self.global_mean).alias("global_mean")
-        return users.union(titles).select("kind", "id", "n_ratings", mean, "bias", "factors")
+        step = _Step(self.global_mean, n_factors, regularisation, seed)
+        answers = partial(per_group, "block", self.n_blocks, step.answers, _PARCEL_SCHEMA)
+        table = partial(per_group, "block", self.n_blocks, step.table, f"{_TERMS_SCHEMA}, block int, share binary")
+        users, titles = (DataFrame.unionByName(*self.sides[kind], allowMissingColumns=True) for kind in KIND_KEYS)
+
+        title_inputs = [titles]
+        for iteration in range(1, n_iterations):
+            for_users = answers(*title_inputs)
+            if iteration % ITERATIONS_PER_PLAN == 0:
+                for_users = materialize(for_users)
+            title_inputs = [titles, answers(users, for_users)]
+        of_users = table(users, answers(*title_inputs)).withColumn("kind", F.lit("user"))
+        solved = materialize(of_users.union(table(*title_inputs).withColumn("kind", F.lit("title"))))
+
+        shares = solved.where("share IS NOT NULL").groupBy("kind", "id")
+        edges = materialize(shares.applyInArrow(lambda rows: step.edge(rows), f"{_TERMS_SCHEMA}, kind string"))
+        terms = solved.where("share IS NULL").select(*edges.columns).union(edges)
+        return terms.select("kind", "id", "n_ratings", F.lit(self.global_mean).alias("global_mean"), "bias", "factors")
+
+
+class _Regressions(NamedTuple):
+    """A block's ratings less the mean, each with the row of ``theirs`` that holds the terms of its other id."""
+
+    theirs: np.ndarray
+    others: np.ndarray
+    deviations: np.ndarray
+
+    def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A matrix of inputs and a column of targets for each row of ``places``."""
+        inputs = self.theirs.take(self.others[places], axis=0)
+        targets = self.deviations[places] - inputs[:, :, 0]
+        inputs[:, :, 0] = 1
+        return inputs, targets[:, :, None]
+
+    def equations(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """The normal equations of ``size`` ratings from each start, with the right-hand side as the last column."""
+        sums = 0
+        for done in range(0, size, RATINGS_AT_ONCE):
+            inputs, targets = self.at(starts[:, None] + np.arange(done, min(done + RATINGS_AT_ONCE, size)))
+            sums = sums + inputs.mT @ np.concatenate([inputs, targets], axis=2)
+        return sums
+
+
+class _Solved(NamedTuple):
+    """The ``terms`` of the ``ids`` that lie wholly in a ``block``, and its ``shares`` of the equations of its edges."""
+
+    block: int
+    ids: np.ndarray
+    n_ratings: np.ndarray
+    terms: np.ndarray
+    edges: np.ndarray
+    shares: np.ndarray
 
 
 class _Step(NamedTuple):
@@ -100,43 +145,87 @@ class _Step(NamedTuple):
     n_factors: int
     regularisation: float
     seed: int
-    n_shards: int
-
-    def equations(self, block: pa.Table, terms: pa.Table | None = None) -> pa.Table:
-        """Per id, the upper triangle of the sum of ``x x'`` over its ratings; ``x`` is the inputs and the target."""
-        other_ids = unpacked(block, "other_ids", np.int64)
-        theirs = self._start(other_ids) if terms is None else Contents.of(terms).in_id_order()
-        bias, *factors = theirs.T.take(unpacked(block, "others", np.int32), axis=1)
-        x = np.array([np.ones(len(bias)), *factors, unpacked(block, "ratings") - self.global_mean - bias])
-        starts = unpacked(block, "starts", np.int64)
-        sums = np.vstack([np.add.reduceat(x[row] * x[row:], starts, axis=1) for row in range(len(x))])
-        return Contents.of_block(block, unpacked(block, "ids", np.int64), sums.T).parcels(self.n_shards)
-
-    def answers(self, equations: pa.Table, needs: pa.Table) -> pa.Table:
-        (ids, _, terms), asked = self._solve(equations), Contents.of(needs)
-        return asked._replace(numbers=terms[np.searchsorted(ids, asked.ids)]).parcels(self.n_shards)
-
-    def table(self, equations: pa.Table) -> pa.Table:
-        ids, n_ratings, terms = self._solve(equations)
-        offsets = np.arange(len(ids) + 1, dtype=np.int32) * self.n_factors
-        factors = pa.ListArray.from_arrays(offsets, terms[:, 1:].ravel())
-        return pa.table({"id": ids, "n_ratings": n_ratings.astype(np.int64), "bias": terms[:, 0], "factors": factors})
-
-    def _solve(self, equations: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, sums = Contents.of(equations).sums()
-        width = self.n_factors + 2
-        moments, (rows, columns) = np.empty((len(ids), width, width)), np.triu_indices(width)
-        moments[:, rows, columns] = moments[:, columns, rows] = sums
-        n_ratings = sums[:, 0]
-        # Without any penalty, an id with fewer ratings than terms would have no single solution.
-        penalty = max(self.regularisation, 1e-9) * n_ratings[:, None, None] * np.eye(width - 1)
-        return ids, n_ratings, np.linalg.solve(moments[:, :-1, :-1] + penalty, moments[:, :-1, -1:])[:, :, 0]
+
+    def answers(self, side: pa.Table, parcels: pa.Table | None = None) -> pa.Table:
+        """A parcel for each asking block: the edges as ``ids``, their shares as ``numbers``, and the wanted terms."""
+        solved, needs, sent = self._solve(side, parcels), side.select(["asker", "wanted"]).drop_null(), []
+        for need in _single_rows(needs):
+            terms = solved.terms.take(np.searchsorted(solved.ids, unpacked(need, "wanted", np.int64)), axis=0)
+            packed = ([array.tobytes()] for array in (solved.edges, solved.shares, terms))
+            columns = [need["asker"], pa.array([solved.block], pa.int32()), *packed]
+            sent.append(pa.table(columns, ["block", "sender", "ids", "numbers", "terms"]))
+        return pa.concat_tables(sent)
+
+    def table(self, side: pa.Table, parcels: pa.Table | None = None) -> pa.Table:
+        """A row for each of the block's ids. An edge has a ``share`` in place of its terms."""
+        block, ids, n_ratings, terms, edges, shares = self._solve(side, parcels)
+        unfinished = {"id": edges, "block": np.full(len(edges), block, np.int32), "share": list(map(bytes, shares))}
+        return pa.concat_tables([_terms_table(ids, n_ratings, terms), pa.table(unfinished)], promote_options="default")
+
+    def edge(self, shares: pa.Table) -> pa.Table:
+        """The terms of one id from all blocks' shares of its equations."""
+        sums = sum(unpacked(row, "share") for row in _single_rows(shares.sort_by("block")))
+        terms = self._ridge(sums.reshape(1, self.n_factors + 1, -1))
+        return _terms_table(shares["id"].to_numpy()[:1], sums[:1], terms).append_column("kind", shares["kind"][:1])
+
+    def _solve(self, side: pa.Table, parcels: pa.Table | None) -> _Solved:
+        block = side.slice(side["asker"].to_pylist().index(None), 1)
+        ids, starts, other_ids = (unpacked(block, name, np.int64) for name in ("ids", "starts", "other_ids"))
+        theirs = self._start(other_ids) if parcels is None else self._received(other_ids, parcels)
+        given = _Regressions(theirs, unpacked(block, "others", np.int32), unpacked(block, "ratings") - self.global_mean)
+        sizes, terms = np.diff(starts, append=len(given.others)), np.empty((len(ids), self.n_factors + 1))
+
+        # Ids with equally many ratings make one stack of matrices.
+        by_size = 1 + np.argsort(sizes[1:-1], kind="stable")
+        for first, stop in pairwise(np.flatnonzero(np.diff(sizes[by_size], prepend=0, append=0))):
+            size = sizes[by_size[first]]
+            at_once = max(1, RATINGS_AT_ONCE // size)
+            for some in np.split(by_size[first:stop], range(at_once, stop - first, at_once)):
+                terms[some] = self._fit(given, starts[some], size)
+
+        edges = np.unique([0, len(ids) - 1])
+        shares = np.concatenate([given.equations(starts[[edge]], sizes[edge]) for edge in edges])
+        return _Solved(block["block"][0].as_py(), ids[1:-1], sizes[1:-1], terms[1:-1], ids[edges], shares)
+
+    def _fit(self, given: _Regressions, starts: np.ndarray, size: int) -> np.ndarray:
+        if size > self.n_factors:
+            return self._ridge(given.equations(starts, size))
+        # With fewer ratings than terms, the dual form has the same solution and the smaller matrix.
+        inputs, targets = given.at(starts[:, None] + np.arange(size))
+        kernel = inputs @ inputs.mT.copy() + self._penalty * size * np.eye(size)
+        return (np.linalg.solve(kernel, targets).mT @ inputs)[:, 0]
+
+    def _ridge(self, equations: np.ndarray) -> np.ndarray:
+        # The first input is 1, so the first sum is the number of ratings.
+        penalty = self._penalty * equations[:, :1, :1] * np.eye(self.n_factors + 1)
+        return np.linalg.solve(equations[:, :, :-1] + penalty, equations[:, :, -1:])[:, :, 0]
+
+    @property
+    def _penalty(self) -> float:
+        """Without any, an id with fewer ratings than terms would have no single solution."""
+        return max(self.regularisation, 1e-9)
+
+    def _received(self, ids: np.ndarray, parcels: pa.Table) -> np.ndarray:
+        """The terms of the rising ``ids``. Those in a parcel belong to the ids that follow its sender's first."""
+        width = self.n_factors + 1
+        terms = np.empty((len(ids), width))
+        for parcel in _single_rows(parcels):
+            sent = unpacked(parcel, "terms").reshape(-1, width)
+            at = np.searchsorted(ids, unpacked(parcel, "ids", np.int64)[0], "right")
+            terms[at : at + len(sent)] = sent
+        edges, sums = Contents.of(parcels.drop_columns("terms").sort_by("sender")).sums()
+        at = np.searchsorted(ids, edges)
+        needed = ids.take(at, mode="clip") == edges
+        terms[at[needed]] = self._ridge(sums[needed].reshape(-1, width, width + 1))
+        return terms
 
     def _start(self, ids: np.ndarray) -> np.ndarray:
         """No bias, and small factors that follow from the id and the seed, so that they are alike in all blocks."""
         streams = pd.util.hash_array(np.arange(self.n_factors) + (self.seed % 2**31 << 32))
-        draws = pd.util.hash_array((pd.util.hash_array(ids)[:, None] ^ streams).ravel()).reshape(len(ids), -1)
-        return np.column_stack([np.zeros(len(ids)), START_SPREAD * (draws / 2**63 - 1)])
+        hashes, terms = pd.util.hash_array(ids), np.zeros((len(ids), self.n_factors + 1))
+        for column, stream in enumerate(streams, 1):
+            terms[:, column] = START_SPREAD * (pd.util.hash_array(hashes ^ stream) / 2**63 - 1)
+        return terms
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,15 +235,32 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, starts = np.unique(rows["id"], return_index=True)
         other_ids, others = np.unique(rows["other"], return_inverse=True)
         arrays = ids, starts, other_ids, others.astype(np.int32), rows["rating"].to_numpy()
-        names = ["block", "ids", "starts", "other_ids", "others", "ratings"]
-        yield pa.record_batch([parts[0]["block"][:1], *(pa.array([array.tobytes()]) for array in arrays)], names)
+        columns = [parts[0]["block"][:1], ids[:1], ids[-1:], *(pa.array([array.tobytes()]) for array in arrays)]
+        yield pa.record_batch(columns, ["block", "first_id", "last_id", *_ARRAYS])
+
+
+def _needs(batches: Iterator[pa.RecordBatch], ranges: Sequence[Sequence[int]]) -> Iterator[pa.RecordBatch]:
+    """Ask each ``(block, first id, last id)`` that holds any of a block's other ids for those between its edges."""
+    schema = pa.schema({"block": pa.int32(), "asker": pa.int32(), "wanted": pa.binary()})
+    for asker in (row for batch in batches for row in _single_rows(batch)):
+        ids, needs = unpacked(asker, "other_ids", np.int64), []
+        for block, first, last in ranges:
+            if len(held := ids[np.searchsorted(ids, first) : np.searchsorted(ids, last, "right")]):
+                wanted = held[(held != first) & (held != last)]
+                needs.append({"block": block, "asker": asker["block"][0].as_py(), "wanted": wanted.tobytes()})
+        yield pa.RecordBatch.from_pylist(needs, schema)
+
+
+def _single_rows(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+    return (rows.slice(row, 1) for row in range(len(rows)))
 
 
-def _needs(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        ids = unpacked(block, "other_ids", np.int64)
-        yield from Contents.of_block(block, ids, np.empty((len(ids), 0))).parcels(n_shards).to_batches()
+def _terms_table(ids: np.ndarray, n_ratings: np.ndarray, terms: np.ndarray) -> pa.Table:
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * (terms.shape[1] - 1)
+    factors = pa.ListArray.from_arrays(offsets, terms[:, 1:].ravel())
+    return pa.table({"id": ids, "n_ratings": n_ratings.astype(np.int64), "bias": terms[:, 0], "factors": factors})
 
 
-def _n_entries(n_factors: int) -> int:
-    return (n_factors + 2) * (n_factors + 3) // 2
+def _numbers_per_rating(n_factors: int) -> int:
+    """The other id's terms as they arrive and as they are used, and the rating's place in the block's arrays."""
+    return 2 * (n_factors + 1) + 7

@@ -18,7 +18,6 @@ from tastemill.operators.factors.search import best_unseen
 from tastemill.operators.lists import Asks
 from tastemill.operators.ratings import RATING_SCALE
 from tastemill.operators.skew import lookup
-from tastemill.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class FactorSettings:
     def fit_blocks(self, blocks: RatingBlocks) -> FactorModel:
         """:meth:`fit` on ratings that have been laid out already."""
         parameters = blocks.factorise(self.n_factors, self.regularisation, self.n_iterations, self.seed)
-        return FactorModel(self, blocks.global_mean, materialize(parameters))
+        return FactorModel(self, blocks.global_mean, parameters)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
 """Moving a model's numbers between the blocks that hold its data and the shards that hold its parameters.
 
-The topic model and the factor model both alternate two grouped steps. Each *block* of data works out its part of some
-sums per id, and each *shard* of ids adds the parts up and answers with new parameters. However often an id occurs, it
-has one part per block. All that goes from one block to one shard, or back, is packed into one row: a *parcel*.
+The topic model alternates two grouped steps. Each *block* of data works out its part of some sums per id, and each
+*shard* of ids adds the parts up and answers with new parameters. However often an id occurs, it has one part per
+block. All that goes from one block to one shard, or back, is packed into one row: a *parcel*. The factor model sends
+its parcels straight from block to block.
 """
 
 from __future__ import annotations
