@@ -1,5 +1,6 @@
 import pytest
 
+from tastemill.operators import tuning
 from tastemill.operators.constraints import RATINGS_TABLE
 from tastemill.operators.factors.model import FactorSettings
 from tastemill.operators.neighbours.model import NeighbourSettings
@@ -108,3 +109,13 @@ def test_errors_that_differ_only_by_noise_tie_and_curves_pass_through_the_best(f
     assert rows_of(error_curves(ranked, ["k", "measure"])) == close_to(
         [("k", "5", 0.9, True), ("k", "10", 1.1, False), ("measure", "b", 0.9, True), ("measure", "a", 1.0, False)]
     )
+
+
+@pytest.mark.parametrize(("n_ratings", "at_once"), [(1000, 6), (25_000_000, 1)])
+def test_large_fits_run_one_after_another(spark, monkeypatch, n_ratings, at_once):
+    widths, folded = [], spark.range(3).toDF("fold")
+    monkeypatch.setattr(folded, "count", lambda: n_ratings)
+    monkeypatch.setattr(tuning, "concurrently", lambda _spark, _job, _items, width: widths.append(width) or [])
+    tuning.cross_validate(folded, 3, FactorSettings())
+    tuning.grid_scores(folded, 3, tuning.NEIGHBOUR_GRID)
+    assert widths == [at_once, at_once]
