@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tastemill.runtime import task_count
+
+MOST_ROWS_GROUPED_PER_TASK = 1_000_000
+MOST_KEYS_BROADCAST = 500_000
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner", match_nulls: bool = False
@@ -48,6 +53,22 @@ def _join(
     return rows.join(per_key.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def hashed(per_key: DataFrame, n_keys: int) -> DataFrame:
+    """Have a lookup in a table too large to broadcast stream its rows, where Spark would hold and sort them."""
+    return per_key.hint("shuffle_hash") if n_keys > MOST_KEYS_BROADCAST else per_key
+
+
+def small_groups(rows: DataFrame, keys: Sequence[str], n_rows: int) -> GroupedData:
+    """Group up to ``n_rows`` whose keys each have only a few, for aggregates of a fixed size.
+
+    Combining those map-side would hold an entry for nearly every row and save little. So a large table is first dealt
+    out by key, to so many tasks that none gets more as the table grows.
+    """
+    if n_rows > MOST_ROWS_GROUPED_PER_TASK:
+        rows = rows.repartition(task_count(rows.sparkSession, n_rows, 1, MOST_ROWS_GROUPED_PER_TASK), *keys)
+    return rows.groupBy(*keys)
+
+
 def lane_count(n_rows: str, rows_per_lane: int) -> Column:
     """Into how many lanes a key with ``n_rows`` is salted. All but hot keys get one."""
     return F.expr(f"int(greatest(ceil(({n_rows}) / {rows_per_lane}), 1))")

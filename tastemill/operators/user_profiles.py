@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import ratio_half_up
 from tastemill.operators.catalog import active_titles
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import hashed, lookup, small_groups
 
 # The title types that a profile covers, in column order. Case and white space matter.
 PROFILE_TYPES = ("TV", "OVA", "Movie", "Special", "ONA", "Music")
@@ -24,13 +24,10 @@ def type_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = ", ".join(f"'{kind}'" for kind in PROFILE_TYPES)
     titles = active_titles(catalog).where(f"type IN ({listed})")
     slots = titles.selectExpr("anime_id", f"tinyint(array_position(array({listed}), type) - 1) AS slot")
-    return (
-        lookup(ratings, slots, "anime_id")
-        .groupBy("user_id")
-        .agg(
-            *(F.expr(f"sum(IF(slot = {slot}, rating, 0)) AS {name}") for slot, name in enumerate(SUM_COLUMNS)),
-            *(F.expr(f"count_if(slot = {slot}) AS {name}") for slot, name in enumerate(COUNT_COLUMNS)),
-        )
+    typed = lookup(ratings, hashed(slots, catalog.count()), "anime_id")
+    return small_groups(typed, ["user_id"], ratings.count()).agg(
+        *(F.expr(f"sum(IF(slot = {slot}, rating, 0)) AS {name}") for slot, name in enumerate(SUM_COLUMNS)),
+        *(F.expr(f"count_if(slot = {slot}) AS {name}") for slot, name in enumerate(COUNT_COLUMNS)),
     )
 
 
