@@ -30,7 +30,9 @@ def close_neighbours(index: NeighbourIndex, k: int = 5, quality: float = 0.9, n_
     )
     walked = sides.join(ratings.selectExpr("subject AS shorter", "via", "rating"), "shorter")
     longer = ratings.selectExpr("subject AS longer", "via", "rating AS their_rating")
-    similar = similarities(lookup(walked, longer, ["longer", "via"]), ["msd"], index.min_support)
+    # One shuffle by subject serves both the sums of its pairs and their ranking.
+    shared = lookup(walked, longer, ["longer", "via"]).repartition("subject")
+    similar = similarities(shared, ["msd"], index.min_support)
     best = top_k(similar, ["subject"], nearest_first(), k)
     found = materialize(
         best.selectExpr(f"subject AS {index.subject}", "place", "neighbour AS neighbour_id", "n_common", "similarity")
@@ -53,7 +55,7 @@ def _likely_pairs(index: NeighbourIndex, k: int, n_probes: int) -> DataFrame:
     """
     sizes = index.subjects.select("subject", "n_rated")
     graded = lookup(index.ratings, sizes, "subject").selectExpr("subject", "n_rated", "via", "rint(rating) AS grade")
-    offers = (
+    offers = materialize(
         top_k(graded, ["via", "grade"], ["n_rated", "subject"], k + 1)
         .groupBy("via", "grade")
         .agg(
@@ -62,6 +64,8 @@ def _likely_pairs(index: NeighbourIndex, k: int, n_probes: int) -> DataFrame:
             F.expr("sum(n_rated) AS bulk"),
         )
     )
-    offered = isolated_lookup(graded, offers, ["via", "grade"])
-    taken = top_k(offered, ["subject"], [F.desc("n_lightest"), "bulk", "via"], n_probes)
+    # The groups are chosen by their figures alone, so that their raters are copied only to those who take them.
+    offered = isolated_lookup(graded, offers.drop("lightest"), ["via", "grade"])
+    chosen = top_k(offered, ["subject"], [F.desc("n_lightest"), "bulk", "via"], n_probes)
+    taken = lookup(chosen, offers.select("via", "grade", "lightest"), ["via", "grade"]).repartition("subject")
     return taken.selectExpr("subject", "n_rated", "inline(lightest)").where("subject != neighbour").distinct()

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tastemill.operators.lists import Asks
-from tastemill.operators.neighbours import blocks, by_joins, candidates, in_task, packing
+from tastemill.operators.neighbours import approximate, blocks, by_joins, candidates, in_task, packing
 from tastemill.operators.neighbours.approximate import close_neighbours
 from tastemill.operators.neighbours.blocks import BlockPlan
 from tastemill.operators.neighbours.index import NeighbourIndex, SearchLimits
@@ -260,3 +260,9 @@ def test_packed_lists_are_small_and_lose_nothing():
     unpacked = packing.unpack_lists(packed, ["subject", "rating"])
     assert {row["via"]: row["raters"] for row in unpacked.to_pylist()} == lists
     assert len(packing.unpack_lists(packed[:0], ["subject", "rating"])) == 0
+
+
+def test_offered_raters_are_joined_only_after_the_groups_are_chosen(pairs, capsys):
+    approximate._likely_pairs(NeighbourIndex.build(pairs), k=3, n_probes=2).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("Window")
