@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.neighbours.index import NeighbourIndex
 from tastemill.operators.neighbours.packing import PACKED_SCHEMA, pack_lists, unpack_lists
 from tastemill.operators.ranking import number_within
-from tastemill.operators.skew import every_lane, isolated_lookup, lane_count, lane_of, lookup
+from tastemill.operators.skew import every_lane, hashed, isolated_lookup, lane_count, lane_of, lookup, small_groups
 from tastemill.runtime import materialize, parallelism, store, task_count
 
 LOAD_WORTH_A_BLOCK = 100_000
@@ -194,8 +194,9 @@ def _hub_members(index: NeighbourIndex, limit: int) -> _HubMembers:
 
     # On each of its vias a subject meets, of any one class, at most as many as the best represented class has there.
     off_hubs = index.ratings.where(f"NOT {index.via_is_hub}")
-    per_class = lookup(off_hubs, members, "subject").groupBy("via", *index.hub_columns).count()
+    per_class = lookup(off_hubs, hashed(members, limit), "subject").groupBy("via", *index.hub_columns).count()
     per_via = per_class.groupBy("via").agg(F.expr("max(count) AS most"))
-    n_met = isolated_lookup(off_hubs, per_via, "via").groupBy("subject").agg(F.expr("sum(most) AS n_met"))
+    met = isolated_lookup(off_hubs, hashed(per_via, index.n_vias), "via")
+    n_met = small_groups(met, ["subject"], index.n_ratings).agg(F.expr("sum(most) AS n_met"))
     subjects = index.subjects.join(n_met, "subject", "left").fillna(0, ["n_met"])
     return _HubMembers(members, lane_count("depth", per_lane), deepest, subjects)

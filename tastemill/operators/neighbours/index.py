@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.ratings import PAIR_KEY
-from tastemill.operators.skew import isolated_lookup, lane_count, lane_of, lookup
+from tastemill.operators.skew import hashed, isolated_lookup, lane_count, lane_of, lookup, small_groups
 from tastemill.runtime import materialize, store
 
 # With more vias than this their degrees are joined by a shuffle, which is worth doing only once.
@@ -68,6 +68,7 @@ class NeighbourIndex:
     subjects: DataFrame
     hubs: Mapping[int, int]
     n_ratings: int
+    n_vias: int
     global_mean: float | None
     limits: SearchLimits
     min_support: int = 1
@@ -89,17 +90,17 @@ class NeighbourIndex:
         if facts["widest"] > hub_degree:
             widest = vias.where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "via").take(HUBS_CONSIDERED)
             hubs = dict(widest[: limits.hub_count([degree for _, degree in widest], facts["n_ratings"])])
-        ratings = lookup(rows, vias, "via")
+        ratings = lookup(rows, hashed(vias, facts["n_rows"]), "via")
         if facts["n_rows"] > MOST_VIAS_JOINED_AGAIN:
             ratings = materialize(ratings)
-        subjects = ratings.groupBy("subject").agg(
+        subjects = small_groups(ratings, ["subject"], facts["n_ratings"]).agg(
             F.expr("avg(rating) AS mean"),
             F.expr("count(*) AS n_rated"),
             F.expr(f"sum(IF({_is_one_of(hubs)}, 0, degree)) AS reach"),
             *(F.expr(f"max(IF(via = {hub}, rating, NULL)) AS hub_{i}") for i, hub in enumerate(hubs)),
         )
-        subjects = materialize(subjects)
-        return cls(subject, via, ratings, vias, subjects, hubs, facts["n_ratings"], facts["global_mean"], limits)
+        figures = facts["n_ratings"], facts["n_rows"], facts["global_mean"]
+        return cls(subject, via, ratings, vias, materialize(subjects), hubs, *figures, limits)
 
     @property
     def hub_columns(self) -> list[str]:

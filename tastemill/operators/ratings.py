@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.cleaning import has_extra_fields
 from tastemill.operators.catalog import active_titles
 from tastemill.operators.ranking import number_rows
-from tastemill.operators.skew import isolated_lookup, lookup
+from tastemill.operators.skew import isolated_lookup, lookup, small_groups
 from tastemill.runtime import materialize, side_by_side
 
 RATING_SCALE = (1, 10)
@@ -78,9 +78,10 @@ def as_ratings(rows: DataFrame, user: str = "user_id", title: str = "anime_id",
     return number_rows(materialize(copies), copies.columns, "rating_id").rows.select("rating_id", *triples.columns)
 
 
-def rating_pairs(ratings: DataFrame) -> DataFrame:
-    """One row per user and title, with the mean of their ``n_ratings`` ratings."""
-    return ratings.groupBy(*PAIR_KEY).agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n_ratings"))
+def rating_pairs(ratings: DataFrame, n_rows: int = 0) -> DataFrame:
+    """One row per user and title, with the mean of their ``n_ratings`` ratings. A rough ``n_rows`` sizes the tasks."""
+    pairs = small_groups(ratings, PAIR_KEY, n_rows)
+    return pairs.agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n_ratings"))
 
 
 def rating_matrix(ratings: DataFrame) -> DataFrame:

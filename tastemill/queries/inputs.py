@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators.corpus import Tokenizer
 from tastemill.operators.ratings import active_ratings, rating_pairs
+from tastemill.operators.skew import hashed
 from tastemill.operators.user_profiles import type_profiles
 from tastemill.plans.deliveries import deliver_snapshots
 from tastemill.plans.warehouse_setup import create_warehouse
@@ -40,7 +41,9 @@ def ratings_to_train_on(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The active ratings, averaged per user and title, as a stored table."""
-    return materialize(rating_pairs(stored_active_ratings(spark, folder)).drop("n_ratings"))
+    ratings, catalog = stored_tables(spark, folder)
+    active = active_ratings(ratings, hashed(catalog, catalog.count()))
+    return materialize(rating_pairs(active, ratings.count()).drop("n_ratings"))
 
 
 def stored_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from tastemill.operators import skew
 from tastemill.operators.lists import Asks
 from tastemill.operators.neighbours import approximate, blocks, by_joins, candidates, in_task, packing
 from tastemill.operators.neighbours.approximate import close_neighbours
@@ -266,3 +267,12 @@ def test_offered_raters_are_joined_only_after_the_groups_are_chosen(pairs, capsy
     approximate._likely_pairs(NeighbourIndex.build(pairs), k=3, n_probes=2).explain()
     plan = capsys.readouterr().out
     assert plan.index("Join") < plan.index("Window")
+
+
+def test_a_large_index_is_summed_up_in_tasks_of_bounded_size(frame, pairs, ratings, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_ROWS_GROUPED_PER_TASK", 200)
+    monkeypatch.setattr(skew, "MOST_KEYS_BROADCAST", 1)
+    index = NeighbourIndex.build(pairs, limits=LIMITS["a hub cut by class"])
+    assert len(index.subjects.inputFiles()) >= len(ratings) / 200
+    expected = [(3, "msd", place, *near) for place, near in enumerate(Neighbours(ratings).nearest(3, "msd")[:3], 1)]
+    assert rows_of(nearest_neighbours(index, frame([(3,)], "user_id bigint"), 3, ["msd"])) == close_to(expected)
