@@ -2,6 +2,7 @@ import random
 from dataclasses import replace
 from decimal import Decimal
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -276,3 +277,24 @@ def test_a_large_index_is_summed_up_in_tasks_of_bounded_size(frame, pairs, ratin
     assert len(index.subjects.inputFiles()) >= len(ratings) / 200
     expected = [(3, "msd", place, *near) for place, near in enumerate(Neighbours(ratings).nearest(3, "msd")[:3], 1)]
     assert rows_of(nearest_neighbours(index, frame([(3,)], "user_id bigint"), 3, ["msd"])) == close_to(expected)
+
+
+def test_only_lists_that_can_hold_candidates_carry_their_raters_traits(frame):
+    index = NeighbourIndex.build(frame([(1, 10, 8), (2, 10, 6), (2, 20, 4), (3, 10, 9)], PAIRS))
+    questions = frame([(1, 20, None, 1)], "subject bigint, via bigint, rating double, degree bigint")
+    plan, schema = BlockPlan.of(index, questions, k=3), "via bigint, described boolean"
+    assert rows_of(plan.run(lambda _, lists: lists.drop_columns("raters"), schema)) == [(10, False), (20, True)]
+
+
+@pytest.mark.parametrize("ids", [[], [5, -3, 5, 2**40], [2**63 - 1, -(2**63), 0, 2**63 - 1]])
+def test_neighbours_are_numbered_in_id_order_whatever_their_range(ids):
+    assert in_task._dense_ranks(np.array(ids, np.int64)).tolist() == [sorted(set(ids)).index(own) for own in ids]
+
+
+def test_waves_leave_nothing_in_scratch_space_but_their_answers(spark, pairs):
+    index = NeighbourIndex.build(pairs, limits=SearchLimits(wave_ratings=0, copies_per_wave=0))
+    plan, root = replace(BlockPlan.of(index, index.ratings, k=3), n_blocks=5), spark.conf.get("spark.checkpoint.dir")
+    before = set(Path(root).rglob("*.parquet"))
+    answers = plan.run(lambda asks, _: asks.select(["subject"]), "subject bigint")
+    left = {path.parent.parent.name for path in set(Path(root).rglob("*.parquet")) - before}
+    assert len(left) == 2 and left == {Path(path).parent.parent.name for path in answers.inputFiles()}
