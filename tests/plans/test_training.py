@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tastemill.operators import tuning
@@ -119,3 +121,22 @@ def test_large_fits_run_one_after_another(spark, monkeypatch, n_ratings, at_once
     tuning.cross_validate(folded, 3, FactorSettings())
     tuning.grid_scores(folded, 3, tuning.NEIGHBOUR_GRID)
     assert widths == [at_once, at_once]
+
+
+def exists(rows) -> bool:
+    return any(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+
+def test_a_large_model_is_released_before_the_next_is_fitted(warehouse, frame, monkeypatch):
+    def recorded(settings, pairs):
+        on_disk.append([exists(model.index.subjects) for model in fitted])
+        fitted.append(fit(settings, pairs))
+        return fitted[-1]
+
+    fit, fitted, on_disk = NeighbourSettings.fit, [], []
+    monkeypatch.setattr(NeighbourSettings, "fit", recorded)
+    monkeypatch.setattr(tuning, "RATINGS_AT_ONCE", 10)
+    warehouse.publish("votes", frame([(i % 3, i % 4, i) for i in range(12)], "who int, what int, stars int"))
+    models = {"near": NeighbourSettings(k=1), "far": NeighbourSettings(k=2)}
+    assert train_on_own_ratings(warehouse, OwnRatings("FROM votes", "who", "what", "stars"), "own", models).count() == 3
+    assert on_disk == [[], [False]]
