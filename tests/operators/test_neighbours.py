@@ -298,3 +298,17 @@ def test_waves_leave_nothing_in_scratch_space_but_their_answers(spark, pairs):
     answers = plan.run(lambda asks, _: asks.select(["subject"]), "subject bigint")
     left = {path.parent.parent.name for path in set(Path(root).rglob("*.parquet")) - before}
     assert len(left) == 2 and left == {Path(path).parent.parent.name for path in answers.inputFiles()}
+
+
+def test_estimates_are_condensed_before_a_wave_stores_them(pairs, ratings, monkeypatch):
+    def totals(estimates):
+        return estimates.groupBy("k").sum("estimate").toDF("k", "total")
+
+    monkeypatch.setattr(BlockPlan, "_blocks_per_wave", lambda _: 2)
+    monkeypatch.setattr(blocks, "LOAD_WORTH_A_BLOCK", 1)
+    targets, by_hand = [row[:2] for row in ratings if 0 <= row[0] < 20], Neighbours(ratings)
+    asked = pairs.where("user_id BETWEEN 0 AND 19")
+    parts = neighbour_estimates(NeighbourIndex.build(pairs), asked, [1, 4], condense=totals)
+    assert pairs.sparkSession.read.parquet(*parts.inputFiles()).count() == 2 * 2
+    expected = [(k, sum(by_hand.estimate(*pair, "msd", k)[0] for pair in targets)) for k in (1, 4)]
+    assert rows_of(parts.groupBy("k").sum("total")) == close_to(expected)
