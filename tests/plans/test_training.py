@@ -1,3 +1,5 @@
+import time
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -140,3 +142,23 @@ def test_a_large_model_is_released_before_the_next_is_fitted(warehouse, frame, m
     models = {"near": NeighbourSettings(k=1), "far": NeighbourSettings(k=2)}
     assert train_on_own_ratings(warehouse, OwnRatings("FROM votes", "who", "what", "stars"), "own", models).count() == 3
     assert on_disk == [[], [False]]
+
+
+@pytest.mark.parametrize("settings", [FactorSettings(n_iterations=1), NeighbourSettings(k=2)], ids=["mf", "knn"])
+def test_a_scored_fold_leaves_no_shuffle_files(spark, settings):
+    def shuffle_bytes() -> int:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        total = 0
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                total += (status := path.stat()).st_size * (status.st_mtime >= started)
+        return total
+
+    session, started = spark.newSession(), time.time()
+    columns = "id % 997 AS user_id", "id % 101 AS anime_id", "double(id % 7) AS rating", "int(1 + id % 2) AS fold"
+    assert tuning.cross_validate(materialize(session.range(9000).selectExpr(*columns)), 1, settings).count() == 1
+    # Spark deletes them in the background. Only the few bytes of counting rows may stay.
+    deadline = time.monotonic() + 10
+    while shuffle_bytes() > 2000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_bytes() <= 2000
