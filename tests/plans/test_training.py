@@ -1,23 +1,26 @@
 import time
 from contextlib import suppress
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tastemill.operators import tuning
 from tastemill.operators.constraints import RATINGS_TABLE
 from tastemill.operators.factors.model import FactorSettings
+from tastemill.operators.lists import Asks
 from tastemill.operators.neighbours.model import NeighbourSettings
 from tastemill.operators.tuning import Grid, error_curves, rank_candidates
 from tastemill.plans.model_selection import chosen_settings, select_recommender, tune, validate_recommender
 from tastemill.plans.own_ratings import OwnRatings, OwnRecommender, answer_own_requests, train_on_own_ratings
-from tastemill.plans.recommendations import recommend_to_all
+from tastemill.plans.recommendations import both_lists, recommend_to_all
 from tastemill.plans.training import load_recommender, train_recommender
 from tastemill.runtime import materialize
 from tests.planted import low_rank_ratings
 from tests.support import close_to, rows_of
 
 REQUESTS = "request_id bigint, user string, num_recos int, rating_threshold double"
+ENTRIES = "list_id bigint, user_id bigint, place int, anime_id bigint, rating double"
 
 
 @pytest.fixture(scope="module")
@@ -162,3 +165,16 @@ def test_a_scored_fold_leaves_no_shuffle_files(spark, settings):
     while shuffle_bytes() > 2000 and time.monotonic() < deadline:
         time.sleep(0.1)
     assert shuffle_bytes() <= 2000
+
+
+def test_what_a_search_stored_is_released_once_its_lists_are_known(warehouse, frame):
+    def recommend(*_):
+        stored.append(materialize(frame([(1, 1, 1, 2, 9.0)], ENTRIES)))
+        return stored[0]
+
+    stored, rated = [], warehouse.publish("ratings", frame([(1, 1, 1, 8)], RATINGS_TABLE.schema))
+    titles = frame([(1, "one", False, 0), (2, "two", False, 1)], "anime_id long, name string, deleted boolean, c int")
+    clusters = warehouse.publish("catalog", titles).selectExpr("anime_id", "c AS cluster")
+    lists = both_lists(warehouse, Asks.for_users(rated), model=SimpleNamespace(recommend=recommend), clusters=clusters)
+    assert not exists(stored[0])
+    assert rows_of(lists.where("strategy = 'scored'"), "anime_name", "rating") == [("two", 9.0)]
