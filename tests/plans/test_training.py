@@ -178,3 +178,19 @@ def test_what_a_search_stored_is_released_once_its_lists_are_known(warehouse, fr
     lists = both_lists(warehouse, Asks.for_users(rated), model=SimpleNamespace(recommend=recommend), clusters=clusters)
     assert not exists(stored[0])
     assert rows_of(lists.where("strategy = 'scored'"), "anime_name", "rating") == [("two", 9.0)]
+
+
+def test_large_searches_for_own_ids_run_in_turn_and_leave_only_their_lists(warehouse, frame, monkeypatch):
+    def recommend(*_):
+        on_disk.append(list(map(exists, stored)))
+        stored.append(materialize(frame([(1, 1, 1, 1, 9.0)], ENTRIES)))
+        return stored[-1]
+
+    stored, on_disk = [], []
+    monkeypatch.setattr(tuning, "RATINGS_AT_ONCE", 1)
+    users, items = frame([("ann", 1)], "user string, user_id long"), frame([("a", 1)], "item string, anime_id long")
+    model, rated = SimpleNamespace(settings=FactorSettings(), recommend=recommend), frame([(1,)], "user_id long")
+    served = dict.fromkeys(["first", "second"], OwnRecommender(model, users, items, rated, rated))
+    answers = answer_own_requests(warehouse, served, frame([(1, "ann", 1, 1.0)], REQUESTS), "SELECT 'a'")
+    assert rows_of(answers, "strategy", "item") == [("first", "a"), ("second", "a")]
+    assert on_disk == [[], [False]]
