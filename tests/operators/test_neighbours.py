@@ -312,3 +312,19 @@ def test_estimates_are_condensed_before_a_wave_stores_them(pairs, ratings, monke
     assert pairs.sparkSession.read.parquet(*parts.inputFiles()).count() == 2 * 2
     expected = [(k, sum(by_hand.estimate(*pair, "msd", k)[0] for pair in targets)) for k in (1, 4)]
     assert rows_of(parts.groupBy("k").sum("total")) == close_to(expected)
+
+
+def block_with_a_hub() -> in_task._Block:
+    """Users 0 to 999 rated the hub 0, in two ways. User 0 asks for neighbours, and meets users 500 to 999 on via 1."""
+    raters = [{"subject": user, "rating": 5.0, "mean": 5.0, "hub_0": 7.0 + user % 2} for user in range(1000)]
+    lists = pa.table({"via": [0, 1], "described": [True, True], "raters": [raters, [raters[0], *raters[500:]]]})
+    asks = pa.Table.from_pylist([raters[0] | {"via": None, "asked": True}, raters[0] | {"via": 1, "asked": False}])
+    return in_task._Block(asks, lists, hubs=[0], k=3, measures=["msd"], min_support=1)
+
+
+def test_an_asker_weighs_only_the_first_of_those_who_share_nothing_but_a_hub(monkeypatch):
+    weighed, first_k = [], in_task._first_k
+    monkeypatch.setattr(in_task, "_first_k", lambda group, *rest: weighed.append(len(group)) or first_k(group, *rest))
+    (found,) = block_with_a_hub().search()
+    assert found.neighbour.tolist() == [2, 4, 6]
+    assert weighed == [500 + 3 + 1]
