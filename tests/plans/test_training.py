@@ -194,3 +194,13 @@ def test_large_searches_for_own_ids_run_in_turn_and_leave_only_their_lists(wareh
     answers = answer_own_requests(warehouse, served, frame([(1, "ann", 1, 1.0)], REQUESTS), "SELECT 'a'")
     assert rows_of(answers, "strategy", "item") == [("first", "a"), ("second", "a")]
     assert on_disk == [[], [False]]
+
+
+def test_all_factor_models_of_a_fold_share_one_layout(ratings, monkeypatch):
+    layouts, lay_out = [], tuning.RatingBlocks.of
+    monkeypatch.setattr(tuning.RatingBlocks, "of", lambda rows, size: layouts.append(size) or lay_out(rows, size))
+    grid = Grid(FactorSettings(n_factors=2, n_iterations=1), {"regularisation": [0.05, 50.0]})
+    scores = tuning.grid_scores(ratings.selectExpr("*", "int(rating_id % 7) AS fold"), 1, grid)
+    (_, light), (_, heavy) = rows_of(scores, "regularisation", "rmse")
+    assert light < heavy
+    assert layouts == [2]
