@@ -328,3 +328,11 @@ def test_an_asker_weighs_only_the_first_of_those_who_share_nothing_but_a_hub(mon
     (found,) = block_with_a_hub().search()
     assert found.neighbour.tolist() == [2, 4, 6]
     assert weighed == [500 + 3 + 1]
+
+
+def test_hub_members_are_ranked_by_one_similarity_for_each_class(monkeypatch):
+    compared, (terms, formula) = [], in_task.MEASURES["msd"]
+    monkeypatch.setitem(in_task.MEASURES, "msd", (lambda x, y: compared.append(len(x)) or terms(x, y), formula))
+    ranked = block_with_a_hub().ranked_by_hubs(np.array([8.0]).tobytes(), 0, "msd")
+    assert ranked.tolist() == [*range(1, 1000, 2), *range(0, 1000, 2)]
+    assert compared == [2]
