@@ -204,3 +204,15 @@ def test_all_factor_models_of_a_fold_share_one_layout(ratings, monkeypatch):
     (_, light), (_, heavy) = rows_of(scores, "regularisation", "rmse")
     assert light < heavy
     assert layouts == [2]
+
+
+def test_tuning_keeps_one_copy_of_the_ratings_while_it_fits(spark, frame, ratings, monkeypatch):
+    def scores(*_):
+        kept.extend(set(root.glob("tastemill-*")) - before)
+        return frame([(0, 5, 1, 0.9)], "candidate int, k int, n_test bigint, rmse double")
+
+    root, kept = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(root.glob("tastemill-*"))
+    monkeypatch.setattr(tuning, "grid_scores", scores)
+    assert tune(ratings, Grid(NeighbourSettings(), {"k": [5]})).best.k == 5
+    assert len(kept) == 1
