@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ def nearest_neighbours(
     check_measures(measures)
     askers = index.subjects if of is None else of.selectExpr(f"bigint({index.subject}) AS subject").dropna().distinct()
     questions = askers.selectExpr("subject", "bigint(NULL) AS via", "double(NULL) AS rating", "bigint(NULL) AS degree")
-    plan = BlockPlan.of(index, questions, k)
+    # No similarity depends on a mean, and a zero takes next to no room in the lists that are copied to the blocks.
+    plan = BlockPlan.of(replace(index, subjects=index.subjects.withColumn("mean", F.lit(0.0))), questions, k)
     task = partial(in_task.nearest, hubs=list(index.hubs), k=k, measures=measures, min_support=index.min_support)
     found = plan.run(task, in_task.NEAREST_SCHEMA)
     if not plan.all_fit:

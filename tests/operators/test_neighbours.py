@@ -336,3 +336,11 @@ def test_hub_members_are_ranked_by_one_similarity_for_each_class(monkeypatch):
     ranked = block_with_a_hub().ranked_by_hubs(np.array([8.0]).tobytes(), 0, "msd")
     assert ranked.tolist() == [*range(1, 1000, 2), *range(0, 1000, 2)]
     assert compared == [2]
+
+
+def test_a_search_for_the_nearest_copies_no_means(frame, monkeypatch):
+    packed, rater_lists = [], BlockPlan._rater_lists
+    monkeypatch.setattr(BlockPlan, "_rater_lists", lambda *given: packed.append(rater_lists(*given)) or packed[-1])
+    index = NeighbourIndex.build(frame([(1, 10, 22 / 3), (1, 20, 19 / 3)], PAIRS), user_based=False)
+    assert rows_of(nearest_neighbours(index, measures=["msd"]), "neighbour_id", "similarity") == [(10, 0.5), (20, 0.5)]
+    assert rows_of(packed[0].selectExpr("length(traits)")) == [(2,)]
