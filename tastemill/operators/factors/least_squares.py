@@ -7,11 +7,13 @@ The ratings are packed into blocks once for each side, by ranges of its ids. In
 and sends each block of the other side one *parcel* with the terms that it needs. Only a block's *edges*, its first and
 last id, can have ratings in other blocks too. For those it sends its share of the normal equations, and the receiver
 finishes the sums. A hot id simply spans several blocks, so every id is solved exactly.
+
+Each block is stored in a bucket of its own and read where it lies, so a step shuffles nothing but parcels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -22,9 +24,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.operators.parcels import Contents, packed, per_group, unpacked
-from tastemill.runtime import Stored, concurrently, materialize, store, task_count
+from tastemill.runtime import concurrently, freeing_shuffles, held, materialize, scratch_folder, store, task_count
+from tastemill.sources.buckets import Buckets
 
 KIND_KEYS = {"user": "user_id", "title": "anime_id"}
 OTHER_KIND = {"user": "title", "title": "user"}
@@ -41,6 +45,7 @@ START_SPREAD = 0.1
 _ARRAYS = ["ids", "starts", "other_ids", "others", "ratings"]
 _BLOCK_SCHEMA = f"block int, first_id bigint, last_id bigint, {', '.join(f'{name} binary' for name in _ARRAYS)}"
 _NEEDS_SCHEMA = "block int, asker int, wanted binary"
+_SIDE_SCHEMA = f"{_BLOCK_SCHEMA}, asker int, wanted binary"
 _PARCEL_SCHEMA = "block int, sender int, ids binary, numbers binary, terms binary"
 _TERMS_SCHEMA = "id bigint, n_ratings bigint, bias double, factors array<double>"
 _TABLE_SCHEMA = f"{_TERMS_SCHEMA}, block int, share binary"
@@ -49,8 +54,15 @@ _TABLE_SCHEMA = f"{_TERMS_SCHEMA}, block int, share binary"
 class _Side(NamedTuple):
     """The ``blocks`` in which one kind of id is solved for, and the ``needs`` that the other side has of each."""
 
-    blocks: DataFrame
-    needs: DataFrame
+    rows: DataFrame
+
+    @property
+    def blocks(self) -> DataFrame:
+        return self.rows.where("asker IS NULL")
+
+    @property
+    def needs(self) -> DataFrame:
+        return self.rows.where("asker IS NOT NULL").select("block", "asker", "wanted")
 
 
 @dataclass(frozen=True)
@@ -58,7 +70,7 @@ class RatingBlocks:
     """Ratings laid out for training. All models of no more than the factors that it was sized for can share it."""
 
     sides: Mapping[str, _Side]
-    n_blocks: int
+    buckets: Buckets
     n_ratings: int
     global_mean: float
 
@@ -66,30 +78,43 @@ class RatingBlocks:
     def of(cls, ratings: DataFrame, most_factors: int) -> RatingBlocks:
         """From ``(user_id, anime_id, rating)``, which is read once. Any further columns help to spread a hot pair."""
         typed = ratings.selectExpr("bigint(user_id)", "bigint(anime_id)", "double(rating)", "hash(*)").dropna()
-        rows, facts = store(typed.toDF(*KIND_KEYS, "rating", "tie"), mean=F.expr("coalesce(avg(rating), 0D)"))
+        spark, named = ratings.sparkSession, typed.toDF(*KIND_KEYS, "rating", "tie")
         most_ratings = max(1, MOST_NUMBERS_PER_BLOCK // _numbers_per_rating(most_factors))
-        n_blocks = task_count(rows.sparkSession, facts["n_rows"], RATINGS_WORTH_A_BLOCK, most_ratings)
+        folder = scratch_folder(spark)
 
-        def lay_out(kind: str) -> Stored:
+        def lay_out(kind: str) -> list[list[int]]:
             own = rows.withColumnsRenamed({kind: "id", OTHER_KIND[kind]: "other"})
             ranges = own.repartitionByRange(n_blocks, "id", "other", "tie").drop("tie")
-            packed = ranges.withColumn("block", F.spark_partition_id()).mapInArrow(_pack, _BLOCK_SCHEMA)
-            return store(packed, ranges=F.expr("collect_set(array(block, first_id, last_id))"))
-
-        stored, sides = dict(zip(KIND_KEYS, concurrently(rows.sparkSession, lay_out, KIND_KEYS), strict=True)), {}
-        for kind, (blocks, layout) in stored.items():
-            askers = stored[OTHER_KIND[kind]].rows.select("block", "other_ids")
-            sides[kind] = _Side(blocks, askers.mapInArrow(partial(_needs, ranges=layout["ranges"]), _NEEDS_SCHEMA))
-        return cls(sides, n_blocks, facts["n_rows"], facts["mean"])
+            blocks = ranges.withColumn("block", labels[F.spark_partition_id()]).mapInArrow(_pack, _BLOCK_SCHEMA)
+            extents = F.expr("collect_set(array(block, first_id, last_id))")
+            return buckets.write(blocks, f"{folder}/{kind}", ranges=extents)["ranges"]
+
+        def with_needs(kind: str) -> _Side:
+            needs = askers[OTHER_KIND[kind]].mapInArrow(partial(_needs, ranges=layouts[kind]), _NEEDS_SCHEMA)
+            buckets.append(needs, f"{folder}/{kind}")
+            return _Side(buckets.read(spark, f"{folder}/{kind}", StructType.fromDDL(_SIDE_SCHEMA)))
+
+        with freeing_shuffles(spark):
+            with held(lambda: store(named, mean=F.expr("coalesce(avg(rating), 0D)"))) as (rows, facts):
+                n_blocks = task_count(spark, facts["n_rows"], RATINGS_WORTH_A_BLOCK, most_ratings)
+                # Spark treats a single bucket as no bucketing at all.
+                buckets = Buckets("block", max(2, n_blocks))
+                labels = F.lit(buckets.labels(spark))
+                layouts = dict(zip(KIND_KEYS, concurrently(spark, lay_out, KIND_KEYS), strict=True))
+            # Both folders are listed here, while they hold nothing but blocks.
+            reader = spark.read.schema("block int, other_ids binary")
+            askers = {kind: reader.parquet(f"{folder}/{kind}") for kind in KIND_KEYS}
+            sides = dict(zip(KIND_KEYS, concurrently(spark, with_needs, KIND_KEYS), strict=True))
+        return cls(sides, buckets, facts["n_rows"], facts["mean"])
 
     def factorise(self, n_factors: int, regularisation: float, n_iterations: int, seed: int) -> DataFrame:
         """Stored ``(kind, id, n_ratings, global_mean, bias, factors)``. An iteration solves for titles, then users."""
         if n_iterations < 1:
             raise ValueError("a factor model needs at least one iteration")
         step = _Step(self.global_mean, n_factors, regularisation, seed)
-        in_blocks = partial(per_group, "block", self.n_blocks)
-        answers, table = partial(in_blocks, step.answers, _PARCEL_SCHEMA), partial(in_blocks, step.table, _TABLE_SCHEMA)
-        users, titles = (DataFrame.unionByName(*self.sides[kind], allowMissingColumns=True) for kind in KIND_KEYS)
+        answers = partial(self._in_blocks, step.answers, _PARCEL_SCHEMA)
+        table = partial(self._in_blocks, step.table, _TABLE_SCHEMA)
+        users, titles = (self.sides[kind].rows for kind in KIND_KEYS)
         most_sent = max(1, 2 * self.n_ratings * (n_factors + 1))
         per_plan = max(1, min(ITERATIONS_PER_PLAN, MOST_NUMBERS_PER_PLAN // most_sent))
 
@@ -99,7 +124,7 @@ class RatingBlocks:
                 for_users = answers(*title_inputs)
             else:
                 of_titles = materialize(table(*title_inputs))
-                for_users = in_blocks(step.stored_answers, _PARCEL_SCHEMA, self.sides["title"].needs, of_titles)
+                for_users = self._in_blocks(step.stored_answers, _PARCEL_SCHEMA, self.sides["title"].needs, of_titles)
             title_inputs = [titles, answers(users, for_users)]
         of_users = materialize(table(users, for_users))
         solved = of_users.withColumn("kind", F.lit("user")).union(of_titles.withColumn("kind", F.lit("title")))
@@ -109,6 +134,9 @@ class RatingBlocks:
         terms = solved.where("share IS NULL").select(*edges.columns).union(edges)
         return terms.select("kind", "id", "n_ratings", F.lit(self.global_mean).alias("global_mean"), "bias", "factors")
 
+    def _in_blocks(self, work: Callable[..., pa.Table], schema: str, side: DataFrame, *sent: DataFrame) -> DataFrame:
+        return per_group("block", None, work, schema, side, *map(self.buckets.spread, sent))
+
 
 class _Regressions(NamedTuple):
     """A block's ratings less the mean, each with the row of ``theirs`` that holds the terms of its other id."""

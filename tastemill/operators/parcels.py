@@ -68,9 +68,15 @@ def unpacked(row: pa.Table, column: str, data_type: type = np.float64) -> np.nda
     return np.frombuffer(row[column][0].as_buffer(), data_type)
 
 
-def per_group(key: str, n_groups: int, step: Callable[..., pa.Table], schema: str, *sides: DataFrame) -> DataFrame:
-    """Run ``step`` on the rows of one or two tables for each value of ``key``, from 0, each in a task of its own."""
-    groups = [side.toDF(*side.columns).repartitionById(n_groups, key).groupBy(key) for side in sides]
+def per_group(
+    key: str, n_groups: int | None, step: Callable[..., pa.Table], schema: str, *sides: DataFrame
+) -> DataFrame:
+    """Run ``step`` on the rows of one or two tables for each value of ``key``, from 0, each in a task of its own.
+
+    Without ``n_groups``, the tables are partitioned by the key already and stay where they are.
+    """
+    fresh = (side.toDF(*side.columns) for side in sides)
+    groups = [(side.repartitionById(n_groups, key) if n_groups else side).groupBy(key) for side in fresh]
     if len(groups) == 1:
         return groups[0].applyInArrow(lambda rows: step(rows), schema)
     return groups[0].cogroup(groups[1]).applyInArrow(lambda first, second: step(first, second), schema)

@@ -119,7 +119,7 @@ def held(make: Callable[[], T]) -> Iterator[T]:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete a write's shuffle files when it ends, and not whenever the driver next collects garbage.
 
     The setting belongs to the session, so it is switched off again by the last of the writes that run side by side.
@@ -150,7 +150,7 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
 def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
     """Write new Parquet files and return ``n_rows`` and the given aggregates, taken in the same pass."""
     observed, observation = measured(rows, **measures)
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         observed.write.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get
 
@@ -162,7 +162,7 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     check before it chooses to broadcast it.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
 
@@ -182,7 +182,7 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
 
 def gather(rows: DataFrame) -> list[Row]:
     """Collect a few summary rows, and free the shuffle files that it took to compute them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         # A DataFrame takes the setting when it is made.
         return rows.select("*").collect()
 

@@ -28,6 +28,11 @@ class Buckets(NamedTuple):
         """Shuffle rows into one task per bucket."""
         return rows.repartition(self.count, self.key)
 
+    def labels(self, spark: SparkSession) -> list[int]:
+        """Rising ``int`` keys, one for each bucket."""
+        tried = spark.range(64 * self.count, numPartitions=1).selectExpr("id", f"pmod(hash(int(id)), {self.count}) b")
+        return sorted(label for _, label in tried.groupBy("b").min("id").collect())
+
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
         """Like :func:`tastemill.runtime.write_measured`, for rows that already lie in one task per bucket."""
         observed, observation = measured(rows, **measures)
@@ -37,6 +42,13 @@ class Buckets(NamedTuple):
             writer.saveAsTable(name, "parquet", partitionBy=list(partition_by) or None, path=location)
         return observation.get
 
+    def append(self, rows: DataFrame, path: str) -> None:
+        """Add rows, however they are partitioned, to a folder that :meth:`write` made."""
+        files, draft = Files(rows.sparkSession, path), f"{path}-{uuid.uuid4().hex}"
+        self.write(self.spread(rows), draft)
+        for file in files.data_files(draft):
+            files.publish(file.path, f"{path}/{file.name}")
+
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """A folder that :meth:`write` made, or one partition of it."""
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
