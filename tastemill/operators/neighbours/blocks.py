@@ -28,6 +28,8 @@ from tastemill.runtime import held, materialize, parallelism, store, task_count
 
 LOAD_WORTH_A_BLOCK = 100_000
 RATINGS_WORTH_A_TASK, MOST_RATINGS_PER_TASK = 10_000, 2_000_000
+# Pieces are hashed into blocks, which fill evenly only if each gets many.
+PIECES_PER_SHARE = 8
 UNLIMITED = sys.maxsize
 
 
@@ -75,6 +77,8 @@ class BlockPlan:
         asked = questions.groupBy("subject").agg(
             F.expr(f"sum({n_raters}) AS asked"), F.expr(f"max({n_raters}) AS widest"), F.expr(f"max({is_open}) AS open")
         )
+        # Every piece needs all that its asker reaches, so one that asks about less than that would save nothing.
+        pieces = f"ceil(asked / least({share}, greatest(reach, widest, {share // PIECES_PER_SHARE})))"
         on_a_hub = " OR ".join(f"{name} IS NOT NULL" for name in index.hub_columns)
         # Of a class, an asker can need k members, plus as many as it also meets elsewhere, plus itself.
         depth = f"IF(open AND ({on_a_hub}), n_met + {k + 1}, 0)" if members else "0"
@@ -84,8 +88,8 @@ class BlockPlan:
             "mean",
             "open",
             *index.hub_columns,
-            f"int(ceil(asked / {share})) AS pieces",
-            f"asked + reach * ceil(asked / {share}) AS load",
+            f"int({pieces}) AS pieces",
+            f"asked + reach * {pieces} AS load",
             f"{depth} AS depth",
             f"greatest(reach, widest) <= {limit} AND {depth} <= {members.deepest if members else 0} AS fits",
         )
@@ -96,7 +100,10 @@ class BlockPlan:
             needs_members=F.expr("max(fits AND depth > 0)"),
             any_wide=F.expr("max(NOT fits)"),
         )
-        n_blocks = task_count(questions.sparkSession, facts["load"], LOAD_WORTH_A_BLOCK, 2 * limit)
+        # Full blocks save waves. A search that needs only one anyway does better with small tasks.
+        is_light = facts["load"] <= index.limits.ratings_per_wave(index.n_ratings)
+        per_block = max(limit // 2, min(2 * limit, LOAD_WORTH_A_BLOCK)) if is_light else 2 * limit
+        n_blocks = task_count(questions.sparkSession, facts["load"], LOAD_WORTH_A_BLOCK, per_block)
         members = members if facts["needs_members"] else None
         n_blocks, all_fit = max(n_blocks, facts["pieces"]), not facts["any_wide"]
         return cls(index, questions, askers, members, facts["load"], n_blocks, all_fit)
@@ -145,8 +152,7 @@ class BlockPlan:
         """A whole number of blocks for each core, so that none is idle while a wave ends."""
         limits, n_cores = self.index.limits, parallelism(self.askers.sparkSession)
         per_block = max(1, min(self.load // self.n_blocks, self.index.n_ratings))
-        per_wave = max(limits.wave_ratings, limits.copies_per_wave * self.index.n_ratings)
-        return max(1, per_wave // per_block // n_cores) * n_cores
+        return max(1, limits.ratings_per_wave(self.index.n_ratings) // per_block // n_cores) * n_cores
 
     def _asks(self) -> DataFrame:
         """Each block's questions, marked ``asked``, and its askers' own ratings of vias other than hubs."""

@@ -23,7 +23,7 @@ HUBS_CONSIDERED = 64
 class SearchLimits:
     """How a search divides its work. No limit changes a result.
 
-    ``block_ratings`` is the most that one task receives; it needs about 150 bytes for each. A via's raters are
+    ``block_ratings`` is the most that one task receives; it needs about 100 bytes for each. A via's raters are
     salted into lanes of about ``raters_per_lane``. The next two say what a hub costs, counted in pairs of raters:
     ``hub_pairs_per_rating`` for its column on every rating, and ``classes_per_hub`` times as many classes to look at.
     The blocks of one wave receive about ``wave_ratings``, or ``copies_per_wave`` times all ratings if that is more.
@@ -36,6 +36,9 @@ class SearchLimits:
     wave_ratings: int = 100_000_000
     copies_per_wave: int = 8
 
+    def ratings_per_wave(self, n_ratings: int) -> int:
+        return max(self.wave_ratings, self.copies_per_wave * n_ratings)
+
     def hub_count(self, degrees: Sequence[int], n_ratings: int) -> int:
         """How many of the most rated vias, whose ``degrees`` fall, make the search cheapest as hubs."""
 

@@ -344,3 +344,12 @@ def test_a_search_for_the_nearest_copies_no_means(frame, monkeypatch):
     index = NeighbourIndex.build(frame([(1, 10, 22 / 3), (1, 20, 19 / 3)], PAIRS), user_based=False)
     assert rows_of(nearest_neighbours(index, measures=["msd"]), "neighbour_id", "similarity") == [(10, 0.5), (20, 0.5)]
     assert rows_of(packed[0].selectExpr("length(traits)")) == [(2,)]
+
+
+def test_a_few_askers_with_many_questions_fill_small_blocks_evenly(spark, frame):
+    index = replace(NeighbourIndex.build(frame([(0, 0, 1.0)], PAIRS)), n_ratings=60_000_000)
+    columns = "id div 1000 AS subject", "id % 1000 AS via", "double(NULL) AS rating", "4000L AS degree"
+    plan = BlockPlan.of(index, spark.range(32_000).selectExpr(*columns), k=3)
+    loads = [load for _, load in plan._asks().where("asked").groupBy("block").sum("degree").collect()]
+    assert sum(loads) == 32_000 * 4000
+    assert max(loads) < index.limits.block_ratings / 3
