@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.skew import lookup
-from tastemill.runtime import materialize, scratch_folder, scratch_scope, small_frame
+from tastemill.runtime import parallelism, scratch_folder, small_frame
 from tastemill.sources.files import Files
 
 # Whole fields, and then a quote that is never closed. A quote opens a field only at its start.
@@ -23,23 +23,24 @@ ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z
 def cut_at_records(spark: SparkSession, path: str) -> str:
     """Copy a CSV file that has a header into a scratch folder, as one file of whole records per block.
 
-    Each lies in a folder ``part=N``, where N rises in file order, and begins with the header. No record is changed.
+    Each lies compressed in a folder ``part=N``, where N rises in file order, and begins with the header. No record is
+    changed. A task writes the lines that it reads, and only the rest of a record that spans blocks is sent to it.
     """
     header, folder = Files(spark, path).first_line(path), f"{scratch_folder(spark)}/parts"
-    line_end = "\r" if header.endswith("\r") else "\n"
-    with scratch_scope():
-        lines = materialize(_numbered_lines(spark, path, line_end))
-        handovers = _handovers(sorted(_block_summaries(lines).collect()))
-        blocks = small_frame(spark, handovers, "block bigint, first_own bigint, earlier_part bigint, opens boolean")
-
-        dealt = lookup(lines, blocks, "block").selectExpr(
-            "IF(line >= first_own, block, earlier_part) AS part", "block", "line", "value"
-        )
-        headers = blocks.where("opens AND block > 0").select(
-            "block", F.lit(-1), F.lit(-1), F.lit(header.removesuffix(line_end))
-        )
-        in_order = dealt.union(headers).repartition("part").sortWithinPartitions("part", "block", "line")
-        in_order.select("part", "value").write.partitionBy("part").text(folder, lineSep=line_end)
+    line_end, session = "\r" if header.endswith("\r") else "\n", _with_fixed_blocks(spark)
+    lines = _numbered_lines(session, path, line_end)
+    summaries = sorted(_block_summaries(lines).collect())
+    schema = "block bigint, first_own bigint, last_line bigint, earlier_part bigint"
+    blocks = F.broadcast(small_frame(session, _handovers(summaries), schema))
+
+    handed = lookup(lines, blocks.where("earlier_part IS NOT NULL"), "block").where("line < first_own")
+    in_order = F.expr("sort_array(collect_list(struct(block, line, value))).value AS rest")
+    rests = F.broadcast(handed.groupBy("earlier_part").agg(in_order).toDF("block", "rest"))
+    own = lookup(lookup(lines, blocks, "block").where("line >= first_own"), rests, "block", "left")
+    opening = F.when(F.expr("block > 0 AND line = first_own"), F.lit(header.removesuffix(line_end)))
+    text = F.concat_ws(line_end, opening, "value", F.expr("IF(line = last_line, rest, NULL)"))
+    parts = own.select(F.col("block").alias("part"), "line", text.alias("value")).sortWithinPartitions("part", "line")
+    parts.drop("line").write.partitionBy("part").text(folder, compression="snappy", lineSep=line_end)
     return folder
 
 
@@ -51,6 +52,16 @@ def ends_inside_quotes(spark: SparkSession, path: str, line_end: str) -> bool:
     return inside
 
 
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose scans of a file all split it alike even if the cluster changes size."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in ({"spark.sql.files.minPartitionNum": str(parallelism(spark))} | spark.conf.getAll).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def _numbered_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     numbered = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS line", "value"]
     return spark.read.text(path, lineSep=line_end).selectExpr(*numbered)
@@ -70,6 +81,7 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
         F.concat(F.lit('"'), "value").rlike(ENDS_INSIDE_QUOTES).alias("from_inside"),
     )
     blocks = effects.groupBy("block").agg(
+        F.expr("min(line) AS first_line"),
         F.expr("max(line) AS last_line"),
         F.expr("min(line) FILTER (WHERE NOT from_inside) AS closing_line"),
         F.expr("max(line) FILTER (WHERE from_outside = from_inside) AS settling_line"),
@@ -77,14 +89,13 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
         F.expr("collect_list(line) FILTER (WHERE from_outside AND NOT from_inside) AS flips"),
     )
     flipped = "size(filter(flips, line -> line > coalesce(settling_line, -1))) % 2 = 1 AS flipped"
-    return blocks.selectExpr("block", "last_line", "closing_line", "settled", flipped)
+    return blocks.selectExpr("block", "first_line", "last_line", "closing_line", "settled", flipped)
 
 
-def _handovers(summaries: Iterable[Row]) -> Iterator[tuple[int, int, int, bool]]:
-    """Per block: the first line of its own part, the part that takes the lines before that, and whether it has one."""
+def _handovers(summaries: Iterable[Row]) -> Iterator[tuple[int, int, int, int | None]]:
+    """Per block: the first and the last line of its own part, and the part that takes any lines before those."""
     inside, part = False, 0
-    for block, last_line, closing_line, settled, flipped in summaries:
-        first_own = (last_line if closing_line is None else closing_line) + 1 if inside else 0
-        opens = first_own <= last_line
-        yield block, first_own, part, opens
-        inside, part = (inside if settled is None else settled) != flipped, block if opens else part
+    for block, first_line, last_line, closing_line, settled, flipped in summaries:
+        first_own = (last_line if closing_line is None else closing_line) + 1 if inside else first_line
+        yield block, first_own, last_line, part if inside else None
+        inside, part = (inside if settled is None else settled) != flipped, block if first_own <= last_line else part

@@ -6,6 +6,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
+from tastemill import runtime
 from tastemill.sources import csv_records, drops
 from tastemill.sources.drops import CATALOG, RATINGS, SYNOPSES
 from tastemill.sources.files import Files
@@ -182,3 +183,15 @@ def test_exporting_a_date_again_replaces_only_that_date(spark, frame, tmp_path):
     drops.write_dated_csv(frame([*monday, (100, "old", TUESDAY)], schema), folder)
     drops.write_dated_csv(frame([(101, "", TUESDAY)], schema), folder)
     assert rows_of(drops.read_dated_csv(spark, folder, schema)) == [*monday, (101, None, TUESDAY)]
+
+
+def test_cutting_a_large_file_makes_one_compressed_copy(spark, tmp_path, monkeypatch):
+    made, make = [], runtime.TemporaryFolder
+    monkeypatch.setattr(runtime, "TemporaryFolder", lambda *given: made.append(make(*given)) or made[-1])
+    session, records = spark.newSession(), [(str(i), "x", "a line\n" * 20) for i in range(300)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    path = write_csv(tmp_path / SYNOPSES.file_name(MONDAY), SYNOPSES.headers, records)
+    parts, files = cut_at_records(session, path), Files(session, path)
+    assert len(made) == 1 and len(files.names(parts)) == 3
+    assert files.size(parts) < files.size(path) / 2
+    assert rows_of(session.read.csv(parts, header=True, multiLine=True), *SYNOPSES.headers) == sorted(records)
