@@ -15,6 +15,7 @@ from tastemill.plans.model_selection import chosen_settings, select_recommender,
 from tastemill.plans.own_ratings import OwnRatings, OwnRecommender, answer_own_requests, train_on_own_ratings
 from tastemill.plans.recommendations import both_lists, recommend_to_all
 from tastemill.plans.training import load_recommender, train_recommender
+from tastemill.queries import factors as factor_queries
 from tastemill.runtime import materialize
 from tests.planted import low_rank_ratings
 from tests.support import close_to, rows_of
@@ -216,3 +217,10 @@ def test_tuning_keeps_one_copy_of_the_ratings_while_it_fits(spark, frame, rating
     monkeypatch.setattr(tuning, "grid_scores", scores)
     assert tune(ratings, Grid(NeighbourSettings(), {"k": [5]})).best.k == 5
     assert len(kept) == 1
+
+
+def test_a_fit_on_all_ratings_makes_no_copy_of_them_first(spark, frame, tmp_path, monkeypatch):
+    frame([(1, 1, 1, 8)], RATINGS_TABLE.schema).write.parquet(f"{tmp_path}/stored_ratings.parquet")
+    frame([(1, False)], "anime_id bigint, deleted boolean").write.parquet(f"{tmp_path}/stored_catalog.parquet")
+    monkeypatch.setattr(FactorSettings, "fit", lambda _, rows: {Path(file).parent.name for file in rows.inputFiles()})
+    assert factor_queries._fitted(spark, str(tmp_path)) == {"stored_ratings.parquet", "stored_catalog.parquet"}
