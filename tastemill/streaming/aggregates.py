@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.operators.kmeans.centroids import Centroids
 from tastemill.operators.ranking import last_per_key
 from tastemill.operators.ratings import active_ratings
-from tastemill.operators.skew import lane_of
+from tastemill.operators.skew import hashed, lane_of
 from tastemill.operators.user_profiles import add_totals, profile_columns, type_totals
-from tastemill.runtime import store
+from tastemill.runtime import held, store, task_count
 from tastemill.sources.drops import RATINGS
 from tastemill.sources.warehouse import Table, Warehouse
 from tastemill.streaming.ingest import take_in
@@ -30,6 +30,8 @@ from tastemill.streaming.runner import run_stream
 REVISIONS_BEFORE_COMPACTION = 16
 # Users are stored in the order of their bucket, so a batch skips the row groups of buckets that it does not touch.
 USER_BUCKETS = 1024
+# A task that sorts users holds all their sums and means, so a larger table gets more tasks.
+USERS_WORTH_A_TASK, MOST_USERS_PER_TASK = 20_000, 250_000
 
 
 def follow_user_profiles(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -56,7 +58,7 @@ def follow_user_segments(
 def current_users(table: Table) -> DataFrame:
     """The latest row of each user in a followed table."""
     rows = table.read()
-    latest = last_per_key(rows, ["user_id"], "revision") if len(table.current()) > 1 else rows
+    latest = _latest(rows, _n_revisions(table)) if len(table.current()) > 1 else rows
     return latest.drop("revision", "bucket")
 
 
@@ -93,7 +95,9 @@ def _follow_users(
         return finished.withColumns({"revision": F.lit(revision), "bucket": bucket})
 
     def replace(users: DataFrame) -> None:
-        table.replace(users.orderBy("bucket", "user_id"))
+        with held(lambda: store(users)) as (rows, facts):
+            ranges = rows.repartitionByRange(_n_tasks(rows, facts["n_rows"]), "bucket", "user_id")
+            table.replace(ranges.sortWithinPartitions("bucket", "user_id"))
 
     if not table.exists():
         replace(revised(type_totals(warehouse["ratings"].read(), warehouse["catalog"].read()), 0))
@@ -101,14 +105,30 @@ def _follow_users(
     def update(pending: DataFrame, logged: int) -> None:
         arrived, facts = store(type_totals(pending, warehouse["catalog"].read()), buckets=F.collect_set(bucket))
         touched = table.read().where(f"bucket IN ({', '.join(map(str, facts['buckets'] or [-1]))})")
-        earlier = last_per_key(touched.join(arrived, "user_id", "left_semi"), ["user_id"], "revision")
+        most_revisions = min(facts["n_rows"] * len(table.current()), _n_revisions(table))
+        earlier = _latest(touched.join(hashed(arrived, facts["n_rows"]), "user_id", "left_semi"), most_revisions)
         table.append(revised(add_totals(earlier, arrived, carry), logged), logged=logged)
         if len(table.current()) > REVISIONS_BEFORE_COMPACTION:
-            replace(last_per_key(table.read(), ["user_id"], "revision"))
+            replace(_latest(table.read(), _n_revisions(table)))
 
     return _follow(warehouse, name, files, every, update)
 
 
+def _latest(revisions: DataFrame, n_rows: int) -> DataFrame:
+    """The last of each user's few revisions. Many are dealt out first, or a task would sort all that it has read."""
+    if n_rows > MOST_USERS_PER_TASK:
+        revisions = revisions.repartition(_n_tasks(revisions, n_rows), "user_id")
+    return last_per_key(revisions, ["user_id"], "revision")
+
+
+def _n_revisions(table: Table) -> int:
+    return sum(commit.facts.get("n_rows", 0) for commit in table.current())
+
+
+def _n_tasks(users: DataFrame, n_rows: int) -> int:
+    return task_count(users.sparkSession, n_rows, USERS_WORTH_A_TASK, MOST_USERS_PER_TASK)
+
+
 def _follow(
     warehouse: Warehouse, name: str, files: DataFrame, every: str | None, update: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:

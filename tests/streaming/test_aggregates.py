@@ -22,6 +22,26 @@ def test_profiles_count_each_line_once_across_stops_and_compaction(warehouse, dr
     assert len(warehouse["user_profile_revisions"].current()) == 2
 
 
+def test_many_users_are_sorted_in_tasks_of_bounded_size(spark, warehouse, drops, lines, monkeypatch, capsys):
+    monkeypatch.setattr(aggregates, "MOST_USERS_PER_TASK", 10, raising=False)
+    ratings = spark.range(2, 61).selectExpr("id + 40 AS rating_id", "id AS user_id", "1L AS anime_id", "4 AS rating")
+    warehouse["ratings"].append(ratings)
+    drops.rating_piece(1, *((user, user, 1, 9) for user in range(41, 71)))
+    aggregates.follow_user_profiles(warehouse, lines())
+
+    table = warehouse["user_profile_revisions"]
+    profiles = aggregates.current_users(table)
+    assert len(table.read(table.current()[:1]).inputFiles()) == 6
+    assert profiles.rdd.getNumPartitions() == 9
+    profiles.explain()
+    assert "Sort" not in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert rows_of(profiles, "user_id", "n_ratings", "avg_tv_rating") == [
+        *((user, 1, 4) for user in range(1, 41)),
+        *((user, 2, 6.5) for user in range(41, 61)),
+        *((user, 1, 9) for user in range(61, 71)),
+    ]
+
+
 def test_users_move_between_segments_and_remember_where_they_started(warehouse, drops, lines):
     centroids = Centroids(["avg_tv_rating", "avg_movie_rating"], np.array([(5.0, 0.0), (5.0, 9.0)]))
     drops.rating_piece(1, (1, 1, 2, 10), (2, 2, 1, 6))
