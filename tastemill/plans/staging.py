@@ -31,6 +31,8 @@ CATALOG_LINEAGE = "last_loaded date"
 
 # A new layout of the catalog has this many titles in a bucket. It lasts until they are four times the larger number.
 TITLES_PER_BUCKET = (20_000, 250_000)
+# A bucket's task sorts its titles' rows of all days at once, synopses included. So a backlog gets more buckets.
+MOST_ROWS_MERGED_PER_BUCKET = 300_000
 
 ACCEPTED = "reason IS NULL"
 REJECTED = "reason IS NOT NULL"
@@ -77,17 +79,18 @@ class CheckedSnapshots(NamedTuple):
 def catalog_versions(catalog: Table, snapshots: CheckedSnapshots, days: Sequence[date]) -> tuple[DataFrame, Buckets]:
     """The catalog after each of the ``days``, and the buckets that its rows lie in.
 
-    Only the snapshots are shuffled, unless the stored titles have no buckets yet or have outgrown them.
+    Only the snapshots are shuffled, unless the stored titles have no buckets yet or too few for this merge.
     """
     stored, n_titles = catalog.read(extra_columns=CATALOG_LINEAGE), max(snapshots.n_accepted.values())
     commits = [commit for commit in catalog.current() if commit.folder]
     buckets = Buckets("anime_id", commits[0].facts.get("buckets", 0) if len(commits) == 1 else 0)
-    if n_titles < 4 * TITLES_PER_BUCKET[1] * buckets.count:
+    n_needed = -(-sum(snapshots.n_accepted[day] for day in days) // MOST_ROWS_MERGED_PER_BUCKET)
+    if n_titles < 4 * TITLES_PER_BUCKET[1] * buckets.count and n_needed <= 4 * buckets.count:
         stored = buckets.read(catalog.spark, catalog.locate(commits[0].folder), stored.schema)
     else:
         n_titles = max(n_titles, stored.count())
         # Spark treats a single bucket as no bucketing at all.
-        buckets = Buckets("anime_id", max(2, task_count(catalog.spark, n_titles, *TITLES_PER_BUCKET)))
+        buckets = Buckets("anime_id", max(2, n_needed, task_count(catalog.spark, n_titles, *TITLES_PER_BUCKET)))
         stored = buckets.spread(stored)
     return merge_snapshots(stored, buckets.spread(snapshots.rows), days), buckets
 

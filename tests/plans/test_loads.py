@@ -127,6 +127,14 @@ def test_a_catalog_that_outgrows_its_buckets_gets_more(warehouse, drops, monkeyp
         assert rows_of(warehouse["catalog"].read(), "anime_id", "name") == [(i, f"day {day}") for i in range(n_titles)]
 
 
+def test_a_backlog_of_snapshots_is_merged_in_more_buckets(warehouse, drops, monkeypatch):
+    monkeypatch.setattr(staging, "MOST_ROWS_MERGED_PER_BUCKET", 10, raising=False)
+    for days, n_buckets in [([1], 3), ([2, 3], 3), ([4, 5, 6, 7, 8], 15)]:
+        loads.load_in_order(warehouse, [Drop.at(drops.snapshot(day, range(30))) for day in days])
+        assert warehouse["catalog"].fact("buckets") == n_buckets
+        assert rows_of(warehouse["catalog"].read(), "anime_id", "name") == [(i, f"day {days[-1]}") for i in range(30)]
+
+
 def test_a_snapshot_that_was_overtaken_changes_nothing(warehouse, drops):
     loads.load_snapshot(warehouse, drops.snapshot(2, [2]))
     version = warehouse["catalog"].version()
