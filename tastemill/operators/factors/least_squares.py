@@ -8,7 +8,8 @@ and sends each block of the other side one *parcel* with the terms that it needs
 last id, can have ratings in other blocks too. For those it sends its share of the normal equations, and the receiver
 finishes the sums. A hot id simply spans several blocks, so every id is solved exactly.
 
-Each block is stored in a bucket of its own and read where it lies, so a step shuffles nothing but parcels.
+Each block is stored in a bucket of its own and read where it lies, so a step shuffles nothing but parcels. Terms and
+lists of ids are compressed without loss.
 """
 
 from __future__ import annotations
@@ -26,7 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.operators.parcels import Contents, packed, per_group, unpacked
+from tastemill.operators.parcels import (
+    Contents,
+    compressed,
+    compressed_rising,
+    expanded,
+    expanded_rising,
+    packed,
+    per_group,
+    unpacked,
+)
 from tastemill.runtime import concurrently, freeing_shuffles, held, materialize, scratch_folder, store, task_count
 from tastemill.sources.buckets import Buckets
 
@@ -175,8 +185,8 @@ class _Solved(NamedTuple):
         """A parcel for each asking block: the edges as ``ids``, their shares as ``numbers``, and the wanted terms."""
         sent = []
         for need in _single_rows(needs):
-            terms = self.terms.take(np.searchsorted(self.ids, unpacked(need, "wanted", np.int64)), axis=0)
-            contents = map(packed, (self.edges, self.shares, terms))
+            terms = self.terms.take(np.searchsorted(self.ids, expanded_rising(need, "wanted")), axis=0)
+            contents = packed(self.edges), packed(self.shares), pa.array([compressed(terms)])
             columns = [need["asker"], pa.array([self.block], pa.int32()), *contents]
             sent.append(pa.table(columns, ["block", "sender", "ids", "numbers", "terms"]))
         return pa.concat_tables(sent)
@@ -218,7 +228,7 @@ class _Step(NamedTuple):
 
     def _solve(self, side: pa.Table, parcels: pa.Table | None) -> _Solved:
         block = side.slice(side["asker"].to_pylist().index(None), 1)
-        ids, starts, other_ids = (unpacked(block, name, np.int64) for name in ("ids", "starts", "other_ids"))
+        ids, starts, other_ids = (expanded_rising(block, name) for name in ("ids", "starts", "other_ids"))
         theirs = self._start(other_ids) if parcels is None else self._received(other_ids, parcels)
         given = _Regressions(theirs, unpacked(block, "others", np.int32), unpacked(block, "ratings") - self.global_mean)
         sizes, terms = np.diff(starts, append=len(given.others)), np.empty((len(ids), self.n_factors + 1))
@@ -258,7 +268,7 @@ class _Step(NamedTuple):
         width = self.n_factors + 1
         terms = np.empty((len(ids), width))
         for parcel in _single_rows(parcels):
-            sent = unpacked(parcel, "terms").reshape(-1, width)
+            sent = expanded(parcel, "terms").reshape(-1, width)
             at = np.searchsorted(ids, unpacked(parcel, "ids", np.int64)[0], "right")
             terms[at : at + len(sent)] = sent
         edges, sums = Contents.of(parcels.drop_columns("terms").sort_by("sender")).sums()
@@ -282,8 +292,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(parts).sort_by([(name, "ascending") for name in ("id", "other", "rating")])
         ids, starts = np.unique(rows["id"], return_index=True)
         other_ids, others = np.unique(rows["other"], return_inverse=True)
-        arrays = ids, starts, other_ids, others.astype(np.int32), rows["rating"].to_numpy()
-        columns = [parts[0]["block"][:1], ids[:1], ids[-1:], *(pa.array([array.tobytes()]) for array in arrays)]
+        rising = (pa.array([compressed_rising(array)]) for array in (ids, starts, other_ids))
+        per_rating = map(packed, (others.astype(np.int32), rows["rating"].to_numpy()))
+        columns = [parts[0]["block"][:1], ids[:1], ids[-1:], *rising, *per_rating]
         yield pa.record_batch(columns, ["block", "first_id", "last_id", *_ARRAYS])
 
 
@@ -291,11 +302,11 @@ def _needs(batches: Iterator[pa.RecordBatch], ranges: Sequence[Sequence[int]]) -
     """Ask each ``(block, first id, last id)`` that holds any of a block's other ids for those between its edges."""
     schema = pa.schema({"block": pa.int32(), "asker": pa.int32(), "wanted": pa.binary()})
     for asker in (row for batch in batches for row in _single_rows(batch)):
-        ids, needs = unpacked(asker, "other_ids", np.int64), []
+        ids, needs = expanded_rising(asker, "other_ids"), []
         for block, first, last in ranges:
             if len(held := ids[np.searchsorted(ids, first) : np.searchsorted(ids, last, "right")]):
-                wanted = held[(held != first) & (held != last)]
-                needs.append({"block": block, "asker": asker["block"][0].as_py(), "wanted": wanted.tobytes()})
+                wanted = compressed_rising(held[(held != first) & (held != last)])
+                needs.append({"block": block, "asker": asker["block"][0].as_py(), "wanted": wanted})
         yield pa.RecordBatch.from_pylist(needs, schema)
 
 

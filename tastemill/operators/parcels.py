@@ -68,6 +68,34 @@ def unpacked(row: pa.Table, column: str, data_type: type = np.float64) -> np.nda
     return np.frombuffer(row[column][0].as_buffer(), data_type)
 
 
+def compressed(numbers: np.ndarray) -> bytes:
+    """An array of 8-byte numbers in fewer bytes, without loss.
+
+    Spark's codecs look for repeats, and find none in doubles. Yet the bytes that hold their signs and exponents hardly
+    vary. So each of a number's eight bytes is compressed together with the same byte of all the others.
+    """
+    planes = numbers.ravel().view(np.uint8).reshape(-1, 8).T
+    frames = (pa.compress(plane.tobytes(), "zstd") for plane in planes)
+    return b"".join([numbers.size.to_bytes(8, "little"), *frames])
+
+
+def expanded(row: pa.Table, column: str, data_type: type = np.float64) -> np.ndarray:
+    """The numbers that a table of one row holds :func:`compressed`."""
+    data = row[column][0].as_buffer()
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd")
+    return np.column_stack(np.frombuffer(planes, np.uint8).reshape(8, -1)).ravel().view(data_type)
+
+
+def compressed_rising(values: np.ndarray) -> bytes:
+    """Rising integers, :func:`compressed` as the small gaps between them."""
+    return compressed(np.diff(values, prepend=0))
+
+
+def expanded_rising(row: pa.Table, column: str) -> np.ndarray:
+    """The integers that a table of one row holds as :func:`compressed_rising` left them."""
+    return expanded(row, column, np.int64).cumsum()
+
+
 def per_group(
     key: str, n_groups: int | None, step: Callable[..., pa.Table], schema: str, *sides: DataFrame
 ) -> DataFrame:
